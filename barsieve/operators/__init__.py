@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators. They compose with `DataFrame.transform`."""
