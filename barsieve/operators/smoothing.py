@@ -28,6 +28,8 @@ HELD_PRICE = "_held_price"
 PRICED_AT = "_priced_at"
 N_CHANGES = "_n_changes"
 MOVED_AT = "_moved_at"
+# The change since the bar directly before; null if either lacks a price.
+CHANGE = "_change"
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,8 @@ class Rsi:
         return dict(zip(self.decay.columns, (gain(move), loss(move))))
 
     def value(self) -> Column:
-        return self._index(*map(F.col, self.decay.columns), F.col(N_CHANGES))
+        index = self._index(*map(F.col, self.decay.columns), F.col(N_CHANGES))
+        return F.when(F.isnotnull(CHANGE), index)
 
     def value_after(self, change: Column) -> Column:
         """What the index would be after one more bar with the given change."""
@@ -233,7 +236,8 @@ def with_terms(
 
     move, bars_since_price = F.col("_move"), F.col("_bars_since_price")
     change = F.when(bars_since_price == 1, move)
-    terms = {N_CHANGES: plus_carried(F.count(change).over(series.so_far), N_CHANGES)}
+    n_changes = plus_carried(F.count(change).over(series.so_far), N_CHANGES)
+    terms = {CHANGE: change, N_CHANGES: n_changes}
     for indicator in indicators:
         if isinstance(indicator, Ema):
             age, ageing = indicator.decay.age, indicator.ageing(bars_since_price)
@@ -257,6 +261,7 @@ def gapless_terms(
     Only `MOVED_AT` is left for the caller to carry forward over the bars without a move.
     """
     columns = {
+        CHANGE: change,
         HELD_PRICE: price,
         PRICED_AT: bar_no,
         N_CHANGES: bar_no - 1,
@@ -275,7 +280,7 @@ def with_values(
 ) -> DataFrame:
     """Read the indicators off their summed terms."""
     valued = sums.withColumns({indicator.name: indicator.value() for indicator in indicators})
-    return valued if keep_state else valued.drop(*state_columns(indicators))
+    return valued if keep_state else valued.drop(CHANGE, *state_columns(indicators))
 
 
 def state_columns(indicators: Sequence[Indicator]) -> list[str]:

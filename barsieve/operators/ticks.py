@@ -17,6 +17,7 @@ from barsieve.operators.segments import (
 )
 from barsieve.operators.series import Series
 from barsieve.operators.smoothing import (
+    CHANGE,
     MOVED_AT,
     Indicator,
     gapless_terms,
@@ -43,13 +44,13 @@ def with_tick_indicators(
     price = F.col("price")
 
     def looking_back(rows: DataFrame, part: Series) -> DataFrame:
-        changed = rows.withColumn("_change", price - part.lag(price))
+        changed = rows.withColumn(CHANGE, price - part.lag(price))
         return with_sma(changed, sma_periods, series=part)
 
     def own_sums(rows: DataFrame, part: Series) -> DataFrame:
-        terms = gapless_terms(indicators, price, F.col("_change"), F.col("row_no"))
+        terms = gapless_terms(indicators, price, F.col(CHANGE), F.col("row_no"))
         terms[MOVED_AT] = F.max(terms[MOVED_AT]).over(part.so_far)
-        return running_sums(rows.withColumns(terms), part, decays).drop("_change")
+        return running_sums(rows.withColumns(terms), part, decays)
 
     def whole(rows: DataFrame, series: Series) -> DataFrame:
         numbered = looking_back(rows.withColumn("row_no", series.row_no()), series)

@@ -72,12 +72,21 @@ def missing_session_gaps(spark: SparkSession, data: Locations) -> DataFrame:
         F.col("ts").alias("previous_ts"), "sessions_so_far", F.col("next").alias("first_missing")
     )
     before = days.select("ts", "sessions_before", F.col("previous").alias("last_missing"))
+    # A stray bar outside the sessions cuts a gap in two. No session is attended between the parts.
+    attended = F.col("sessions_before") - F.sum("n_sessions").over(BARS.so_far)
     return (
         steps.join(after, "previous_ts")
         .where(F.col("first_missing") < F.col("ts"))
         .join(before, "ts")
         .withColumn("n_sessions", F.col("sessions_before") - F.col("sessions_so_far"))
-        .select("symbol", "first_missing", "last_missing", "n_sessions")
+        .withColumn("attended", attended)
+        .groupBy("symbol", "attended")
+        .agg(
+            F.min("first_missing").alias("first_missing"),
+            F.max("last_missing").alias("last_missing"),
+            F.sum("n_sessions").alias("n_sessions"),
+        )
+        .drop("attended")
     )
 
 

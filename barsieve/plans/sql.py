@@ -120,6 +120,7 @@ def smoothed(
         SELECT DISTINCT series_no, 0::BIGINT AS bar_no, 0 AS gap, 0 AS n_changes,
                {each("NULL::DOUBLE AS ema_{0}", spans)},
                {each("0::DOUBLE AS up_{0}, 0::DOUBLE AS down_{0}", periods)}
+        FROM numbered
         UNION ALL
         SELECT walk.series_no, numbered.bar_no, if(price IS NULL, gap + 1, 0),
                n_changes + if(change IS NULL, 0, 1), {each(ema, spans)}, {each(sums, periods)}
