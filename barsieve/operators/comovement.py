@@ -94,8 +94,8 @@ def _buckets(
 
     hashed = pin(rows.withColumn("buckets", buckets("vector")))
     entries = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    sizes = entries.groupBy("band", "bucket").agg(F.ceil(F.count("*") / tile_rows).alias("n_shards"))
-    crowded = spill(sizes.where(F.col("n_shards") > 1))
+    n_shards = F.ceil(F.count("*") / tile_rows).alias("n_shards")
+    crowded = spill(entries.groupBy("band", "bucket").agg(n_shards).where(F.col("n_shards") > 1))
     return entries.join(crowded, ["band", "bucket"], "left").fillna({"n_shards": 1})
 
 

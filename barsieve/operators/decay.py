@@ -10,23 +10,29 @@ adds nothing, and a sum is null until its first term.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsieve.operators.series import Series
+from barsieve.operators.series import Series, length_bound
 
 # exp(-80) is about 2e-35: a term that has faded so far is lost in the precision of a double.
 NEGLIGIBLE_EXPONENT = 80
-# exp(320) is about 1e139, which leaves ample room below the largest double.
-SAFE_EXPONENT = 4 * NEGLIGIBLE_EXPONENT
+# exp(500) is about 1e217, which leaves room for any price on either side of a double's range.
+SAFE_EXPONENT = 500
+# This block length suits all usual periods, which can then share one sort.
+COMMON_BLOCK_LENGTH = 8192
 
 
 @dataclass(frozen=True)
 class Decay:
-    """Term `columns` that fade by `exp(-rate)` per unit of `age`, a column that never falls."""
+    """Term `columns` that fade by `exp(-rate)` per unit of the column `age`.
+
+    Age never falls, and never exceeds the number of rows that the series has had.
+    """
 
     age: str
     rate: float
@@ -36,34 +42,67 @@ class Decay:
         return F.exp(elapsed * -self.rate)
 
     @property
-    def block_length(self) -> float:
-        """A stretch of age over which a term fades to nothing and yet nothing overflows.
+    def safe_span(self) -> float:
+        """The longest stretch of age that can be scaled from its middle without overflow."""
+        return 2 * SAFE_EXPONENT / self.rate
 
-        It is a power of four so that similar rates get the same blocks, and share one sort.
-        """
-        return 4.0 ** math.ceil(math.log(NEGLIGIBLE_EXPONENT / self.rate, 4))
+    @property
+    def block_length(self) -> int:
+        """A safe stretch of age over which a term fades to nothing."""
+        shortest = math.ceil(NEGLIGIBLE_EXPONENT / self.rate)
+        suits = shortest <= COMMON_BLOCK_LENGTH <= self.safe_span
+        return COMMON_BLOCK_LENGTH if suits else shortest
 
 
-def running_sums(rows: DataFrame, series: Series, decays: Sequence[Decay]) -> DataFrame:
+def running_sums(
+    rows: DataFrame, series: Series, decays: Sequence[Decay], last_term_age: str | None = None
+) -> DataFrame:
     """Sum each term column from the start of its series.
 
-    `exp(rate * age)` would overflow on a long series, so age is cut into blocks and counted from
-    the start of each. A sum then needs its own block so far and the total of the block before.
+    If the series are known to be short, one window does it all. Otherwise `exp(rate * age)` might
+    overflow, so age is cut into blocks, at the price of a sort per age column. Decays whose terms
+    occur at the same ages can share that sort by naming the age of the latest as `last_term_age`.
     """
-    helpers, sums = {}, {}
+    bound = length_bound(rows, series)
+    if all(bound <= decay.safe_span for decay in decays):
+        return _plain_sums(rows, series, decays, bound)
+    sharing = defaultdict(list)
+    for decay in decays:
+        sharing[last_term_age or decay.age, decay.block_length].append(decay)
+    for (age, length), group in sharing.items():
+        blocks = rows.withColumn("_block", F.floor(F.col(age) / length))
+        rows = _blocked_sums(blocks, series, group, length).drop("_block")
+    return rows
+
+
+def _plain_sums(rows: DataFrame, series: Series, decays: Sequence[Decay], bound: int) -> DataFrame:
+    scales, sums = {}, {}
+    too_long = F.raise_error(f"a series is longer than its stated bound of {bound} rows")
     for number, decay in enumerate(decays):
-        block, growth = f"_block_{decay.block_length:.0f}{decay.age}", f"_growth_{number}"
-        age = F.col(decay.age)
-        helpers[block] = F.floor(age / decay.block_length)
-        helpers[growth] = decay.fade(helpers[block] * decay.block_length - age)
-        this_block = series.within(block).so_far
-        block_before = series.whole.orderBy(block).rangeBetween(-1, -1)
+        age, scale = F.col(decay.age), f"_scale_{number}"
+        scales[scale] = F.when(age > bound, too_long).otherwise(decay.fade(age - bound / 2))
+        for name in decay.columns:
+            sums[name] = F.sum(F.col(name) / F.col(scale)).over(series.so_far) * F.col(scale)
+    return rows.withColumns(scales).withColumns(sums).drop(*scales)
+
+
+def _blocked_sums(
+    blocks: DataFrame, series: Series, decays: Sequence[Decay], length: int
+) -> DataFrame:
+    """A sum needs its own block so far and the total of the block before; older ones have faded."""
+    this_block = series.within("_block").so_far
+    block_before = series.whole.orderBy("_block").rangeBetween(-1, -1)
+    own, inherited, sums = {}, {}, {}
+    for decay in decays:
+        from_middle = F.col(decay.age) - (F.col("_block") + 0.5) * length
         for name in decay.columns:
-            grown = F.sum(F.col(name) * F.col(growth))
-            own = grown.over(this_block)
-            inherited = grown.over(block_before) * math.exp(-decay.rate * decay.block_length)
-            sums[name] = _add(own, inherited) / F.col(growth)
-    return rows.withColumns(helpers).withColumns(sums).drop(*helpers)
+            grown = F.sum(F.col(name) * decay.fade(-from_middle))
+            own[f"_own{name}"] = grown.over(this_block) * decay.fade(from_middle)
+            inherited[name] = grown.over(block_before) * math.exp(-decay.rate * length / 2)
+            sums[name] = _add(
+                F.col(f"_own{name}"), F.col(name) * decay.fade(from_middle + length / 2)
+            )
+    return blocks.withColumns(own).withColumns(inherited).withColumns(sums).drop(*own)
 
 
 def continued_sums(rows: DataFrame, decays: Sequence[Decay], carried: str) -> DataFrame:

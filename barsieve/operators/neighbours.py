@@ -112,44 +112,54 @@ def _probes_needed(
 
 def _search(placed: DataFrame, layout: DataFrame | None, n: int) -> DataFrame:
     """Compare every lane of a cell's visitors with every shard of its members."""
-    members = placed.select("symbol", "vector", F.col("cells")[0].alias("cell"))
-    visitors = placed.where(F.col("copy_no") == 1).select(
-        "symbol", "fingerprint", "vector", F.explode("cells").alias("cell")
-    )
-
-    def tiled(rows: DataFrame, own: str, other: str):
-        if layout is None:
-            return rows.groupBy("cell")
-        return (
-            rows.join(layout, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("symbol"), f"n_{own}s"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
-            .groupBy("cell", "lane", "shard")
+    probes = placed.select("*", F.posexplode("cells").alias("probe", "cell"))
+    if layout is None:
+        probes = probes.withColumns({"n_lanes": F.lit(1), "n_shards": F.lit(1)})
+    else:
+        probes = probes.join(layout, "cell")
+
+    # A cell's tiles form a grid. A visitor goes to one row of it, a member to one column.
+    n_shards, n_tiles = F.col("n_shards"), F.col("n_lanes") * F.col("n_shards")
+    row_start = F.pmod(F.xxhash64("symbol"), "n_lanes") * n_shards
+    row = F.sequence(row_start, row_start + n_shards - 1)
+    column = F.sequence(F.pmod(F.xxhash64("symbol"), n_shards), n_tiles - 1, n_shards)
+    visits = F.when(F.col("copy_no") == 1, row).otherwise(F.array())
+    lives = F.when(F.col("probe") == 0, column).otherwise(F.array())
+    return (
+        probes.withColumn("tile", F.explode(F.array_union(visits, lives)))
+        .select(
+            "cell",
+            "tile",
+            "symbol",
+            "fingerprint",
+            "vector",
+            F.array_contains(visits, F.col("tile")).alias("is_visitor"),
+            F.array_contains(lives, F.col("tile")).alias("is_member"),
         )
-
-    def search_tile(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        query = member = np.empty(0, np.int64)
-        similarity = np.empty(0)
-        if len(visitors) and len(members):
-            members = members.sort_by("symbol")
-            sides = as_matrix(visitors["vector"]), as_matrix(members["vector"])
-            query, member, similarity = _most_similar(*sides, n)
-        return pa.table(
-            [visitors["fingerprint"].take(query), members["symbol"].take(member), similarity],
-            ["fingerprint", "peer", "similarity"],
+        .groupBy("cell", "tile")
+        .applyInArrow(
+            lambda tile: _search_tile(tile, n), "fingerprint string, peer string, similarity double"
         )
+    )
 
-    return (
-        tiled(visitors, "lane", "shard")
-        .cogroup(tiled(members, "shard", "lane"))
-        .applyInArrow(search_tile, "fingerprint string, peer string, similarity double")
+
+def _search_tile(tile: pa.Table, n: int) -> pa.Table:
+    visitors = tile.filter(tile["is_visitor"])
+    members = tile.filter(tile["is_member"]).sort_by("symbol")
+    query, member, similarity = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    if len(visitors) and len(members):
+        sides = as_matrix(visitors["vector"]), as_matrix(members["vector"])
+        query, member, similarity = _most_similar(*sides, n)
+    return pa.table(
+        [visitors["fingerprint"].take(query), members["symbol"].take(member), similarity],
+        ["fingerprint", "peer", "similarity"],
     )
 
 
 def _most_similar(
     queries: np.ndarray, members: np.ndarray, n: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query index, member index and cosine of each query's `n` best members; ties go to the first."""
+    """Query index, member index and cosine for each query's `n` best. Ties go to the first."""
     # Rounding keeps equal vectors tied wherever they fall in the matrix product.
     cosines = (queries @ members.T).round(12)
     rows, picks = np.arange(len(queries)), []

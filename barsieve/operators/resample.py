@@ -48,11 +48,12 @@ def single_quote_bars(quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def merge_quote_bars(bars: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
     """Merge mergeable bars into periods of the given length. Merging can be repeated freely."""
-    return bars.groupBy(*keys, period_start("bar_ts", seconds).alias("bar_ts")).agg(
+    # This aggregate sorts. With the time first, most comparisons end there.
+    return bars.groupBy(period_start("bar_ts", seconds).alias("bar_ts"), *keys).agg(
         F.min("first_quote").alias("first_quote"),
-        F.max("last_quote").alias("last_quote"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
+        F.max("last_quote").alias("last_quote"),
         F.sum("n_quotes").alias("n_quotes"),
     )
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from barsieve.functions import rules
 from barsieve.operators.rolling import with_sma
-from barsieve.operators.series import BARS, WEEKS, Series, last_rows
+from barsieve.operators.series import BARS, Series, last_rows
 from barsieve.operators.smoothing import Ema, Rsi, with_restarted, with_smoothed
-from barsieve.operators.weekly import weekly_prices, with_running_week, with_stochastic_rsi
+from barsieve.operators.weekly import last_day_with_week, with_running_week
 from barsieve.profiles import WEEKLY_RULE, Profile
 
 FAST_EMA, SLOW_EMA, DAILY_RSI = Ema(50), Ema(200), Rsi(14)
@@ -52,25 +52,20 @@ def with_rule_flags(
     )
 
 
-def judge_daily(
-    prices: DataFrame, profile: Profile, series: Series = BARS, keep_state: bool = False
-) -> DataFrame:
+def judge_daily(prices: DataFrame, profile: Profile, series: Series = BARS) -> DataFrame:
     """Every bar with its indicators and daily rule flags."""
-    indicators = with_smoothed(prices, RULE_INDICATORS, series=series, keep_state=keep_state)
+    indicators = with_smoothed(prices, RULE_INDICATORS, series=series)
     return with_rule_flags(indicators, profile, series)
 
 
 def judge_latest(prices: DataFrame, profile: Profile, series: Series = BARS) -> DataFrame:
     """The last bar of each series with all of the profile's indicators and rule flags."""
+    days = judge_daily(prices, profile, series)
     if not profile.reads_weeks:
-        return last_rows(judge_daily(prices, profile, series), series)
+        return last_rows(days, series)
     if series != BARS:
         raise ValueError("the weekly rule needs one series per symbol")
-    # The daily windows, the weekly aggregate and the join between them all run on this shuffle.
-    prices = prices.repartition("symbol")
-    last_days = last_rows(judge_daily(prices, profile))
-    last_weeks = last_rows(with_stochastic_rsi(weekly_prices(prices)), WEEKS)
-    return _with_weekly_flag(join_timeframes(last_days, last_weeks), profile)
+    return _with_weekly_flag(last_day_with_week(days), profile)
 
 
 def judge_history(prices: DataFrame, profile: Profile) -> DataFrame:
@@ -87,10 +82,9 @@ def judge_moving_history(prices: DataFrame, profile: Profile, n: int) -> DataFra
     return with_rule_flags(both, profile, past_slow_ema=F.col("_past")).drop("_past")
 
 
-def join_timeframes(last_days: DataFrame, last_weeks: DataFrame) -> DataFrame:
-    """Put each symbol's last weekly indicators next to its last daily bar."""
-    weekly = last_weeks.select("symbol", "week_end", "weekly_rsi", "k", "d")
-    return last_days.join(weekly, "symbol", "left")
+def flag_names(flags: Mapping[str, str]) -> Column:
+    """An array with each name whose flag column is true, and null for each other."""
+    return F.array(*(F.when(F.col(flag), name) for name, flag in flags.items()))
 
 
 def hit_rows(judged: DataFrame, flags: Mapping[str, str], label: str, *columns: str) -> DataFrame:
@@ -98,8 +92,8 @@ def hit_rows(judged: DataFrame, flags: Mapping[str, str], label: str, *columns:
 
     Unlike `unpivot`, this keeps the partitioning, so later work per symbol needs no shuffle.
     """
-    names = F.array(*(F.when(F.col(flag), name) for name, flag in flags.items()))
-    return judged.select(F.explode(names).alias(label), *columns).where(F.col(label).isNotNull())
+    named = judged.select(F.explode(flag_names(flags)).alias(label), *columns)
+    return named.where(F.isnotnull(label))
 
 
 def signal_rows(judged: DataFrame, profile: Profile, *extra: str) -> DataFrame:

@@ -5,6 +5,7 @@ hundred a year per symbol once redeliveries are merged. Series without such a li
 quotes of a pair, go through `barsieve.operators.segments`.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -72,6 +73,20 @@ WEEKS = Series(("symbol",), ("week_end",))
 CALENDAR = Series((), ("ts",))
 
 
+def with_length_bound(rows: DataFrame, n: int, series: Series = BARS) -> DataFrame:
+    """Record that no series has more than `n` rows, which lets operators take a cheaper path.
+
+    The bound travels as metadata of the first key column. State it anew after adding rows.
+    """
+    return rows.withMetadata(series.keys[0], {"max_series_rows": n})
+
+
+def length_bound(rows: DataFrame, series: Series = BARS) -> float:
+    """The most rows that a series can have; infinite if nothing is known."""
+    metadata = rows.schema[series.keys[0]].metadata if series.keys else {}
+    return metadata.get("max_series_rows", math.inf)
+
+
 def last_rows(rows: DataFrame, series: Series = BARS) -> DataFrame:
     """The last row of each series, however old. It reuses the sort of the windows before it."""
     return rows.withColumn("_is_last", series.is_last()).where("_is_last").drop("_is_last")
@@ -80,4 +95,4 @@ def last_rows(rows: DataFrame, series: Series = BARS) -> DataFrame:
 def newest_rows(rows: DataFrame, n: int, series: Series = BARS) -> DataFrame:
     """The newest `n` rows of each series. Up to 1000, Spark cuts them before the shuffle."""
     ranked = rows.withColumn("_recency", F.row_number().over(series.newest_first))
-    return ranked.where(F.col("_recency") <= n).drop("_recency")
+    return with_length_bound(ranked.where(F.col("_recency") <= n).drop("_recency"), n, series)

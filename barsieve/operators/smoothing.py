@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.numbers import clamp, gain, loss
 from barsieve.operators.decay import (
-    SAFE_EXPONENT,
+    NEGLIGIBLE_EXPONENT,
     Decay,
     continued_sums,
     restarted_sums,
@@ -66,12 +66,12 @@ class Ema:
         normalised together with the new price, which wins some of that weight back.
         """
         rate = self.decay.rate
-        odds = self.weight * F.exp(F.least(bars_since_price * rate, F.lit(SAFE_EXPONENT)))
+        odds = self.weight * F.exp(F.least(bars_since_price * rate, F.lit(NEGLIGIBLE_EXPONENT)))
         return F.when(bars_since_price > 1, F.log1p(odds) / rate).when(bars_since_price == 1, 1.0)
 
     def terms(self, move: Column, ageing: Column) -> dict[str, Column]:
         (gap,) = self.decay.columns
-        return {gap: move * self.decay.fade(ageing)}
+        return {gap: F.when(move != 0, move * self.decay.fade(ageing))}
 
     def value(self) -> Column:
         (gap,) = self.decay.columns
@@ -109,8 +109,9 @@ class Rsi:
         return (N_CHANGES, MOVED_AT, *self.decay.columns)
 
     def terms(self, change: Column) -> dict[str, Column]:
-        move = F.nullif(change, F.lit(0.0))
-        return dict(zip(self.decay.columns, (gain(move), loss(move))))
+        gains, losses = self.decay.columns
+        moved = change != 0
+        return {gains: F.when(moved, gain(change)), losses: F.when(moved, loss(change))}
 
     def value(self) -> Column:
         index = self._index(*map(F.col, self.decay.columns), F.col(N_CHANGES))
@@ -153,8 +154,7 @@ def with_smoothed(
 
     With `keep_state` the working columns stay, for the indicators' what-if methods.
     """
-    numbered = rows.withColumn("bar_no", series.row_no())
-    terms = with_terms(numbered, indicators, column, series)
+    terms = with_terms(rows, indicators, column, series)
     sums = running_sums(terms, series, [indicator.decay for indicator in indicators])
     return with_values(sums, indicators, keep_state)
 
@@ -182,7 +182,7 @@ def with_restarted(
         HELD_PRICE: F.when(F.col("bar_no") - F.col(PRICED_AT) < n, F.col(HELD_PRICE)),
         N_CHANGES: F.col(N_CHANGES) - F.coalesce(series.lag(N_CHANGES, n - 1), F.lit(0)),
     }
-    terms = with_terms(rows.withColumn("bar_no", series.row_no()), indicators, column, series)
+    terms = with_terms(rows, indicators, column, series)
     sums = restarted_sums(terms, series, [indicator.decay for indicator in indicators], n, priced)
     return with_values(sums.withColumns(in_window), indicators)
 
@@ -199,8 +199,7 @@ def with_resumed(
     The struct column `carried` has `bar_no` and the `state_columns` of the last earlier row, and is
     null for a new series. The result keeps those columns for the next continuation.
     """
-    bar_no = series.row_no() + F.coalesce(F.col(carried).bar_no, F.lit(0))
-    terms = with_terms(rows.withColumn("bar_no", bar_no), indicators, column, series, carried)
+    terms = with_terms(rows, indicators, column, series, carried)
     decays = [indicator.decay for indicator in indicators]
     sums = continued_sums(running_sums(terms, series, decays), decays, carried)
     return with_values(sums, indicators, keep_state=True)
@@ -213,7 +212,7 @@ def with_terms(
     series: Series,
     carried: str | None = None,
 ) -> DataFrame:
-    """Add the ages and terms of the indicators to rows that have a `bar_no`."""
+    """Add `bar_no` and the ages and terms of the indicators, in three windows on one sort."""
 
     def or_carried(value: Column, name: str) -> Column:
         return F.coalesce(value, F.col(carried)[name]) if carried else value
@@ -221,35 +220,38 @@ def with_terms(
     def plus_carried(total: Column, name: str) -> Column:
         return total + F.coalesce(F.col(carried)[name], F.lit(0)) if carried else total
 
-    price, bar_no = F.col(column), F.col("bar_no")
-    priced_no = F.when(price.isNotNull(), bar_no)
-    earlier = {
+    price, change, bar_no = F.col(column), F.col(CHANGE), F.col("bar_no")
+    previous_price = series.lag(price)
+    if carried:
+        last = F.col(carried)
+        carried_price = F.when(last[PRICED_AT] == last.bar_no, last[HELD_PRICE])
+        previous_price = F.when(series.row_no() == 1, carried_price).otherwise(previous_price)
+    looked_back = {
+        "bar_no": plus_carried(series.row_no(), "bar_no"),
+        CHANGE: price - previous_price,
         HELD_PRICE: or_carried(F.last(price, ignorenulls=True).over(series.before), HELD_PRICE),
+    }
+
+    priced_no = F.when(price.isNotNull(), bar_no)
+    counted = {
         PRICED_AT: or_carried(F.max(priced_no).over(series.before), PRICED_AT),
+        N_CHANGES: plus_carried(F.count(change).over(series.so_far), N_CHANGES),
     }
-    steps = {
-        "_move": price - F.col(HELD_PRICE),
-        "_bars_since_price": priced_no - F.col(PRICED_AT),
+
+    # So far the held price and its bar number are those before this bar.
+    terms = {
         HELD_PRICE: F.coalesce(price, HELD_PRICE),
         PRICED_AT: F.coalesce(priced_no, PRICED_AT),
+        MOVED_AT: F.max(F.when(change != 0, F.col(N_CHANGES))).over(series.so_far),
     }
-
-    move, bars_since_price = F.col("_move"), F.col("_bars_since_price")
-    change = F.when(bars_since_price == 1, move)
-    n_changes = plus_carried(F.count(change).over(series.so_far), N_CHANGES)
-    terms = {CHANGE: change, N_CHANGES: n_changes}
     for indicator in indicators:
         if isinstance(indicator, Ema):
-            age, ageing = indicator.decay.age, indicator.ageing(bars_since_price)
+            age, ageing = indicator.decay.age, indicator.ageing(priced_no - F.col(PRICED_AT))
             terms[age] = plus_carried(F.sum(ageing).over(series.so_far), age)
-            terms |= indicator.terms(move, ageing)
+            terms |= indicator.terms(price - F.col(HELD_PRICE), ageing)
         else:
             terms |= indicator.terms(change)
-    moved_at = {MOVED_AT: F.max(F.when(change != 0, F.col(N_CHANGES))).over(series.so_far)}
-
-    for columns in (earlier, steps, terms, moved_at):
-        rows = rows.withColumns(columns)
-    return rows.drop("_move", "_bars_since_price")
+    return rows.withColumns(looked_back).withColumns(counted).withColumns(terms)
 
 
 def gapless_terms(
@@ -269,7 +271,7 @@ def gapless_terms(
     }
     for indicator in indicators:
         if isinstance(indicator, Ema):
-            columns |= {indicator.decay.age: bar_no, **indicator.terms(change, F.lit(1.0))}
+            columns |= {indicator.decay.age: bar_no - 1, **indicator.terms(change, F.lit(1.0))}
         else:
             columns |= indicator.terms(change)
     return columns

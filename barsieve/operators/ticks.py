@@ -47,21 +47,23 @@ def with_tick_indicators(
         changed = rows.withColumn(CHANGE, price - part.lag(price))
         return with_sma(changed, sma_periods, series=part)
 
+    def since_last_move(rows: DataFrame, part: Series) -> DataFrame:
+        return rows.withColumn(MOVED_AT, F.max(MOVED_AT).over(part.so_far))
+
     def own_sums(rows: DataFrame, part: Series) -> DataFrame:
-        terms = gapless_terms(indicators, price, F.col(CHANGE), F.col("row_no"))
-        terms[MOVED_AT] = F.max(terms[MOVED_AT]).over(part.so_far)
-        return running_sums(rows.withColumns(terms), part, decays)
+        terms = rows.withColumns(gapless_terms(indicators, price, F.col(CHANGE), F.col("row_no")))
+        return running_sums(since_last_move(terms, part), part, decays, last_term_age=MOVED_AT)
 
     def whole(rows: DataFrame, series: Series) -> DataFrame:
         numbered = looking_back(rows.withColumn("row_no", series.row_no()), series)
         return with_values(own_sums(numbered, series), indicators).drop("row_no")
 
     def segmented(segments: DataFrame, series: Series) -> DataFrame:
-        part = per_segment(series)
+        part, parts = per_segment(series), across_segments(series)
         sums = own_sums(with_borrowed_rows(segments, series, max(sma_periods), looking_back), part)
         state = state_columns(indicators)
         ends = sums.groupBy(*part.keys).agg(*(F.max_by(c, "row_no").alias(c) for c in state))
-        handed_on = running_sums(ends, across_segments(series), decays).select(
+        handed_on = running_sums(since_last_move(ends, parts), parts, decays).select(
             *series.keys, (F.col("segment") + 1).alias("segment"), F.struct(*state).alias("_carry")
         )
         continued = continued_sums(sums.join(handed_on, list(part.keys), "left"), decays, "_carry")

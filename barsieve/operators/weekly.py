@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsieve.functions.numbers import holds
 from barsieve.functions.periods import week_end
 from barsieve.functions.picks import last_known
 from barsieve.operators.resample import price_aggregates
 from barsieve.operators.rolling import place_in_range, rolling, with_stochastic, without_noise
-from barsieve.operators.series import BARS, WEEKS
+from barsieve.operators.series import BARS, WEEKS, last_rows
 from barsieve.operators.smoothing import Rsi, with_smoothed
 
 WEEKLY_RSI = Rsi(14, "weekly_rsi")
@@ -59,17 +60,36 @@ def with_stochastic_rsi(weeks: DataFrame, keep_state: bool = False) -> DataFrame
     )
 
 
+def last_day_with_week(days: DataFrame) -> DataFrame:
+    """Each symbol's last daily bar, with the `week_end`, `weekly_rsi`, `k` and `d` of its week.
+
+    The last bar of a week stands in for that week. Both timeframes then come out of one pass over
+    the sorted bars, with no aggregate and no join.
+    """
+    closes_week = ~holds(BARS.lead(week_end("ts")) == week_end("ts"))
+    weeks = (
+        days.withColumns({"_so_far": _week_price_so_far(), "_closes_week": closes_week})
+        .where("_closes_week")
+        .select(
+            "symbol",
+            week_end("ts").alias("week_end"),
+            F.col("_so_far").alias("price"),
+            F.struct(*days.drop("symbol").columns).alias("day"),
+        )
+    )
+    last_weeks = last_rows(with_stochastic_rsi(fill_empty_weeks(weeks)), WEEKS)
+    return last_weeks.select("symbol", "day.*", "week_end", WEEKLY_RSI.name, "k", "d")
+
+
 def with_running_week(days: DataFrame) -> DataFrame:
     """Add to every daily bar the `weekly_rsi`, `k` and `d` that its week had on that day.
 
     The weekly windows run once, over finished weeks that carry their few days along. Each day then
     takes one step from the state of the week before, with the week's price so far.
     """
-    last_priced = F.last(F.when(F.col("price").isNotNull(), F.struct("ts", "price")), True)
-    marked = days.withColumn("_last_priced", last_priced.over(BARS.so_far))
-    this_week = week_end("_last_priced.ts") == week_end("ts")
-    day = F.struct(*days.columns, F.when(this_week, F.col("_last_priced.price")).alias("_so_far"))
-    weeks = _by_week(marked, last_known("price").alias("price"), F.collect_list(day).alias("days"))
+    marked = days.withColumn("_so_far", _week_price_so_far())
+    carried = F.collect_list(F.struct(*marked.drop("symbol").columns)).alias("days")
+    weeks = _by_week(marked, last_known("price").alias("price"), carried)
 
     finished = {
         "_close": F.col("price"),
@@ -82,8 +102,8 @@ def with_running_week(days: DataFrame) -> DataFrame:
     stepped = (
         with_stochastic_rsi(weeks, keep_state=True)
         .withColumns(finished)
-        .select("days", *(WEEKS.lag(name).alias(name) for name in state))
-        .select(F.inline("days"), *state)
+        .select("symbol", "days", *(WEEKS.lag(name).alias(name) for name in state))
+        .select("symbol", F.inline("days"), *state)
         .withColumn(WEEKLY_RSI.name, WEEKLY_RSI.value_after(F.col("_so_far") - F.col("_close")))
     )
 
@@ -96,6 +116,13 @@ def with_running_week(days: DataFrame) -> DataFrame:
     )
 
 
+def _week_price_so_far() -> Column:
+    """The last known price, if it is from this bar's week."""
+    priced_at = F.max(F.when(F.isnotnull("price"), F.col("ts"))).over(BARS.so_far)
+    last_price = F.last("price", ignorenulls=True).over(BARS.so_far)
+    return F.when(week_end(priced_at) == week_end("ts"), last_price)
+
+
 def _by_week(bars: DataFrame, *aggregates: Column) -> DataFrame:
     return fill_empty_weeks(
         bars.groupBy("symbol", week_end("ts").alias("week_end")).agg(*aggregates)

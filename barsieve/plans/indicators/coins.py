@@ -44,7 +44,8 @@ def crypto_multi_period_bars(spark: SparkSession, data: Locations) -> DataFrame:
     timeframe = F.col("timeframe")
     payloads = read_input(spark, data, "crypto_payloads").where(timeframe.isin(*MULTIPLES))
     multiple = F.coalesce(*(F.when(timeframe == name, n) for name, n in MULTIPLES.items()))
-    buckets = aggregate_bars(history_bars(payloads), MARKET, timeframe_seconds(timeframe) * multiple)
+    seconds = timeframe_seconds(timeframe) * multiple
+    buckets = aggregate_bars(history_bars(payloads), MARKET, seconds)
     return buckets.select(
         *MARKET, "bucket_ts", multiple.alias("multiple"), *RECORD_VALUES, "n_bars"
     )

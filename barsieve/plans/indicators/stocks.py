@@ -112,14 +112,15 @@ def indicator_table_refresh(
     table = Outputs(spark, output).table("equity_indicators")
     stored = spill(current_bars(stock_deliveries(spark, data)))
     if not table.exists():
-        table.replace(indicator_panel(price_series(stored)))
+        table.replace(indicator_panel(price_series(stored, dated_by=stored)))
 
     incoming = good_bars(checked_lines(read_input(spark, data, "equity_downloads")))
     changes = spill(bar_changes(stored, date_range(incoming, EQUITY_START)).where("repriced"))
     affected = changes.groupBy("symbol").agg(F.min("ts").alias("renew_from"))
     histories = stored.join(affected, "symbol", "left_semi")
-    merged = current_bars(histories.unionByName(changes.select(*stored.columns)))
-    panel = indicator_panel(price_series(merged)).join(affected, "symbol")
+    versions = histories.unionByName(changes.select(*stored.columns))
+    prices = price_series(current_bars(versions), dated_by=versions)
+    panel = indicator_panel(prices).join(affected, "symbol")
     renewed = spill(panel.where(F.col("ts") >= F.col("renew_from")).drop("renew_from"))
     table.upsert(renewed)
     return renewed

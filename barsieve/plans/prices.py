@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.operators.screening import judge_daily
-from barsieve.operators.series import newest_rows
+from barsieve.operators.series import length_bound, newest_rows, with_length_bound
 from barsieve.profiles import COIN_HISTORY_BARS, CRYPTO, EQUITY, EQUITY_START, HOME_CURRENCY
 from barsieve.sources.crypto_json import current_history, history_records, select_market
 from barsieve.sources.equity_bars import current_bars, date_range, known_on, price_series
@@ -30,7 +30,8 @@ def stock_prices(
     spark: SparkSession, data: Locations, start: date = EQUITY_START, run_date: date | None = None
 ) -> DataFrame:
     """The current adjusted close of every stock bar, listed or not."""
-    return price_series(current_bars(stock_deliveries(spark, data, start, run_date)))
+    deliveries = stock_deliveries(spark, data, start, run_date)
+    return price_series(current_bars(deliveries, ["adj_close"]), dated_by=deliveries)
 
 
 def listed_stock_prices(
@@ -81,4 +82,5 @@ def stock_and_coin_prices(spark: SparkSession, data: Locations) -> DataFrame:
     """Both kinds of series in one table. `profile` keeps a stock and a coin of one symbol apart."""
     stocks = stock_prices(spark, data).withColumn("profile", F.lit(EQUITY.name))
     coins = coin_prices(spark, data).drop("pos").withColumn("profile", F.lit(CRYPTO.name))
-    return stocks.unionByName(coins)
+    longest = max(length_bound(stocks), length_bound(coins))
+    return with_length_bound(stocks.unionByName(coins), longest)

@@ -27,11 +27,11 @@ def quotes_in_usd(spark: SparkSession, data: Locations, max_rate_age: int = HOUR
     offers = offers.join(currencies, "quote", "left_semi")
     traffic = offers.select("quote").unionByName(quotes.where(~is_home).select("quote"))
 
-    rates = last_quotes(offers.withColumn("moment", F.col("ts")), "quote", "moment").drop("moment")
+    rates = last_quotes(offers.withColumn("moment", F.col("ts")), "moment", "quote").drop("moment")
     matched = with_latest_update(foreign, rates, ["quote"], "rate", sized_by=traffic)
     rate = F.when(F.col("ts") <= seconds_later("rate.ts", max_rate_age), F.col("rate"))
-    usd_price = F.col("price") * rate.price
-    return matched.select(*foreign.columns, rate.seq.alias("rate_seq"), usd_price.alias("usd_price"))
+    usd_price = (F.col("price") * rate.price).alias("usd_price")
+    return matched.select(*foreign.columns, rate.seq.alias("rate_seq"), usd_price)
 
 
 def cross_rate_routes(spark: SparkSession, data: Locations) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Current prices, bars and indicators from the spot feed. Quotes are ordered by `ts`, then `seq`."""
+"""Current prices, bars and indicators from spot quotes, taken in order of `ts`, then `seq`."""
 
 from functools import reduce
 
@@ -41,7 +41,7 @@ def quote_bars(spark: SparkSession, data: Locations, output: str | None = None)
 def exchange_price_spread(spark: SparkSession, data: Locations) -> DataFrame:
     """Compare the named exchanges' last prices of each hour: the cheapest, the dearest, the gap."""
     quotes = spot_quotes(spark, data).where(F.col("exchange") != DEFAULT_FEED)
-    closes = last_quotes(quotes.withColumn("hour_ts", period_start("ts", HOUR)), *MARKET, "hour_ts")
+    closes = last_quotes(quotes.withColumn("hour_ts", period_start("ts", HOUR)), "hour_ts", *MARKET)
     return (
         closes.groupBy(*PAIR, "hour_ts")
         .agg(

@@ -10,7 +10,13 @@ from barsieve.functions.periods import utc_month, week_end
 from barsieve.operators.events import rule_hits
 from barsieve.operators.ranking import with_rank_counts
 from barsieve.operators.rolling import with_price_change
-from barsieve.operators.screening import DAILY_RSI, SLOW_EMA, judge_history, judge_latest
+from barsieve.operators.screening import (
+    DAILY_RSI,
+    SLOW_EMA,
+    flag_names,
+    judge_history,
+    judge_latest,
+)
 from barsieve.operators.series import CALENDAR, WEEKS
 from barsieve.operators.smoothing import with_rsi, with_smoothed
 from barsieve.operators.weekly import weekly_prices
@@ -59,7 +65,7 @@ def rsi_daily_quantiles(spark: SparkSession, data: Locations) -> DataFrame:
 
 def daily_top_candidates(spark: SparkSession, data: Locations, top: int = 10) -> DataFrame:
     """Rank each day's best candidates: most signals first, then lowest RSI, then list order."""
-    names = F.array_compact(F.array(*(F.when(F.col(rule), s) for s, rule in EQUITY.signals.items())))
+    names = F.array_compact(flag_names(EQUITY.signals))
     best_first = Window.partitionBy("ts").orderBy(
         F.desc("n_signals"), F.round("rsi", 6).asc_nulls_last(), "pos"
     )
@@ -67,9 +73,8 @@ def daily_top_candidates(spark: SparkSession, data: Locations, top: int = 10) ->
     return (
         judge_history(listed_stock_prices(spark, data), EQUITY)
         .withColumns({"n_signals": F.size(names), "signals": F.array_join(names, " ")})
-        .where(F.col("n_signals") > 0)
         .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= top)
+        .where((F.col("place") <= top) & (F.col("n_signals") > 0))
         .select("ts", "place", "symbol", "n_signals", "signals", "rsi")
     )
 

@@ -50,7 +50,7 @@ def oversold_then_cross(spark: SparkSession, data: Locations, within_days: int =
 
 
 def support_outcomes(spark: SparkSession, data: Locations) -> DataFrame:
-    """Follow each new support signal until the price has 'bounced' off the average or 'broke' it."""
+    """Follow each new support signal until the price bounces off the average or breaks it."""
     price, average = F.col("price"), F.col("ema_200")
     bounced = F.when(price > average * BOUNCED_ABOVE, "bounced")
     outcome = bounced.when(price < average * BROKE_BELOW, "broke")

@@ -64,7 +64,8 @@ def equity_refresh_run(
     bars, signals = loaded_bar_table(data, outputs), outputs.table("equity_signals")
 
     def screen_stored(symbols: DataFrame) -> DataFrame:
-        return screen(listed_only(price_series(date_range(bars.read(), start)), symbols), EQUITY)
+        stored = date_range(bars.read(), start)
+        return screen(listed_only(price_series(stored, dated_by=stored), symbols), EQUITY)
 
     if not signals.exists():
         signals.replace(screen_stored(universe))

@@ -18,16 +18,16 @@ INTRADAY_TIMEFRAMES = ["minute", "hour"]
 
 
 def intraday_screen(spark: SparkSession, data: Locations) -> DataFrame:
-    """Apply the coin rules to minute and hour bars, where a silent period repeats the last close."""
+    """Apply the coin rules to minute and hour bars. A silent period repeats the last close."""
     series, seconds = BARS.within("timeframe"), timeframe_seconds(F.col("timeframe"))
     quotes = _home_quotes(spark, data).withColumn("minute", period_start("ts", MINUTE))
     # Only the last quote of a minute can close a longer period.
     periods = (
-        last_quotes(quotes, "symbol", "minute")
+        last_quotes(quotes, "minute", "symbol")
         .withColumn("timeframe", F.explode(F.lit(INTRADAY_TIMEFRAMES)))
         .withColumn("start", period_start("ts", seconds))
     )
-    closes = last_quotes(periods, "symbol", "timeframe", "start").select(
+    closes = last_quotes(periods, "start", "symbol", "timeframe").select(
         "symbol", "timeframe", F.col("start").alias("ts"), "price"
     )
     listed = listed_only(closes, coin_universe(spark, data))

@@ -107,10 +107,13 @@ def smoothed(
     ema = f"""CASE WHEN price IS NULL OR price = ema_{{0}} THEN ema_{{0}}
                    WHEN ema_{{0}} IS NULL THEN price
                    ELSE ({old} * ema_{{0}} + {new} * price) / ({old} + {new}) END"""
-    sums = """if(change IS NULL, up_{0}, up_{0} * (({0} - 1) / {0}) + greatest(change, 0)),
-              if(change IS NULL, down_{0}, down_{0} * (({0} - 1) / {0}) + greatest(-change, 0))"""
-    rsi = """if(change IS NOT NULL AND n_changes >= {0} AND up_{0} + down_{0} > 0,
-                100 * up_{0} / (up_{0} + down_{0}), NULL) AS rsi_{0}"""
+    up = "(up_{0} * (({0} - 1) / {0}) + greatest(change, 0))"
+    down = "(down_{0} * (({0} - 1) / {0}) + greatest(-change, 0))"
+    # An unchanged price leaves the ratio as it is on paper, so it is not exposed to rounding again.
+    sums = f"""if(change IS NULL, up_{{0}}, {up}), if(change IS NULL, down_{{0}}, {down}),
+               if(change <> 0, 100 * {up} / ({up} + {down}), level_{{0}})"""
+    rsi = "if(change IS NOT NULL AND n_changes >= {0}, level_{0}, NULL) AS rsi_{0}"
+    zeros = "0::DOUBLE AS up_{0}, 0::DOUBLE AS down_{0}, NULL::DOUBLE AS level_{0}"
     return f"""
     WITH RECURSIVE numbered AS MATERIALIZED (
         SELECT *, dense_rank() OVER (ORDER BY {keys}) AS series_no, row_number() OVER w AS bar_no,
@@ -118,8 +121,7 @@ def smoothed(
         FROM ({prices}) WINDOW w AS (PARTITION BY {keys} ORDER BY {order})
     ), walk AS (
         SELECT DISTINCT series_no, 0::BIGINT AS bar_no, 0 AS gap, 0 AS n_changes,
-               {each("NULL::DOUBLE AS ema_{0}", spans)},
-               {each("0::DOUBLE AS up_{0}, 0::DOUBLE AS down_{0}", periods)}
+               {each("NULL::DOUBLE AS ema_{0}", spans)}, {each(zeros, periods)}
         FROM numbered
         UNION ALL
         SELECT walk.series_no, numbered.bar_no, if(price IS NULL, gap + 1, 0),

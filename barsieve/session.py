@@ -14,6 +14,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Bars are a few bytes each but costly to put through windows: keep small inputs parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One screen generates more classes than the default cache of 100 holds, so every stream batch
+    # would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsieve.functions.numbers import finite
+from barsieve.functions.numbers import finite, holds
 from barsieve.functions.picks import greatest_row
 from barsieve.profiles import DEFAULT_FEED, HOME_CURRENCY
+from barsieve.sources.parsing import computed_once
 
 MARKET = ("symbol", "quote", "exchange", "timeframe")
 RECORD_VALUES = ("open", "high", "low", "close", "volume")
@@ -43,12 +44,14 @@ def history_records(payloads: DataFrame, values: Sequence[str] = RECORD_VALUES)
         *request, F.posexplode_outer("records").alias("record_no", "record")
     )
     record = F.col("record")
+    fields = {"time": _whole_number(record.time), **{v: _number(record[v]) for v in values}}
     typed = {
         "exchange": F.coalesce("exchange", F.lit(DEFAULT_FEED)),
-        "ts": _start(record),
-        **{name: _number(record[name]) for name in values},
+        "ts": F.timestamp_seconds("time"),
+        **{name: finite(F.col(name)) for name in values},
     }
-    return records.withColumns(typed).where(F.col("ts").isNotNull()).drop("record")
+    timed = computed_once(records, fields).withColumn("time", _plausible(F.col("time")))
+    return timed.where(F.isnotnull("time")).withColumns(typed).drop("record", "time")
 
 
 def current_history(
@@ -56,7 +59,7 @@ def current_history(
 ) -> DataFrame:
     """One record per market and time: that of the latest fetch, then request, then position."""
     winner = greatest_row("fetched_at", "request_id", "record_no", *values)
-    return records.groupBy(*keys, "ts").agg(winner.alias("winner")).select(*keys, "ts", "winner.*")
+    return records.groupBy("ts", *keys).agg(winner.alias("winner")).select(*keys, "ts", "winner.*")
 
 
 def history_bars(payloads: DataFrame, values: Sequence[str] = RECORD_VALUES) -> DataFrame:
@@ -67,23 +70,17 @@ def history_bars(payloads: DataFrame, values: Sequence[str] = RECORD_VALUES) ->
 
 def audit_payloads(payloads: DataFrame) -> DataFrame:
     """Judge each answer on its own, without a shuffle."""
-    parsed = F.transform(
-        "records",
-        lambda record: F.struct(_start(record).alias("ts"), _number(record.close).alias("close")),
-    )
-    valid = F.filter(parsed, lambda bar: bar.ts.isNotNull())
-    counted = (
-        _with_records(payloads, ("close",))
-        .withColumn("bars", valid)
-        .withColumns(
-            {"n_records": _length("records"), "n_bars": _length(F.array_distinct("bars.ts"))}
-        )
-    )
-    lacks_close = F.exists("bars", lambda bar: bar.close.isNull())
+
+    def read(record: Column) -> Column:
+        time, close = _whole_number(record.time), _number(record.close)
+        return F.struct(time.alias("time"), close.alias("close"))
+
+    bars = F.filter(F.transform("records", read), lambda bar: F.isnotnull(_plausible(bar.time)))
+    counts = {"n_records": _length("records"), "n_bars": _length(F.array_distinct("bars.time"))}
+    counted = _with_records(payloads, ["close"]).withColumn("bars", bars).withColumns(counts)
+    lacks_close = F.exists("bars", lambda bar: F.isnull(finite(bar.close)))
     status = (
-        F.when(F.col("payload").isNull() | (F.col("payload") == ""), "missing")
-        .when(F.col("document").isNull(), "malformed")
-        .when(F.col("n_bars") == 0, "no_data")
+        F.when(F.col("n_bars") == 0, _why_empty())
         .when((F.col("n_bars") < F.col("n_records")) | lacks_close, "flawed")
         .otherwise("ok")
     )
@@ -91,17 +88,18 @@ def audit_payloads(payloads: DataFrame) -> DataFrame:
         "request_id",
         "symbol",
         status.alias("status"),
-        "n_records",
-        "n_bars",
-        F.array_min("bars.ts").alias("first_ts"),
-        F.array_max("bars.ts").alias("last_ts"),
+        *counts,
+        F.timestamp_seconds(F.array_min("bars.time")).alias("first_ts"),
+        F.timestamp_seconds(F.array_max("bars.time")).alias("last_ts"),
     )
 
 
 def refused_payloads(payloads: DataFrame) -> DataFrame:
     """The requests whose answer gave no bar, with the reason."""
-    refused = audit_payloads(payloads).where(F.col("n_bars") == 0)
-    return refused.select("request_id", "symbol", F.col("status").alias("reason"))
+    has_bar = F.exists("records", lambda bar: F.isnotnull(_plausible(_whole_number(bar.time))))
+    reason = F.when(~holds(has_bar), _why_empty())
+    judged = computed_once(_with_records(payloads, []), {"reason": reason})
+    return judged.where(F.isnotnull("reason")).select("request_id", "symbol", "reason")
 
 
 def _with_records(payloads: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -128,18 +126,22 @@ def _with_records(payloads: DataFrame, values: Sequence[str]) -> DataFrame:
     )
 
 
-def _start(record: Column) -> Column:
-    """When a record's bar starts; null unless its time is a whole number of plausible size."""
-    time = record["time"]
-    seconds = time.try_cast("bigint")
-    usable = (F.schema_of_variant(time) == "BIGINT") & seconds.between(0, LATEST_TIME)
-    return F.timestamp_seconds(F.when(usable, seconds))
+def _why_empty() -> Column:
+    missing = F.when(~holds(F.col("payload") != ""), "missing")
+    return missing.when(F.isnull("document"), "malformed").otherwise("no_data")
+
+
+def _plausible(seconds: Column) -> Column:
+    return F.when(seconds.between(0, LATEST_TIME), seconds)
+
+
+def _whole_number(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
 def _number(value: Column) -> Column:
-    """A finite JSON number as a double. A cast alone would also convert text and booleans."""
-    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_number, finite(value.try_cast("double")))
+    """A JSON number as a double. A cast alone would also convert text and booleans."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
 def _length(array: Column | str) -> Column:

@@ -14,6 +14,7 @@ from barsieve.functions.numbers import finite
 from barsieve.functions.periods import midnight
 from barsieve.functions.picks import greatest_row
 from barsieve.sources.inputs import BAR_VALUES
+from barsieve.sources.parsing import computed_once
 
 # The column titles that a file must have, under the names that the bar table gives them.
 TITLES = {
@@ -33,11 +34,12 @@ NUMBER_FORMAT = r"\A(-?[0-9]+(\.[0-9]+)?|null|)\z"
 def checked_lines(downloads: DataFrame) -> DataFrame:
     """One row per data line, or per unusable file, with the `reason` if it is refused."""
     fields = {name: F.get("fields", F.col(f"layout.{name}")) for name in TITLES}
+    day = F.col("date")
     lines = (
         _lines_with_layout(downloads)
         .withColumn("fields", F.split("line", ","))
         .withColumns(fields)
-        .withColumn("date", F.when(F.col("date").rlike(DATE_FORMAT), F.col("date").try_cast("date")))
+        .withColumn("date", F.when(day.rlike(DATE_FORMAT), day.try_cast("date")))
     )
     numeric = reduce(operator.and_, (F.col(name).rlike(NUMBER_FORMAT) for name in BAR_VALUES))
     reason = (
@@ -47,11 +49,11 @@ def checked_lines(downloads: DataFrame) -> DataFrame:
         .when(F.col("date").isNull(), "bad_date")
         .when(~numeric, "bad_number")
     )
-    return lines.select(
+    return computed_once(lines, {"reason": reason}).select(
         "download_id",
         "line_no",
         "symbol",
-        reason.alias("reason"),
+        "reason",
         "line",
         "fetched_at",
         midnight(F.col("date")).alias("ts"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barsieve.sources.parsing import spread_over_cores
 from barsieve.sources.text_files import read_download_files, read_numbered_lines
 
 # Either one folder that holds `<input name>.parquet` for every input, or a location per input.
@@ -68,7 +69,8 @@ def read_input(spark: SparkSession, data: Locations, name: str) -> DataFrame:
         return _read_csv(spark, location, schema)
     file_format = "orc" if ending == "orc" else "parquet"
     _require_columns(schema, spark.read.load(location, file_format).columns, location)
-    return spark.read.load(location, file_format, schema)
+    rows = spark.read.load(location, file_format, schema)
+    return spread_over_cores(rows, "request_id") if name == "crypto_payloads" else rows
 
 
 def _read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

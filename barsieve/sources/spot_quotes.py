@@ -41,6 +41,6 @@ def refused_quotes(feed: DataFrame) -> DataFrame:
 
 
 def last_quotes(quotes: DataFrame, *keys: str) -> DataFrame:
-    """The `ts`, `seq` and `price` of each group's last quote by the venue's time, not by arrival."""
+    """The `ts`, `seq` and `price` of each group's last quote by the venue's time, not arrival."""
     last = greatest_row("ts", "seq", "price").alias("last")
     return quotes.groupBy(*keys).agg(last).select(*keys, "last.*")

@@ -111,10 +111,11 @@ def stream_band_alerts(
     def update(batch: DataFrame, batch_id: int) -> None:
         usable = usable_quotes(batch).where(F.col("quote") == HOME_CURRENCY)
         inside = rules.near(F.col("price"), F.col("ema_200"), CRYPTO.band)
+        known = state.read().select("symbol", F.struct(*position).alias("known"))
         quotes = (
             once_each(usable, "symbol", "ts", "price")
             .join(averages, "symbol")
-            .join(state.read().select("symbol", F.struct(*position).alias("known")), "symbol", "left")
+            .join(known, "symbol", "left")
             .where(~holds(F.col("seq") <= F.col("known.seq")))
             .withColumn("inside", inside)
             .withColumn("position", F.struct(*position))

@@ -15,6 +15,7 @@ from barsieve.sources.crypto_json import history_records, refused_payloads, sele
 from barsieve.sources.equity_bars import current_bars, date_range, price_series
 from barsieve.sources.inputs import Locations
 from barsieve.sources.outputs import Outputs
+from barsieve.sources.parsing import spread_over_cores
 from barsieve.sources.universe import listed_only
 from barsieve.streaming.feed import Feed, per_batch
 
@@ -34,8 +35,9 @@ def stream_equity_screen(
         deliveries = date_range(batch, EQUITY_START)
         log.append(deliveries, batch_id)
         touched = deliveries.select("symbol").distinct()
-        history = log.read().join(touched, "symbol", "left_semi")
-        prices = listed_only(price_series(current_bars(history, ["adj_close"])), universe)
+        history = log.read()
+        bars = current_bars(history.join(touched, "symbol", "left_semi"), ["adj_close"])
+        prices = listed_only(price_series(bars, dated_by=history), universe)
         signals.upsert(screen(prices, EQUITY), touched, batch_id)
 
     feed = Feed("equity_screen", "equity_bars", "fetched_at")
@@ -55,6 +57,7 @@ def stream_crypto_screen(
     log, signals = outputs.table("coin_close_log"), outputs.table("crypto_signals")
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        batch = spread_over_cores(batch, "request_id")
         outputs.table("payload_quarantine").upsert(refused_payloads(batch), batch_id=batch_id)
         answers = select_market(batch)
         log.append(history_records(answers, ["close"]), batch_id)

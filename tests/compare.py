@@ -78,3 +78,14 @@ def assert_matches_sql(spark, name, folder, **options):
     actual = in_utc(JOBS[name](spark, str(folder), **options))
     assert_same_rows(actual, run_sql(STATEMENTS[name], folder))
     return actual
+
+
+def rows_of(result, *order):
+    """A Spark result as tuples, sorted by the given columns or else by all of them."""
+    table = in_utc(result.orderBy(*(order or result.columns)))
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
+def column_of(result, name, *order):
+    """One column as a list, by default in time order."""
+    return in_utc(result.orderBy(*(order or ["ts"])).select(name))[name].to_pylist()

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from barsieve.session import build_session
+from tests.build import write_inputs
+from tests.messy import write_messy_inputs
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +53,13 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def messy_data(tmp_path_factory):
+    return write_messy_inputs(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def no_data(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"))
