@@ -29,7 +29,7 @@ def with_clusters(rows: DataFrame, features: Sequence[str], k: int, unique: str)
         for name, (mean, spread) in zip(features, moments)
     ]
     points = rows.withColumn("_point", F.array(*scaled))
-    labelled = _with_labels(points, features, k, math.ceil(n_rows / POINTS_PER_PARTITION) or 1)
+    labelled = _with_labels(points, unique, k, math.ceil(n_rows / POINTS_PER_PARTITION) or 1)
 
     axes = range(len(features))
     centres = (
@@ -47,14 +47,14 @@ def with_clusters(rows: DataFrame, features: Sequence[str], k: int, unique: str)
     )
 
 
-def _with_labels(points: DataFrame, features: Sequence[str], k: int, n_parts: int) -> DataFrame:
+def _with_labels(points: DataFrame, unique: str, k: int, n_parts: int) -> DataFrame:
     """Fit on the distinct points, weighted by their count, until no cluster is left empty."""
     # The seeded start depends on the order of the rows, so that order is made a function of them.
     distinct = pin(
-        points.groupBy(*features, "_point")
-        .agg(F.count("*").alias("_weight"))
-        .repartition(n_parts, *features)
-        .sortWithinPartitions(*features)
+        points.groupBy("_point")
+        .agg(F.count("*").alias("_weight"), F.min(unique).alias("_first"))
+        .repartition(n_parts, "_first")
+        .sortWithinPartitions("_first")
     )
     few = [row["_point"] for row in distinct.take(k + 1)]
     if len(few) <= k:

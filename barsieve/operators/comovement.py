@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.operators.graphs import component_roots
+from barsieve.operators.joins import lookup_join
 from barsieve.operators.vectors import ReturnVectors, as_lists, as_matrix
 from barsieve.sources.scratch import pin, spill
 
@@ -70,7 +71,8 @@ def linked_groups(
         )
     )
     sizes = grouped.groupBy("group_symbol").agg(F.sum("copies").alias("group_size"))
-    members = vectors.rows.join(grouped.join(sizes, "group_symbol"), "fingerprint")
+    sized = lookup_join(grouped, sizes, ["group_symbol"])
+    members = lookup_join(vectors.rows, sized, ["fingerprint"])
     return members.select("symbol", "group_symbol", "group_size", "n_links")
 
 

@@ -79,8 +79,9 @@ def _plain_sums(rows: DataFrame, series: Series, decays: Sequence[Decay], bound:
     scales, sums = {}, {}
     too_long = F.raise_error(f"a series is longer than its stated bound of {bound} rows")
     for number, decay in enumerate(decays):
-        age, scale = F.col(decay.age), f"_scale_{number}"
-        scales[scale] = F.when(age > bound, too_long).otherwise(decay.fade(age - bound / 2))
+        from_middle, scale = F.col(decay.age) - bound / 2, f"_scale_{number}"
+        unsafe = from_middle > decay.safe_span / 2
+        scales[scale] = F.when(unsafe, too_long).otherwise(decay.fade(from_middle))
         for name in decay.columns:
             sums[name] = F.sum(F.col(name) / F.col(scale)).over(series.so_far) * F.col(scale)
     return rows.withColumns(scales).withColumns(sums).drop(*scales)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.functions.picks import least_row
+from barsieve.operators.joins import lookup_join
 from barsieve.sources.scratch import spill
 
 # How many levels of a search are read side by side before they are merged into one table.
@@ -63,14 +64,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that end's own least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    moved = edges.join(onward, "root", "left")
+    moved = lookup_join(edges, onward, ["root"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and all its lower neighbours, to the least of them."""
     child = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    attached = edges.join(_least_neighbours(edges), "node")
+    attached = lookup_join(edges, _least_neighbours(edges), ["node"])
     return attached.select(child.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -16,6 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsieve.operators.joins import lookup_join
 from barsieve.operators.vectors import ReturnVectors, as_lists, as_matrix
 from barsieve.sources.scratch import pin, spill
 
@@ -37,7 +38,7 @@ def nearest_peers(vectors: ReturnVectors, k: int = 5, recall: float = 0.97) -> D
         placed, layout = corpus.withColumn("cells", F.lit([0])), None
 
     found = _best(_search(placed, layout, k + 1), "fingerprint", k + 1).drop("place")
-    members = vectors.rows.select("symbol", "fingerprint").join(found, "fingerprint")
+    members = lookup_join(vectors.rows.select("symbol", "fingerprint"), found, ["fingerprint"])
     peers = _best(members.where(F.col("peer") != F.col("symbol")), "symbol", k)
     return peers.select("symbol", "place", "peer", "similarity")
 

@@ -1,6 +1,6 @@
 """From price series to signals: the one pipeline behind every screen."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,12 @@ from barsieve.functions import rules
 from barsieve.operators.rolling import with_sma
 from barsieve.operators.series import BARS, Series, last_rows
 from barsieve.operators.smoothing import Ema, Rsi, with_restarted, with_smoothed
-from barsieve.operators.weekly import last_day_with_week, with_running_week
+from barsieve.operators.weekly import (
+    WEEKLY_COLUMNS,
+    last_day_with_week,
+    with_running_week,
+    with_week_marks,
+)
 from barsieve.profiles import WEEKLY_RULE, Profile
 
 FAST_EMA, SLOW_EMA, DAILY_RSI = Ema(50), Ema(200), Rsi(14)
@@ -36,22 +41,45 @@ def with_rule_flags(
     past_slow_ema: Column | None = None,
 ) -> DataFrame:
     """Add one boolean column per daily rule of the profile to bars with `RULE_INDICATORS`."""
-    price, fast, slow = F.col("price"), F.col(FAST_EMA.name), F.col(SLOW_EMA.name)
-    bars, lookback = series.ordered, profile.cross_lookback
-    near_slow = rules.near(price, slow, profile.band)
+    price, rsi = F.col("price"), F.col(DAILY_RSI.name)
+    fast, slow, bars = F.col(FAST_EMA.name), F.col(SLOW_EMA.name), series.ordered
+
+    def supported(test: Callable[..., Column]) -> Column:
+        holding = test(rules.at_or_above(price, slow), bars, profile.support_bars)
+        return rules.near(price, slow, profile.band) & holding
+
+    lookback, threshold = profile.cross_lookback, profile.rsi_threshold
     available = {
-        "rsi_oversold": rules.rsi_oversold(F.col(DAILY_RSI.name), profile.rsi_threshold),
-        "ema_200_cross": rules.crossed_above(price, slow, bars, lookback, past_slow_ema),
-        "near_ema_50": rules.near(price, fast, profile.band),
-        "near_ema_200": near_slow,
-        "ema_200_support": near_slow & rules.anchored_support(rules.at_or_above(price, slow), bars),
+        "rsi_oversold": lambda: rules.rsi_oversold(rsi, threshold),
+        "rsi_recovery": lambda: rules.rsi_recovery(rsi, series.lag(rsi), threshold),
+        "ema_200_cross": lambda: rules.crossed_above(price, slow, bars, lookback, past_slow_ema),
+        "near_ema_50": lambda: rules.near(price, fast, profile.band),
+        "near_ema_200": lambda: rules.near(price, slow, profile.band),
+        "ema_200_support": lambda: supported(rules.anchored_support),
+        "ema_200_trailing_support": lambda: supported(rules.trailing_support),
     }
     old_enough = F.col("bar_no") >= profile.min_bars
     return indicators.withColumns(
-        {rule: old_enough & available[rule] for rule in profile.daily_rules}
+        {rule: old_enough & available[rule]() for rule in profile.daily_rules}
     )
 
 
+def read_by_rules(profile: Profile, series: Series = BARS) -> Column:
+    """Whether the daily rules look at this bar when they judge the last one."""
+    return (series.row_no() == 1) | series.is_last(profile.bars_read)
+
+
+def with_weekly_flag(rows: DataFrame, profile: Profile) -> DataFrame:
+    """Add the weekly rule's flag to daily bars with the lines `k` and `d` of their week."""
+    oversold = rules.stochastic_oversold(F.col("k"), F.col("d"))
+    return rows.withColumn(WEEKLY_RULE, oversold & (F.col("bar_no") >= profile.min_bars))
+
+
+def join_timeframes(last_days: DataFrame, last_weeks: DataFrame) -> DataFrame:
+    """Put each symbol's last weekly indicators next to its last daily bar."""
+    return last_days.join(last_weeks.select("symbol", *WEEKLY_COLUMNS), "symbol", "left")
+
+
 def judge_daily(prices: DataFrame, profile: Profile, series: Series = BARS) -> DataFrame:
     """Every bar with its indicators and daily rule flags."""
     indicators = with_smoothed(prices, RULE_INDICATORS, series=series)
@@ -60,18 +88,26 @@ def judge_daily(prices: DataFrame, profile: Profile, series: Series = BARS) -> D
 
 def judge_latest(prices: DataFrame, profile: Profile, series: Series = BARS) -> DataFrame:
     """The last bar of each series with all of the profile's indicators and rule flags."""
-    days = judge_daily(prices, profile, series)
-    if not profile.reads_weeks:
-        return last_rows(days, series)
-    if series != BARS:
-        raise ValueError("the weekly rule needs one series per symbol")
-    return _with_weekly_flag(last_day_with_week(days), profile)
+    marked = prices.withColumn("_is_read", read_by_rules(profile, series))
+    needed = F.col("_is_read")
+    if profile.reads_weeks:
+        if series != BARS:
+            raise ValueError("the weekly rule needs one series per symbol")
+        marked, needed = with_week_marks(marked), needed | F.col("closes_week")
+    # Indicators need every bar. The windows after them only get the few that still matter.
+    indicators = with_smoothed(marked, RULE_INDICATORS, series=series).where(needed)
+    days = with_rule_flags(indicators.drop("_is_read"), profile, series)
+    if profile.reads_weeks:
+        return with_weekly_flag(last_day_with_week(days), profile)
+    return last_rows(days, series)
 
 
 def judge_history(prices: DataFrame, profile: Profile) -> DataFrame:
     """Every bar as `judge_latest` would have seen it when it was its symbol's last."""
-    days = judge_daily(prices, profile)
-    return _with_weekly_flag(with_running_week(days), profile) if profile.reads_weeks else days
+    if not profile.reads_weeks:
+        return judge_daily(prices, profile)
+    days = judge_daily(with_week_marks(prices), profile)
+    return with_weekly_flag(with_running_week(days), profile)
 
 
 def judge_moving_history(prices: DataFrame, profile: Profile, n: int) -> DataFrame:
@@ -113,8 +149,3 @@ def unscreenable(universe: DataFrame, bar_counts: DataFrame, profile: Profile) -
     return counted.where(F.col("n_bars") < profile.min_bars).select(
         F.lit(profile.name).alias("profile"), "symbol", "n_bars", reason.alias("reason")
     )
-
-
-def _with_weekly_flag(rows: DataFrame, profile: Profile) -> DataFrame:
-    oversold = rules.stochastic_oversold(F.col("k"), F.col("d"))
-    return rows.withColumn(WEEKLY_RULE, oversold & (F.col("bar_no") >= profile.min_bars))

@@ -15,7 +15,7 @@ from barsieve.operators.series import Series
 from barsieve.sources.scratch import pin, spill
 
 SEGMENT_ROWS_SETTING = "spark.barsieve.segmentRows"
-DEFAULT_SEGMENT_ROWS = 1_000_000
+DEFAULT_SEGMENT_ROWS = 250_000
 
 SeriesFunction = Callable[[DataFrame, Series], DataFrame]
 
@@ -41,13 +41,12 @@ def by_length(
     keys, limit = list(series.keys), segment_rows(rows.sparkSession)
     counted = rows if sized_by is None else sized_by
     long_series = pin(counted.groupBy(*keys).count().where(F.col("count") > limit))
-    (n_long_rows,) = long_series.agg(F.sum("count")).first()
-    if not n_long_rows:
+    if long_series.isEmpty():
         return whole(rows, series)
 
     long_keys = spill(long_series.select(*keys))
     short_result = whole(rows.join(long_keys, keys, "left_anti").select(*rows.columns), series)
-    numbered = _numbered(rows.join(long_keys, keys, "left_semi"), series, n_long_rows // limit + 1)
+    numbered = _numbered(rows.join(long_keys, keys, "left_semi"), series)
     segments = numbered.withColumn("segment", F.floor((F.col("row_no") - 1) / limit))
     return short_result.unionByName(segmented(segments, series).select(*short_result.columns))
 
@@ -115,12 +114,12 @@ def with_preceding(
     return by_length(rows, series, whole, segmented, sized_by)
 
 
-def _numbered(rows: DataFrame, series: Series, n_ranges: int) -> DataFrame:
+def _numbered(rows: DataFrame, series: Series) -> DataFrame:
     """Add `row_no` and `series_rows` by a distributed sort."""
     order = [*series.keys, *series.order]
     # Range bounds come from a sample. The checkpoint makes both readers see the same ones.
     ranges = pin(
-        rows.repartitionByRange(n_ranges, *order)
+        rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )

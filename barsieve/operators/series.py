@@ -62,8 +62,9 @@ class Series:
     def lead(self, value: Column | str, n: int = 1) -> Column:
         return F.lead(value, n).over(self.ordered)
 
-    def is_last(self) -> Column:
-        return self.lead(self.order[0]).isNull()
+    def is_last(self, n: int = 1) -> Column:
+        """Whether this is one of the series' last `n` rows."""
+        return self.lead(self.order[0], n).isNull()
 
 
 BARS = Series(("symbol",), ("ts",))
@@ -76,7 +77,8 @@ CALENDAR = Series((), ("ts",))
 def with_length_bound(rows: DataFrame, n: int, series: Series = BARS) -> DataFrame:
     """Record that no series has more than `n` rows, which lets operators take a cheaper path.
 
-    The bound travels as metadata of the first key column. State it anew after adding rows.
+    The bound travels as metadata of the first key column. Should a series outgrow it so far that
+    the cheaper path is unsafe, the query fails; it never gives a wrong value.
     """
     return rows.withMetadata(series.keys[0], {"max_series_rows": n})
 
@@ -87,6 +89,20 @@ def length_bound(rows: DataFrame, series: Series = BARS) -> float:
     return metadata.get("max_series_rows", math.inf)
 
 
+def count_days(bars: DataFrame) -> int:
+    """The number of distinct times, which no series of bars among them can exceed."""
+    return bars.select("ts").distinct().count()
+
+
+def with_continued_bound(
+    bars: DataFrame, states: DataFrame, length: str, dated_by: DataFrame | None = None
+) -> DataFrame:
+    """Bound series that go on with `bars` after as many as the column `length` of `states` says."""
+    (longest,) = states.agg(F.max(length)).first()
+    n_days = count_days(bars if dated_by is None else dated_by)
+    return with_length_bound(bars, (longest or 0) + n_days)
+
+
 def last_rows(rows: DataFrame, series: Series = BARS) -> DataFrame:
     """The last row of each series, however old. It reuses the sort of the windows before it."""
     return rows.withColumn("_is_last", series.is_last()).where("_is_last").drop("_is_last")

@@ -196,8 +196,8 @@ def with_resumed(
 ) -> DataFrame:
     """Like `with_smoothed`, for rows that continue a series whose earlier rows are not at hand.
 
-    The struct column `carried` has `bar_no` and the `state_columns` of the last earlier row, and is
-    null for a new series. The result keeps those columns for the next continuation.
+    The column `carried` is the `carry_out` of the last earlier row, or null for a new series. The
+    result keeps its working columns, so it can be continued in turn.
     """
     terms = with_terms(rows, indicators, column, series, carried)
     decays = [indicator.decay for indicator in indicators]
@@ -293,6 +293,18 @@ def state_columns(indicators: Sequence[Indicator]) -> list[str]:
     return list(dict.fromkeys(names))
 
 
+def carry_out(indicators: Sequence[Indicator]) -> Column:
+    """The state after a row that still has its working columns, as one value."""
+    return F.struct("bar_no", *state_columns(indicators))
+
+
+def carry_type(indicators: Sequence[Indicator]) -> str:
+    counts = ("bar_no", PRICED_AT, N_CHANGES, MOVED_AT)
+    names = ("bar_no", *state_columns(indicators))
+    fields = (f"{name} {'bigint' if name in counts else 'double'}" for name in names)
+    return f"struct<{', '.join(fields)}>"
+
+
 def with_adjusted_mean(
     rows: DataFrame,
     name: str,

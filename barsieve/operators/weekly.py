@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsieve.functions.numbers import holds
 from barsieve.functions.periods import week_end
 from barsieve.functions.picks import last_known
 from barsieve.operators.resample import price_aggregates
@@ -14,6 +13,9 @@ from barsieve.operators.smoothing import Rsi, with_smoothed
 WEEKLY_RSI = Rsi(14, "weekly_rsi")
 RANGE_WEEKS = 14
 LINE_WEEKS = 3
+# How many weeks of RSI go into one value of D.
+STOCHASTIC_WEEKS = RANGE_WEEKS + 2 * (LINE_WEEKS - 1)
+WEEKLY_COLUMNS = ("week_end", WEEKLY_RSI.name, "k", "d")
 
 # RSI values that are equal on paper can differ in their last bits. Below this, a difference is 0.
 RSI_NOISE = 1e-9
@@ -55,41 +57,51 @@ def fill_empty_weeks(weeks: DataFrame) -> DataFrame:
 def with_stochastic_rsi(weeks: DataFrame, keep_state: bool = False) -> DataFrame:
     """Add `weekly_rsi` and its stochastic lines `k` and `d` to weekly prices."""
     with_rsi = with_smoothed(weeks, [WEEKLY_RSI], series=WEEKS, keep_state=keep_state)
+    return with_weekly_lines(with_rsi)
+
+
+def with_weekly_lines(weeks: DataFrame) -> DataFrame:
+    """Add `k` and `d` to weeks that have their `weekly_rsi`."""
     return with_stochastic(
-        with_rsi, RANGE_WEEKS, LINE_WEEKS, LINE_WEEKS, WEEKLY_RSI.name, WEEKS, RSI_NOISE
+        weeks, RANGE_WEEKS, LINE_WEEKS, LINE_WEEKS, WEEKLY_RSI.name, WEEKS, RSI_NOISE
+    )
+
+
+def with_week_marks(days: DataFrame) -> DataFrame:
+    """Add to daily prices the week's last known `week_price` so far, and `closes_week`."""
+    priced_at = F.max(F.when(F.isnotnull("price"), F.col("ts"))).over(BARS.so_far)
+    last_price = F.last("price", ignorenulls=True).over(BARS.so_far)
+    this_week = week_end("ts")
+    return days.withColumns(
+        {
+            "week_price": F.when(week_end(priced_at) == this_week, last_price),
+            "closes_week": ~week_end(BARS.lead("ts")).eqNullSafe(this_week),
+        }
     )
 
 
 def last_day_with_week(days: DataFrame) -> DataFrame:
-    """Each symbol's last daily bar, with the `week_end`, `weekly_rsi`, `k` and `d` of its week.
+    """Of days with week marks, each symbol's last, with the `WEEKLY_COLUMNS` of its week.
 
     The last bar of a week stands in for that week. Both timeframes then come out of one pass over
     the sorted bars, with no aggregate and no join.
     """
-    closes_week = ~holds(BARS.lead(week_end("ts")) == week_end("ts"))
-    weeks = (
-        days.withColumns({"_so_far": _week_price_so_far(), "_closes_week": closes_week})
-        .where("_closes_week")
-        .select(
-            "symbol",
-            week_end("ts").alias("week_end"),
-            F.col("_so_far").alias("price"),
-            F.struct(*days.drop("symbol").columns).alias("day"),
-        )
+    day = F.struct(*days.drop("symbol", "week_price", "closes_week").columns).alias("day")
+    weeks = days.where("closes_week").select(
+        "symbol", week_end("ts").alias("week_end"), F.col("week_price").alias("price"), day
     )
     last_weeks = last_rows(with_stochastic_rsi(fill_empty_weeks(weeks)), WEEKS)
-    return last_weeks.select("symbol", "day.*", "week_end", WEEKLY_RSI.name, "k", "d")
+    return last_weeks.select("symbol", "day.*", *WEEKLY_COLUMNS)
 
 
 def with_running_week(days: DataFrame) -> DataFrame:
-    """Add to every daily bar the `weekly_rsi`, `k` and `d` that its week had on that day.
+    """Add to days with week marks the `weekly_rsi`, `k` and `d` that their week had on that day.
 
     The weekly windows run once, over finished weeks that carry their few days along. Each day then
     takes one step from the state of the week before, with the week's price so far.
     """
-    marked = days.withColumn("_so_far", _week_price_so_far())
-    carried = F.collect_list(F.struct(*marked.drop("symbol").columns)).alias("days")
-    weeks = _by_week(marked, last_known("price").alias("price"), carried)
+    carried = F.collect_list(F.struct(*days.drop("symbol").columns)).alias("days")
+    weeks = _by_week(days, last_known("price").alias("price"), carried)
 
     finished = {
         "_close": F.col("price"),
@@ -104,7 +116,7 @@ def with_running_week(days: DataFrame) -> DataFrame:
         .withColumns(finished)
         .select("symbol", "days", *(WEEKS.lag(name).alias(name) for name in state))
         .select("symbol", F.inline("days"), *state)
-        .withColumn(WEEKLY_RSI.name, WEEKLY_RSI.value_after(F.col("_so_far") - F.col("_close")))
+        .withColumn(WEEKLY_RSI.name, WEEKLY_RSI.value_after(F.col("week_price") - F.col("_close")))
     )
 
     rsi = F.col(WEEKLY_RSI.name)
@@ -116,13 +128,6 @@ def with_running_week(days: DataFrame) -> DataFrame:
     )
 
 
-def _week_price_so_far() -> Column:
-    """The last known price, if it is from this bar's week."""
-    priced_at = F.max(F.when(F.isnotnull("price"), F.col("ts"))).over(BARS.so_far)
-    last_price = F.last("price", ignorenulls=True).over(BARS.so_far)
-    return F.when(week_end(priced_at) == week_end("ts"), last_price)
-
-
 def _by_week(bars: DataFrame, *aggregates: Column) -> DataFrame:
     return fill_empty_weeks(
         bars.groupBy("symbol", week_end("ts").alias("week_end")).agg(*aggregates)

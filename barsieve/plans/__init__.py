@@ -1,5 +1,5 @@
 """The batch jobs. Each takes a session and the input locations, and returns a DataFrame.
 
-Jobs that store tables also take an `output` folder. The `.sql` file beside a job states its result
+Jobs that store tables also take an `output` folder. The `sql.py` beside a job states its result
 independently, in DuckDB's SQL, and the tests compare the two.
 """

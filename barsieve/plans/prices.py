@@ -5,9 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsieve.operators.joins import lookup_join
 from barsieve.operators.screening import judge_daily
 from barsieve.operators.series import length_bound, newest_rows, with_length_bound
-from barsieve.profiles import COIN_HISTORY_BARS, CRYPTO, EQUITY, EQUITY_START, HOME_CURRENCY
+from barsieve.profiles import (
+    COIN_HISTORY_BARS,
+    CRYPTO,
+    DEFAULT_FEED,
+    EQUITY,
+    EQUITY_START,
+    HOME_CURRENCY,
+)
 from barsieve.sources.crypto_json import current_history, history_records, select_market
 from barsieve.sources.equity_bars import current_bars, date_range, known_on, price_series
 from barsieve.sources.inputs import Locations, read_input
@@ -49,25 +57,20 @@ def coin_universe(spark: SparkSession, data: Locations) -> DataFrame:
     return coin_symbols(read_input(spark, data, "coin_list"))
 
 
-def daily_close_records(
-    payloads: DataFrame, universe: DataFrame, quote: str = HOME_CURRENCY
+def coin_history(
+    spark: SparkSession,
+    data: Locations,
+    quote: str = HOME_CURRENCY,
+    timeframe: str = "day",
+    exchange: str = DEFAULT_FEED,
 ) -> DataFrame:
-    """The listed coins' daily records on the default feed. No other answer is parsed."""
-    return history_records(listed_only(select_market(payloads, quote), universe), ["close"])
-
-
-def daily_closes(records: DataFrame) -> DataFrame:
-    """The current close of each coin and day, as `price`."""
-    bars = current_history(records, ["close"], keys=["symbol", "pos"])
+    """All closes of the listed coins in one market, as `price`. No other answer is parsed."""
+    answers = select_market(read_input(spark, data, "crypto_payloads"), quote, timeframe, exchange)
+    listed = lookup_join(answers, coin_universe(spark, data), ["symbol"])
+    bars = current_history(history_records(listed, ["close"]), ["close"], keys=["symbol", "pos"])
     return bars.select("symbol", "ts", "pos", F.col("close").alias("price"))
 
 
-def coin_history(spark: SparkSession, data: Locations, quote: str = HOME_CURRENCY) -> DataFrame:
-    """All daily closes of the listed coins."""
-    payloads = read_input(spark, data, "crypto_payloads")
-    return daily_closes(daily_close_records(payloads, coin_universe(spark, data), quote))
-
-
 def coin_prices(spark: SparkSession, data: Locations, quote: str = HOME_CURRENCY) -> DataFrame:
     """The part of `coin_history` that the screen reads."""
     return newest_rows(coin_history(spark, data, quote), COIN_HISTORY_BARS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barsieve.functions.numbers import price_ratio
 from barsieve.functions.periods import utc_date
 from barsieve.operators.series import BARS, CALENDAR, Series
-from barsieve.plans.prices import stock_prices, stock_universe
+from barsieve.plans.prices import stock_deliveries, stock_universe
 from barsieve.sources.equity_bars import BAR_KEY, bar_flaws, current_bars, finite_values
 from barsieve.sources.inputs import BAR_VALUES, Locations, read_input
 from barsieve.sources.outputs import Outputs
@@ -111,7 +111,8 @@ def adjustment_events(spark: SparkSession, data: Locations) -> DataFrame:
 def watchlist_coverage(spark: SparkSession, data: Locations, stale_days: int = 7) -> DataFrame:
     """Match the watch list with the bars, to find stocks that are stale, unpriced or unlisted."""
     newest_day = read_input(spark, data, "equity_bars").select(utc_date(F.max("ts"))).scalar()
-    last_priced = F.max(F.when(F.col("price").isNotNull(), F.col("ts"))).alias("last_priced_ts")
+    last_priced = F.max(F.when(F.isnotnull("adj_close"), F.col("ts"))).alias("last_priced_ts")
+    traded = current_bars(stock_deliveries(spark, data)).groupBy("symbol").agg(last_priced)
     status = (
         F.when(F.isnull("pos"), "unlisted")
         .when(F.isnull("last_priced_ts"), "no_price")
@@ -121,7 +122,7 @@ def watchlist_coverage(spark: SparkSession, data: Locations, stale_days: int = 7
     return (
         stock_universe(spark, data)
         .select("symbol", "pos")
-        .join(stock_prices(spark, data).groupBy("symbol").agg(last_priced), "symbol", "full")
+        .join(traded, "symbol", "full")
         .withColumn("days_behind", F.datediff(newest_day, utc_date("last_priced_ts")))
         .withColumn("status", status)
     )

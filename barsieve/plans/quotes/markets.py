@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barsieve.functions import rules
 from barsieve.functions.periods import DAY, HOUR, TIMEFRAME_SECONDS, period_start, seconds_later
 from barsieve.functions.picks import least_row
+from barsieve.operators.joins import lookup_join
 from barsieve.operators.resample import merge_quote_bars, plain_quote_bars, single_quote_bars
 from barsieve.operators.screening import FAST_EMA, RULE_INDICATORS, SLOW_EMA
 from barsieve.operators.smoothing import with_smoothed
@@ -67,7 +68,7 @@ def quotes_against_daily_ema(spark: SparkSession, data: Locations) -> DataFrame:
     """Set each listed coin's quotes against the averages of the last daily bar finished by then."""
     quotes = spot_quotes(spark, data).where(F.col("quote") == HOME_CURRENCY)
     ticks = once_each(quotes, "symbol", "ts", "price")
-    listed = ticks.join(coin_universe(spark, data), "symbol", "left_semi")
+    listed = lookup_join(ticks, coin_universe(spark, data), ["symbol"], "left_semi")
     finished_days = with_smoothed(coin_prices(spark, data), [FAST_EMA, SLOW_EMA]).select(
         "symbol",
         seconds_later("ts", DAY).alias("ts"),

@@ -5,19 +5,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsieve.functions.periods import TIMEFRAME_SECONDS, period_start
+from barsieve.functions.picks import last_known
 from barsieve.operators.digest import lists_per_signal
 from barsieve.operators.screening import screen, unscreenable
+from barsieve.operators.series import newest_rows
 from barsieve.plans.ingest.stocks import loaded_bar_table, validate_downloads
 from barsieve.plans.prices import (
     coin_history,
     coin_prices,
     coin_universe,
     listed_stock_prices,
-    stock_prices,
+    stock_deliveries,
     stock_universe,
 )
-from barsieve.profiles import CRYPTO, EQUITY, EQUITY_START, HOME_CURRENCY
-from barsieve.sources.equity_bars import bar_changes, date_range, price_series
+from barsieve.profiles import (
+    COIN_HISTORY_BARS,
+    CRYPTO,
+    DEFAULT_FEED,
+    EQUITY,
+    EQUITY_START,
+    HOME_CURRENCY,
+)
+from barsieve.sources.equity_bars import bar_changes, current_bars, date_range, price_series
 from barsieve.sources.inputs import Locations
 from barsieve.sources.outputs import Outputs
 from barsieve.sources.scratch import spill
@@ -35,10 +45,24 @@ def equity_screen(
 
 
 def crypto_screen(
-    spark: SparkSession, data: Locations, output: str | None = None, quote: str = HOME_CURRENCY
+    spark: SparkSession,
+    data: Locations,
+    output: str | None = None,
+    quote: str = HOME_CURRENCY,
+    exchange: str = DEFAULT_FEED,
+    timeframe: str = "day",
+    multiple: int = 1,
+    n_bars: int = COIN_HISTORY_BARS,
 ) -> DataFrame:
-    """Apply the four coin rules to every listed coin's last daily bar, and store the signals."""
-    signals = screen(coin_prices(spark, data, quote), CRYPTO)
+    """Apply the four coin rules to every listed coin's last bar, and store the signals.
+
+    A bar spans `multiple` units of the timeframe, and only the newest `n_bars` are read.
+    """
+    closes = coin_history(spark, data, quote, timeframe, exchange)
+    if multiple > 1:
+        bucket = period_start("ts", TIMEFRAME_SECONDS[timeframe] * multiple).alias("ts")
+        closes = closes.groupBy("symbol", "pos", bucket).agg(last_known("price").alias("price"))
+    signals = screen(newest_rows(closes, n_bars), CRYPTO)
     return Outputs(spark, output).publish("crypto_signals", signals)
 
 
@@ -89,7 +113,7 @@ def signal_lists(spark: SparkSession, data: Locations) -> DataFrame:
 def rejected_symbols(spark: SparkSession, data: Locations) -> DataFrame:
     """Report the listed stocks and coins that have no bars, or too few for the rules."""
     n_bars = F.count("*").alias("n_bars")
-    stock_counts = stock_prices(spark, data).groupBy("symbol").agg(n_bars)
+    stock_counts = current_bars(stock_deliveries(spark, data)).groupBy("symbol").agg(n_bars)
     coin_counts = coin_history(spark, data).groupBy("symbol").agg(n_bars)
     stocks = unscreenable(stock_universe(spark, data), stock_counts, EQUITY)
     return stocks.unionByName(unscreenable(coin_universe(spark, data), coin_counts, CRYPTO))

@@ -29,12 +29,18 @@ class Profile:
     band: tuple[float, float]
     rsi_threshold: float = 30
     cross_lookback: int = 4
+    support_bars: int = 14
     min_bars: int = 5
 
     @property
     def daily_rules(self) -> tuple[str, ...]:
         return tuple(rule for rule in self.signals.values() if rule != WEEKLY_RULE)
 
+    @property
+    def bars_read(self) -> int:
+        """How many recent bars the daily rules look at, besides the very first one."""
+        return max(self.support_bars, self.cross_lookback + 1)
+
     @property
     def reads_weeks(self) -> bool:
         return WEEKLY_RULE in self.signals.values()

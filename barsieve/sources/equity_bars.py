@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.numbers import finite
 from barsieve.functions.periods import midnight
-from barsieve.operators.series import with_length_bound
+from barsieve.operators.series import count_days, with_length_bound
 from barsieve.sources.inputs import BAR_VALUES
 
 BAR_KEY = ("symbol", "ts")
@@ -67,9 +67,7 @@ def price_series(
     symbol can have more bars than that, and indicators are cheaper on series known to be short.
     """
     prices = bars.select(*BAR_KEY, F.col(column).alias("price"))
-    if dated_by is None:
-        return prices
-    return with_length_bound(prices, dated_by.select("ts").distinct().count())
+    return prices if dated_by is None else with_length_bound(prices, count_days(dated_by))
 
 
 def bar_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -38,17 +38,18 @@ UPDATED_TABLES = {
     ),
     "feed_sessions": (
         f"{_MARKET}, first_ts timestamp, last_ts timestamp, n_quotes bigint",
-        ("symbol", "quote", "exchange"),
+        ("symbol", "quote", "exchange", "first_ts"),
     ),
     "band_positions": ("symbol string, ts timestamp, seq bigint, inside boolean", ("symbol",)),
     "band_alerts": ("seq bigint, symbol string, ts timestamp, price double, ema_200 double", ()),
     "late_quotes": (SCHEMAS["spot_quotes"], ()),
     "counted_quotes": ("seq bigint", ()),
     "equity_price_log": ("symbol string, ts timestamp, adj_close double, fetched_at timestamp", ()),
-    "coin_close_log": (
+    "corrected_stocks": ("symbol string, oldest_ts timestamp, last_ts timestamp", ()),
+    "coin_closes": (
         "symbol string, ts timestamp, close double, fetched_at timestamp, request_id bigint, "
         "record_no int",
-        (),
+        ("symbol",),
     ),
     "indicator_log": (
         "symbol string, ts timestamp, fetched_at timestamp, price double, late boolean, "

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +16,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting unset; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not root:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder all executors can reach")
-            root = tempfile.mkdtemp(prefix="barsieve-")
+    context, root = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    in_use = context.getCheckpointDir() or ""
+    if root and urlparse(root).path.rstrip("/") not in in_use:
         context.setCheckpointDir(root)
+    elif not in_use:
+        if not root and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="barsieve-"))
     return context.getCheckpointDir()
 
 

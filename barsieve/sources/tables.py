@@ -57,6 +57,11 @@ class StoredTable:
         untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")
         return current.select(*rows.columns).unionByName(untouched)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """Only the rows that one batch wrote, provided that it cleared no keys."""
+        writes = [write for write in self._writes() if write.batch_id == batch_id]
+        return self._scan(writes, self._declared())
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole content of the table."""
         self._write(self._conform(rows), self._next_number(), "full", partition_by=partition_by)

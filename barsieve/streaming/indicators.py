@@ -5,22 +5,19 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.numbers import finite, holds
 from barsieve.operators.screening import RULE_INDICATORS
-from barsieve.operators.series import BARS, last_rows
-from barsieve.operators.smoothing import state_columns, with_resumed
+from barsieve.operators.series import BARS, with_continued_bound
+from barsieve.operators.smoothing import carry_out, carry_type, with_resumed
 from barsieve.profiles import EQUITY_START
 from barsieve.sources.equity_bars import date_range
 from barsieve.sources.inputs import Locations
 from barsieve.sources.outputs import Outputs
-from barsieve.sources.scratch import cached
+from barsieve.sources.scratch import pin
 from barsieve.sources.tables import StoredTable
 from barsieve.streaming.feed import Feed, per_batch
 
 DELIVERY_KEY = ["symbol", "ts", "fetched_at"]
 
-STATE_COLUMNS = state_columns(RULE_INDICATORS)
-STATE_SCHEMA = "symbol string, ts timestamp, bar_no bigint, " + ", ".join(
-    f"{name} double" for name in STATE_COLUMNS
-)
+STATE_SCHEMA = f"symbol string, last_ts timestamp, carry {carry_type(RULE_INDICATORS)}"
 
 
 def stream_daily_indicators(
@@ -42,12 +39,12 @@ def stream_daily_indicators(
     def update(batch: DataFrame, batch_id: int) -> None:
         price = finite(F.col("adj_close")).alias("price")
         deliveries = date_range(batch, EQUITY_START).select(*DELIVERY_KEY, price)
-        with cached(advance(deliveries, state.read())) as timely:
-            values = timely.select(*DELIVERY_KEY, "bar_no", *(i.name for i in RULE_INDICATORS))
-            rows = deliveries.distinct().join(values, DELIVERY_KEY, "left")
-            record.append(rows.withColumn("late", F.isnull("bar_no")), batch_id)
-            # The state goes last, so a batch that is run again starts from the same one.
-            state.upsert(last_rows(timely), batch_id=batch_id)
+        timely = pin(advance(deliveries, state.read()))
+        rows = deliveries.distinct().join(timely, DELIVERY_KEY, "left")
+        record.append(rows.withColumn("late", F.isnull("bar_no")), batch_id)
+        # The state goes last, so a batch that is run again starts from the same one.
+        ends = timely.where(F.isnotnull("carry")).withColumnRenamed("ts", "last_ts")
+        state.upsert(ends, batch_id=batch_id)
 
     feed = Feed("daily_indicators", "equity_bars", "fetched_at")
     feed.run(per_batch(update), data, outputs, landing, every)
@@ -55,16 +52,19 @@ def stream_daily_indicators(
 
 
 def advance(deliveries: DataFrame, state: DataFrame) -> DataFrame:
-    """The deliveries that are not late, with indicators that continue from each symbol's state."""
+    """The indicators of the deliveries that are not late. A symbol's last has its new `carry`."""
     first_deliveries = deliveries.groupBy("symbol", "ts").agg(
         F.min("fetched_at").alias("fetched_at"), F.min_by("price", "fetched_at").alias("price")
     )
-    carried = state.select("symbol", F.struct("ts", "bar_no", *STATE_COLUMNS).alias("carried"))
     overtaken = holds(F.min("fetched_at").over(BARS.after) < F.col("fetched_at"))
     timely = (
-        first_deliveries.join(carried, "symbol", "left")
-        .where(~holds(F.col("ts") <= F.col("carried.ts")))
-        .withColumn("overtaken", overtaken)
-        .where(~F.col("overtaken"))
+        first_deliveries.withColumn("overtaken", overtaken)
+        .join(state, "symbol", "left")
+        .where(~F.col("overtaken") & ~holds(F.col("ts") <= F.col("last_ts")))
+        .withColumn("is_last", BARS.is_last())
+    )
+    bounded = with_continued_bound(timely, state, "carry.bar_no", dated_by=deliveries)
+    carry = F.when(F.col("is_last"), carry_out(RULE_INDICATORS)).alias("carry")
+    return with_resumed(bounded, RULE_INDICATORS, "carry").select(
+        *DELIVERY_KEY, "bar_no", *(indicator.name for indicator in RULE_INDICATORS), carry
     )
-    return with_resumed(timely, RULE_INDICATORS, "carried").drop("carried", "overtaken")

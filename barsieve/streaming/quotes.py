@@ -8,6 +8,7 @@ from barsieve.functions import rules
 from barsieve.functions.numbers import holds
 from barsieve.functions.periods import HOUR, MINUTE, period_start, seconds_later
 from barsieve.functions.picks import greatest_row
+from barsieve.operators.joins import lookup_join
 from barsieve.operators.resample import merge_quote_bars, plain_quote_bars, single_quote_bars
 from barsieve.operators.screening import SLOW_EMA
 from barsieve.operators.segments import with_preceding
@@ -18,7 +19,7 @@ from barsieve.plans.prices import coin_prices
 from barsieve.profiles import CRYPTO, HOME_CURRENCY
 from barsieve.sources.inputs import Locations
 from barsieve.sources.outputs import Outputs
-from barsieve.sources.scratch import cached, spill
+from barsieve.sources.scratch import cached, pin, spill
 from barsieve.sources.spot_quotes import MARKET, PAIR, once_each, usable_quotes
 from barsieve.streaming.feed import Feed, per_batch
 
@@ -112,14 +113,12 @@ def stream_band_alerts(
         usable = usable_quotes(batch).where(F.col("quote") == HOME_CURRENCY)
         inside = rules.near(F.col("price"), F.col("ema_200"), CRYPTO.band)
         known = state.read().select("symbol", F.struct(*position).alias("known"))
-        quotes = (
-            once_each(usable, "symbol", "ts", "price")
-            .join(averages, "symbol")
-            .join(known, "symbol", "left")
+        coins = averages.join(known, "symbol", "left")
+        quotes = pin(
+            lookup_join(once_each(usable, "symbol", "ts", "price"), coins, ["symbol"])
             .where(~holds(F.col("seq") <= F.col("known.seq")))
             .withColumn("inside", inside)
-            .withColumn("position", F.struct(*position))
-        )
+        ).withColumn("position", F.struct(*position))
         # The greatest position so far belongs to the last quote that was not ignored.
         ordered = with_preceding(quotes, IN_ARRIVAL_ORDER, "before", F.max, "position", usable)
         previous = F.greatest("before", "known")
@@ -157,9 +156,12 @@ def stream_feed_sessions(
         # Sequence numbers rise with time, so file statistics rule out nearly all of the table.
         known = counted.read().where(F.col("seq").between(lowest, highest))
         new = once_each(usable, *MARKET, "ts").join(known, "seq", "left_anti")
-        stored = sessions.read().join(usable.select(*MARKET).distinct(), list(MARKET), "left_semi")
-        pieces = stored.unionByName(session_pieces(new, MARKET, gap))
-        sessions.upsert(merge_sessions(pieces, MARKET, gap), batch_id=batch_id)
+        pieces = pin(session_pieces(new, MARKET, gap))
+        starts = pieces.groupBy(*MARKET).agg(seconds_later(F.min("first_ts"), -gap).alias("since"))
+        stored = sessions.read().join(starts, list(MARKET))
+        in_reach = stored.where(F.col("last_ts") >= F.col("since")).drop("since")
+        merged = merge_sessions(in_reach.unionByName(pieces), MARKET, gap)
+        sessions.upsert(merged, in_reach, batch_id)
         # The lookup table goes last, so a batch that is run again finds the same new quotes.
         counted.append(new, batch_id)
 

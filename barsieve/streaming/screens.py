@@ -1,21 +1,28 @@
 """Keeping the signal tables current as bars and history answers land.
 
-A correction can reach back to any bar, so no small state per symbol would do. Each batch adds its
-prices to a log and screens the symbols that it mentions from there. The log settles versions by
-fetch time, which makes the order of arrival irrelevant.
+Versions of a bar are settled by fetch time, so the order in which files land does not matter.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barsieve.operators.screening import screen
-from barsieve.operators.series import newest_rows
-from barsieve.plans.prices import coin_universe, daily_closes, stock_universe
+from barsieve.operators.incremental import STATE_SCHEMA, advance_states, judge_states
+from barsieve.operators.screening import screen, signal_rows
+from barsieve.operators.series import newest_rows, with_length_bound
+from barsieve.plans.prices import coin_universe, stock_universe
 from barsieve.profiles import COIN_HISTORY_BARS, CRYPTO, EQUITY, EQUITY_START
-from barsieve.sources.crypto_json import history_records, refused_payloads, select_market
+from barsieve.sources.crypto_json import (
+    current_history,
+    history_records,
+    refused_payloads,
+    select_market,
+)
 from barsieve.sources.equity_bars import current_bars, date_range, price_series
 from barsieve.sources.inputs import Locations
 from barsieve.sources.outputs import Outputs
 from barsieve.sources.parsing import spread_over_cores
+from barsieve.sources.scratch import pin
+from barsieve.sources.tables import StoredTable
 from barsieve.sources.universe import listed_only
 from barsieve.streaming.feed import Feed, per_batch
 
@@ -27,18 +34,30 @@ def stream_equity_screen(
     landing: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the stock signals equal to those of a full screen, as bar deliveries land."""
+    """Keep the stock signals equal to those of a full screen, as bar deliveries land.
+
+    New bars only move a small state per stock forward. A stock with a late or corrected bar is
+    computed anew, from a log of the delivered prices, and noted in `corrected_stocks`.
+    """
     outputs, universe = Outputs(spark, output), stock_universe(spark, data)
     log, signals = outputs.table("equity_price_log"), outputs.table("equity_signals")
+    corrections = outputs.table("corrected_stocks")
+    states = StoredTable(spark, outputs.path("equity_screen_state"), STATE_SCHEMA, ("symbol",))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         deliveries = date_range(batch, EQUITY_START)
         log.append(deliveries, batch_id)
-        touched = deliveries.select("symbol").distinct()
-        history = log.read()
-        bars = current_bars(history.join(touched, "symbol", "left_semi"), ["adj_close"])
-        prices = listed_only(price_series(bars, dated_by=history), universe)
-        signals.upsert(screen(prices, EQUITY), touched, batch_id)
+        if not states.holds_batch(batch_id):
+            oldest = deliveries.groupBy("symbol").agg(F.min("ts").alias("oldest_ts"))
+            touched = pin(oldest.join(states.read(), "symbol"))
+            continues = F.col("oldest_ts") > F.col("last_ts")
+            corrections.append(touched.where(~continues), batch_id)
+            prices = _prices_to_take_in(deliveries, corrections.read_batch(batch_id), log.read())
+            moved_on = advance_states(pin(prices), touched.where(continues), EQUITY)
+            states.upsert(moved_on, batch_id=batch_id)
+        advanced = states.read_batch(batch_id)
+        latest = listed_only(judge_states(advanced, EQUITY), universe)
+        signals.upsert(signal_rows(latest, EQUITY), advanced, batch_id)
 
     feed = Feed("equity_screen", "equity_bars", "fetched_at")
     feed.run(per_batch(update), data, outputs, landing, every)
@@ -52,19 +71,36 @@ def stream_crypto_screen(
     landing: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the coin signals equal to those of a full screen, as history answers land."""
+    """Keep the coin signals equal to those of a full screen, as history answers land.
+
+    Every new bar moves the start of a coin's averages, so its state is its newest 1000 closes.
+    """
     outputs, universe = Outputs(spark, output), coin_universe(spark, data)
-    log, signals = outputs.table("coin_close_log"), outputs.table("crypto_signals")
+    closes, signals = outputs.table("coin_closes"), outputs.table("crypto_signals")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch = spread_over_cores(batch, "request_id")
         outputs.table("payload_quarantine").upsert(refused_payloads(batch), batch_id=batch_id)
+
         answers = select_market(batch)
-        log.append(history_records(answers, ["close"]), batch_id)
-        touched = answers.select("symbol").distinct()
-        closes = daily_closes(listed_only(log.read(), universe.join(touched, "symbol")))
-        signals.upsert(screen(newest_rows(closes, COIN_HISTORY_BARS), CRYPTO), touched, batch_id)
+        kept = closes.read().join(answers.select("symbol").distinct(), "symbol", "left_semi")
+        versions = kept.unionByName(history_records(answers, ["close"]).select(*kept.columns))
+        merged = current_history(versions, ["close"], keys=["symbol"])
+        closes.upsert(newest_rows(merged, COIN_HISTORY_BARS), batch_id=batch_id)
+
+        renewed = with_length_bound(closes.read_batch(batch_id), COIN_HISTORY_BARS)
+        hits = screen(listed_only(price_series(renewed, "close"), universe), CRYPTO)
+        signals.upsert(hits, renewed.select("symbol").distinct(), batch_id)
 
     feed = Feed("crypto_screen", "crypto_payloads", "request_id")
     feed.run(per_batch(update), data, outputs, landing, every)
     return signals.read()
+
+
+def _prices_to_take_in(deliveries: DataFrame, corrected: DataFrame, log: DataFrame) -> DataFrame:
+    """The delivered prices, but of corrected stocks the whole history. `log` holds both."""
+    versions = deliveries.select(*log.columns)
+    if not corrected.isEmpty():
+        histories = log.join(corrected, "symbol", "left_semi")
+        versions = versions.join(corrected, "symbol", "left_anti").unionByName(histories)
+    return price_series(current_bars(versions, ["adj_close"]))

@@ -12,7 +12,7 @@ from barsieve.operators.series import last_rows, newest_rows, with_length_bound
 from barsieve.operators.smoothing import (
     Ema,
     Rsi,
-    state_columns,
+    carry_out,
     with_adjusted_mean,
     with_ema,
     with_restarted,
@@ -20,36 +20,15 @@ from barsieve.operators.smoothing import (
     with_rsi,
     with_smoothed,
 )
-from tests.build import price_frame
-from tests.compare import column_of, in_utc
+from tests.build import price_frame, random_prices
+from tests.by_pandas import pandas_ema, pandas_rsi
+from tests.compare import assert_close, column_of, in_utc
 
 UNBROKEN = [10, 11, 13, 12, 12, 15, 14, 16]
 WITH_GAP = [10, 11, 13, 12, None, 15, 14, 16]
 _ = None
 
 
-def pandas_ema(prices, span):
-    return pd.Series(prices, dtype=float).ewm(span=span, adjust=False).mean().to_numpy()
-
-
-def pandas_rsi(prices, period):
-    change = pd.Series(prices, dtype=float).diff()
-    smoothing = {"alpha": 1 / period, "min_periods": period, "ignore_na": True}
-    rises, moves = (part.ewm(**smoothing).mean() for part in (change.clip(lower=0), change.abs()))
-    return (100 * rises / moves).where(change.notna()).to_numpy()
-
-
-def assert_close(actual, expected, atol=1e-9):
-    as_floats = (np.array(values, dtype=float) for values in (actual, expected))
-    np.testing.assert_allclose(*as_floats, rtol=1e-9, atol=atol)
-
-
-def random_prices(n, missing, seed=0):
-    rng = np.random.default_rng(seed)
-    prices = 100 * np.exp(np.cumsum(rng.normal(0, 0.01, n) * (rng.random(n) < 0.8)))
-    return [None if gone else price for price, gone in zip(prices, rng.random(n) < missing)]
-
-
 @pytest.mark.parametrize(
     ("prices", "name", "expected"),
     [
@@ -152,7 +131,7 @@ def test_resuming_from_state_equals_one_pass(spark, halves):
         for part in (0, 1)
     )
     state = last_rows(with_smoothed(early, indicators, keep_state=True)).select(
-        "symbol", F.struct("bar_no", *state_columns(indicators)).alias("state")
+        "symbol", carry_out(indicators).alias("state")
     )
     resumed = with_resumed(late.join(state, "symbol"), indicators, "state")
     result = in_utc(resumed.orderBy("symbol", "ts").select("ema_4", "rsi")).to_pandas()

@@ -13,9 +13,9 @@ from barsieve.operators.ranking import summary_with_median, with_rank_counts
 from barsieve.operators.segments import SEGMENT_ROWS_SETTING, by_length
 from barsieve.operators.smoothing import Ema, Rsi
 from barsieve.operators.ticks import PAIR_TICKS, with_tick_indicators
-from tests.build import day, frame
-from tests.compare import in_utc, rows_of
-from tests.test_indicators import assert_close, pandas_ema, pandas_rsi, random_prices
+from tests.build import day, frame, random_prices
+from tests.by_pandas import pandas_ema, pandas_rsi
+from tests.compare import assert_close, in_utc, rows_of
 
 TICKS = "seq bigint, symbol string, quote string, ts timestamp, price double"
 
