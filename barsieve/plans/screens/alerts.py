@@ -62,7 +62,8 @@ def outbox_backfill(
     # Indicators need the bars before the range, so its start applies only after them.
     judged = judge_history(date_range(listed_stock_prices(spark, data), last=last_day), EQUITY)
     hits = signal_rows(date_range(judged, first_day), EQUITY).withColumn("as_of", utc_date("ts"))
-    missing = hits.join(finished, "as_of", "left_anti")
+    # A symbol is listed once a day, even if it has several bars on it.
+    missing = hits.drop("ts").distinct().join(finished, "as_of", "left_anti")
     digests = pin(render_digests(missing, read_input(spark, data, "digest_sections"), EQUITY))
     for (year,) in sorted(digests.select(F.year("as_of")).distinct().collect()):
         outbox.upsert(digests.where(F.year("as_of") == year))

@@ -165,9 +165,11 @@ CRYPTO_ALERT_RUN_SQL = _digests(
     _dated_by_last_fetch(CRYPTO_SCREEN_SQL, "crypto_payloads"), "crypto", "crypto event"
 )
 
-OUTBOX_BACKFILL_SQL = _digests(
-    f"SELECT *, ts::DATE AS as_of FROM ({EQUITY_SIGNAL_REPLAY_SQL})", "equity", "stock event"
-)
+_HITS_BY_DATE = f"""
+SELECT DISTINCT signal, symbol, pos, ts::DATE AS as_of FROM ({EQUITY_SIGNAL_REPLAY_SQL})
+"""
+
+OUTBOX_BACKFILL_SQL = _digests(_HITS_BY_DATE, "equity", "stock event")
 
 _INTRADAY_PRICES = f"""
 WITH bars AS MATERIALIZED (

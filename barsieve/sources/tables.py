@@ -2,7 +2,8 @@
 
 Every write goes to a new numbered folder under the table's path, and counts only once Spark has
 put its `_SUCCESS` marker there. Nothing is overwritten or deleted, so a reader is never disturbed
-and a rerun is always safe. A table has one writer at a time.
+and a rerun is always safe. A table has one writer at a time. Where a transactional table format is
+installed, this is the one class to swap for it.
 """
 
 import re
@@ -14,16 +15,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# After this many upserts a table is rewritten whole, which bounds the merging done by a read.
-MAX_PENDING_UPSERTS = 32
+from barsieve.sources.files import folder_bytes, matching_paths
 
-_FOLDER_NAME = re.compile(r"(\d{8})-(full|append|upsert)(?:-batch(\d+))?")
+# A table is rewritten as one folder when it has this many and the later ones outweigh the first,
+# or at the latest when it has the larger number. That bounds the merging done by a read.
+FOLD_FROM_FOLDERS = 8
+MAX_FOLDERS = 256
+
+_FOLDER_NAME = re.compile(r"(\d{8})-(full|append|upsert)(?:-batch\d+)?")
 
 
 class _Write(NamedTuple):
     number: int
     kind: str
-    batch_id: int | None
     path: str
 
 
@@ -43,6 +47,9 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._writes())
 
+    def holds_batch(self, batch_id: int | None) -> bool:
+        return batch_id is not None and bool(self._writes(f"*-batch{batch_id}"))
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the DataFrame that this returns."""
         live = self._live_writes()
@@ -52,25 +59,26 @@ class StoredTable:
             return rows
         marked = StructType(list(rows.schema)).add("_write", "long").add("_gone", "boolean")
         changes = self._scan(upserts, marked)
-        newest = F.col("_write") == F.max("_write").over(Window.partitionBy(*self.key))
-        current = changes.withColumn("_current", newest & ~F.col("_gone")).where("_current")
         untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")
-        return current.select(*rows.columns).unionByName(untouched)
+        if len(upserts) > 1:
+            outdated = F.col("_write") < F.max("_write").over(Window.partitionBy(*self.key))
+            changes = changes.withColumn("_gone", F.col("_gone") | outdated)
+        return changes.where(~F.col("_gone")).select(*rows.columns).unionByName(untouched)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """Only the rows that one batch wrote, provided that it cleared no keys."""
-        writes = [write for write in self._writes() if write.batch_id == batch_id]
-        return self._scan(writes, self._declared())
+        return self._scan(self._writes(f"*-batch{batch_id}"), self._declared())
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole content of the table."""
-        self._write(self._conform(rows), self._next_number(), "full", partition_by=partition_by)
+        self._write(self._conform(rows), "full", partition_by=partition_by)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         if self.key:
             raise ValueError(f"{self.path} has a key: use upsert")
         if not self.holds_batch(batch_id):
-            self._write(self._conform(rows), self._next_number(), "append", batch_id)
+            self._fold_if_due()
+            self._write(self._conform(rows), "append", batch_id)
 
     def upsert(
         self, rows: DataFrame, clear: DataFrame | None = None, batch_id: int | None = None
@@ -83,29 +91,28 @@ class StoredTable:
             raise ValueError(f"{self.path} has no key: use append")
         if self.holds_batch(batch_id):
             return
-        n_live = len(self._live_writes())
-        if not n_live:
-            self._write(self._conform(rows), self._next_number(), "full", batch_id)
+        if not self.exists():
+            self._write(self._conform(rows), "full", batch_id)
             return
-        if n_live > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+        self._fold_if_due()
         changes = self._conform(rows).withColumn("_gone", F.lit(False))
         if clear is not None:
             cleared = clear.select(*self.key, F.lit(True).alias("_gone"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        number = self._next_number()
-        changes = changes.withColumn("_write", F.lit(number).cast("long"))
-        self._write(changes, number, "upsert", batch_id)
-
-    def holds_batch(self, batch_id: int | None) -> bool:
-        return batch_id is not None and any(w.batch_id == batch_id for w in self._writes())
+        self._write(changes, "upsert", batch_id)
 
     def superseded_folders(self) -> list[str]:
         """Folders that `read` no longer needs, for a retention job to expire."""
-        live = self._live_writes()
-        oldest_needed = live[0].number if live else 0
+        oldest_needed = min((write.number for write in self._live_writes()), default=0)
         return [w.path for w in self._writes(finished=False) if w.number < oldest_needed]
 
+    def _fold_if_due(self) -> None:
+        live = self._live_writes()
+        if len(live) >= FOLD_FROM_FOLDERS:
+            first, *later = (folder_bytes(self.spark, write.path) for write in live)
+            if sum(later) >= first or len(live) >= MAX_FOLDERS:
+                self.replace(self.read())
+
     def _declared(self) -> StructType | None:
         declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         return declared and declared.toNullable()
@@ -116,48 +123,39 @@ class StoredTable:
 
     def _scan(self, writes: list[_Write], schema: StructType | None) -> DataFrame:
         paths = [write.path for write in writes]
-        if not schema and not paths:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        if not schema:
+        if schema and paths:
+            return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        if paths:
             return self.spark.read.parquet(*paths)
-        if not paths:
+        if schema:
             return self.spark.range(0).select().to(schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        raise FileNotFoundError(f"there is no table at {self.path}")
 
     def _write(
         self,
         rows: DataFrame,
-        number: int,
         kind: str,
         batch_id: int | None = None,
         partition_by: Sequence[str] = (),
     ) -> None:
+        number = max((write.number for write in self._writes(finished=False)), default=0) + 1
+        if kind == "upsert":
+            rows = rows.withColumn("_write", F.lit(number).cast("long"))
         name = f"{number:08d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{name}", partitionBy=list(partition_by) or None)
 
-    def _next_number(self) -> int:
-        return max((write.number for write in self._writes(finished=False)), default=0) + 1
-
     def _live_writes(self) -> list[_Write]:
         """The last full write and everything after it."""
         writes = self._writes()
         start = max((write.number for write in writes if write.kind == "full"), default=0)
         return [write for write in writes if write.number >= start]
 
-    def _writes(self, finished: bool = True) -> list[_Write]:
+    def _writes(self, names: str = "*", finished: bool = True) -> list[_Write]:
         marker = "/_SUCCESS" if finished else ""
         writes = []
-        for match in matching_paths(self.spark, f"{self.path}/*{marker}"):
+        for match in matching_paths(self.spark, f"{self.path}/{names}{marker}"):
             folder = match.removesuffix(marker)
             if name := _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]):
-                number, kind, batch = name.groups()
-                writes.append(_Write(int(number), kind, batch and int(batch), folder))
+                writes.append(_Write(int(name[1]), name[2], folder))
         return sorted(writes)
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]

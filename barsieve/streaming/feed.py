@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampType
 
-from barsieve.sources.inputs import SCHEMAS, Locations, read_input
+from barsieve.sources.inputs import SCHEMAS, InputError, Locations, read_input
 from barsieve.sources.outputs import Outputs
 
 REPLAY_SLICES = 3
 
+# If set, a backlog in a landing folder is worked off in batches of so many files, oldest first.
+BATCH_FILES_SETTING = "spark.barsieve.filesPerBatch"
+
 Pipeline = Callable[[DataFrame], DataStreamWriter]
 
 
@@ -33,24 +36,31 @@ class Feed:
         every: str | None = None,
     ) -> None:
         """Take in the files in `landing`, or else the stored input, landed slice by slice."""
+        spark = outputs.spark
+        # By default Spark would skip a file that is a week older than the newest it has seen.
+        reader = spark.readStream.schema(SCHEMAS[self.input_name]).option("maxFileAge", "36500d")
+
+        def consume(folder: str) -> None:
+            trigger = {"processingTime": every} if every else {"availableNow": True}
+            checkpoint = outputs.path(f"streams/{self.job}/checkpoint")
+            writer = pipeline(reader.parquet(folder)).trigger(**trigger)
+            writer.start(checkpointLocation=checkpoint).awaitTermination()
+
         if landing:
-            self._consume(pipeline, str(landing), outputs, every)
-            return
-        if every:
-            raise ValueError("a stream that keeps running needs a landing folder")
-        replayed = outputs.table(f"streams/{self.job}/replay")
-        stored = read_input(outputs.spark, data, self.input_name)
-        for number, rows in enumerate(arrival_slices(stored, self.arrival, REPLAY_SLICES)):
-            replayed.append(rows, batch_id=number)
-            self._consume(pipeline, f"{replayed.path}/*", outputs)
-
-    def _consume(
-        self, pipeline: Pipeline, landing: str, outputs: Outputs, every: str | None = None
-    ) -> None:
-        stream = outputs.spark.readStream.schema(SCHEMAS[self.input_name]).parquet(landing)
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        checkpoint = outputs.path(f"streams/{self.job}/checkpoint")
-        pipeline(stream).trigger(**trigger).start(checkpointLocation=checkpoint).awaitTermination()
+            if max_files := spark.conf.get(BATCH_FILES_SETTING, None):
+                reader.option("maxFilesPerTrigger", max_files)
+            # Spark ties a checkpoint to a plain folder but not to a glob. Naming the folder as a
+            # glob of one lets the stream go on from the checkpoint of a replay.
+            parent, slash, name = str(landing).rstrip("/").rpartition("/")
+            consume(f"{parent}{slash}{{{name}}}")
+        elif every:
+            raise InputError("a stream that keeps running needs a landing folder")
+        else:
+            replayed = outputs.table(f"streams/{self.job}/replay")
+            stored = read_input(spark, data, self.input_name)
+            for number, rows in enumerate(arrival_slices(stored, self.arrival, REPLAY_SLICES)):
+                replayed.append(rows, batch_id=number)
+                consume(f"{replayed.path}/*")
 
 
 def per_batch(update: Callable[[DataFrame, int], None]) -> Pipeline:

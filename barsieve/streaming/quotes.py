@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barsieve.functions import rules
 from barsieve.functions.numbers import holds
-from barsieve.functions.periods import HOUR, MINUTE, period_start, seconds_later
+from barsieve.functions.periods import HOUR, MINUTE, instant, period_start, seconds_later
 from barsieve.functions.picks import greatest_row
 from barsieve.operators.joins import lookup_join
 from barsieve.operators.resample import merge_quote_bars, plain_quote_bars, single_quote_bars
@@ -78,7 +78,7 @@ def stream_quote_bars(
             if since is not None:
                 timely = quotes.where(in_time)
                 touched = timely.select(*MARKET, hour.alias("bar_ts")).distinct()
-                recent = bars.read().where(F.col("bar_ts") >= F.timestamp_seconds(F.lit(since)))
+                recent = bars.read().where(F.col("bar_ts") >= instant(since))
                 begun = recent.join(touched, touched.columns, "left_semi")
                 parts = begun.unionByName(single_quote_bars(timely, MARKET))
                 bars.upsert(merge_quote_bars(parts, MARKET, HOUR), batch_id=batch_id)
@@ -150,7 +150,8 @@ def stream_feed_sessions(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         usable = usable_quotes(batch)
-        lowest, highest = usable.agg(F.min("seq"), F.max("seq")).first()
+        extent = usable.agg(F.min("seq"), F.max("seq"), F.unix_seconds(F.min("ts")))
+        lowest, highest, earliest = extent.first()
         if lowest is None:
             return
         # Sequence numbers rise with time, so file statistics rule out nearly all of the table.
@@ -158,7 +159,8 @@ def stream_feed_sessions(
         new = once_each(usable, *MARKET, "ts").join(known, "seq", "left_anti")
         pieces = pin(session_pieces(new, MARKET, gap))
         starts = pieces.groupBy(*MARKET).agg(seconds_later(F.min("first_ts"), -gap).alias("since"))
-        stored = sessions.read().join(starts, list(MARKET))
+        recent = sessions.read().where(F.col("last_ts") >= instant(earliest - gap))
+        stored = recent.join(starts, list(MARKET))
         in_reach = stored.where(F.col("last_ts") >= F.col("since")).drop("since")
         merged = merge_sessions(in_reach.unionByName(pieces), MARKET, gap)
         sessions.upsert(merged, in_reach, batch_id)

@@ -8,7 +8,7 @@ import math
 import random
 from datetime import datetime, timedelta
 
-from tests.build import CSV_HEADER, epoch, write_inputs
+from tests.build import CSV_HEADER, bar, epoch, write_inputs
 
 FIRST_DAY = datetime(2017, 9, 20)
 FEED_START = datetime(2019, 3, 9, 20)
@@ -24,12 +24,13 @@ def write_messy_inputs(folder, seed=7):
     listed = [*STOCKS[:-3], "Ｚ", "FLAT", "STEP", "NONE", "GONE", *(f"N{n}" for n in (1, 4, 5, 13))]
     tails = ("", "\tTransport Makers", " Mills Transport", "\r", " x (a+b) Mills", "　?")
     lines = ["", " \t", *(" " * (n % 2) + s + rng.choice(tails) for n, s in enumerate(listed * 2))]
+    lines.append("HASTY")
     signals = ("weekly_stochRSI", "RSI", "EMA_50", "unknown", "EMA_200", "EMA_50")
     return write_inputs(
         folder,
         watchlist_lines=[(n * 40_000 - 100_000, line) for n, line in enumerate(lines)],
         sector_names=[("Transport",), ("Transport Makers",), ("Mills",), ("(a+b)",), ("AA",)],
-        equity_bars=_equity_bars(rng),
+        equity_bars=_equity_bars(rng) + _several_bars_a_day(random.Random(seed)),
         equity_downloads=_downloads(rng),
         coin_list=list(enumerate([*COINS[:-1], "aaa", "AAA", "SPOT", "GONE"], start=-2)),
         crypto_payloads=_payloads(rng),
@@ -81,6 +82,11 @@ def _equity_bars(rng):
     return rows
 
 
+def _several_bars_a_day(rng):
+    prices = enumerate(_walk(rng, 700, 0.01))
+    return [bar("HASTY", FIRST_DAY + n * timedelta(hours=17.5), price) for n, price in prices]
+
+
 def _downloads(rng):
     def lines(first, count):
         days = (FIRST_DAY + timedelta(days=first + n) for n in range(count))

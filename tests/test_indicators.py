@@ -1,5 +1,7 @@
 """The indicator operators against worked examples and against pandas."""
 
+from fractions import Fraction
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -139,6 +141,22 @@ def test_resuming_from_state_equals_one_pass(spark, halves):
     assert_close(result["rsi"], np.hstack([pandas_rsi(a + b, 3)[len(a) :] for a, b in halves]))
 
 
+def test_the_stochastic_rsi_of_a_collapsed_price_against_exact_fractions(spark):
+    prices = random_prices(30, 0) + [price / 1e6 for price in random_prices(40, 0, seed=1)]
+    exact, gains, losses, rsi = list(map(Fraction, prices)), 0, 0, []
+    for before, after in zip(exact, exact[1:]):
+        gains = gains * Fraction(13, 14) + max(after - before, 0)
+        losses = losses * Fraction(13, 14) + max(before - after, 0)
+        rsi.append(100 * gains / ((gains + losses) or 1))
+    bars = with_stochastic(with_rsi(price_frame(spark, {"A": prices})), column="rsi")
+    for end, found in list(enumerate(column_of(bars, "raw")))[30:]:
+        window = rsi[end - 14 : end]
+        width = max(window) - min(window)
+        # The RSI barely moves, and dividing by that range magnifies the last bits of a double.
+        precision = float(100 * 1e-13 / width)
+        assert found == pytest.approx(100 * (window[-1] - min(window)) / width, abs=precision)
+
+
 def test_cutting_to_the_newest_bars_moves_the_start_of_the_average(spark):
     bars = with_ema(newest_rows(price_frame(spark, {"A": UNBROKEN}), 3), 4)
     assert_close(column_of(bars, "ema_4"), pandas_ema(UNBROKEN[-3:], 4))

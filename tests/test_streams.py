@@ -1,6 +1,8 @@
 """Streams give the same tables whatever the batches, and across stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ import pytest
 
 from barsieve.catalog import JOBS
 from barsieve.sources.outputs import Outputs
+from barsieve.streaming.feed import BATCH_FILES_SETTING
 from tests.build import bar, bars, day, history_json, payload, quote, write_input, write_inputs
 from tests.compare import assert_matches_sql, column_of, rows_of
 from tests.stopping import stopped_after_writes
@@ -135,3 +138,33 @@ def test_a_late_quote_joins_two_sessions(feeder):
     assert feed(first, quote(2, minute(60), 1.0)).count() == 2
     joined = feed(first, quote(3, minute(30), 1.0, received_at=day(400)))
     assert rows_of(joined) == [("AAA", "USD", "", minute(0), minute(60), 3)]
+
+
+def test_a_replayed_stream_goes_on_from_a_landing_folder(spark, tmp_path):
+    data = write_inputs(
+        tmp_path / "data", watchlist_lines=[(1, "A")], equity_bars=bars("A", [9] * 4)
+    )
+    output, landing = str(tmp_path / "out"), tmp_path / "landing"
+    assert JOBS["stream_equity_screen"](spark, data, output).isEmpty()
+    write_input(landing / "next.parquet", "equity_bars", [bar("A", day(4), 9)])
+    signals = JOBS["stream_equity_screen"](spark, data, output, str(landing))
+    assert rows_of(signals) == [("EMA_50", "A", 1, day(4))]
+    assert Outputs(spark, output).table("corrected_stocks").read().isEmpty()
+
+
+def test_a_running_stream_works_off_a_backlog_file_by_file(spark, no_data, tmp_path, configure):
+    configure(BATCH_FILES_SETTING, 1)
+    output, landing = str(tmp_path / "out"), tmp_path / "landing"
+    for n in range(12):
+        write_input(landing / f"{n}.parquet", "spot_quotes", [quote(n, minute(n), 1.0)])
+    outputs = Outputs(spark, output)
+    with ThreadPoolExecutor() as pool:
+        job = JOBS["stream_feed_sessions"]
+        running = pool.submit(job, spark, no_data, output, str(landing), every="10 milliseconds")
+        while not running.done() and not outputs.table("counted_quotes").holds_batch(11):
+            time.sleep(0.2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert rows_of(running.result()) == [("AAA", "USD", "", minute(0), minute(11), 12)]
+    assert outputs.table("feed_sessions").superseded_folders()
