@@ -6,7 +6,7 @@ all symbols are linked to each other.
 """
 
 import math
-from functools import partial
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 
 from barsieve.operators.graphs import component_roots
 from barsieve.operators.joins import lookup_join
-from barsieve.operators.vectors import ReturnVectors, as_lists, as_matrix
+from barsieve.operators.vectors import MAX_MATRIX_CELLS, ReturnVectors, as_lists, as_matrix
 from barsieve.sources.scratch import pin, spill
 
+# Without hashing, a vector is copied once per shard. Beyond this many, shards grow instead, up to
+# `MAX_SHARD_GROWTH` times their usual size.
+WANTED_SHARDS = 6
+MAX_SHARD_GROWTH = 6
+
 
 class Hashing(NamedTuple):
     """Each of `bands` puts a vector into a bucket by its side of `bits` random hyperplanes."""
@@ -26,6 +31,14 @@ class Hashing(NamedTuple):
     bits: int
     bands: int
 
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """One row per vector, with its bucket in each band."""
+        numbers = []
+        for band in range(self.bands):
+            planes = np.random.default_rng(band).standard_normal((vectors.shape[1], self.bits))
+            numbers.append((vectors @ planes > 0) @ (1 << np.arange(self.bits)))
+        return np.column_stack(numbers)
+
 
 def choose_hashing(n_tiles: float, threshold: float, miss_chance: float) -> Hashing | None:
     """The hashing (Charikar, 2002) that gives buckets of about one tile, or None to go without.
@@ -45,19 +58,24 @@ def linked_groups(
     vectors: ReturnVectors, threshold: float = 0.9, miss_chance: float = 1e-12
 ) -> DataFrame:
     """Every symbol with its group's first symbol and size, and its own number of links."""
+    if not 0 < threshold < 1:
+        raise ValueError("the threshold must lie between 0 and 1")
     # Identical vectors are compared once, by their first symbol.
     originals = vectors.rows.groupBy("fingerprint").agg(
         F.min("symbol").alias("symbol"),
         F.count("*").alias("copies"),
         F.any_value("vector").alias("vector"),
     )
+    hashing = choose_hashing(vectors.n_symbols / vectors.tile_rows, threshold, miss_chance)
+    entries = _hashed(originals, vectors, hashing) if hashing else _unhashed(originals, vectors)
     found = pin(
-        _tiles(_buckets(originals.drop("fingerprint"), vectors, threshold, miss_chance))
+        _tiles(entries.drop("fingerprint"))
         .groupBy("band", "bucket", "low_shard", "high_shard")
         .applyInArrow(
             lambda tile: _link_tile(tile, threshold), "symbol string, root string, n_links long"
         )
     )
+
     roots = component_roots(found.select("symbol", "root")).withColumnRenamed("node", "symbol")
     link_counts = found.groupBy("symbol").agg(F.sum("n_links").alias("n_links"))
     grouped = (
@@ -76,31 +94,30 @@ def linked_groups(
     return members.select("symbol", "group_symbol", "group_size", "n_links")
 
 
-def _buckets(
-    rows: DataFrame, vectors: ReturnVectors, threshold: float, miss_chance: float
-) -> DataFrame:
-    """One row per vector and band, with the number of shards that its bucket is cut into."""
-    tile_rows = vectors.tile_rows
-    n_tiles = vectors.n_symbols / tile_rows
-    hashing = choose_hashing(n_tiles, threshold, miss_chance)
-    if hashing is None:
-        n_shards = F.lit(max(1, math.ceil(n_tiles)))
-        return rows.withColumns(
-            {"buckets": F.lit([0]), "band": F.lit(0), "bucket": F.lit(0), "n_shards": n_shards}
-        )
+def _hashed(rows: DataFrame, vectors: ReturnVectors, hashing: Hashing) -> DataFrame:
+    """One entry per vector and band, with the number of shards that its bucket is cut into."""
 
     @F.arrow_udf("array<long>")
     def buckets(vector: pa.Array) -> pa.Array:
-        side_of_planes = partial(_bucket_numbers, as_matrix(vector), hashing.bits)
-        return as_lists(np.column_stack([side_of_planes(band) for band in range(hashing.bands)]))
+        return as_lists(hashing.buckets(as_matrix(vector)))
 
     hashed = pin(rows.withColumn("buckets", buckets("vector")))
     entries = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    n_shards = F.ceil(F.count("*") / tile_rows).alias("n_shards")
+    # Buckets scatter around one tile; only those well above it are worth cutting.
+    n_shards = F.ceil(F.count("*") / (2 * vectors.tile_rows)).alias("n_shards")
     crowded = spill(entries.groupBy("band", "bucket").agg(n_shards).where(F.col("n_shards") > 1))
     return entries.join(crowded, ["band", "bucket"], "left").fillna({"n_shards": 1})
 
 
+def _unhashed(rows: DataFrame, vectors: ReturnVectors) -> DataFrame:
+    """All vectors as entries of a single bucket."""
+    n_tiles = math.ceil(vectors.n_symbols / vectors.tile_rows)
+    n_shards = max(1, min(n_tiles, WANTED_SHARDS), math.ceil(n_tiles / MAX_SHARD_GROWTH))
+    return rows.withColumns(
+        {"buckets": F.lit([0]), "band": F.lit(0), "bucket": F.lit(0), "n_shards": F.lit(n_shards)}
+    )
+
+
 def _tiles(entries: DataFrame) -> DataFrame:
     """Send each entry to the tiles in which its shard meets each shard of its bucket."""
     return (
@@ -113,41 +130,45 @@ def _tiles(entries: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_numbers(vectors: np.ndarray, bits: int, band: int) -> np.ndarray:
-    planes = np.random.default_rng(band).standard_normal((vectors.shape[1], bits))
-    return (vectors @ planes > 0) @ (1 << np.arange(bits))
-
-
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """The linked symbols of one tile, each with its link count and its local group's first."""
     tile = tile.sort_by("symbol")
-    vectors, shards = as_matrix(tile["vector"]), tile["shard"].to_numpy()
-    low, high, band = (tile[name][0].as_py() for name in ("low_shard", "high_shard", "band"))
-    left, right = np.flatnonzero(shards == low), np.flatnonzero(shards == high)
-    close = vectors[left] @ vectors[right].T >= threshold
-    rows, columns = np.nonzero(np.triu(close, 1) if low == high else close)
-    a, b = left[rows], right[columns]
-
-    # A link is counted in the first band that brings its two ends together.
-    for earlier in as_matrix(tile["buckets"]).T[:band]:
-        unseen = earlier[a] != earlier[b]
-        a, b = a[unseen], b[unseen]
-
-    ends, others = np.concatenate([a, b]), np.concatenate([b, a])
-    n_links = np.bincount(ends, tile["copies"].to_numpy()[others], len(tile)).astype(np.int64)
+    symbols, copies = tile["symbol"], tile["copies"].to_numpy()
+    n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for a, b in _links(tile, threshold):
+        np.add.at(n_links, a, copies[b])
+        np.add.at(n_links, b, copies[a])
+        roots = _united(roots, a, b)
     linked = np.flatnonzero(n_links)
-    roots = _least_connected(len(tile), ends, others)
-    symbols = tile["symbol"]
     return pa.table(
         [symbols.take(linked), symbols.take(roots[linked]), n_links[linked]],
         ["symbol", "root", "n_links"],
     )
 
 
-def _least_connected(n: int, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each of `n` indexes, the least one that it reaches along the given two-way links."""
-    roots = np.arange(n)
-    while (roots[ends] != roots[others]).any():
-        np.minimum.at(roots, ends, roots[others])
-        roots = roots[roots]
+def _links(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers at both ends of the tile's links, one bounded strip of rows at a time."""
+    vectors, shards = as_matrix(tile["vector"]), tile["shard"].to_numpy()
+    low, high, band = (tile[name][0].as_py() for name in ("low_shard", "high_shard", "band"))
+    earlier_bands = as_matrix(tile["buckets"]).T[:band]
+    left, right = np.flatnonzero(shards == low), np.flatnonzero(shards == high)
+    others = vectors[right].T
+    for strip in np.array_split(left, len(left) * len(right) // MAX_MATRIX_CELLS + 1):
+        rows, columns = np.nonzero(vectors[strip] @ others >= threshold)
+        a, b = strip[rows], right[columns]
+        if low == high:
+            a, b = a[a < b], b[a < b]
+        # A link belongs to the first band that brings its two ends together.
+        for buckets in earlier_bands:
+            unseen = buckets[a] != buckets[b]
+            a, b = a[unseen], b[unseen]
+        yield a, b
+
+
+def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each row's least connected row, once the links from `a` to `b` are added."""
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
     return roots

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsieve.functions import rules
+from barsieve.functions.numbers import holds
 from barsieve.functions.periods import DAY, HOUR, TIMEFRAME_SECONDS, period_start, seconds_later
 from barsieve.functions.picks import least_row
 from barsieve.operators.joins import lookup_join
 from barsieve.operators.resample import merge_quote_bars, plain_quote_bars, single_quote_bars
 from barsieve.operators.screening import FAST_EMA, RULE_INDICATORS, SLOW_EMA
+from barsieve.operators.series import BARS
 from barsieve.operators.smoothing import with_smoothed
 from barsieve.operators.ticks import with_latest_update, with_tick_indicators
 from barsieve.plans.prices import coin_prices, coin_universe, spot_quotes
 from barsieve.profiles import CRYPTO, DEFAULT_FEED, HOME_CURRENCY
 from barsieve.sources.inputs import Locations
 from barsieve.sources.outputs import Outputs
+from barsieve.sources.scratch import pin
 from barsieve.sources.spot_quotes import MARKET, PAIR, last_quotes, once_each
 
 
@@ -69,16 +72,22 @@ def quotes_against_daily_ema(spark: SparkSession, data: Locations) -> DataFrame:
     quotes = spot_quotes(spark, data).where(F.col("quote") == HOME_CURRENCY)
     ticks = once_each(quotes, "symbol", "ts", "price")
     listed = lookup_join(ticks, coin_universe(spark, data), ["symbol"], "left_semi")
-    finished_days = with_smoothed(coin_prices(spark, data), [FAST_EMA, SLOW_EMA]).select(
-        "symbol",
-        seconds_later("ts", DAY).alias("ts"),
-        F.col("ts").alias("bar_ts"),
-        FAST_EMA.name,
-        SLOW_EMA.name,
-    )
+    finished_days = pin(_finished_days(coin_prices(spark, data), quotes))
     matched = with_latest_update(listed, finished_days, ["symbol"], "day", sized_by=quotes)
     nearness = [
         rules.near(F.col("price"), F.col("day")[ema.name], CRYPTO.band).alias(f"near_{ema.span}")
         for ema in (FAST_EMA, SLOW_EMA)
     ]
     return matched.select(*ticks.columns, "day.bar_ts", "day.ema_50", "day.ema_200", *nearness)
+
+
+def _finished_days(prices: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The averages of each daily bar, dated at its end, unless superseded before any quote."""
+    first_quote = quotes.agg(F.min("ts")).scalar()
+    days = prices.withColumn("superseded_at", seconds_later(BARS.lead("ts"), DAY))
+    return (
+        with_smoothed(days, [FAST_EMA, SLOW_EMA])
+        .where(~holds(F.col("superseded_at") <= first_quote))
+        .withColumns({"ts": seconds_later("ts", DAY), "bar_ts": F.col("ts")})
+        .select("symbol", "ts", "bar_ts", FAST_EMA.name, SLOW_EMA.name)
+    )

@@ -1,5 +1,7 @@
 """Every job with an exact result against its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barsieve.catalog import JOBS
@@ -26,14 +28,43 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+class SideBySide:
+    """Runs `check` for the selected jobs a few at a time, since one leaves most cores idle."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark):
+        data = request.getfixturevalue(cls.data)
+        names = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(cls.check, spark, name, data) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+    @staticmethod
+    def check(spark, name, data):
+        assert assert_matches_sql(spark, name, data).num_rows > 0
+
+    def test_job(self, outcomes, name):
+        outcomes[name].result()
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_on_the_sample_tables(spark, small_data, name):
-    assert assert_matches_sql(spark, name, small_data).num_rows > 0
+class TestSampleTables(SideBySide):
+    data = "small_data"
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_on_damaged_inputs(spark, messy_data, name):
-    assert assert_matches_sql(spark, name, messy_data).num_rows > 0
+class TestDamagedInputs(SideBySide):
+    data = "messy_data"
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+class TestEmptyInputs(SideBySide):
+    data = "no_data"
+
+    @staticmethod
+    def check(spark, name, data):
+        assert len(JOBS[name](spark, data).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("name", JOBS_THAT_SPLIT_GROUPS)
@@ -41,8 +72,3 @@ def test_with_large_groups_cut_into_tiny_parts(spark, messy_data, configure, nam
     configure(SEGMENT_ROWS_SETTING, 7)
     configure(TILE_ROWS_SETTING, 3)
     assert_matches_sql(spark, name, messy_data)
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_on_empty_inputs(spark, no_data, name):
-    assert len(JOBS[name](spark, no_data).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
