@@ -134,31 +134,53 @@ def restarted_sums(
     if any(decay.rate * n > SAFE_EXPONENT for decay in decays):
         raise ValueError(f"these sums forget within {n} rows anyway: use running_sums")
     chunk = series.within("_chunk")
-    from_here = chunk.newest_first.rowsBetween(Window.unboundedPreceding, 0)
-    fills_window = F.col("bar_no") % n == 0
+    chunked = rows.withColumn("_chunk", F.floor((F.col("bar_no") - 1) / n))
+    names = [name for decay in decays for name in decay.columns]
+    parts = _with_heads_and_tails(_aged_to_chunk_end(chunked, chunk, decays), chunk, names, priced)
 
-    origins, scaled, heads, rests, tails, sums = {}, {}, {}, {}, {}, {}
+    # On a chunk's last row the window is that chunk alone.
+    straddles = F.col("bar_no") % n != 0
+    at_window_start, sums = {}, {}
     for decay in decays:
-        origin, age = f"_origin{decay.age}", F.col(decay.age)
-        origins[origin] = F.max(age).over(chunk.whole)
-        own_fade = decay.fade(age - F.col(origin))
-        earlier_fade = decay.fade(age - series.lag(origin, n - 1))
+        age, end_age = F.col(decay.age), F.col(f"_end{decay.age}")
+        tail_fade = F.when(straddles, decay.fade(age - series.lag(end_age, n - 1)))
         for name in decay.columns:
-            head, fresh_head, tail = f"_head{name}", f"_fresh_head{name}", f"_tail{name}"
-            scaled[name] = F.col(name) * decay.fade(F.col(origin) - age)
-            heads[head] = F.sum(name).over(chunk.so_far)
-            heads[fresh_head] = F.sum(F.when(~F.col("_opens"), F.col(name))).over(chunk.so_far)
-            rests[tail] = F.when(priced, F.coalesce(F.sum(name).over(chunk.after), F.lit(0.0)))
-            tails[tail] = F.last(tail, ignorenulls=True).over(from_here)
-            earlier = F.when(~fills_window, series.lag(tail, n - 1)) * earlier_fade
-            own = F.when(earlier.isNull(), F.col(fresh_head)).otherwise(F.col(head)) * own_fade
-            sums[name] = _add(own, earlier)
-
-    opens = F.count_if(priced).over(chunk.before) == 0
-    rows = rows.withColumn("_chunk", F.floor((F.col("bar_no") - 1) / n))
-    for step in ({"_opens": opens, **origins}, scaled, heads, rests, tails, sums):
-        rows = rows.withColumns(step)
-    return rows.drop("_chunk", "_opens", *origins, *heads, *tails)
+            tail = f"_tail{name}"
+            at_window_start[tail] = series.lag(tail, n - 1) * tail_fade
+            head = F.when(F.isnull(tail), F.col(f"_fresh{name}")).otherwise(F.col(f"_head{name}"))
+            sums[name] = _add(head * decay.fade(age - end_age), F.col(tail))
+    return parts.withColumns(at_window_start).withColumns(sums).select(*rows.columns)
+
+
+def _aged_to_chunk_end(rows: DataFrame, chunk: Series, decays: Sequence[Decay]) -> DataFrame:
+    """Fade every term to the age at which its chunk ends, so that plain sums can add them."""
+    ends, terms = {}, {}
+    for decay in decays:
+        ends[f"_end{decay.age}"] = F.max(decay.age).over(chunk.whole)
+        fade = decay.fade(F.col(f"_end{decay.age}") - F.col(decay.age))
+        terms |= {name: F.col(name) * fade for name in decay.columns}
+    return rows.withColumns(ends).withColumns(terms)
+
+
+def _with_heads_and_tails(
+    rows: DataFrame, chunk: Series, names: Sequence[str], priced: Column
+) -> DataFrame:
+    """Add three sums of each term column within the row's chunk.
+
+    `_head` runs up to this row, and `_fresh` does too but leaves out the first priced row. `_tail`
+    covers the rows after the first priced one from here on, and is null if there is no such row.
+    """
+    follows_a_price = F.count_if(priced).over(chunk.before) > 0
+    from_here = chunk.newest_first.rowsBetween(Window.unboundedPreceding, 0)
+    heads, after_prices, tails = {}, {}, {}
+    for name in names:
+        heads[f"_head{name}"] = F.sum(name).over(chunk.so_far)
+        heads[f"_fresh{name}"] = F.sum(F.when(F.col("_follows"), F.col(name))).over(chunk.so_far)
+        tail, later_terms = f"_tail{name}", F.coalesce(F.sum(name).over(chunk.after), F.lit(0.0))
+        after_prices[tail] = F.when(priced, later_terms)
+        tails[tail] = F.last(tail, ignorenulls=True).over(from_here)
+    marked = rows.withColumn("_follows", follows_a_price)
+    return marked.withColumns(heads).withColumns(after_prices).withColumns(tails)
 
 
 def _add(first: Column, second: Column) -> Column:

@@ -84,7 +84,7 @@ def price_spikes(
 
     def judge(rows: DataFrame, part: Series) -> DataFrame:
         recent = F.collect_list(price).over(part.ordered.rowsBetween(-n, -1))
-        middle = F.col("_recent")[(n - 1) // 2] / 2 + F.col("_recent")[n // 2] / 2
+        middle = F.get("_recent", (n - 1) // 2) / 2 + F.get("_recent", n // 2) / 2
         return (
             rows.withColumn("_recent", F.sort_array(recent))
             .withColumn("usual_price", F.when(F.size("_recent") == n, middle))

@@ -88,8 +88,8 @@ def equity_refresh_run(
     bars, signals = loaded_bar_table(data, outputs), outputs.table("equity_signals")
 
     def screen_stored(symbols: DataFrame) -> DataFrame:
-        stored = date_range(bars.read(), start)
-        return screen(listed_only(price_series(stored, dated_by=stored), symbols), EQUITY)
+        prices = price_series(date_range(bars.read(), start), dated_by=bars.read_unmerged())
+        return screen(listed_only(prices, symbols), EQUITY)
 
     if not signals.exists():
         signals.replace(screen_stored(universe))
