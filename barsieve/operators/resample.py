@@ -88,3 +88,19 @@ def newest_filled_bars(bars: DataFrame, series: Series, seconds: Column, n: int)
         .withColumn("ts", F.timestamp_seconds("_start"))
         .select(*bars.columns)
     )
+
+
+def chart_points(quotes: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """The quotes that decide how each series looks as a line `width` pixels wide.
+
+    Those are the first, last, lowest and highest of each pixel column (Jugel et al., 2014), so no
+    spike is smoothed away. All series share one time axis.
+    """
+    seconds = F.unix_seconds("ts")
+    first, last = quotes.agg(F.min(seconds), F.max(seconds)).fillna(0).first()
+    pixel = F.floor((seconds - first) * width / (last - first + 1))
+    tick = F.struct("ts", "seq", "price")
+    by_price = F.struct("price", tick.alias("tick"))
+    corners = F.array(F.min(tick), F.max(tick), F.min(by_price).tick, F.max(by_price).tick)
+    columns = quotes.groupBy(pixel, *keys).agg(F.array_distinct(corners).alias("corners"))
+    return columns.select(*keys, F.inline_outer("corners"))

@@ -1,15 +1,17 @@
 """Checks on the delivered stock bars."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.functions.numbers import price_ratio
 from barsieve.functions.periods import utc_date
 from barsieve.operators.series import BARS, CALENDAR, Series
 from barsieve.plans.prices import stock_deliveries, stock_universe
-from barsieve.sources.equity_bars import BAR_KEY, bar_flaws, current_bars, finite_values
+from barsieve.profiles import EQUITY_START
+from barsieve.sources.equity_bars import BAR_KEY, bar_flaws, current_bars, date_range, finite_values
 from barsieve.sources.inputs import BAR_VALUES, Locations, read_input
 from barsieve.sources.outputs import Outputs
+from barsieve.sources.universe import listed_only
 
 FETCHES_OF_A_BAR = Series(BAR_KEY, ("fetched_at",))
 
@@ -128,6 +130,33 @@ def watchlist_coverage(spark: SparkSession, data: Locations, stale_days: int = 7
     )
 
 
+def equity_refetch_plan(spark: SparkSession, data: Locations) -> DataFrame:
+    """Tell the downloader which listed stocks to fetch again, from which day on, and why.
+
+    The `reasons` are 'no_price' and 'stale' as in `watchlist_coverage`, 'gap' for missing sessions
+    and 'unpriced_bar' for a bar without an adjusted close. Days before the screen's start are moot.
+    """
+
+    def needs(rows: DataFrame, reason: Column, since: str) -> DataFrame:
+        fetch_from = F.greatest(utc_date(since), F.lit(EQUITY_START))
+        return rows.select("symbol", reason.alias("reason"), fetch_from.alias("fetch_from"))
+
+    behind = watchlist_coverage(spark, data).where(F.col("status").isin("no_price", "stale"))
+    gaps = date_range(missing_session_gaps(spark, data), EQUITY_START, column="last_missing")
+    unpriced = current_bars(stock_deliveries(spark, data)).where(F.isnull("adj_close"))
+    plan = (
+        needs(behind, F.col("status"), "last_priced_ts")
+        .union(needs(gaps, F.lit("gap"), "first_missing"))
+        .union(needs(unpriced, F.lit("unpriced_bar"), "ts"))
+        .groupBy("symbol")
+        .agg(
+            F.min("fetch_from").alias("fetch_from"),
+            F.array_join(F.sort_array(F.collect_set("reason")), " ").alias("reasons"),
+        )
+    )
+    return listed_only(plan, stock_universe(spark, data))
+
+
 def _session_calendar(steps: DataFrame) -> DataFrame:
     """Every day with a bar, with the sessions next to it and the count of those up to it."""
     days = steps.groupBy("ts").agg(

@@ -80,6 +80,21 @@ FROM (
 )
 """
 
+EQUITY_REFETCH_PLAN_SQL = f"""
+SELECT symbol, min(greatest(since::DATE, DATE '2017-10-01')) AS fetch_from,
+       string_agg(DISTINCT reason, ' ' ORDER BY reason) AS reasons, pos
+FROM (
+    SELECT symbol, status AS reason, last_priced_ts AS since FROM ({WATCHLIST_COVERAGE_SQL})
+    WHERE status <> 'current'
+    UNION ALL
+    SELECT symbol, 'gap', first_missing FROM ({MISSING_SESSION_GAPS_SQL})
+    WHERE last_missing >= '2017-10-01'
+    UNION ALL
+    SELECT symbol, 'unpriced_bar', ts FROM ({STOCK_PRICES}) WHERE price IS NULL
+) JOIN ({WATCHLIST}) USING (symbol)
+GROUP BY symbol, pos
+"""
+
 _DATED_QUOTES = f"SELECT *, ts::DATE AS quote_date FROM ({QUOTES})"
 
 QUOTE_CLOSE_RECONCILIATION_SQL = f"""

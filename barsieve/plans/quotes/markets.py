@@ -10,7 +10,12 @@ from barsieve.functions.numbers import holds
 from barsieve.functions.periods import DAY, HOUR, TIMEFRAME_SECONDS, period_start, seconds_later
 from barsieve.functions.picks import least_row
 from barsieve.operators.joins import lookup_join
-from barsieve.operators.resample import merge_quote_bars, plain_quote_bars, single_quote_bars
+from barsieve.operators.resample import (
+    chart_points,
+    merge_quote_bars,
+    plain_quote_bars,
+    single_quote_bars,
+)
 from barsieve.operators.screening import FAST_EMA, RULE_INDICATORS, SLOW_EMA
 from barsieve.operators.series import BARS
 from barsieve.operators.smoothing import with_smoothed
@@ -42,6 +47,11 @@ def quote_bars(spark: SparkSession, data: Locations, output: str | None = None)
     return Outputs(spark, output).publish("quote_bars", all_bars, partition_by=["timeframe"])
 
 
+def price_chart_points(spark: SparkSession, data: Locations, width: int = 1500) -> DataFrame:
+    """Reduce each pair's quotes to the few that draw the same line chart at a given pixel width."""
+    return chart_points(spot_quotes(spark, data), PAIR, width)
+
+
 def exchange_price_spread(spark: SparkSession, data: Locations) -> DataFrame:
     """Compare the named exchanges' last prices of each hour: the cheapest, the dearest, the gap."""
     quotes = spot_quotes(spark, data).where(F.col("exchange") != DEFAULT_FEED)

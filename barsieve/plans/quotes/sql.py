@@ -19,6 +19,16 @@ FROM (SELECT *, unnest(['minute', 'hour', 'day']) AS timeframe FROM ({QUOTES}))
 GROUP BY ALL
 """
 
+PRICE_CHART_POINTS_SQL = f"""
+SELECT symbol, quote, ts, seq, price FROM (
+    SELECT *, (t - min(t) OVER ()) * 1500 // (max(t) OVER () - min(t) OVER () + 1) AS pixel
+    FROM (SELECT *, floor(epoch(ts))::BIGINT AS t FROM ({QUOTES}))
+)
+WINDOW w AS (PARTITION BY symbol, quote, pixel)
+QUALIFY row_number() OVER (w ORDER BY ts, seq) IN (1, count(*) OVER w)
+     OR row_number() OVER (w ORDER BY price, ts, seq) IN (1, count(*) OVER w)
+"""
+
 _HOURLY = f"SELECT *, date_trunc('hour', ts) AS hour_ts FROM ({QUOTES}) WHERE exchange <> ''"
 
 EXCHANGE_PRICE_SPREAD_SQL = f"""

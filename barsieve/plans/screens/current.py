@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from barsieve.functions.periods import TIMEFRAME_SECONDS, period_start
 from barsieve.functions.picks import last_known
 from barsieve.operators.digest import lists_per_signal
-from barsieve.operators.screening import screen, unscreenable
-from barsieve.operators.series import newest_rows
+from barsieve.operators.screening import judge_latest, screen, signal_rows, unscreenable
+from barsieve.operators.series import Series, newest_rows
 from barsieve.plans.ingest.stocks import loaded_bar_table, validate_downloads
 from barsieve.plans.prices import (
     coin_history,
@@ -27,8 +27,9 @@ from barsieve.profiles import (
     EQUITY_START,
     HOME_CURRENCY,
 )
+from barsieve.sources.crypto_json import MARKET, history_bars
 from barsieve.sources.equity_bars import bar_changes, current_bars, date_range, price_series
-from barsieve.sources.inputs import Locations
+from barsieve.sources.inputs import Locations, read_input
 from barsieve.sources.outputs import Outputs
 from barsieve.sources.scratch import spill
 from barsieve.sources.universe import listed_only
@@ -66,6 +67,16 @@ def crypto_screen(
     return Outputs(spark, output).publish("crypto_signals", signals)
 
 
+def crypto_screen_by_market(spark: SparkSession, data: Locations) -> DataFrame:
+    """Run the coin screen in every currency, exchange and timeframe that a listed coin has."""
+    answers = read_input(spark, data, "crypto_payloads")
+    closes = history_bars(answers, ["close"]).select(*MARKET, "ts", F.col("close").alias("price"))
+    series = Series(MARKET, ("ts",))
+    bars = newest_rows(closes, COIN_HISTORY_BARS, series)
+    latest = listed_only(judge_latest(bars, CRYPTO, series), coin_universe(spark, data))
+    return signal_rows(latest, CRYPTO, "quote", "exchange", "timeframe")
+
+
 def equity_screen_as_of(
     spark: SparkSession,
     data: Locations,

@@ -9,6 +9,7 @@ from barsieve.plans.sql import (
     COIN_PRICES,
     COIN_SIGNALS,
     DELIVERIES,
+    HISTORY_BARS,
     JUDGED_STOCKS,
     STOCK_PRICES,
     STOCK_SIGNALS,
@@ -82,6 +83,14 @@ CRYPTO_SCREEN_SQL = f"""
 SELECT unnest({COIN_SIGNALS}) AS signal, symbol, pos, ts FROM ({coin_snapshot(COIN_PRICES)})
 """
 
+_MARKET = "symbol, quote, exchange, timeframe"
+_ALL_CLOSES = f"SELECT *, close AS price FROM ({HISTORY_BARS}) JOIN ({COIN_LIST}) USING (symbol)"
+
+CRYPTO_SCREEN_BY_MARKET_SQL = f"""
+SELECT unnest({COIN_SIGNALS}) AS signal, symbol, pos, ts, quote, exchange, timeframe
+FROM ({coin_snapshot(newest(_ALL_CLOSES, 1000, _MARKET), _MARKET)})
+"""
+
 _KNOWN_THEN = f"SELECT * FROM ({DELIVERIES}) WHERE greatest(ts, fetched_at) < '2019-01-21'"
 
 EQUITY_SCREEN_AS_OF_SQL = _stock_screen(adjusted_closes(latest_versions(_KNOWN_THEN)))
