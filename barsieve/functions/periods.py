@@ -13,10 +13,6 @@ MICROS = 1_000_000
 TIMEFRAME_SECONDS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
 
-def instant(epoch_seconds: int) -> Column:
-    return F.timestamp_seconds(F.lit(epoch_seconds))
-
-
 def period_no(ts: Column | str, seconds: Column | int) -> Column:
     """How many whole periods lie between 1970-01-01 and an instant."""
     return F.floor(F.unix_seconds(ts) / seconds)

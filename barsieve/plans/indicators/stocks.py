@@ -21,7 +21,13 @@ from barsieve.operators.smoothing import with_adjusted_mean, with_rsi, with_smoo
 from barsieve.operators.weekly import resample_weekly, weekly_prices, with_stochastic_rsi
 from barsieve.plans.prices import listed_stock_prices, stock_deliveries, stock_prices
 from barsieve.profiles import EQUITY, EQUITY_START
-from barsieve.sources.equity_bars import bar_changes, current_bars, date_range, price_series
+from barsieve.sources.equity_bars import (
+    BAR_KEY,
+    bar_changes,
+    current_bars,
+    date_range,
+    price_series,
+)
 from barsieve.sources.equity_csv import checked_lines, good_bars
 from barsieve.sources.inputs import Locations, read_input
 from barsieve.sources.outputs import Outputs
@@ -110,16 +116,17 @@ def indicator_table_refresh(
     computed nor written again.
     """
     table = Outputs(spark, output).table("equity_indicators")
-    stored = spill(current_bars(stock_deliveries(spark, data)))
+    stored = spill(current_bars(stock_deliveries(spark, data), ["adj_close"]))
     if not table.exists():
         table.replace(indicator_panel(price_series(stored, dated_by=stored)))
 
-    incoming = good_bars(checked_lines(read_input(spark, data, "equity_downloads")))
-    changes = spill(bar_changes(stored, date_range(incoming, EQUITY_START)).where("repriced"))
-    affected = changes.groupBy("symbol").agg(F.min("ts").alias("renew_from"))
-    histories = stored.join(affected, "symbol", "left_semi")
-    versions = histories.unionByName(changes.select(*stored.columns))
-    prices = price_series(current_bars(versions), dated_by=versions)
+    downloaded = good_bars(checked_lines(read_input(spark, data, "equity_downloads")))
+    incoming = spill(date_range(downloaded, EQUITY_START).select(*stored.columns))
+    changes = bar_changes(stored, incoming, ["adj_close"]).where(F.col("outcome") != "unchanged")
+    touched = spill(changes.drop("outcome"))
+    affected = touched.groupBy("symbol").agg(F.min("ts").alias("renew_from"))
+    others = stored.join(affected, "symbol", "left_semi").join(touched, list(BAR_KEY), "left_anti")
+    prices = price_series(others.unionByName(touched), dated_by=stored.unionByName(touched))
     panel = indicator_panel(prices).join(affected, "symbol")
     renewed = spill(panel.where(F.col("ts") >= F.col("renew_from")).drop("renew_from"))
     table.upsert(renewed)

@@ -8,6 +8,7 @@ from barsieve.sources.equity_bars import bar_changes, current_bars
 from barsieve.sources.equity_csv import checked_lines, good_bars, refused_lines
 from barsieve.sources.inputs import Locations, read_input
 from barsieve.sources.outputs import Outputs
+from barsieve.sources.scratch import spill
 from barsieve.sources.tables import StoredTable
 
 
@@ -45,7 +46,7 @@ def equity_bar_upsert(spark: SparkSession, data: Locations, output: str | None =
     finds nothing to write.
     """
     table = loaded_bar_table(data, Outputs(spark, output))
-    incoming = good_bars(checked_lines(read_input(spark, data, "equity_downloads")))
+    incoming = spill(good_bars(checked_lines(read_input(spark, data, "equity_downloads"))))
     table.upsert(bar_changes(table.read(), incoming))
     return table.read()
 

@@ -70,27 +70,21 @@ def price_series(
     return prices if dated_by is None else with_length_bound(prices, count_days(dated_by))
 
 
-def bar_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def bar_changes(
+    stored: DataFrame, incoming: DataFrame, values: Sequence[str] = BAR_VALUES
+) -> DataFrame:
     """The incoming bars that are new or were fetched after the stored version.
 
-    `outcome` is 'inserted', 'updated', or 'unchanged' for a refetch with the same values.
-    `repriced` tells whether indicators on the adjusted close are affected.
+    `outcome` is 'inserted', 'updated', or 'unchanged' for a refetch with the same `values`.
     """
-    old = stored.select(*BAR_KEY, F.struct(*BAR_VALUES, "fetched_at").alias("old"))
-    # Most stored bars are not touched; a semi-join drops them without shuffling their values.
+    old = stored.select(*BAR_KEY, F.struct(*values, "fetched_at").alias("old"))
+    # Most stored bars are not touched. Unlike an outer join, a semi-join can drop them unshuffled.
     old = old.join(incoming.select(*BAR_KEY), list(BAR_KEY), "left_semi")
-    is_new = F.col("old").isNull()
-    same = {name: F.col(name).eqNullSafe(F.col(f"old.{name}")) for name in BAR_VALUES}
-    all_same = reduce(operator.and_, same.values())
-    outcome = F.when(is_new, "inserted").when(all_same, "unchanged").otherwise("updated")
+    is_new = F.isnull("old")
+    same = reduce(operator.and_, (F.col(name).eqNullSafe(F.col("old")[name]) for name in values))
+    outcome = F.when(is_new, "inserted").when(same, "unchanged").otherwise("updated")
     return (
         incoming.join(old, list(BAR_KEY), "left")
         .where(is_new | (F.col("fetched_at") > F.col("old.fetched_at")))
-        .select(
-            *BAR_KEY,
-            *BAR_VALUES,
-            "fetched_at",
-            outcome.alias("outcome"),
-            (is_new | ~same["adj_close"]).alias("repriced"),
-        )
+        .select(*BAR_KEY, *values, "fetched_at", outcome.alias("outcome"))
     )

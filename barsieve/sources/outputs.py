@@ -43,7 +43,8 @@ UPDATED_TABLES = {
     "band_positions": ("symbol string, ts timestamp, seq bigint, inside boolean", ("symbol",)),
     "band_alerts": ("seq bigint, symbol string, ts timestamp, price double, ema_200 double", ()),
     "late_quotes": (SCHEMAS["spot_quotes"], ()),
-    "counted_quotes": ("seq bigint", ()),
+    "quotes_in_bars": (SCHEMAS["spot_quotes"], ()),
+    "quotes_in_sessions": (SCHEMAS["spot_quotes"], ()),
     "equity_price_log": ("symbol string, ts timestamp, adj_close double, fetched_at timestamp", ()),
     "corrected_stocks": ("symbol string, oldest_ts timestamp, last_ts timestamp", ()),
     "coin_closes": (

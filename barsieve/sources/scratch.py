@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,12 +45,3 @@ def spill(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "spill")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Their lineage stays, so a lost part is recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

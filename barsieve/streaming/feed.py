@@ -16,6 +16,7 @@ REPLAY_SLICES = 3
 # If set, a backlog in a landing folder is worked off in batches of so many files, oldest first.
 BATCH_FILES_SETTING = "spark.barsieve.filesPerBatch"
 
+BatchUpdate = Callable[[DataFrame, int], None]
 Pipeline = Callable[[DataFrame], DataStreamWriter]
 
 
@@ -63,7 +64,7 @@ class Feed:
                 consume(f"{replayed.path}/*")
 
 
-def per_batch(update: Callable[[DataFrame, int], None]) -> Pipeline:
+def per_batch(update: BatchUpdate) -> Pipeline:
     """The pipeline that hands every micro-batch, with its id, to `update`."""
     return lambda stream: stream.writeStream.foreachBatch(update)
 

@@ -1,12 +1,12 @@
 """Streams over the spot feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barsieve.functions import rules
 from barsieve.functions.numbers import holds
-from barsieve.functions.periods import HOUR, MINUTE, instant, period_start, seconds_later
+from barsieve.functions.periods import HOUR, MINUTE, period_start, seconds_later
 from barsieve.functions.picks import greatest_row
 from barsieve.operators.joins import lookup_join
 from barsieve.operators.resample import merge_quote_bars, plain_quote_bars, single_quote_bars
@@ -19,12 +19,10 @@ from barsieve.plans.prices import coin_prices
 from barsieve.profiles import CRYPTO, HOME_CURRENCY
 from barsieve.sources.inputs import Locations
 from barsieve.sources.outputs import Outputs
-from barsieve.sources.scratch import cached, pin, spill
+from barsieve.sources.scratch import pin, spill
 from barsieve.sources.spot_quotes import MARKET, PAIR, once_each, usable_quotes
-from barsieve.streaming.feed import Feed, per_batch
-
-# How far out of `received_at` order files may land. Quotes are remembered for this long.
-LANDING_DISORDER = "1 hour"
+from barsieve.sources.tables import StoredTable
+from barsieve.streaming.feed import BatchUpdate, Feed, Pipeline, per_batch
 
 IN_ARRIVAL_ORDER = Series(("symbol",), ("seq",))
 
@@ -61,32 +59,22 @@ def stream_quote_bars(
 ) -> DataFrame:
     """Keep hourly bars of every market. Quotes that miss the grace period go to `late_quotes`.
 
-    Lateness is read off each quote's own arrival time, so it does not depend on how the feed is
-    batched. Unfinished hours are in the table too. Files must land in order of `received_at`.
+    Lateness is read off each quote's own arrival time. A watermark would make it depend on how the
+    feed is batched. Unfinished hours are in the table too.
     """
     outputs = Outputs(spark, output)
     bars, late_quotes = outputs.table("hourly_bars"), outputs.table("late_quotes")
     hour = period_start("ts", HOUR)
     in_time = F.col("received_at") <= seconds_later(hour, HOUR + grace_minutes * MINUTE)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as quotes:
-            first_hour = F.unix_seconds(F.min(F.when(in_time, hour)))
-            n_late, since = quotes.agg(F.count_if(~in_time), first_hour).first()
-            if n_late:
-                late_quotes.append(quotes.where(~in_time), batch_id)
-            if since is not None:
-                timely = quotes.where(in_time)
-                touched = timely.select(*MARKET, hour.alias("bar_ts")).distinct()
-                recent = bars.read().where(F.col("bar_ts") >= instant(since))
-                begun = recent.join(touched, touched.columns, "left_semi")
-                parts = begun.unionByName(single_quote_bars(timely, MARKET))
-                bars.upsert(merge_quote_bars(parts, MARKET, HOUR), batch_id=batch_id)
-
-    def pipeline(feed: DataFrame) -> DataStreamWriter:
-        quotes = usable_quotes(feed).withWatermark("received_at", LANDING_DISORDER)
-        return quotes.dropDuplicates(["seq", "received_at"]).writeStream.foreachBatch(update)
+    def update(quotes: DataFrame, batch_id: int) -> None:
+        late_quotes.append(quotes.where(~in_time), batch_id)
+        timely = quotes.where(in_time)
+        begun = bars.read().where(F.col("bar_ts").between(*_time_span(timely, hour)))
+        parts = begun.unionByName(single_quote_bars(timely, MARKET))
+        bars.upsert(merge_quote_bars(parts, MARKET, HOUR), batch_id=batch_id)
 
+    pipeline = _per_batch_of_new_quotes(update, outputs.table("quotes_in_bars"))
     Feed("quote_bars", "spot_quotes", "received_at").run(pipeline, data, outputs, landing, every)
     return plain_quote_bars(bars.read(), MARKET)
 
@@ -142,31 +130,42 @@ def stream_feed_sessions(
 ) -> DataFrame:
     """Keep a table of the stretches in which each market quoted without a long silence.
 
-    A quote counts however late it is, and may join two stretches. No watermark can promise that,
-    so the quotes already counted are looked up in a table instead of in Spark's state.
+    A quote counts however late it is, and may join two stretches into one.
     """
     outputs, gap = Outputs(spark, output), gap_minutes * MINUTE
-    sessions, counted = outputs.table("feed_sessions"), outputs.table("counted_quotes")
+    sessions = outputs.table("feed_sessions")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        usable = usable_quotes(batch)
-        extent = usable.agg(F.min("seq"), F.max("seq"), F.unix_seconds(F.min("ts")))
-        lowest, highest, earliest = extent.first()
-        if lowest is None:
-            return
-        # Sequence numbers rise with time, so file statistics rule out nearly all of the table.
-        known = counted.read().where(F.col("seq").between(lowest, highest))
-        new = once_each(usable, *MARKET, "ts").join(known, "seq", "left_anti")
-        pieces = pin(session_pieces(new, MARKET, gap))
-        starts = pieces.groupBy(*MARKET).agg(seconds_later(F.min("first_ts"), -gap).alias("since"))
-        recent = sessions.read().where(F.col("last_ts") >= instant(earliest - gap))
-        stored = recent.join(starts, list(MARKET))
+    def update(quotes: DataFrame, batch_id: int) -> None:
+        starts = quotes.groupBy(*MARKET).agg(seconds_later(F.min("ts"), -gap).alias("since"))
+        earliest, _ = _time_span(quotes, seconds_later("ts", -gap))
+        stored = sessions.read().where(F.col("last_ts") >= earliest).join(starts, list(MARKET))
         in_reach = stored.where(F.col("last_ts") >= F.col("since")).drop("since")
-        merged = merge_sessions(in_reach.unionByName(pieces), MARKET, gap)
-        sessions.upsert(merged, in_reach, batch_id)
-        # The lookup table goes last, so a batch that is run again finds the same new quotes.
-        counted.append(new, batch_id)
+        pieces = in_reach.unionByName(session_pieces(quotes, MARKET, gap))
+        sessions.upsert(merge_sessions(pieces, MARKET, gap), in_reach, batch_id)
 
-    feed = Feed("feed_sessions", "spot_quotes", "received_at")
-    feed.run(per_batch(update), data, outputs, landing, every)
+    pipeline = _per_batch_of_new_quotes(update, outputs.table("quotes_in_sessions"))
+    Feed("feed_sessions", "spot_quotes", "received_at").run(pipeline, data, outputs, landing, every)
     return sessions.read()
+
+
+def _per_batch_of_new_quotes(update: BatchUpdate, counted: StoredTable) -> Pipeline:
+    """The pipeline that hands `update` each batch's usable quotes that were not seen before.
+
+    Those seen are looked up in the table `counted`. Spark's own deduplication would hold every
+    quote of a backlog in its state, and drop whatever comes after its watermark.
+    """
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        usable, arrival = usable_quotes(batch), F.col("received_at")
+        # A copy has the arrival time of its original, so file statistics rule out nearly all files.
+        seen = counted.read().where(arrival.between(*_time_span(usable, arrival)))
+        counted.append(usable.distinct().join(seen, "seq", "left_anti"), batch_id)
+        update(counted.read_batch(batch_id), batch_id)
+
+    return per_batch(take_in)
+
+
+def _time_span(rows: DataFrame, time: Column) -> list[Column]:
+    """The first and last time as constants, which a filter can take down to the files."""
+    ends = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return [F.timestamp_micros(F.lit(end).cast("long")) for end in ends]

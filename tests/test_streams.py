@@ -36,16 +36,16 @@ def minute(n):
     return day(0, minutes=n)
 
 
-# Each stream is stopped twice: between the writes of a batch, and after all of them but before
-# Spark has recorded the batch as done.
+# Each stream is stopped between the writes of a batch, and after all of them but before Spark has
+# recorded the batch as done.
 @pytest.mark.parametrize(
     ("name", "stops"),
     [
-        ("stream_equity_screen", (5, 1)),
-        ("stream_crypto_screen", (3, 1)),
+        ("stream_equity_screen", (7, 1, 1, 1)),
+        ("stream_crypto_screen", (3, 1, 3)),
         ("stream_daily_indicators", (5, 1)),
         ("stream_latest_quote", (3, 1)),
-        ("stream_quote_bars", (5, 1)),
+        ("stream_quote_bars", (6, 1, 1)),
         ("stream_band_alerts", (5, 1)),
         ("stream_feed_sessions", (5, 1)),
     ],
@@ -63,6 +63,7 @@ def test_a_stopped_stream_loses_and_doubles_nothing(spark, messy_data, tmp_path,
         ("stream_equity_screen", "equity_bars"),
         ("stream_crypto_screen", "crypto_payloads"),
         ("stream_latest_quote", "spot_quotes"),
+        ("stream_quote_bars", "spot_quotes"),
         ("stream_feed_sessions", "spot_quotes"),
     ],
 )
@@ -161,7 +162,7 @@ def test_a_running_stream_works_off_a_backlog_file_by_file(spark, no_data, tmp_p
     with ThreadPoolExecutor() as pool:
         job = JOBS["stream_feed_sessions"]
         running = pool.submit(job, spark, no_data, output, str(landing), every="10 milliseconds")
-        while not running.done() and not outputs.table("counted_quotes").holds_batch(11):
+        while not running.done() and not outputs.table("feed_sessions").holds_batch(11):
             time.sleep(0.2)
         for query in spark.streams.active:
             query.processAllAvailable()
