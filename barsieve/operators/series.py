@@ -70,7 +70,7 @@ class Series:
 BARS = Series(("symbol",), ("ts",))
 WEEKS = Series(("symbol",), ("week_end",))
 
-# For tables that are already aggregated to one row per trading day.
+# For tables that are already aggregated to one row per trading day, and so fit into one task.
 CALENDAR = Series((), ("ts",))
 
 

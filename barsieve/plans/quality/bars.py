@@ -13,6 +13,7 @@ from barsieve.sources.inputs import BAR_VALUES, Locations, read_input
 from barsieve.sources.outputs import Outputs
 from barsieve.sources.universe import listed_only
 
+# Once copies are merged, such a series has at most one row per run of the downloader.
 FETCHES_OF_A_BAR = Series(BAR_KEY, ("fetched_at",))
 
 # Jumps of the adjustment factor inside the first range are rounding, outside the second splits.

@@ -16,9 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bars are a few bytes each but costly to put through windows: keep small inputs parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # One screen generates more classes than the default cache of 100 holds, so every stream batch
-    # would compile them all again.
+    # One screen generates more classes than the default cache of 100 holds, and each start of a
+    # stream would get a class loader of its own. Either way batches would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     # The default encoding of times has no statistics, so filters could not skip any stored file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
