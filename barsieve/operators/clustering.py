@@ -14,6 +14,11 @@ POINTS_PER_PARTITION = 500_000
 MAX_ATTEMPTS = 20
 
 
+def k_means(k: int, **options) -> KMeans:
+    """Spark's block solver fails if the start has fewer than `k` distinct centres; avoid it."""
+    return KMeans(k=k, solver="row", **options)
+
+
 def with_clusters(rows: DataFrame, features: Sequence[str], k: int, unique: str) -> DataFrame:
     """Add `cluster_id` and the `distance` to the cluster's mean, in standard deviations.
 
@@ -62,12 +67,11 @@ def _with_labels(points: DataFrame, unique: str, k: int, n_parts: int) -> DataFr
         return points.withColumn("_label", F.array_position(known, F.col("_point")))
 
     vector = array_to_vector("_point")
-    k_means = KMeans(
-        k=k, featuresCol="_vector", predictionCol="_label", weightCol="_weight", maxIter=300
-    )
+    columns = {"featuresCol": "_vector", "predictionCol": "_label", "weightCol": "_weight"}
     for seed in range(MAX_ATTEMPTS):
-        k_means.setSeed(seed).setInitMode("random" if seed else "k-means||")
-        model = k_means.fit(distinct.withColumn("_vector", vector))
+        start = "random" if seed else "k-means||"
+        estimator = k_means(k, initMode=start, seed=seed, maxIter=300, **columns)
+        model = estimator.fit(distinct.withColumn("_vector", vector))
         if all(model.summary.clusterSizes):
             return model.transform(points.withColumn("_vector", vector))
     raise RuntimeError(f"k-means left a cluster empty in each of {MAX_ATTEMPTS} attempts")

@@ -11,11 +11,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsieve.operators.clustering import k_means
 from barsieve.operators.joins import lookup_join
 from barsieve.operators.vectors import ReturnVectors, as_lists, as_matrix
 from barsieve.sources.scratch import pin, spill
@@ -47,18 +47,7 @@ def _index(
     corpus: DataFrame, vectors: ReturnVectors, n_cells: int, n: int, recall: float
 ) -> tuple[DataFrame, DataFrame]:
     """Give each vector the `cells` to probe, its own first, and cut crowded cells into tiles."""
-    share = min(1.0, n_cells * TRAINING_VECTORS_PER_CELL / corpus.count())
-    training = corpus.sample(share, seed=0).select(array_to_vector("vector").alias("features"))
-    model = KMeans(k=n_cells, initMode="random", maxIter=8, seed=0).fit(training)
-    centres = np.array(model.clusterCenters())
-    lengths = np.linalg.norm(centres, axis=1, keepdims=True)
-    centres = corpus.sparkSession.sparkContext.broadcast(centres / np.maximum(lengths, 1e-12))
-
-    # A cell without members is dropped, so that `n` probes always find `n` vectors.
-    homes = corpus.select(_nearest_cells(centres, 1)[0].alias("cell")).distinct()
-    used = sorted(row.cell for row in homes.collect())
-    centres = corpus.sparkSession.sparkContext.broadcast(centres.value[used])
-
+    centres = _cell_centres(corpus.where(F.col("copy_no") == 1), n_cells)
     n_probes = max(n, _probes_needed(corpus, vectors, centres, n, recall))
     placed = pin(corpus.withColumn("cells", _nearest_cells(centres, n_probes)))
     n_members, n_visitors = F.count_if(F.col("probe") == 0), F.count("*")
@@ -73,6 +62,20 @@ def _index(
     return placed, spill(layout)
 
 
+def _cell_centres(distinct: DataFrame, n_cells: int) -> Broadcast:
+    """At most `n_cells` unit-length centres, from k-means on a sample of the vectors."""
+    share = min(1.0, n_cells * TRAINING_VECTORS_PER_CELL / distinct.count())
+    training = distinct.sample(share, seed=0).select(array_to_vector("vector").alias("features"))
+    model = k_means(n_cells, initMode="random", maxIter=8, seed=0).fit(training)
+    centres = np.array(model.clusterCenters())
+    centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+
+    # A cell without members is dropped, so that a number of probes finds as many vectors.
+    broadcast = distinct.sparkSession.sparkContext.broadcast
+    homes = distinct.select(_nearest_cells(broadcast(centres), 1)[0].alias("cell")).distinct()
+    return broadcast(centres[sorted(row.cell for row in homes.collect())])
+
+
 def _nearest_cells(centres: Broadcast, n: int) -> Column:
     @F.arrow_udf("array<long>")
     def nearest(vector: pa.Array) -> pa.Array:

@@ -18,8 +18,8 @@ from barsieve.plans.models.sql import RETURN_ENTRIES
 from barsieve.plans.models.success import FEATURES, signal_success_model
 from barsieve.plans.sql import JUDGED_STOCKS, STOCK_PRICES, stock_snapshot
 from barsieve.sources.outputs import Outputs
-from tests.build import bars, day, frame, price_frame, write_inputs
-from tests.compare import column_of, in_utc, run_sql
+from tests.build import bars, day, frame, price_frame, random_prices, write_inputs
+from tests.compare import column_of, in_utc, rows_of, run_sql
 
 
 @pytest.fixture(params=["small_data", "messy_data"])
@@ -74,6 +74,18 @@ def test_peers_are_exact_within_one_cell(spark, data):
     assert share_of_true_peers(similar_symbols(spark, data), return_matrix(data)) == 1
 
 
+def test_peers_with_more_cells_than_distinct_vectors(spark, messy_data, configure):
+    configure(TILE_ROWS_SETTING, 1)
+    peers = similar_symbols(spark, messy_data)
+    assert share_of_true_peers(peers, return_matrix(messy_data)) >= 0.93
+
+
+def test_few_symbols_get_each_other_as_peers(spark):
+    prices = {symbol: random_prices(100, 0, seed) for seed, symbol in enumerate("AB")}
+    peers = nearest_peers(return_vectors(price_frame(spark, prices)))
+    assert rows_of(peers.drop("similarity")) == [("A", 1, "B"), ("B", 1, "A")]
+
+
 def test_peers_through_the_index_on_planted_sectors(configure, planted_vectors, planted_returns):
     configure(TILE_ROWS_SETTING, 16)
     assert share_of_true_peers(nearest_peers(planted_vectors), planted_returns) >= 0.93
@@ -153,6 +165,12 @@ def test_few_distinct_points_get_a_cluster_each(spark, values, expected):
     assert column_of(clustered, "distance", "n") == pytest.approx([0] * len(values))
 
 
+def test_no_cluster_stays_empty_when_points_crowd_together(spark):
+    values = [0.0] * 500 + [1e-9, 1e-6, 1e-3, 1.0, 1e3]
+    rows = frame(spark, list(enumerate(values)), "n bigint, x double")
+    assert set(column_of(with_clusters(rows, ["x"], 5, "n"), "cluster_id", "n")) == {0, 1, 2, 3, 4}
+
+
 def test_success_model_is_as_good_as_an_exact_regression(spark, data, tmp_path):
     cases = f"""
         SELECT *, lead(price, 20) OVER w > price AS went_up,
