@@ -29,7 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.partition("\n")[0], description=text)
         command.set_defaults(job=job)
         _add_job_options(command, job)
-        _add_common_options(command.add_argument_group("options of every job"))
+        _add_common_options(command)
     return parser
 
 
@@ -63,7 +63,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         )
 
 
-def _add_common_options(group) -> None:
+def _add_common_options(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("options of every job")
     group.add_argument("--data", metavar="FOLDER", help="holds <input>.parquet for each input")
     group.add_argument(
         "--input",

@@ -1,9 +1,11 @@
-"""Aggregates that pick one row of a group.
+"""Aggregates that pick rows or values out of a group.
 
 They combine on the map side, so a hot group costs each task one shuffled row, where a
 `row_number` window would send the whole group to a single task.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +28,11 @@ def first_known(column: str, order: str = "ts") -> Column:
 def last_known(column: str, order: str = "ts") -> Column:
     """The latest value of a column that is not null."""
     return F.max_by(column, F.when(F.col(column).isNotNull(), F.col(order)))
+
+
+def estimated_quantiles(
+    value: Column | str, shares: Mapping[str, float], rank_error: float
+) -> list[Column]:
+    """One of the group's values for each named share, all read off a single mergeable sketch."""
+    sketch = F.percentile_approx(value, list(shares.values()), round(1 / rank_error))
+    return [sketch[index].alias(name) for index, name in enumerate(shares)]

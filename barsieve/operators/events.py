@@ -10,6 +10,9 @@ from barsieve.functions.periods import MICROS, seconds_later
 from barsieve.operators.screening import hit_rows
 from barsieve.operators.series import BARS, Series
 
+# A signal is judged by the price about a month of trading later.
+OUTCOME_BARS = 20
+
 RULE_HITS = BARS.within("rule_name")
 
 

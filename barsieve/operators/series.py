@@ -94,6 +94,18 @@ def count_days(bars: DataFrame) -> int:
     return bars.select("ts").distinct().count()
 
 
+def price_series(
+    bars: DataFrame, column: str = "adj_close", dated_by: DataFrame | None = None
+) -> DataFrame:
+    """The one price per bar that indicators are computed on.
+
+    `dated_by` is any cheap table with all the bars' `ts`. Its days are counted here and now: no
+    symbol can have more bars than that, and indicators are cheaper on series known to be short.
+    """
+    prices = bars.select("symbol", "ts", F.col(column).alias("price"))
+    return prices if dated_by is None else with_length_bound(prices, count_days(dated_by))
+
+
 def with_continued_bound(
     bars: DataFrame, states: DataFrame, length: str, dated_by: DataFrame | None = None
 ) -> DataFrame:

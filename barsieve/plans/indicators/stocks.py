@@ -16,18 +16,12 @@ from barsieve.operators.screening import (
     indicator_panel,
     judge_latest,
 )
-from barsieve.operators.series import BARS, last_rows
+from barsieve.operators.series import BARS, last_rows, price_series
 from barsieve.operators.smoothing import with_adjusted_mean, with_rsi, with_smoothed
 from barsieve.operators.weekly import resample_weekly, weekly_prices, with_stochastic_rsi
 from barsieve.plans.prices import listed_stock_prices, stock_deliveries, stock_prices
 from barsieve.profiles import EQUITY, EQUITY_START
-from barsieve.sources.equity_bars import (
-    BAR_KEY,
-    bar_changes,
-    current_bars,
-    date_range,
-    price_series,
-)
+from barsieve.sources.equity_bars import BAR_KEY, bar_changes, current_bars, date_range
 from barsieve.sources.equity_csv import checked_lines, good_bars
 from barsieve.sources.inputs import Locations, read_input
 from barsieve.sources.outputs import Outputs

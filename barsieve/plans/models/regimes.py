@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.numbers import clamp
 from barsieve.operators.clustering import with_clusters
-from barsieve.operators.events import forward_return
+from barsieve.operators.events import OUTCOME_BARS, forward_return
 from barsieve.operators.rolling import with_price_change
 from barsieve.operators.screening import judge_daily
 from barsieve.operators.series import CALENDAR
@@ -16,7 +16,6 @@ from barsieve.sources.outputs import Outputs
 
 FEATURES = ("volatility", "trend", "above_share")
 PHASE_DAYS = 20
-OUTCOME_BARS = 20
 
 # Daily and 20-bar returns are limited to these sizes, so that misprints do not steer the means.
 MAX_DAILY_RETURN = 0.2

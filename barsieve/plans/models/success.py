@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.numbers import clamp, holds
 from barsieve.functions.periods import midnight
+from barsieve.operators.events import OUTCOME_BARS
 from barsieve.operators.screening import judge_daily
 from barsieve.operators.series import BARS
 from barsieve.plans.prices import stock_prices
@@ -21,7 +22,6 @@ from barsieve.sources.outputs import Outputs
 from barsieve.sources.scratch import pin
 
 FEATURES = ("rsi", *EQUITY.daily_rules)
-OUTCOME_BARS = 20
 DEFAULT_TRAINING_END = date(2019, 1, 1)
 
 # Keeps the log loss finite where the model is certain and wrong.
@@ -78,7 +78,8 @@ def fit_success_model(training: DataFrame) -> PipelineModel:
             *EQUITY.daily_rules,
         ).agg(F.count("*").alias("weight"))
     )
-    if cells.select(F.min("label") < F.max("label")).first()[0] is not True:
+    (has_both_outcomes,) = cells.select(F.min("label") < F.max("label")).first()
+    if not has_both_outcomes:
         blank = {name: F.lit(0.0) for name in FEATURES}
         coin_toss = training.sparkSession.range(2).select(F.col("id").cast("double").alias("label"))
         cells = coin_toss.withColumns({**blank, "weight": F.lit(1)})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barsieve.operators.joins import lookup_join
 from barsieve.operators.screening import judge_daily
-from barsieve.operators.series import length_bound, newest_rows, with_length_bound
+from barsieve.operators.series import length_bound, newest_rows, price_series, with_length_bound
 from barsieve.profiles import (
     COIN_HISTORY_BARS,
     CRYPTO,
@@ -17,7 +17,7 @@ from barsieve.profiles import (
     HOME_CURRENCY,
 )
 from barsieve.sources.crypto_json import current_history, history_records, select_market
-from barsieve.sources.equity_bars import current_bars, date_range, known_on, price_series
+from barsieve.sources.equity_bars import current_bars, date_range, known_on
 from barsieve.sources.inputs import Locations, read_input
 from barsieve.sources.spot_quotes import usable_quotes
 from barsieve.sources.universe import coin_symbols, listed_only, watchlist_symbols

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.numbers import price_ratio
 from barsieve.functions.periods import utc_date
-from barsieve.operators.series import BARS, CALENDAR, Series
-from barsieve.plans.prices import stock_deliveries, stock_universe
+from barsieve.operators.coverage import freshness, session_gaps
+from barsieve.operators.series import BARS, Series, price_series
+from barsieve.plans.prices import stock_universe
 from barsieve.profiles import EQUITY_START
 from barsieve.sources.equity_bars import BAR_KEY, bar_flaws, current_bars, date_range, finite_values
 from barsieve.sources.inputs import BAR_VALUES, Locations, read_input
 from barsieve.sources.outputs import Outputs
+from barsieve.sources.scratch import pin
 from barsieve.sources.universe import listed_only
 
 # Once copies are merged, such a series has at most one row per run of the downloader.
@@ -63,34 +65,11 @@ def bar_revision_history(
 
 
 def missing_session_gaps(spark: SparkSession, data: Locations) -> DataFrame:
-    """Find the runs of trading days that are missing between a stock's first and last bar.
+    """Find the runs of days on which most stocks traded but this one has no bar.
 
-    No exchange calendar is needed: a day is a session if at least half of the stocks that were
-    trading around it have a bar on it.
+    Windows count bars, so every such gap stretches them over more time than intended.
     """
-    bars = read_input(spark, data, "equity_bars").select(*BAR_KEY).distinct()
-    steps = bars.withColumns({"previous_ts": BARS.lag("ts"), "is_last": BARS.is_last()})
-    days = _session_calendar(steps)
-    after = days.select(
-        F.col("ts").alias("previous_ts"), "sessions_so_far", F.col("next").alias("first_missing")
-    )
-    before = days.select("ts", "sessions_before", F.col("previous").alias("last_missing"))
-    # A stray bar outside the sessions cuts a gap in two. No session is attended between the parts.
-    attended = F.col("sessions_before") - F.sum("n_sessions").over(BARS.so_far)
-    return (
-        steps.join(after, "previous_ts")
-        .where(F.col("first_missing") < F.col("ts"))
-        .join(before, "ts")
-        .withColumn("n_sessions", F.col("sessions_before") - F.col("sessions_so_far"))
-        .withColumn("attended", attended)
-        .groupBy("symbol", "attended")
-        .agg(
-            F.min("first_missing").alias("first_missing"),
-            F.max("last_missing").alias("last_missing"),
-            F.sum("n_sessions").alias("n_sessions"),
-        )
-        .drop("attended")
-    )
+    return session_gaps(read_input(spark, data, "equity_bars").select(*BAR_KEY).distinct())
 
 
 def adjustment_events(spark: SparkSession, data: Locations) -> DataFrame:
@@ -113,25 +92,12 @@ def adjustment_events(spark: SparkSession, data: Locations) -> DataFrame:
 
 def watchlist_coverage(spark: SparkSession, data: Locations, stale_days: int = 7) -> DataFrame:
     """Match the watch list with the bars, to find stocks that are stale, unpriced or unlisted."""
-    newest_day = read_input(spark, data, "equity_bars").select(utc_date(F.max("ts"))).scalar()
-    last_priced = F.max(F.when(F.isnotnull("adj_close"), F.col("ts"))).alias("last_priced_ts")
-    traded = current_bars(stock_deliveries(spark, data)).groupBy("symbol").agg(last_priced)
-    status = (
-        F.when(F.isnull("pos"), "unlisted")
-        .when(F.isnull("last_priced_ts"), "no_price")
-        .when(F.col("days_behind") > stale_days, "stale")
-        .otherwise("current")
-    )
-    return (
-        stock_universe(spark, data)
-        .select("symbol", "pos")
-        .join(traded, "symbol", "full")
-        .withColumn("days_behind", F.datediff(newest_day, utc_date("last_priced_ts")))
-        .withColumn("status", status)
-    )
+    deliveries = read_input(spark, data, "equity_bars")
+    prices = price_series(current_bars(date_range(deliveries, EQUITY_START)))
+    return freshness(stock_universe(spark, data), prices, deliveries, stale_days)
 
 
-def equity_refetch_plan(spark: SparkSession, data: Locations) -> DataFrame:
+def equity_refetch_plan(spark: SparkSession, data: Locations, stale_days: int = 7) -> DataFrame:
     """Tell the downloader which listed stocks to fetch again, from which day on, and why.
 
     The `reasons` are 'no_price' and 'stale' as in `watchlist_coverage`, 'gap' for missing sessions
@@ -142,37 +108,19 @@ def equity_refetch_plan(spark: SparkSession, data: Locations) -> DataFrame:
         fetch_from = F.greatest(utc_date(since), F.lit(EQUITY_START))
         return rows.select("symbol", reason.alias("reason"), fetch_from.alias("fetch_from"))
 
-    behind = watchlist_coverage(spark, data).where(F.col("status").isin("no_price", "stale"))
-    gaps = date_range(missing_session_gaps(spark, data), EQUITY_START, column="last_missing")
-    unpriced = current_bars(stock_deliveries(spark, data)).where(F.isnull("adj_close"))
+    universe = stock_universe(spark, data)
+    prices = pin(price_series(current_bars(read_input(spark, data, "equity_bars"))))
+    screened = date_range(prices, EQUITY_START)
+    behind = freshness(universe, screened, prices, stale_days).where(F.col("status") != "current")
+    gaps = date_range(session_gaps(prices), EQUITY_START, column="last_missing")
     plan = (
         needs(behind, F.col("status"), "last_priced_ts")
         .union(needs(gaps, F.lit("gap"), "first_missing"))
-        .union(needs(unpriced, F.lit("unpriced_bar"), "ts"))
+        .union(needs(screened.where(F.isnull("price")), F.lit("unpriced_bar"), "ts"))
         .groupBy("symbol")
         .agg(
             F.min("fetch_from").alias("fetch_from"),
             F.array_join(F.sort_array(F.collect_set("reason")), " ").alias("reasons"),
         )
     )
-    return listed_only(plan, stock_universe(spark, data))
-
-
-def _session_calendar(steps: DataFrame) -> DataFrame:
-    """Every day with a bar, with the sessions next to it and the count of those up to it."""
-    days = steps.groupBy("ts").agg(
-        F.count("*").alias("n_bars"),
-        F.count_if(F.isnull("previous_ts")).alias("n_starting"),
-        F.count_if("is_last").alias("n_ending"),
-    )
-    n_trading = F.sum("n_starting").over(CALENDAR.so_far) - F.coalesce(
-        F.sum("n_ending").over(CALENDAR.before), F.lit(0)
-    )
-    marked = days.withColumn("session", F.when(F.col("n_bars") * 2 >= n_trading, F.col("ts")))
-    return marked.select(
-        "ts",
-        F.count("session").over(CALENDAR.so_far).alias("sessions_so_far"),
-        F.count("session").over(CALENDAR.before).alias("sessions_before"),
-        F.max("session").over(CALENDAR.before).alias("previous"),
-        F.min("session").over(CALENDAR.after).alias("next"),
-    )
+    return listed_only(plan, universe)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.numbers import price_ratio
 from barsieve.functions.periods import DAY, MICROS, period_start, utc_date
+from barsieve.functions.picks import estimated_quantiles
 from barsieve.operators.ticks import price_spikes
 from barsieve.plans.prices import spot_quotes
 from barsieve.sources.crypto_json import history_bars
@@ -14,8 +15,6 @@ from barsieve.sources.spot_quotes import MARKET, PAIR, last_quotes, once_each
 MATCHING_RATIO = (0.99, 1.01)
 
 DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# The sketch's rank error is one over its accuracy.
-DELAY_ACCURACY = 2000
 
 
 def quote_close_reconciliation(spark: SparkSession, data: Locations) -> DataFrame:
@@ -49,9 +48,8 @@ def quote_delay_quantiles(spark: SparkSession, data: Locations) -> DataFrame:
     """Estimate, per exchange and day, how many seconds quotes take to arrive."""
     quotes = once_each(spot_quotes(spark, data), "exchange", "ts", "received_at")
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / MICROS
-    sketch = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), DELAY_ACCURACY)
     return quotes.groupBy("exchange", utc_date("ts").alias("quote_date")).agg(
         F.count("*").alias("n_quotes"),
         F.max(delay).alias("max_delay"),
-        *(sketch[index].alias(name) for index, name in enumerate(DELAY_QUANTILES)),
+        *estimated_quantiles(delay, DELAY_QUANTILES, rank_error=0.0005),
     )

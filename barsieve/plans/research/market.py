@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.numbers import price_ratio
 from barsieve.functions.periods import utc_month, week_end
+from barsieve.functions.picks import estimated_quantiles
 from barsieve.operators.events import rule_hits
 from barsieve.operators.ranking import with_rank_counts
 from barsieve.operators.rolling import with_price_change
@@ -32,8 +33,6 @@ from barsieve.sources.outputs import Outputs
 from barsieve.sources.universe import watchlist_sectors
 
 RSI_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
-# The sketch's rank error is one over its accuracy.
-RSI_ACCURACY = 500
 
 # 2 ** 14 HyperLogLog buckets give a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -56,11 +55,8 @@ def market_breadth(spark: SparkSession, data: Locations) -> DataFrame:
 def rsi_daily_quantiles(spark: SparkSession, data: Locations) -> DataFrame:
     """Estimate how the RSI is spread over all stocks each day, to put one reading in context."""
     bars = with_rsi(stock_prices(spark, data)).where(F.col("rsi").isNotNull())
-    sketch = F.percentile_approx("rsi", list(RSI_QUANTILES.values()), RSI_ACCURACY)
-    return bars.groupBy("ts").agg(
-        F.count("*").alias("n_symbols"),
-        *(sketch[index].alias(name) for index, name in enumerate(RSI_QUANTILES)),
-    )
+    quantiles = estimated_quantiles("rsi", RSI_QUANTILES, rank_error=0.002)
+    return bars.groupBy("ts").agg(F.count("*").alias("n_symbols"), *quantiles)
 
 
 def daily_top_candidates(spark: SparkSession, data: Locations, top: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barsieve.functions import rules
 from barsieve.functions.periods import utc_month
-from barsieve.operators.events import forward_return
+from barsieve.operators.events import OUTCOME_BARS, forward_return
 from barsieve.operators.ranking import summary_with_median
 from barsieve.operators.screening import PANEL_PERIODS, hit_rows, judge_history
 from barsieve.operators.series import BARS, Series
@@ -18,7 +18,6 @@ from barsieve.sources.inputs import Locations
 from barsieve.sources.scratch import pin
 
 HORIZONS = (5, 20, 60)
-OUTCOME_BARS = 20
 
 RSI_PERIODS = (7, 14, 21, 28)
 RSI_THRESHOLDS = (20, 25, 30, 35)

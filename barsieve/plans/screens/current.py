@@ -9,7 +9,7 @@ from barsieve.functions.periods import TIMEFRAME_SECONDS, period_start
 from barsieve.functions.picks import last_known
 from barsieve.operators.digest import lists_per_signal
 from barsieve.operators.screening import judge_latest, screen, signal_rows, unscreenable
-from barsieve.operators.series import Series, newest_rows
+from barsieve.operators.series import Series, newest_rows, price_series
 from barsieve.plans.ingest.stocks import loaded_bar_table, validate_downloads
 from barsieve.plans.prices import (
     coin_history,
@@ -28,7 +28,7 @@ from barsieve.profiles import (
     HOME_CURRENCY,
 )
 from barsieve.sources.crypto_json import MARKET, history_bars
-from barsieve.sources.equity_bars import bar_changes, current_bars, date_range, price_series
+from barsieve.sources.equity_bars import bar_changes, current_bars, date_range
 from barsieve.sources.inputs import Locations, read_input
 from barsieve.sources.outputs import Outputs
 from barsieve.sources.scratch import spill

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.numbers import finite
 from barsieve.functions.periods import midnight
-from barsieve.operators.series import count_days, with_length_bound
 from barsieve.sources.inputs import BAR_VALUES
 
 BAR_KEY = ("symbol", "ts")
@@ -58,18 +57,6 @@ def current_bars(deliveries: DataFrame, values: Sequence[str] = BAR_VALUES) -> D
     return finite_values(bars, values)
 
 
-def price_series(
-    bars: DataFrame, column: str = "adj_close", dated_by: DataFrame | None = None
-) -> DataFrame:
-    """The one price per bar that indicators are computed on.
-
-    `dated_by` is any cheap table with all the bars' `ts`. Its days are counted here and now: no
-    symbol can have more bars than that, and indicators are cheaper on series known to be short.
-    """
-    prices = bars.select(*BAR_KEY, F.col(column).alias("price"))
-    return prices if dated_by is None else with_length_bound(prices, count_days(dated_by))
-
-
 def bar_changes(
     stored: DataFrame, incoming: DataFrame, values: Sequence[str] = BAR_VALUES
 ) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barsieve.sources.parsing import spread_over_cores
@@ -37,6 +36,9 @@ SCHEMAS = {
     ),
 }
 
+# The inputs whose rows are whole documents still to be parsed, with their key column.
+DOCUMENT_IDS = {"equity_downloads": "download_id", "crypto_payloads": "request_id"}
+
 
 class InputError(ValueError):
     """An input has no location, or lacks a column that its schema declares."""
@@ -64,29 +66,28 @@ def read_input(spark: SparkSession, data: Locations, name: str) -> DataFrame:
     if (name, ending) == ("equity_downloads", "csv"):
         return read_download_files(spark, location)
 
-    schema = StructType.fromDDL(SCHEMAS[name])
     if ending == "csv":
-        return _read_csv(spark, location, schema)
+        return _read_csv(spark, location, name)
     file_format = "orc" if ending == "orc" else "parquet"
-    _require_columns(schema, spark.read.load(location, file_format).columns, location)
-    rows = spark.read.load(location, file_format, schema)
-    return spread_over_cores(rows, "request_id") if name == "crypto_payloads" else rows
-
-
-def _read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read CSV files that share one header. Provider titles such as `Adj Close` are understood."""
-    titles = spark.read.csv(location, header=True).columns
-    names = ["ts" if title == "Date" else title.lower().replace(" ", "_") for title in titles]
-    _require_columns(schema, names, location)
-    as_written = StructType()
-    for title, name in zip(titles, names):
-        as_written.add(title, schema[name].dataType if name in schema.names else "string")
-    reader = spark.read.options(header=True, enforceSchema=False, timeZone="UTC", escape='"')
-    return reader.csv(location, as_written).toDF(*names).select(*map(F.col, schema.names))
+    require_columns(name, spark.read.load(location, file_format).columns, location)
+    rows = spark.read.load(location, file_format, SCHEMAS[name])
+    return spread_over_cores(rows, DOCUMENT_IDS[name]) if name in DOCUMENT_IDS else rows
 
 
-def _require_columns(schema: StructType, found: list[str], location: str) -> None:
+def require_columns(name: str, found: list[str], location: str) -> None:
     """Spark fills a declared column that the files lack with nulls, which would pass for data."""
-    missing = [name for name in schema.names if name not in found]
+    missing = [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in found]
     if missing:
         raise InputError(f"{location} lacks the required columns: {', '.join(missing)}")
+
+
+def _read_csv(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read CSV files that share one header. Provider titles such as `Adj Close` are understood."""
+    titles = spark.read.csv(location, header=True).columns
+    columns = ["ts" if title == "Date" else title.lower().replace(" ", "_") for title in titles]
+    require_columns(name, columns, location)
+    declared, as_written = StructType.fromDDL(SCHEMAS[name]), StructType()
+    for title, column in zip(titles, columns):
+        as_written.add(title, declared[column].dataType if column in declared.names else "string")
+    reader = spark.read.options(header=True, enforceSchema=False, timeZone="UTC", escape='"')
+    return reader.csv(location, as_written).toDF(*columns).select(*declared.names)

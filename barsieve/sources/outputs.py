@@ -40,7 +40,6 @@ UPDATED_TABLES = {
         f"{_MARKET}, first_ts timestamp, last_ts timestamp, n_quotes bigint",
         ("symbol", "quote", "exchange", "first_ts"),
     ),
-    "band_positions": ("symbol string, ts timestamp, seq bigint, inside boolean", ("symbol",)),
     "band_alerts": ("seq bigint, symbol string, ts timestamp, price double, ema_200 double", ()),
     "late_quotes": (SCHEMAS["spot_quotes"], ()),
     "quotes_in_bars": (SCHEMAS["spot_quotes"], ()),
@@ -75,6 +74,10 @@ class Outputs:
         schema, key = UPDATED_TABLES.get(name, (None, ()))
         return StoredTable(self.spark, self.path(name), schema, key)
 
+    def stream_state(self, job: str, schema: str) -> StoredTable:
+        """The row per symbol that a stream keeps for itself, next to its checkpoint."""
+        return StoredTable(self.spark, self.path(f"streams/{job}/state"), schema, ("symbol",))
+
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store `rows` as the whole content of a table, and return the table as read back."""
         table = StoredTable(self.spark, self.path(name), rows.schema)

@@ -57,6 +57,8 @@ class StoredTable:
         upserts = [write for write in live if write.kind == "upsert"]
         if not upserts:
             return rows
+        if not self.key:
+            raise ValueError(f"{self.path} holds upserts, which cannot be read without their key")
         marked = StructType(list(rows.schema)).add("_write", "long").add("_gone", "boolean")
         changes = self._scan(upserts, marked)
         untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampType
 
-from barsieve.sources.inputs import SCHEMAS, InputError, Locations, read_input
+from barsieve.sources.files import matching_paths
+from barsieve.sources.inputs import SCHEMAS, InputError, Locations, read_input, require_columns
 from barsieve.sources.outputs import Outputs
 
 REPLAY_SLICES = 3
@@ -48,11 +49,13 @@ class Feed:
             writer.start(checkpointLocation=checkpoint).awaitTermination()
 
         if landing:
+            if matching_paths(spark, f"{landing}/*.parquet"):
+                require_columns(self.input_name, spark.read.parquet(landing).columns, landing)
             if max_files := spark.conf.get(BATCH_FILES_SETTING, None):
                 reader.option("maxFilesPerTrigger", max_files)
             # Spark ties a checkpoint to a plain folder but not to a glob. Naming the folder as a
             # glob of one lets the stream go on from the checkpoint of a replay.
-            parent, slash, name = str(landing).rstrip("/").rpartition("/")
+            parent, slash, name = landing.rstrip("/").rpartition("/")
             consume(f"{parent}{slash}{{{name}}}")
         elif every:
             raise InputError("a stream that keeps running needs a landing folder")

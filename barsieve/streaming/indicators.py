@@ -12,7 +12,6 @@ from barsieve.sources.equity_bars import date_range
 from barsieve.sources.inputs import Locations
 from barsieve.sources.outputs import Outputs
 from barsieve.sources.scratch import pin
-from barsieve.sources.tables import StoredTable
 from barsieve.streaming.feed import Feed, per_batch
 
 DELIVERY_KEY = ["symbol", "ts", "fetched_at"]
@@ -34,7 +33,8 @@ def stream_daily_indicators(
     """
     outputs = Outputs(spark, output)
     record = outputs.table("indicator_log")
-    state = StoredTable(spark, outputs.path("indicator_state"), STATE_SCHEMA, ("symbol",))
+    feed = Feed("daily_indicators", "equity_bars", "fetched_at")
+    state = outputs.stream_state(feed.job, STATE_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         price = finite(F.col("adj_close")).alias("price")
@@ -46,7 +46,6 @@ def stream_daily_indicators(
         ends = timely.where(F.isnotnull("carry")).withColumnRenamed("ts", "last_ts")
         state.upsert(ends, batch_id=batch_id)
 
-    feed = Feed("daily_indicators", "equity_bars", "fetched_at")
     feed.run(per_batch(update), data, outputs, landing, every)
     return record.read()
 

@@ -25,6 +25,7 @@ from barsieve.sources.tables import StoredTable
 from barsieve.streaming.feed import BatchUpdate, Feed, Pipeline, per_batch
 
 IN_ARRIVAL_ORDER = Series(("symbol",), ("seq",))
+BAND_POSITION = "symbol string, ts timestamp, seq bigint, inside boolean"
 
 
 def stream_latest_quote(
@@ -91,8 +92,8 @@ def stream_band_alerts(
     The averages are those of the coin history when the job starts. A quote older than one that
     arrived before it is ignored. Files must land in order of `seq`.
     """
-    outputs = Outputs(spark, output)
-    alerts, state = outputs.table("band_alerts"), outputs.table("band_positions")
+    outputs, feed = Outputs(spark, output), Feed("band_alerts", "spot_quotes", "seq")
+    alerts, state = outputs.table("band_alerts"), outputs.stream_state(feed.job, BAND_POSITION)
     last_days = last_rows(with_smoothed(coin_prices(spark, data), [SLOW_EMA]))
     averages = spill(last_days.select("symbol", "ema_200"))
     position = ["ts", "seq", "inside"]
@@ -116,7 +117,7 @@ def stream_band_alerts(
         latest = quotes.groupBy("symbol").agg(F.max(F.greatest("position", "known")).alias("last"))
         state.upsert(latest.select("symbol", "last.*"), batch_id=batch_id)
 
-    Feed("band_alerts", "spot_quotes", "seq").run(per_batch(update), data, outputs, landing, every)
+    feed.run(per_batch(update), data, outputs, landing, every)
     return alerts.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barsieve.operators.incremental import STATE_SCHEMA, advance_states, judge_states
 from barsieve.operators.screening import screen, signal_rows
-from barsieve.operators.series import newest_rows, with_length_bound
+from barsieve.operators.series import newest_rows, price_series, with_length_bound
 from barsieve.plans.prices import coin_universe, stock_universe
 from barsieve.profiles import COIN_HISTORY_BARS, CRYPTO, EQUITY, EQUITY_START
 from barsieve.sources.crypto_json import (
@@ -17,12 +17,11 @@ from barsieve.sources.crypto_json import (
     refused_payloads,
     select_market,
 )
-from barsieve.sources.equity_bars import current_bars, date_range, price_series
+from barsieve.sources.equity_bars import current_bars, date_range
 from barsieve.sources.inputs import Locations
 from barsieve.sources.outputs import Outputs
 from barsieve.sources.parsing import spread_over_cores
 from barsieve.sources.scratch import pin
-from barsieve.sources.tables import StoredTable
 from barsieve.sources.universe import listed_only
 from barsieve.streaming.feed import Feed, per_batch
 
@@ -42,7 +41,8 @@ def stream_equity_screen(
     outputs, universe = Outputs(spark, output), stock_universe(spark, data)
     log, signals = outputs.table("equity_price_log"), outputs.table("equity_signals")
     corrections = outputs.table("corrected_stocks")
-    states = StoredTable(spark, outputs.path("equity_screen_state"), STATE_SCHEMA, ("symbol",))
+    feed = Feed("equity_screen", "equity_bars", "fetched_at")
+    states = outputs.stream_state(feed.job, STATE_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         deliveries = date_range(batch, EQUITY_START)
@@ -59,7 +59,6 @@ def stream_equity_screen(
         latest = listed_only(judge_states(advanced, EQUITY), universe)
         signals.upsert(signal_rows(latest, EQUITY), advanced, batch_id)
 
-    feed = Feed("equity_screen", "equity_bars", "fetched_at")
     feed.run(per_batch(update), data, outputs, landing, every)
     return signals.read()
 

@@ -10,7 +10,7 @@ from barsieve.operators.joins import lookup_join
 from barsieve.sources.outputs import Outputs
 
 # These end in a window over one row per trading day.
-JOBS_WITH_A_SMALL_GLOBAL_WINDOW = {"market_breadth", "missing_session_gaps"}
+JOBS_WITH_A_SMALL_GLOBAL_WINDOW = {"market_breadth", "missing_session_gaps", "equity_refetch_plan"}
 
 ANALYSIS_JOBS = sorted(
     name for name, job in JOBS.items() if not re.search("models|streaming", job.__module__)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barsieve.catalog import JOBS
+from barsieve.sources.inputs import InputError
 from barsieve.sources.outputs import Outputs
 from barsieve.streaming.feed import BATCH_FILES_SETTING
 from tests.build import bar, bars, day, history_json, payload, quote, write_input, write_inputs
@@ -169,3 +170,9 @@ def test_a_running_stream_works_off_a_backlog_file_by_file(spark, no_data, tmp_p
             query.stop()
     assert rows_of(running.result()) == [("AAA", "USD", "", minute(0), minute(11), 12)]
     assert outputs.table("feed_sessions").superseded_folders()
+
+
+def test_landed_files_of_another_kind_are_refused(spark, no_data, tmp_path):
+    write_input(tmp_path / "wrong.parquet", "coin_list", [(1, "A")])
+    with pytest.raises(InputError, match="lacks the required columns: seq"):
+        JOBS["stream_latest_quote"](spark, no_data, landing=str(tmp_path))
