@@ -16,14 +16,14 @@ from barsieve.operators.screening import (
     indicator_panel,
     judge_latest,
 )
-from barsieve.operators.series import BARS, last_rows, price_series
+from barsieve.operators.series import BARS, last_rows
 from barsieve.operators.smoothing import with_adjusted_mean, with_rsi, with_smoothed
 from barsieve.operators.weekly import resample_weekly, weekly_prices, with_stochastic_rsi
-from barsieve.plans.prices import listed_stock_prices, stock_deliveries, stock_prices
-from barsieve.profiles import EQUITY, EQUITY_START
-from barsieve.sources.equity_bars import BAR_KEY, bar_changes, current_bars, date_range
-from barsieve.sources.equity_csv import checked_lines, good_bars
-from barsieve.sources.inputs import Locations, read_input
+from barsieve.plans.ingest.stocks import loaded_bar_table, merge_downloads
+from barsieve.plans.prices import listed_stock_prices, stock_deliveries, stock_prices, stored_prices
+from barsieve.profiles import EQUITY
+from barsieve.sources.equity_bars import BAR_KEY, current_bars
+from barsieve.sources.inputs import Locations
 from barsieve.sources.outputs import Outputs
 from barsieve.sources.scratch import spill
 
@@ -104,24 +104,25 @@ def next_bar_trigger_prices(spark: SparkSession, data: Locations) -> DataFrame:
 def indicator_table_refresh(
     spark: SparkSession, data: Locations, output: str | None = None
 ) -> DataFrame:
-    """Renew the stored indicators that the downloads affect, and return the renewed rows.
+    """Merge the downloads into the bar table, and renew the stored indicators that they affect.
 
-    A new or repriced bar affects its symbol's rows from that bar on. Other symbols are neither
-    computed nor written again.
+    A new or repriced bar affects its symbol's rows from that bar on; those rows are returned. Other
+    symbols are neither computed nor written again.
     """
-    table = Outputs(spark, output).table("equity_indicators")
-    stored = spill(current_bars(stock_deliveries(spark, data), ["adj_close"]))
-    if not table.exists():
-        table.replace(indicator_panel(price_series(stored, dated_by=stored)))
-
-    downloaded = good_bars(checked_lines(read_input(spark, data, "equity_downloads")))
-    incoming = spill(date_range(downloaded, EQUITY_START).select(*stored.columns))
-    changes = bar_changes(stored, incoming, ["adj_close"]).where(F.col("outcome") != "unchanged")
-    touched = spill(changes.drop("outcome"))
-    affected = touched.groupBy("symbol").agg(F.min("ts").alias("renew_from"))
-    others = stored.join(affected, "symbol", "left_semi").join(touched, list(BAR_KEY), "left_anti")
-    prices = price_series(others.unionByName(touched), dated_by=stored.unionByName(touched))
-    panel = indicator_panel(prices).join(affected, "symbol")
+    outputs = Outputs(spark, output)
+    bars, indicators = loaded_bar_table(data, outputs), outputs.table("equity_indicators")
+    if not indicators.exists():
+        indicators.replace(indicator_panel(stored_prices(bars)))
+
+    key = list(BAR_KEY)
+    downloaded = merge_downloads(data, outputs).select(*key)
+    prices = stored_prices(bars)
+    # Comparing with the prices in the indicator table also finds bars that an earlier run merged.
+    used = indicators.read().join(downloaded, key, "left_semi").select(*prices.columns)
+    touched = prices.join(downloaded, key, "left_semi").subtract(used)
+    affected = spill(touched.groupBy("symbol").agg(F.min("ts").alias("renew_from")))
+
+    panel = indicator_panel(prices.join(affected, "symbol", "left_semi")).join(affected, "symbol")
     renewed = spill(panel.where(F.col("ts") >= F.col("renew_from")).drop("renew_from"))
-    table.upsert(renewed)
+    indicators.upsert(renewed)
     return renewed

@@ -27,7 +27,7 @@ def equity_bar_store(spark: SparkSession, data: Locations, output: str | None =
 def equity_csv_ingest(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
     """Store the bars in the downloaded CSV files, and quarantine the files and lines that fail."""
     outputs = Outputs(spark, output)
-    return outputs.publish("downloaded_bars", validate_downloads(data, outputs))
+    return outputs.publish("downloaded_bars", _validate_downloads(data, outputs))
 
 
 def equity_csv_quarantine(
@@ -35,7 +35,7 @@ def equity_csv_quarantine(
 ) -> DataFrame:
     """List the downloaded files and lines that cannot be used, with the reason for each."""
     outputs = Outputs(spark, output)
-    validate_downloads(data, outputs)
+    _validate_downloads(data, outputs)
     return outputs.table("download_quarantine").read()
 
 
@@ -45,10 +45,9 @@ def equity_bar_upsert(spark: SparkSession, data: Locations, output: str | None =
     `outcome` tells what the merge that last wrote a bar did to it. Merging the same files again
     finds nothing to write.
     """
-    table = loaded_bar_table(data, Outputs(spark, output))
-    incoming = spill(good_bars(checked_lines(read_input(spark, data, "equity_downloads"))))
-    table.upsert(bar_changes(table.read(), incoming))
-    return table.read()
+    outputs = Outputs(spark, output)
+    merge_downloads(data, outputs)
+    return outputs.table("equity_bars").read()
 
 
 def loaded_bar_table(data: Locations, outputs: Outputs) -> StoredTable:
@@ -59,7 +58,15 @@ def loaded_bar_table(data: Locations, outputs: Outputs) -> StoredTable:
     return table
 
 
-def validate_downloads(data: Locations, outputs: Outputs) -> DataFrame:
+def merge_downloads(data: Locations, outputs: Outputs) -> DataFrame:
+    """Validate the downloads, upsert them into the bar table, and return all their good bars."""
+    table = loaded_bar_table(data, outputs)
+    incoming = spill(_validate_downloads(data, outputs))
+    table.upsert(bar_changes(table.read(), incoming))
+    return incoming
+
+
+def _validate_downloads(data: Locations, outputs: Outputs) -> DataFrame:
     """Add what is refused in the downloads to the quarantine, and return their good bars."""
     lines = checked_lines(read_input(outputs.spark, data, "equity_downloads"))
     outputs.table("download_quarantine").upsert(refused_lines(lines))

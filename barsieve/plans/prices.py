@@ -20,6 +20,7 @@ from barsieve.sources.crypto_json import current_history, history_records, selec
 from barsieve.sources.equity_bars import current_bars, date_range, known_on
 from barsieve.sources.inputs import Locations, read_input
 from barsieve.sources.spot_quotes import usable_quotes
+from barsieve.sources.tables import StoredTable
 from barsieve.sources.universe import coin_symbols, listed_only, watchlist_symbols
 
 
@@ -42,6 +43,11 @@ def stock_prices(
     return price_series(current_bars(deliveries, ["adj_close"]), dated_by=deliveries)
 
 
+def stored_prices(bar_table: StoredTable, start: date = EQUITY_START) -> DataFrame:
+    """Like `stock_prices`, from the table that already has one version of each bar."""
+    return price_series(date_range(bar_table.read(), start), dated_by=bar_table.read_unmerged())
+
+
 def listed_stock_prices(
     spark: SparkSession, data: Locations, start: date = EQUITY_START, run_date: date | None = None
 ) -> DataFrame:

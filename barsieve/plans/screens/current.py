@@ -9,8 +9,8 @@ from barsieve.functions.periods import TIMEFRAME_SECONDS, period_start
 from barsieve.functions.picks import last_known
 from barsieve.operators.digest import lists_per_signal
 from barsieve.operators.screening import judge_latest, screen, signal_rows, unscreenable
-from barsieve.operators.series import Series, newest_rows, price_series
-from barsieve.plans.ingest.stocks import loaded_bar_table, validate_downloads
+from barsieve.operators.series import Series, newest_rows
+from barsieve.plans.ingest.stocks import loaded_bar_table, merge_downloads
 from barsieve.plans.prices import (
     coin_history,
     coin_prices,
@@ -18,6 +18,7 @@ from barsieve.plans.prices import (
     listed_stock_prices,
     stock_deliveries,
     stock_universe,
+    stored_prices,
 )
 from barsieve.profiles import (
     COIN_HISTORY_BARS,
@@ -28,10 +29,9 @@ from barsieve.profiles import (
     HOME_CURRENCY,
 )
 from barsieve.sources.crypto_json import MARKET, history_bars
-from barsieve.sources.equity_bars import bar_changes, current_bars, date_range
+from barsieve.sources.equity_bars import current_bars
 from barsieve.sources.inputs import Locations, read_input
 from barsieve.sources.outputs import Outputs
-from barsieve.sources.scratch import spill
 from barsieve.sources.universe import listed_only
 
 DEFAULT_PAST_RUN = date(2019, 1, 20)
@@ -99,17 +99,14 @@ def equity_refresh_run(
     bars, signals = loaded_bar_table(data, outputs), outputs.table("equity_signals")
 
     def screen_stored(symbols: DataFrame) -> DataFrame:
-        prices = price_series(date_range(bars.read(), start), dated_by=bars.read_unmerged())
-        return screen(listed_only(prices, symbols), EQUITY)
+        return screen(listed_only(stored_prices(bars, start), symbols), EQUITY)
 
     if not signals.exists():
         signals.replace(screen_stored(universe))
     before = signals.read()
 
-    incoming = spill(validate_downloads(data, outputs))
-    bars.upsert(bar_changes(bars.read(), incoming))
     # Every downloaded symbol counts, changed or not: an earlier, stopped run may have merged it.
-    downloaded = incoming.select("symbol").distinct()
+    downloaded = merge_downloads(data, outputs).select("symbol").distinct()
     signals.upsert(screen_stored(universe.join(downloaded, "symbol")), clear=downloaded)
     return _signal_changes(before, signals.read())
 

@@ -57,21 +57,19 @@ def current_bars(deliveries: DataFrame, values: Sequence[str] = BAR_VALUES) -> D
     return finite_values(bars, values)
 
 
-def bar_changes(
-    stored: DataFrame, incoming: DataFrame, values: Sequence[str] = BAR_VALUES
-) -> DataFrame:
+def bar_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming bars that are new or were fetched after the stored version.
 
-    `outcome` is 'inserted', 'updated', or 'unchanged' for a refetch with the same `values`.
+    `outcome` is 'inserted', 'updated', or 'unchanged' for a refetch with the same values.
     """
-    old = stored.select(*BAR_KEY, F.struct(*values, "fetched_at").alias("old"))
+    old = stored.select(*BAR_KEY, F.struct(*BAR_VALUES, "fetched_at").alias("old"))
     # Most stored bars are not touched. Unlike an outer join, a semi-join can drop them unshuffled.
     old = old.join(incoming.select(*BAR_KEY), list(BAR_KEY), "left_semi")
     is_new = F.isnull("old")
-    same = reduce(operator.and_, (F.col(name).eqNullSafe(F.col("old")[name]) for name in values))
+    same = reduce(operator.and_, (F.col(v).eqNullSafe(F.col("old")[v]) for v in BAR_VALUES))
     outcome = F.when(is_new, "inserted").when(same, "unchanged").otherwise("updated")
     return (
         incoming.join(old, list(BAR_KEY), "left")
         .where(is_new | (F.col("fetched_at") > F.col("old.fetched_at")))
-        .select(*BAR_KEY, *values, "fetched_at", outcome.alias("outcome"))
+        .select(*BAR_KEY, *BAR_VALUES, "fetched_at", outcome.alias("outcome"))
     )

@@ -12,8 +12,9 @@ from barsieve.plans.screens.current import equity_refresh_run
 from barsieve.plans.screens.sql import EQUITY_REFRESH_RUN_SQL
 from barsieve.plans.sql import adjusted_closes, panel
 from barsieve.sources.outputs import Outputs
-from tests.build import bars, day, history_json, payload, write_inputs
-from tests.compare import assert_matches_sql, assert_same_rows, in_utc, rows_of, run_sql
+from tests.build import CSV_HEADER, bars, day, history_json, payload, write_inputs
+from tests.by_pandas import pandas_ema
+from tests.compare import assert_matches_sql, assert_same_rows, column_of, in_utc, rows_of, run_sql
 from tests.stopping import stopped_after_writes
 
 SECTIONS = [
@@ -107,6 +108,21 @@ def test_a_refreshed_indicator_table_equals_a_new_one(spark, messy_data, tmp_pat
     assert_table_is(spark, output, "equity_indicators", anew, messy_data)
 
 
+def test_refreshes_build_on_the_downloads_before_them(spark, tmp_path):
+    def inputs(day_of_month, price):
+        body = f"{CSV_HEADER}\n2024-01-{day_of_month:02d},1,1,1,1,{price},1"
+        downloads = [(day_of_month, "A", day(day_of_month), body)]
+        stored = bars("A", [10, 11]) + bars("B", [5])
+        return write_inputs(tmp_path / str(price), equity_bars=stored, equity_downloads=downloads)
+
+    output = str(tmp_path / "out")
+    assert column_of(indicator_table_refresh(spark, inputs(3, 12), output), "price") == [12]
+    later = inputs(4, 13)
+    JOBS["equity_bar_upsert"](spark, later, output)
+    renewed = indicator_table_refresh(spark, later, output)
+    assert column_of(renewed, "ema_50") == [pytest.approx(pandas_ema([10, 11, 12, 13], 50)[-1])]
+
+
 def test_every_quote_is_stored_or_quarantined(spark, messy_data, tmp_path):
     stored = JOBS["quote_ingest"](spark, messy_data, str(tmp_path)).select("seq")
     refused = Outputs(spark, str(tmp_path)).table("quote_quarantine").read().select("seq")
