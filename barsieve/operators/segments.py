@@ -45,7 +45,8 @@ def by_length(
         return whole(rows, series)
 
     long_keys = spill(long_series.select(*keys))
-    short_result = whole(rows.join(long_keys, keys, "left_anti").select(*rows.columns), series)
+    short_rows = rows.join(long_keys, keys, "left_anti").select(*rows.columns)
+    short_result = whole(_finely_partitioned(short_rows, series), series)
     numbered = _numbered(rows.join(long_keys, keys, "left_semi"), series)
     segments = numbered.withColumn("segment", F.floor((F.col("row_no") - 1) / limit))
     return short_result.unionByName(segmented(segments, series).select(*short_result.columns))
@@ -70,7 +71,8 @@ def with_borrowed_rows(
     shared = segments.withColumn("_home", F.col("segment")).withColumn(
         "segment", F.explode(readers)
     )
-    computed = compute(shared, per_segment(series))
+    part = per_segment(series)
+    computed = compute(_finely_partitioned(shared, part), part)
     return computed.where(F.col("segment") == F.col("_home")).drop("_home")
 
 
@@ -108,12 +110,23 @@ def with_preceding(
         openers = totals.withColumns(
             {column: aggregate(column).over(across_segments(series).before), "row_no": F.lit(0)}
         )
-        opened = segments.unionByName(openers, allowMissingColumns=True)
-        return whole(opened, per_segment(series)).where(F.col("row_no") > 0)
+        opened, part = segments.unionByName(openers, allowMissingColumns=True), per_segment(series)
+        return whole(_finely_partitioned(opened, part), part).where(F.col("row_no") > 0)
 
     return by_length(rows, series, whole, segmented, sized_by)
 
 
+def _finely_partitioned(rows: DataFrame, series: Series) -> DataFrame:
+    """The shuffle that the windows need anyway, with a fixed count of several tasks per core.
+
+    Left to itself, adaptive execution gives each side of a union only half of the cores, and
+    segments that hash to the same partition then make stragglers.
+    """
+    spark = rows.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(usual, 4 * spark.sparkContext.defaultParallelism), *series.keys)
+
+
 def _numbered(rows: DataFrame, series: Series) -> DataFrame:
     """Add `row_no` and `series_rows` by a distributed sort."""
     order = [*series.keys, *series.order]
