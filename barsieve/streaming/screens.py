@@ -79,7 +79,8 @@ def stream_crypto_screen(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch = spread_over_cores(batch, "request_id")
-        outputs.table("payload_quarantine").upsert(refused_payloads(batch), batch_id=batch_id)
+        refused = refused_payloads(batch).distinct()
+        outputs.table("payload_quarantine").upsert(refused, batch_id=batch_id)
 
         answers = select_market(batch)
         kept = closes.read().join(answers.select("symbol").distinct(), "symbol", "left_semi")

@@ -1,4 +1,4 @@
-"""Streams give the same tables whatever the batches, and across stops."""
+"""Streams give the same tables whatever the batches, and across stops. All rows are made up."""
 
 import random
 import time
@@ -94,7 +94,8 @@ def test_a_broken_answer_is_quarantined_and_removes_no_signal(spark, feeder, tmp
     feed = feeder("stream_crypto_screen", "crypto_payloads", coin_list=[(1, "A")])
     signals = rows_of(feed(payload(1, "A", history_json([3] * 5))))
     assert len(signals) == 2
-    assert rows_of(feed(payload(2, "A", '{"Data":', fetched_at=day(9)))) == signals
+    broken = payload(2, "A", '{"Data":', fetched_at=day(9))
+    assert rows_of(feed(broken, broken)) == signals
     quarantine = Outputs(spark, str(tmp_path / "out")).table("payload_quarantine")
     assert rows_of(quarantine.read()) == [(2, "A", "malformed")]
 
