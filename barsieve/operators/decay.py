@@ -1,4 +1,4 @@
-"""Exponentially decaying sums, the recurrence behind the EMA and the RSI.
+"""Exponentially decaying sums in a form that can be split over tasks, for series of any length.
 
 A window function cannot read its own previous result, but it does not have to:
 
@@ -14,10 +14,10 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsieve.operators.series import Series, length_bound
+from barsieve.operators.series import Series
 
 # exp(-80) is about 2e-35: a term that has faded so far is lost in the precision of a double.
 NEGLIGIBLE_EXPONENT = 80
@@ -59,13 +59,10 @@ def running_sums(
 ) -> DataFrame:
     """Sum each term column from the start of its series.
 
-    If the series are known to be short, one window does it all. Otherwise `exp(rate * age)` might
-    overflow, so age is cut into blocks, at the price of a sort per age column. Decays whose terms
-    occur at the same ages can share that sort by naming the age of the latest as `last_term_age`.
+    `exp(rate * age)` would overflow in the end, so age is cut into fixed blocks, at the price of a
+    sort per age column. Decays whose terms occur at the same ages can share that sort by naming the
+    age of the latest as `last_term_age`.
     """
-    bound = length_bound(rows, series)
-    if all(bound <= decay.safe_span for decay in decays):
-        return _plain_sums(rows, series, decays, bound)
     sharing = defaultdict(list)
     for decay in decays:
         sharing[last_term_age or decay.age, decay.block_length].append(decay)
@@ -75,18 +72,6 @@ def running_sums(
     return rows
 
 
-def _plain_sums(rows: DataFrame, series: Series, decays: Sequence[Decay], bound: int) -> DataFrame:
-    scales, sums = {}, {}
-    too_long = F.raise_error(f"a series is longer than its stated bound of {bound} rows")
-    for number, decay in enumerate(decays):
-        from_middle, scale = F.col(decay.age) - bound / 2, f"_scale_{number}"
-        unsafe = from_middle > decay.safe_span / 2
-        scales[scale] = F.when(unsafe, too_long).otherwise(decay.fade(from_middle))
-        for name in decay.columns:
-            sums[name] = F.sum(F.col(name) / F.col(scale)).over(series.so_far) * F.col(scale)
-    return rows.withColumns(scales).withColumns(sums).drop(*scales)
-
-
 def _blocked_sums(
     blocks: DataFrame, series: Series, decays: Sequence[Decay], length: int
 ) -> DataFrame:
@@ -121,68 +106,6 @@ def continued_sums(rows: DataFrame, decays: Sequence[Decay], carried: str) -> Da
     return rows.withColumns(continued)
 
 
-def restarted_sums(
-    rows: DataFrame, series: Series, decays: Sequence[Decay], n: int, priced: Column
-) -> DataFrame:
-    """Sum terms as if each row's series began only `n` rows ago. Needs a `bar_no` column.
-
-    A term stems from the change since the previous priced row, so the first priced row of a window
-    contributes none. With the series cut into chunks of `n` rows, every window is the end of one
-    chunk and the start of the next. Both are running sums, so the work per row does not grow with
-    `n`, and nothing is subtracted, so a huge price leaves no trace once it is out of the window.
-    """
-    if any(decay.rate * n > SAFE_EXPONENT for decay in decays):
-        raise ValueError(f"these sums forget within {n} rows anyway: use running_sums")
-    chunk = series.within("_chunk")
-    chunked = rows.withColumn("_chunk", F.floor((F.col("bar_no") - 1) / n))
-    names = [name for decay in decays for name in decay.columns]
-    parts = _with_heads_and_tails(_aged_to_chunk_end(chunked, chunk, decays), chunk, names, priced)
-
-    # On a chunk's last row the window is that chunk alone.
-    straddles = F.col("bar_no") % n != 0
-    at_window_start, sums = {}, {}
-    for decay in decays:
-        age, end_age = F.col(decay.age), F.col(f"_end{decay.age}")
-        tail_fade = F.when(straddles, decay.fade(age - series.lag(end_age, n - 1)))
-        for name in decay.columns:
-            tail = f"_tail{name}"
-            at_window_start[tail] = series.lag(tail, n - 1) * tail_fade
-            head = F.when(F.isnull(tail), F.col(f"_fresh{name}")).otherwise(F.col(f"_head{name}"))
-            sums[name] = _add(head * decay.fade(age - end_age), F.col(tail))
-    return parts.withColumns(at_window_start).withColumns(sums).select(*rows.columns)
-
-
-def _aged_to_chunk_end(rows: DataFrame, chunk: Series, decays: Sequence[Decay]) -> DataFrame:
-    """Fade every term to the age at which its chunk ends, so that plain sums can add them."""
-    ends, terms = {}, {}
-    for decay in decays:
-        ends[f"_end{decay.age}"] = F.max(decay.age).over(chunk.whole)
-        fade = decay.fade(F.col(f"_end{decay.age}") - F.col(decay.age))
-        terms |= {name: F.col(name) * fade for name in decay.columns}
-    return rows.withColumns(ends).withColumns(terms)
-
-
-def _with_heads_and_tails(
-    rows: DataFrame, chunk: Series, names: Sequence[str], priced: Column
-) -> DataFrame:
-    """Add three sums of each term column within the row's chunk.
-
-    `_head` runs up to this row, and `_fresh` does too but leaves out the first priced row. `_tail`
-    covers the rows after the first priced one from here on, and is null if there is no such row.
-    """
-    follows_a_price = F.count_if(priced).over(chunk.before) > 0
-    from_here = chunk.newest_first.rowsBetween(Window.unboundedPreceding, 0)
-    heads, after_prices, tails = {}, {}, {}
-    for name in names:
-        heads[f"_head{name}"] = F.sum(name).over(chunk.so_far)
-        heads[f"_fresh{name}"] = F.sum(F.when(F.col("_follows"), F.col(name))).over(chunk.so_far)
-        tail, later_terms = f"_tail{name}", F.coalesce(F.sum(name).over(chunk.after), F.lit(0.0))
-        after_prices[tail] = F.when(priced, later_terms)
-        tails[tail] = F.last(tail, ignorenulls=True).over(from_here)
-    marked = rows.withColumn("_follows", follows_a_price)
-    return marked.withColumns(heads).withColumns(after_prices).withColumns(tails)
-
-
 def _add(first: Column, second: Column) -> Column:
     """The sum of the values that are not null, or null if both are."""
     return F.coalesce(first + second, first, second)

@@ -15,7 +15,7 @@ from barsieve.operators.screening import (
     with_rule_flags,
     with_weekly_flag,
 )
-from barsieve.operators.series import WEEKS, last_rows, with_continued_bound
+from barsieve.operators.series import WEEKS, last_rows
 from barsieve.operators.smoothing import carry_out, carry_type, with_resumed
 from barsieve.operators.weekly import STOCHASTIC_WEEKS, WEEKLY_RSI, weekly_prices, with_weekly_lines
 from barsieve.profiles import Profile
@@ -41,7 +41,6 @@ def advance_states(prices: DataFrame, states: DataFrame, profile: Profile) -> Da
     A symbol without a state starts afresh, so leaving one out and passing the whole history is
     how a correction is taken in.
     """
-    prices = with_continued_bound(prices, states, "day_carry.bar_no")
     earlier = states.select("symbol", F.struct("days", "weeks").alias("earlier"))
     days = _followed_by(F.col("earlier.days"), F.col("days"))
     recent_days = F.filter(days, lambda _, n: (n == 0) | (n >= F.size(days) - profile.bars_read))

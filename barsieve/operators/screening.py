@@ -25,10 +25,7 @@ AVERAGE_COLUMNS = tuple(f"{kind}_{n}" for kind in ("sma", "ema") for n in PANEL_
 
 
 def indicator_panel(prices: DataFrame) -> DataFrame:
-    """Every bar with its four simple and four exponential averages and its RSI.
-
-    Spark does not compute the columns that a caller leaves unselected.
-    """
+    """Every bar with its four simple and four exponential averages and its RSI."""
     indicators = [*map(Ema, PANEL_PERIODS), DAILY_RSI]
     panel = with_smoothed(with_sma(prices, PANEL_PERIODS), indicators)
     return panel.select("symbol", "ts", "price", *AVERAGE_COLUMNS, "rsi")
@@ -113,8 +110,7 @@ def judge_history(prices: DataFrame, profile: Profile) -> DataFrame:
 def judge_moving_history(prices: DataFrame, profile: Profile, n: int) -> DataFrame:
     """Every bar with the daily rule flags of a screen that reads only the newest `n` bars."""
     # The cross looks back at an average that began with the judged bar's window, not with its own.
-    shorter = with_restarted(prices, [SLOW_EMA], n - profile.cross_lookback)
-    both = with_restarted(shorter.withColumnRenamed(SLOW_EMA.name, "_past"), RULE_INDICATORS, n)
+    both = with_restarted(prices, RULE_INDICATORS, n, _past=(SLOW_EMA, n - profile.cross_lookback))
     return with_rule_flags(both, profile, past_slow_ema=F.col("_past")).drop("_past")
 
 

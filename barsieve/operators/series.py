@@ -5,7 +5,6 @@ hundred a year per symbol once redeliveries are merged. Series without such a li
 quotes of a pair, go through `barsieve.operators.segments`.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -74,45 +73,9 @@ WEEKS = Series(("symbol",), ("week_end",))
 CALENDAR = Series((), ("ts",))
 
 
-def with_length_bound(rows: DataFrame, n: int, series: Series = BARS) -> DataFrame:
-    """Record that no series has more than `n` rows, which lets operators take a cheaper path.
-
-    The bound travels as metadata of the first key column. Should a series outgrow it so far that
-    the cheaper path is unsafe, the query fails; it never gives a wrong value.
-    """
-    return rows.withMetadata(series.keys[0], {"max_series_rows": n})
-
-
-def length_bound(rows: DataFrame, series: Series = BARS) -> float:
-    """The most rows that a series can have; infinite if nothing is known."""
-    metadata = rows.schema[series.keys[0]].metadata if series.keys else {}
-    return metadata.get("max_series_rows", math.inf)
-
-
-def count_days(bars: DataFrame) -> int:
-    """The number of distinct times, which no series of bars among them can exceed."""
-    return bars.select("ts").distinct().count()
-
-
-def price_series(
-    bars: DataFrame, column: str = "adj_close", dated_by: DataFrame | None = None
-) -> DataFrame:
-    """The one price per bar that indicators are computed on.
-
-    `dated_by` is any cheap table with all the bars' `ts`. Its days are counted here and now: no
-    symbol can have more bars than that, and indicators are cheaper on series known to be short.
-    """
-    prices = bars.select("symbol", "ts", F.col(column).alias("price"))
-    return prices if dated_by is None else with_length_bound(prices, count_days(dated_by))
-
-
-def with_continued_bound(
-    bars: DataFrame, states: DataFrame, length: str, dated_by: DataFrame | None = None
-) -> DataFrame:
-    """Bound series that go on with `bars` after as many as the column `length` of `states` says."""
-    (longest,) = states.agg(F.max(length)).first()
-    n_days = count_days(bars if dated_by is None else dated_by)
-    return with_length_bound(bars, (longest or 0) + n_days)
+def price_series(bars: DataFrame, column: str = "adj_close") -> DataFrame:
+    """The one price per bar that indicators are computed on."""
+    return bars.select("symbol", "ts", F.col(column).alias("price"))
 
 
 def last_rows(rows: DataFrame, series: Series = BARS) -> DataFrame:
@@ -123,4 +86,4 @@ def last_rows(rows: DataFrame, series: Series = BARS) -> DataFrame:
 def newest_rows(rows: DataFrame, n: int, series: Series = BARS) -> DataFrame:
     """The newest `n` rows of each series. Up to 1000, Spark cuts them before the shuffle."""
     ranked = rows.withColumn("_recency", F.row_number().over(series.newest_first))
-    return with_length_bound(ranked.where(F.col("_recency") <= n).drop("_recency"), n, series)
+    return ranked.where(F.col("_recency") <= n).drop("_recency")

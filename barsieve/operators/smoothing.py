@@ -1,43 +1,66 @@
-"""Exponentially smoothed indicators: the EMA, the RSI and the weight-normalised mean.
+"""Exponentially smoothed indicators of bars: the EMA, the RSI and the weight-normalised mean.
 
-Each is computed in three stages: `with_terms` turns prices into terms, a function from
-`barsieve.operators.decay` sums them, and `with_values` reads the indicator off the sums. Working
-columns start with an underscore.
+The EMA and the RSI feed the rules, so they are computed by their literal recurrences, in one Arrow
+pass over the sorted series. Working columns start with an underscore.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barsieve.functions.numbers import clamp, gain, loss
-from barsieve.operators.decay import (
-    NEGLIGIBLE_EXPONENT,
-    Decay,
-    continued_sums,
-    restarted_sums,
-    running_sums,
+from barsieve.operators.decay import Decay, running_sums
+from barsieve.operators.recurrences import (
+    CHUNK_ROWS,
+    Lanes,
+    Step,
+    doubles,
+    in_chunks,
+    latest_marked,
 )
 from barsieve.operators.series import BARS, Series
 
-# What all indicators remember of a series: its last known price and that price's bar number, how
-# many changes it has had, and which of those was the last that was not 0.
-HELD_PRICE = "_held_price"
+# What all indicators remember of a series, besides `bar_no`: its last bar's price, the number of
+# the last bar that had a price, and how many changes between neighbouring prices there were.
+LAST_PRICE = "_last_price"
 PRICED_AT = "_priced_at"
 N_CHANGES = "_n_changes"
-MOVED_AT = "_moved_at"
-# The change since the bar directly before; null if either lacks a price.
-CHANGE = "_change"
+COUNTS = ("bar_no", PRICED_AT, N_CHANGES)
+
+Values = Mapping[str, np.ndarray]
+
+
+class Bars:
+    """A chunk of prices. `seeds` has the state from which each of its lanes goes on."""
+
+    def __init__(self, price: np.ndarray, lanes: Lanes, seeds: Values):
+        self.price, self.lanes, self.seeds = price, lanes, seeds
+        self.priced = ~np.isnan(price)
+        self.bar_no = lanes.counted(np.ones(len(price), int), seeds["bar_no"])
+        self.priced_at = lanes.filled(np.where(self.priced, self.bar_no, np.nan), seeds[PRICED_AT])
+        self.since_price = self.bar_no - lanes.lagged(self.priced_at, seeds[PRICED_AT])
+        self.change = price - lanes.lagged(price, seeds[LAST_PRICE])
+        self.moved = np.abs(self.change) > 0
+        self.n_changes = lanes.counted(~np.isnan(self.change), seeds[N_CHANGES])
+
+    def state(self) -> dict[str, np.ndarray]:
+        counts = (self.bar_no, self.priced_at, self.n_changes)
+        return {LAST_PRICE: self.price, **dict(zip(COUNTS, counts))}
 
 
 @dataclass(frozen=True)
 class Ema:
     """The exponential moving average that starts at the first price and has no warm-up.
 
-    What is summed is the gap between the price and its average, fed by price changes. While the
-    price has never moved there is no gap, so rules that compare the two see an exact tie.
+    A bar without a price repeats it. The old average still fades meanwhile, and is then normalised
+    together with the next price. An average that equals the price stays exactly there.
     """
 
     span: int
@@ -56,39 +79,42 @@ class Ema:
         return 2 / (self.span + 1)
 
     @property
-    def decay(self) -> Decay:
-        return Decay(f"_{self.name}_age", -math.log1p(-self.weight), (f"_{self.name}_gap",))
-
-    def ageing(self, bars_since_price: Column) -> Column:
-        """How much a priced bar ages the average, in units of one ordinary bar.
-
-        After missing prices the old average has faded for every bar in between, and is then
-        normalised together with the new price, which wins some of that weight back.
-        """
-        rate = self.decay.rate
-        odds = self.weight * F.exp(F.least(bars_since_price * rate, F.lit(NEGLIGIBLE_EXPONENT)))
-        return F.when(bars_since_price > 1, F.log1p(odds) / rate).when(bars_since_price == 1, 1.0)
+    def state(self) -> tuple[str, ...]:
+        return (self.name,)
 
-    def terms(self, move: Column, ageing: Column) -> dict[str, Column]:
-        (gap,) = self.decay.columns
-        return {gap: F.when(move != 0, move * self.decay.fade(ageing))}
+    def along(self, bars: Bars) -> Values:
+        averages = np.empty(len(bars.price))
+        bars.lanes.run(self._step(bars), np.nan_to_num(bars.seeds[self.name]), averages)
+        return {self.name: np.where(np.isnan(bars.priced_at), np.nan, averages)}
 
-    def value(self) -> Column:
-        (gap,) = self.decay.columns
-        return F.col(HELD_PRICE) - F.coalesce(gap, F.lit(0.0))
+    def between(self, bars: Bars, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """The values on the rows `lasts`, had the series begun on the priced rows `firsts`."""
+        return Lanes(firsts + 1, lasts - firsts).run(self._step(bars), bars.price[firsts])
 
     def price_for_ratio(self, ratio: float) -> Column:
         """The next price at which the new average would be `ratio` times that price."""
         return F.col(self.name) * ((1 - self.weight) / (ratio - self.weight))
 
+    def _step(self, bars: Bars) -> Step:
+        cases = [~bars.priced, np.isnan(bars.since_price)]
+        old = np.select(cases, [1.0, 0.0], (1 - self.weight) ** bars.since_price)
+        new = np.select(cases, [0.0, 1.0], self.weight)
+        added, total = new * np.nan_to_num(bars.price), old + new
+
+        def step(average: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            moved = (old[rows] * average + added[rows]) / total[rows]
+            return np.where(average == bars.price[rows], average, moved)
+
+        return step
+
 
 @dataclass(frozen=True)
 class Rsi:
     """The relative strength index: smoothed gains as a percentage of gains plus losses.
 
-    Only changes between neighbouring priced bars count, and `period` of them are needed. Both sums
-    fade alike, so the fading is put off until the price next moves. A flat stretch of any length
-    then leaves the index exactly as it was, where fading bar by bar would end in 0 / 0.
+    Only changes between neighbouring priced bars count, and `period` of them are needed. The index
+    is read off the sums when the price moves. A flat stretch of any length then leaves it exactly
+    as it was, although both sums fade to nothing.
     """
 
     period: int = 14
@@ -99,64 +125,90 @@ class Rsi:
             raise ValueError("an RSI needs a period above 1")
 
     @property
-    def decay(self) -> Decay:
-        sums = (f"_{self.name}_gains", f"_{self.name}_losses")
-        return Decay(MOVED_AT, -math.log1p(-1 / self.period), sums)
+    def kept(self) -> float:
+        """The share of both sums that outlasts a change."""
+        return (self.period - 1) / self.period
 
     @property
     def state(self) -> tuple[str, ...]:
-        """The working columns that `value_after` and `move_to` read."""
-        return (N_CHANGES, MOVED_AT, *self.decay.columns)
-
-    def terms(self, change: Column) -> dict[str, Column]:
-        gains, losses = self.decay.columns
-        moved = change != 0
-        return {gains: F.when(moved, gain(change)), losses: F.when(moved, loss(change))}
-
-    def value(self) -> Column:
-        index = self._index(*map(F.col, self.decay.columns), F.col(N_CHANGES))
-        return F.when(F.isnotnull(CHANGE), index)
+        """The working columns, which `value_after` and `move_to` read."""
+        return (*(f"_{self.name}_{part}" for part in ("gains", "losses", "level")), N_CHANGES)
+
+    def along(self, bars: Bars) -> Values:
+        gains, losses, level, _ = self.state
+        sums = np.empty((len(bars.price), 2))
+        seeds = np.nan_to_num(np.column_stack([bars.seeds[gains], bars.seeds[losses]]))
+        bars.lanes.run(self._step(bars), seeds, sums)
+        held = bars.lanes.filled(np.where(bars.moved, _levels(sums), np.nan), bars.seeds[level])
+        shown = np.where((bars.n_changes >= self.period) & ~np.isnan(bars.change), held, np.nan)
+        return {gains: sums[:, 0], losses: sums[:, 1], level: held, self.name: shown}
+
+    def between(self, bars: Bars, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """The values on the rows `lasts`, had the series begun on the priced rows `firsts`."""
+        to_last_move = Lanes(firsts + 1, latest_marked(bars.moved)[lasts] - firsts)
+        sums = to_last_move.run(self._step(bars), np.zeros((len(firsts), 2)))
+        enough = bars.n_changes[lasts] - bars.n_changes[firsts] >= self.period
+        return np.where(enough & ~np.isnan(bars.change[lasts]), _levels(sums), np.nan)
 
     def value_after(self, change: Column) -> Column:
         """What the index would be after one more bar with the given change."""
-        n_changes = F.col(N_CHANGES) + 1
-        gains, losses = self._sums_at_next_bar()
-        moved = self._index(gains + gain(change), losses + loss(change), n_changes)
-        unmoved = self._index(*map(F.col, self.decay.columns), n_changes)
-        return F.when(change == 0, unmoved).otherwise(moved)
+        gains, losses, level, n_changes = map(F.col, self.state)
+        moved = strength_level(gains * self.kept + gain(change), losses * self.kept + loss(change))
+        return F.when(n_changes + 1 >= self.period, F.when(change == 0, level).otherwise(moved))
 
     def move_to(self, level: float) -> Column:
         """The price change on the next bar that would put the index exactly at `level`."""
-        gains, losses = self._sums_at_next_bar()
+        gains, losses = (F.col(name) * self.kept for name in self.state[:2])
         odds = level / (100 - level)
         now = F.col(self.name)
         return F.when(now < level, losses * odds - gains).when(now >= level, losses - gains / odds)
 
-    def _sums_at_next_bar(self) -> list[Column]:
-        fade = self.decay.fade(F.col(N_CHANGES) + 1 - F.col(MOVED_AT))
-        return [F.coalesce(F.col(name) * fade, F.lit(0.0)) for name in self.decay.columns]
-
-    def _index(self, gains: Column, losses: Column, n_changes: Column) -> Column:
-        return F.when(n_changes >= self.period, F.try_divide(gains, gains + losses) * 100)
+    def _step(self, bars: Bars) -> Step:
+        kept = np.where(np.isnan(bars.change), 1.0, self.kept)[:, None]
+        added = np.fmax(np.column_stack([bars.change, -bars.change]), 0.0)
+        return lambda sums, rows: sums * kept[rows] + added[rows]
 
 
 Indicator = Ema | Rsi
 
 
+def strength_level(gains: Column, losses: Column) -> Column:
+    """Gains as a percentage of gains plus losses; null if there are neither."""
+    share = clamp(F.try_divide(gains * 100, gains + losses), 0.0, 100.0)
+    return F.when((losses == 0) & (gains > 0), 100.0).otherwise(share)
+
+
 def with_smoothed(
     rows: DataFrame,
     indicators: Sequence[Indicator],
     column: str = "price",
     series: Series = BARS,
     keep_state: bool = False,
+    carried: str | None = None,
 ) -> DataFrame:
-    """Add `bar_no` and one column per indicator. Asking for several at once shares their windows.
+    """Add `bar_no` and one column per indicator. Ask for several at once: they share one pass.
 
-    With `keep_state` the working columns stay, for the indicators' what-if methods.
+    With `keep_state` the working columns stay, for the indicators' what-if methods. `carried` is
+    explained at `with_resumed`.
     """
-    terms = with_terms(rows, indicators, column, series)
-    sums = running_sums(terms, series, [indicator.decay for indicator in indicators])
-    return with_values(sums, indicators, keep_state)
+
+    def smooth(chunks: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Values]]:
+        values = {}
+        for chunk in chunks:
+            begins = chunk["bar_no"].to_numpy() == 1
+            lanes = Lanes.covering(begins)
+            seeds = _seeds(lanes, chunk[carried] if carried else None)
+            if not begins[0]:
+                for name, earlier in values.items():
+                    seeds[name][0] = earlier[-1]
+            bars = Bars(doubles(chunk[column]), lanes, seeds)
+            values = bars.state()
+            for indicator in indicators:
+                values |= indicator.along(bars)
+            yield chunk, values
+
+    names = ["bar_no", *(indicator.name for indicator in indicators)]
+    return _along(rows, series, smooth, names + state_columns(indicators) * keep_state)
 
 
 def with_ema(rows: DataFrame, span: int, column: str = "price", series: Series = BARS) -> DataFrame:
@@ -169,24 +221,6 @@ def with_rsi(
     return with_smoothed(rows, [Rsi(period)], column, series)
 
 
-def with_restarted(
-    rows: DataFrame,
-    indicators: Sequence[Indicator],
-    n: int,
-    column: str = "price",
-    series: Series = BARS,
-) -> DataFrame:
-    """Like `with_smoothed`, but every bar sees only the `n` bars that end with it."""
-    priced = F.col(column).isNotNull()
-    in_window = {
-        HELD_PRICE: F.when(F.col("bar_no") - F.col(PRICED_AT) < n, F.col(HELD_PRICE)),
-        N_CHANGES: F.col(N_CHANGES) - F.coalesce(series.lag(N_CHANGES, n - 1), F.lit(0)),
-    }
-    terms = with_terms(rows, indicators, column, series)
-    sums = restarted_sums(terms, series, [indicator.decay for indicator in indicators], n, priced)
-    return with_values(sums.withColumns(in_window), indicators)
-
-
 def with_resumed(
     rows: DataFrame,
     indicators: Sequence[Indicator],
@@ -199,110 +233,59 @@ def with_resumed(
     The column `carried` is the `carry_out` of the last earlier row, or null for a new series. The
     result keeps its working columns, so it can be continued in turn.
     """
-    terms = with_terms(rows, indicators, column, series, carried)
-    decays = [indicator.decay for indicator in indicators]
-    sums = continued_sums(running_sums(terms, series, decays), decays, carried)
-    return with_values(sums, indicators, keep_state=True)
+    return with_smoothed(rows, indicators, column, series, keep_state=True, carried=carried)
 
 
-def with_terms(
+def with_restarted(
     rows: DataFrame,
     indicators: Sequence[Indicator],
-    column: str,
-    series: Series,
-    carried: str | None = None,
+    n: int,
+    column: str = "price",
+    series: Series = BARS,
+    **further: tuple[Indicator, int],
 ) -> DataFrame:
-    """Add `bar_no` and the ages and terms of the indicators, in three windows on one sort."""
-
-    def or_carried(value: Column, name: str) -> Column:
-        return F.coalesce(value, F.col(carried)[name]) if carried else value
-
-    def plus_carried(total: Column, name: str) -> Column:
-        return total + F.coalesce(F.col(carried)[name], F.lit(0)) if carried else total
-
-    price, change, bar_no = F.col(column), F.col(CHANGE), F.col("bar_no")
-    previous_price = series.lag(price)
-    if carried:
-        last = F.col(carried)
-        carried_price = F.when(last[PRICED_AT] == last.bar_no, last[HELD_PRICE])
-        previous_price = F.when(series.row_no() == 1, carried_price).otherwise(previous_price)
-    looked_back = {
-        "bar_no": plus_carried(series.row_no(), "bar_no"),
-        CHANGE: price - previous_price,
-        HELD_PRICE: or_carried(F.last(price, ignorenulls=True).over(series.before), HELD_PRICE),
-    }
-
-    priced_no = F.when(price.isNotNull(), bar_no)
-    counted = {
-        PRICED_AT: or_carried(F.max(priced_no).over(series.before), PRICED_AT),
-        N_CHANGES: plus_carried(F.count(change).over(series.so_far), N_CHANGES),
-    }
+    """Like `with_smoothed`, but every bar sees only the `n` bars that end with it.
 
-    # So far the held price and its bar number are those before this bar.
-    terms = {
-        HELD_PRICE: F.coalesce(price, HELD_PRICE),
-        PRICED_AT: F.coalesce(priced_no, PRICED_AT),
-        MOVED_AT: F.max(F.when(change != 0, F.col(N_CHANGES))).over(series.so_far),
-    }
-    for indicator in indicators:
-        if isinstance(indicator, Ema):
-            age, ageing = indicator.decay.age, indicator.ageing(priced_no - F.col(PRICED_AT))
-            terms[age] = plus_carried(F.sum(ageing).over(series.so_far), age)
-            terms |= indicator.terms(price - F.col(HELD_PRICE), ageing)
-        else:
-            terms |= indicator.terms(change)
-    return rows.withColumns(looked_back).withColumns(counted).withColumns(terms)
-
-
-def gapless_terms(
-    indicators: Sequence[Indicator], price: Column, change: Column, bar_no: Column
-) -> dict[str, Column]:
-    """The columns of `with_terms` for a series without missing prices.
-
-    They follow from the bar's number and change alone, so any part of a series can be done apart.
-    Only `MOVED_AT` is left for the caller to carry forward over the bars without a move.
+    Each bar beyond the first `n` takes `n` steps of its own. `further` names more columns, each
+    with an indicator and its number of bars.
     """
-    columns = {
-        CHANGE: change,
-        HELD_PRICE: price,
-        PRICED_AT: bar_no,
-        N_CHANGES: bar_no - 1,
-        MOVED_AT: F.when(change != 0, bar_no - 1),
-    }
-    for indicator in indicators:
-        if isinstance(indicator, Ema):
-            columns |= {indicator.decay.age: bar_no - 1, **indicator.terms(change, F.lit(1.0))}
-        else:
-            columns |= indicator.terms(change)
-    return columns
-
-
-def with_values(
-    sums: DataFrame, indicators: Sequence[Indicator], keep_state: bool = False
-) -> DataFrame:
-    """Read the indicators off their summed terms."""
-    valued = sums.withColumns({indicator.name: indicator.value() for indicator in indicators})
-    return valued if keep_state else valued.drop(CHANGE, *state_columns(indicators))
+    wanted = {indicator.name: (indicator, n) for indicator in indicators} | further
+    reach = max(length for _, length in wanted.values())
+
+    def smooth(chunks: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Values]]:
+        bar_no, price = np.empty(0), np.empty(0)
+        for chunk in chunks:
+            bar_no = np.append(bar_no[-reach:], doubles(chunk["bar_no"]))
+            price = np.append(price[-reach:], doubles(chunk[column]))
+            lanes, own = Lanes.covering(bar_no == 1), np.arange(len(price) - len(chunk), len(price))
+            bars = Bars(price, lanes, _seeds(lanes))
+            priced_rows = np.append(np.flatnonzero(bars.priced), len(price))
+            values = {"bar_no": bar_no[own]}
+            for name, (indicator, length) in wanted.items():
+                lasts = own[bar_no[own] > length]
+                firsts = priced_rows[np.searchsorted(priced_rows, lasts - length + 1)]
+                found, priced = indicator.along(bars)[indicator.name], firsts <= lasts
+                found[lasts] = np.nan
+                found[lasts[priced]] = indicator.between(bars, firsts[priced], lasts[priced])
+                values[name] = found[own]
+            yield chunk, values
+
+    return _along(rows, series, smooth, ["bar_no", *wanted])
 
 
 def state_columns(indicators: Sequence[Indicator]) -> list[str]:
-    """The working columns that hold all that the indicators remember of a series."""
-    names = [HELD_PRICE, PRICED_AT, N_CHANGES, MOVED_AT]
-    for indicator in indicators:
-        names += [indicator.decay.age, *indicator.decay.columns]
-    return list(dict.fromkeys(names))
+    """The columns that hold all that the indicators remember of a series."""
+    own = (name for indicator in indicators for name in indicator.state)
+    return list(dict.fromkeys([*COUNTS, LAST_PRICE, *own]))
 
 
 def carry_out(indicators: Sequence[Indicator]) -> Column:
     """The state after a row that still has its working columns, as one value."""
-    return F.struct("bar_no", *state_columns(indicators))
+    return F.struct(*state_columns(indicators))
 
 
 def carry_type(indicators: Sequence[Indicator]) -> str:
-    counts = ("bar_no", PRICED_AT, N_CHANGES, MOVED_AT)
-    names = ("bar_no", *state_columns(indicators))
-    fields = (f"{name} {'bigint' if name in counts else 'double'}" for name in names)
-    return f"struct<{', '.join(fields)}>"
+    return f"struct<{', '.join(f'{name} {_type_of(name)}' for name in state_columns(indicators))}>"
 
 
 def with_adjusted_mean(
@@ -336,3 +319,43 @@ def with_adjusted_mean(
         .withColumn(name, F.when(F.col("_n_prices") >= min_periods, mean))
         .drop(*working)
     )
+
+
+def _along(rows: DataFrame, series: Series, compute: Callable, names: Sequence[str]) -> DataFrame:
+    """Stream the series in order through `compute`, and add the named values that it gives."""
+    added = {name: _type_of(name) for name in names}
+    schema = StructType([field for field in rows.schema if field.name not in added])
+    passed, chunk_rows = list(schema.names), CHUNK_ROWS
+    for name, kind in added.items():
+        schema.add(name, kind)
+
+    def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, values in compute(in_chunks(batches, chunk_rows)):
+            result = chunk.select(passed)
+            for name in added:
+                column = pa.array(values[name], from_pandas=True)
+                result = result.append_column(name, column.cast("int64") if name in COUNTS else column)
+            yield result
+
+    numbered = rows.withColumn("bar_no", series.row_no())
+    return numbered.sortWithinPartitions(*series.keys, *series.order).mapInArrow(extend, schema)
+
+
+def _seeds(lanes: Lanes, carried: pa.StructArray | None = None) -> Values:
+    seeds = defaultdict(lambda: np.full(len(lanes.firsts), np.nan))
+    if carried is not None:
+        for field, values in zip(carried.type, carried.take(lanes.firsts).flatten()):
+            seeds[field.name][:] = doubles(values)
+    return seeds
+
+
+def _levels(sums: np.ndarray) -> np.ndarray:
+    """`strength_level` for rows of gains and losses."""
+    gains, losses = sums.T
+    with np.errstate(invalid="ignore", over="ignore"):
+        share = np.minimum(gains * 100 / (gains + losses), 100.0)
+    return np.where((losses == 0) & (gains > 0), 100.0, share)
+
+
+def _type_of(name: str) -> str:
+    return "long" if name in COUNTS else "double"

@@ -1,11 +1,13 @@
 """Operators on quote-by-quote series, where one series may be a large part of the table."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsieve.operators.decay import continued_sums, running_sums
+from barsieve.functions.numbers import gain, loss
+from barsieve.operators.decay import Decay, continued_sums, running_sums
 from barsieve.operators.rolling import with_sma
 from barsieve.operators.segments import (
     across_segments,
@@ -16,17 +18,15 @@ from barsieve.operators.segments import (
     with_preceding,
 )
 from barsieve.operators.series import Series
-from barsieve.operators.smoothing import (
-    CHANGE,
-    MOVED_AT,
-    Indicator,
-    gapless_terms,
-    state_columns,
-    with_values,
-)
+from barsieve.operators.smoothing import N_CHANGES, Ema, Indicator, strength_level
+from barsieve.sources.scratch import pin
 
 PAIR_TICKS = Series(("symbol", "quote"), ("ts", "seq"))
 
+# The change since the tick before, and the number of the last change that was not 0.
+CHANGE = "_change"
+MOVED_AT = "_moved_at"
+
 
 def with_tick_indicators(
     ticks: DataFrame,
@@ -40,7 +40,9 @@ def with_tick_indicators(
     A segment first sums its own terms. The sums at the segments' ends form a short series whose
     decaying sum is the state handed to each next segment, so no series is cut or restarted.
     """
-    decays = [indicator.decay for indicator in indicators]
+    decays = [_decay_of(indicator) for indicator in indicators]
+    state = [N_CHANGES, MOVED_AT, *(name for decay in decays for name in decay.columns)]
+    values = {indicator.name: _value_of(indicator) for indicator in indicators}
     price = F.col("price")
 
     def looking_back(rows: DataFrame, part: Series) -> DataFrame:
@@ -51,23 +53,23 @@ def with_tick_indicators(
         return rows.withColumn(MOVED_AT, F.max(MOVED_AT).over(part.so_far))
 
     def own_sums(rows: DataFrame, part: Series) -> DataFrame:
-        terms = rows.withColumns(gapless_terms(indicators, price, F.col(CHANGE), F.col("row_no")))
+        terms = rows.withColumns(_terms(indicators))
         return running_sums(since_last_move(terms, part), part, decays, last_term_age=MOVED_AT)
 
     def whole(rows: DataFrame, series: Series) -> DataFrame:
         numbered = looking_back(rows.withColumn("row_no", series.row_no()), series)
-        return with_values(own_sums(numbered, series), indicators).drop("row_no")
+        return own_sums(numbered, series).withColumns(values).drop("row_no", CHANGE, *state)
 
     def segmented(segments: DataFrame, series: Series) -> DataFrame:
         part, parts = per_segment(series), across_segments(series)
-        sums = own_sums(with_borrowed_rows(segments, series, max(sma_periods), looking_back), part)
-        state = state_columns(indicators)
+        looked_back = with_borrowed_rows(segments, series, max(sma_periods), looking_back)
+        sums = pin(own_sums(looked_back, part))
         ends = sums.groupBy(*part.keys).agg(*(F.max_by(c, "row_no").alias(c) for c in state))
         handed_on = running_sums(since_last_move(ends, parts), parts, decays).select(
             *series.keys, (F.col("segment") + 1).alias("segment"), F.struct(*state).alias("_carry")
         )
         continued = continued_sums(sums.join(handed_on, list(part.keys), "left"), decays, "_carry")
-        return with_values(continued, indicators)
+        return continued.withColumns(values)
 
     return by_length(ticks, series, whole, segmented, sized_by)
 
@@ -118,3 +120,28 @@ def with_latest_update(
     series = Series(tuple(keys), ("ts", "_is_tick", "_turn"))
     matched = with_preceding(timeline, series, name, F.max, "_update", sized_by)
     return matched.where("_is_tick").select(*ticks.columns, name)
+
+
+def _decay_of(indicator: Indicator) -> Decay:
+    """An EMA sums its gap to the price. An RSI's sums fade only when the price next moves."""
+    if isinstance(indicator, Ema):
+        return Decay(N_CHANGES, -math.log1p(-indicator.weight), (f"_{indicator.name}_gap",))
+    return Decay(MOVED_AT, -math.log1p(-1 / indicator.period), indicator.state[:2])
+
+
+def _terms(indicators: Sequence[Indicator]) -> dict[str, Column]:
+    """Ages and terms follow from a tick's number and change alone, so segments can be done apart."""
+    move, n_changes = F.nullif(CHANGE, F.lit(0.0)), F.col("row_no") - 1
+    columns = {N_CHANGES: n_changes, MOVED_AT: F.when(move.isNotNull(), n_changes)}
+    for indicator in indicators:
+        is_ema = isinstance(indicator, Ema)
+        terms = [move * (1 - indicator.weight)] if is_ema else [gain(move), loss(move)]
+        columns |= zip(_decay_of(indicator).columns, terms)
+    return columns
+
+
+def _value_of(indicator: Indicator) -> Column:
+    sums = map(F.col, _decay_of(indicator).columns)
+    if isinstance(indicator, Ema):
+        return F.col("price") - F.coalesce(*sums, F.lit(0.0))
+    return F.when(F.col(N_CHANGES) >= indicator.period, strength_level(*sums))

@@ -1,11 +1,9 @@
 """Daily returns as one dense vector per symbol, with one entry per trading day."""
 
-import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +12,6 @@ from barsieve.operators.rolling import with_price_change
 from barsieve.operators.series import CALENDAR
 from barsieve.sources.scratch import pin, spill
 
-# The NumPy helpers travel with their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__package__])
-
 # The most numbers in a matrix that is broadcast, collected or held as one side of a tile: 32 MB.
 MAX_MATRIX_CELLS = 4_000_000
 

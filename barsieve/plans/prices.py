@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barsieve.operators.joins import lookup_join
 from barsieve.operators.screening import judge_daily
-from barsieve.operators.series import length_bound, newest_rows, price_series, with_length_bound
+from barsieve.operators.series import newest_rows, price_series
 from barsieve.profiles import (
     COIN_HISTORY_BARS,
     CRYPTO,
@@ -40,12 +40,12 @@ def stock_prices(
 ) -> DataFrame:
     """The current adjusted close of every stock bar, listed or not."""
     deliveries = stock_deliveries(spark, data, start, run_date)
-    return price_series(current_bars(deliveries, ["adj_close"]), dated_by=deliveries)
+    return price_series(current_bars(deliveries, ["adj_close"]))
 
 
 def stored_prices(bar_table: StoredTable, start: date = EQUITY_START) -> DataFrame:
     """Like `stock_prices`, from the table that already has one version of each bar."""
-    return price_series(date_range(bar_table.read(), start), dated_by=bar_table.read_unmerged())
+    return price_series(date_range(bar_table.read(), start))
 
 
 def listed_stock_prices(
@@ -91,5 +91,4 @@ def stock_and_coin_prices(spark: SparkSession, data: Locations) -> DataFrame:
     """Both kinds of series in one table. `profile` keeps a stock and a coin of one symbol apart."""
     stocks = stock_prices(spark, data).withColumn("profile", F.lit(EQUITY.name))
     coins = coin_prices(spark, data).drop("pos").withColumn("profile", F.lit(CRYPTO.name))
-    longest = max(length_bound(stocks), length_bound(coins))
-    return with_length_bound(stocks.unionByName(coins), longest)
+    return stocks.unionByName(coins)

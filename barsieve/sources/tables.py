@@ -67,10 +67,6 @@ class StoredTable:
             changes = changes.withColumn("_gone", F.col("_gone") | outdated)
         return changes.where(~F.col("_gone")).select(*rows.columns).unionByName(untouched)
 
-    def read_unmerged(self) -> DataFrame:
-        """A plain scan that also has replaced rows and cleared keys, for cheap upper bounds."""
-        return self._scan(self._live_writes(), self._declared())
-
     def read_batch(self, batch_id: int) -> DataFrame:
         """Only the rows that one batch wrote, provided that it cleared no keys."""
         return self._scan(self._writes(f"*-batch{batch_id}"), self._declared())

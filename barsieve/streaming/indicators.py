@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.numbers import finite, holds
 from barsieve.operators.screening import RULE_INDICATORS
-from barsieve.operators.series import BARS, with_continued_bound
+from barsieve.operators.series import BARS
 from barsieve.operators.smoothing import carry_out, carry_type, with_resumed
 from barsieve.profiles import EQUITY_START
 from barsieve.sources.equity_bars import date_range
@@ -62,8 +62,7 @@ def advance(deliveries: DataFrame, state: DataFrame) -> DataFrame:
         .where(~F.col("overtaken") & ~holds(F.col("ts") <= F.col("last_ts")))
         .withColumn("is_last", BARS.is_last())
     )
-    bounded = with_continued_bound(timely, state, "carry.bar_no", dated_by=deliveries)
     carry = F.when(F.col("is_last"), carry_out(RULE_INDICATORS)).alias("carry")
-    return with_resumed(bounded, RULE_INDICATORS, "carry").select(
+    return with_resumed(timely, RULE_INDICATORS, "carry").select(
         *DELIVERY_KEY, "bar_no", *(indicator.name for indicator in RULE_INDICATORS), carry
     )

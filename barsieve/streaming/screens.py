@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barsieve.operators.incremental import STATE_SCHEMA, advance_states, judge_states
 from barsieve.operators.screening import screen, signal_rows
-from barsieve.operators.series import newest_rows, price_series, with_length_bound
+from barsieve.operators.series import newest_rows, price_series
 from barsieve.plans.prices import coin_universe, stock_universe
 from barsieve.profiles import COIN_HISTORY_BARS, CRYPTO, EQUITY, EQUITY_START
 from barsieve.sources.crypto_json import (
@@ -88,7 +88,7 @@ def stream_crypto_screen(
         merged = current_history(versions, ["close"], keys=["symbol"])
         closes.upsert(newest_rows(merged, COIN_HISTORY_BARS), batch_id=batch_id)
 
-        renewed = with_length_bound(closes.read_batch(batch_id), COIN_HISTORY_BARS)
+        renewed = closes.read_batch(batch_id)
         hits = screen(listed_only(price_series(renewed, "close"), universe), CRYPTO)
         signals.upsert(hits, renewed.select("symbol").distinct(), batch_id)
 

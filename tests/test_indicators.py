@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from barsieve.operators import smoothing
 from barsieve.operators.rolling import with_price_change, with_sma, with_stochastic
-from barsieve.operators.series import last_rows, newest_rows, with_length_bound
+from barsieve.operators.series import last_rows, newest_rows
 from barsieve.operators.smoothing import (
     Ema,
     Rsi,
@@ -24,7 +25,7 @@ from barsieve.operators.smoothing import (
 )
 from tests.build import price_frame, random_prices
 from tests.by_pandas import pandas_ema, pandas_rsi
-from tests.compare import assert_close, column_of, in_utc
+from tests.compare import assert_close, column_of, in_utc, rows_of
 
 UNBROKEN = [10, 11, 13, 12, 12, 15, 14, 16]
 WITH_GAP = [10, 11, 13, 12, None, 15, 14, 16]
@@ -78,17 +79,42 @@ def test_long_series_neither_overflow_nor_drift(spark, missing):
 
 
 @pytest.mark.parametrize("scale", [1e-60, 1, 1e60])
-def test_the_single_window_path_holds_up_to_its_limit(spark, scale):
-    n = int(Rsi().decay.safe_span)
-    prices = [price * scale for price in random_prices(n, 0)]
-    bars = with_length_bound(price_frame(spark, {"A": prices}), n)
+def test_the_rsi_holds_at_any_scale_of_prices(spark, scale):
+    prices = [price * scale for price in random_prices(14_000, 0)]
+    bars = price_frame(spark, {"A": prices})
     assert_close(column_of(with_rsi(bars), "rsi"), pandas_rsi(prices, 14))
 
 
-def test_a_false_length_bound_fails_instead_of_overflowing(spark):
-    bars = with_length_bound(price_frame(spark, {"A": random_prices(20_000, 0)}), 10)
-    with pytest.raises(Exception, match="longer than its stated bound"):
-        with_rsi(bars).collect()
+def test_values_equal_the_written_recurrences_to_the_last_bit(spark):
+    prices = [round(price, 2) + n % 2 for n, price in enumerate(random_prices(300, 0))]
+    averages, levels, gains, losses = prices[:1], [], 0.0, 0.0
+    for before, price in zip(prices, prices[1:]):
+        averages.append(((1 - 2 / 51) * averages[-1] + 2 / 51 * price) / (1 - 2 / 51 + 2 / 51))
+        gains = gains * (13 / 14) + max(price - before, 0)
+        losses = losses * (13 / 14) + max(before - price, 0)
+        levels.append(100 * gains / (gains + losses))
+    bars = with_smoothed(price_frame(spark, {"A": prices}), [Ema(50), Rsi()])
+    assert column_of(bars, "ema_50") == averages
+    assert column_of(bars, "rsi")[14:] == levels[13:]
+
+
+@pytest.mark.parametrize("n_bars", [None, 30])
+def test_later_bars_other_symbols_and_chunks_change_no_bit(spark, configure, monkeypatch, n_bars):
+    def first_bars(prices):
+        bars, indicators = price_frame(spark, prices), [Ema(50), Rsi()]
+        if n_bars:
+            bars = with_restarted(bars, indicators, n_bars)
+        else:
+            bars = with_smoothed(bars, indicators)
+        return rows_of(bars.where("symbol = 'M' AND bar_no <= 100"))
+
+    prices = random_prices(500, 0.1)
+    alone = first_bars({"M": prices[:100]})
+    others = {name: random_prices(90, 0.1, seed) for seed, name in enumerate("ABCDEFGHUVWXYZ")}
+    assert first_bars({"M": prices, **others}) == alone
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(smoothing, "CHUNK_ROWS", 7)
+    assert first_bars({"M": prices, **others}) == alone
 
 
 def test_flat_prices_give_exact_values(spark):
