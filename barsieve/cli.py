@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,25 +22,34 @@ def read_table(spark: SparkSession, data: Locations, output: str, name: str) ->
     return Outputs(spark, output).table(name).read()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="barsieve", description="Screen stocks and coins.")
+COMMANDS = {**JOBS, "read_table": read_table}
+
+
+def build_parser(
+    jobs: Mapping[str, Job] = COMMANDS, inputs: Collection[str] = SCHEMAS
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="barsieve", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in {**JOBS, "read_table": read_table}.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.partition("\n")[0], description=text)
         command.set_defaults(job=job)
         _add_job_options(command, job)
-        _add_common_options(command)
+        _add_common_options(command, inputs)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] = COMMANDS,
+    inputs: Collection[str] = SCHEMAS,
+) -> None:
+    parser = build_parser(jobs, inputs)
     options = vars(parser.parse_args(arguments))
     job, folder, overrides, master, save, show = map(
         options.pop, ("job", "data", "input", "master", "save", "show")
     )
-    locations = {name: locate(folder, name) for name in SCHEMAS} if folder else {}
+    locations = {name: locate(folder, name) for name in inputs} if folder else {}
     try:
         result = job(build_session(master), locations | dict(overrides), **options)
     except (InputError, FileNotFoundError) as error:
@@ -63,13 +73,13 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         )
 
 
-def _add_common_options(command: argparse.ArgumentParser) -> None:
+def _add_common_options(command: argparse.ArgumentParser, inputs: Collection[str]) -> None:
     group = command.add_argument_group("options of every job")
     group.add_argument("--data", metavar="FOLDER", help="holds <input>.parquet for each input")
     group.add_argument(
         "--input",
         metavar="NAME=PATH",
-        type=_named_location,
+        type=partial(_named_location, inputs),
         action="append",
         default=[],
         help="where one input lies, if not in --data",
@@ -79,8 +89,8 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     group.add_argument("--show", metavar="N", type=int, default=20, help="else print N rows of it")
 
 
-def _named_location(text: str) -> tuple[str, str]:
+def _named_location(inputs: Collection[str], text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
-    if name not in SCHEMAS or not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH with one of: {', '.join(SCHEMAS)}")
+    if name not in inputs or not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH with one of: {', '.join(inputs)}")
     return name, path
