@@ -2,7 +2,8 @@
 
 1. Documents with equal shingle sets are merged into one representative.
 2. Representatives that share a band are candidates. Bit counts on their packed signatures estimate
-   their similarity, and the plausible ones are connected into families.
+   their similarity, and the plausible ones are connected into families. A common passage can crowd
+   a bucket with unrelated documents, so crowded buckets are first broken up by an exact filter.
 3. Only the texts of family members are fetched, and links are confirmed on their full sets.
 """
 
@@ -10,7 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsieve.llm.frames import broadcast_if_few, one_row_per_id, text_of, with_computed
@@ -59,8 +60,9 @@ def _groups(docs: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
         sketches.where(linkable).groupBy("digest").agg(F.min(doc_id).alias("node"), *shared)
     )
 
-    families = components(_plausible_links(sets, minhash, block_rows))
-    roots = components(_confirmed_links(docs, sets, families, minhash, block_rows))
+    texts = docs.select(doc_id.alias("node"), F.col("text").alias("payload"))
+    families = components(_plausible_links(texts, sets, minhash, block_rows))
+    roots = components(_confirmed_links(texts, sets, families, minhash, block_rows))
 
     component_of_set = sets.join(roots, "node", "left").select(
         "digest", F.coalesce("root", "node").alias("component_id")
@@ -71,22 +73,49 @@ def _groups(docs: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
     return linked.union(alone).withColumn("kept", doc_id.eqNullSafe(F.col("component_id")))
 
 
-def _plausible_links(sets: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
+def _plausible_links(
+    texts: DataFrame, sets: DataFrame, minhash: MinHash, block_rows: int
+) -> DataFrame:
     """Most buckets hold one set. They are dropped before any signature is attached."""
-    buckets = sets.select(F.explode("bands").alias("group"), "node", F.lit(1).alias("weight"))
+    weight, is_crowded = F.lit(1).alias("weight"), F.col("n_blocks") > 1
+    buckets = sets.select(F.explode("bands").alias("group"), "node", weight)
+    blocks = spill(in_blocks(buckets, block_rows))
+    if not blocks.where(is_crowded).isEmpty():
+        crowd = broadcast_if_few(spill(blocks.where(is_crowded).select("node").distinct()))
+        regrouped = _rarest_shingles(texts.join(crowd, "node"), minhash).select("*", weight)
+        blocks = blocks.where(~is_crowded).unionByName(in_blocks(regrouped, block_rows))
     signatures = sets.select("node", F.col("signature").alias("payload"))
-    candidates = in_blocks(buckets, block_rows).join(signatures, "node")
-    return spanning_links(candidates, _by_estimate(minhash))
+    return spanning_links(blocks.join(signatures, "node"), _by_estimate(minhash))
+
+
+def _rarest_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """For each `node`, as `group`s, so many of its rarest shingles that every link shares one.
+
+    This is prefix filtering (Chaudhuri et al., 2006). Shingles that no other text has are left out,
+    so a text with enough words of its own gets no row at all.
+    """
+
+    def shingle(strings: pa.Array) -> list:
+        return [[hashes.view(np.int64) for hashes in shingle_sets(strings, minhash.shingle_words)]]
+
+    sets = with_computed(texts, "shingles array<long>", shingle, F.col("payload"))
+    n_shingles = F.size("shingles").cast("long").alias("n")
+    shingles = spill(sets.select("node", n_shingles, F.explode("shingles").alias("group")))
+    shared = shingles.groupBy("group").count().where(F.col("count") > 1)
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "group")
+    rank = F.row_number().over(commonest_first).cast("long")
+    ranked = lookup_join(shingles, shared, ["group"]).withColumn("rank", rank)
+    rare = 100 * F.col("rank") >= minhash.percent * F.col("n")
+    return spill(ranked.where(rare).select("group", "node"))
 
 
 def _confirmed_links(
-    docs: DataFrame, sets: DataFrame, families: DataFrame, minhash: MinHash, block_rows: int
+    texts: DataFrame, sets: DataFrame, families: DataFrame, minhash: MinHash, block_rows: int
 ) -> DataFrame:
     heads = families.select(F.col("root").alias("node"), "root").distinct()
     weights = sets.select("node", F.ceil(F.col("n_shingles") / SHINGLES_PER_ROW).alias("weight"))
     members = families.unionByName(heads).withColumnRenamed("root", "group").join(weights, "node")
     blocks = broadcast_if_few(spill(in_blocks(members, block_rows)))
-    texts = docs.select(F.col("doc_id").alias("node"), F.col("text").alias("payload"))
     return spanning_links(texts.join(blocks, "node"), _by_full_sets(minhash))
 
 
