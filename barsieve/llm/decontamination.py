@@ -1,21 +1,21 @@
 """Finding the passages of benchmark items in a corpus, by Wu-Manber search over words.
 
-The benchmark travels to the documents, which are never shuffled. A benchmark beyond `part_bytes` is
-searched part by part, so what a task or the driver holds stays bounded.
+The benchmark travels to the documents, which are not shuffled. One beyond `part_bytes` is searched
+part by part, so what a task or the driver holds stays bounded, and the hits are joined at the end.
 """
 
 import math
 from collections import defaultdict
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsieve.llm.frames import text_of, with_computed
+from barsieve.llm.frames import text_of, unused_name, with_computed
 from barsieve.llm.text import ALPHANUMERIC, Texts, covered, distinct, ragged, range_sums
 from barsieve.llm.wu_manber import WuManber
 from barsieve.sources.scratch import spill
@@ -54,13 +54,25 @@ def with_benchmark_hits(
     items = items.distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_parts = math.ceil(n_bytes / part_bytes)
-    earlier = [F.array().cast(PASSAGES), F.array().cast("array<string>")]
-    for part in range(n_parts):
+    nothing = {"passages": F.array().cast(PASSAGES), "item_ids": F.array().cast("array<string>")}
+
+    def search(rows: DataFrame, part: int, *earlier: Column) -> DataFrame:
         in_part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part
-        search = partial(_findings, BenchmarkIndex(items.where(in_part).toArrow(), window))
-        docs = with_computed(spill(docs) if part else docs, FINDINGS, search, text_of("text"), *earlier)
-        earlier = [F.col("passages"), F.col("item_ids")]
-    return docs
+        index = BenchmarkIndex(items.where(in_part).toArrow(), window)
+        return with_computed(rows, FINDINGS, partial(_findings, index), text_of("text"), *earlier)
+
+    if n_parts == 1:
+        return search(docs, 0, *nothing.values())
+    digest, others = F.sha2(text_of("text"), 256), unused_name(docs, "others")
+    passes = (search(docs, part, *nothing.values()) for part in range(1, n_parts))
+    hits = [spill(rows.where("n_hit > 0").select(digest.alias("of"), *nothing)) for rows in passes]
+    merged = reduce(DataFrame.union, hits).groupBy("of").agg(
+        *(F.flatten(F.collect_set(name)).alias(name) for name in nothing)
+    )
+    found = merged.select(F.struct("*").alias(others)).hint("rebalance")
+    joined = docs.join(found, digest == F.col(others)["of"], "left")
+    earlier = (F.coalesce(F.col(others)[name], empty) for name, empty in nothing.items())
+    return search(joined, 0, *earlier).drop(others)
 
 
 class BenchmarkIndex:
@@ -106,7 +118,9 @@ def _findings(
     numbers = pc.index_in(words.to_arrow(), index.vocabulary).fill_null(-1).to_numpy()
     owners = words.owners()
     origins = np.repeat(words.offsets[:-1], pc.list_value_length(passages).to_numpy())
-    hit = covered(*(origins + edge.to_numpy() for edge in passages.flatten().flatten()), len(owners))
+    hit = covered(
+        *(origins + edge.to_numpy() for edge in passages.flatten().flatten()), len(owners)
+    )
     found = [set(ids) for ids in item_ids.to_pylist()]
     for group in index.groups:
         starts, windows = group.matcher.search(numbers)
@@ -122,5 +136,7 @@ def _findings(
 def _passages(hit: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     runs = Texts(hit.tobytes(), offsets).runs(bytes(range(256)))
     origins = offsets[runs.owners()]
-    edges = pa.StructArray.from_arrays([runs.starts - origins, runs.ends - origins], ["start", "end"])
+    edges = pa.StructArray.from_arrays(
+        [runs.starts - origins, runs.ends - origins], ["start", "end"]
+    )
     return pa.ListArray.from_arrays(runs.offsets, edges)
