@@ -31,11 +31,11 @@ N_CANDIDATES = 4096
 
 # A cue must be this much better than chance, in nats, and be right this share of the way from the
 # rate of toxic examples to always.
-MIN_GAIN = 6.0
+MIN_GAIN = 4.0
 MIN_LIFT = 0.3
 
 # An example counts this much less with each cue that explains it.
-EXPLAINED = 0.6
+EXPLAINED = 0.8
 
 # For the constant, the log amount and the log density of cues.
 PRIOR_CURVE = np.array([-3.0, 3.0, 1.0])
@@ -56,9 +56,9 @@ def fit_toxicity(
     """Learn from `labels` of `doc_id` and `toxic` (1 or 0), and the `text` of `docs`.
 
     The character model counts all documents. The classifier is fitted on at most `max_examples`
-    labelled ones, picked by a hash of their id. Null ids and labels are passed over. An id with
-    several labels is toxic if any says so, and one with several texts stands for the greatest.
-    Without toxic examples there are no cues, and every text scores low.
+    labelled ones, picked by a hash of their id; equal texts count once. Null ids and labels are
+    passed over. An id with several labels is toxic if any says so, and one with several texts
+    stands for the greatest. Without toxic examples there are no cues, and every text scores low.
     """
     if not 0 < max_examples <= MAX_BROADCAST_ROWS:
         raise ValueError(f"max_examples must be from 1 to {MAX_BROADCAST_ROWS}")
@@ -68,9 +68,12 @@ def fit_toxicity(
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    examples = spill(with_restored_text(texts, character_costs).select("restored", "toxic"))
+    restored = with_restored_text(texts, character_costs)
+    examples = spill(restored.select("restored", "toxic").distinct())
     cues, cue_weights = _learn_cues(examples)
-    return ToxicityModel(character_costs, cues, cue_weights, _fit_curve(examples, cues, cue_weights))
+    return ToxicityModel(
+        character_costs, cues, cue_weights, _fit_curve(examples, cues, cue_weights)
+    )
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -159,7 +162,9 @@ def _learn_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     table = marked.select("present", "toxic").toArrow()
     lists = table["present"].combine_chunks()
     chosen, weights = choose_cues(
-        pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy(), table["toxic"].to_numpy()
+        pc.list_parent_indices(lists).to_numpy(),
+        lists.flatten().to_numpy(),
+        table["toxic"].to_numpy(),
     )
     return candidates[chosen], weights
 
@@ -169,9 +174,9 @@ def choose_cues(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Greedily pick features, given the pairs of an example and a feature that it has.
 
-    Each pick discounts the toxic examples that it explains. So the harmless words of a toxic
-    document are passed over, however often that document was copied. A cue's weight is the share of
-    toxic examples among those that have it.
+    Each pick discounts the toxic examples that it explains. So few harmless words of a toxic
+    document get in, however many near copies it has. A cue's weight is the share of toxic examples
+    among those that have it.
     """
     rate = (toxic.sum() + 1) / (len(toxic) + 2)
     n_all = np.bincount(features)
