@@ -60,8 +60,8 @@ def _events(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         return [[list(map(vars, turn_events(role, text, tools))) for role, text in pairs]]
 
     turn, role = F.col("turn").cast("long"), F.make_valid_utf8(F.col("role").cast("string"))
-    rows = turns.select("conv_id", turn, role.alias("role"), text_of("text").alias("text")).distinct()
-    parsed = with_computed(rows, EVENTS, read_turns, F.col("text"), F.col("role"))
+    rows = turns.select("conv_id", turn, role.alias("role"), text_of("text").alias("text"))
+    parsed = with_computed(rows.distinct(), EVENTS, read_turns, F.col("text"), F.col("role"))
     numbered = parsed.select(
         "conv_id", "turn", F.xxhash64("role", "text").alias("tie"), F.posexplode("events")
     )
@@ -99,7 +99,9 @@ def _linked_events(events: DataFrame, links: DataFrame) -> DataFrame:
     joined = keyed.join(links.hint("shuffle_hash"), "link", "left")
     answers = ~is_call & fault.isNull()
     checked = _with_fault(joined, F.concat(fault, F.lit(" "), "call_id"))
-    return checked.withColumns({"answers": answers, "place": F.when(answers, call_place).otherwise(place)})
+    return checked.withColumns(
+        {"answers": answers, "place": F.when(answers, call_place).otherwise(place)}
+    )
 
 
 def _broken_references(events: DataFrame, links: DataFrame) -> DataFrame:
@@ -135,4 +137,6 @@ def _transcripts(placed: DataFrame, part_turns: int) -> DataFrame:
     )
     counts = ["n_messages", "n_calls", "n_linked"]
     valid = (F.size("faults") == 0).alias("valid")
-    return parts.select("conv_id", "first_turn", "overflow_no", "transcript", *counts, "faults", valid)
+    return parts.select(
+        "conv_id", "first_turn", "overflow_no", "transcript", *counts, "faults", valid
+    )

@@ -83,7 +83,7 @@ def slot_counts(
 
 
 def broadcast_if_few(narrow: DataFrame) -> DataFrame:
-    """Let a join with these cheap, narrow rows leave the texts unshuffled, if their count allows."""
+    """Let a join with these cheap, narrow rows leave the texts unshuffled, if they are few."""
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
 
 

@@ -66,6 +66,7 @@ class Guesser:
     def __init__(self, words: Iterable[str] = ()):
         ordered = dict.fromkeys([*COMMON_PASSWORDS, *words])
         self._ranks = {word: rank for rank, word in enumerate(ordered, start=2)}
+        self._openings = {word[:MIN_PIECE] for word in ordered}
 
     def cheapest(self, value: str) -> tuple[float, list[Piece]]:
         """The binary logarithm of the guesses for `value`, and the pieces that achieve it."""
@@ -103,6 +104,8 @@ class Guesser:
         plain = "".join(character.lower()[0] for character in value)
         for reading in dict.fromkeys([plain, *(plain.translate(table) for table in UNLEET)]):
             for start in range(len(value)):
+                if reading[start : start + MIN_PIECE] not in self._openings:
+                    continue
                 for end in range(start + MIN_PIECE, min(start + MAX_PIECE, len(value)) + 1):
                     if rank := self._ranks.get(word := reading[start:end]):
                         swaps = sum(map(str.__ne__, word, plain[start:end]))

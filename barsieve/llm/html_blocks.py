@@ -24,7 +24,8 @@ UNSEEN = frozenset(
 )
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 
 # The open elements that a start tag ends, when it meets them before any other block.
@@ -132,8 +133,6 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:
-        if self._open[-1].unseen and self._open[-1].tag in BLOCKS:
-            return
         pieces, self._pieces = self._pieces, []
         text = " ".join("".join(data for data, _ in pieces).split())
         if not text:

@@ -49,8 +49,8 @@ def children(value: object) -> list:
 
 def reference_in(value: object) -> str | None:
     """The call whose result a value of the form `{"$ref": "<call id>"}` stands for."""
-    is_reference = isinstance(value, dict) and len(value) == 1 and isinstance(value.get("$ref"), str)
-    return value["$ref"] if is_reference else None
+    target = value.get("$ref") if isinstance(value, dict) and len(value) == 1 else None
+    return target if isinstance(target, str) else None
 
 
 def violations(value: object, schema: Mapping, path: str = "$") -> Iterator[str]:
@@ -79,7 +79,9 @@ def violations(value: object, schema: Mapping, path: str = "$") -> Iterator[str]
         for number, item in enumerate(value):
             yield from violations(item, schema.get("items", {}), f"{path}[{number}]")
     elif isinstance(value, dict):
-        yield from (f"{path}.{key} required" for key in schema.get("required", ()) if key not in value)
+        yield from (
+            f"{path}.{key} required" for key in schema.get("required", ()) if key not in value
+        )
         for key, item in value.items():
             rule = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
             if rule is False:

@@ -47,7 +47,9 @@ def fit_block_classifier(
     """
 
     def examples(strings: pa.Array) -> list:
-        pages = ([b for b in text_blocks(html) if b.zone != UNMARKED] for html in strings.to_pylist())
+        pages = (
+            [b for b in text_blocks(html) if b.zone != UNMARKED] for html in strings.to_pylist()
+        )
         return [[[[float(b.zone == MAIN), *_features(b)] for b in blocks] for blocks in pages]]
 
     one_in = max(1, math.ceil(pages.count() / max_pages))

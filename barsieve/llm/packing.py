@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,6 +54,30 @@ def pack_documents(
     return pools.applyInArrow(lambda table: _pack_pool(table, capacity), schema)
 
 
+def packed_sequences(plan: DataFrame, docs: DataFrame) -> DataFrame:
+    """Carry out a plan on documents of a unique `doc_id` and their `tokens`.
+
+    Gives each `bin_id` with its `tokens`, and the `doc_ids` and `offsets` of its pieces, which a
+    trainer needs to keep attention within a document. A bin's capacity bounds its row.
+    """
+    spans = plan.dropna(subset="bin_id").groupBy("doc_id").agg(
+        F.collect_list(F.struct("bin_id", "bin_offset", "token_start", "n_tokens")).alias("spans")
+    )
+
+    def cut(span: Column) -> Column:
+        start, length = (span[name].cast("int") for name in ("token_start", "n_tokens"))
+        return span.withField("tokens", F.slice("tokens", start + 1, length))
+
+    joined = docs.select("doc_id", "tokens").join(spans, "doc_id")
+    pieces = joined.select("doc_id", F.inline(F.transform("spans", cut)))
+    in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "tokens")))
+    return pieces.groupBy("bin_id").agg(
+        F.flatten(in_order["tokens"]).alias("tokens"),
+        in_order["doc_id"].alias("doc_ids"),
+        in_order["bin_offset"].alias("offsets"),
+    )
+
+
 def best_fit(
     sizes: Sequence[int], sources: Sequence, clusters: Sequence, capacity: int
 ) -> list[tuple[int, int] | None]:

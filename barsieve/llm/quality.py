@@ -26,7 +26,7 @@ from barsieve.llm.text import (
 
 DEFAULT_BUCKETS = 1 << 17
 
-# In nats per n-gram. Ordinary text scores near 0, since most of a corpus resembles the trusted part.
+# In nats per n-gram. Ordinary text scores near 0, as most of a corpus is like the trusted part.
 DEFAULT_THRESHOLD = -0.25
 
 # The count that every bucket starts with, which keeps rare n-grams from deciding.

@@ -47,7 +47,7 @@ def delete_repeated_runs(
         .groupBy(F.col("doc_id").alias(owner))
         .agg(F.sort_array(F.collect_set("number")).alias(numbers))
     )
-    joined = docs.join(per_document, F.col("doc_id") == F.col(owner), "left")
+    joined = docs.join(per_document.hint("rebalance"), F.col("doc_id") == F.col(owner), "left")
     n_lines = F.zeroifnull(F.array_size(lines))
     staying = F.array_except(F.sequence(F.lit(0), n_lines - 1), F.col(numbers))
     rest = F.array_join(F.transform(staying, lambda number: F.col(lines)[number]), "\n")

@@ -35,7 +35,9 @@ MIN_VALUE_CHARS = 6
 KINDS = (*FORMATS, "password", "weak_password")
 
 # Where credentials stand: settings, command options, prose, URLs and authorization headers.
-_CUE = r"pass(?:word|wd|phrase|code|wort)|pwd|secret|token|credentials?|(?:api|access|auth)[_ -]?key"
+_CUE = (
+    r"pass(?:word|wd|phrase|code|wort)|pwd|secret|token|credentials?|(?:api|access|auth)[_ -]?key"
+)
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;)]))"""
 CONTEXTS = [
     re.compile(pattern, re.IGNORECASE | re.ASCII)
@@ -66,7 +68,8 @@ def common_words(docs: DataFrame, count: int = DEFAULT_DICTIONARY_WORDS) -> list
                 wanted = pc.match_substring_regex(found, rf"^\pL{{{MIN_PIECE},{MAX_PIECE}}}$")
                 yield pa.record_batch({"word": found.cast(pa.string()), "n": counts}).filter(wanted)
 
-    partial = docs.select(text_of("text").alias("text")).mapInArrow(count_words, "word string, n long")
+    texts = docs.select(text_of("text").alias("text"))
+    partial = texts.mapInArrow(count_words, "word string, n long")
     totals = partial.groupBy(F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
     return totals.orderBy(F.desc("n"), "word").limit(count).toArrow()["word"].to_pylist()
 
@@ -112,7 +115,8 @@ def _secrets(text: str, has_cue: bool, guesser: Guesser, strong_bits: float) ->
                 continue
             bits, pieces = guesser.cheapest(value)
             if bits >= strong_bits or _is_made_like_a_password(value, pieces):
-                found.append(("password" if bits >= strong_bits else "weak_password", start, end, bits))
+                kind = "password" if bits >= strong_bits else "weak_password"
+                found.append((kind, start, end, bits))
                 reported[start:end] = b"\1" * (end - start)
     return sorted(found, key=lambda secret: (secret[1], KINDS.index(secret[0])))
 

@@ -1,4 +1,4 @@
-"""Counting the tokens of texts under a byte-level BPE vocabulary."""
+"""The tokens of texts under a byte-level BPE vocabulary."""
 
 import base64
 import os
@@ -29,7 +29,8 @@ class Tokenizer:
     def __init__(self, path: str | None = None):
         if not path and FOLDER_VARIABLE not in os.environ:
             raise FileNotFoundError(f"name a .tiktoken vocabulary file, or set {FOLDER_VARIABLE}")
-        self._ranks = Path(path or f"{os.environ[FOLDER_VARIABLE]}/{DEFAULT_VOCABULARY}").read_bytes()
+        path = path or f"{os.environ[FOLDER_VARIABLE]}/{DEFAULT_VOCABULARY}"
+        self._ranks = Path(path).read_bytes()
         self._encoding = None
 
     def encode(self, text: str) -> list[int]:
@@ -61,3 +62,14 @@ def with_token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFra
         text_of("text"),
         chunk_bytes=CHUNK_BYTES,
     )
+
+
+def with_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Add or replace `tokens`, the ids that `with_token_counts` counts."""
+    tokenizer = Tokenizer(vocabulary)
+    return with_computed(
+        docs,
+        "tokens array<int>",
+        lambda strings: [[tokenizer.encode(text) for text in strings.to_pylist()]],
+        text_of("text"),
+    )

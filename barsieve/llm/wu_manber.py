@@ -56,7 +56,7 @@ class WuManber:
         return np.concatenate(found)
 
     def _bucket_keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The suffix's hash picks the bucket. The prefix's narrows it, as endings are often alike."""
+        """The suffix's hash picks the bucket. The prefix's narrows it, since endings recur."""
         suffixes = self._slots(words, starts + self.length - self._block)
         return suffixes << self._table_bits | self._slots(words, starts)
 
