@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsieve.functions.numbers import clamp
+from barsieve.functions.numbers import clamp, holds
 from barsieve.operators.clustering import with_clusters
 from barsieve.operators.events import OUTCOME_BARS, forward_return
 from barsieve.operators.rolling import with_price_change
@@ -13,13 +13,15 @@ from barsieve.plans.prices import stock_prices
 from barsieve.profiles import EQUITY
 from barsieve.sources.inputs import Locations
 from barsieve.sources.outputs import Outputs
+from barsieve.sources.scratch import pin
 
 FEATURES = ("volatility", "trend", "above_share")
 PHASE_DAYS = 20
 
-# Daily and 20-bar returns are limited to these sizes, so that misprints do not steer the means.
+UNCLASSIFIED = "unclassified"
+
+# For the features alone, daily returns are limited to this size, so that no misprint makes a phase.
 MAX_DAILY_RETURN = 0.2
-MAX_OUTCOME = 1.0
 # A day with fewer returns than this share of the recent busiest is no market day, but stray bars.
 MIN_ATTENDANCE = 0.5
 
@@ -30,7 +32,8 @@ def market_regimes(spark: SparkSession, data: Locations, output: str | None = No
     There is one row per regime and rule, with 'ALL' for all bars. `mean_return` and `win_rate` look
     20 bars ahead, and `excess_return` is the margin over all bars of the same regime. The phases
     are learned from the whole history, so they describe it and are no forecast. Each day's regime
-    is stored in the table `market_days`.
+    is stored in the table `market_days`. Every bar counts, and no return is capped. The days before
+    the 20th market day have too short a past, and form the regime 'unclassified'.
     """
     days = with_regimes(market_days(stock_prices(spark, data)))
     stored = Outputs(spark, output).publish("market_days", days)
@@ -38,11 +41,12 @@ def market_regimes(spark: SparkSession, data: Locations, output: str | None = No
 
 
 def market_days(prices: DataFrame) -> DataFrame:
-    """One row per market day, with the `FEATURES` of the market and the day's `outcomes` by rule.
+    """One row per day, with the `FEATURES` of the market and the day's `outcomes` by rule.
 
     `volatility` and `trend` are the spread and mean of the average stock's recent daily returns.
+    A day with only a few stray bars takes the features of the market day before it.
     """
-    later = clamp(forward_return(OUTCOME_BARS), -MAX_OUTCOME, MAX_OUTCOME)
+    later = forward_return(OUTCOME_BARS)
     bars = judge_daily(with_price_change(prices).withColumn("later", later), EQUITY)
     hits = {rule: F.col(rule) for rule in EQUITY.daily_rules} | {"ALL": F.isnotnull("price")}
     outcomes = [
@@ -62,31 +66,34 @@ def market_days(prices: DataFrame) -> DataFrame:
         F.array(*outcomes).alias("outcomes"),
     )
     recent = CALENDAR.trailing(PHASE_DAYS)
-    return (
-        days.withColumn("attendance", F.try_divide("n_stocks", F.max("n_stocks").over(recent)))
-        .where(F.col("attendance") >= MIN_ATTENDANCE)
-        .withColumns(
-            {
-                "volatility": F.stddev("market_return").over(recent),
-                "trend": F.avg("market_return").over(recent),
-                "day_no": CALENDAR.row_no(),
-            }
-        )
-        .where(F.col("day_no") >= PHASE_DAYS)
-        .select("ts", "n_stocks", *FEATURES, "outcomes")
+    attendance = F.try_divide("n_stocks", F.max("n_stocks").over(recent))
+    days = pin(days.withColumn("is_market_day", holds(attendance >= MIN_ATTENDANCE)))
+    features = F.struct(
+        F.stddev("market_return").over(recent).alias("volatility"),
+        F.avg("market_return").over(recent).alias("trend"),
+        "above_share",
     )
+    known = F.when(CALENDAR.row_no() >= PHASE_DAYS, features).alias("features")
+    described = days.join(days.where("is_market_day").select("ts", known), "ts", "left")
+    latest = F.last("features", ignorenulls=True).over(CALENDAR.so_far)
+    filled = described.withColumn("features", latest)
+    return filled.select("ts", "n_stocks", "is_market_day", "features.*", "outcomes")
 
 
 def with_regimes(days: DataFrame) -> DataFrame:
     """Cluster the days in three. The most volatile is 'stressed', the flattest other 'calm'."""
-    clustered = with_clusters(days, FEATURES, 3, "ts")
+    clustered = with_clusters(
+        days.where("is_market_day").dropna(subset=FEATURES), FEATURES, 3, "ts"
+    )
     centres = clustered.groupBy("cluster_id").agg(*(F.avg(name).alias(name) for name in FEATURES))
     by_volatility = sorted(centres.collect(), key=lambda centre: centre.volatility)
     ordered = sorted(by_volatility[:2], key=lambda centre: abs(centre.trend)) + by_volatility[2:]
     regime = F.lit(None).cast("string")
     for centre, name in zip(ordered, ("calm", "trending", "stressed")):
         regime = F.when(F.col("cluster_id") == centre.cluster_id, name).otherwise(regime)
-    return clustered.select(regime.alias("regime"), *days.columns)
+    labelled = days.join(clustered.select("ts", regime.alias("regime")), "ts", "left")
+    latest = F.last("regime", ignorenulls=True).over(CALENDAR.so_far)
+    return labelled.select(F.coalesce(latest, F.lit(UNCLASSIFIED)).alias("regime"), *days.columns)
 
 
 def rule_scores(days: DataFrame) -> DataFrame:
