@@ -1,8 +1,8 @@
 """Grouping symbols whose return vectors have a cosine above a threshold.
 
-Vectors are compared by matrix products in tiles of bounded size. A tile reports a link count and a
-local group per symbol and never the pairs themselves, so output stays linear even if a third of
-all symbols are linked to each other.
+Vectors that share a hash bucket are compared by matrix products, in tiles of bounded size. A tile
+reports a link count and a local group per symbol and never the pairs themselves, so output stays
+linear even if a third of all symbols are linked to each other.
 """
 
 import math
@@ -19,10 +19,8 @@ from barsieve.operators.joins import lookup_join
 from barsieve.operators.vectors import MAX_MATRIX_CELLS, ReturnVectors, as_lists, as_matrix
 from barsieve.sources.scratch import pin, spill
 
-# Without hashing, a vector is copied once per shard. Beyond this many, shards grow instead, up to
-# `MAX_SHARD_GROWTH` times their usual size.
-WANTED_SHARDS = 6
-MAX_SHARD_GROWTH = 6
+# Buckets are uneven, so there are this many for each tile's worth of vectors.
+BUCKETS_PER_TILE = 2
 
 
 class Hashing(NamedTuple):
@@ -40,26 +38,23 @@ class Hashing(NamedTuple):
         return np.column_stack(numbers)
 
 
-def choose_hashing(n_tiles: float, threshold: float, miss_chance: float) -> Hashing | None:
-    """The hashing (Charikar, 2002) that gives buckets of about one tile, or None to go without.
+def choose_hashing(n_tiles: float, threshold: float, miss_chance: float) -> Hashing:
+    """The hashing (Charikar, 2002) whose buckets mostly fit into a tile.
 
     It has as many bands as it takes for a pair right at the threshold to share a bucket except with
-    `miss_chance`. That many copies of each vector only pay off once there are more tiles than that.
+    `miss_chance`.
     """
-    if n_tiles <= 1 or miss_chance <= 0:
-        return None
-    bits = math.ceil(math.log2(n_tiles))
+    bits = math.ceil(math.log2(BUCKETS_PER_TILE * (n_tiles + 1)))
     same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-    bands = math.ceil(math.log(miss_chance) / math.log1p(-same_bucket))
-    return Hashing(bits, bands) if bands < n_tiles else None
+    return Hashing(bits, math.ceil(math.log(miss_chance) / math.log1p(-same_bucket)))
 
 
 def linked_groups(
     vectors: ReturnVectors, threshold: float = 0.9, miss_chance: float = 1e-12
 ) -> DataFrame:
     """Every symbol with its group's first symbol and size, and its own number of links."""
-    if not 0 < threshold < 1:
-        raise ValueError("the threshold must lie between 0 and 1")
+    if not (0 < threshold < 1 and 0 < miss_chance < 1):
+        raise ValueError("the threshold and the miss chance must lie between 0 and 1")
     # Identical vectors are compared once, by their first symbol.
     originals = vectors.rows.groupBy("fingerprint").agg(
         F.min("symbol").alias("symbol"),
@@ -67,7 +62,7 @@ def linked_groups(
         F.any_value("vector").alias("vector"),
     )
     hashing = choose_hashing(vectors.n_symbols / vectors.tile_rows, threshold, miss_chance)
-    entries = _hashed(originals, vectors, hashing) if hashing else _unhashed(originals, vectors)
+    entries = _hashed(originals, vectors, hashing)
     found = pin(
         _tiles(entries.drop("fingerprint"))
         .groupBy("band", "bucket", "low_shard", "high_shard")
@@ -103,21 +98,12 @@ def _hashed(rows: DataFrame, vectors: ReturnVectors, hashing: Hashing) -> DataFr
 
     hashed = pin(rows.withColumn("buckets", buckets("vector")))
     entries = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    # Buckets scatter around one tile; only those well above it are worth cutting.
+    # A tile holds two shards, so only a bucket larger than that is worth cutting.
     n_shards = F.ceil(F.count("*") / (2 * vectors.tile_rows)).alias("n_shards")
     crowded = spill(entries.groupBy("band", "bucket").agg(n_shards).where(F.col("n_shards") > 1))
     return entries.join(crowded, ["band", "bucket"], "left").fillna({"n_shards": 1})
 
 
-def _unhashed(rows: DataFrame, vectors: ReturnVectors) -> DataFrame:
-    """All vectors as entries of a single bucket."""
-    n_tiles = math.ceil(vectors.n_symbols / vectors.tile_rows)
-    n_shards = max(1, min(n_tiles, WANTED_SHARDS), math.ceil(n_tiles / MAX_SHARD_GROWTH))
-    return rows.withColumns(
-        {"buckets": F.lit([0]), "band": F.lit(0), "bucket": F.lit(0), "n_shards": F.lit(n_shards)}
-    )
-
-
 def _tiles(entries: DataFrame) -> DataFrame:
     """Send each entry to the tiles in which its shard meets each shard of its bucket."""
     return (

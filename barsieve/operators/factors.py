@@ -11,28 +11,28 @@ from pyspark.sql import functions as F
 
 from barsieve.operators.vectors import ReturnVectors, as_lists, as_matrix
 
-SPARE_DIRECTIONS = 10
-CONVERGED_GAIN = 1e-6
+SPARE_DIRECTIONS = 60
+CONVERGED_GAIN = 1e-9
 
 
-def leading_factors(vectors: ReturnVectors, n: int, max_width: int | None = None) -> np.ndarray:
+def leading_factors(vectors: ReturnVectors, n: int, spare: int = SPARE_DIRECTIONS) -> np.ndarray:
     """The `n` leading factors as the columns of a matrix with one row per day.
 
-    Symbols stay on the executors; only their Gram matrix times a basis of bounded size comes back.
-    Up to about eight years of days that basis is complete and one pass is exact. For longer
-    calendars it is narrower, and subspace iteration repeats the pass until nothing more is gained.
+    Symbols stay on the executors; only their Gram matrix times a narrow basis comes back. Subspace
+    iteration repeats that pass until nothing more is gained. `spare` further directions speed it
+    up.
     """
     n_days = vectors.n_days
     if n_days < n or not vectors.n_symbols:
         return np.eye(n_days, n)
-    width = min(n_days, max(n + SPARE_DIRECTIONS, max_width or vectors.max_matrix_rows))
+    width = min(n_days, n + spare)
     image, captured = np.random.default_rng(0).standard_normal((n_days, width)), 0.0
     while True:
-        basis = np.eye(n_days) if width == n_days else np.linalg.qr(image).Q
+        basis = np.linalg.qr(image).Q
         image = _gram_times(vectors.rows, basis)
         strengths, rotation = np.linalg.eigh(basis.T @ image)
         gain, captured = strengths[-n:].sum() - captured, strengths[-n:].sum()
-        if width == n_days or gain <= captured * CONVERGED_GAIN:
+        if gain <= captured * CONVERGED_GAIN:
             break
     factors = basis @ rotation[:, : -n - 1 : -1]
     # A factor's sign is arbitrary. Making its largest entry positive keeps reruns comparable.

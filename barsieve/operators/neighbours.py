@@ -1,12 +1,11 @@
 """Approximate nearest neighbours by cosine, through an inverted index.
 
-Vectors are clustered into cells of about one tile, and each is compared with the cells nearest to
-it. How many cells that takes depends on the data, so it is measured: a small sample is searched
-exactly, and the search probes as many cells as the sample needed for the wanted recall.
+All vectors are clustered into cells, and each is compared with the cells nearest to it. How many
+cells that takes depends on the data. So the search keeps doubling their number until that improves
+next to none of its results.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,114 +19,88 @@ from barsieve.operators.joins import lookup_join
 from barsieve.operators.vectors import ReturnVectors, as_lists, as_matrix
 from barsieve.sources.scratch import pin, spill
 
-TRAINING_VECTORS_PER_CELL = 64
-CALIBRATION_VECTORS = 256
 QUERY_TILES_PER_TASK = 2
+FINDS = "fingerprint string, peer string, similarity double"
 
 
-def nearest_peers(vectors: ReturnVectors, k: int = 5, recall: float = 0.97) -> DataFrame:
-    """Each symbol's `k` most similar others, as `place`, `peer` and the exact `similarity`."""
+def nearest_peers(vectors: ReturnVectors, k: int = 5, settled: float = 0.015) -> DataFrame:
+    """Each symbol's `k` most similar others, as `place`, `peer` and the exact `similarity`.
+
+    The search ends once a doubling of the probed cells replaces at most the share `settled` of all
+    results.
+    """
     # Identical vectors share one search. It finds one peer too many, since it finds the symbol too.
     copy_no = F.row_number().over(Window.partitionBy("fingerprint").orderBy("symbol"))
-    corpus = vectors.rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
-
-    n_cells = min(math.ceil(vectors.n_symbols / vectors.tile_rows), vectors.max_matrix_rows)
-    if n_cells > 1:
-        placed, layout = _index(pin(corpus), vectors, n_cells, k + 1, recall)
-    else:
-        placed, layout = corpus.withColumn("cells", F.lit([0])), None
-
-    found = _best(_search(placed, layout, k + 1), "fingerprint", k + 1).drop("place")
+    corpus = pin(vectors.rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
+    found = _widening_search(corpus, vectors, k + 1, settled)
     members = lookup_join(vectors.rows.select("symbol", "fingerprint"), found, ["fingerprint"])
     peers = _best(members.where(F.col("peer") != F.col("symbol")), "symbol", k)
     return peers.select("symbol", "place", "peer", "similarity")
 
 
-def _index(
-    corpus: DataFrame, vectors: ReturnVectors, n_cells: int, n: int, recall: float
-) -> tuple[DataFrame, DataFrame]:
-    """Give each vector the `cells` to probe, its own first, and cut crowded cells into tiles."""
-    centres = _cell_centres(corpus.where(F.col("copy_no") == 1), n_cells)
-    n_probes = max(n, _probes_needed(corpus, vectors, centres, n, recall))
-    placed = pin(corpus.withColumn("cells", _nearest_cells(centres, n_probes)))
-    n_members, n_visitors = F.count_if(F.col("probe") == 0), F.count("*")
-    layout = (
-        placed.select(F.posexplode("cells").alias("probe", "cell"))
-        .groupBy("cell")
-        .agg(
-            F.greatest(F.ceil(n_members / vectors.tile_rows), F.lit(1)).alias("n_shards"),
-            F.ceil(n_visitors / (vectors.tile_rows * QUERY_TILES_PER_TASK)).alias("n_lanes"),
-        )
-    )
-    return placed, spill(layout)
+def _widening_search(
+    corpus: DataFrame, vectors: ReturnVectors, n: int, settled: float
+) -> DataFrame:
+    """The `n` best peers of each fingerprint. The first `n` cells hold that many in any case."""
+    found = corpus.sparkSession.createDataFrame([], f"{FINDS}, is_new boolean")
+    if not vectors.n_symbols:
+        return found
+    # The centres are broadcast, which bounds their number. Crowded cells are cut into tiles.
+    n_cells = min(math.ceil(math.sqrt(vectors.n_symbols) / 2), vectors.max_matrix_rows)
+    centres = _cell_centres(corpus.where(F.col("copy_no") == 1), max(n_cells, 2))
+    probes = range(n)
+    while probes.start < len(centres.value):
+        fresh = _search(corpus, centres, probes, vectors.tile_rows, n)
+        both = found.withColumn("is_new", F.lit(False)).union(fresh.select("*", F.lit(True)))
+        found = spill(_best(both, "fingerprint", n).drop("place"))
+        if found.agg(F.avg(F.col("is_new").cast("int"))).first()[0] <= settled:
+            break
+        probes = range(probes.stop, 2 * probes.stop)
+    return found
 
 
 def _cell_centres(distinct: DataFrame, n_cells: int) -> Broadcast:
-    """At most `n_cells` unit-length centres, from k-means on a sample of the vectors."""
-    share = min(1.0, n_cells * TRAINING_VECTORS_PER_CELL / distinct.count())
-    training = distinct.sample(share, seed=0).select(array_to_vector("vector").alias("features"))
+    """At most `n_cells` unit-length centres, from k-means on all the vectors."""
+    training = distinct.select(array_to_vector("vector").alias("features"))
     model = k_means(n_cells, initMode="random", maxIter=8, seed=0).fit(training)
     centres = np.array(model.clusterCenters())
     centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
     # A cell without members is dropped, so that a number of probes finds as many vectors.
     broadcast = distinct.sparkSession.sparkContext.broadcast
-    homes = distinct.select(_nearest_cells(broadcast(centres), 1)[0].alias("cell")).distinct()
-    return broadcast(centres[sorted(row.cell for row in homes.collect())])
+    homes = distinct.select(_nearest_cells(broadcast(centres), range(0))[0].alias("cell"))
+    return broadcast(centres[sorted(row.cell for row in homes.distinct().collect())])
+
 
+def _nearest_cells(centres: Broadcast, ranks: range) -> Column:
+    """A vector's own cell, followed by the cells with the given ranks of closeness."""
 
-def _nearest_cells(centres: Broadcast, n: int) -> Column:
     @F.arrow_udf("array<long>")
     def nearest(vector: pa.Array) -> pa.Array:
-        closeness = as_matrix(vector) @ centres.value.T
-        return as_lists(np.argsort(-closeness, axis=1, kind="stable")[:, :n])
+        order = np.argsort(-(as_matrix(vector) @ centres.value.T), axis=1, kind="stable")
+        return as_lists(np.hstack([order[:, :1], order[:, ranks.start : ranks.stop]]))
 
     return nearest("vector")
 
 
-def _probes_needed(
-    corpus: DataFrame, vectors: ReturnVectors, centres: Broadcast, n: int, recall: float
-) -> int:
-    """How many cells must be probed to find `recall` of a sample's true `n` nearest."""
-    sample_size = min(CALIBRATION_VECTORS, vectors.max_matrix_rows)
-    sampled = vectors.rows.orderBy(F.xxhash64("symbol")).limit(sample_size).select("vector")
-    sample = corpus.sparkSession.sparkContext.broadcast(as_matrix(sampled.toArrow()["vector"]))
-
-    def exact_search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probe_order = np.argsort(-(sample.value @ centres.value.T), axis=1, kind="stable")
-        probes_to_reach = np.argsort(probe_order, axis=1) + 1
-        for batch in batches:
-            members = as_matrix(batch["vector"])
-            homes = np.argmax(members @ centres.value.T, axis=1)
-            query, member, similarity = _most_similar(sample.value, members, n)
-            probes = probes_to_reach[query, homes[member]]
-            yield pa.record_batch(
-                [query, batch["symbol"].take(member), similarity, probes],
-                ["query", "peer", "similarity", "probes"],
-            )
-
-    candidates = corpus.select("symbol", "vector").mapInArrow(
-        exact_search, "query long, peer string, similarity double, probes long"
-    )
-    true_peers = _best(candidates, "query", n).where(F.col("place") > 1)
-    (n_probes,) = true_peers.agg(F.percentile_approx("probes", recall)).first()
-    return n_probes or 1
-
-
-def _search(placed: DataFrame, layout: DataFrame | None, n: int) -> DataFrame:
+def _search(
+    corpus: DataFrame, centres: Broadcast, ranks: range, tile_rows: int, n: int
+) -> DataFrame:
     """Compare every lane of a cell's visitors with every shard of its members."""
+    placed = pin(corpus.withColumn("cells", _nearest_cells(centres, ranks)))
     probes = placed.select("*", F.posexplode("cells").alias("probe", "cell"))
-    if layout is None:
-        probes = probes.withColumns({"n_lanes": F.lit(1), "n_shards": F.lit(1)})
-    else:
-        probes = probes.join(layout, "cell")
+    layout = probes.groupBy("cell").agg(
+        F.greatest(F.ceil(F.count_if(F.col("probe") == 0) / tile_rows), F.lit(1)).alias("n_shards"),
+        F.ceil(F.count("*") / (tile_rows * QUERY_TILES_PER_TASK)).alias("n_lanes"),
+    )
+    probes = probes.join(spill(layout), "cell")
 
     # A cell's tiles form a grid. A visitor goes to one row of it, a member to one column.
     n_shards, n_tiles = F.col("n_shards"), F.col("n_lanes") * F.col("n_shards")
     row_start = F.pmod(F.xxhash64("symbol"), "n_lanes") * n_shards
     row = F.sequence(row_start, row_start + n_shards - 1)
     column = F.sequence(F.pmod(F.xxhash64("symbol"), n_shards), n_tiles - 1, n_shards)
-    visits = F.when(F.col("copy_no") == 1, row).otherwise(F.array())
+    visits = F.when((F.col("copy_no") == 1) & (F.col("probe") > 0), row).otherwise(F.array())
     lives = F.when(F.col("probe") == 0, column).otherwise(F.array())
     return (
         probes.withColumn("tile", F.explode(F.array_union(visits, lives)))
@@ -141,9 +114,7 @@ def _search(placed: DataFrame, layout: DataFrame | None, n: int) -> DataFrame:
             F.array_contains(lives, F.col("tile")).alias("is_member"),
         )
         .groupBy("cell", "tile")
-        .applyInArrow(
-            lambda tile: _search_tile(tile, n), "fingerprint string, peer string, similarity double"
-        )
+        .applyInArrow(lambda tile: _search_tile(tile, n), FINDS)
     )
 
 

@@ -25,8 +25,7 @@ def comovement_groups(
 ) -> DataFrame:
     """Group the stocks that chains of nearly identical daily returns connect.
 
-    Very large universes are hashed, and a link is then overlooked with at most `miss_chance`. Pass
-    0 to compare exhaustively at any size.
+    Candidates are found by hashing, which overlooks a link with at most `miss_chance`.
     """
     return linked_groups(return_vectors(stock_prices(spark, data)), threshold, miss_chance)
 

@@ -7,10 +7,10 @@ import pandas as pd
 import pytest
 
 from barsieve.operators.clustering import with_clusters
-from barsieve.operators.comovement import choose_hashing, linked_groups
+from barsieve.operators.comovement import linked_groups
 from barsieve.operators.factors import leading_factors
 from barsieve.operators.neighbours import nearest_peers
-from barsieve.operators.vectors import TILE_ROWS_SETTING, return_vectors
+from barsieve.operators.vectors import DEFAULT_TILE_ROWS, TILE_ROWS_SETTING, return_vectors
 from barsieve.plans.models.outliers import bar_anomaly_scores
 from barsieve.plans.models.peers import indicator_clusters, return_factor_model, similar_symbols
 from barsieve.plans.models.regimes import market_regimes
@@ -70,11 +70,11 @@ def share_of_true_peers(peers, returns):
     return (found.similarity >= fifth_best - 1e-9).mean()
 
 
-def test_peers_are_exact_within_one_cell(spark, data):
+def test_peers_are_exact_once_every_cell_is_probed(spark, data):
     assert share_of_true_peers(similar_symbols(spark, data), return_matrix(data)) == 1
 
 
-def test_peers_with_more_cells_than_distinct_vectors(spark, messy_data, configure):
+def test_peers_in_tiles_of_one_vector(spark, messy_data, configure):
     configure(TILE_ROWS_SETTING, 1)
     peers = similar_symbols(spark, messy_data)
     assert share_of_true_peers(peers, return_matrix(messy_data)) >= 0.93
@@ -91,18 +91,16 @@ def test_peers_through_the_index_on_planted_sectors(configure, planted_vectors,
     assert share_of_true_peers(nearest_peers(planted_vectors), planted_returns) >= 0.93
 
 
-def test_peers_through_the_index_on_weakly_related_stocks(spark, configure, data_root):
-    configure(TILE_ROWS_SETTING, 20)
+def test_peers_through_the_index_on_weakly_related_stocks(spark, data_root):
     data = str(data_root / "sf0.1")
     assert share_of_true_peers(similar_symbols(spark, data), return_matrix(data)) >= 0.93
 
 
-@pytest.mark.parametrize(("tile_rows", "hashed"), [(2000, False), (100, False), (8, True)])
+@pytest.mark.parametrize("tile_rows", [DEFAULT_TILE_ROWS, 100, 8])
 def test_every_link_is_found_and_counted_once(
-    configure, planted_vectors, planted_returns, tile_rows, hashed
+    configure, planted_vectors, planted_returns, tile_rows
 ):
     configure(TILE_ROWS_SETTING, tile_rows)
-    assert bool(choose_hashing(len(planted_returns) / tile_rows, 0.9, 1e-12)) == hashed
     links = cosines_between_others(planted_returns).to_numpy() >= 0.9
     reach = links | np.eye(len(links), dtype=bool)
     for _ in range(10):
@@ -127,7 +125,7 @@ def test_factors_are_the_leading_singular_vectors(spark, data, tmp_path):
 
 
 def test_factors_by_iteration_with_a_narrow_basis(planted_vectors, planted_returns):
-    factors = leading_factors(planted_vectors, 3, max_width=13)
+    factors = leading_factors(planted_vectors, 3, spare=10)
     # The first day has no return.
     captured = np.square(planted_returns.to_numpy() @ factors[1:]).sum()
     assert captured >= 0.9999 * np.square(np.linalg.svdvals(planted_returns)[:3]).sum()
@@ -218,14 +216,44 @@ def test_regimes_recover_planted_phases(spark, tmp_path):
 
     days = in_utc(Outputs(spark, output).table("market_days").read()).to_pandas()
     planted = [list(phases)[(ts - day(0)).days // length] for ts in days.ts]
-    assert (days.regime == planted).mean() >= 0.9
-    assert len(scores) == 3 * 5
+    too_early = days.ts < day(20)
+    assert list(days.regime == "unclassified") == list(too_early)
+    assert (days.regime == planted)[~too_early].mean() >= 0.9
+    assert (len(days), len(scores)) == (len(market), 4 * 5)
     overall = scores.xs("ALL", level="rule_name")
     assert overall.n_hits.sum() == 40 * len(days) == 40 * overall.n_days.sum()
     assert overall.mean_return["trending"] > 0 > overall.mean_return["stressed"]
     assert (overall.excess_return == 0).all()
 
 
+def test_regimes_account_for_every_hit_and_every_return_in_full(spark, small_data):
+    scores = market_regimes(spark, small_data).toPandas()
+    history = run_sql(JUDGED_STOCKS, small_data).to_pandas().sort_values(["symbol", "ts"])
+    totals = scores.groupby("rule_name").n_hits.sum()
+    assert dict(totals.drop("ALL")) == dict(history[totals.drop("ALL").index].sum())
+    prices = history.price.where(history.price > 0)
+    returns = prices.groupby(history.symbol).shift(-20) / prices - 1
+    overall = scores[scores.rule_name == "ALL"]
+    assert returns.max() > 1 and overall.n_days.sum() == history.ts.nunique()
+    assert (overall.mean_return * overall.n_measured).sum() == pytest.approx(returns.sum())
+
+
+def test_every_bar_gets_an_anomaly_score(spark, small_data):
+    expected = run_sql("SELECT DISTINCT symbol, ts FROM equity_bars", small_data).num_rows
+    assert bar_anomaly_scores(spark, small_data).where("score >= 0").count() == expected
+
+
+def test_a_misprint_among_the_first_bars_is_caught_alone(spark, tmp_path):
+    rows = []
+    for symbol in range(40):
+        prices = random_prices(60, 0, symbol)
+        prices[symbol % 8] *= 10
+        rows += bars(f"{symbol:02d}", prices)
+    scores = bar_anomaly_scores(spark, write_inputs(tmp_path, equity_bars=rows))
+    flagged = rows_of(scores.where("is_anomaly").select("symbol", "ts"))
+    assert flagged == [(f"{symbol:02d}", day(symbol % 8)) for symbol in range(40)]
+
+
 def test_anomaly_scores_find_planted_faults_and_spare_splits(spark, tmp_path):
     # Faults made up for the test: factors on open, high, low, close, adjusted close and volume.
     faults = [
@@ -253,6 +281,7 @@ def test_anomaly_scores_find_planted_faults_and_spare_splits(spark, tmp_path):
     since_fault = (found.ts - day(fault_day)).dt.days
     assert len(found) == len(rows) and np.isfinite(found.score).all()
     assert found.is_anomaly[since_fault == 0].all()
-    assert found.is_anomaly[~since_fault.between(0, 1)].mean() < 0.001
+    assert found.is_anomaly[since_fault != 0].mean() < 0.001
+    assert not found.is_anomaly[since_fault == 1].any()
     assert (found.hold_back == found.has_signal)[since_fault.between(0, 13)].all()
     assert not found.hold_back[since_fault < 0].any()
