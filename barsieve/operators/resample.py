@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.periods import TIMEFRAME_SECONDS, period_start
 from barsieve.functions.picks import first_known, last_known
+from barsieve.operators.joins import lookup_join
 from barsieve.operators.series import Series, newest_rows
 
 
@@ -94,13 +95,14 @@ def chart_points(quotes: DataFrame, keys: Sequence[str], width: int) -> DataFram
     """The quotes that decide how each series looks as a line `width` pixels wide.
 
     Those are the first, last, lowest and highest of each pixel column (Jugel et al., 2014), so no
-    spike is smoothed away. All series share one time axis.
+    spike is smoothed away. Each series has its own time axis.
     """
     seconds = F.unix_seconds("ts")
-    first, last = quotes.agg(F.min(seconds), F.max(seconds)).fillna(0).first()
-    pixel = F.floor((seconds - first) * width / (last - first + 1))
+    axes = quotes.groupBy(*keys).agg(F.min(seconds).alias("first"), F.max(seconds).alias("last"))
+    pixel = F.floor((seconds - F.col("first")) * width / (F.col("last") - F.col("first") + 1))
     tick = F.struct("ts", "seq", "price")
     by_price = F.struct("price", tick.alias("tick"))
     corners = F.array(F.min(tick), F.max(tick), F.min(by_price).tick, F.max(by_price).tick)
-    columns = quotes.groupBy(pixel, *keys).agg(F.array_distinct(corners).alias("corners"))
+    placed = lookup_join(quotes, axes, keys)
+    columns = placed.groupBy(pixel, *keys).agg(F.array_distinct(corners).alias("corners"))
     return columns.select(*keys, F.inline_outer("corners"))
