@@ -14,7 +14,8 @@ from barsieve.plans.quality import bars as bar_quality
 from barsieve.plans.quality import quotes as quote_quality
 from barsieve.plans.quotes import conversion, markets
 from barsieve.plans.research import market, patterns, performance
-from barsieve.plans.screens import alerts, current, history, live
+from barsieve.plans.screens import alerts, current, history, live, scheduled, subscribers
+from barsieve.streaming import alerts as alert_streams
 from barsieve.streaming import indicators as indicator_streams
 from barsieve.streaming import quotes as quote_streams
 from barsieve.streaming import screens as screen_streams
@@ -23,6 +24,8 @@ Job = Callable[..., DataFrame]
 
 MODULES = (
     alerts,
+    scheduled,
+    subscribers,
     current,
     history,
     live,
@@ -38,6 +41,7 @@ MODULES = (
     markets,
     conversion,
     screen_streams,
+    alert_streams,
     indicator_streams,
     quote_streams,
     peers,

@@ -3,11 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsieve.profiles import Profile
+from barsieve.profiles import PROFILES, RECOVERY_SIGNAL, Profile
 
 # A list is first joined in stretches of this many list positions.
 POSITIONS_PER_STRETCH = 65_536
 
+# The wording of the recovery signal, which comes after all other sections.
+RECOVERY_SECTION = {
+    "section_no": 2**63 - 1,
+    "signal": RECOVERY_SIGNAL,
+    "title": "RSI recovery",
+    "hint": "No longer oversold",
+    "caption": "Symbols:",
+}
+
 
 def symbol_lists(signals: DataFrame, *keys: str) -> DataFrame:
     """Per group of `keys`, the map `lists` from each signal with a hit to its list and count.
@@ -45,29 +54,45 @@ def lists_per_signal(signals: DataFrame, profile: Profile) -> DataFrame:
 def render_digests(signals: DataFrame, sections: DataFrame, profile: Profile) -> DataFrame:
     """One digest for each `as_of` date among the signals. A date without a hit has none.
 
-    Every section of the profile is printed, in order: three lines of wording, the symbols and an
-    empty line. The wording is gathered into one value, which is no larger than any one digest.
+    Every section of the profile is printed. Their wording is gathered into one value, which is no
+    larger than any one digest.
     """
-    heading = F.format_string("%s\n%s\n%s\n", "title", "hint", "caption").alias("heading")
-    layout = sections.where(F.col("profile") == profile.name).agg(
-        F.sort_array(F.collect_list(F.struct("section_no", "signal", heading)))
-    )
-
-    def printed(section: Column) -> Column:
-        symbols = F.try_element_at("lists", section.signal).symbols
-        return F.concat_ws("", section.heading, symbols, F.lit("\n\n"))
-
+    own_layout = sections.where(F.col("profile") == profile.name).agg(layout())
     return (
         symbol_lists(signals, "as_of")
-        .withColumn("layout", layout.scalar())
+        .withColumn("layout", own_layout.scalar())
         .select(
             F.lit(profile.name).alias("profile"),
             "as_of",
             F.lit(profile.subject).alias("subject"),
-            F.array_join(F.transform("layout", printed), "").alias("body"),
+            digest_body().alias("body"),
         )
     )
 
 
+def with_recovery_sections(sections: DataFrame) -> DataFrame:
+    """Add the section of the recovery signal for every profile."""
+    wording = (F.lit(value).alias(name) for name, value in RECOVERY_SECTION.items())
+    profiles = F.explode(F.lit(list(PROFILES))).alias("profile")
+    others = sections.where(F.col("signal") != RECOVERY_SIGNAL)
+    return others.unionByName(sections.sparkSession.range(1).select(profiles, *wording))
+
+
+def layout() -> Column:
+    """An aggregate of sections: their signals and headings in printing order."""
+    heading = F.format_string("%s\n%s\n%s\n", "title", "hint", "caption").alias("heading")
+    return F.sort_array(F.collect_list(F.struct("section_no", "signal", heading)))
+
+
+def digest_body() -> Column:
+    """For each section of `layout`: its heading, its symbols in `lists` and an empty line."""
+
+    def printed(section: Column) -> Column:
+        symbols = F.try_element_at("lists", section.signal).symbols
+        return F.concat_ws("", section.heading, symbols, F.lit("\n\n"))
+
+    return F.concat_ws("", F.transform("layout", printed))
+
+
 def _joined(column: str, order: str) -> Column:
     return F.expr(f"listagg({column}, ' ') WITHIN GROUP (ORDER BY {order})")

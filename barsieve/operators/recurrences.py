@@ -2,8 +2,8 @@
 
 Rules compare indicators with thresholds, and ties are common on round prices. Any rearranged
 formula rounds differently and so flips such signals. Here each value follows from the one before it
-by the same few operations, so it depends on its own series' past alone, to the last bit. NumPy takes
-one step in all series of a chunk together.
+by the same few operations, so it depends on its own series' past alone, to the last bit. NumPy
+takes one step in all series of a chunk together.
 """
 
 from collections.abc import Callable, Iterable, Iterator

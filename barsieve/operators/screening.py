@@ -138,10 +138,12 @@ def screen(listed_prices: DataFrame, profile: Profile) -> DataFrame:
     return signal_rows(judge_latest(listed_prices, profile), profile)
 
 
-def unscreenable(universe: DataFrame, bar_counts: DataFrame, profile: Profile) -> DataFrame:
-    """The listed symbols with too few bars to be judged, given `n_bars` per symbol."""
-    counted = universe.join(bar_counts, "symbol", "left").fillna({"n_bars": 0})
+def unscreenable(
+    universe: DataFrame, bar_counts: DataFrame, profile: Profile, *keys: str
+) -> DataFrame:
+    """The listed symbols with too few bars to be judged, given `n_bars` per symbol and `keys`."""
+    counted = universe.join(bar_counts, [*keys, "symbol"], "left").fillna({"n_bars": 0})
     reason = F.when(F.col("n_bars") == 0, "no_data").otherwise("short_history")
     return counted.where(F.col("n_bars") < profile.min_bars).select(
-        F.lit(profile.name).alias("profile"), "symbol", "n_bars", reason.alias("reason")
+        F.lit(profile.name).alias("profile"), *keys, "symbol", "n_bars", reason.alias("reason")
     )

@@ -334,7 +334,8 @@ def _along(rows: DataFrame, series: Series, compute: Callable, names: Sequence[s
             result = chunk.select(passed)
             for name in added:
                 column = pa.array(values[name], from_pandas=True)
-                result = result.append_column(name, column.cast("int64") if name in COUNTS else column)
+                typed = column.cast("int64") if name in COUNTS else column
+                result = result.append_column(name, typed)
             yield result
 
     numbered = rows.withColumn("bar_no", series.row_no())

@@ -130,7 +130,7 @@ def _decay_of(indicator: Indicator) -> Decay:
 
 
 def _terms(indicators: Sequence[Indicator]) -> dict[str, Column]:
-    """Ages and terms follow from a tick's number and change alone, so segments can be done apart."""
+    """Ages and terms follow from a tick's number and change, so segments can be done apart."""
     move, n_changes = F.nullif(CHANGE, F.lit(0.0)), F.col("row_no") - 1
     columns = {N_CHANGES: n_changes, MOVED_AT: F.when(move.isNotNull(), n_changes)}
     for indicator in indicators:

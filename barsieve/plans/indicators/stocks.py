@@ -23,9 +23,10 @@ from barsieve.plans.ingest.stocks import loaded_bar_table, merge_downloads
 from barsieve.plans.prices import listed_stock_prices, stock_deliveries, stock_prices, stored_prices
 from barsieve.profiles import EQUITY
 from barsieve.sources.equity_bars import BAR_KEY, current_bars
-from barsieve.sources.inputs import Locations
+from barsieve.sources.inputs import Locations, read_input
 from barsieve.sources.outputs import Outputs
 from barsieve.sources.scratch import spill
+from barsieve.sources.tables import content_id
 
 
 def daily_price_change(spark: SparkSession, data: Locations) -> DataFrame:
@@ -107,22 +108,29 @@ def indicator_table_refresh(
     """Merge the downloads into the bar table, and renew the stored indicators that they affect.
 
     A new or repriced bar affects its symbol's rows from that bar on; those rows are returned. Other
-    symbols are neither computed nor written again.
+    symbols are neither computed nor written again. The renewed rows are stored before they are
+    applied, so a restart with the same downloads returns them again.
     """
     outputs = Outputs(spark, output)
     bars, indicators = loaded_bar_table(data, outputs), outputs.table("equity_indicators")
     if not indicators.exists():
         indicators.replace(indicator_panel(stored_prices(bars)))
 
+    downloaded = merge_downloads(data, outputs).select(*BAR_KEY)
+    renewed = outputs.table("renewed_indicators")
+    run_id = content_id(read_input(spark, data, "equity_downloads").drop("body"))
+    if renewed.latest_batch() != run_id:
+        rows = _affected_indicators(stored_prices(bars), indicators.read(), downloaded)
+        renewed.replace(rows, batch_id=run_id)
+    indicators.upsert(renewed.read())
+    return renewed.read()
+
+
+def _affected_indicators(prices: DataFrame, stored: DataFrame, downloaded: DataFrame) -> DataFrame:
     key = list(BAR_KEY)
-    downloaded = merge_downloads(data, outputs).select(*key)
-    prices = stored_prices(bars)
     # Comparing with the prices in the indicator table also finds bars that an earlier run merged.
-    used = indicators.read().join(downloaded, key, "left_semi").select(*prices.columns)
+    used = stored.join(downloaded, key, "left_semi").select(*prices.columns)
     touched = prices.join(downloaded, key, "left_semi").subtract(used)
     affected = spill(touched.groupBy("symbol").agg(F.min("ts").alias("renew_from")))
-
     panel = indicator_panel(prices.join(affected, "symbol", "left_semi")).join(affected, "symbol")
-    renewed = spill(panel.where(F.col("ts") >= F.col("renew_from")).drop("renew_from"))
-    indicators.upsert(renewed)
-    return renewed
+    return panel.where(F.col("ts") >= F.col("renew_from"))

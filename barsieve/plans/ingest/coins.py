@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 from barsieve.functions.periods import utc_date
 from barsieve.plans.prices import coin_universe
 from barsieve.profiles import HOME_CURRENCY
-from barsieve.sources.crypto_json import audit_payloads, history_bars, refused_payloads
+from barsieve.sources.crypto_json import (
+    audit_payloads,
+    bars_in,
+    checked_records,
+    refused_payloads,
+    usable_records,
+)
 from barsieve.sources.inputs import Locations, read_input
 from barsieve.sources.outputs import Outputs
+from barsieve.sources.scratch import spill
 from barsieve.sources.spot_quotes import refused_quotes, usable_quotes
 
 
@@ -24,9 +31,10 @@ def crypto_history_ingest(
     spark: SparkSession, data: Locations, output: str | None = None
 ) -> DataFrame:
     """Store the current bar of every market and time, and quarantine answers without any bar."""
-    outputs, payloads = Outputs(spark, output), read_input(spark, data, "crypto_payloads")
-    outputs.table("payload_quarantine").upsert(refused_payloads(payloads))
-    return outputs.publish("crypto_bars", history_bars(payloads))
+    outputs = Outputs(spark, output)
+    checked = spill(checked_records(read_input(spark, data, "crypto_payloads")))
+    outputs.table("payload_quarantine").upsert(refused_payloads(checked))
+    return outputs.publish("crypto_bars", bars_in(usable_records(checked)))
 
 
 def crypto_payload_audit(spark: SparkSession, data: Locations) -> DataFrame:

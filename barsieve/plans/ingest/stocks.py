@@ -68,7 +68,7 @@ def merge_downloads(data: Locations, outputs: Outputs) -> DataFrame:
 
 def _validate_downloads(data: Locations, outputs: Outputs) -> DataFrame:
     """Add what is refused in the downloads to the quarantine, and return their good bars."""
-    lines = checked_lines(read_input(outputs.spark, data, "equity_downloads"))
+    lines = spill(checked_lines(read_input(outputs.spark, data, "equity_downloads")))
     outputs.table("download_quarantine").upsert(refused_lines(lines))
     return good_bars(lines)
 

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsieve.functions.periods import TIMEFRAME_SECONDS, period_start
+from barsieve.functions.picks import last_known
 from barsieve.operators.joins import lookup_join
 from barsieve.operators.screening import judge_daily
 from barsieve.operators.series import newest_rows, price_series
@@ -77,9 +79,21 @@ def coin_history(
     return bars.select("symbol", "ts", "pos", F.col("close").alias("price"))
 
 
-def coin_prices(spark: SparkSession, data: Locations, quote: str = HOME_CURRENCY) -> DataFrame:
-    """The part of `coin_history` that the screen reads."""
-    return newest_rows(coin_history(spark, data, quote), COIN_HISTORY_BARS)
+def coin_prices(
+    spark: SparkSession,
+    data: Locations,
+    quote: str = HOME_CURRENCY,
+    exchange: str = DEFAULT_FEED,
+    timeframe: str = "day",
+    multiple: int = 1,
+    n_bars: int = COIN_HISTORY_BARS,
+) -> DataFrame:
+    """What the screen reads of `coin_history`: the newest bars of `multiple` timeframe units."""
+    closes = coin_history(spark, data, quote, timeframe, exchange)
+    if multiple > 1:
+        bucket = period_start("ts", TIMEFRAME_SECONDS[timeframe] * multiple).alias("ts")
+        closes = closes.groupBy("symbol", "pos", bucket).agg(last_known("price").alias("price"))
+    return newest_rows(closes, n_bars)
 
 
 def spot_quotes(spark: SparkSession, data: Locations) -> DataFrame:

@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from barsieve.functions import rules
 from barsieve.functions.periods import utc_month
 from barsieve.operators.events import OUTCOME_BARS, forward_return
+from barsieve.operators.portfolio import daily_accounts, holdings, positions, tradable_bars
 from barsieve.operators.ranking import summary_with_median
 from barsieve.operators.screening import PANEL_PERIODS, hit_rows, judge_history
 from barsieve.operators.series import BARS, Series
 from barsieve.operators.smoothing import Ema, Rsi, with_rsi, with_smoothed
-from barsieve.plans.prices import listed_stock_prices, stock_and_coin_prices, stock_prices
+from barsieve.plans.prices import (
+    listed_stock_prices,
+    stock_and_coin_prices,
+    stock_deliveries,
+    stock_prices,
+)
 from barsieve.profiles import CRYPTO, EQUITY
 from barsieve.sources.inputs import Locations
+from barsieve.sources.outputs import Outputs
 from barsieve.sources.scratch import pin
 
 HORIZONS = (5, 20, 60)
@@ -146,3 +153,26 @@ def _sweep_results(hits: DataFrame, grid: dict[str, Sequence], *extra: Column) -
             F.avg("ret").alias("mean_return"),
         )
     )
+
+
+def signal_portfolio_backtest(
+    spark: SparkSession,
+    data: Locations,
+    output: str | None = None,
+    holding_bars: int = OUTCOME_BARS,
+) -> DataFrame:
+    """Trade each stock signal on paper, and follow its positions, profit and drawdown by day.
+
+    A hit buys one unit of money's worth at the next bar, unless the stock is held already, and
+    sells it `holding_bars` later. Only bars with a price above 0 count. Every position, open or
+    sold, is stored in the table `backtest_positions`.
+    """
+    if holding_bars < 1:
+        raise ValueError("holding_bars must be positive")
+    judged = judge_history(listed_stock_prices(spark, data), EQUITY)
+    bars = pin(tradable_bars(judged.select("symbol", "ts", "price", *EQUITY.signals.values())))
+    hits = hit_rows(bars, EQUITY.signals, "signal", "symbol", "trade_no")
+    held = pin(holdings(hits, bars.drop(*EQUITY.signals.values()), holding_bars))
+    Outputs(spark, output).table("backtest_positions").replace(positions(held))
+    days = stock_deliveries(spark, data).select("ts").distinct()
+    return daily_accounts(held, days.withColumn("signal", F.explode(F.lit(list(EQUITY.signals)))))

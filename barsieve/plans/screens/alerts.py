@@ -9,10 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.functions.periods import utc_date
-from barsieve.operators.digest import render_digests
+from barsieve.operators.digest import render_digests, with_recovery_sections
 from barsieve.operators.screening import judge_history, judge_latest, signal_rows, unscreenable
 from barsieve.plans.prices import coin_prices, coin_universe, listed_stock_prices, stock_universe
-from barsieve.profiles import CRYPTO, EQUITY, EQUITY_START, HOME_CURRENCY, Profile
+from barsieve.profiles import (
+    COIN_HISTORY_BARS,
+    CRYPTO,
+    DEFAULT_FEED,
+    EQUITY,
+    EQUITY_START,
+    HOME_CURRENCY,
+    PROFILES,
+    Profile,
+)
 from barsieve.sources.equity_bars import date_range
 from barsieve.sources.inputs import Locations, read_input
 from barsieve.sources.outputs import Outputs
@@ -25,25 +34,41 @@ def equity_alert_run(
     output: str | None = None,
     run_date: date | None = None,
     start: date = EQUITY_START,
+    signals: str | None = None,
 ) -> DataFrame:
     """Screen the watch list and put the day's stock digest into the outbox, if any rule has a hit.
 
     The run date defaults to the day of the latest fetch. An earlier one hides what came after it.
+    `signals` chooses other signals than the usual five, such as "RSI,RSI_recovery".
     """
-    latest = judge_latest(listed_stock_prices(spark, data, start, run_date), EQUITY)
-    run_date = run_date or _last_fetch_date(read_input(spark, data, "equity_bars"))
+    profile = EQUITY.choosing(signals.split(",")) if signals else EQUITY
+    latest = judge_latest(listed_stock_prices(spark, data, start, run_date), profile)
+    run_date = run_date or last_fetch_date(read_input(spark, data, "equity_bars"))
     outputs = Outputs(spark, output)
-    return _alert(latest, stock_universe(spark, data), EQUITY, run_date, data, outputs)
+    return _alert(latest, stock_universe(spark, data), profile, run_date, data, outputs)
 
 
 def crypto_alert_run(
-    spark: SparkSession, data: Locations, output: str | None = None, quote: str = HOME_CURRENCY
+    spark: SparkSession,
+    data: Locations,
+    output: str | None = None,
+    quote: str = HOME_CURRENCY,
+    exchange: str = DEFAULT_FEED,
+    timeframe: str = "day",
+    multiple: int = 1,
+    n_bars: int = COIN_HISTORY_BARS,
+    signals: str | None = None,
 ) -> DataFrame:
-    """Screen the coin list and put the day's coin digest into the outbox, if any rule has a hit."""
-    latest = judge_latest(coin_prices(spark, data, quote), CRYPTO)
-    run_date = _last_fetch_date(read_input(spark, data, "crypto_payloads"))
-    outputs = Outputs(spark, output)
-    return _alert(latest, coin_universe(spark, data), CRYPTO, run_date, data, outputs)
+    """Screen the coin list and put the day's coin digest into the outbox, if any rule has a hit.
+
+    The market options are those of `crypto_screen`. `signals` chooses other signals than the usual
+    four, such as "RSI,RSI_recovery".
+    """
+    profile = CRYPTO.choosing(signals.split(",")) if signals else CRYPTO
+    prices = coin_prices(spark, data, quote, exchange, timeframe, multiple, n_bars)
+    run_date = last_fetch_date(read_input(spark, data, "crypto_payloads"))
+    latest, outputs = judge_latest(prices, profile), Outputs(spark, output)
+    return _alert(latest, coin_universe(spark, data), profile, run_date, data, outputs)
 
 
 def outbox_backfill(
@@ -70,6 +95,27 @@ def outbox_backfill(
     return outbox.read()
 
 
+def post_digest(
+    hits: DataFrame, profile: Profile, run_date: date | None, data: Locations, outputs: Outputs
+) -> DataFrame:
+    """Make these hits the profile's outbox entry of that date, and return the whole outbox."""
+    outbox = outputs.table("outbox")
+    if run_date:
+        as_of = F.lit(run_date).alias("as_of")
+        sections = read_input(outputs.spark, data, "digest_sections")
+        if profile not in PROFILES.values():
+            chosen = F.col("signal").isin(*profile.signals)
+            sections = with_recovery_sections(sections).where(chosen)
+        # A rerun that no longer has any hit withdraws the entry.
+        entry = outputs.spark.range(1).select(F.lit(profile.name).alias("profile"), as_of)
+        outbox.upsert(render_digests(hits.select("*", as_of), sections, profile), clear=entry)
+    return outbox.read()
+
+
+def last_fetch_date(landed: DataFrame) -> date | None:
+    return landed.select(utc_date(F.max("fetched_at"))).first()[0]
+
+
 def _alert(
     latest: DataFrame,
     universe: DataFrame,
@@ -82,17 +128,4 @@ def _alert(
     latest = pin(latest.select("symbol", "pos", "ts", "bar_no", *profile.signals.values()))
     bar_counts = latest.select("symbol", F.col("bar_no").alias("n_bars"))
     outputs.table(f"{profile.name}_rejected").replace(unscreenable(universe, bar_counts, profile))
-
-    outbox = outputs.table("outbox")
-    if run_date:
-        as_of = F.lit(run_date).alias("as_of")
-        hits = signal_rows(latest, profile).select("*", as_of)
-        sections = read_input(outputs.spark, data, "digest_sections")
-        # A rerun that no longer has any hit withdraws the entry.
-        entry = outputs.spark.range(1).select(F.lit(profile.name).alias("profile"), as_of)
-        outbox.upsert(render_digests(hits, sections, profile), clear=entry)
-    return outbox.read()
-
-
-def _last_fetch_date(landed: DataFrame) -> date | None:
-    return landed.select(utc_date(F.max("fetched_at"))).first()[0]
+    return post_digest(signal_rows(latest, profile), profile, run_date, data, outputs)

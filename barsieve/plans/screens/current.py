@@ -5,12 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.functions.periods import TIMEFRAME_SECONDS, period_start
-from barsieve.functions.picks import last_known
 from barsieve.operators.digest import lists_per_signal
+from barsieve.operators.joins import lookup_join
 from barsieve.operators.screening import judge_latest, screen, signal_rows, unscreenable
 from barsieve.operators.series import Series, newest_rows
-from barsieve.plans.ingest.stocks import loaded_bar_table, merge_downloads
 from barsieve.plans.prices import (
     coin_history,
     coin_prices,
@@ -18,7 +16,6 @@ from barsieve.plans.prices import (
     listed_stock_prices,
     stock_deliveries,
     stock_universe,
-    stored_prices,
 )
 from barsieve.profiles import (
     COIN_HISTORY_BARS,
@@ -28,11 +25,10 @@ from barsieve.profiles import (
     EQUITY_START,
     HOME_CURRENCY,
 )
-from barsieve.sources.crypto_json import MARKET, history_bars
+from barsieve.sources.crypto_json import MARKET, current_history, history_records
 from barsieve.sources.equity_bars import current_bars
 from barsieve.sources.inputs import Locations, read_input
 from barsieve.sources.outputs import Outputs
-from barsieve.sources.universe import listed_only
 
 DEFAULT_PAST_RUN = date(2019, 1, 20)
 
@@ -59,21 +55,21 @@ def crypto_screen(
 
     A bar spans `multiple` units of the timeframe, and only the newest `n_bars` are read.
     """
-    closes = coin_history(spark, data, quote, timeframe, exchange)
-    if multiple > 1:
-        bucket = period_start("ts", TIMEFRAME_SECONDS[timeframe] * multiple).alias("ts")
-        closes = closes.groupBy("symbol", "pos", bucket).agg(last_known("price").alias("price"))
-    signals = screen(newest_rows(closes, n_bars), CRYPTO)
+    prices = coin_prices(spark, data, quote, exchange, timeframe, multiple, n_bars)
+    signals = screen(prices, CRYPTO)
     return Outputs(spark, output).publish("crypto_signals", signals)
 
 
 def crypto_screen_by_market(spark: SparkSession, data: Locations) -> DataFrame:
     """Run the coin screen in every currency, exchange and timeframe that a listed coin has."""
     answers = read_input(spark, data, "crypto_payloads")
-    closes = history_bars(answers, ["close"]).select(*MARKET, "ts", F.col("close").alias("price"))
+    records = history_records(
+        lookup_join(answers, coin_universe(spark, data), ["symbol"]), ["close"]
+    )
+    closes = current_history(records, ["close"], keys=[*MARKET, "pos"])
+    prices = closes.select(*MARKET, "pos", "ts", F.col("close").alias("price"))
     series = Series(MARKET, ("ts",))
-    bars = newest_rows(closes, COIN_HISTORY_BARS, series)
-    latest = listed_only(judge_latest(bars, CRYPTO, series), coin_universe(spark, data))
+    latest = judge_latest(newest_rows(prices, COIN_HISTORY_BARS, series), CRYPTO, series)
     return signal_rows(latest, CRYPTO, "quote", "exchange", "timeframe")
 
 
@@ -87,30 +83,6 @@ def equity_screen_as_of(
     return screen(listed_stock_prices(spark, data, start, run_date), EQUITY)
 
 
-def equity_refresh_run(
-    spark: SparkSession, data: Locations, output: str | None = None, start: date = EQUITY_START
-) -> DataFrame:
-    """Take in new downloads, screen their stocks again, and show which signals came and went.
-
-    `output` holds the stored bars and signals; if it does not yet, they are built first. Each step
-    is one write that is safe to repeat, so after a stop the job is simply run again.
-    """
-    outputs, universe = Outputs(spark, output), stock_universe(spark, data)
-    bars, signals = loaded_bar_table(data, outputs), outputs.table("equity_signals")
-
-    def screen_stored(symbols: DataFrame) -> DataFrame:
-        return screen(listed_only(stored_prices(bars, start), symbols), EQUITY)
-
-    if not signals.exists():
-        signals.replace(screen_stored(universe))
-    before = signals.read()
-
-    # Every downloaded symbol counts, changed or not: an earlier, stopped run may have merged it.
-    downloaded = merge_downloads(data, outputs).select("symbol").distinct()
-    signals.upsert(screen_stored(universe.join(downloaded, "symbol")), clear=downloaded)
-    return _signal_changes(before, signals.read())
-
-
 def signal_lists(spark: SparkSession, data: Locations) -> DataFrame:
     """Run both screens and list each signal's symbols in list order, empty lists included."""
     stocks = lists_per_signal(screen(listed_stock_prices(spark, data), EQUITY), EQUITY)
@@ -125,17 +97,3 @@ def rejected_symbols(spark: SparkSession, data: Locations) -> DataFrame:
     coin_counts = coin_history(spark, data).groupBy("symbol").agg(n_bars)
     stocks = unscreenable(stock_universe(spark, data), stock_counts, EQUITY)
     return stocks.unionByName(unscreenable(coin_universe(spark, data), coin_counts, CRYPTO))
-
-
-def _signal_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    old = before.withColumnsRenamed({"pos": "old_pos", "ts": "old_ts"})
-    new = after.withColumnsRenamed({"pos": "new_pos", "ts": "new_ts"})
-    status = F.when(F.isnull("old_ts"), "new").when(F.isnull("new_ts"), "dropped").otherwise("kept")
-    return old.join(new, ["signal", "symbol"], "full").select(
-        "signal",
-        "symbol",
-        F.coalesce("new_pos", "old_pos").alias("pos"),
-        status.alias("status"),
-        "old_ts",
-        "new_ts",
-    )

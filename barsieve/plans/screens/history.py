@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.functions import rules
+from barsieve.functions.numbers import finite
+from barsieve.functions.periods import utc_date
+from barsieve.operators.revisions import daily_versions, judge_runs
 from barsieve.operators.screening import (
+    flag_names,
     judge_daily,
     judge_history,
     judge_moving_history,
@@ -19,6 +23,8 @@ from barsieve.plans.prices import (
     judged_stock_bars,
     listed_stock_prices,
     stock_and_coin_prices,
+    stock_deliveries,
+    stock_universe,
 )
 from barsieve.profiles import COIN_HISTORY_BARS, CRYPTO, EQUITY
 from barsieve.sources.inputs import Locations
@@ -70,3 +76,31 @@ def crypto_signal_replay(
     """Store what the coin screen would have said on every past day, from that day's 1000 bars."""
     judged = judge_moving_history(coin_history(spark, data), CRYPTO, COIN_HISTORY_BARS)
     return Outputs(spark, output).publish("crypto_signal_history", signal_rows(judged, CRYPTO))
+
+
+def alert_revision_audit(
+    spark: SparkSession, data: Locations, output: str | None = None
+) -> DataFrame:
+    """Store which past stock alerts still stand, now that late bars and corrections are known.
+
+    A listed stock has a run on each date on which it was fetched. A signal on the last bar that the
+    run saw is 'confirmed' if it held then and holds now, 'retracted' if only then, and 'missed' if
+    only now. `n_revised` counts the bars up to that one that were lacking or have been repriced.
+    """
+    signals = F.array_compact(flag_names(EQUITY.signals))
+    deliveries = stock_deliveries(spark, data).withColumn("price", finite(F.col("adj_close")))
+    versions = daily_versions(deliveries, utc_date("fetched_at"), ["fetched_at"])
+    listed = versions.join(stock_universe(spark, data), "symbol", "left_semi")
+    runs = judge_runs(listed, lambda prices: judge_history(prices, EQUITY))
+    then = runs.select("as_of", "symbol", "ts", "n_final", signals.alias("held"))
+    replayed = judge_history(listed_stock_prices(spark, data), EQUITY)
+    now = replayed.select("symbol", "ts", "bar_no", signals.alias("holds"))
+
+    held, holds = (F.array_contains(name, F.col("signal")) for name in ("held", "holds"))
+    status = F.when(held & holds, "confirmed").when(held, "retracted").otherwise("missed")
+    either = then.join(now, ["symbol", "ts"]).withColumn(
+        "signal", F.explode(F.array_union("held", "holds"))
+    )
+    n_revised = (F.col("bar_no") - F.col("n_final")).alias("n_revised")
+    audit = either.select("as_of", "symbol", "signal", "ts", status.alias("status"), n_revised)
+    return Outputs(spark, output).publish("alert_revisions", audit)

@@ -1,7 +1,7 @@
 """What sets the stock screen apart from the coin screen."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 from datetime import date
 
 # Stock history starts on a fixed day, which also fixes where the exponential averages start.
@@ -14,6 +14,9 @@ DEFAULT_FEED = ""
 
 WEEKLY_RULE = "weekly_oversold"
 
+# Neither screen reports this signal unless it is chosen.
+RECOVERY_SIGNAL = "RSI_recovery"
+
 
 @dataclass(frozen=True)
 class Profile:
@@ -45,6 +48,13 @@ class Profile:
     def reads_weeks(self) -> bool:
         return WEEKLY_RULE in self.signals.values()
 
+    def choosing(self, names: Iterable[str]) -> "Profile":
+        """The same screen with only the named signals, which may include `RECOVERY_SIGNAL`."""
+        offered, names = {**self.signals, RECOVERY_SIGNAL: "rsi_recovery"}, set(names)
+        if not names or names - set(offered):
+            raise ValueError(f"choose one or more of the signals: {', '.join(offered)}")
+        return replace(self, signals={name: offered[name] for name in offered if name in names})
+
 
 EQUITY = Profile(
     name="equity",
@@ -70,3 +80,5 @@ CRYPTO = Profile(
     },
     band=(0.97, 1.03),
 )
+
+PROFILES = {profile.name: profile for profile in (EQUITY, CRYPTO)}

@@ -30,28 +30,47 @@ def select_market(
     exchange: str = DEFAULT_FEED,
 ) -> DataFrame:
     """Narrow answers or bars to one currency, bar size and venue. Apply it before parsing."""
+    return rows.where(in_market(quote, timeframe, exchange))
+
+
+def in_market(
+    quote: str = HOME_CURRENCY, timeframe: str = "day", exchange: str = DEFAULT_FEED
+) -> Column:
     on_exchange = F.col("exchange") == exchange
     if exchange == DEFAULT_FEED:
         on_exchange |= F.col("exchange").isNull()
-    return rows.where((F.col("quote") == quote) & (F.col("timeframe") == timeframe) & on_exchange)
+    return (F.col("quote") == quote) & (F.col("timeframe") == timeframe) & on_exchange
 
 
 def history_records(payloads: DataFrame, values: Sequence[str] = RECORD_VALUES) -> DataFrame:
     """One row per record with a usable time. `values` names the numeric keys to extract."""
     request = [name for name in payloads.columns if name != "payload"]
-    # The outer form keeps the optimiser from adding a filter that parses each answer again.
-    records = _with_records(payloads, values).select(
-        *request, F.posexplode_outer("records").alias("record_no", "record")
-    )
-    record = F.col("record")
-    fields = {"time": _whole_number(record.time), **{v: _number(record[v]) for v in values}}
-    typed = {
-        "exchange": F.coalesce("exchange", F.lit(DEFAULT_FEED)),
-        "ts": F.timestamp_seconds("time"),
-        **{name: finite(F.col(name)) for name in values},
-    }
-    timed = computed_once(records, fields).withColumn("time", _plausible(F.col("time")))
-    return timed.where(F.isnotnull("time")).withColumns(typed).drop("record", "time")
+    return usable_records(_unnested(_with_records(payloads, values), request, values))
+
+
+def checked_records(
+    payloads: DataFrame, values: Sequence[str] = RECORD_VALUES, wanted: Column | None = None
+) -> DataFrame:
+    """What both `usable_records` and `refused_payloads` need, from one parse of every answer.
+
+    With `wanted`, only the answers that meet this condition give their records.
+    """
+    has_bar = F.exists("records", lambda bar: F.isnotnull(_plausible(_whole_number(bar.time))))
+    reason = F.when(~holds(has_bar), _why_empty())
+    judged = _with_records(payloads, values).withColumn("reason", reason)
+    unnest = F.isnull("reason") if wanted is None else F.isnull("reason") & wanted
+    request = [name for name in payloads.columns if name != "payload"]
+    answers = judged.withColumn("records", F.when(unnest, F.col("records")))
+    return _unnested(answers, [*request, "reason"], values)
+
+
+def usable_records(checked: DataFrame) -> DataFrame:
+    return checked.where(F.isnotnull("ts")).drop("reason")
+
+
+def refused_payloads(checked: DataFrame) -> DataFrame:
+    """The requests whose answer gave no bar, with the reason."""
+    return checked.where(F.isnotnull("reason")).select("request_id", "symbol", "reason").distinct()
 
 
 def current_history(
@@ -64,8 +83,11 @@ def current_history(
 
 def history_bars(payloads: DataFrame, values: Sequence[str] = RECORD_VALUES) -> DataFrame:
     """The current bars in a set of answers, each with the request that delivered it."""
-    bars = current_history(history_records(payloads, values), values)
-    return bars.select(*MARKET, "ts", *values, "request_id")
+    return bars_in(history_records(payloads, values), values)
+
+
+def bars_in(records: DataFrame, values: Sequence[str] = RECORD_VALUES) -> DataFrame:
+    return current_history(records, values).select(*MARKET, "ts", *values, "request_id")
 
 
 def audit_payloads(payloads: DataFrame) -> DataFrame:
@@ -94,12 +116,18 @@ def audit_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def refused_payloads(payloads: DataFrame) -> DataFrame:
-    """The requests whose answer gave no bar, with the reason."""
-    has_bar = F.exists("records", lambda bar: F.isnotnull(_plausible(_whole_number(bar.time))))
-    reason = F.when(~holds(has_bar), _why_empty())
-    judged = computed_once(_with_records(payloads, []), {"reason": reason})
-    return judged.where(F.isnotnull("reason")).select("request_id", "symbol", "reason")
+def _unnested(answers: DataFrame, request: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per record, or per answer without any. `ts` is null unless the time is usable."""
+    # The outer form also keeps the optimiser from adding a filter that parses each answer again.
+    records = answers.select(*request, F.posexplode_outer("records").alias("record_no", "record"))
+    record = F.col("record")
+    fields = {"time": _whole_number(record.time), **{v: _number(record[v]) for v in values}}
+    typed = {
+        "exchange": F.coalesce("exchange", F.lit(DEFAULT_FEED)),
+        "ts": F.timestamp_seconds(_plausible(F.col("time"))),
+        **{name: finite(F.col(name)) for name in values},
+    }
+    return computed_once(records, fields).withColumns(typed).drop("record", "time")
 
 
 def _with_records(payloads: DataFrame, values: Sequence[str]) -> DataFrame:

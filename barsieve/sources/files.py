@@ -1,11 +1,34 @@
 """Looking at folders on any file system that Spark can read."""
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+def literally(path: str) -> str:
+    """A path as the pattern that matches only itself. Spark's readers take every path for one."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The Parquet rows in any number of folders."""
+    if not folders:
+        return spark.range(0).select().to(schema).limit(0)
+    return spark.read.schema(schema).parquet(*map(literally, folders))
+
+
+def path_exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if there is no such folder."""
+    file_system, path = _resolve(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else ()
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:
@@ -15,5 +38,5 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
 
 def _resolve(spark: SparkSession, location: str) -> tuple:
     """PySpark has no wrapper for Hadoop's file system classes, so they come from its gateway."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -3,25 +3,38 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from barsieve.sources.inputs import SCHEMAS
+from barsieve.sources.logs import PartitionedLog, SymbolLog
 from barsieve.sources.scratch import new_folder
 from barsieve.sources.tables import StoredTable
 
 _SIGNALS = "signal string, symbol string, pos bigint, ts timestamp"
 _MARKET = "symbol string, quote string, exchange string"
 _TICK = "struct<ts timestamp, seq bigint, price double>"
+_INDICATORS = (
+    "symbol string, ts timestamp, price double, sma_50 double, sma_100 double, sma_150 double, "
+    "sma_200 double, ema_50 double, ema_100 double, ema_150 double, ema_200 double, rsi double"
+)
+_TEXT = "subject string, body string"
+_STREAMED_DIGESTS = f"profile string, as_of date, n_hits bigint, n_new bigint, {_TEXT}"
+_DELIVERY = "symbol string, ts timestamp, fetched_at timestamp"
+
+# What each stream that must take in corrections logs of its input.
+PRICE_LOGS = {
+    "equity_screen": f"{_DELIVERY}, adj_close double",
+    "equity_digests": f"{_DELIVERY}, price double",
+    "crypto_digests": f"{_DELIVERY}, request_id bigint, record_no int, price double",
+}
+SEEN_QUOTES = "received_at timestamp, seq bigint, batch_id bigint"
 
 # Schema and upsert key by table name; tables without a key are appended to. An upsert replaces all
 # rows of a key, so keying the signals by symbol alone is what removes a symbol's lapsed signals.
 UPDATED_TABLES = {
     "equity_bars": (f"{SCHEMAS['equity_bars']}, outcome string", ("symbol", "ts")),
-    "equity_indicators": (
-        "symbol string, ts timestamp, price double, sma_50 double, sma_100 double, "
-        "sma_150 double, sma_200 double, ema_50 double, ema_100 double, ema_150 double, "
-        "ema_200 double, rsi double",
-        ("symbol", "ts"),
-    ),
+    "equity_indicators": (_INDICATORS, ("symbol", "ts")),
+    "renewed_indicators": (_INDICATORS, ()),
     "download_quarantine": (
         "download_id bigint, line_no bigint, symbol string, reason string, line string",
         ("download_id", "line_no"),
@@ -29,7 +42,28 @@ UPDATED_TABLES = {
     "payload_quarantine": ("request_id bigint, symbol string, reason string", ("request_id",)),
     "equity_signals": (_SIGNALS, ("symbol",)),
     "crypto_signals": (_SIGNALS, ("symbol",)),
-    "outbox": ("profile string, as_of date, subject string, body string", ("profile", "as_of")),
+    "screened_stocks": ("symbol string, pos bigint", ()),
+    "equity_signal_changes": (
+        "signal string, symbol string, pos bigint, status string, old_ts timestamp, "
+        "new_ts timestamp",
+        (),
+    ),
+    "equity_runs": (
+        f"run_no int, as_of date, n_hits bigint, n_new bigint, n_dropped bigint, {_TEXT}, "
+        "inputs_id bigint",
+        (),
+    ),
+    "outbox": (f"profile string, as_of date, {_TEXT}", ("profile", "as_of")),
+    "stream_outbox/equity": (_STREAMED_DIGESTS, ("profile", "as_of")),
+    "stream_outbox/crypto": (_STREAMED_DIGESTS, ("profile", "as_of")),
+    "subscription_outbox": (
+        f"subscription string, as_of date, n_hits bigint, {_TEXT}",
+        ("subscription", "as_of"),
+    ),
+    "subscription_rejected": (
+        "subscription string, symbol string, n_bars bigint, reason string",
+        ("subscription",),
+    ),
     "latest_quotes": (f"{_MARKET}, seq bigint, ts timestamp, price double", ("symbol", "quote")),
     "hourly_bars": (
         f"{_MARKET}, bar_ts timestamp, first_quote {_TICK}, last_quote {_TICK}, high double, "
@@ -42,9 +76,6 @@ UPDATED_TABLES = {
     ),
     "band_alerts": ("seq bigint, symbol string, ts timestamp, price double, ema_200 double", ()),
     "late_quotes": (SCHEMAS["spot_quotes"], ()),
-    "quotes_in_bars": (SCHEMAS["spot_quotes"], ()),
-    "quotes_in_sessions": (SCHEMAS["spot_quotes"], ()),
-    "equity_price_log": ("symbol string, ts timestamp, adj_close double, fetched_at timestamp", ()),
     "corrected_stocks": ("symbol string, oldest_ts timestamp, last_ts timestamp", ()),
     "coin_closes": (
         "symbol string, ts timestamp, close double, fetched_at timestamp, request_id bigint, "
@@ -75,9 +106,17 @@ class Outputs:
         return StoredTable(self.spark, self.path(name), schema, key)
 
     def stream_state(self, job: str, schema: str) -> StoredTable:
-        """The row per symbol that a stream keeps for itself, next to its checkpoint."""
+        """What a stream keeps for itself by symbol, next to its checkpoint."""
         return StoredTable(self.spark, self.path(f"streams/{job}/state"), schema, ("symbol",))
 
+    def price_log(self, job: str) -> SymbolLog:
+        schema = StructType.fromDDL(PRICE_LOGS[job])
+        return SymbolLog(self.spark, self.path(f"streams/{job}/prices"), schema)
+
+    def seen_quotes(self, job: str) -> PartitionedLog:
+        schema = StructType.fromDDL(SEEN_QUOTES)
+        return PartitionedLog(self.spark, self.path(f"streams/{job}/seen"), schema)
+
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store `rows` as the whole content of a table, and return the table as read back."""
         table = StoredTable(self.spark, self.path(name), rows.schema)

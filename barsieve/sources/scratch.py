@@ -6,6 +6,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsieve.sources.files import read_folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -44,4 +46,4 @@ def spill(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "spill")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return read_folders(spark, [path], rows.schema)

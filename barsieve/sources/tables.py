@@ -4,10 +4,13 @@ Every write goes to a new numbered folder under the table's path, and counts onl
 put its `_SUCCESS` marker there. Nothing is overwritten or deleted, so a reader is never disturbed
 and a rerun is always safe. A table has one writer at a time. Where a transactional table format is
 installed, this is the one class to swap for it.
+
+Folders are grouped by the hundred and looked through from the newest, so finding the current ones
+takes no longer as a table ages.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,22 +18,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barsieve.sources.files import folder_bytes, matching_paths
+from barsieve.sources.files import folder_bytes, literally, names_in, path_exists, read_folders
 
-# A table is rewritten as one folder when it has this many and the later ones outweigh the first,
-# or at the latest when it has the larger number. That bounds the merging done by a read.
+# A keyed table is rewritten as one folder when it has this many and the later ones outweigh the
+# first, or at the latest when it has the larger number. That bounds the merging done by a read.
 FOLD_FROM_FOLDERS = 8
 MAX_FOLDERS = 256
 
-_FOLDER_NAME = re.compile(r"(\d{8})-(full|append|upsert)(?:-batch\d+)?")
+_FOLDER_NAME = re.compile(r"(\d{8})-(full|append|upsert)(?:-batch(\d+))?")
 
 
 class _Write(NamedTuple):
     number: int
     kind: str
+    batch_id: int | None
     path: str
 
 
+def content_id(*tables: DataFrame) -> int:
+    """A batch id for a run that is known by its inputs: the same rows always give the same one."""
+    sums = [rows.agg(F.sum(F.xxhash64("*").cast("decimal(38)"))).first()[0] for rows in tables]
+    return int(sum(total or 0 for total in sums)) % (1 << 63)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table at `path`. One with a `key` takes upserts, one without takes appends.
@@ -45,10 +55,16 @@ class StoredTable:
     key: tuple[str, ...] = ()
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return any(self._writes())
+
+    def latest_folder(self) -> str:
+        return next(self._writes()).path
+
+    def latest_batch(self) -> int | None:
+        return next((write.batch_id for write in self._writes()), None)
 
     def holds_batch(self, batch_id: int | None) -> bool:
-        return batch_id is not None and bool(self._writes(f"*-batch{batch_id}"))
+        return batch_id is not None and bool(self._batch_writes(batch_id))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the DataFrame that this returns."""
@@ -69,17 +85,18 @@ class StoredTable:
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """Only the rows that one batch wrote, provided that it cleared no keys."""
-        return self._scan(self._writes(f"*-batch{batch_id}"), self._declared())
+        return self._scan(self._batch_writes(batch_id), self._declared())
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), batch_id: int | None = None
+    ) -> None:
         """Make `rows` the whole content of the table."""
-        self._write(self._conform(rows), "full", partition_by=partition_by)
+        self._write(self._conform(rows), "full", batch_id, partition_by)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         if self.key:
             raise ValueError(f"{self.path} has a key: use upsert")
         if not self.holds_batch(batch_id):
-            self._fold_if_due()
             self._write(self._conform(rows), "append", batch_id)
 
     def upsert(
@@ -106,7 +123,7 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """Folders that `read` no longer needs, for a retention job to expire."""
         oldest_needed = min((write.number for write in self._live_writes()), default=0)
-        return [w.path for w in self._writes(finished=False) if w.number < oldest_needed]
+        return sorted(write.path for write in self._folders() if write.number < oldest_needed)
 
     def _fold_if_due(self) -> None:
         live = self._live_writes()
@@ -125,12 +142,10 @@ class StoredTable:
 
     def _scan(self, writes: list[_Write], schema: StructType | None) -> DataFrame:
         paths = [write.path for write in writes]
-        if schema and paths:
-            return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
-        if paths:
-            return self.spark.read.parquet(*paths)
         if schema:
-            return self.spark.range(0).select().to(schema).limit(0)
+            return read_folders(self.spark, paths, schema).select(*schema.names)
+        if paths:
+            return self.spark.read.parquet(*map(literally, paths))
         raise FileNotFoundError(f"there is no table at {self.path}")
 
     def _write(
@@ -140,24 +155,39 @@ class StoredTable:
         batch_id: int | None = None,
         partition_by: Sequence[str] = (),
     ) -> None:
-        number = max((write.number for write in self._writes(finished=False)), default=0) + 1
+        number = next((write.number for write in self._folders()), 0) + 1
         if kind == "upsert":
             rows = rows.withColumn("_write", F.lit(number).cast("long"))
         name = f"{number:08d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}", partitionBy=list(partition_by) or None)
+        folder = f"{self.path}/{name[:4]}/{name[4:6]}/{name}"
+        writer.parquet(folder, partitionBy=list(partition_by) or None)
+        if not path_exists(self.spark, f"{folder}/_SUCCESS"):
+            raise RuntimeError(f"{folder} was written, but is not marked as finished")
 
     def _live_writes(self) -> list[_Write]:
         """The last full write and everything after it."""
-        writes = self._writes()
-        start = max((write.number for write in writes if write.kind == "full"), default=0)
-        return [write for write in writes if write.number >= start]
-
-    def _writes(self, names: str = "*", finished: bool = True) -> list[_Write]:
-        marker = "/_SUCCESS" if finished else ""
-        writes = []
-        for match in matching_paths(self.spark, f"{self.path}/{names}{marker}"):
-            folder = match.removesuffix(marker)
-            if name := _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]):
-                writes.append(_Write(int(name[1]), name[2], folder))
-        return sorted(writes)
+        live = []
+        for write in self._writes():
+            live.append(write)
+            if write.kind == "full":
+                break
+        return live[::-1]
+
+    def _batch_writes(self, batch_id: int) -> list[_Write]:
+        """A stream's batch ids rise, so the search ends at the first that is not greater."""
+        batches = (write for write in self._writes() if write.batch_id is not None)
+        found = next((write for write in batches if write.batch_id <= batch_id), None)
+        return [found] if found and found.batch_id == batch_id else []
+
+    def _writes(self) -> Iterator[_Write]:
+        """The finished writes, newest first."""
+        return (w for w in self._folders() if path_exists(self.spark, f"{w.path}/_SUCCESS"))
+
+    def _folders(self, group: str = "") -> Iterator[_Write]:
+        for name in reversed(names_in(self.spark, self.path + group)):
+            if name.isdigit():
+                yield from self._folders(f"{group}/{name}")
+            elif parts := _FOLDER_NAME.fullmatch(name):
+                batch_id = parts[3] and int(parts[3])
+                yield _Write(int(parts[1]), parts[2], batch_id, f"{self.path}{group}/{name}")

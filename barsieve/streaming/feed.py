@@ -2,32 +2,47 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampType
 
-from barsieve.sources.files import matching_paths
+from barsieve.sources.files import literally, names_in
 from barsieve.sources.inputs import SCHEMAS, InputError, Locations, read_input, require_columns
 from barsieve.sources.outputs import Outputs
+from barsieve.sources.scratch import spill
 
+# A replay lands what it has not landed before in this many steps.
 REPLAY_SLICES = 3
 
 # If set, a backlog in a landing folder is worked off in batches of so many files, oldest first.
 BATCH_FILES_SETTING = "spark.barsieve.filesPerBatch"
 
+# Rows of an input that agree in these columns are copies.
+IDENTITIES = {
+    "equity_bars": ["symbol", "ts", "fetched_at"],
+    "crypto_payloads": ["request_id"],
+    "spot_quotes": ["seq"],
+}
+
 BatchUpdate = Callable[[DataFrame, int], None]
 Pipeline = Callable[[DataFrame], DataStreamWriter]
 
 
 @dataclass(frozen=True)
 class Feed:
-    """The stream `job` over the input `input_name`, whose rows arrive in order of `arrival`."""
+    """The stream `job` over the input `input_name`, whose rows arrive in order of `arrival`.
+
+    Files that landed together have no order among them. So a job whose result `depends_on_order`
+    always takes all waiting files as one batch, whatever the batch size is set to.
+    """
 
     job: str
     input_name: str
     arrival: str
+    depends_on_order: bool = False
 
     def run(
         self,
@@ -43,28 +58,38 @@ class Feed:
         reader = spark.readStream.schema(SCHEMAS[self.input_name]).option("maxFileAge", "36500d")
 
         def consume(folder: str) -> None:
+            # Spark ties a checkpoint to a plain folder but not to a glob. Naming the folder as a
+            # glob of one lets the stream go on from any folder to any other.
+            parent, slash, name = literally(folder.rstrip("/")).rpartition("/")
+            pattern = parent + slash + "{" + name.replace(",", r"\,") + "}"
             trigger = {"processingTime": every} if every else {"availableNow": True}
             checkpoint = outputs.path(f"streams/{self.job}/checkpoint")
-            writer = pipeline(reader.parquet(folder)).trigger(**trigger)
+            writer = pipeline(reader.parquet(pattern)).trigger(**trigger)
             writer.start(checkpointLocation=checkpoint).awaitTermination()
 
         if landing:
-            if matching_paths(spark, f"{landing}/*.parquet"):
-                require_columns(self.input_name, spark.read.parquet(landing).columns, landing)
-            if max_files := spark.conf.get(BATCH_FILES_SETTING, None):
+            if any(name.endswith(".parquet") for name in names_in(spark, landing)):
+                landed = spark.read.parquet(literally(landing))
+                require_columns(self.input_name, landed.columns, landing)
+            max_files = spark.conf.get(BATCH_FILES_SETTING, None)
+            if max_files and not self.depends_on_order:
                 reader.option("maxFilesPerTrigger", max_files)
-            # Spark ties a checkpoint to a plain folder but not to a glob. Naming the folder as a
-            # glob of one lets the stream go on from the checkpoint of a replay.
-            parent, slash, name = landing.rstrip("/").rpartition("/")
-            consume(f"{parent}{slash}{{{name}}}")
+            consume(landing)
         elif every:
             raise InputError("a stream that keeps running needs a landing folder")
         else:
-            replayed = outputs.table(f"streams/{self.job}/replay")
-            stored = read_input(spark, data, self.input_name)
-            for number, rows in enumerate(arrival_slices(stored, self.arrival, REPLAY_SLICES)):
-                replayed.append(rows, batch_id=number)
-                consume(f"{replayed.path}/*")
+            self._replay(read_input(spark, data, self.input_name), outputs, consume)
+
+    def _replay(self, rows: DataFrame, outputs: Outputs, consume: Callable[[str], None]) -> None:
+        """Finish the slice that a stop may have interrupted, then land what is still missing."""
+        landed = outputs.table(f"streams/{self.job}/replay")
+        if landed.exists():
+            consume(landed.latest_folder())
+            missing = rows.join(landed.read(), IDENTITIES[self.input_name], "left_anti")
+            rows = spill(missing.select(*rows.columns))
+        for piece in arrival_slices(rows, self.arrival, REPLAY_SLICES):
+            landed.append(piece)
+            consume(landed.latest_folder())
 
 
 def per_batch(update: BatchUpdate) -> Pipeline:
@@ -73,15 +98,13 @@ def per_batch(update: BatchUpdate) -> Pipeline:
 
 
 def arrival_slices(rows: DataFrame, arrival: str, n: int) -> Iterator[DataFrame]:
-    """Cut rows into `n` equally long ranges of a time or sequence column, oldest first."""
+    """Cut rows into up to `n` equally long ranges of a time or sequence column, oldest first."""
     is_time = isinstance(rows.schema[arrival].dataType, TimestampType)
     number = F.unix_micros(arrival) if is_time else F.col(arrival)
     first, last = rows.agg(F.min(number), F.max(number)).first()
     if first is None:
         return
-    bounds = [F.lit(first + (last - first) * step // n) for step in range(n + 1)]
-    if is_time:
-        bounds = [F.timestamp_micros(bound) for bound in bounds]
-    for step in range(n):
-        up_to_end = rows.where(F.col(arrival) <= bounds[step + 1])
-        yield up_to_end.where(F.col(arrival) > bounds[step]) if step else up_to_end
+    ends = map(F.lit, sorted({first + (last - first) * step // n for step in range(1, n + 1)}))
+    for after, end in pairwise([None, *(map(F.timestamp_micros, ends) if is_time else ends)]):
+        up_to_end = rows.where(F.col(arrival) <= end)
+        yield up_to_end if after is None else up_to_end.where(F.col(arrival) > after)

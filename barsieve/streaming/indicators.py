@@ -33,7 +33,7 @@ def stream_daily_indicators(
     """
     outputs = Outputs(spark, output)
     record = outputs.table("indicator_log")
-    feed = Feed("daily_indicators", "equity_bars", "fetched_at")
+    feed = Feed("daily_indicators", "equity_bars", "fetched_at", depends_on_order=True)
     state = outputs.stream_state(feed.job, STATE_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:

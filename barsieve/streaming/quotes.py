@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barsieve.functions import rules
 from barsieve.functions.numbers import holds
-from barsieve.functions.periods import HOUR, MINUTE, period_start, seconds_later
+from barsieve.functions.periods import DAY, HOUR, MINUTE, period_no, period_start, seconds_later
 from barsieve.functions.picks import greatest_row
 from barsieve.operators.joins import lookup_join
 from barsieve.operators.resample import merge_quote_bars, plain_quote_bars, single_quote_bars
@@ -18,10 +18,10 @@ from barsieve.operators.smoothing import with_smoothed
 from barsieve.plans.prices import coin_prices
 from barsieve.profiles import CRYPTO, HOME_CURRENCY
 from barsieve.sources.inputs import Locations
+from barsieve.sources.logs import PartitionedLog
 from barsieve.sources.outputs import Outputs
 from barsieve.sources.scratch import pin, spill
 from barsieve.sources.spot_quotes import MARKET, PAIR, once_each, usable_quotes
-from barsieve.sources.tables import StoredTable
 from barsieve.streaming.feed import BatchUpdate, Feed, Pipeline, per_batch
 
 IN_ARRIVAL_ORDER = Series(("symbol",), ("seq",))
@@ -75,7 +75,7 @@ def stream_quote_bars(
         parts = begun.unionByName(single_quote_bars(timely, MARKET))
         bars.upsert(merge_quote_bars(parts, MARKET, HOUR), batch_id=batch_id)
 
-    pipeline = _per_batch_of_new_quotes(update, outputs.table("quotes_in_bars"))
+    pipeline = _per_batch_of_new_quotes(update, outputs.seen_quotes("quote_bars"))
     Feed("quote_bars", "spot_quotes", "received_at").run(pipeline, data, outputs, landing, every)
     return plain_quote_bars(bars.read(), MARKET)
 
@@ -92,7 +92,8 @@ def stream_band_alerts(
     The averages are those of the coin history when the job starts. A quote older than one that
     arrived before it is ignored. Files must land in order of `seq`.
     """
-    outputs, feed = Outputs(spark, output), Feed("band_alerts", "spot_quotes", "seq")
+    outputs = Outputs(spark, output)
+    feed = Feed("band_alerts", "spot_quotes", "seq", depends_on_order=True)
     alerts, state = outputs.table("band_alerts"), outputs.stream_state(feed.job, BAND_POSITION)
     last_days = last_rows(with_smoothed(coin_prices(spark, data), [SLOW_EMA]))
     averages = spill(last_days.select("symbol", "ema_200"))
@@ -144,24 +145,28 @@ def stream_feed_sessions(
         pieces = in_reach.unionByName(session_pieces(quotes, MARKET, gap))
         sessions.upsert(merge_sessions(pieces, MARKET, gap), in_reach, batch_id)
 
-    pipeline = _per_batch_of_new_quotes(update, outputs.table("quotes_in_sessions"))
+    pipeline = _per_batch_of_new_quotes(update, outputs.seen_quotes("feed_sessions"))
     Feed("feed_sessions", "spot_quotes", "received_at").run(pipeline, data, outputs, landing, every)
     return sessions.read()
 
 
-def _per_batch_of_new_quotes(update: BatchUpdate, counted: StoredTable) -> Pipeline:
+def _per_batch_of_new_quotes(update: BatchUpdate, counted: PartitionedLog) -> Pipeline:
     """The pipeline that hands `update` each batch's usable quotes that were not seen before.
 
-    Those seen are looked up in the table `counted`. Spark's own deduplication would hold every
-    quote of a backlog in its state, and drop whatever comes after its watermark.
+    Those seen are looked up in `counted`, by their day of arrival. Spark's own deduplication would
+    hold every quote of a backlog in its state, and drop whatever comes after its watermark.
     """
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         usable, arrival = usable_quotes(batch), F.col("received_at")
-        # A copy has the arrival time of its original, so file statistics rule out nearly all files.
-        seen = counted.read().where(arrival.between(*_time_span(usable, arrival)))
-        counted.append(usable.distinct().join(seen, "seq", "left_anti"), batch_id)
-        update(counted.read_batch(batch_id), batch_id)
+        # A copy has the arrival time of its original.
+        (days,) = usable.agg(F.collect_set(period_no(arrival, DAY))).first()
+        nearby = counted.read(days).where(arrival.between(*_time_span(usable, arrival)))
+        seen = nearby.where(F.col("batch_id") < batch_id)
+        new = spill(usable.distinct().join(seen, "seq", "left_anti"))
+        numbered = new.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        counted.append(numbered, period_no(arrival, DAY))
+        update(new, batch_id)
 
     return per_batch(take_in)
 

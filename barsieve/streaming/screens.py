@@ -12,16 +12,17 @@ from barsieve.operators.series import newest_rows, price_series
 from barsieve.plans.prices import coin_universe, stock_universe
 from barsieve.profiles import COIN_HISTORY_BARS, CRYPTO, EQUITY, EQUITY_START
 from barsieve.sources.crypto_json import (
+    checked_records,
     current_history,
-    history_records,
+    in_market,
     refused_payloads,
-    select_market,
+    usable_records,
 )
 from barsieve.sources.equity_bars import current_bars, date_range
 from barsieve.sources.inputs import Locations
 from barsieve.sources.outputs import Outputs
 from barsieve.sources.parsing import spread_over_cores
-from barsieve.sources.scratch import pin
+from barsieve.sources.scratch import pin, spill
 from barsieve.sources.universe import listed_only
 from barsieve.streaming.feed import Feed, per_batch
 
@@ -36,23 +37,23 @@ def stream_equity_screen(
     """Keep the stock signals equal to those of a full screen, as bar deliveries land.
 
     New bars only move a small state per stock forward. A stock with a late or corrected bar is
-    computed anew, from a log of the delivered prices, and noted in `corrected_stocks`.
+    computed anew, from its part of a log of all prices, and noted in `corrected_stocks`.
     """
     outputs, universe = Outputs(spark, output), stock_universe(spark, data)
-    log, signals = outputs.table("equity_price_log"), outputs.table("equity_signals")
-    corrections = outputs.table("corrected_stocks")
+    signals, corrections = outputs.table("equity_signals"), outputs.table("corrected_stocks")
     feed = Feed("equity_screen", "equity_bars", "fetched_at")
-    states = outputs.stream_state(feed.job, STATE_SCHEMA)
+    states, log = outputs.stream_state(feed.job, STATE_SCHEMA), outputs.price_log(feed.job)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        deliveries = date_range(batch, EQUITY_START)
-        log.append(deliveries, batch_id)
+        deliveries = date_range(batch, EQUITY_START).select(*log.schema.names)
         if not states.holds_batch(batch_id):
             oldest = deliveries.groupBy("symbol").agg(F.min("ts").alias("oldest_ts"))
             touched = pin(oldest.join(states.read(), "symbol"))
             continues = F.col("oldest_ts") > F.col("last_ts")
             corrections.append(touched.where(~continues), batch_id)
-            prices = _prices_to_take_in(deliveries, corrections.read_batch(batch_id), log.read())
+            histories = log.rows_of(corrections.read_batch(batch_id))
+            log.append(deliveries)
+            prices = price_series(current_bars(deliveries.unionByName(histories), ["adj_close"]))
             moved_on = advance_states(pin(prices), touched.where(continues), EQUITY)
             states.upsert(moved_on, batch_id=batch_id)
         advanced = states.read_batch(batch_id)
@@ -78,13 +79,13 @@ def stream_crypto_screen(
     closes, signals = outputs.table("coin_closes"), outputs.table("crypto_signals")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = spread_over_cores(batch, "request_id")
-        refused = refused_payloads(batch).distinct()
-        outputs.table("payload_quarantine").upsert(refused, batch_id=batch_id)
+        answers = spread_over_cores(batch, "request_id")
+        checked = spill(checked_records(answers, ["close"], wanted=in_market()))
+        outputs.table("payload_quarantine").upsert(refused_payloads(checked), batch_id=batch_id)
 
-        answers = select_market(batch)
-        kept = closes.read().join(answers.select("symbol").distinct(), "symbol", "left_semi")
-        versions = kept.unionByName(history_records(answers, ["close"]).select(*kept.columns))
+        records = usable_records(checked)
+        kept = closes.read().join(records.select("symbol").distinct(), "symbol", "left_semi")
+        versions = kept.unionByName(records.select(*kept.columns))
         merged = current_history(versions, ["close"], keys=["symbol"])
         closes.upsert(newest_rows(merged, COIN_HISTORY_BARS), batch_id=batch_id)
 
@@ -95,12 +96,3 @@ def stream_crypto_screen(
     feed = Feed("crypto_screen", "crypto_payloads", "request_id")
     feed.run(per_batch(update), data, outputs, landing, every)
     return signals.read()
-
-
-def _prices_to_take_in(deliveries: DataFrame, corrected: DataFrame, log: DataFrame) -> DataFrame:
-    """The delivered prices, but of corrected stocks the whole history. `log` holds both."""
-    versions = deliveries.select(*log.columns)
-    if not corrected.isEmpty():
-        histories = log.join(corrected, "symbol", "left_semi")
-        versions = versions.join(corrected, "symbol", "left_anti").unionByName(histories)
-    return price_series(current_bars(versions, ["adj_close"]))

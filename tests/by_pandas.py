@@ -1,5 +1,6 @@
-"""The smoothed indicators by pandas' own recurrences, as a second opinion."""
+"""The indicators and rules by pandas, one series at a time, as a second opinion."""
 
+import numpy as np
 import pandas as pd
 
 
@@ -12,3 +13,66 @@ def pandas_rsi(prices, period):
     smoothing = {"alpha": 1 / period, "min_periods": period, "ignore_na": True}
     rises, moves = (part.ewm(**smoothing).mean() for part in (change.clip(lower=0), change.abs()))
     return (100 * rises / moves).where(change.notna()).to_numpy()
+
+
+STOCK_RULES = {
+    "RSI": "rsi_oversold",
+    "EMA_200": "ema_200_cross",
+    "EMA_50": "near_ema_50",
+    "EMA_200_vicinity": "ema_200_support",
+}
+COIN_RULES = STOCK_RULES | {"EMA_200_vicinity": "near_ema_200"}
+
+
+def read_frame(data, name):
+    """An input with zone-less UTC times, and NaN for the infinities."""
+    rows = pd.read_parquet(f"{data}/{name}.parquet").replace([np.inf, -np.inf], np.nan)
+    times = rows.select_dtypes("datetimetz")
+    return rows.assign(**{column: times[column].dt.tz_localize(None) for column in times})
+
+
+def current_prices(deliveries):
+    """Each stock's prices by time, from the latest fetch of every bar that is screened."""
+    current = deliveries.sort_values("fetched_at").drop_duplicates(["symbol", "ts"], keep="last")
+    screened = current[current.ts >= "2017-10-01"].set_index("ts").sort_index()
+    return {symbol: bars.adj_close for symbol, bars in screened.groupby("symbol")}
+
+
+def judged(prices, band=(0.98, 1.02)):
+    """The indicators and daily rule flags on every bar of one series."""
+    averages = {f"ema_{span}": pandas_ema(prices, span) for span in (50, 100, 150, 200)}
+    bars = pd.DataFrame({"price": prices, "rsi": pandas_rsi(prices, 14), **averages})
+    bars["bar_no"] = np.arange(len(bars)) + 1
+    above, old_enough = bars.price >= bars.ema_200, bars.bar_no >= 5
+    near_slow = (bars.ema_200 / bars.price).between(*band) & old_enough
+    was_below = (bars.price < bars.ema_200).shift(4, fill_value=False)
+    return bars.assign(
+        rsi_oversold=bars.rsi <= 30,
+        rsi_recovery=(bars.rsi >= 30) & (bars.rsi.shift() < 30),
+        ema_200_cross=was_below & (bars.price > bars.ema_200),
+        near_ema_50=(bars.ema_50 / bars.price).between(*band) & old_enough,
+        near_ema_200=near_slow,
+        ema_200_support=near_slow & above & (above.rolling(13).sum() + above.iloc[0] >= 10),
+    )
+
+
+def weekly_oversold(prices):
+    closes = prices.resample("W").last()
+    # An unchanged close leaves the RSI as it was, but pandas lets its last bit wobble.
+    rsi = pd.Series(pandas_rsi(closes, 14), closes.index)
+    rsi = rsi.groupby((closes.diff() != 0).cumsum()).transform("first").where(rsi.notna())
+    least, greatest = rsi.rolling(14).min(), rsi.rolling(14).max()
+    raw = (100 * (rsi - least) / (greatest - least)).where(greatest - least >= 1e-9)
+    k, d = raw.rolling(3).mean().iloc[-1], raw.rolling(3).mean().rolling(3).mean().iloc[-1]
+    return k < 1e-9 or d < 1e-9 or (k <= 20 and d <= 20 and 0.8 <= round(k / d, 9) <= 1.2)
+
+
+def stock_signals(prices):
+    last = judged(prices).iloc[-1]
+    weekly = {"weekly_stochRSI"} if len(prices) >= 5 and weekly_oversold(prices) else set()
+    return {signal for signal, rule in STOCK_RULES.items() if last[rule]} | weekly
+
+
+def coin_signals(prices, n_bars=1000):
+    last = judged(prices.iloc[-n_bars:], (0.97, 1.03)).iloc[-1]
+    return {signal for signal, rule in COIN_RULES.items() if last[rule]}

@@ -94,3 +94,11 @@ def rows_of(result, *order):
 def column_of(result, name, *order):
     """One column as a list, by default in time order."""
     return in_utc(result.orderBy(*(order or ["ts"])).select(name))[name].to_pylist()
+
+
+def assert_rows_are(result, expected):
+    """A Spark result has these tuples, at least one, in any order. NaN and NaT stand for null."""
+    actual = in_utc(result)
+    columns = zip(zip(*expected), actual.schema.types, strict=True)
+    arrays = [pa.array(values, kind, from_pandas=True) for values, kind in columns]
+    assert_same_rows(actual, pa.table(arrays, actual.column_names))

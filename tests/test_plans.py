@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barsieve.catalog import JOBS
 from barsieve.operators.joins import lookup_join
+from barsieve.operators.segments import SEGMENT_ROWS_SETTING
+from barsieve.sources.crypto_json import checked_records
+from barsieve.sources.inputs import read_input
 from barsieve.sources.outputs import Outputs
 
 # These end in a window over one row per trading day.
@@ -32,25 +36,35 @@ def plan_of(spark, tiny_data, configure, capsys, monkeypatch):
 
 
 @pytest.mark.parametrize("name", ANALYSIS_JOBS)
-def test_no_python_no_cross_join_and_no_forced_broadcast(plan_of, name):
+def test_no_row_wise_python_no_cross_join_and_no_forced_broadcast(plan_of, name):
     plan = plan_of(name)
-    assert not re.search("Python|InArrow|InPandas|Cartesian|Broadcast", plan)
+    # The only Python is the Arrow pass that runs the recurrences.
+    assert not re.search("Python|InArrow(?! extend)|InPandas|Cartesian|Broadcast", plan)
     if name not in JOBS_WITH_A_SMALL_GLOBAL_WINDOW:
         assert not re.search(r"Sort \[.*\n.*Exchange SinglePartition", plan)
 
 
-def test_the_stock_screen_reads_four_columns_and_shuffles_its_bars_twice(plan_of):
+def test_the_stock_screen_reads_four_columns_and_shuffles_all_bars_twice(plan_of):
     plan = plan_of("equity_screen")
     (scan,) = (line for line in plan.splitlines() if "equity_bars.parquet" in line)
     assert "GreaterThanOrEqual(ts," in scan
     assert "struct<symbol:string,ts:timestamp,adj_close:double,fetched_at:timestamp>" in scan
     assert "partial_max_by" in plan
-    # Bars by key, bars by symbol, and the watch list by symbol.
-    assert plan.count("Exchange") == 3
+    # Bars by key, bars by symbol, and the watch list by symbol. After the daily recurrences, only
+    # the bars that the rules read go on, and after the weekly one only the weeks.
+    after_weekly, after_daily, before = plan.split("MapInArrow")
+    assert [part.count("Exchange") for part in (before, after_daily, after_weekly)] == [3, 1, 1]
+    assert "Filter (_is_read" in after_daily.rpartition("Exchange")[2]
 
 
-def test_all_daily_indicators_and_rules_share_one_sort(plan_of):
-    assert plan_of("equity_rule_history").count("Sort [") == 1
+def test_building_a_screen_reads_no_bar(spark, tiny_data, monkeypatch):
+    for action in ("count", "collect"):
+        monkeypatch.setattr(type(spark.range(0)), action, None)
+    JOBS["equity_rule_history"](spark, tiny_data)
+
+
+def test_all_indicators_share_one_sort_and_all_rules_another(plan_of):
+    assert plan_of("equity_rule_history").count("Sort [") == 2
     assert plan_of("moving_average_panel").count("Sort [") == 1
 
 
@@ -60,6 +74,39 @@ def test_the_coin_screen_filters_at_the_scan_and_parses_once(plan_of):
     assert plan.count("parseJson") == 1
 
 
+def test_the_coin_list_is_joined_before_any_answer_is_parsed(plan_of):
+    after_parsing, before_parsing = plan_of("crypto_screen_by_market").split("parseJson")
+    assert "Join" in before_parsing and "Join" not in after_parsing
+
+
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [("crypto_history_ingest", "crypto_payloads"), ("equity_csv_ingest", "equity_downloads")],
+)
+def test_an_ingest_reads_its_documents_once(spark, tiny_data, monkeypatch, name, source):
+    write, reads = DataFrameWriter.parquet, []
+
+    def noting_inputs(writer, *arguments, **options):
+        reads.extend(path for path in writer._df.inputFiles() if source in path)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_inputs)
+    JOBS[name](spark, tiny_data)
+    assert len(reads) == 1
+
+
+def test_checking_and_unnesting_share_one_parse(spark, tiny_data, capsys):
+    checked_records(read_input(spark, tiny_data, "crypto_payloads")).explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
+
+
+def test_the_windows_of_a_split_series_are_not_repeated(plan_of, configure):
+    n_plain = plan_of("tick_indicators").count("Window")
+    configure(SEGMENT_ROWS_SETTING, 100)
+    # What is added are the windows over one row per segment.
+    assert n_plain < plan_of("tick_indicators").count("Window") <= 2 * n_plain + 1
+
+
 @pytest.mark.parametrize("name", ["crypto_daily_series", "daily_top_candidates"])
 def test_top_rows_are_cut_before_the_window(plan_of, name):
     assert "WindowGroupLimit" in plan_of(name)

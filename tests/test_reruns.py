@@ -8,7 +8,7 @@ from barsieve.catalog import JOBS
 from barsieve.plans.indicators.stocks import indicator_table_refresh
 from barsieve.plans.ingest.sql import EQUITY_BAR_UPSERT_SQL, EQUITY_CSV_QUARANTINE_SQL
 from barsieve.plans.screens.alerts import crypto_alert_run, equity_alert_run, outbox_backfill
-from barsieve.plans.screens.current import equity_refresh_run
+from barsieve.plans.screens.scheduled import equity_refresh_run
 from barsieve.plans.screens.sql import EQUITY_REFRESH_RUN_SQL
 from barsieve.plans.sql import adjusted_closes, panel
 from barsieve.sources.outputs import Outputs
@@ -45,6 +45,11 @@ def test_a_second_run_changes_nothing(spark, messy_data, tmp_path, name):
     assert_matches_sql(spark, name, messy_data, output=str(tmp_path))
 
 
+@pytest.mark.parametrize("name", ["watchlist_load", "crypto_alert_run", "stream_feed_sessions"])
+def test_an_output_folder_may_look_like_a_pattern(spark, messy_data, tmp_path, name):
+    assert assert_matches_sql(spark, name, messy_data, output=str(tmp_path / "run[1]{a,b}*"))
+
+
 def test_each_alert_run_owns_one_outbox_entry(spark, tmp_path):
     def inputs(name, last_price):
         return write_inputs(
@@ -80,15 +85,15 @@ def test_a_backfill_resumes_with_the_missing_days(spark, messy_data, tmp_path):
     with stopped_after_writes(1):
         outbox_backfill(spark, messy_data, output)
     outbox = assert_matches_sql(spark, "outbox_backfill", messy_data, output=output)
-    assert spark.read.parquet(f"{output}/outbox/*").count() == outbox.num_rows
+    assert spark.read.parquet(f"{output}/outbox/*/*/*").count() == outbox.num_rows
 
 
-@pytest.mark.parametrize("n_writes", [1, 2, 4, 5])
+@pytest.mark.parametrize("n_writes", [1, 2, 5, 6, 7, 8])
 def test_a_refresh_can_be_stopped_after_any_step(spark, messy_data, tmp_path, n_writes):
     output = str(tmp_path)
     with stopped_after_writes(n_writes):
         equity_refresh_run(spark, messy_data, output)
-    equity_refresh_run(spark, messy_data, output)
+    assert_matches_sql(spark, "equity_refresh_run", messy_data, output=output)
     signals = f"""
         SELECT signal, symbol, pos, new_ts AS ts FROM ({EQUITY_REFRESH_RUN_SQL})
         WHERE status <> 'dropped'
@@ -100,10 +105,11 @@ def test_a_refresh_can_be_stopped_after_any_step(spark, messy_data, tmp_path, n_
 
 def test_a_refreshed_indicator_table_equals_a_new_one(spark, messy_data, tmp_path):
     output = str(tmp_path)
-    with stopped_after_writes(1):
-        indicator_table_refresh(spark, messy_data, output)
+    for n_writes in (1, 3, 3):
+        with stopped_after_writes(n_writes):
+            indicator_table_refresh(spark, messy_data, output)
     for _ in range(2):
-        indicator_table_refresh(spark, messy_data, output)
+        assert_matches_sql(spark, "indicator_table_refresh", messy_data, output=output)
     anew = panel(adjusted_closes(EQUITY_BAR_UPSERT_SQL))
     assert_table_is(spark, output, "equity_indicators", anew, messy_data)
 
@@ -128,4 +134,4 @@ def test_every_quote_is_stored_or_quarantined(spark, messy_data, tmp_path):
     refused = Outputs(spark, str(tmp_path)).table("quote_quarantine").read().select("seq")
     feed = spark.read.parquet(f"{messy_data}/spot_quotes.parquet").select("seq")
     assert rows_of(stored.union(refused)) == rows_of(feed.distinct())
-    assert list(tmp_path.glob("quotes/*/quote_date=2019-03-10"))
+    assert list(tmp_path.glob("quotes/**/quote_date=2019-03-10"))

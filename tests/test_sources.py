@@ -5,7 +5,12 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from barsieve.sources.crypto_json import audit_payloads, history_bars, refused_payloads
+from barsieve.sources.crypto_json import (
+    audit_payloads,
+    checked_records,
+    history_bars,
+    refused_payloads,
+)
 from barsieve.sources.equity_csv import checked_lines, good_bars, refused_lines
 from barsieve.sources.inputs import SCHEMAS, InputError, read_input
 from barsieve.sources.universe import watchlist_sectors, watchlist_symbols
@@ -116,7 +121,7 @@ def test_answers_must_be_wholly_well_formed(spark):
     payloads = answers(spark, statuses)
     assert column_of(audit_payloads(payloads), "status", "request_id") == list(statuses.values())
     refused = [status for status in statuses.values() if status not in ("ok", "flawed")]
-    assert column_of(refused_payloads(payloads), "reason", "request_id") == refused
+    assert column_of(refused_payloads(checked_records(payloads)), "reason", "request_id") == refused
 
 
 def test_the_last_of_repeated_names_and_records_counts(spark):

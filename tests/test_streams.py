@@ -5,11 +5,12 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from barsieve.catalog import JOBS
-from barsieve.sources.inputs import InputError
+from barsieve.sources.inputs import SCHEMAS, InputError, locate
 from barsieve.sources.outputs import Outputs
 from barsieve.streaming.feed import BATCH_FILES_SETTING
 from tests.build import bar, bars, day, history_json, payload, quote, write_input, write_inputs
@@ -42,13 +43,13 @@ def minute(n):
 @pytest.mark.parametrize(
     ("name", "stops"),
     [
-        ("stream_equity_screen", (7, 1, 1, 1)),
+        ("stream_equity_screen", (6, 1, 1)),
         ("stream_crypto_screen", (3, 1, 3)),
         ("stream_daily_indicators", (5, 1)),
         ("stream_latest_quote", (3, 1)),
-        ("stream_quote_bars", (6, 1, 1)),
+        ("stream_quote_bars", (5, 1, 1)),
         ("stream_band_alerts", (5, 1)),
-        ("stream_feed_sessions", (5, 1)),
+        ("stream_feed_sessions", (4, 1)),
     ],
 )
 def test_a_stopped_stream_loses_and_doubles_nothing(spark, messy_data, tmp_path, name, stops):
@@ -80,6 +81,45 @@ def test_the_order_of_arrival_does_not_matter(spark, messy_data, tmp_path, name,
     assert_matches_sql(spark, name, messy_data, **options)
 
 
+@pytest.mark.parametrize(
+    ("name", "input_name", "arrival", "n_writes"),
+    [
+        ("stream_equity_screen", "equity_bars", "fetched_at", 5),
+        ("stream_crypto_screen", "crypto_payloads", "request_id", 4),
+        ("stream_daily_indicators", "equity_bars", "fetched_at", 2),
+        ("stream_latest_quote", "spot_quotes", "seq", 6),
+        ("stream_quote_bars", "spot_quotes", "seq", 3),
+        ("stream_band_alerts", "spot_quotes", "seq", 4),
+        ("stream_feed_sessions", "spot_quotes", "received_at", 2),
+    ],
+)
+def test_a_replay_resumes_on_an_input_that_has_grown(
+    spark, messy_data, tmp_path, name, input_name, arrival, n_writes
+):
+    table, output = pq.read_table(locate(messy_data, input_name)), str(tmp_path / "out")
+    middle = table.sort_by(arrival)[arrival][len(table) // 2]
+    pq.write_table(table.filter(pc.field(arrival) <= middle), tmp_path / "early.parquet")
+    inputs = {other: locate(messy_data, other) for other in SCHEMAS}
+    with stopped_after_writes(n_writes):
+        JOBS[name](spark, inputs | {input_name: str(tmp_path / "early.parquet")}, output)
+    assert_matches_sql(spark, name, messy_data, output=output)
+
+
+def test_the_batch_size_does_not_tear_files_that_landed_together(spark, tmp_path, configure):
+    configure(BATCH_FILES_SETTING, 1)
+    history = [payload(1, "AAA", history_json([100]))]
+    data = write_inputs(tmp_path / "data", coin_list=[(1, "AAA")], crypto_payloads=history)
+    for part, n in enumerate((1, 0)):
+        write_input(tmp_path / f"bars/{part}.parquet", "equity_bars", [bar("A", day(n), 1, day(2))])
+        entering = quote(n, minute(n), 100.0 if n == 0 else 200.0)
+        write_input(tmp_path / f"quotes/{part}.parquet", "spot_quotes", [entering])
+        time.sleep(0.01)
+    log = JOBS["stream_daily_indicators"](spark, data, landing=str(tmp_path / "bars"))
+    assert column_of(log, "late") == [False, False]
+    alerts = JOBS["stream_band_alerts"](spark, data, landing=str(tmp_path / "quotes"))
+    assert column_of(alerts, "seq") == [0]
+
+
 def test_stock_signals_lapse_and_follow_corrections(feeder):
     feed = feeder("stream_equity_screen", "equity_bars", watchlist_lines=[(1, "A"), (2, "B")])
     quiet = ("EMA_50", "B", 2, day(4))
