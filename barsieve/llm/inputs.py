@@ -18,10 +18,15 @@ SCHEMAS = {
 TEXT_KEYS = {"documents": "doc_id", "pages": "page_id"}
 
 
-def read_corpus_table(spark: SparkSession, data: Locations, name: str) -> DataFrame:
-    """Read a Parquet table with all its columns, after checking that it has the declared ones."""
+def read_corpus_table(
+    spark: SparkSession, data: Locations, name: str, spread: bool = True
+) -> DataFrame:
+    """Read a Parquet table with all its columns, after checking that it has the declared ones.
+
+    With `spread`, texts that lie in fewer splits than there are cores are dealt out first.
+    """
     rows = spark.read.parquet(location := locate(data, name))
     declared = StructType.fromDDL(SCHEMAS[name]).names
     if missing := [column for column in declared if column not in rows.columns]:
         raise InputError(f"{location} lacks the required columns: {', '.join(missing)}")
-    return spread_over_cores(rows, TEXT_KEYS[name]) if name in TEXT_KEYS else rows
+    return spread_over_cores(rows, TEXT_KEYS[name]) if spread and name in TEXT_KEYS else rows

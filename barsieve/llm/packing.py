@@ -46,12 +46,10 @@ def pack_documents(
     cut = docs.select(
         "doc_id", "source", "cluster", F.explode(starts).alias("token_start"), "n_tokens"
     )
-    pieces = spill(cut.withColumn("n_tokens", F.least(length - cut.token_start, F.lit(capacity))))
-    n_pools = max(1, math.ceil(pieces.count() / pool_pieces))
-    pool = F.pmod(F.xxhash64(*pieces.columns), F.lit(n_pools))
+    pieces = cut.withColumn("n_tokens", F.least(length - cut.token_start, F.lit(capacity)))
     schema = StructType(list(pieces.schema)).add("bin_id", "long").add("bin_offset", "long")
-    pools = pieces.withColumn("pool", pool).groupBy("pool")
-    return pools.applyInArrow(lambda table: _pack_pool(table, capacity), schema)
+    pools = _dealt_into_pools(pieces, pool_pieces).groupBy("pool")
+    return pools.applyInArrow(lambda table: _pack_pool(table, capacity), schema.toNullable())
 
 
 def packed_sequences(plan: DataFrame, docs: DataFrame) -> DataFrame:
@@ -118,6 +116,20 @@ def best_fit(
     return placed
 
 
+def _dealt_into_pools(pieces: DataFrame, pool_pieces: int) -> DataFrame:
+    """Add `pool`. No hash tells repeats of one row apart, so they go to consecutive pools."""
+    counted = spill(pieces.groupBy(pieces.columns).count())
+    n_pools = math.ceil((counted.agg(F.sum("count")).first()[0] or 1) / pool_pieces)
+    last, shift = F.col("count") - 1, F.col("shift")
+    shifts = F.sequence(F.lit(0), F.least(last, F.lit(n_pools - 1)))
+    first_pool = F.pmod(F.xxhash64(*pieces.columns), F.lit(n_pools))
+    return (
+        counted.withColumn("shift", F.explode(shifts))
+        .withColumn("repeat", F.explode(F.sequence(shift, last, F.lit(n_pools))))
+        .select(*pieces.columns, ((first_pool + shift) % n_pools).alias("pool"))
+    )
+
+
 def _conflict_bits(keys: Sequence) -> list[int]:
     """One bit per key that occurs more than once, the lowest for the most common; otherwise 0."""
     counts = Counter(key for key in keys if key is not None)

@@ -7,12 +7,12 @@ import pyarrow as pa
 import pytest
 
 from barsieve.llm.inputs import read_corpus_table
-from barsieve.llm.jobs import pack_sequences, sequence_plan
+from barsieve.llm.jobs import pack_sequences
 from barsieve.llm.packing import best_fit, pack_documents, packed_sequences
 from barsieve.llm.tokens import Tokenizer, with_tokens
 from tests.build import frame
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_ROWS, no_documents, odd_documents
+from tests.llm.corpus import ODD_ROWS, odd_documents
 
 SCHEMA = "doc_id bigint, n_tokens bigint, source string, cluster bigint"
 
@@ -66,6 +66,11 @@ def test_hot_sources_and_clusters_are_spread_over_pools_in_any_row_order(spark):
     assert pieces.n_tokens.sum() > 0.95 * 100 * pieces.bin_id.nunique()
 
 
+def test_repeats_of_one_row_do_not_crowd_a_pool(spark):
+    plan = pack_documents(frame(spark, [(1, 10, "a", 1)] * 1000, SCHEMA), pool_pieces=100)
+    assert list((plan.toPandas().bin_id // 2**32).value_counts()) == [100] * 10
+
+
 def test_counting_by_distinct_pieces_equals_encoding_whole_texts():
     rng, tokenizer = random.Random(2), Tokenizer()
     parts = ["the", " ", " ", "\n", "'s", "é", "\u00a0", "12", "?!", "𝒜", "<|endoftext|>"]
@@ -84,12 +89,13 @@ def test_the_sequences_hold_every_token_once(spark, tiny_data):
     assert unpacked == dict(docs.select("doc_id", "tokens").collect())
 
 
-def test_odd_rows_are_all_accounted_for(spark):
-    pieces, tokenizer = sequence_plan(odd_documents(spark)).toPandas(), Tokenizer()
+def test_odd_rows_are_all_accounted_for(spark, tmp_path):
+    odd_documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces, tokenizer = pack_sequences(spark, str(tmp_path)).toPandas(), Tokenizer()
     assert_well_packed(pieces, 2048)
     assert (pieces.token_start == 0).sum() == len(ODD_ROWS)
     assert pieces.n_tokens.sum() == sum(len(tokenizer.encode(row[1] or "")) for row in ODD_ROWS)
     assert list(pieces.bin_id.isna()) == list(pieces.n_tokens == 0)
-    assert sequence_plan(no_documents(spark)).isEmpty()
+    assert pack_documents(frame(spark, [], SCHEMA)).isEmpty()
     unknown = pack_documents(frame(spark, [(1, None, None, None)], SCHEMA))
     assert rows_of(unknown) == [(1, None, None, 0, 0, None, None)]

@@ -60,3 +60,18 @@ def test_every_job_is_a_command():
     parser = build_parser(JOBS, SCHEMAS)
     for name, job in JOBS.items():
         assert parser.parse_args([name, "--input", "documents=somewhere"]).job is job
+
+
+@pytest.fixture(scope="module")
+def only_nulls(spark, tmp_path_factory):
+    path = tmp_path_factory.mktemp("nulls")
+    for name, schema in SCHEMAS.items():
+        key, *others = (column.split() for column in schema.split(","))
+        nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in others)
+        spark.range(1).selectExpr(f"id AS {key[0]}", *nulls).write.parquet(f"{path}/{name}.parquet")
+    return str(path)
+
+
+@pytest.mark.parametrize("name", [*JOBS, "pipeline"])
+def test_a_lone_row_of_nulls_gives_one_row(spark, only_nulls, name):
+    assert len(JOBS.get(name, corpus_pipeline.run)(spark, only_nulls).collect()) == 1

@@ -31,7 +31,9 @@ def measured(text):
 
 
 def test_the_measures_equal_their_definitions(spark):
-    rng, parts = random.Random(0), ["a ", "a ", "a ", "é# ", "\n", "\r\n", "A\x0c", "\u00a0|", "\x1c"]
+    rng, parts = random.Random(0), [
+        "a ", "a ", "a ", "é# ", "\n", "\r\n", "A\x0c", "\u00a0|", "\x1c"
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randrange(90))) for _ in range(300)]
     # Exactly 30% of the words repeat, and then a little more.
     texts += [f"{prose(9, 1)} {prose(n, 2)} {prose(9, 1)}" for n in (42, 41)]
