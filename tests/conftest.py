@@ -6,6 +6,19 @@ import pytest
 from barsieve.session import build_session
 from tests.build import write_inputs
 from tests.messy import write_messy_inputs
+from tests.side_by_side import is_independent, run_module_of
+
+OUTCOME = pytest.StashKey()
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if not is_independent(pyfuncitem):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        for item, outcome in run_module_of(pyfuncitem).items():
+            item.stash[OUTCOME] = outcome
+    pyfuncitem.stash[OUTCOME].result()
+    return True
 
 
 @pytest.fixture(scope="session")

@@ -1,24 +1,31 @@
 """Stopping a job midway, as a lost cluster would."""
 
 from contextlib import contextmanager
-from itertools import count
 
 import pytest
 
 from barsieve.sources.tables import StoredTable
 
+# By output folder, so that jobs which run side by side do not stop each other.
+_writes_left = {}
+_write = StoredTable._write
 
-@contextmanager
-def stopped_after_writes(n):
-    """Expect the job in the block to die right after its `n`th write to a table."""
-    write, writes = StoredTable._write, count(1)
 
-    def write_then_stop(*arguments, **options):
-        write(*arguments, **options)
-        if next(writes) == n:
+def _write_then_stop_if_due(table, *arguments, **options):
+    _write(table, *arguments, **options)
+    for folder in filter(table.path.startswith, list(_writes_left)):
+        _writes_left[folder] -= 1
+        if _writes_left[folder] == 0:
             raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "_write", write_then_stop)
+
+@contextmanager
+def stopped_after_writes(n, output):
+    """Expect the job in the block to die right after its `n`th write to a table under `output`."""
+    StoredTable._write = _write_then_stop_if_due
+    _writes_left[f"{output}/"] = n
+    try:
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+    finally:
+        del _writes_left[f"{output}/"]

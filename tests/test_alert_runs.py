@@ -155,7 +155,7 @@ def test_streamed_digests_survive_a_stop_and_a_grown_input(spark, tmp_path, revi
 
     early_bars = [row for row in revised_inputs["equity_bars"] if row[-1] <= day(285, hours=5)]
     early = revised_inputs | {"equity_bars": early_bars, "crypto_payloads": []}
-    with stopped_after_writes(8):
+    with stopped_after_writes(8, tmp_path):
         JOBS["stream_alert_digests"](spark, write_inputs(tmp_path / "early", **early), output)
     assert_rows_are(JOBS["stream_alert_digests"](spark, data, output), expected)
 
@@ -174,7 +174,7 @@ def test_scheduled_runs_follow_the_watch_list_and_the_downloads(spark, tmp_path)
     run = JOBS["equity_scheduled_run"]
     run(spark, first, output)
     for n_writes in (3, 3, 7):
-        with stopped_after_writes(n_writes):
+        with stopped_after_writes(n_writes, tmp_path):
             run(spark, second, output)
     assert rows_of(run(spark, second, output)) == [
         (1, date(2024, 1, 5), 3, 3, 0, *digest("CAB")),

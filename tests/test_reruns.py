@@ -82,7 +82,7 @@ def test_a_backfill_resumes_with_the_missing_days(spark, messy_data, tmp_path):
     output, week = str(tmp_path), (date(2018, 3, 5), date(2018, 3, 9))
     days = [row.as_of for row in outbox_backfill(spark, messy_data, output, *week).collect()]
     assert (min(days), max(days), len(days)) == (*week, 5)
-    with stopped_after_writes(1):
+    with stopped_after_writes(1, tmp_path):
         outbox_backfill(spark, messy_data, output)
     outbox = assert_matches_sql(spark, "outbox_backfill", messy_data, output=output)
     assert spark.read.parquet(f"{output}/outbox/*/*/*").count() == outbox.num_rows
@@ -91,7 +91,7 @@ def test_a_backfill_resumes_with_the_missing_days(spark, messy_data, tmp_path):
 @pytest.mark.parametrize("n_writes", [1, 2, 5, 6, 7, 8])
 def test_a_refresh_can_be_stopped_after_any_step(spark, messy_data, tmp_path, n_writes):
     output = str(tmp_path)
-    with stopped_after_writes(n_writes):
+    with stopped_after_writes(n_writes, tmp_path):
         equity_refresh_run(spark, messy_data, output)
     assert_matches_sql(spark, "equity_refresh_run", messy_data, output=output)
     signals = f"""
@@ -106,7 +106,7 @@ def test_a_refresh_can_be_stopped_after_any_step(spark, messy_data, tmp_path, n_
 def test_a_refreshed_indicator_table_equals_a_new_one(spark, messy_data, tmp_path):
     output = str(tmp_path)
     for n_writes in (1, 3, 3):
-        with stopped_after_writes(n_writes):
+        with stopped_after_writes(n_writes, tmp_path):
             indicator_table_refresh(spark, messy_data, output)
     for _ in range(2):
         assert_matches_sql(spark, "indicator_table_refresh", messy_data, output=output)

@@ -54,7 +54,7 @@ def minute(n):
 )
 def test_a_stopped_stream_loses_and_doubles_nothing(spark, messy_data, tmp_path, name, stops):
     for n_writes in stops:
-        with stopped_after_writes(n_writes):
+        with stopped_after_writes(n_writes, tmp_path):
             JOBS[name](spark, messy_data, str(tmp_path))
     assert_matches_sql(spark, name, messy_data, output=str(tmp_path))
 
@@ -100,7 +100,7 @@ def test_a_replay_resumes_on_an_input_that_has_grown(
     middle = table.sort_by(arrival)[arrival][len(table) // 2]
     pq.write_table(table.filter(pc.field(arrival) <= middle), tmp_path / "early.parquet")
     inputs = {other: locate(messy_data, other) for other in SCHEMAS}
-    with stopped_after_writes(n_writes):
+    with stopped_after_writes(n_writes, tmp_path):
         JOBS[name](spark, inputs | {input_name: str(tmp_path / "early.parquet")}, output)
     assert_matches_sql(spark, name, messy_data, output=output)
 
