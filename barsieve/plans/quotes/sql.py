@@ -21,8 +21,9 @@ GROUP BY ALL
 
 PRICE_CHART_POINTS_SQL = f"""
 SELECT symbol, quote, ts, seq, price FROM (
-    SELECT *, (t - min(t) OVER ()) * 1500 // (max(t) OVER () - min(t) OVER () + 1) AS pixel
+    SELECT *, (t - min(t) OVER pair) * 1500 // (max(t) OVER pair - min(t) OVER pair + 1) AS pixel
     FROM (SELECT *, floor(epoch(ts))::BIGINT AS t FROM ({QUOTES}))
+    WINDOW pair AS (PARTITION BY symbol, quote)
 )
 WINDOW w AS (PARTITION BY symbol, quote, pixel)
 QUALIFY row_number() OVER (w ORDER BY ts, seq) IN (1, count(*) OVER w)
