@@ -1,8 +1 @@
 
-
-import sys
-
-from pyspark import cloudpickle
-
-# The NumPy helpers travel with their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,5 +1,7 @@
 """The indicator operators against worked examples and against pandas."""
 
+import subprocess
+import sys
 from fractions import Fraction
 
 import numpy as np
@@ -7,6 +9,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from barsieve.operators import smoothing
@@ -192,3 +195,9 @@ def test_cutting_to_the_newest_bars_moves_the_start_of_the_average(spark):
 def test_a_period_of_one_is_refused(indicator):
     with pytest.raises(ValueError, match="above 1"):
         indicator(1)
+
+
+def test_indicators_reach_a_worker_that_lacks_the_package(tmp_path):
+    load = "import pickle, sys; sys.modules['barsieve'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([Ema(50), Rsi()])
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
