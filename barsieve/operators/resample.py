@@ -72,6 +72,17 @@ def plain_quote_bars(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def roll_up_quote_bars(bars: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+    """Merge plain bars into longer periods. Their times are unique, so a hash aggregate does it."""
+    return bars.groupBy(*keys, period_start("bar_ts", seconds).alias("bar_ts")).agg(
+        F.min_by("open", "bar_ts").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "bar_ts").alias("close"),
+        F.sum("n_quotes").alias("n_quotes"),
+    )
+
+
 def newest_filled_bars(bars: DataFrame, series: Series, seconds: Column, n: int) -> DataFrame:
     """The last `n` periods of each series, where a silent period repeats the bar before it.
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from barsieve.functions import rules
 from barsieve.functions.numbers import holds
-from barsieve.functions.periods import DAY, HOUR, TIMEFRAME_SECONDS, period_start, seconds_later
+from barsieve.functions.periods import DAY, HOUR, MINUTE, period_start, seconds_later
 from barsieve.functions.picks import least_row
 from barsieve.operators.joins import lookup_join
 from barsieve.operators.resample import (
     chart_points,
     merge_quote_bars,
     plain_quote_bars,
+    roll_up_quote_bars,
     single_quote_bars,
 )
 from barsieve.operators.screening import FAST_EMA, RULE_INDICATORS, SLOW_EMA
@@ -39,11 +40,16 @@ def latest_quote(spark: SparkSession, data: Locations) -> DataFrame:
 def quote_bars(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
     """Store minute, hour and day bars of every market, each size rolled up from the one below."""
     quotes = once_each(spot_quotes(spark, data), *MARKET, "ts", "price")
-    bars, levels = single_quote_bars(quotes, MARKET), []
-    for timeframe, seconds in TIMEFRAME_SECONDS.items():
-        bars = merge_quote_bars(bars, MARKET, seconds)
-        levels.append(bars.withColumn("timeframe", F.lit(timeframe)))
-    all_bars = plain_quote_bars(reduce(DataFrame.unionByName, levels), [*MARKET, "timeframe"])
+    # Only minutes need a sort to find their first and last quote, so they are computed once.
+    merged = merge_quote_bars(single_quote_bars(quotes, MARKET), MARKET, MINUTE)
+    minutes = pin(plain_quote_bars(merged, MARKET))
+    hours = roll_up_quote_bars(minutes, MARKET, HOUR)
+    levels = {"minute": minutes, "hour": hours, "day": roll_up_quote_bars(hours, MARKET, DAY)}
+    named = (
+        bars.select(*MARKET, F.lit(name).alias("timeframe"), *bars.drop(*MARKET).columns)
+        for name, bars in levels.items()
+    )
+    all_bars = reduce(DataFrame.unionByName, named)
     return Outputs(spark, output).publish("quote_bars", all_bars, partition_by=["timeframe"])
 
 
