@@ -1,8 +1 @@
 """Preparing text corpora for language-model training: cleaning, deduplicating and laying out."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The NumPy kernels travel with their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
