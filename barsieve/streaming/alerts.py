@@ -78,7 +78,7 @@ def stream_alert_digests(
     payload_landing: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Post a digest to `stream_outbox` whenever the stock or the coin screen gains new hits.
+    """Post a digest to `stream_outbox/<profile>` whenever the stock or coin screen gains hits.
 
     Each screen has a run per UTC date on which its input was fetched, over all that was known by
     that date's end. A hit is new if the run before did not have it. A digest lists all of its run's
