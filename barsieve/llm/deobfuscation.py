@@ -46,7 +46,6 @@ MAX_SYMBOL_COST = 14.0
 
 # Longer stretches without white space are decoded in pieces, which bounds the steps of a search.
 MAX_SPAN_BYTES = 128
-CHUNK_BYTES = 4 << 20
 
 FILLER = -1
 IMPOSSIBLE = -1
@@ -88,7 +87,6 @@ def with_restored_text(docs: DataFrame, character_costs: np.ndarray) -> DataFram
         "restored string",
         lambda strings: [restore(strings, character_costs).to_arrow()],
         text_of("text"),
-        chunk_bytes=CHUNK_BYTES,
     )
 
 

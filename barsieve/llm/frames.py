@@ -50,6 +50,7 @@ def with_computed(
             results = compute(*(values[chunk] for values in inputs))
             columns = [pa.array(values, field.type) for values, field in zip(results, arrow_fields)]
             parts.append(pa.StructArray.from_arrays(columns, fields=arrow_fields))
+            pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     # Spark would copy a deterministic function into any later filter, and so run it twice.

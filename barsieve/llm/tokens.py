@@ -20,7 +20,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 VISIBLE_ASCII = bytes(32 < byte < 127 for byte in range(256))
 
 # Larger chunks repeat more of their words, and each distinct word is encoded once per chunk.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 
 
 class Tokenizer:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsieve.llm.deobfuscation import CHUNK_BYTES, fit_character_model, restore, with_restored_text
+from barsieve.llm.deobfuscation import fit_character_model, restore, with_restored_text
 from barsieve.llm.frames import MAX_BROADCAST_ROWS, text_of, with_computed
 from barsieve.llm.logistic import fit_logistic, sigmoid
 from barsieve.llm.text import ALPHANUMERIC, BYTE_MASKS, Texts, chunks, distinct, mix
@@ -87,7 +87,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") ->
         restored = restore(strings, model.character_costs)
         return [sigmoid(_evidence(restored, model.cues, model.cue_weights) @ model.curve)]
 
-    return with_computed(docs, f"{name} double", score, text_of("text"), chunk_bytes=CHUNK_BYTES)
+    return with_computed(docs, f"{name} double", score, text_of("text"))
 
 
 def _word_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,7 +130,7 @@ def _evidence(texts: Texts, cues: np.ndarray, cue_weights: np.ndarray) -> np.nda
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in chunks(batch["restored"], CHUNK_BYTES):
+        for chunk in chunks(batch["restored"]):
             features, owners, numbers = _occurrences(Texts.of(batch["restored"][chunk]))
             toxic = batch["toxic"][chunk].to_numpy(zero_copy_only=False)[owners]
             counts = [np.bincount(n, minlength=len(features)) for n in (numbers, numbers[toxic])]
