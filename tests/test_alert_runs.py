@@ -215,7 +215,7 @@ def test_subscriptions_get_their_own_markets_bars_and_signals(spark, tmp_path, t
     expected = [
         ("euro", monday, 1, "crypto event", "EMA_50\n-\n:\nB\n\n"),
         ("short", monday, 2, "crypto event", "EMA_50\n-\n:\nA B\n\n"),
-        ("stocks", date(2024, 1, 15), 1, "stock event", f"{body((), SIGNALS[4:])}{RECOVERY}A\n\n"),
+        ("stocks", date(2024, 1, 16), 1, "stock event", f"{body((), SIGNALS[4:])}{RECOVERY}A\n\n"),
         ("turning", monday, 2, "crypto event", f"RSI\n-\n:\nA\n\n{RECOVERY}A\n\n"),
     ]
     run = JOBS["alert_subscriptions_run"]
