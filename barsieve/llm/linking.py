@@ -42,10 +42,14 @@ def in_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     )
 
 
-def spanning_links(blocks: DataFrame, judge: Judge) -> DataFrame:
+def spanning_links(
+    blocks: DataFrame, judge: Judge, regroup: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Links of `node` and `root` that connect the same rows as all similar pairs within groups.
 
     `blocks` is the result of `in_blocks` with a `payload` for the judge, which is never null.
+    Where a group has more strays than fill a block, its nodes go to `regroup`, if that is given. It
+    must return new blocks, in whose groups all their similar pairs meet again.
     """
     block, node, root = F.col("block"), F.col("node"), F.col("root")
     visits = F.when(F.col("visitor"), _numbers("n_blocks")).otherwise(F.array(block))
@@ -62,7 +66,12 @@ def spanning_links(blocks: DataFrame, judge: Judge) -> DataFrame:
     links = within.select("node", "root")
     split = within.where(F.col("payload").isNotNull())
     if not split.isEmpty():
-        across = _connect_tiles(_stray_tiles(split), judge, visitors_only=True)
+        open_groups = spill(_groups_with_strays(split))
+        scattered = open_groups.where(F.col("n_parties") > 1).select("node")
+        if regroup and not scattered.isEmpty():
+            links = links.union(spanning_links(regroup(spill(scattered.distinct())), judge))
+            open_groups = open_groups.where(F.col("n_parties") == 1)
+        across = _connect_tiles(_stray_tiles(open_groups), judge, visitors_only=True)
         links = links.union(spill(across.select("node", "root").where(node != root)))
     return links.where(node != root)
 
@@ -95,15 +104,19 @@ def _numbers(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _stray_tiles(split: DataFrame) -> DataFrame:
-    """Gather the strays of each group into parties of a block's size, which visit every block."""
+def _groups_with_strays(split: DataFrame) -> DataFrame:
+    """Add the `main_root`, and how many parties of a block's size the group's strays make."""
     parts = split.groupBy("group", "n_blocks", "root").count()
     stray_share = 1 - F.max("count") / F.sum("count")
     groups = parts.groupBy("group").agg(
         F.max_by("root", F.struct("count", "root")).alias("main_root"),
         F.ceil(F.max("n_blocks") * stray_share).alias("n_parties"),
     )
-    rows = lookup_join(split, groups.where(F.col("n_parties") > 0), ["group"])
+    return lookup_join(split, groups.where(F.col("n_parties") > 0), ["group"])
+
+
+def _stray_tiles(rows: DataFrame) -> DataFrame:
+    """Let every party of strays visit every block of its group."""
 
     def seat(party: Column, block: Column, visitor: bool) -> Column:
         tile = F.xxhash64("group", party, block)

@@ -3,7 +3,7 @@
 1. Documents with equal shingle sets are merged into one representative.
 2. Representatives that share a band are candidates. Bit counts on their packed signatures estimate
    their similarity, and the plausible ones are connected into families. A common passage can crowd
-   a bucket with unrelated documents, so crowded buckets are first broken up by an exact filter.
+   a bucket with unrelated documents, and such buckets are broken up by an exact filter.
 3. Only the texts of family members are fetched, and links are confirmed on their full sets.
 """
 
@@ -77,15 +77,17 @@ def _plausible_links(
     texts: DataFrame, sets: DataFrame, minhash: MinHash, block_rows: int
 ) -> DataFrame:
     """Most buckets hold one set. They are dropped before any signature is attached."""
-    weight, is_crowded = F.lit(1).alias("weight"), F.col("n_blocks") > 1
-    buckets = sets.select(F.explode("bands").alias("group"), "node", weight)
-    blocks = spill(in_blocks(buckets, block_rows))
-    if not blocks.where(is_crowded).isEmpty():
-        crowd = broadcast_if_few(spill(blocks.where(is_crowded).select("node").distinct()))
-        regrouped = _rarest_shingles(texts.join(crowd, "node"), minhash).select("*", weight)
-        blocks = blocks.where(~is_crowded).unionByName(in_blocks(regrouped, block_rows))
     signatures = sets.select("node", F.col("signature").alias("payload"))
-    return spanning_links(blocks.join(signatures, "node"), _by_estimate(minhash))
+
+    def signed_blocks(members: DataFrame) -> DataFrame:
+        blocks = in_blocks(members.withColumn("weight", F.lit(1)), block_rows)
+        return blocks.join(signatures, "node")
+
+    def regroup(crowd: DataFrame) -> DataFrame:
+        return signed_blocks(_rarest_shingles(texts.join(broadcast_if_few(crowd), "node"), minhash))
+
+    buckets = sets.select(F.explode("bands").alias("group"), "node")
+    return spanning_links(signed_blocks(buckets), _by_estimate(minhash), regroup)
 
 
 def _rarest_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
