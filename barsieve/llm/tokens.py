@@ -3,6 +3,7 @@
 import base64
 import os
 from pathlib import Path
+from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,16 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # How byte-level BPE vocabularies split a text before they merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-VISIBLE_ASCII = bytes(32 < byte < 127 for byte in range(256))
 
-# Larger chunks repeat more of their words, and each distinct word is encoded once per chunk.
+# Classes of bytes. Those beyond ASCII and control characters have none.
+WHITE, MARK, LETTER = 1, 2, 3
+BYTE_CLASSES = bytes(
+    LETTER if chr(byte) in ascii_letters else MARK if 32 < byte < 127 else chr(byte) in whitespace
+    for byte in range(256)
+)
+
+# A task remembers the counts of up to this many pieces, which saves encoding them again.
+MAX_REMEMBERED = 400_000
 CHUNK_BYTES = 2 << 20
 
 
@@ -32,6 +40,7 @@ class Tokenizer:
         path = path or f"{os.environ[FOLDER_VARIABLE]}/{DEFAULT_VOCABULARY}"
         self._ranks = Path(path).read_bytes()
         self._encoding = None
+        self._counts: dict[str, int] = {}
 
     def encode(self, text: str) -> list[int]:
         if self._encoding is None:
@@ -43,13 +52,28 @@ class Tokenizer:
         return self._encoding.encode_ordinary(text)
 
     def count(self, strings: pa.Array) -> np.ndarray:
-        """Exact counts. A space beside a visible character always begins a new token."""
+        """Exact counts, summed over pieces of the texts that no token spans."""
         texts = Texts.of(strings)
-        visible = texts.classes(VISIBLE_ASCII).view(bool)
-        spaces = np.frombuffer(texts.data, np.uint8)[1:-1] == ord(" ")
-        pieces, offsets = texts.pieces(np.flatnonzero(spaces & (visible[:-2] | visible[2:])) + 1)
-        counts = np.array([len(self.encode(piece)) for piece in pieces.dictionary.to_pylist()], int)
-        return range_sums(counts[pieces.indices.to_numpy()], offsets)
+        pieces, offsets = texts.pieces(_sure_token_starts(texts))
+        if len(self._counts) > MAX_REMEMBERED:
+            self._counts.clear()
+        known = self._counts
+        counts = [
+            known.get(piece) or known.setdefault(piece, len(self.encode(piece)))
+            for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        return range_sums(np.array(counts, int)[pieces.indices.to_numpy()], offsets)
+
+
+def _sure_token_starts(texts: Texts) -> np.ndarray:
+    """Where a run of letters ends, and at white space beside a visible character."""
+    classes = texts.classes(BYTE_CLASSES)
+    before, here, after = classes[:-2], classes[1:-1], classes[2:]
+    beside_visible = (here == WHITE) & ((before > WHITE) | (after > WHITE))
+    sure = np.pad(beside_visible | ((before == LETTER) & (here == MARK)), 1)
+    # The byte after a text's last belongs to the next text.
+    sure[texts.offsets - 1] = False
+    return np.flatnonzero(sure)
 
 
 def with_token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
