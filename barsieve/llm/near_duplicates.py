@@ -4,7 +4,8 @@
 2. Representatives that share a band are candidates. Bit counts on their packed signatures estimate
    their similarity, and the plausible ones are connected into families. A common passage can crowd
    a bucket with unrelated documents, and such buckets are broken up by an exact filter.
-3. Only the texts of family members are fetched, and links are confirmed on their full sets.
+3. Only the texts of family members are fetched, and links are confirmed on their full sets. Texts
+   from one template can form a huge family with hardly any link, and the same filter thins that.
 """
 
 from collections.abc import Callable
@@ -93,8 +94,10 @@ def _plausible_links(
 def _rarest_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
     """For each `node`, as `group`s, so many of its rarest shingles that every link shares one.
 
-    This is prefix filtering (Chaudhuri et al., 2006). Shingles that no other text has are left out,
-    so a text with enough words of its own gets no row at all.
+    This is prefix filtering (Chaudhuri et al., 2006), tightened by position (Xiao et al., 2008):
+    two texts overlap at most in their rarest common shingle and the commoner ones. A text leaves a
+    group if that is too little even beside the group's shortest. Shingles that no other text has
+    are left out, so a text with enough words of its own gets no row at all.
     """
 
     def shingle(strings: pa.Array) -> list:
@@ -107,18 +110,31 @@ def _rarest_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "group")
     rank = F.row_number().over(commonest_first).cast("long")
     ranked = lookup_join(shingles, shared, ["group"]).withColumn("rank", rank)
-    rare = 100 * F.col("rank") >= minhash.percent * F.col("n")
-    return spill(ranked.where(rare).select("group", "node"))
+    overlap, n = F.col("rank"), F.col("n")
+    rare = spill(ranked.where(100 * overlap >= minhash.percent * n).drop("count"))
+    shortest = rare.groupBy("group").agg(F.min(n).alias("shortest"))
+    in_reach = 100 * overlap >= minhash.percent * (n + F.col("shortest") - overlap)
+    return spill(lookup_join(rare, shortest, ["group"]).where(in_reach).select("group", "node"))
 
 
 def _confirmed_links(
     texts: DataFrame, sets: DataFrame, families: DataFrame, minhash: MinHash, block_rows: int
 ) -> DataFrame:
-    heads = families.select(F.col("root").alias("node"), "root").distinct()
+    """Texts are too large to copy per rare shingle, so those only serve to divide a family."""
     weights = sets.select("node", F.ceil(F.col("n_shingles") / SHINGLES_PER_ROW).alias("weight"))
-    members = families.unionByName(heads).withColumnRenamed("root", "group").join(weights, "node")
-    blocks = broadcast_if_few(spill(in_blocks(members, block_rows)))
-    return spanning_links(texts.join(blocks, "node"), _by_full_sets(minhash))
+
+    def text_blocks(roots: DataFrame) -> DataFrame:
+        heads = roots.select(F.col("root").alias("node"), "root").distinct()
+        members = roots.unionByName(heads).withColumnRenamed("root", "group").join(weights, "node")
+        return texts.join(broadcast_if_few(spill(in_blocks(members, block_rows))), "node")
+
+    def regroup(crowd: DataFrame) -> DataFrame:
+        members = _rarest_shingles(texts.join(broadcast_if_few(crowd), "node"), minhash)
+        firsts = members.groupBy("group").agg(F.min("node").alias("root"))
+        ties = lookup_join(members, firsts, ["group"]).select("node", "root").where("node != root")
+        return text_blocks(components(spill(ties.distinct())))
+
+    return spanning_links(text_blocks(families), _by_full_sets(minhash), regroup)
 
 
 def _by_estimate(minhash: MinHash) -> Judge:

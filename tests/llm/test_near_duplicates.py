@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from barsieve.llm import linking
 from barsieve.llm.jobs import group_near_duplicates
 from barsieve.llm.linking import components
 from barsieve.llm.minhash import MinHash
@@ -51,6 +52,22 @@ def test_no_link_is_lost_in_crowds_chains_and_ties(spark, width, percent, block_
     assert rows_of(found) == all_pairs_groups(texts, width, percent)
 
 
+def test_texts_from_one_template_are_not_compared_block_against_block(spark, monkeypatch):
+    stray_tiles, n_seats = linking._stray_tiles, []
+
+    def counted_tiles(rows):
+        n_seats.append(stray_tiles(rows).count())
+        return stray_tiles(rows)
+
+    monkeypatch.setattr(linking, "_stray_tiles", counted_tiles)
+    # Any two overlap by 79%: too close for the signatures to rule out, and too far for a link.
+    texts = [f"{numbered_words(0, 104)} {numbered_words(n, n + 13)}" for n in range(200, 8000, 13)]
+    texts += [f"{text} again" for text in texts[::60]]
+    found = near_duplicate_groups(documents(spark, texts), block_rows=32)
+    assert rows_of(found) == all_pairs_groups(texts, 5, 80)
+    assert found.where("NOT kept").count() == 10 and sum(n_seats) < len(texts)
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
 @pytest.mark.parametrize("n_shared", [0, 50, 90])
 def test_the_estimate_is_corrected_for_collisions(bits, n_shared):
