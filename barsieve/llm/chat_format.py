@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from barsieve.llm.frames import text_of, with_computed
 from barsieve.llm.tool_markup import CALL, MESSAGE, RESULT, turn_events
+from barsieve.operators.joins import lookup_join
 from barsieve.sources.scratch import spill
 
 DEFAULT_PART_TURNS = 512
 
+# Turns that share a number are ranked in slices, by this many leading bits of their hash.
+SLICE_BITS = 14
+
 EVENTS = (
     "events array<struct<kind: string, json: string, call_id: string, needs: array<string>, "
     "faults: array<string>>>"
@@ -120,11 +124,30 @@ def _with_fault(events: DataFrame, fault: Column) -> DataFrame:
     return events.withColumn("faults", F.array_compact(F.array_append("faults", fault)))
 
 
+def _overflows(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Of rows of `part` and `order`, the turns that their part cannot hold, with an `overflow_no`.
+
+    A part has no bound if turn numbers repeat or are missing. So no window sees all its turns: they
+    are ranked within slices, and only the sizes of the slices are added up.
+    """
+    crowded = turns.groupBy("part").count().where(F.col("count") > part_turns).select("part")
+    own_slice = F.struct("order.turn", F.shiftright("order.tie", 64 - SLICE_BITS).alias("lead"))
+    sliced = lookup_join(turns, crowded, ["part"], "left_semi").withColumn("slice", own_slice)
+    in_slice = F.row_number().over(Window.partitionBy("part", "slice").orderBy("order"))
+    ranked = sliced.distinct().withColumn("rank", in_slice - 1)
+    so_far = F.sum("count").over(Window.partitionBy("part").orderBy("slice"))
+    slices = ranked.groupBy("part", "slice").count().withColumn("before", so_far - F.col("count"))
+    overflow_no = F.floor((F.col("before") + F.col("rank")) / part_turns).alias("overflow_no")
+    numbered = ranked.join(slices, ["part", "slice"]).select("part", "order", overflow_no)
+    return numbered.where(F.col("overflow_no") > 0)
+
+
 def _transcripts(placed: DataFrame, part_turns: int) -> DataFrame:
     turn = F.col("place.turn")
-    parted = placed.withColumn("part", turn - F.pmod(turn, F.lit(part_turns)))
-    rank = F.dense_rank().over(Window.partitionBy("conv_id", "part").orderBy(turn, "place.tie"))
-    bounded = parted.withColumn("overflow_no", F.floor((rank - 1) / part_turns))
+    part = F.struct("conv_id", (turn - F.pmod(turn, F.lit(part_turns))).alias("start"))
+    parted = placed.withColumns({"part": part, "order": F.struct(turn, "place.tie")})
+    overflows = spill(_overflows(parted.select("part", "order"), part_turns))
+    bounded = parted.join(overflows, ["part", "order"], "left").fillna({"overflow_no": 0})
     in_order = F.sort_array(F.collect_list(F.struct("place", "answers", "json")))["json"]
     transcript = F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}"))
     parts = bounded.groupBy("conv_id", "part", "overflow_no").agg(

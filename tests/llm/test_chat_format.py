@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from barsieve.llm import chat_format
 from barsieve.llm.chat_format import format_conversations
 from barsieve.llm.inputs import SCHEMAS
 from barsieve.llm.jobs import format_chats
@@ -118,6 +119,17 @@ def test_a_long_conversation_is_cut_into_parts_that_keep_their_links(spark):
     assert sum(map(outline, parts[:5]), []) == [f"c{n}{mark}" for n in range(40) for mark in "?!"]
 
 
+@pytest.mark.parametrize("slice_bits", [2, chat_format.SLICE_BITS])
+def test_turns_without_distinct_numbers_fill_bounded_rows_in_order(spark, monkeypatch, slice_bits):
+    monkeypatch.setattr(chat_format, "SLICE_BITS", slice_bits)
+    rows = [(None, turn, "user", f"{turn} {n}") for turn in (0, 3, None) for n in range(250)]
+    parts = formatted(spark, rows, part_turns=100)
+    assert [part.overflow_no for part in parts] == [0, 1, 2, 3, 4, 0, 1, 2]
+    assert [part.n_messages for part in parts] == [100] * 7 + [50]
+    uncut = formatted(spark, rows, part_turns=1000)
+    assert sum(map(outline, parts), []) == sum(map(outline, uncut), [])
+
+
 def test_plain_conversations_survive_a_round_trip(spark, tiny_data):
     turns = rows_of(spark.read.parquet(f"{tiny_data}/conversations.parquet"))
     restored = [
