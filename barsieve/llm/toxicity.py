@@ -26,6 +26,9 @@ DEFAULT_THRESHOLD = 0.7
 STEM_BYTES = np.array([4, 5, 6, 7, 8])
 NO_FEATURE = 0
 
+# Several inflections of a stem in one text are less of a coincidence than one. So many count.
+MAX_FORMS = 4
+
 # The driver chooses the cues among this many features, the most telling ones over the examples.
 N_CANDIDATES = 4096
 
@@ -109,14 +112,18 @@ def _places_in(features: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return places.to_numpy().reshape(features.shape)
 
 
-def _occurrences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features of some texts, and the distinct pairs of a text's and a feature's number."""
+def _occurrences(texts: Texts, max_forms: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of some texts, and the pairs of a text's and a feature's number, in order.
+
+    A pair is given once for each different word that has the feature, up to `max_forms` times.
+    """
     features, kinds, owners = _word_features(texts)
     encoded = pa.array(features.ravel()).dictionary_encode()
     owners, kinds = np.divmod(distinct(owners << 32 | kinds), 1 << 32)
     numbers = encoded.indices.to_numpy().reshape(features.shape)[kinds]
-    pairs = (owners[:, None] << 32 | numbers)[features[kinds] != NO_FEATURE]
-    return encoded.dictionary.to_numpy(), *np.divmod(distinct(pairs), 1 << 32)
+    pairs = np.sort((owners[:, None] << 32 | numbers)[features[kinds] != NO_FEATURE])
+    surplus = np.flatnonzero(pairs[max_forms:] == pairs[:-max_forms]) + max_forms
+    return encoded.dictionary.to_numpy(), *np.divmod(np.delete(pairs, surplus), 1 << 32)
 
 
 def _evidence(texts: Texts, cues: np.ndarray, cue_weights: np.ndarray) -> np.ndarray:
@@ -153,7 +160,7 @@ def _learn_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     candidates = _candidates(examples)
 
     def present(strings: pa.Array) -> list:
-        features, owners, numbers = _occurrences(Texts.of(strings))
+        features, owners, numbers = _occurrences(Texts.of(strings), MAX_FORMS)
         places = _places_in(features, candidates)[numbers]
         offsets = np.searchsorted(owners[places >= 0], np.arange(len(strings) + 1))
         return [pa.ListArray.from_arrays(offsets, places[places >= 0].astype(np.int16))]
@@ -175,8 +182,8 @@ def choose_cues(
     """Greedily pick features, given the pairs of an example and a feature that it has.
 
     Each pick discounts the toxic examples that it explains. So few harmless words of a toxic
-    document get in, however many near copies it has. A cue's weight is the share of toxic examples
-    among those that have it.
+    document get in, however many near copies it has. A pair counts as often as it is given, and a
+    cue's weight is the share of toxic ones among its pairs.
     """
     rate = (toxic.sum() + 1) / (len(toxic) + 2)
     n_all = np.bincount(features)

@@ -84,6 +84,18 @@ def test_disguised_insults_score_like_plain_ones_anywhere_in_a_text(spark, model
     assert words_of_the_copied_text < 0.7 < at_the_end
 
 
+def test_a_stem_seen_in_several_inflections_is_learned_from_two_examples(spark):
+    texts = [prose(80, seed % 50) for seed in range(200)]
+    texts[:40] = [f"{text} idiot moron" for text in texts[:40]]
+    texts[40:42] = [f"{text} grelbo grelbis grelbum grelbant" for text in texts[40:42]]
+    texts = [f"{text} {number}" for number, text in enumerate(texts)]
+    labels = frame(spark, [(n, int(n < 42)) for n in range(len(texts))], LABELS)
+    unseen = documents(spark, [f"{prose(80, 999)} grelbesk grelbys grelbarn", prose(80, 999)])
+    scored = with_toxicity(unseen, fit_toxicity(documents(spark, texts), labels))
+    inflected, clean = column_of(scored, "score", "doc_id")
+    assert clean < 0.2 and inflected > 0.7
+
+
 def test_held_out_labels_are_predicted_and_never_learned(spark, small_data, tmp_path):
     labels = read_corpus_table(spark, small_data, "labels")
     scores = score_toxicity(spark, small_data)
