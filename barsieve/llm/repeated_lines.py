@@ -1,10 +1,11 @@
 """Deleting runs of lines that occurred before, found by winnowing (Schleimer et al., 2003).
 
-A window is the shortest run from a line on that is long enough to count, in lines or in words. The
-least line hash of every window is a fingerprint, so two equal runs of that length always share one.
+A window is any run of up to `min_lines` lines that is long enough to count, in lines or in words.
+The least line hash of every window is a fingerprint, so two equal windows always share one.
 Positions with equal fingerprints are joined and extended backwards and forwards to the windows that
 chose them. An extension is compared, by hash, only with the earliest one like it, so a line in a
-third of all documents costs no pairs. Overlapping extensions add up to the whole repeated run.
+third of all documents costs no pairs. A repeated run is either a window itself or covered by its
+windows of `min_lines` lines, so the extensions add up to all of it.
 
 Everything runs in the JVM, and only hashes are shuffled until the deletions meet their texts.
 """
@@ -83,9 +84,9 @@ def fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     def extension(back: int, ahead: int) -> Column:
         run = [F.col("near")[place] for place in range(reach - back, reach + ahead + 1)]
         hashes = [line["hash"] for line in run]
-        before_last = reduce(add, (line["words"] for line in run[:-1]), F.lit(0))
-        needed = 0 if len(run) == min_lines else min_words
-        is_window = (before_last < min_words) & (before_last + run[-1]["words"] >= needed)
+        # Null if the run reaches beyond either end of the text.
+        n_words = reduce(add, (line["words"] for line in run))
+        is_window = n_words >= (0 if len(run) == min_lines else min_words)
         return F.when(
             is_window & (own_hash == F.least(own_hash, *hashes)),
             F.struct(

@@ -12,12 +12,15 @@ from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, no_documents, prose, with
 
 CLEAN = {doc_id: prose(120, doc_id) for doc_id in range(100, 200)}
 TOXIC = {doc_id: f"{prose(90, doc_id)} idiot moron" for doc_id in range(200, 230)}
+ENDS_SHORT = f"{prose(60, 305)}\n{prose(10, 306)}\n{prose(10, 307)}"
 PLANTED = {
     300: f"{prose(90, 300)} you 1d10t, m o r o n",
     301: CLEAN[100],
     302: f"{prose(30, 302)}\n{CLEAN[101]}",
     303: f"{CLEAN[102]} and a little more",
     304: f"{prose(50, 304)} {prose(10, 999).replace(' ', ', ')}",
+    305: ENDS_SHORT,
+    306: ENDS_SHORT,
 }
 
 
@@ -42,13 +45,14 @@ def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, folder):
     docs = with_clashing_columns(frame(spark, rows + ODD_ROWS, SCHEMAS["documents"]))
     types, ids = docs.dtypes, {row[0] for row in rows + ODD_ROWS}
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (_, stage), removed in zip(filters, [{*TOXIC, 300}, {301}, {303}, {304}], strict=True):
+    for (_, stage), removed in zip(filters, [{*TOXIC, 300}, {301, 306}, {303}, {304}], strict=True):
         docs, ids = spill(stage(spark, docs, folder)), ids - removed
         kept = docs.collect()
         assert docs.dtypes == types and {row.doc_id for row in kept} == ids
         assert {row[name] for row in kept for name in CLASHING_NAMES} == {"mine"}
     texts = {row.doc_id: (row.text, row.n_chars) for row in kept if (row.doc_id or 0) >= 100}
-    assert texts == {n: (text, len(text)) for n, text in (CLEAN | {302: prose(30, 302)}).items()}
+    expected = CLEAN | {302: prose(30, 302), 305: ENDS_SHORT}
+    assert texts == {n: (text, len(text)) for n, text in expected.items()}
     assert pack(spark, docs, folder).where("token_start = 0").count() == len(kept)
 
 

@@ -15,12 +15,12 @@ def without_repeats(texts, min_lines, min_words):
     for doc_id, lines in enumerate(text.split("\n") for text in texts):
         filled, deleted = [n for n, line in enumerate(lines) if line.strip()], set()
         for at in range(len(filled)):
-            for numbers in (filled[at : at + length] for length in range(1, min_lines + 1)):
+            for numbers in (filled[at : end + 1] for end in range(at, len(filled))):
                 run = tuple(lines[n].strip() for n in numbers)
                 if len(run) == min_lines or len(" ".join(run).split()) >= min_words:
                     if first_ends.setdefault(run, (doc_id, numbers[-1])) < (doc_id, numbers[0]):
-                        deleted.update(range(numbers[0], numbers[-1] + 1))
-                    break
+                        with_blanks = range(numbers[0], numbers[-1] + 1)
+                        deleted.update(with_blanks if min_lines > 1 else numbers)
         results.append("\n".join(line for n, line in enumerate(lines) if n not in deleted))
     return results
 
@@ -41,6 +41,17 @@ def test_later_runs_go_whole_and_short_repeats_stay(spark):
     assert found == [texts[0], "1\n2", "3\n4", texts[3], "z\n" * 3]
 
 
+def test_short_lines_go_with_the_long_line_that_they_are_repeated_with(spark):
+    shapes = [(60, 10, 10), (60, 10), (10, 60, 10), (10, 10, 60), (30, 30, 5), (60, 0, 60, 0, 5)]
+    runs = [
+        "\n".join(prose(n_words, 10 * n + at) for at, n_words in enumerate(shape))
+        for n, shape in enumerate(shapes)
+    ]
+    texts = runs + [f"before {n}\n{run}\nafter {n}" for n, run in enumerate(runs)]
+    found = column_of(delete_repeated_runs(documents(spark, texts)), "text", "doc_id")
+    assert found == runs + [f"before {n}\nafter {n}" for n in range(len(runs))]
+
+
 def test_only_window_minima_are_kept_and_no_python_runs(spark, capsys):
     docs = documents(spark, ["\n".join(map(str, range(3000)))])
     selected = fingerprints(docs, 5, 50)
