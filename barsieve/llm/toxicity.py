@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barsieve.llm.deobfuscation import fit_character_model, restore, with_restored_text
 from barsieve.llm.frames import MAX_BROADCAST_ROWS, text_of, with_computed
 from barsieve.llm.logistic import fit_logistic, sigmoid
-from barsieve.llm.text import ALPHANUMERIC, BYTE_MASKS, Texts, chunks, distinct, mix
+from barsieve.llm.text import ALPHANUMERIC, BYTE_MASKS, Texts, chunks, distinct, mix, running_total
 from barsieve.sources.scratch import spill
 
 DEFAULT_MAX_EXAMPLES = 20_000
@@ -29,8 +29,8 @@ NO_FEATURE = 0
 # Several inflections of a stem in one text are less of a coincidence than one. So many count.
 MAX_FORMS = 4
 
-# The driver chooses the cues among this many features, the most telling ones over the examples.
-N_CANDIDATES = 4096
+# So many candidates for cues are fetched at a time. The cues are the same for any number.
+CANDIDATES_PER_BATCH = 4096
 
 # A cue must be this much better than chance, in nats, and be right this share of the way from the
 # rate of toxic examples to always.
@@ -40,6 +40,9 @@ MIN_LIFT = 0.3
 # An example counts this much less with each cue that explains it.
 EXPLAINED = 0.8
 
+# What a cue must still gain after those discounts.
+MIN_FRESH_GAIN = MIN_GAIN / 3
+
 # For the constant, the log amount and the log density of cues.
 PRIOR_CURVE = np.array([-3.0, 3.0, 1.0])
 PRIOR_STRENGTH = 0.5
@@ -72,10 +75,11 @@ def fit_toxicity(
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     restored = with_restored_text(texts, character_costs)
-    examples = spill(restored.select("restored", "toxic").distinct())
+    examples = restored.select("restored", "toxic").distinct()
+    examples = spill(examples.withColumn("id", F.monotonically_increasing_id()))
     cues, cue_weights = _learn_cues(examples)
     return ToxicityModel(
-        character_costs, cues, cue_weights, _fit_curve(examples, cues, cue_weights)
+        character_costs, cues, cue_weights, _fit_curve(examples.drop("id"), cues, cue_weights)
     )
 
 
@@ -112,17 +116,17 @@ def _places_in(features: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return places.to_numpy().reshape(features.shape)
 
 
-def _occurrences(texts: Texts, max_forms: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _occurrences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features of some texts, and the pairs of a text's and a feature's number, in order.
 
-    A pair is given once for each different word that has the feature, up to `max_forms` times.
+    A pair is given once for each different word that has the feature, up to `MAX_FORMS` times.
     """
     features, kinds, owners = _word_features(texts)
     encoded = pa.array(features.ravel()).dictionary_encode()
     owners, kinds = np.divmod(distinct(owners << 32 | kinds), 1 << 32)
     numbers = encoded.indices.to_numpy().reshape(features.shape)[kinds]
     pairs = np.sort((owners[:, None] << 32 | numbers)[features[kinds] != NO_FEATURE])
-    surplus = np.flatnonzero(pairs[max_forms:] == pairs[:-max_forms]) + max_forms
+    surplus = np.flatnonzero(pairs[MAX_FORMS:] == pairs[:-MAX_FORMS]) + MAX_FORMS
     return encoded.dictionary.to_numpy(), *np.divmod(np.delete(pairs, surplus), 1 << 32)
 
 
@@ -140,71 +144,113 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for chunk in chunks(batch["restored"]):
             features, owners, numbers = _occurrences(Texts.of(batch["restored"][chunk]))
             toxic = batch["toxic"][chunk].to_numpy(zero_copy_only=False)[owners]
-            counts = [np.bincount(n, minlength=len(features)) for n in (numbers, numbers[toxic])]
-            yield pa.record_batch([features, *counts], ["feature", "n", "n_toxic"])
+            first = np.diff(owners << 32 | numbers, prepend=-1) != 0
+            counted = (numbers[first], numbers[first & toxic], numbers[~toxic])
+            counts = [np.bincount(n, minlength=len(features)) for n in counted]
+            yield pa.record_batch([features, *counts], ["feature", "n", "n_toxic", "n_clean"])
+
 
+def _candidates(examples: DataFrame, toxic_ids: np.ndarray, rate: float) -> DataFrame:
+    """Every `feature` that leans towards the toxic examples, and how `telling` it is.
+
+    `hits` has the example's place in `toxic_ids` for each of the feature's toxic pairs, and
+    `n_clean` counts its other pairs.
+    """
 
-def _candidates(examples: DataFrame) -> np.ndarray:
-    rate = examples.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
-    partial = examples.mapInArrow(_count_features, "feature long, n long, n_toxic long")
+    def list_hits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["restored"]):
+                features, owners, numbers = _occurrences(Texts.of(batch["restored"][chunk]))
+                places = np.searchsorted(toxic_ids, batch["id"][chunk].to_numpy()).astype(np.int32)
+                offsets = running_total(np.bincount(numbers, minlength=len(features)))
+                lists = pa.ListArray.from_arrays(offsets, places[owners[np.argsort(numbers)]])
+                yield pa.record_batch([features, lists], ["feature", "hits"])
+
+    partial = examples.mapInArrow(
+        _count_features, "feature long, n long, n_toxic long, n_clean long"
+    )
     counts = partial.groupBy("feature").agg(
-        F.sum("n_toxic").alias("n_toxic"), F.try_divide(F.sum("n_toxic"), F.sum("n")).alias("share")
+        F.sum("n_toxic").alias("n_toxic"),
+        F.try_divide(F.sum("n_toxic"), F.sum("n")).alias("share"),
+        F.sum("n_clean").alias("n_clean"),
     )
     n_toxic, share = F.col("n_toxic"), F.col("share")
-    telling = counts.where((n_toxic >= 2) & (share >= rate + MIN_LIFT * (1 - rate)))
-    best = telling.orderBy((n_toxic * F.log(share / rate)).desc(), "feature").limit(N_CANDIDATES)
-    return best.toArrow()["feature"].to_numpy()
+    leaning = counts.where((n_toxic >= 2) & (share >= rate + MIN_LIFT * (1 - rate)))
+    hits = examples.where("toxic").mapInArrow(list_hits, "feature long, hits array<int>")
+    return (
+        hits.join(leaning.withColumn("telling", n_toxic * F.log(share / rate)), "feature")
+        .groupBy("feature", "telling", "n_clean")
+        .agg(F.flatten(F.collect_list("hits")).alias("hits"))
+    )
 
 
-def _learn_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    candidates = _candidates(examples)
-
-    def present(strings: pa.Array) -> list:
-        features, owners, numbers = _occurrences(Texts.of(strings), MAX_FORMS)
-        places = _places_in(features, candidates)[numbers]
-        offsets = np.searchsorted(owners[places >= 0], np.arange(len(strings) + 1))
-        return [pa.ListArray.from_arrays(offsets, places[places >= 0].astype(np.int16))]
-
-    marked = with_computed(examples, "present array<smallint>", present, F.col("restored"))
-    table = marked.select("present", "toxic").toArrow()
-    lists = table["present"].combine_chunks()
-    chosen, weights = choose_cues(
-        pc.list_parent_indices(lists).to_numpy(),
-        lists.flatten().to_numpy(),
-        table["toxic"].to_numpy(),
+def _gain(n_hits: np.ndarray, n_clean: np.ndarray, rate: float) -> np.ndarray:
+    """How much better than chance features are, in nats. Fewer hits never gain more."""
+    share = np.clip(n_hits / np.maximum(n_hits + n_clean, 1e-9), rate, 1 - 1e-9)
+    return n_hits * np.log(share / rate) + n_clean * np.log((1 - share) / (1 - rate))
+
+
+def _fresh_gain(
+    candidates: pa.RecordBatch | pa.Table, unexplained: np.ndarray, rate: float
+) -> np.ndarray:
+    """The gains when each toxic example counts only as far as it is unexplained."""
+    owners = pc.list_parent_indices(candidates["hits"]).to_numpy()
+    weights = unexplained[pc.list_flatten(candidates["hits"]).to_numpy()]
+    fresh = np.bincount(owners, weights, len(candidates)).round(9)
+    return _gain(fresh, candidates["n_clean"].to_numpy(), rate)
+
+
+def _next_batch(
+    candidates: DataFrame, cues: list[int], unexplained: np.ndarray, rate: float
+) -> pa.Table:
+    """Of the candidates that can still become cues, those with the most `gain` as things stand."""
+
+    def recount(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_hits = pc.list_value_length(batch["hits"]).to_numpy()
+            eligible = _gain(n_hits, batch["n_clean"].to_numpy(), rate) >= MIN_GAIN
+            eligible &= _places_in(batch["feature"].to_numpy(), np.array(cues, np.int64)) < 0
+            gains = _fresh_gain(batch, unexplained, rate)
+            eligible &= gains >= MIN_FRESH_GAIN
+            names = [*batch.schema.names, "gain"]
+            yield pa.record_batch([*batch.columns, gains], names).filter(eligible)
+
+    recounted = candidates.mapInArrow(
+        recount, "feature long, telling double, n_clean long, hits array<int>, gain double"
     )
-    return candidates[chosen], weights
+    ranked = recounted.orderBy(F.desc("gain"), F.desc("telling"), "feature")
+    return ranked.limit(CANDIDATES_PER_BATCH).toArrow()
 
 
-def choose_cues(
-    examples: np.ndarray, features: np.ndarray, toxic: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Greedily pick features, given the pairs of an example and a feature that it has.
+def _learn_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Greedily pick the best of all candidates, until none gains enough.
 
     Each pick discounts the toxic examples that it explains. So few harmless words of a toxic
-    document get in, however many near copies it has. A pair counts as often as it is given, and a
-    cue's weight is the share of toxic ones among its pairs.
+    document get in, however many near copies it has. A cue's weight is the share of toxic ones
+    among its pairs.
+
+    Gains only fall, so the best of a batch is the best of all while it gains more than the batch's
+    last did when it was fetched. After that all candidates are counted anew for another batch.
     """
-    rate = (toxic.sum() + 1) / (len(toxic) + 2)
-    n_all = np.bincount(features)
-    examples, features = examples[toxic[examples]], features[toxic[examples]]
-    n_toxic = np.bincount(features, minlength=len(n_all))
-    n_clean = n_all - n_toxic
-
-    def gain(n_hits: np.ndarray) -> np.ndarray:
-        share = np.clip(n_hits / np.maximum(n_hits + n_clean, 1e-9), rate, 1 - 1e-9)
-        return n_hits * np.log(share / rate) + n_clean * np.log((1 - share) / (1 - rate))
-
-    eligible, unexplained, chosen = gain(n_toxic) >= MIN_GAIN, np.ones(len(toxic)), []
-    while eligible.any():
-        fresh = np.bincount(features, unexplained[examples], len(n_all)).round(9)
-        best = np.argmax(np.where(eligible, gain(fresh), -1))
-        if gain(fresh)[best] < MIN_GAIN / 3:
-            break
-        chosen.append(best)
-        eligible[best] = False
-        unexplained[examples[features == best]] *= EXPLAINED
-    return np.array(chosen, int), n_toxic[chosen] / (n_all[chosen] + 1)
+    toxic_ids = np.sort(examples.where("toxic").select("id").toArrow()["id"].to_numpy())
+    rate = (len(toxic_ids) + 1) / (examples.count() + 2)
+    candidates = spill(_candidates(examples, toxic_ids, rate))
+    weights, unexplained, has_more = {}, np.ones(len(toxic_ids)), True
+    while has_more:
+        batch = _next_batch(candidates, list(weights), unexplained, rate)
+        has_more = len(batch) == CANDIDATES_PER_BATCH
+        to_beat = batch["gain"][-1].as_py() if has_more else 0
+        batch = batch.sort_by([("telling", "descending"), ("feature", "ascending")])
+        gains, picked = batch["gain"].to_numpy(), np.zeros(len(batch), bool)
+        while gains.any():
+            best = np.argmax(gains)
+            hits, n_clean = batch["hits"][best].values.to_numpy(), batch["n_clean"][best].as_py()
+            weights[batch["feature"][best].as_py()] = len(hits) / (len(hits) + n_clean + 1)
+            picked[best] = True
+            unexplained[hits] *= EXPLAINED
+            gains = _fresh_gain(batch, unexplained, rate)
+            gains[picked | (gains < MIN_FRESH_GAIN) | (gains <= to_beat)] = 0
+    return np.array(list(weights), np.int64), np.array(list(weights.values()))
 
 
 def _fit_curve(examples: DataFrame, cues: np.ndarray, cue_weights: np.ndarray) -> np.ndarray:

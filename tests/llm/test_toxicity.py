@@ -2,12 +2,13 @@
 
 import random
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from barsieve.llm import deobfuscation
+from barsieve.llm import deobfuscation, toxicity
 from barsieve.llm.deobfuscation import FILLER, IMPOSSIBLE, lattice, restore, viterbi
 from barsieve.llm.inputs import SCHEMAS, read_corpus_table
 from barsieve.llm.jobs import is_held_out, score_toxicity
@@ -96,6 +97,33 @@ def test_a_stem_seen_in_several_inflections_is_learned_from_two_examples(spark):
     assert clean < 0.2 and inflected > 0.7
 
 
+def fit_with_near_copies(spark, n_words):
+    """Of 100 toxic examples, 40 are near copies of one made-up text with a single insult."""
+    rng = random.Random(2)
+    texts = [prose(80, seed) for seed in range(400)]
+    texts[:60] = [f"{text} {' '.join(rng.sample(INSULTS, 2))}" for text in texts[:60]]
+    copied = " ".join("".join(rng.sample(ascii_lowercase, 9)) for _ in range(n_words))
+    texts += [f"{copied} idiot {number}" for number in range(40)]
+    labels = frame(spark, [(n, int(n < 60 or n >= 400)) for n in range(len(texts))], LABELS)
+    return fit_toxicity(documents(spark, texts), labels)
+
+
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    endings = ["", "stupid loser", "worthless scum", "moron loser"]
+    unseen = documents(spark, [f"{prose(80, 999)} {ending}" for ending in endings])
+    scored = with_toxicity(unseen, fit_with_near_copies(spark, 1500))
+    clean, *insulting = column_of(scored, "score", "doc_id")
+    assert min(insulting) > 0.7 and clean < 0.2
+
+
+def test_the_cues_do_not_depend_on_how_many_candidates_are_fetched_at_once(spark, monkeypatch):
+    at_once = fit_with_near_copies(spark, 20)
+    monkeypatch.setattr(toxicity, "CANDIDATES_PER_BATCH", 5)
+    batched = fit_with_near_copies(spark, 20)
+    assert len(batched.cues) > 5 and batched.cues.tolist() == at_once.cues.tolist()
+    assert batched.cue_weights.tolist() == at_once.cue_weights.tolist()
+
+
 def test_held_out_labels_are_predicted_and_never_learned(spark, small_data, tmp_path):
     labels = read_corpus_table(spark, small_data, "labels")
     scores = score_toxicity(spark, small_data)
