@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.profiles import PROFILES, RECOVERY_SIGNAL, Profile
+from barsieve.sources.scratch import spill
 
 # A list is first joined in stretches of this many list positions.
 POSITIONS_PER_STRETCH = 65_536
@@ -19,34 +20,28 @@ RECOVERY_SECTION = {
 
 
 def symbol_lists(signals: DataFrame, *keys: str) -> DataFrame:
-    """Per group of `keys`, the map `lists` from each signal with a hit to its list and count.
-
-    A list is one string by definition. It is put together in parallel stretches, so the task that
-    finishes it handles that string alone and never the rows behind it.
-    """
-    stretch = F.floor(F.col("pos") / POSITIONS_PER_STRETCH).alias("stretch")
-    stretches = signals.groupBy(*keys, "signal", stretch).agg(
-        _joined("symbol", "pos").alias("symbols"), F.count("*").alias("n_symbols")
-    )
-    lists = stretches.groupBy(*keys, "signal").agg(
-        _joined("symbols", "stretch").alias("symbols"), F.sum("n_symbols").alias("n_symbols")
-    )
+    """Per group of `keys`, the map `lists` from each signal with a hit to its list and count."""
+    lists = _hit_lists(signals, *keys)
     entries = F.collect_list(F.struct("signal", F.struct("symbols", "n_symbols")))
     return lists.groupBy(*keys).agg(F.map_from_entries(entries).alias("lists"))
 
 
 def lists_per_signal(signals: DataFrame, profile: Profile) -> DataFrame:
     """One row for each of the profile's signals, hit or not. An alert needs `rules_hit` above 0."""
-    found = F.try_element_at("lists", "signal")
+    names = F.explode(F.lit(list(profile.signals))).alias("signal")
+    # The lists and the count both read the hits, and would otherwise each run the screen.
+    hits = spill(signals.select("signal", "symbol", "pos"))
+    rules_hit = hits.agg(F.count_distinct("signal"))
     return (
-        symbol_lists(signals)
-        .withColumn("signal", F.explode(F.lit(list(profile.signals))))
+        signals.sparkSession.range(1)
+        .select(names)
+        .join(_hit_lists(hits), "signal", "left")
         .select(
             F.lit(profile.name).alias("profile"),
             "signal",
-            F.coalesce(found.symbols, F.lit("")).alias("symbols"),
-            F.coalesce(found.n_symbols, F.lit(0)).alias("n_symbols"),
-            F.size("lists").cast("long").alias("rules_hit"),
+            F.coalesce("symbols", F.lit("")).alias("symbols"),
+            F.coalesce("n_symbols", F.lit(0)).alias("n_symbols"),
+            rules_hit.scalar().alias("rules_hit"),
         )
     )
 
@@ -94,5 +89,20 @@ def digest_body() -> Column:
     return F.concat_ws("", F.transform("layout", printed))
 
 
+def _hit_lists(signals: DataFrame, *keys: str) -> DataFrame:
+    """Per group of `keys` and `signal` with a hit, the list `symbols` and its `n_symbols`.
+
+    A list is one string by definition. It is put together in parallel stretches, so the task that
+    finishes it handles that string alone and never the rows behind it.
+    """
+    stretch = F.floor(F.col("pos") / POSITIONS_PER_STRETCH).alias("stretch")
+    stretches = signals.groupBy(*keys, "signal", stretch).agg(
+        _joined("symbol", "pos").alias("symbols"), F.count("*").alias("n_symbols")
+    )
+    return stretches.groupBy(*keys, "signal").agg(
+        _joined("symbols", "stretch").alias("symbols"), F.sum("n_symbols").alias("n_symbols")
+    )
+
+
 def _joined(column: str, order: str) -> Column:
     return F.expr(f"listagg({column}, ' ') WITHIN GROUP (ORDER BY {order})")

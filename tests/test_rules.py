@@ -93,6 +93,19 @@ def test_lists_follow_the_universe_and_keep_empty_signals(spark):
     ]
 
 
+def test_the_lists_of_different_signals_are_never_gathered_into_one_row(spark, capsys):
+    hits = [("RSI", "B", 2), ("RSI", "C", 1), ("EMA_50", "B", 2)]
+    lists = lists_per_signal(frame(spark, hits, "signal string, symbol string, pos bigint"), CRYPTO)
+    lists.explain()
+    assert "collect_list" not in capsys.readouterr().out
+    assert rows_of(lists.drop("profile")) == [
+        ("EMA_200", "", 0, 2),
+        ("EMA_200_vicinity", "", 0, 2),
+        ("EMA_50", "B", 1, 2),
+        ("RSI", "C B", 2, 2),
+    ]
+
+
 def test_symbols_without_enough_bars_are_reported(spark):
     universe = inline_universe(spark, ["A", "B", "C", "A"])
     counts = frame(spark, [("B", 4), ("C", 5), ("D", 1)], "symbol string, n_bars bigint")
