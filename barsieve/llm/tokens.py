@@ -7,7 +7,6 @@ from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 
 from barsieve.llm.frames import text_of, with_computed
@@ -31,19 +30,25 @@ MAX_REMEMBERED = 400_000
 CHUNK_BYTES = 2 << 20
 
 
+def vocabulary_path(path: str | None, default_name: str) -> str:
+    """The given path, or else the named file in the folder of vocabularies."""
+    if not path and FOLDER_VARIABLE not in os.environ:
+        raise FileNotFoundError(f"name a file such as {default_name}, or set {FOLDER_VARIABLE}")
+    return path or f"{os.environ[FOLDER_VARIABLE]}/{default_name}"
+
+
 class Tokenizer:
     """A rank file that travels with the tasks, and is parsed on first use in each."""
 
     def __init__(self, path: str | None = None):
-        if not path and FOLDER_VARIABLE not in os.environ:
-            raise FileNotFoundError(f"name a .tiktoken vocabulary file, or set {FOLDER_VARIABLE}")
-        path = path or f"{os.environ[FOLDER_VARIABLE]}/{DEFAULT_VOCABULARY}"
-        self._ranks = Path(path).read_bytes()
+        self._ranks = Path(vocabulary_path(path, DEFAULT_VOCABULARY)).read_bytes()
         self._encoding = None
         self._counts: dict[str, int] = {}
 
     def encode(self, text: str) -> list[int]:
         if self._encoding is None:
+            import tiktoken
+
             entries = map(bytes.split, self._ranks.splitlines())
             ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
             self._encoding = tiktoken.Encoding(
@@ -54,7 +59,7 @@ class Tokenizer:
     def count(self, strings: pa.Array) -> np.ndarray:
         """Exact counts, summed over pieces of the texts that no token spans."""
         texts = Texts.of(strings)
-        pieces, offsets = texts.pieces(_sure_token_starts(texts))
+        pieces, offsets = texts.pieces(sure_token_starts(texts))
         if len(self._counts) > MAX_REMEMBERED:
             self._counts.clear()
         known = self._counts
@@ -65,7 +70,7 @@ class Tokenizer:
         return range_sums(np.array(counts, int)[pieces.indices.to_numpy()], offsets)
 
 
-def _sure_token_starts(texts: Texts) -> np.ndarray:
+def sure_token_starts(texts: Texts) -> np.ndarray:
     """Where a run of letters ends, and at white space beside a visible character."""
     classes = texts.classes(BYTE_CLASSES)
     before, here, after = classes[:-2], classes[1:-1], classes[2:]
