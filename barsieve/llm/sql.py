@@ -54,3 +54,24 @@ SELECT doc_id, n_words, count(DISTINCT word_no) AS n_hit, count(DISTINCT item) A
 FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id, n_words
 """
+
+BEST_DOCUMENTS_SQL = f"""
+WITH counts AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n
+    FROM (SELECT doc_id, unnest({_BARE_WORDS}) AS term FROM documents) GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM counts
+), gains AS (
+    SELECT doc_id, term,
+           floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+           * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * n_docs // n_terms))) AS gain
+    FROM counts, corpus
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM (
+    SELECT item_id, doc_id, sum(gain)::BIGINT AS score
+    FROM (SELECT item_id, unnest({_BARE_WORDS}) AS term FROM benchmark) JOIN gains USING (term)
+    GROUP BY item_id, doc_id HAVING score > 0
+) QUALIFY rank <= 10
+"""
