@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsieve.catalog import JOBS, Job
 from barsieve.session import build_session
 from barsieve.sources.inputs import SCHEMAS, InputError, Locations, locate
+from barsieve.sources.leases import RunRefused
 from barsieve.sources.outputs import Outputs
 
 OPTION_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
@@ -52,7 +53,7 @@ def main(
     locations = {name: locate(folder, name) for name in inputs} if folder else {}
     try:
         result = job(build_session(master), locations | dict(overrides), **options)
-    except (InputError, FileNotFoundError) as error:
+    except (InputError, FileNotFoundError, RunRefused) as error:
         parser.exit(1, f"barsieve: {error}\n")
     if save:
         result.write.parquet(save)

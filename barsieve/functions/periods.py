@@ -42,6 +42,20 @@ def week_end(ts: Column | str) -> Column:
     return F.next_day(F.date_sub(utc_date(ts), 1), "Sun")
 
 
+def week_no(ts: Column | str) -> Column:
+    """The number of an instant's Monday-to-Sunday week. Week 0 began on 1969-12-29."""
+    return F.floor((F.unix_seconds(ts) + 3 * DAY) / (7 * DAY))
+
+
+def sunday_of(week: Column) -> Column:
+    return F.date_from_unix_date((week * 7 + 3).cast("int"))
+
+
+def quarter_no(ts: Column | str) -> Column:
+    """Four times the year of an instant, plus the quarters of that year that have passed."""
+    return F.year(utc_date(ts)) * 4 + F.quarter(utc_date(ts)) - 1
+
+
 def midnight(day: Column | date) -> Column:
     """The instant at which a UTC date begins."""
     if isinstance(day, date):

@@ -1,11 +1,12 @@
 """The buy rules. Each is false, never null, wherever one of its inputs is missing.
 
-Rules that look back take `bars`, a window partitioned by series and ordered by time.
+Rules that look back take the names of columns, and the `past` in which to look them up.
 """
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barsieve.functions.lookback import Past, Reading
 from barsieve.functions.numbers import holds
 
 
@@ -19,18 +20,14 @@ def rsi_recovery(rsi: Column, previous_rsi: Column, threshold: float = 30) -> Co
 
 
 def crossed_above(
-    price: Column,
-    average: Column,
-    bars: WindowSpec,
-    lookback: int = 4,
-    past_average: Column | None = None,
+    price: str, average: str, past: Past, lookback: int = 4, past_average: str | None = None
 ) -> Column:
     """The price was below its average `lookback` bars ago and is above it now.
 
     `past_average` stands in for the average on the earlier bar, where the two differ.
     """
-    was_below = price < (average if past_average is None else past_average)
-    return holds(F.lag(was_below, lookback).over(bars) & (price > average))
+    was_below = past.back(lambda bar: bar(price) < bar(past_average or average), lookback)
+    return holds(was_below & (F.col(price) > F.col(average)))
 
 
 def near(price: Column, average: Column, band: tuple[float | Column, float | Column]) -> Column:
@@ -42,22 +39,25 @@ def at_or_above(price: Column, average: Column) -> Column:
     return holds(price >= average)
 
 
-def trailing_support(above: Column, bars: WindowSpec, n: int = 14, share: float = 0.7) -> Column:
-    """This bar and at least `share` of the last `n` bars are above their average."""
-    votes = F.sum(above.cast("int")).over(bars.rowsBetween(1 - n, 0))
-    return above & (F.row_number().over(bars) >= n) & (votes / n >= share)
+def trailing_support(
+    price: str, average: str, past: Past, n: int = 14, share: float = 0.7
+) -> Column:
+    """This bar and at least `share` of the last `n` bars are at or above their average."""
+    above = _above(price, average)
+    return above(F.col) & (F.col("bar_no") >= n) & (past.count(above, n) / n >= share)
 
 
-def anchored_support(above: Column, bars: WindowSpec, n: int = 14, share: float = 0.7) -> Column:
+def anchored_support(
+    price: str, average: str, past: Past, n: int = 14, share: float = 0.7
+) -> Column:
     """Like `trailing_support`, but the series' very first bar takes the oldest of the `n` votes.
 
     An exponential average starts at the first price, so that vote is nearly always in favour.
     This slightly more lenient test is the one that the stock screen applies.
     """
-    vote = above.cast("int")
-    anchor = F.first(vote).over(bars.rowsBetween(Window.unboundedPreceding, 0))
-    votes = anchor + F.sum(vote).over(bars.rowsBetween(2 - n, 0))
-    return above & (F.row_number().over(bars) >= n - 1) & (votes / n >= share)
+    above = _above(price, average)
+    votes = past.first(above).cast("int") + past.count(above, n - 1)
+    return above(F.col) & (F.col("bar_no") >= n - 1) & (votes / n >= share)
 
 
 def stochastic_oversold_branch(
@@ -75,3 +75,7 @@ def stochastic_oversold_branch(
 
 def stochastic_oversold(k: Column, d: Column) -> Column:
     return stochastic_oversold_branch(k, d).isNotNull()
+
+
+def _above(price: str, average: str) -> Reading:
+    return lambda bar: at_or_above(bar(price), bar(average))

@@ -1,103 +1,90 @@
-"""The stock screen as a state of fixed size per symbol, which new bars move forward.
+"""All that a screen must know of a series, as a state of fixed size that new bars move forward.
 
-A state row has the smoothing sums after the symbol's last bar and after its last finished week,
-and the few recent days and weeks that the rules look back on. Taking in a bar therefore costs the
-same however long the history is.
+A state has the smoothing sums after the last bar and after the last finished week, and the few
+recent days and weeks that the rules look back on. A batch screen folds a whole history into one; a
+stream keeps them, and takes in a bar at the same cost however long the history is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barsieve.operators.screening import (
-    RULE_INDICATORS,
-    join_timeframes,
-    read_by_rules,
-    with_rule_flags,
-    with_weekly_flag,
-)
-from barsieve.operators.series import WEEKS, last_rows
-from barsieve.operators.smoothing import carry_out, carry_type, with_resumed
-from barsieve.operators.weekly import STOCHASTIC_WEEKS, WEEKLY_RSI, weekly_prices, with_weekly_lines
+from barsieve.functions.folds import bound, last_few, last_of, null_of, record
+from barsieve.functions.periods import week_no
+from barsieve.operators.smoothing import RULE_INDICATORS, Smoother
+from barsieve.operators.weekly import STOCHASTIC_WEEKS, WEEKLY_RSI
 from barsieve.profiles import Profile
 
-DAY_VALUES = ("ts", "bar_no", "price", *(indicator.name for indicator in RULE_INDICATORS))
-
-STATE_SCHEMA = f"""
-    symbol string,
-    last_ts timestamp,
-    day_carry {carry_type(RULE_INDICATORS)},
-    days array<struct<
-        ts timestamp, bar_no bigint, price double, ema_50 double, ema_200 double, rsi double
-    >>,
-    open_week_price double,
-    week_carry {carry_type([WEEKLY_RSI])},
-    weeks array<struct<week_end date, weekly_rsi double>>
-"""
+DAILY, WEEKLY = Smoother(RULE_INDICATORS), Smoother((WEEKLY_RSI,))
+
+_DAY = "ts timestamp, price double, bar_no bigint, ema_50 double, ema_200 double, rsi double"
+_DAYS = f"struct<carry {DAILY.type}, kept array<struct<{_DAY}>>>"
+_FINISHED_WEEKS = f"struct<carry {WEEKLY.type}, rsis array<double>>"
+_WEEKS = f"struct<week_no bigint, price double, finished {_FINISHED_WEEKS}>"
+STATE_TYPE = f"struct<days {_DAYS}, weeks {_WEEKS}>"
+
+
+def advanced(state: Column | None, bars: Column, profile: Profile) -> Column:
+    """The state after one or more further sorted bars of `ts` and `price`. Null starts afresh."""
+    state = null_of(STATE_TYPE) if state is None else state
+    weeks = _advanced_weeks(state.weeks, bars) if profile.reads_weeks else null_of(_WEEKS)
+    return record(days=_advanced_days(state.days, bars, profile.bars_read), weeks=weeks)
+
+
+def last_day(state: Column) -> Column:
+    """The last bar's `ts`, `price`, `bar_no` and daily indicators."""
+    return last_of(state.days.kept)
+
+
+def recent_weekly_rsis(state: Column) -> Column:
+    """The RSI of as many weeks as the stochastic lines read, up to the unfinished one."""
+    return _with_week(state.weeks.finished, state.weeks.price).rsis
+
+
+def _advanced_days(days: Column, bars: Column, n_read: int) -> Column:
+    """Every bar moves the sums, but only the very first and the last `n_read` are kept."""
+    n_bars = F.size(bars)
+    first_read = F.greatest(n_bars - (n_read - 1), F.lit(1))
+
+    def go_to(so_far: Column, place: Column) -> Column:
+        def noted(carry: Column) -> Column:
+            bar = F.element_at(bars, place)
+            day = record(ts=bar.ts, price=bar.price, **DAILY.values(carry))
+            return record(carry=carry, kept=F.array_append(so_far.kept, day))
+
+        since = F.when(place == first_read, F.least(place, F.lit(2))).otherwise(place)
+        return bound(DAILY.fold(F.slice(bars, since, place - since + 1).price, so_far.carry), noted)
+
+    def thinned(end: Column) -> Column:
+        kept = F.filter(end.kept, lambda _, n: (n == 0) | (n >= F.size(end.kept) - n_read))
+        return record(carry=end.carry, kept=kept)
+
+    stops = F.array_union(F.array(F.lit(1)), F.sequence(first_read, n_bars))
+    fresh = record(carry=DAILY.start(), kept=F.array()).cast(_DAYS)
+    return F.aggregate(stops, F.coalesce(days, fresh), go_to, thinned)
+
+
+def _advanced_weeks(weeks: Column, bars: Column) -> Column:
+    """A bar of a later week finishes the open one, and then each empty week in between."""
+
+    def step(so_far: Column, bar: Column) -> Column:
+        def finish(finished: Column, week: Column) -> Column:
+            return _with_week(finished, F.when(week == so_far.week_no, so_far.price))
+
+        week = week_no(bar.ts)
+        passed = F.aggregate(F.sequence(so_far.week_no, week - 1), so_far.finished, finish)
+        close = F.coalesce(bar.price, so_far.price)
+        same = record(week_no=so_far.week_no, price=close, finished=so_far.finished)
+        later = record(week_no=week, price=bar.price, finished=F.coalesce(passed, so_far.finished))
+        return F.when(week == so_far.week_no, same).otherwise(later)
+
+    finished = record(carry=WEEKLY.start(), rsis=F.array())
+    fresh = F.struct(F.lit(None), F.lit(None), finished).cast(_WEEKS)
+    return F.aggregate(bars, F.coalesce(weeks, fresh), step)
+
 
+def _with_week(finished: Column, close: Column) -> Column:
+    def noted(carry: Column) -> Column:
+        earlier = last_few(finished.rsis, STOCHASTIC_WEEKS - 1)
+        return record(carry=carry, rsis=F.array_append(earlier, WEEKLY_RSI.value(carry)))
 
-def advance_states(prices: DataFrame, states: DataFrame, profile: Profile) -> DataFrame:
-    """The new state of each symbol in `prices`, whose bars must all come after its `last_ts`.
-
-    A symbol without a state starts afresh, so leaving one out and passing the whole history is
-    how a correction is taken in.
-    """
-    earlier = states.select("symbol", F.struct("days", "weeks").alias("earlier"))
-    days = _followed_by(F.col("earlier.days"), F.col("days"))
-    recent_days = F.filter(days, lambda _, n: (n == 0) | (n >= F.size(days) - profile.bars_read))
-    # The week that was open has been computed anew.
-    finished = F.filter("earlier.weeks", lambda week: week.week_end < F.col("weeks")[0].week_end)
-    weeks = _followed_by(finished, F.col("weeks"))
-    recent_weeks = F.filter(weeks, lambda _, n: n >= F.size(weeks) - STOCHASTIC_WEEKS)
-    return (
-        _advance_days(prices, states, profile)
-        .join(_advance_weeks(prices, states), "symbol")
-        .join(earlier, "symbol", "left")
-        .withColumns({"days": recent_days, "weeks": recent_weeks})
-        .drop("earlier")
-    )
-
-
-def judge_states(states: DataFrame, profile: Profile) -> DataFrame:
-    """What `judge_latest` gives on the whole history, from the states alone."""
-    days = with_rule_flags(states.select("symbol", F.inline("days")), profile)
-    weeks = with_weekly_lines(states.select("symbol", F.inline("weeks")))
-    return with_weekly_flag(join_timeframes(last_rows(days), last_rows(weeks, WEEKS)), profile)
-
-
-def _advance_days(prices: DataFrame, states: DataFrame, profile: Profile) -> DataFrame:
-    continuing = prices.join(states.select("symbol", "day_carry"), "symbol", "left")
-    marked = continuing.withColumn("is_read", read_by_rules(profile))
-    return (
-        with_resumed(marked, RULE_INDICATORS, "day_carry")
-        .where("is_read")
-        .groupBy("symbol")
-        .agg(
-            F.max("ts").alias("last_ts"),
-            F.max_by(carry_out(RULE_INDICATORS), "ts").alias("day_carry"),
-            F.sort_array(F.collect_list(F.struct(*DAY_VALUES))).alias("days"),
-        )
-    )
-
-
-def _advance_weeks(prices: DataFrame, states: DataFrame) -> DataFrame:
-    open_weeks = states.select(
-        "symbol", F.col("last_ts").alias("ts"), F.col("open_week_price").alias("price")
-    )
-    closes = weekly_prices(prices.unionByName(open_weeks))
-    continuing = closes.join(states.select("symbol", "week_carry"), "symbol", "left")
-    marks = {"is_open": WEEKS.is_last(), "is_read": WEEKS.is_last(STOCHASTIC_WEEKS)}
-    newly_finished = F.max_by(carry_out([WEEKLY_RSI]), F.when(~F.col("is_open"), F.col("week_end")))
-    return (
-        with_resumed(continuing.withColumns(marks), [WEEKLY_RSI], "week_carry", series=WEEKS)
-        .where("is_read")
-        .groupBy("symbol")
-        .agg(
-            F.max_by("price", "week_end").alias("open_week_price"),
-            F.coalesce(newly_finished, F.first("week_carry")).alias("week_carry"),
-            F.sort_array(F.collect_list(F.struct("week_end", WEEKLY_RSI.name))).alias("weeks"),
-        )
-    )
-
-
-def _followed_by(earlier: Column, later: Column) -> Column:
-    return F.concat(F.coalesce(earlier, F.array()), later)
+    return bound(WEEKLY.step(finished.carry, close), noted)

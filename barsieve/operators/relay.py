@@ -1,82 +1,50 @@
-"""Running a recurrence along many series at once, exactly as it is written.
+"""Folding a series that is too long for one task, with the same result to the last bit.
 
-Rules compare indicators with thresholds, and ties are common on round prices. Any rearranged
-formula rounds differently and so flips such signals. Here each value follows from the one before it
-by the same few operations, so it depends on its own series' past alone, to the last bit. NumPy
-takes one step in all series of a chunk together.
-"""
-
-from collections.abc import Callable, Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
-
-# A task holds about this many rows at a time, however long a series is.
-CHUNK_ROWS = 200_000
-
-# Given the states of some lanes and the row that each has reached, their next states.
-Step = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-
-class Lanes:
-    """Runs of consecutive rows. Values are doubles, and NaN stands for a missing one."""
-
-    def __init__(self, firsts: np.ndarray, lengths: np.ndarray):
-        self.firsts, self.lengths = firsts, lengths
-
-    @classmethod
-    def covering(cls, begins: np.ndarray) -> "Lanes":
-        """All rows, with a new lane at the first one and wherever `begins` is true."""
-        firsts = np.append(0, np.flatnonzero(begins[1:]) + 1)
-        return cls(firsts, np.diff(firsts, append=len(begins)))
-
-    def run(self, step: Step, seeds: np.ndarray, trace: np.ndarray | None = None) -> np.ndarray:
-        """Each lane's final state. `trace` receives the state after every row."""
-        order = np.argsort(-self.lengths, kind="stable")
-        firsts, states = self.firsts[order], seeds[order]
-        steps = np.arange(self.lengths.max(initial=0))
-        for done, n_going in enumerate(np.searchsorted(-self.lengths[order], -steps).tolist()):
-            rows = firsts[:n_going] + done
-            states[:n_going] = moved = step(states[:n_going], rows)
-            if trace is not None:
-                trace[rows] = moved
-        return states[np.argsort(order)]
-
-    def spread(self, per_lane: np.ndarray) -> np.ndarray:
-        return np.repeat(per_lane, self.lengths)
-
-    def counted(self, marks: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        """The number of marked rows so far, counting on from the seeds."""
-        totals = np.cumsum(marks)
-        return totals + self.spread(np.nan_to_num(seeds) - (totals - marks)[self.firsts])
-
-    def lagged(self, values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        earlier = np.roll(values, 1)
-        earlier[self.firsts] = seeds
-        return earlier
-
-    def filled(self, values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        """The latest value that is not missing."""
-        source = latest_marked(~np.isnan(values))
-        return np.where(source >= self.spread(self.firsts), values[source], self.spread(seeds))
-
-
-def latest_marked(marks: np.ndarray) -> np.ndarray:
-    """For each row the last marked one up to it, or -1."""
-    return np.maximum.accumulate(np.where(marks, np.arange(len(marks)), -1))
-
-
-def in_chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
-    """Join Arrow's small batches, so that each step has many series to work on."""
-    held = []
-    for batch in filter(len, batches):
-        held.append(batch)
-        if sum(map(len, held)) >= n_rows:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
+The series is cut into blocks, and all are folded at once from a guessed state. Each then hands its
+end state to the next, and a block that receives another state than it assumed is folded again. When
+none does, every block has started from the exact end of the one before it.
 
+That would take a round per block if states remembered everything. An exponential average forgets:
+after a few thousand prices not one bit depends on where it began, so two rounds nearly always do.
+Only blocks without a single move pass a wrong guess on, and each of those costs one more round.
+"""
 
-def doubles(column: pa.Array) -> np.ndarray:
-    return column.cast(pa.float64()).to_numpy(zero_copy_only=False)
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barsieve.operators.series import Series, gathered
+from barsieve.sources.scratch import spill
+
+DEFAULT_BLOCK_ROWS = 32_768
+
+
+def seeded_blocks(
+    numbered: DataFrame,
+    series: Series,
+    guess: Callable[[Column], Column],
+    fold: Callable[[Column, Column], Column],
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Gather rows with a `row_no` from 1 into blocks of `bars`, each with its exact `seed`.
+
+    `guess` gives a state from the number of earlier rows, and must be right if that is 0. `fold`
+    takes a seed and the bars of a block to the state that the next block starts from.
+    """
+    place, block, seed = [*series.keys, "block"], F.col("block"), F.col("seed")
+    in_blocks = numbered.withColumn("block", F.floor((F.col("row_no") - 1) / block_rows))
+    blocks = spill(gathered(in_blocks.drop("row_no"), series.within("block")))
+    seeds = unsettled = blocks.select(*place, guess(block * block_rows).alias("seed"))
+    while True:
+        handed = blocks.join(unsettled, place).select(
+            *series.keys, (block + 1).alias("block"), fold(seed, F.col("bars")).alias("handed")
+        )
+        received = F.coalesce("handed", seed)
+        compared = seeds.join(handed, place, "left").select(
+            *place, received.alias("seed"), (~received.eqNullSafe(seed)).alias("is_new")
+        )
+        compared = spill(compared)
+        seeds, unsettled = compared.drop("is_new"), compared.where("is_new")
+        if unsettled.isEmpty():
+            return blocks.join(seeds, place).drop("block")

@@ -1,24 +1,32 @@
 """From price series to signals: the one pipeline behind every screen."""
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.functions import rules
+from barsieve.functions.folds import bound, last_of, record
+from barsieve.functions.lookback import EarlierRows, KeptBars, Past
+from barsieve.functions.periods import sunday_of
+from barsieve.operators.incremental import advanced, last_day, recent_weekly_rsis
+from barsieve.operators.restarts import with_restarted
 from barsieve.operators.rolling import with_sma
-from barsieve.operators.series import BARS, Series, last_rows
-from barsieve.operators.smoothing import Ema, Rsi, with_restarted, with_smoothed
-from barsieve.operators.weekly import (
-    WEEKLY_COLUMNS,
-    last_day_with_week,
-    with_running_week,
-    with_week_marks,
+from barsieve.operators.series import BARS, Series, gathered
+from barsieve.operators.smoothing import (
+    DAILY_RSI,
+    FAST_EMA,
+    RULE_INDICATORS,
+    SLOW_EMA,
+    Ema,
+    with_smoothed,
 )
+from barsieve.operators.weekly import WEEKLY_RSI, last_lines, with_running_week, with_week_price
 from barsieve.profiles import WEEKLY_RULE, Profile
+from barsieve.sources.parsing import computed_once
 
-FAST_EMA, SLOW_EMA, DAILY_RSI = Ema(50), Ema(200), Rsi(14)
-RULE_INDICATORS = (FAST_EMA, SLOW_EMA, DAILY_RSI)
+DAY_COLUMNS = ("ts", "price", "bar_no", *(indicator.name for indicator in RULE_INDICATORS))
 
 PANEL_PERIODS = (50, 100, 150, 200)
 AVERAGE_COLUMNS = tuple(f"{kind}_{n}" for kind in ("sma", "ema") for n in PANEL_PERIODS)
@@ -31,39 +39,34 @@ def indicator_panel(prices: DataFrame) -> DataFrame:
     return panel.select("symbol", "ts", "price", *AVERAGE_COLUMNS, "rsi")
 
 
-def with_rule_flags(
-    indicators: DataFrame,
-    profile: Profile,
-    series: Series = BARS,
-    past_slow_ema: Column | None = None,
-) -> DataFrame:
-    """Add one boolean column per daily rule of the profile to bars with `RULE_INDICATORS`."""
+def rule_flags(profile: Profile, past: Past, past_slow_ema: str | None = None) -> dict[str, Column]:
+    """One boolean column per daily rule of the profile, for bars with `RULE_INDICATORS`."""
     price, rsi = F.col("price"), F.col(DAILY_RSI.name)
-    fast, slow, bars = F.col(FAST_EMA.name), F.col(SLOW_EMA.name), series.ordered
+    fast, slow = F.col(FAST_EMA.name), F.col(SLOW_EMA.name)
 
     def supported(test: Callable[..., Column]) -> Column:
-        holding = test(rules.at_or_above(price, slow), bars, profile.support_bars)
+        holding = test("price", SLOW_EMA.name, past, profile.support_bars)
         return rules.near(price, slow, profile.band) & holding
 
-    lookback, threshold = profile.cross_lookback, profile.rsi_threshold
+    def crossed() -> Column:
+        lookback = profile.cross_lookback
+        return rules.crossed_above("price", SLOW_EMA.name, past, lookback, past_slow_ema)
+
+    def recovered() -> Column:
+        previous_rsi = past.back(lambda bar: bar(DAILY_RSI.name), 1)
+        return rules.rsi_recovery(rsi, previous_rsi, profile.rsi_threshold)
+
     available = {
-        "rsi_oversold": lambda: rules.rsi_oversold(rsi, threshold),
-        "rsi_recovery": lambda: rules.rsi_recovery(rsi, series.lag(rsi), threshold),
-        "ema_200_cross": lambda: rules.crossed_above(price, slow, bars, lookback, past_slow_ema),
+        "rsi_oversold": lambda: rules.rsi_oversold(rsi, profile.rsi_threshold),
+        "rsi_recovery": recovered,
+        "ema_200_cross": crossed,
         "near_ema_50": lambda: rules.near(price, fast, profile.band),
         "near_ema_200": lambda: rules.near(price, slow, profile.band),
         "ema_200_support": lambda: supported(rules.anchored_support),
         "ema_200_trailing_support": lambda: supported(rules.trailing_support),
     }
     old_enough = F.col("bar_no") >= profile.min_bars
-    return indicators.withColumns(
-        {rule: old_enough & available[rule]() for rule in profile.daily_rules}
-    )
-
-
-def read_by_rules(profile: Profile, series: Series = BARS) -> Column:
-    """Whether the daily rules look at this bar when they judge the last one."""
-    return (series.row_no() == 1) | series.is_last(profile.bars_read)
+    return {rule: old_enough & available[rule]() for rule in profile.daily_rules}
 
 
 def with_weekly_flag(rows: DataFrame, profile: Profile) -> DataFrame:
@@ -72,38 +75,44 @@ def with_weekly_flag(rows: DataFrame, profile: Profile) -> DataFrame:
     return rows.withColumn(WEEKLY_RULE, oversold & (F.col("bar_no") >= profile.min_bars))
 
 
-def join_timeframes(last_days: DataFrame, last_weeks: DataFrame) -> DataFrame:
-    """Put each symbol's last weekly indicators next to its last daily bar."""
-    return last_days.join(last_weeks.select("symbol", *WEEKLY_COLUMNS), "symbol", "left")
+def join_timeframes(states: DataFrame, profile: Profile) -> DataFrame:
+    """Put the values of each `state`'s last day and, if the profile reads it, week side by side."""
+    day = last_day(F.col("state"))
+    days = states.withColumns({name: day[name] for name in DAY_COLUMNS})
+    return days.select("*", F.inline_outer(_week_of_state())) if profile.reads_weeks else days
 
 
 def judge_daily(prices: DataFrame, profile: Profile, series: Series = BARS) -> DataFrame:
     """Every bar with its indicators and daily rule flags."""
     indicators = with_smoothed(prices, RULE_INDICATORS, series=series)
-    return with_rule_flags(indicators, profile, series)
+    return indicators.withColumns(rule_flags(profile, EarlierRows(series.ordered)))
+
+
+def judge_states(states: DataFrame, profile: Profile) -> DataFrame:
+    """Replace each row's `state` by its last bar, with the profile's indicators and rule flags."""
+    judged = join_timeframes(states, profile).withColumns(_flags_of_state(profile)).drop("state")
+    return with_weekly_flag(judged, profile) if profile.reads_weeks else judged
+
+
+def judge_gathered(histories: DataFrame, profile: Profile) -> DataFrame:
+    """`judge_latest` for series that are each one row already, with one or more `bars`."""
+    ends = computed_once(histories, _end_of_bars(profile))
+    return judge_states(ends.select(*histories.drop("bars").columns, "_bar.*", "state"), profile)
 
 
 def judge_latest(prices: DataFrame, profile: Profile, series: Series = BARS) -> DataFrame:
-    """The last bar of each series with all of the profile's indicators and rule flags."""
-    marked = prices.withColumn("_is_read", read_by_rules(profile, series))
-    needed = F.col("_is_read")
-    if profile.reads_weeks:
-        if series != BARS:
-            raise ValueError("the weekly rule needs one series per symbol")
-        marked, needed = with_week_marks(marked), needed | F.col("closes_week")
-    # Indicators need every bar. The windows after them only get the few that still matter.
-    indicators = with_smoothed(marked, RULE_INDICATORS, series=series).where(needed)
-    days = with_rule_flags(indicators.drop("_is_read"), profile, series)
-    if profile.reads_weeks:
-        return with_weekly_flag(last_day_with_week(days), profile)
-    return last_rows(days, series)
+    """The last bar of each series with all of the profile's indicators and rule flags.
+
+    This is one aggregate by series. Prices that are partitioned that way are not shuffled at all.
+    """
+    return judge_gathered(gathered(prices, series), profile)
 
 
 def judge_history(prices: DataFrame, profile: Profile) -> DataFrame:
     """Every bar as `judge_latest` would have seen it when it was its symbol's last."""
     if not profile.reads_weeks:
         return judge_daily(prices, profile)
-    days = judge_daily(with_week_marks(prices), profile)
+    days = judge_daily(with_week_price(prices), profile)
     return with_weekly_flag(with_running_week(days), profile)
 
 
@@ -111,7 +120,7 @@ def judge_moving_history(prices: DataFrame, profile: Profile, n: int) -> DataFra
     """Every bar with the daily rule flags of a screen that reads only the newest `n` bars."""
     # The cross looks back at an average that began with the judged bar's window, not with its own.
     both = with_restarted(prices, RULE_INDICATORS, n, _past=(SLOW_EMA, n - profile.cross_lookback))
-    return with_rule_flags(both, profile, past_slow_ema=F.col("_past")).drop("_past")
+    return both.withColumns(rule_flags(profile, EarlierRows(BARS.ordered), "_past")).drop("_past")
 
 
 def flag_names(flags: Mapping[str, str]) -> Column:
@@ -147,3 +156,23 @@ def unscreenable(
     return counted.where(F.col("n_bars") < profile.min_bars).select(
         F.lit(profile.name).alias("profile"), *keys, "symbol", "n_bars", reason.alias("reason")
     )
+
+
+# These take hundreds of calls into the JVM to build, and a stream needs them in every batch.
+@cache
+def _end_of_bars(profile: Profile) -> dict[str, Column]:
+    return {"state": advanced(None, F.col("bars"), profile), "_bar": last_of(F.col("bars"))}
+
+
+@cache
+def _flags_of_state(profile: Profile) -> dict[str, Column]:
+    return rule_flags(profile, KeptBars(F.col("state.days.kept")))
+
+
+@cache
+def _week_of_state() -> Column:
+    def values(rsis: Column) -> Column:
+        week = {"week_end": sunday_of(F.col("state.weeks.week_no")), WEEKLY_RSI.name: last_of(rsis)}
+        return bound(last_lines(rsis), lambda lines: F.array(record(**week, k=lines.k, d=lines.d)))
+
+    return bound(recent_weekly_rsis(F.col("state")), values)

@@ -1,8 +1,8 @@
 """Ordered series within one long table, and the windows over them.
 
-A window puts a whole series into one task. That suits bars, which the calendar limits to a few
-hundred a year per symbol once redeliveries are merged. Series without such a limit, such as the
-quotes of a pair, go through `barsieve.operators.segments`.
+A window or a fold puts a whole series into one task. That suits bars, which the calendar limits to
+a few hundred a year per symbol once redeliveries are merged. Series without such a limit, such as
+the quotes of a pair, go through `barsieve.operators.segments`.
 """
 
 from dataclasses import dataclass
@@ -78,6 +78,13 @@ def price_series(bars: DataFrame, column: str = "adj_close") -> DataFrame:
     return bars.select("symbol", "ts", F.col(column).alias("price"))
 
 
+def gathered(rows: DataFrame, series: Series = BARS) -> DataFrame:
+    """One row per series, with all its other columns in order as the array `bars`."""
+    others = (name for name in rows.columns if name not in series.keys + series.order)
+    bars = F.sort_array(F.collect_list(F.struct(*series.order, *others)))
+    return rows.groupBy(*series.keys).agg(bars.alias("bars"))
+
+
 def last_rows(rows: DataFrame, series: Series = BARS) -> DataFrame:
     """The last row of each series, however old. It reuses the sort of the windows before it."""
     return rows.withColumn("_is_last", series.is_last()).where("_is_last").drop("_is_last")

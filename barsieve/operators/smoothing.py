@@ -1,59 +1,32 @@
 """Exponentially smoothed indicators of bars: the EMA, the RSI and the weight-normalised mean.
 
-The EMA and the RSI feed the rules, so they are computed by their literal recurrences, in one Arrow
-pass over the sorted series. Working columns start with an underscore.
+The EMA and the RSI feed the rules, so they are computed by their literal recurrences: as a fold in
+the JVM over each series' sorted bars, which keeps the rows partitioned by series. Working columns
+start with an underscore.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from barsieve.functions.folds import bound, scan
 from barsieve.functions.numbers import clamp, gain, loss
 from barsieve.operators.decay import Decay, running_sums
-from barsieve.operators.recurrences import (
-    CHUNK_ROWS,
-    Lanes,
-    Step,
-    doubles,
-    in_chunks,
-    latest_marked,
-)
-from barsieve.operators.series import BARS, Series
-
-# What all indicators remember of a series, besides `bar_no`: its last bar's price, the number of
-# the last bar that had a price, and how many changes between neighbouring prices there were.
+from barsieve.operators.relay import DEFAULT_BLOCK_ROWS, seeded_blocks
+from barsieve.operators.segments import by_length
+from barsieve.operators.series import BARS, Series, gathered
+
+# What all indicators remember of a series, besides `bar_no`: its last bar's price and change, the
+# number of the last bar that had a price, and how many changes between neighbours there were.
 LAST_PRICE = "_last_price"
+LAST_CHANGE = "_last_change"
 PRICED_AT = "_priced_at"
 N_CHANGES = "_n_changes"
 COUNTS = ("bar_no", PRICED_AT, N_CHANGES)
 
-Values = Mapping[str, np.ndarray]
-
-
-class Bars:
-    """A chunk of prices. `seeds` has the state from which each of its lanes goes on."""
-
-    def __init__(self, price: np.ndarray, lanes: Lanes, seeds: Values):
-        self.price, self.lanes, self.seeds = price, lanes, seeds
-        self.priced = ~np.isnan(price)
-        self.bar_no = lanes.counted(np.ones(len(price), int), seeds["bar_no"])
-        self.priced_at = lanes.filled(np.where(self.priced, self.bar_no, np.nan), seeds[PRICED_AT])
-        self.since_price = self.bar_no - lanes.lagged(self.priced_at, seeds[PRICED_AT])
-        self.change = price - lanes.lagged(price, seeds[LAST_PRICE])
-        self.moved = np.abs(self.change) > 0
-        self.n_changes = lanes.counted(~np.isnan(self.change), seeds[N_CHANGES])
-
-    def state(self) -> dict[str, np.ndarray]:
-        counts = (self.bar_no, self.priced_at, self.n_changes)
-        return {LAST_PRICE: self.price, **dict(zip(COUNTS, counts))}
-
 
 @dataclass(frozen=True)
 class Ema:
@@ -82,31 +55,20 @@ class Ema:
     def state(self) -> tuple[str, ...]:
         return (self.name,)
 
-    def along(self, bars: Bars) -> Values:
-        averages = np.empty(len(bars.price))
-        bars.lanes.run(self._step(bars), np.nan_to_num(bars.seeds[self.name]), averages)
-        return {self.name: np.where(np.isnan(bars.priced_at), np.nan, averages)}
+    def formulas(self) -> dict[str, str]:
+        """Each field of the next state, in SQL over the last `state` and the new `price`."""
+        average, weight = f"state.{self.name}", f"{self.weight!r}D"
+        faded = f"pow(1 - {weight}, state.bar_no + 1 - state.{PRICED_AT})"
+        moved = f"({faded} * {average} + price * {weight}) / ({faded} + {weight})"
+        return {self.name: f"if({average} <> price, {moved}, coalesce({average}, price))"}
 
-    def between(self, bars: Bars, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-        """The values on the rows `lasts`, had the series begun on the priced rows `firsts`."""
-        return Lanes(firsts + 1, lasts - firsts).run(self._step(bars), bars.price[firsts])
+    def value(self, state: Column) -> Column:
+        return state[self.name]
 
     def price_for_ratio(self, ratio: float) -> Column:
         """The next price at which the new average would be `ratio` times that price."""
         return F.col(self.name) * ((1 - self.weight) / (ratio - self.weight))
 
-    def _step(self, bars: Bars) -> Step:
-        cases = [~bars.priced, np.isnan(bars.since_price)]
-        old = np.select(cases, [1.0, 0.0], (1 - self.weight) ** bars.since_price)
-        new = np.select(cases, [0.0, 1.0], self.weight)
-        added, total = new * np.nan_to_num(bars.price), old + new
-
-        def step(average: np.ndarray, rows: np.ndarray) -> np.ndarray:
-            moved = (old[rows] * average + added[rows]) / total[rows]
-            return np.where(average == bars.price[rows], average, moved)
-
-        return step
-
 
 @dataclass(frozen=True)
 class Rsi:
@@ -134,21 +96,23 @@ class Rsi:
         """The working columns, which `value_after` and `move_to` read."""
         return (*(f"_{self.name}_{part}" for part in ("gains", "losses", "level")), N_CHANGES)
 
-    def along(self, bars: Bars) -> Values:
+    def formulas(self) -> dict[str, str]:
+        """Each field of the next state, in SQL over the last `state` and the new `price`."""
         gains, losses, level, _ = self.state
-        sums = np.empty((len(bars.price), 2))
-        seeds = np.nan_to_num(np.column_stack([bars.seeds[gains], bars.seeds[losses]]))
-        bars.lanes.run(self._step(bars), seeds, sums)
-        held = bars.lanes.filled(np.where(bars.moved, _levels(sums), np.nan), bars.seeds[level])
-        shown = np.where((bars.n_changes >= self.period) & ~np.isnan(bars.change), held, np.nan)
-        return {gains: sums[:, 0], losses: sums[:, 1], level: held, self.name: shown}
-
-    def between(self, bars: Bars, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-        """The values on the rows `lasts`, had the series begun on the priced rows `firsts`."""
-        to_last_move = Lanes(firsts + 1, latest_marked(bars.moved)[lasts] - firsts)
-        sums = to_last_move.run(self._step(bars), np.zeros((len(firsts), 2)))
-        enough = bars.n_changes[lasts] - bars.n_changes[firsts] >= self.period
-        return np.where(enough & ~np.isnan(bars.change[lasts]), _levels(sums), np.nan)
+        before, kept = f"state.{LAST_PRICE}", f"{self.kept!r}D"
+        up = f"(state.{gains} * {kept} + greatest(price - {before}, 0))"
+        down = f"(state.{losses} * {kept} + greatest({before} - price, 0))"
+        share = f"if({down} = 0, 100, least({up} * 100 / ({up} + {down}), 100))"
+        skipped = f"price IS NULL OR {before} IS NULL"
+        return {
+            gains: f"if({skipped}, coalesce(state.{gains}, 0), {up})",
+            losses: f"if({skipped}, coalesce(state.{losses}, 0), {down})",
+            level: f"if(price <> {before}, {share}, state.{level})",
+        }
+
+    def value(self, state: Column) -> Column:
+        is_shown = (state[N_CHANGES] >= self.period) & state[LAST_CHANGE].isNotNull()
+        return F.when(is_shown, state[self.state[2]])
 
     def value_after(self, change: Column) -> Column:
         """What the index would be after one more bar with the given change."""
@@ -163,14 +127,63 @@ class Rsi:
         now = F.col(self.name)
         return F.when(now < level, losses * odds - gains).when(now >= level, losses - gains / odds)
 
-    def _step(self, bars: Bars) -> Step:
-        kept = np.where(np.isnan(bars.change), 1.0, self.kept)[:, None]
-        added = np.fmax(np.column_stack([bars.change, -bars.change]), 0.0)
-        return lambda sums, rows: sums * kept[rows] + added[rows]
-
 
 Indicator = Ema | Rsi
 
+FAST_EMA, SLOW_EMA, DAILY_RSI = Ema(50), Ema(200), Rsi(14)
+RULE_INDICATORS = (FAST_EMA, SLOW_EMA, DAILY_RSI)
+
+
+@dataclass(frozen=True)
+class Smoother:
+    """Several indicators as one recurrence, whose state is a struct of all that they remember."""
+
+    indicators: Sequence[Indicator]
+
+    @property
+    def fields(self) -> list[str]:
+        own = (name for indicator in self.indicators for name in indicator.state)
+        return list(dict.fromkeys([*COUNTS, LAST_PRICE, LAST_CHANGE, *own]))
+
+    @property
+    def type(self) -> str:
+        typed = (f"{name} {'long' if name in COUNTS else 'double'}" for name in self.fields)
+        return f"struct<{', '.join(typed)}>"
+
+    def start(self, n_earlier: Column | int = 0) -> Column:
+        """The state after so many bars without a price."""
+        blanks = ", ".join("0" if name == N_CHANGES else "NULL" for name in self.fields)
+        blank = F.expr(f"CAST(struct({blanks}) AS {self.type})")
+        return blank.withField("bar_no", F.lit(n_earlier).cast("long"))
+
+    def fold(self, prices: Column, seed: Column) -> Column:
+        """The state after an array of further prices."""
+        formulas = {
+            "bar_no": "state.bar_no + 1",
+            PRICED_AT: f"if(price IS NULL, state.{PRICED_AT}, state.bar_no + 1)",
+            N_CHANGES: f"state.{N_CHANGES} + if(price - state.{LAST_PRICE} IS NULL, 0L, 1L)",
+            LAST_PRICE: "price",
+            LAST_CHANGE: f"price - state.{LAST_PRICE}",
+        }
+        for indicator in self.indicators:
+            formulas |= indicator.formulas()
+        moved = ", ".join(f"{formula} AS {name}" for name, formula in formulas.items())
+        return F.call_function("aggregate", prices, seed, F.expr(f"(state, price) -> ({moved})"))
+
+    def step(self, state: Column, price: Column) -> Column:
+        return self.fold(F.array(price), state)
+
+    def values(self, state: Column, keep_state: bool = False) -> dict[str, Column]:
+        """`bar_no` and each indicator on the bar that led to a state."""
+        shown = {indicator.name: indicator.value(state) for indicator in self.indicators}
+        working = {name: state[name] for name in self.fields} if keep_state else {}
+        return {"bar_no": state.bar_no, **shown, **working}
+
+    def forgetful(self, state: Column) -> Column:
+        """An equivalent state that stops counting changes once every warm-up is over."""
+        warm_up = max((rsi.period for rsi in self.indicators if isinstance(rsi, Rsi)), default=0)
+        return state.withField(N_CHANGES, F.least(state[N_CHANGES], F.lit(warm_up)))
+
 
 def strength_level(gains: Column, losses: Column) -> Column:
     """Gains as a percentage of gains plus losses; null if there are neither."""
@@ -188,37 +201,52 @@ def with_smoothed(
 ) -> DataFrame:
     """Add `bar_no` and one column per indicator. Ask for several at once: they share one pass.
 
-    With `keep_state` the working columns stay, for the indicators' what-if methods. `carried` is
-    explained at `with_resumed`.
+    A task holds one series at a time, which suits daily and weekly bars; for others there is
+    `with_smoothed_at_length`. With `keep_state` the working columns stay, for the indicators'
+    what-if methods. `carried` is explained at `with_resumed`.
+    """
+    smoother, bars = Smoother(indicators), F.col("bars")
+    seed = F.coalesce(bars[0][carried], smoother.start()) if carried else smoother.start()
+    histories = gathered(rows, series).withColumn("seed", seed)
+    return _smoothed_rows(histories, rows.columns, smoother, column, series, keep_state)
+
+
+def with_smoothed_at_length(
+    rows: DataFrame,
+    indicators: Sequence[Indicator],
+    column: str = "price",
+    series: Series = BARS,
+    sized_by: DataFrame | None = None,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """`with_smoothed` for series of any length, with the same values to the last bit.
+
+    Rows are counted first, on `sized_by` if given. A long series is relayed through blocks.
     """
+    smoother = Smoother(indicators)
+
+    def fold(seed: Column, bars: Column) -> Column:
+        return bound(smoother.fold(prices_of(bars, column), seed), smoother.forgetful)
+
+    def whole(short: DataFrame, series: Series) -> DataFrame:
+        return with_smoothed(short, indicators, column, series)
+
+    def relayed(long: DataFrame, series: Series) -> DataFrame:
+        numbered = long.select(*rows.columns, "row_no")
+        blocks = seeded_blocks(numbered, series, smoother.start, fold, block_rows)
+        return _smoothed_rows(blocks, rows.columns, smoother, column, series)
 
-    def smooth(chunks: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Values]]:
-        values = {}
-        for chunk in chunks:
-            begins = chunk["bar_no"].to_numpy() == 1
-            lanes = Lanes.covering(begins)
-            seeds = _seeds(lanes, chunk[carried] if carried else None)
-            if not begins[0]:
-                for name, earlier in values.items():
-                    seeds[name][0] = earlier[-1]
-            bars = Bars(doubles(chunk[column]), lanes, seeds)
-            values = bars.state()
-            for indicator in indicators:
-                values |= indicator.along(bars)
-            yield chunk, values
-
-    names = ["bar_no", *(indicator.name for indicator in indicators)]
-    return _along(rows, series, smooth, names + state_columns(indicators) * keep_state)
+    return by_length(rows, series, whole, relayed, sized_by)
 
 
 def with_ema(rows: DataFrame, span: int, column: str = "price", series: Series = BARS) -> DataFrame:
-    return with_smoothed(rows, [Ema(span)], column, series)
+    return with_smoothed_at_length(rows, [Ema(span)], column, series)
 
 
 def with_rsi(
     rows: DataFrame, period: int = 14, column: str = "price", series: Series = BARS
 ) -> DataFrame:
-    return with_smoothed(rows, [Rsi(period)], column, series)
+    return with_smoothed_at_length(rows, [Rsi(period)], column, series)
 
 
 def with_resumed(
@@ -236,56 +264,34 @@ def with_resumed(
     return with_smoothed(rows, indicators, column, series, keep_state=True, carried=carried)
 
 
-def with_restarted(
-    rows: DataFrame,
-    indicators: Sequence[Indicator],
-    n: int,
-    column: str = "price",
-    series: Series = BARS,
-    **further: tuple[Indicator, int],
-) -> DataFrame:
-    """Like `with_smoothed`, but every bar sees only the `n` bars that end with it.
-
-    Each bar beyond the first `n` takes `n` steps of its own. `further` names more columns, each
-    with an indicator and its number of bars.
-    """
-    wanted = {indicator.name: (indicator, n) for indicator in indicators} | further
-    reach = max(length for _, length in wanted.values())
-
-    def smooth(chunks: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Values]]:
-        bar_no, price = np.empty(0), np.empty(0)
-        for chunk in chunks:
-            bar_no = np.append(bar_no[-reach:], doubles(chunk["bar_no"]))
-            price = np.append(price[-reach:], doubles(chunk[column]))
-            lanes, own = Lanes.covering(bar_no == 1), np.arange(len(price) - len(chunk), len(price))
-            bars = Bars(price, lanes, _seeds(lanes))
-            priced_rows = np.append(np.flatnonzero(bars.priced), len(price))
-            values = {"bar_no": bar_no[own]}
-            for name, (indicator, length) in wanted.items():
-                lasts = own[bar_no[own] > length]
-                firsts = priced_rows[np.searchsorted(priced_rows, lasts - length + 1)]
-                found, priced = indicator.along(bars)[indicator.name], firsts <= lasts
-                found[lasts] = np.nan
-                found[lasts[priced]] = indicator.between(bars, firsts[priced], lasts[priced])
-                values[name] = found[own]
-            yield chunk, values
-
-    return _along(rows, series, smooth, ["bar_no", *wanted])
-
-
-def state_columns(indicators: Sequence[Indicator]) -> list[str]:
-    """The columns that hold all that the indicators remember of a series."""
-    own = (name for indicator in indicators for name in indicator.state)
-    return list(dict.fromkeys([*COUNTS, LAST_PRICE, *own]))
-
-
 def carry_out(indicators: Sequence[Indicator]) -> Column:
     """The state after a row that still has its working columns, as one value."""
-    return F.struct(*state_columns(indicators))
+    return F.struct(*Smoother(indicators).fields)
 
 
-def carry_type(indicators: Sequence[Indicator]) -> str:
-    return f"struct<{', '.join(f'{name} {_type_of(name)}' for name in state_columns(indicators))}>"
+def prices_of(bars: Column, column: str) -> Column:
+    """One column of gathered bars as doubles, with null for NaN."""
+    return F.transform(bars, lambda bar: F.nanvl(bar[column].cast("double"), F.lit(None)))
+
+
+def bar_rows(
+    histories: DataFrame,
+    columns: Sequence[str],
+    series: Series,
+    states: Mapping[str, Column],
+    values: Mapping[str, Column],
+) -> DataFrame:
+    """One row per bar with its `columns`, and the `values` of its entries in the `states`."""
+    arrays = (array.alias(name) for name, array in states.items())
+    # The outer form keeps the optimiser from adding a filter that would run the folds again.
+    zipped = F.inline_outer(F.arrays_zip("bars", *arrays)).alias("_bar", *states)
+    passed = (
+        F.col(name) if name in series.keys else F.col("_bar")[name].alias(name)
+        for name in columns
+        if name not in values
+    )
+    added = (value.alias(name) for name, value in values.items())
+    return histories.select(*series.keys, zipped).select(*passed, *added)
 
 
 def with_adjusted_mean(
@@ -321,42 +327,16 @@ def with_adjusted_mean(
     )
 
 
-def _along(rows: DataFrame, series: Series, compute: Callable, names: Sequence[str]) -> DataFrame:
-    """Stream the series in order through `compute`, and add the named values that it gives."""
-    added = {name: _type_of(name) for name in names}
-    schema = StructType([field for field in rows.schema if field.name not in added])
-    passed, chunk_rows = list(schema.names), CHUNK_ROWS
-    for name, kind in added.items():
-        schema.add(name, kind)
-
-    def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, values in compute(in_chunks(batches, chunk_rows)):
-            result = chunk.select(passed)
-            for name in added:
-                column = pa.array(values[name], from_pandas=True)
-                typed = column.cast("int64") if name in COUNTS else column
-                result = result.append_column(name, typed)
-            yield result
-
-    numbered = rows.withColumn("bar_no", series.row_no())
-    return numbered.sortWithinPartitions(*series.keys, *series.order).mapInArrow(extend, schema)
-
-
-def _seeds(lanes: Lanes, carried: pa.StructArray | None = None) -> Values:
-    seeds = defaultdict(lambda: np.full(len(lanes.firsts), np.nan))
-    if carried is not None:
-        for field, values in zip(carried.type, carried.take(lanes.firsts).flatten()):
-            seeds[field.name][:] = doubles(values)
-    return seeds
-
-
-def _levels(sums: np.ndarray) -> np.ndarray:
-    """`strength_level` for rows of gains and losses."""
-    gains, losses = sums.T
-    with np.errstate(invalid="ignore", over="ignore"):
-        share = np.minimum(gains * 100 / (gains + losses), 100.0)
-    return np.where((losses == 0) & (gains > 0), 100.0, share)
-
-
-def _type_of(name: str) -> str:
-    return "long" if name in COUNTS else "double"
+def _smoothed_rows(
+    histories: DataFrame,
+    columns: Sequence[str],
+    smoother: Smoother,
+    column: str,
+    series: Series,
+    keep_state: bool = False,
+) -> DataFrame:
+    """The rows of gathered `bars`, smoothed from their `seed`."""
+    prices = prices_of(F.col("bars"), column)
+    states = bound(prices, lambda values: scan(values, F.col("seed"), smoother.step))
+    values = smoother.values(F.col("_state"), keep_state)
+    return bar_rows(histories, columns, series, {"_state": states}, values)

@@ -1,13 +1,16 @@
 """Calendar weeks and the weekly stochastic RSI."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsieve.functions.folds import bound, last_of, record
 from barsieve.functions.periods import week_end
 from barsieve.functions.picks import last_known
 from barsieve.operators.resample import price_aggregates
 from barsieve.operators.rolling import place_in_range, rolling, with_stochastic, without_noise
-from barsieve.operators.series import BARS, WEEKS, last_rows
+from barsieve.operators.series import BARS, WEEKS
 from barsieve.operators.smoothing import Rsi, with_smoothed
 
 WEEKLY_RSI = Rsi(14, "weekly_rsi")
@@ -15,7 +18,6 @@ RANGE_WEEKS = 14
 LINE_WEEKS = 3
 # How many weeks of RSI go into one value of D.
 STOCHASTIC_WEEKS = RANGE_WEEKS + 2 * (LINE_WEEKS - 1)
-WEEKLY_COLUMNS = ("week_end", WEEKLY_RSI.name, "k", "d")
 
 # RSI values that are equal on paper can differ in their last bits. Below this, a difference is 0.
 RSI_NOISE = 1e-9
@@ -67,35 +69,38 @@ def with_weekly_lines(weeks: DataFrame) -> DataFrame:
     )
 
 
-def with_week_marks(days: DataFrame) -> DataFrame:
-    """Add to daily prices the week's last known `week_price` so far, and `closes_week`."""
-    priced_at = F.max(F.when(F.isnotnull("price"), F.col("ts"))).over(BARS.so_far)
-    last_price = F.last("price", ignorenulls=True).over(BARS.so_far)
-    this_week = week_end("ts")
-    return days.withColumns(
-        {
-            "week_price": F.when(week_end(priced_at) == this_week, last_price),
-            "closes_week": ~week_end(BARS.lead("ts")).eqNullSafe(this_week),
-        }
-    )
+def last_lines(rsis: Column) -> Column:
+    """`k` and `d` of the last week in an array of weekly RSIs, as `with_weekly_lines` has them."""
 
+    def over(values: Column, n: int, summarise: Callable[[Column], Column]) -> Column:
+        def full_or_null(window: Column) -> Column:
+            return F.when(~F.exists(window, F.isnull), summarise(window))
 
-def last_day_with_week(days: DataFrame) -> DataFrame:
-    """Of days with week marks, each symbol's last, with the `WEEKLY_COLUMNS` of its week.
+        def each_window(held: Column) -> Column:
+            ends = F.slice(held, n, F.size(held))
+            return F.transform(ends, lambda _, at: bound(F.slice(held, at + 1, n), full_or_null))
 
-    The last bar of a week stands in for that week. Both timeframes then come out of one pass over
-    the sorted bars, with no aggregate and no join.
-    """
-    day = F.struct(*days.drop("symbol", "week_price", "closes_week").columns).alias("day")
-    weeks = days.where("closes_week").select(
-        "symbol", week_end("ts").alias("week_end"), F.col("week_price").alias("price"), day
-    )
-    last_weeks = last_rows(with_stochastic_rsi(fill_empty_weeks(weeks)), WEEKS)
-    return last_weeks.select("symbol", "day.*", *WEEKLY_COLUMNS)
+        return bound(values, each_window)
+
+    def place(weeks: Column) -> Column:
+        return place_in_range(last_of(weeks), F.array_min(weeks), F.array_max(weeks), RSI_NOISE)
+
+    def mean(weeks: Column) -> Column:
+        return without_noise(sum(weeks[n] for n in range(LINE_WEEKS)) / LINE_WEEKS, RSI_NOISE)
+
+    ks = over(over(rsis, RANGE_WEEKS, place), LINE_WEEKS, mean)
+    return bound(ks, lambda line: record(k=last_of(line), d=last_of(over(line, LINE_WEEKS, mean))))
+
+
+def with_week_price(days: DataFrame) -> DataFrame:
+    """Add to daily prices the week's last known `week_price` so far."""
+    priced_at = F.max(F.when(F.isnotnull("price"), F.col("ts"))).over(BARS.so_far)
+    last_price = F.last("price", ignorenulls=True).over(BARS.so_far)
+    return days.withColumn("week_price", F.when(week_end(priced_at) == week_end("ts"), last_price))
 
 
 def with_running_week(days: DataFrame) -> DataFrame:
-    """Add to days with week marks the `weekly_rsi`, `k` and `d` that their week had on that day.
+    """Add to days with a `week_price` the `weekly_rsi`, `k` and `d` that their week had then.
 
     The weekly windows run once, over finished weeks that carry their few days along. Each day then
     takes one step from the state of the week before, with the week's price so far.

@@ -7,13 +7,10 @@ from barsieve.operators.resample import aggregate_bars, timeframe_seconds
 from barsieve.operators.screening import indicator_panel, judge_latest
 from barsieve.operators.series import BARS
 from barsieve.plans.prices import coin_prices
-from barsieve.profiles import CRYPTO, HOME_CURRENCY
+from barsieve.profiles import COARSER_BARS, CRYPTO, HOME_CURRENCY
 from barsieve.sources.crypto_json import MARKET, RECORD_VALUES, history_bars
 from barsieve.sources.inputs import Locations, read_input
 
-# How many bars of each timeframe make one coarser bar.
-MULTIPLES = {"minute": 15, "hour": 4, "day": 3}
-
 
 def crypto_daily_series(
     spark: SparkSession, data: Locations, quote: str = HOME_CURRENCY
@@ -42,8 +39,8 @@ def crypto_indicator_snapshot(
 def crypto_multi_period_bars(spark: SparkSession, data: Locations) -> DataFrame:
     """Merge every market's bars into bars of 15 minutes, 4 hours and 3 days."""
     timeframe = F.col("timeframe")
-    payloads = read_input(spark, data, "crypto_payloads").where(timeframe.isin(*MULTIPLES))
-    multiple = F.coalesce(*(F.when(timeframe == name, n) for name, n in MULTIPLES.items()))
+    payloads = read_input(spark, data, "crypto_payloads").where(timeframe.isin(*COARSER_BARS))
+    multiple = F.coalesce(*(F.when(timeframe == name, n) for name, n in COARSER_BARS.items()))
     seconds = timeframe_seconds(timeframe) * multiple
     buckets = aggregate_bars(history_bars(payloads), MARKET, seconds)
     return buckets.select(

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.functions import rules
+from barsieve.functions.lookback import EarlierRows
 from barsieve.operators.rolling import with_price_change, with_stochastic
-from barsieve.operators.screening import (
+from barsieve.operators.screening import indicator_panel, judge_latest
+from barsieve.operators.series import BARS, last_rows
+from barsieve.operators.smoothing import (
     DAILY_RSI,
     FAST_EMA,
     RULE_INDICATORS,
     SLOW_EMA,
-    indicator_panel,
-    judge_latest,
+    Rsi,
+    with_adjusted_mean,
+    with_smoothed,
 )
-from barsieve.operators.series import BARS, last_rows
-from barsieve.operators.smoothing import with_adjusted_mean, with_rsi, with_smoothed
 from barsieve.operators.weekly import resample_weekly, weekly_prices, with_stochastic_rsi
 from barsieve.plans.ingest.stocks import loaded_bar_table, merge_downloads
 from barsieve.plans.prices import listed_stock_prices, stock_deliveries, stock_prices, stored_prices
@@ -42,7 +44,8 @@ def moving_average_panel(spark: SparkSession, data: Locations) -> DataFrame:
 
 def daily_rsi(spark: SparkSession, data: Locations, period: int = 14) -> DataFrame:
     """Give each bar's relative strength index, from 0 (only falls) to 100 (only rises)."""
-    return with_rsi(stock_prices(spark, data), period).select("symbol", "ts", "price", "rsi")
+    bars = with_smoothed(stock_prices(spark, data), [Rsi(period)])
+    return bars.select("symbol", "ts", "price", "rsi")
 
 
 def adjusted_exponential_mean(spark: SparkSession, data: Locations, period: int = 14) -> DataFrame:
@@ -60,12 +63,13 @@ def support_forming(spark: SparkSession, data: Locations) -> DataFrame:
     """Tell on each bar whether the price has mostly held above its 200-bar average lately."""
     averaged = with_smoothed(stock_prices(spark, data), [SLOW_EMA])
     above = rules.at_or_above(F.col("price"), F.col(SLOW_EMA.name))
-    return averaged.withColumn("above", above).select(
+    past = EarlierRows(BARS.ordered)
+    return averaged.select(
         "symbol",
         "ts",
-        "above",
-        rules.anchored_support(F.col("above"), BARS.ordered).alias("support_anchored"),
-        rules.trailing_support(F.col("above"), BARS.ordered).alias("support_trailing"),
+        above.alias("above"),
+        rules.anchored_support("price", SLOW_EMA.name, past).alias("support_anchored"),
+        rules.trailing_support("price", SLOW_EMA.name, past).alias("support_trailing"),
     )
 
 

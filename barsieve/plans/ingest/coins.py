@@ -10,6 +10,7 @@ from barsieve.sources.crypto_json import (
     audit_payloads,
     bars_in,
     checked_records,
+    current_history,
     refused_payloads,
     usable_records,
 )
@@ -58,3 +59,12 @@ def quote_quarantine(spark: SparkSession, data: Locations, output: str | None =
     """List the spot quotes that have no time or no usable price, to take up with their venue."""
     refused = refused_quotes(read_input(spark, data, "spot_quotes"))
     return Outputs(spark, output).publish("quote_quarantine", refused)
+
+
+def merge_answers(payloads: DataFrame, outputs: Outputs) -> None:
+    """Put the bars of history answers into `coin_bars`, unless it has a later version of them."""
+    checked, table = spill(checked_records(payloads)), outputs.table("coin_bars")
+    outputs.table("payload_quarantine").upsert(refused_payloads(checked))
+    records = usable_records(checked)
+    stored = table.read().join(records.select(*table.key), list(table.key), "left_semi")
+    table.upsert(current_history(stored.unionByName(records)))

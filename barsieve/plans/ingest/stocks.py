@@ -1,15 +1,18 @@
 """Loading the watch list, the delivered stock bars and the downloaded CSV files."""
 
+from datetime import MAXYEAR, MINYEAR, date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsieve.functions.periods import utc_date
 from barsieve.plans.prices import stock_universe
+from barsieve.sources.bar_table import BarTable
 from barsieve.sources.equity_bars import bar_changes, current_bars
 from barsieve.sources.equity_csv import checked_lines, good_bars, refused_lines
 from barsieve.sources.inputs import Locations, read_input
 from barsieve.sources.outputs import Outputs
 from barsieve.sources.scratch import spill
-from barsieve.sources.tables import StoredTable
 
 
 def watchlist_load(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
@@ -17,11 +20,20 @@ def watchlist_load(spark: SparkSession, data: Locations, output: str | None = No
     return Outputs(spark, output).publish("watchlist", stock_universe(spark, data))
 
 
-def equity_bar_store(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
-    """Rebuild the bar table from all deliveries, keeping the latest fetch of each bar."""
+def equity_bar_store(
+    spark: SparkSession,
+    data: Locations,
+    output: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Rebuild the bar table from all deliveries, keeping the latest fetch of each bar.
+
+    The table is partitioned by year and bucketed by symbol. The days only narrow what is returned.
+    """
     table = Outputs(spark, output).table("equity_bars")
-    table.replace(_delivered_bars(spark, data))
-    return table.read().drop("outcome")
+    table.replace(_delivered_bars(read_input(spark, data, "equity_bars")))
+    return table.read(first_day, last_day).drop("outcome")
 
 
 def equity_csv_ingest(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
@@ -50,29 +62,47 @@ def equity_bar_upsert(spark: SparkSession, data: Locations, output: str | None =
     return outputs.table("equity_bars").read()
 
 
-def loaded_bar_table(data: Locations, outputs: Outputs) -> StoredTable:
+def loaded_bar_table(data: Locations, outputs: Outputs) -> BarTable:
     """The bar table, first filled from the deliveries if there is none yet."""
     table = outputs.table("equity_bars")
     if not table.exists():
-        table.replace(_delivered_bars(outputs.spark, data))
+        merge_deliveries(read_input(outputs.spark, data, "equity_bars"), outputs)
     return table
 
 
-def merge_downloads(data: Locations, outputs: Outputs) -> DataFrame:
-    """Validate the downloads, upsert them into the bar table, and return all their good bars."""
+def merge_deliveries(deliveries: DataFrame, outputs: Outputs) -> None:
+    """Put delivered bars into the bar table, wherever they are new or fetched later."""
+    table = outputs.table("equity_bars")
+    if table.exists():
+        _upsert_bars(table, spill(current_bars(deliveries)))
+    else:
+        table.replace(_delivered_bars(deliveries))
+
+
+def merge_downloads(data: Locations, outputs: Outputs, only: DataFrame | None = None) -> DataFrame:
+    """Validate all downloads or `only` some, upsert them, and return all their good bars."""
     table = loaded_bar_table(data, outputs)
-    incoming = spill(_validate_downloads(data, outputs))
-    table.upsert(bar_changes(table.read(), incoming))
+    incoming = spill(_validate_downloads(data, outputs, only))
+    _upsert_bars(table, incoming)
     return incoming
 
 
-def _validate_downloads(data: Locations, outputs: Outputs) -> DataFrame:
+def _upsert_bars(table: BarTable, incoming: DataFrame) -> None:
+    """Only the years from the oldest incoming bar on are compared."""
+    (oldest,) = incoming.agg(F.year(utc_date(F.min("ts")))).first()
+    since = date(oldest, 1, 1) if oldest in range(MINYEAR + 1, MAXYEAR) else None
+    table.upsert(bar_changes(table.read(since), incoming))
+
+
+def _validate_downloads(
+    data: Locations, outputs: Outputs, only: DataFrame | None = None
+) -> DataFrame:
     """Add what is refused in the downloads to the quarantine, and return their good bars."""
-    lines = spill(checked_lines(read_input(outputs.spark, data, "equity_downloads")))
+    downloads = read_input(outputs.spark, data, "equity_downloads") if only is None else only
+    lines = spill(checked_lines(downloads))
     outputs.table("download_quarantine").upsert(refused_lines(lines))
     return good_bars(lines)
 
 
-def _delivered_bars(spark: SparkSession, data: Locations) -> DataFrame:
-    bars = current_bars(read_input(spark, data, "equity_bars"))
-    return bars.withColumn("outcome", F.lit("unchanged"))
+def _delivered_bars(deliveries: DataFrame) -> DataFrame:
+    return current_bars(deliveries).withColumn("outcome", F.lit("unchanged"))

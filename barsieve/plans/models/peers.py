@@ -8,9 +8,8 @@ from barsieve.operators.clustering import with_clusters
 from barsieve.operators.comovement import linked_groups
 from barsieve.operators.factors import factor_loadings, factor_table, leading_factors
 from barsieve.operators.neighbours import nearest_peers
-from barsieve.operators.screening import FAST_EMA, RULE_INDICATORS, SLOW_EMA
 from barsieve.operators.series import last_rows
-from barsieve.operators.smoothing import with_smoothed
+from barsieve.operators.smoothing import FAST_EMA, RULE_INDICATORS, SLOW_EMA, with_smoothed
 from barsieve.operators.vectors import return_vectors
 from barsieve.plans.prices import listed_stock_prices, stock_prices
 from barsieve.sources.inputs import Locations

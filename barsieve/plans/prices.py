@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.functions.periods import TIMEFRAME_SECONDS, period_start
 from barsieve.functions.picks import last_known
 from barsieve.operators.joins import lookup_join
-from barsieve.operators.screening import judge_daily
+from barsieve.operators.membership import narrowed_to
+from barsieve.operators.screening import judge_daily, judge_latest
 from barsieve.operators.series import newest_rows, price_series
 from barsieve.profiles import (
     COIN_HISTORY_BARS,
@@ -17,12 +18,14 @@ from barsieve.profiles import (
     EQUITY,
     EQUITY_START,
     HOME_CURRENCY,
+    Profile,
 )
+from barsieve.sources.bar_table import BarTable
 from barsieve.sources.crypto_json import current_history, history_records, select_market
 from barsieve.sources.equity_bars import current_bars, date_range, known_on
 from barsieve.sources.inputs import Locations, read_input
+from barsieve.sources.scratch import spill
 from barsieve.sources.spot_quotes import usable_quotes
-from barsieve.sources.tables import StoredTable
 from barsieve.sources.universe import coin_symbols, listed_only, watchlist_symbols
 
 
@@ -45,15 +48,25 @@ def stock_prices(
     return price_series(current_bars(deliveries, ["adj_close"]))
 
 
-def stored_prices(bar_table: StoredTable, start: date = EQUITY_START) -> DataFrame:
-    """Like `stock_prices`, from the table that already has one version of each bar."""
-    return price_series(date_range(bar_table.read(), start))
+def stored_prices(
+    bar_table: BarTable, start: date = EQUITY_START, last_day: date | None = None
+) -> DataFrame:
+    """Like `stock_prices`, from the bar table. The rows come partitioned by symbol."""
+    return price_series(bar_table.read(start, last_day))
+
+
+def judge_listed(prices: DataFrame, universe: DataFrame, profile: Profile = EQUITY) -> DataFrame:
+    """`judge_latest` for the listed symbols. Only their last bars meet the list in a join."""
+    return listed_only(judge_latest(narrowed_to(prices, universe), profile), universe)
 
 
 def listed_stock_prices(
     spark: SparkSession, data: Locations, start: date = EQUITY_START, run_date: date | None = None
 ) -> DataFrame:
-    return listed_only(stock_prices(spark, data, start, run_date), stock_universe(spark, data))
+    """`stock_prices` of the listed stocks, with `pos`. Other deliveries end at the scan."""
+    universe = spill(stock_universe(spark, data).select("symbol", "pos"))
+    deliveries = narrowed_to(stock_deliveries(spark, data, start, run_date), universe)
+    return listed_only(price_series(current_bars(deliveries, ["adj_close"])), universe)
 
 
 def judged_stock_bars(spark: SparkSession, data: Locations) -> DataFrame:
@@ -90,10 +103,22 @@ def coin_prices(
 ) -> DataFrame:
     """What the screen reads of `coin_history`: the newest bars of `multiple` timeframe units."""
     closes = coin_history(spark, data, quote, timeframe, exchange)
+    return newest_rows(merged_closes(closes, timeframe, multiple), n_bars)
+
+
+def bar_start(timeframe: str, multiple: int) -> Column:
+    """The start of the bar of `multiple` timeframe units that holds the bar at `ts`."""
+    if multiple > 1:
+        return period_start("ts", TIMEFRAME_SECONDS[timeframe] * multiple)
+    return F.col("ts")
+
+
+def merged_closes(closes: DataFrame, timeframe: str, multiple: int) -> DataFrame:
+    """The last known `price` of listed coins in each bar of `multiple` timeframe units."""
     if multiple > 1:
-        bucket = period_start("ts", TIMEFRAME_SECONDS[timeframe] * multiple).alias("ts")
-        closes = closes.groupBy("symbol", "pos", bucket).agg(last_known("price").alias("price"))
-    return newest_rows(closes, n_bars)
+        bars = closes.groupBy("symbol", "pos", bar_start(timeframe, multiple).alias("ts"))
+        return bars.agg(last_known("price").alias("price"))
+    return closes
 
 
 def spot_quotes(spark: SparkSession, data: Locations) -> DataFrame:

@@ -17,15 +17,20 @@ from barsieve.operators.resample import (
     roll_up_quote_bars,
     single_quote_bars,
 )
-from barsieve.operators.screening import FAST_EMA, RULE_INDICATORS, SLOW_EMA
-from barsieve.operators.series import BARS
-from barsieve.operators.smoothing import with_smoothed
+from barsieve.operators.series import BARS, Series
+from barsieve.operators.smoothing import (
+    FAST_EMA,
+    RULE_INDICATORS,
+    SLOW_EMA,
+    with_smoothed,
+    with_smoothed_at_length,
+)
 from barsieve.operators.ticks import with_latest_update, with_tick_indicators
 from barsieve.plans.prices import coin_prices, coin_universe, spot_quotes
 from barsieve.profiles import CRYPTO, DEFAULT_FEED, HOME_CURRENCY
 from barsieve.sources.inputs import Locations
 from barsieve.sources.outputs import Outputs
-from barsieve.sources.scratch import pin
+from barsieve.sources.scratch import pin, spill
 from barsieve.sources.spot_quotes import MARKET, PAIR, last_quotes, once_each
 
 
@@ -83,6 +88,18 @@ def tick_indicators(spark: SparkSession, data: Locations) -> DataFrame:
     return with_tick_indicators(ticks, [200], RULE_INDICATORS, sized_by=quotes)
 
 
+def minute_indicators(spark: SparkSession, data: Locations) -> DataFrame:
+    """Compute the screen's averages and RSI on the close of every minute in which a pair traded.
+
+    A busy pair gains half a million such bars a year. Its series is folded in blocks by many tasks,
+    and still gets the values of one pass, to the last bit.
+    """
+    quotes = spot_quotes(spark, data)
+    minutes = last_quotes(quotes.withColumn("minute", period_start("ts", MINUTE)), "minute", *PAIR)
+    closes = spill(minutes.select(*PAIR, F.col("minute").alias("ts"), "price"))
+    return with_smoothed_at_length(closes, RULE_INDICATORS, series=Series(PAIR, ("ts",)))
+
+
 def quotes_against_daily_ema(spark: SparkSession, data: Locations) -> DataFrame:
     """Set each listed coin's quotes against the averages of the last daily bar finished by then."""
     quotes = spot_quotes(spark, data).where(F.col("quote") == HOME_CURRENCY)

@@ -80,3 +80,13 @@ routes(symbol, hops, via, usd_price) USING KEY (symbol) AS (
 SELECT * FROM (SELECT DISTINCT symbol FROM steps WHERE symbol <> 'USD')
 LEFT JOIN routes USING (symbol)
 """
+
+_BY_MINUTE = f"SELECT *, date_trunc('minute', ts) AS minute FROM ({QUOTES})"
+_MINUTE_CLOSES = f"""
+SELECT symbol, quote, minute AS ts, price FROM ({last_quotes(_BY_MINUTE, "symbol, quote, minute")})
+"""
+
+MINUTE_INDICATORS_SQL = f"""
+SELECT symbol, quote, ts, price, bar_no, ema_50, ema_200, rsi
+FROM ({smoothed(_MINUTE_CLOSES, keys="symbol, quote")})
+"""

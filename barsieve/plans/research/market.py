@@ -11,15 +11,9 @@ from barsieve.functions.picks import estimated_quantiles
 from barsieve.operators.events import rule_hits
 from barsieve.operators.ranking import with_rank_counts
 from barsieve.operators.rolling import with_price_change
-from barsieve.operators.screening import (
-    DAILY_RSI,
-    SLOW_EMA,
-    flag_names,
-    judge_history,
-    judge_latest,
-)
+from barsieve.operators.screening import flag_names, judge_history, judge_latest
 from barsieve.operators.series import CALENDAR, WEEKS
-from barsieve.operators.smoothing import with_rsi, with_smoothed
+from barsieve.operators.smoothing import DAILY_RSI, SLOW_EMA, with_smoothed
 from barsieve.operators.weekly import weekly_prices
 from barsieve.plans.prices import (
     judged_stock_bars,
@@ -54,7 +48,7 @@ def market_breadth(spark: SparkSession, data: Locations) -> DataFrame:
 
 def rsi_daily_quantiles(spark: SparkSession, data: Locations) -> DataFrame:
     """Estimate how the RSI is spread over all stocks each day, to put one reading in context."""
-    bars = with_rsi(stock_prices(spark, data)).where(F.col("rsi").isNotNull())
+    bars = with_smoothed(stock_prices(spark, data), [DAILY_RSI]).where(F.col("rsi").isNotNull())
     quantiles = estimated_quantiles("rsi", RSI_QUANTILES, rank_error=0.002)
     return bars.groupBy("ts").agg(F.count("*").alias("n_symbols"), *quantiles)
 

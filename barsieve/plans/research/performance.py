@@ -12,7 +12,7 @@ from barsieve.operators.portfolio import daily_accounts, holdings, positions, tr
 from barsieve.operators.ranking import summary_with_median
 from barsieve.operators.screening import PANEL_PERIODS, hit_rows, judge_history
 from barsieve.operators.series import BARS, Series
-from barsieve.operators.smoothing import Ema, Rsi, with_rsi, with_smoothed
+from barsieve.operators.smoothing import DAILY_RSI, Ema, Rsi, with_smoothed
 from barsieve.plans.prices import (
     listed_stock_prices,
     stock_and_coin_prices,
@@ -97,7 +97,8 @@ def walk_forward_rsi_threshold(spark: SparkSession, data: Locations) -> DataFram
     """
     won = BARS.lead("price", OUTCOME_BARS) > F.col("price")
     settled = {f"settled_{name}": BARS.lag(name, OUTCOME_BARS) for name in ("rsi", "won")}
-    bars = with_rsi(stock_prices(spark, data).withColumn("won", won)).withColumns(settled)
+    outcomes = stock_prices(spark, data).withColumn("won", won)
+    bars = with_smoothed(outcomes, [DAILY_RSI]).withColumns(settled)
 
     threshold = F.col("threshold")
     own_win = F.when(F.col("rsi") <= threshold, F.col("won"))

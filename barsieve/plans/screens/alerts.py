@@ -25,7 +25,7 @@ from barsieve.profiles import (
 from barsieve.sources.equity_bars import date_range
 from barsieve.sources.inputs import Locations, read_input
 from barsieve.sources.outputs import Outputs
-from barsieve.sources.scratch import pin
+from barsieve.sources.scratch import pin, spill
 
 
 def equity_alert_run(
@@ -112,6 +112,16 @@ def post_digest(
     return outbox.read()
 
 
+def hits_with_rejects(
+    latest: DataFrame, universe: DataFrame, profile: Profile, outputs: Outputs
+) -> DataFrame:
+    """The signals on judged last bars. Symbols without enough bars are stored as rejected."""
+    latest = spill(latest.select("symbol", "pos", "ts", "bar_no", *profile.signals.values()))
+    bar_counts = latest.select("symbol", F.col("bar_no").alias("n_bars"))
+    outputs.table(f"{profile.name}_rejected").replace(unscreenable(universe, bar_counts, profile))
+    return signal_rows(latest, profile)
+
+
 def last_fetch_date(landed: DataFrame) -> date | None:
     return landed.select(utc_date(F.max("fetched_at"))).first()[0]
 
@@ -125,7 +135,5 @@ def _alert(
     outputs: Outputs,
 ) -> DataFrame:
     """Report the symbols that could not be judged, and post the digest of the others."""
-    latest = pin(latest.select("symbol", "pos", "ts", "bar_no", *profile.signals.values()))
-    bar_counts = latest.select("symbol", F.col("bar_no").alias("n_bars"))
-    outputs.table(f"{profile.name}_rejected").replace(unscreenable(universe, bar_counts, profile))
-    return post_digest(signal_rows(latest, profile), profile, run_date, data, outputs)
+    hits = hits_with_rejects(latest, universe, profile, outputs)
+    return post_digest(hits, profile, run_date, data, outputs)

@@ -9,13 +9,16 @@ from barsieve.operators.digest import lists_per_signal
 from barsieve.operators.joins import lookup_join
 from barsieve.operators.screening import judge_latest, screen, signal_rows, unscreenable
 from barsieve.operators.series import Series, newest_rows
+from barsieve.plans.ingest.stocks import loaded_bar_table
 from barsieve.plans.prices import (
     coin_history,
     coin_prices,
     coin_universe,
+    judge_listed,
     listed_stock_prices,
     stock_deliveries,
     stock_universe,
+    stored_prices,
 )
 from barsieve.profiles import (
     COIN_HISTORY_BARS,
@@ -29,6 +32,7 @@ from barsieve.sources.crypto_json import MARKET, current_history, history_record
 from barsieve.sources.equity_bars import current_bars
 from barsieve.sources.inputs import Locations, read_input
 from barsieve.sources.outputs import Outputs
+from barsieve.sources.scratch import spill
 
 DEFAULT_PAST_RUN = date(2019, 1, 20)
 
@@ -41,6 +45,21 @@ def equity_screen(
     return Outputs(spark, output).publish("equity_signals", signals)
 
 
+def stored_equity_screen(
+    spark: SparkSession,
+    data: Locations,
+    output: str | None = None,
+    start: date = EQUITY_START,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Screen the bar table in `output`, as it is or up to `last_day`, without shuffling a bar.
+
+    The table is first built from the deliveries if there is none. Only the years needed are read.
+    """
+    prices = stored_prices(loaded_bar_table(data, Outputs(spark, output)), start, last_day)
+    return signal_rows(judge_listed(prices, spill(stock_universe(spark, data))), EQUITY)
+
+
 def crypto_screen(
     spark: SparkSession,
     data: Locations,

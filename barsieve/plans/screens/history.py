@@ -15,7 +15,7 @@ from barsieve.operators.screening import (
     signal_rows,
 )
 from barsieve.operators.series import BARS
-from barsieve.operators.smoothing import with_rsi
+from barsieve.operators.smoothing import DAILY_RSI, with_smoothed
 from barsieve.plans.indicators.stocks import weekly_stoch_rsi
 from barsieve.plans.prices import (
     coin_history,
@@ -51,7 +51,7 @@ def weekly_oversold_history(spark: SparkSession, data: Locations) -> DataFrame:
 def rsi_recovery_events(spark: SparkSession, data: Locations, threshold: float = 30) -> DataFrame:
     """Find the bars on which a stock's or a coin's RSI rises back to the threshold."""
     series = BARS.within("profile")
-    bars = with_rsi(stock_and_coin_prices(spark, data), series=series).select(
+    bars = with_smoothed(stock_and_coin_prices(spark, data), [DAILY_RSI], series=series).select(
         "profile",
         "symbol",
         "ts",

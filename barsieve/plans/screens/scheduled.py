@@ -1,7 +1,8 @@
 """Recurring stock runs on stored bars and signals, which only redo what has changed.
 
 Each step is one write that is safe to repeat, and a run stores its answer before it alters the
-signals. So after a stop a job is simply run again, and returns the same rows.
+signals. So after a stop a job is simply run again, and returns the same rows. A run that starts
+while another is changing the same tables is refused.
 """
 
 from datetime import date
@@ -10,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.functions.periods import utc_date
-from barsieve.operators.screening import screen, unscreenable
-from barsieve.plans.ingest.stocks import loaded_bar_table, merge_downloads
-from barsieve.plans.prices import stock_universe, stored_prices
+from barsieve.operators.screening import signal_rows, unscreenable
+from barsieve.plans.ingest.stocks import merge_deliveries, merge_downloads
+from barsieve.plans.prices import judge_listed, stock_universe, stored_prices
 from barsieve.plans.screens.alerts import post_digest
 from barsieve.profiles import EQUITY, EQUITY_START
-from barsieve.sources.inputs import Locations, read_input
+from barsieve.sources.inputs import IDENTITIES, Locations, read_input
+from barsieve.sources.intake import Intake
 from barsieve.sources.outputs import Outputs
 from barsieve.sources.scratch import spill
 from barsieve.sources.tables import content_id
@@ -24,16 +26,20 @@ from barsieve.sources.tables import content_id
 def equity_refresh_run(
     spark: SparkSession, data: Locations, output: str | None = None, start: date = EQUITY_START
 ) -> DataFrame:
-    """Take in new downloads and edits of the watch list, and show which signals came and went.
+    """Take in new bars, downloads and edits of the list, and show which signals came and went.
 
     `output` holds the stored bars and signals; if it does not yet, they are built first.
     """
     outputs, universe = Outputs(spark, output), _watch_list(spark, data)
-    signals, bars = outputs.table("equity_signals"), loaded_bar_table(data, outputs)
-    if not signals.exists():
-        signals.replace(screen(stored_prices(bars, start).join(universe, "symbol"), EQUITY))
-        outputs.table("screened_stocks").replace(universe)
-    return _renew_signals(data, outputs, universe, start, _inputs_id(spark, data, universe))
+    with outputs.lease(EQUITY.name):
+        signals = outputs.table("equity_signals")
+        if not signals.exists():
+            deliveries = _merge_new_deliveries(data, outputs)
+            prices = stored_prices(outputs.table("equity_bars"), start)
+            signals.replace(signal_rows(judge_listed(prices, universe), EQUITY))
+            outputs.table("screened_stocks").replace(universe)
+            deliveries.commit()
+        return _renew_signals(data, outputs, universe, start, _inputs_id(spark, data, universe))
 
 
 def equity_scheduled_run(
@@ -43,12 +49,20 @@ def equity_scheduled_run(
     run_no: int | None = None,
     start: date = EQUITY_START,
 ) -> DataFrame:
-    """Read the watch list, merge the downloads, renew the signals and post the day's digest.
+    """Read the watch list, merge new bars and downloads, renew the signals and post the digest.
 
     Returns the log of all runs, with the hits that each gained and lost. A `run_no` that is in the
     log is not run again. Without one, this is the next run, unless the last had the same inputs.
     """
-    outputs, universe = Outputs(spark, output), _watch_list(spark, data)
+    outputs = Outputs(spark, output)
+    with outputs.lease(EQUITY.name):
+        return _run_unless_logged(data, outputs, run_no, start)
+
+
+def _run_unless_logged(
+    data: Locations, outputs: Outputs, run_no: int | None, start: date
+) -> DataFrame:
+    spark, universe = outputs.spark, _watch_list(outputs.spark, data)
     log, inputs_id = outputs.table("equity_runs"), _inputs_id(spark, data, universe)
     last_no, last_id = log.read().agg(F.max("run_no"), F.max_by("inputs_id", "run_no")).first()
     run_no = run_no or (last_no or 0) + (inputs_id != last_id)
@@ -74,29 +88,42 @@ def _watch_list(spark: SparkSession, data: Locations) -> DataFrame:
 
 
 def _inputs_id(spark: SparkSession, data: Locations, universe: DataFrame) -> int:
-    return content_id(universe, read_input(spark, data, "equity_downloads").drop("body"))
+    deliveries = read_input(spark, data, "equity_bars").select(IDENTITIES["equity_bars"])
+    downloads = read_input(spark, data, "equity_downloads").drop("body")
+    return content_id(universe, deliveries, downloads)
+
+
+def _merge_new_deliveries(data: Locations, outputs: Outputs) -> Intake:
+    """They count as new until the signals have followed them and the intake is committed."""
+    deliveries = Intake(data, outputs, "signals", "equity_bars")
+    if deliveries.has_news:
+        merge_deliveries(deliveries.fresh, outputs)
+    return deliveries
 
 
 def _renew_signals(
     data: Locations, outputs: Outputs, universe: DataFrame, start: date, run_id: int
 ) -> DataFrame:
-    """Screen the stocks with a download or a new place on the list, and return what changed."""
+    """Screen the stocks with new data or a new place on the list, and return what changed."""
     signals, screened = outputs.table("equity_signals"), outputs.table("screened_stocks")
     changes, before = outputs.table("equity_signal_changes"), signals.read()
 
     # Every downloaded symbol counts, changed or not: an earlier, stopped run may have merged it.
+    deliveries = _merge_new_deliveries(data, outputs)
+    delivered = deliveries.fresh.select("symbol")
     downloaded = merge_downloads(data, outputs).select("symbol")
     relisted = universe.subtract(screened.read()).select("symbol")
     delisted = before.select("symbol", "pos").subtract(universe).select("symbol")
-    affected = spill(downloaded.union(relisted).union(delisted).distinct())
+    affected = spill(delivered.union(downloaded).union(relisted).union(delisted).distinct())
 
     prices = stored_prices(outputs.table("equity_bars"), start)
-    renewed = spill(screen(prices.join(universe.join(affected, "symbol"), "symbol"), EQUITY))
+    renewed = spill(signal_rows(judge_listed(prices, universe.join(affected, "symbol")), EQUITY))
     if changes.latest_batch() != run_id:
         after = before.join(affected, "symbol", "left_anti").unionByName(renewed)
         changes.replace(_signal_changes(before, after), batch_id=run_id)
     signals.upsert(renewed, clear=affected)
     screened.replace(universe)
+    deliveries.commit()
     return changes.read()
 
 

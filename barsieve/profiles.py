@@ -1,7 +1,7 @@
 """What sets the stock screen apart from the coin screen."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 # Stock history starts on a fixed day, which also fixes where the exponential averages start.
@@ -12,6 +12,9 @@ COIN_HISTORY_BARS = 1000
 HOME_CURRENCY = "USD"
 DEFAULT_FEED = ""
 
+# How many coin bars of each timeframe make one coarser bar.
+COARSER_BARS = {"minute": 15, "hour": 4, "day": 3}
+
 WEEKLY_RULE = "weekly_oversold"
 
 # Neither screen reports this signal unless it is chosen.
@@ -28,7 +31,7 @@ class Profile:
 
     name: str
     subject: str
-    signals: Mapping[str, str]
+    signals: Mapping[str, str] = field(hash=False)
     band: tuple[float, float]
     rsi_threshold: float = 30
     cross_lookback: int = 4

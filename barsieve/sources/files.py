@@ -1,8 +1,10 @@
-"""Looking at folders on any file system that Spark can read."""
+"""Looking at folders and leaving marks on any file system that Spark can read."""
 
 import re
+import time
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -36,6 +38,40 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def claim(spark: SparkSession, location: str) -> bool:
+    """Create an empty file. Of all who try, in any process, exactly one is told that it did."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path.getParent())
+    if file_system.getUri().getScheme() == "file":
+        # Hadoop's local file system looks first and creates then, which two callers can both do.
+        local_path = file_system.makeQualified(path).toUri().getPath()
+        return getattr(spark._jvm, "java.io.File")(local_path).createNewFile()
+    try:
+        file_system.create(path, False).close()
+    except Py4JJavaError:
+        if file_system.exists(path):
+            return False
+        raise
+    return True
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Write a claimed file anew, which unlike setting its time also works on object stores."""
+    file_system, path = _resolve(spark, location)
+    file_system.create(path, True).close()
+
+
+def age_seconds(spark: SparkSession, location: str) -> float:
+    file_system, path = _resolve(spark, location)
+    return time.time() - file_system.getFileStatus(path).getModificationTime() / 1000
+
+
+def in_full(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and from the root."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple:
     """PySpark has no wrapper for Hadoop's file system classes, so they come from its gateway."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -36,6 +36,14 @@ SCHEMAS = {
     ),
 }
 
+# Rows of an input that agree in these columns are copies.
+IDENTITIES = {
+    "equity_bars": ["symbol", "ts", "fetched_at"],
+    "equity_downloads": ["download_id"],
+    "crypto_payloads": ["request_id"],
+    "spot_quotes": ["seq"],
+}
+
 # The inputs whose rows are whole documents still to be parsed, with their key column.
 DOCUMENT_IDS = {"equity_downloads": "download_id", "crypto_payloads": "request_id"}
 

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,9 @@ from barsieve.sources.files import names_in, path_exists, read_folders
 BUCKETS_SETTING = "spark.barsieve.logBuckets"
 DEFAULT_BUCKETS = 8
 
+BUCKET_SYMBOLS_SETTING = "spark.barsieve.logBucketSymbols"
+DEFAULT_BUCKET_SYMBOLS = 1024
+
 
 @dataclass(frozen=True)
 class PartitionedLog:
@@ -61,5 +64,42 @@ class SymbolLog:
         return PartitionedLog(self.spark, f"{self.path}/{n_buckets}", self.schema)
 
 
+@dataclass(frozen=True)
+class BlockLog:
+    """Versions of one row per `symbol` and `quarter`, in a folder per quarter and bucket.
+
+    Each write takes as many buckets as its symbols need. So what is opened for one block follows
+    neither the length of the histories nor the number of symbols.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def append(self, blocks: DataFrame, n_symbols: int) -> None:
+        if n_symbols:
+            limit = int(self.spark.conf.get(BUCKET_SYMBOLS_SETTING, str(DEFAULT_BUCKET_SYMBOLS)))
+            n_buckets = 1 << ((n_symbols - 1) // limit).bit_length()
+            self._with_buckets(n_buckets).append(blocks, _block_part(n_buckets))
+
+    def blocks_of(self, wanted: DataFrame, before_batch: int) -> DataFrame:
+        """The last version of each wanted block that an earlier batch logged."""
+        key, scans = ["symbol", "quarter"], [read_folders(self.spark, [], self.schema)]
+        if counts := [int(name) for name in names_in(self.spark, self.path)]:
+            parts = wanted.agg(*(F.collect_set(_block_part(n)) for n in counts)).first()
+            scans += [self._with_buckets(n).read(numbers) for n, numbers in zip(counts, parts)]
+        logged = reduce(DataFrame.union, scans).where(F.col("batch_id") < before_batch)
+        age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("batch_id")))
+        versions = logged.join(wanted.select(key), key, "left_semi")
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _with_buckets(self, n_buckets: int) -> PartitionedLog:
+        return PartitionedLog(self.spark, f"{self.path}/{n_buckets}", self.schema)
+
+
+def _block_part(n_buckets: int) -> Column:
+    return F.col("quarter").cast("long") * n_buckets + _bucket(n_buckets)
+
+
 def _bucket(n_buckets: int) -> Column:
     return F.pmod(F.xxhash64("symbol"), F.lit(n_buckets))

@@ -1,12 +1,15 @@
 """The output folder of the jobs, and the tables in it that are updated in place."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from barsieve.sources import leases
+from barsieve.sources.bar_table import BarTable
 from barsieve.sources.inputs import SCHEMAS
-from barsieve.sources.logs import PartitionedLog, SymbolLog
+from barsieve.sources.logs import BlockLog, PartitionedLog, SymbolLog
 from barsieve.sources.scratch import new_folder
 from barsieve.sources.tables import StoredTable
 
@@ -23,7 +26,6 @@ _DELIVERY = "symbol string, ts timestamp, fetched_at timestamp"
 
 # What each stream that must take in corrections logs of its input.
 PRICE_LOGS = {
-    "equity_screen": f"{_DELIVERY}, adj_close double",
     "equity_digests": f"{_DELIVERY}, price double",
     "crypto_digests": f"{_DELIVERY}, request_id bigint, record_no int, price double",
 }
@@ -53,6 +55,11 @@ UPDATED_TABLES = {
         "inputs_id bigint",
         (),
     ),
+    "run_ledger": (
+        "attempt_no int, profile string, as_of date, status string, n_taken bigint, "
+        f"n_hits bigint, {_TEXT}",
+        ("attempt_no",),
+    ),
     "outbox": (f"profile string, as_of date, {_TEXT}", ("profile", "as_of")),
     "stream_outbox/equity": (_STREAMED_DIGESTS, ("profile", "as_of")),
     "stream_outbox/crypto": (_STREAMED_DIGESTS, ("profile", "as_of")),
@@ -76,7 +83,17 @@ UPDATED_TABLES = {
     ),
     "band_alerts": ("seq bigint, symbol string, ts timestamp, price double, ema_200 double", ()),
     "late_quotes": (SCHEMAS["spot_quotes"], ()),
-    "corrected_stocks": ("symbol string, oldest_ts timestamp, last_ts timestamp", ()),
+    "corrected_stocks": ("symbol string, oldest_ts timestamp, last_ts timestamp, n_folded int", ()),
+    "coin_bars": (
+        f"{_MARKET}, timeframe string, ts timestamp, open double, high double, low double, "
+        "close double, volume double, fetched_at timestamp, request_id bigint, record_no int",
+        ("symbol", "quote", "exchange", "timeframe", "ts"),
+    ),
+    "coin_signal_changes": (
+        f"{_MARKET}, timeframe string, multiple int, signal string, fetched_at timestamp, "
+        "change string, ts timestamp",
+        (),
+    ),
     "coin_closes": (
         "symbol string, ts timestamp, close double, fetched_at timestamp, request_id bigint, "
         "record_no int",
@@ -103,11 +120,19 @@ class Outputs:
     def table(self, name: str) -> StoredTable:
         """Any table by name. One that is not declared takes its schema from its files."""
         schema, key = UPDATED_TABLES.get(name, (None, ()))
-        return StoredTable(self.spark, self.path(name), schema, key)
+        kind = BarTable if name == "equity_bars" else StoredTable
+        return kind(self.spark, self.path(name), schema, key)
+
+    def lease(self, profile_name: str) -> AbstractContextManager[Callable[[], None]]:
+        """The sole right to change a profile's stored bars and signals."""
+        return leases.lease(self.spark, self.path(f"leases/{profile_name}"))
+
+    def stream_state(self, job: str, schema: str, key: Sequence[str] = ("symbol",)) -> StoredTable:
+        """What a stream keeps for itself, next to its checkpoint."""
+        return StoredTable(self.spark, self.path(f"streams/{job}/state"), schema, tuple(key))
 
-    def stream_state(self, job: str, schema: str) -> StoredTable:
-        """What a stream keeps for itself by symbol, next to its checkpoint."""
-        return StoredTable(self.spark, self.path(f"streams/{job}/state"), schema, ("symbol",))
+    def block_log(self, job: str, schema: str) -> BlockLog:
+        return BlockLog(self.spark, self.path(f"streams/{job}/blocks"), StructType.fromDDL(schema))
 
     def price_log(self, job: str) -> SymbolLog:
         schema = StructType.fromDDL(PRICE_LOGS[job])

@@ -2,8 +2,9 @@
 
 Every write goes to a new numbered folder under the table's path, and counts only once Spark has
 put its `_SUCCESS` marker there. Nothing is overwritten or deleted, so a reader is never disturbed
-and a rerun is always safe. A table has one writer at a time. Where a transactional table format is
-installed, this is the one class to swap for it.
+and a rerun is always safe. A writer first claims its number, so writes at the same time all land,
+in the order of their numbers. Where a transactional table format is installed, this is the one
+class to swap for it.
 
 Folders are grouped by the hundred and looked through from the newest, so finding the current ones
 takes no longer as a table ages.
@@ -18,13 +19,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barsieve.sources.files import folder_bytes, literally, names_in, path_exists, read_folders
+from barsieve.sources.files import (
+    claim,
+    folder_bytes,
+    literally,
+    names_in,
+    path_exists,
+    read_folders,
+)
 
 # A keyed table is rewritten as one folder when it has this many and the later ones outweigh the
 # first, or at the latest when it has the larger number. That bounds the merging done by a read.
 FOLD_FROM_FOLDERS = 8
 MAX_FOLDERS = 256
 
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _FOLDER_NAME = re.compile(r"(\d{8})-(full|append|upsert)(?:-batch(\d+))?")
 
 
@@ -91,13 +101,13 @@ class StoredTable:
         self, rows: DataFrame, partition_by: Sequence[str] = (), batch_id: int | None = None
     ) -> None:
         """Make `rows` the whole content of the table."""
-        self._write(self._conform(rows), "full", batch_id, partition_by)
+        self._write(self._conform(rows), self._claim(), "full", batch_id, partition_by)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         if self.key:
             raise ValueError(f"{self.path} has a key: use upsert")
         if not self.holds_batch(batch_id):
-            self._write(self._conform(rows), "append", batch_id)
+            self._write(self._conform(rows), self._claim(), "append", batch_id)
 
     def upsert(
         self, rows: DataFrame, clear: DataFrame | None = None, batch_id: int | None = None
@@ -110,15 +120,18 @@ class StoredTable:
             raise ValueError(f"{self.path} has no key: use append")
         if self.holds_batch(batch_id):
             return
-        if not self.exists():
-            self._write(self._conform(rows), "full", batch_id)
-            return
         self._fold_if_due()
+        if (number := self._claim()) == 1:
+            self._write(self._conform(rows), number, "full", batch_id)
+            return
         changes = self._conform(rows).withColumn("_gone", F.lit(False))
         if clear is not None:
             cleared = clear.select(*self.key, F.lit(True).alias("_gone"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        self._write(changes, "upsert", batch_id)
+        self._write(changes, number, "upsert", batch_id)
+        # A fold that began meanwhile may have missed these changes, and would then bury them.
+        while self._is_folded_after(number):
+            self._write(changes, number := self._claim(), "upsert", batch_id)
 
     def superseded_folders(self) -> list[str]:
         """Folders that `read` no longer needs, for a retention job to expire."""
@@ -130,7 +143,27 @@ class StoredTable:
         if len(live) >= FOLD_FROM_FOLDERS:
             first, *later = (folder_bytes(self.spark, write.path) for write in live)
             if sum(later) >= first or len(live) >= MAX_FOLDERS:
-                self.replace(self.read())
+                number = self._claim()
+                claim(self.spark, self._marker(number, "fold"))
+                self._write(self.read(), number, "full")
+
+    def _claim(self) -> int:
+        number = next((write.number for write in self._folders()), 0) + 1
+        while not claim(self.spark, self._marker(number, "claim")):
+            number += 1
+        return number
+
+    def _is_folded_after(self, number: int) -> bool:
+        while path_exists(self.spark, self._marker(number := number + 1, "claim")):
+            if path_exists(self.spark, self._marker(number, "fold")):
+                return True
+        return False
+
+    def _marker(self, number: int, purpose: str) -> str:
+        return f"{self._group(number)}/_{number:08d}.{purpose}"
+
+    def _group(self, number: int) -> str:
+        return f"{self.path}/{number // 10_000:04d}/{number // 100 % 100:02d}"
 
     def _declared(self) -> StructType | None:
         declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
@@ -151,20 +184,23 @@ class StoredTable:
     def _write(
         self,
         rows: DataFrame,
+        number: int,
         kind: str,
         batch_id: int | None = None,
         partition_by: Sequence[str] = (),
     ) -> None:
-        number = next((write.number for write in self._folders()), 0) + 1
         if kind == "upsert":
             rows = rows.withColumn("_write", F.lit(number).cast("long"))
         name = f"{number:08d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        folder = f"{self.path}/{name[:4]}/{name[4:6]}/{name}"
-        writer.parquet(folder, partitionBy=list(partition_by) or None)
+        folder = f"{self._group(number)}/{name}"
+        self._save(rows, folder, partition_by)
         if not path_exists(self.spark, f"{folder}/_SUCCESS"):
             raise RuntimeError(f"{folder} was written, but is not marked as finished")
 
+    def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        writer = rows.write.option(MARK_SUCCESS, "true")
+        writer.parquet(folder, partitionBy=list(partition_by) or None)
+
     def _live_writes(self) -> list[_Write]:
         """The last full write and everything after it."""
         live = []

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,15 @@ from barsieve.operators.revisions import daily_versions, judge_runs
 from barsieve.operators.screening import hit_rows, judge_history, judge_moving_history
 from barsieve.operators.series import Series
 from barsieve.plans.prices import coin_universe, stock_universe
-from barsieve.profiles import COIN_HISTORY_BARS, CRYPTO, EQUITY, EQUITY_START, Profile
+from barsieve.profiles import (
+    COIN_HISTORY_BARS,
+    CRYPTO,
+    DEFAULT_FEED,
+    EQUITY,
+    EQUITY_START,
+    HOME_CURRENCY,
+    Profile,
+)
 from barsieve.sources.crypto_json import history_records, select_market
 from barsieve.sources.equity_bars import date_range
 from barsieve.sources.inputs import InputError, Locations, read_input
@@ -47,9 +56,15 @@ def _stock_prices(bars: DataFrame) -> DataFrame:
     return date_range(bars, EQUITY_START).withColumn("price", finite(F.col("adj_close")))
 
 
-def _coin_prices(payloads: DataFrame) -> DataFrame:
-    answers = spread_over_cores(select_market(payloads), "request_id")
-    return history_records(answers, ["close"]).withColumnRenamed("close", "price")
+def _coin_screen(quote: str, exchange: str, timeframe: str, n_bars: int) -> _Screen:
+    def prices_in(payloads: DataFrame) -> DataFrame:
+        answers = select_market(payloads, quote, timeframe, exchange)
+        records = history_records(spread_over_cores(answers, "request_id"), ["close"])
+        return records.withColumnRenamed("close", "price")
+
+    judge = partial(judge_moving_history, profile=CRYPTO, n=n_bars)
+    precedence = ["fetched_at", "request_id", "record_no"]
+    return _Screen(CRYPTO, "crypto_payloads", coin_universe, prices_in, precedence, judge)
 
 
 STOCKS = _Screen(
@@ -60,14 +75,6 @@ STOCKS = _Screen(
     ["fetched_at"],
     lambda prices: judge_history(prices, EQUITY),
 )
-COINS = _Screen(
-    CRYPTO,
-    "crypto_payloads",
-    coin_universe,
-    _coin_prices,
-    ["fetched_at", "request_id", "record_no"],
-    lambda prices: judge_moving_history(prices, CRYPTO, COIN_HISTORY_BARS),
-)
 
 
 def stream_alert_digests(
@@ -77,17 +84,23 @@ def stream_alert_digests(
     bar_landing: str | None = None,
     payload_landing: str | None = None,
     every: str | None = None,
+    quote: str = HOME_CURRENCY,
+    exchange: str = DEFAULT_FEED,
+    timeframe: str = "day",
+    n_bars: int = COIN_HISTORY_BARS,
 ) -> DataFrame:
     """Post a digest to `stream_outbox/<profile>` whenever the stock or coin screen gains hits.
 
     Each screen has a run per UTC date on which its input was fetched, over all that was known by
     that date's end. A hit is new if the run before did not have it. A digest lists all of its run's
     hits. It is brought up to date while its date is the latest, and never changes afterwards. With
-    only one of the landing folders, only that screen runs.
+    only one of the landing folders, only that screen runs. The last four options pick the coin
+    market, and must stay the same for an output folder.
     """
     if every and not (bar_landing or payload_landing):
         raise InputError("a stream that keeps running needs a landing folder")
-    outputs, screens = Outputs(spark, output), [(STOCKS, bar_landing), (COINS, payload_landing)]
+    outputs, coin_screen = Outputs(spark, output), _coin_screen(quote, exchange, timeframe, n_bars)
+    screens = [(STOCKS, bar_landing), (coin_screen, payload_landing)]
     wanted = [(screen, landing) for screen, landing in screens if landing] or screens
     with ThreadPoolExecutor() as pool:
         list(pool.map(lambda chosen: _post_digests(*chosen, every, data, outputs), wanted))

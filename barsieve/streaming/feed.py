@@ -10,7 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampType
 
 from barsieve.sources.files import literally, names_in
-from barsieve.sources.inputs import SCHEMAS, InputError, Locations, read_input, require_columns
+from barsieve.sources.inputs import (
+    IDENTITIES,
+    SCHEMAS,
+    InputError,
+    Locations,
+    read_input,
+    require_columns,
+)
 from barsieve.sources.outputs import Outputs
 from barsieve.sources.scratch import spill
 
@@ -20,13 +27,6 @@ REPLAY_SLICES = 3
 # If set, a backlog in a landing folder is worked off in batches of so many files, oldest first.
 BATCH_FILES_SETTING = "spark.barsieve.filesPerBatch"
 
-# Rows of an input that agree in these columns are copies.
-IDENTITIES = {
-    "equity_bars": ["symbol", "ts", "fetched_at"],
-    "crypto_payloads": ["request_id"],
-    "spot_quotes": ["seq"],
-}
-
 BatchUpdate = Callable[[DataFrame, int], None]
 Pipeline = Callable[[DataFrame], DataStreamWriter]
 

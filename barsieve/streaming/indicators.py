@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.functions.numbers import finite, holds
-from barsieve.operators.screening import RULE_INDICATORS
 from barsieve.operators.series import BARS
-from barsieve.operators.smoothing import carry_out, carry_type, with_resumed
+from barsieve.operators.smoothing import RULE_INDICATORS, Smoother, carry_out, with_resumed
 from barsieve.profiles import EQUITY_START
 from barsieve.sources.equity_bars import date_range
 from barsieve.sources.inputs import Locations
@@ -16,7 +15,7 @@ from barsieve.streaming.feed import Feed, per_batch
 
 DELIVERY_KEY = ["symbol", "ts", "fetched_at"]
 
-STATE_SCHEMA = f"symbol string, last_ts timestamp, carry {carry_type(RULE_INDICATORS)}"
+STATE_SCHEMA = f"symbol string, last_ts timestamp, carry {Smoother(RULE_INDICATORS).type}"
 
 
 def stream_daily_indicators(

@@ -10,11 +10,10 @@ from barsieve.functions.periods import DAY, HOUR, MINUTE, period_no, period_star
 from barsieve.functions.picks import greatest_row
 from barsieve.operators.joins import lookup_join
 from barsieve.operators.resample import merge_quote_bars, plain_quote_bars, single_quote_bars
-from barsieve.operators.screening import SLOW_EMA
 from barsieve.operators.segments import with_preceding
 from barsieve.operators.series import Series, last_rows
 from barsieve.operators.sessions import merge_sessions, session_pieces
-from barsieve.operators.smoothing import with_smoothed
+from barsieve.operators.smoothing import SLOW_EMA, with_smoothed
 from barsieve.plans.prices import coin_prices
 from barsieve.profiles import CRYPTO, HOME_CURRENCY
 from barsieve.sources.inputs import Locations

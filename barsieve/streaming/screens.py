@@ -6,11 +6,25 @@ Versions of a bar are settled by fetch time, so the order in which files land do
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.operators.incremental import STATE_SCHEMA, advance_states, judge_states
-from barsieve.operators.screening import screen, signal_rows
-from barsieve.operators.series import newest_rows, price_series
-from barsieve.plans.prices import coin_universe, stock_universe
-from barsieve.profiles import COIN_HISTORY_BARS, CRYPTO, EQUITY, EQUITY_START
+from barsieve.functions.folds import last_few
+from barsieve.operators.screening import judge_states, screen, signal_rows
+from barsieve.operators.series import BARS, price_series
+from barsieve.operators.snapshots import (
+    BLOCK_SCHEMA,
+    blocks_to_resume,
+    merge_news,
+    news_blocks,
+    resumed,
+)
+from barsieve.plans.prices import bar_start, coin_universe, merged_closes, stock_universe
+from barsieve.profiles import (
+    COIN_HISTORY_BARS,
+    CRYPTO,
+    DEFAULT_FEED,
+    EQUITY,
+    EQUITY_START,
+    HOME_CURRENCY,
+)
 from barsieve.sources.crypto_json import (
     checked_records,
     current_history,
@@ -22,7 +36,7 @@ from barsieve.sources.equity_bars import current_bars, date_range
 from barsieve.sources.inputs import Locations
 from barsieve.sources.outputs import Outputs
 from barsieve.sources.parsing import spread_over_cores
-from barsieve.sources.scratch import pin, spill
+from barsieve.sources.scratch import spill
 from barsieve.sources.universe import listed_only
 from barsieve.streaming.feed import Feed, per_batch
 
@@ -36,29 +50,44 @@ def stream_equity_screen(
 ) -> DataFrame:
     """Keep the stock signals equal to those of a full screen, as bar deliveries land.
 
-    New bars only move a small state per stock forward. A stock with a late or corrected bar is
-    computed anew, from its part of a log of all prices, and noted in `corrected_stocks`.
+    Only the current quarter of each stock is at hand; earlier ones are in a log, with snapshots of
+    the screen state. A repeated bar changes nothing. A late or corrected one is taken in from the
+    snapshot before it, and noted in `corrected_stocks` with the number of bars that this took.
     """
     outputs, universe = Outputs(spark, output), stock_universe(spark, data)
     signals, corrections = outputs.table("equity_signals"), outputs.table("corrected_stocks")
     feed = Feed("equity_screen", "equity_bars", "fetched_at")
-    states, log = outputs.stream_state(feed.job, STATE_SCHEMA), outputs.price_log(feed.job)
+    current = outputs.stream_state(feed.job, BLOCK_SCHEMA)
+    log = outputs.block_log(feed.job, BLOCK_SCHEMA)
+
+    def blocks_concerned(news: DataFrame, batch_id: int) -> DataFrame:
+        """First the blocks that got a delivery; then those after one whose prices changed."""
+        if not current.exists():
+            return merge_news(news, current.read())
+        news = spill(news)
+        at_hand = current.read().join(news, "symbol", "left_semi")
+        reached = at_hand.select("symbol", F.col("quarter").alias("reached"))
+        past = news.join(reached, "symbol").where(F.col("quarter") < F.col("reached"))
+        merged = spill(merge_news(news, at_hand.unionByName(log.blocks_of(past, batch_id))))
+        later = log.blocks_of(blocks_to_resume(merged), batch_id)
+        return merged.unionByName(later, allowMissingColumns=True)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        deliveries = date_range(batch, EQUITY_START).select(*log.schema.names)
-        if not states.holds_batch(batch_id):
-            oldest = deliveries.groupBy("symbol").agg(F.min("ts").alias("oldest_ts"))
-            touched = pin(oldest.join(states.read(), "symbol"))
-            continues = F.col("oldest_ts") > F.col("last_ts")
-            corrections.append(touched.where(~continues), batch_id)
-            histories = log.rows_of(corrections.read_batch(batch_id))
-            log.append(deliveries)
-            prices = price_series(current_bars(deliveries.unionByName(histories), ["adj_close"]))
-            moved_on = advance_states(pin(prices), touched.where(continues), EQUITY)
-            states.upsert(moved_on, batch_id=batch_id)
-        advanced = states.read_batch(batch_id)
-        latest = listed_only(judge_states(advanced, EQUITY), universe)
-        signals.upsert(signal_rows(latest, EQUITY), advanced, batch_id)
+        if current.holds_batch(batch_id):
+            return
+        versions = current_bars(date_range(batch, EQUITY_START), ["adj_close"])
+        news = news_blocks(versions.withColumnRenamed("adj_close", "price"))
+        renewed = spill(resumed(blocks_concerned(news, batch_id), EQUITY))
+        corrections.append(renewed.where(F.col("oldest_ts") <= F.col("last_ts")), batch_id)
+        latest = judge_states(listed_only(renewed.select("symbol", "state"), universe), EQUITY)
+        signals.upsert(signal_rows(latest, EQUITY), renewed, batch_id)
+
+        blocks, version = F.col("blocks"), F.lit(batch_id).cast("long").alias("batch_id")
+        closed = renewed.select("symbol", version, F.inline(F.slice(blocks, 1, F.size(blocks) - 1)))
+        log.append(closed, renewed.where(F.size(blocks.quarter) > 1).count())
+        # The current blocks go last, so a batch that is run again starts from the same ones.
+        reached = renewed.select("symbol", version, F.inline(last_few(blocks, 1)))
+        current.upsert(reached, batch_id=batch_id)
 
     feed.run(per_batch(update), data, outputs, landing, every)
     return signals.read()
@@ -70,27 +99,36 @@ def stream_crypto_screen(
     output: str | None = None,
     landing: str | None = None,
     every: str | None = None,
+    quote: str = HOME_CURRENCY,
+    exchange: str = DEFAULT_FEED,
+    timeframe: str = "day",
+    multiple: int = 1,
+    n_bars: int = COIN_HISTORY_BARS,
 ) -> DataFrame:
     """Keep the coin signals equal to those of a full screen, as history answers land.
 
-    Every new bar moves the start of a coin's averages, so its state is its newest 1000 closes.
+    The market options are those of `crypto_screen`, and must stay the same for an output folder.
+    Every new bar moves the start of a coin's averages, so its state is its newest closes.
     """
     outputs, universe = Outputs(spark, output), coin_universe(spark, data)
     closes, signals = outputs.table("coin_closes"), outputs.table("crypto_signals")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         answers = spread_over_cores(batch, "request_id")
-        checked = spill(checked_records(answers, ["close"], wanted=in_market()))
+        checked = spill(checked_records(answers, ["close"], in_market(quote, timeframe, exchange)))
         outputs.table("payload_quarantine").upsert(refused_payloads(checked), batch_id=batch_id)
 
         records = usable_records(checked)
         kept = closes.read().join(records.select("symbol").distinct(), "symbol", "left_semi")
         versions = kept.unionByName(records.select(*kept.columns))
         merged = current_history(versions, ["close"], keys=["symbol"])
-        closes.upsert(newest_rows(merged, COIN_HISTORY_BARS), batch_id=batch_id)
+        recency = F.dense_rank().over(BARS.whole.orderBy(bar_start(timeframe, multiple).desc()))
+        newest = merged.withColumn("recency", recency).where(F.col("recency") <= n_bars)
+        closes.upsert(newest, batch_id=batch_id)
 
         renewed = closes.read_batch(batch_id)
-        hits = screen(listed_only(price_series(renewed, "close"), universe), CRYPTO)
+        prices = listed_only(price_series(renewed, "close"), universe)
+        hits = screen(merged_closes(prices, timeframe, multiple), CRYPTO)
         signals.upsert(hits, renewed.select("symbol").distinct(), batch_id)
 
     feed = Feed("crypto_screen", "crypto_payloads", "request_id")

@@ -4,12 +4,14 @@ import random
 
 from pyspark.sql import functions as F
 
-from barsieve.operators.incremental import STATE_SCHEMA, advance_states, judge_states
-from barsieve.operators.screening import judge_latest
+from barsieve.operators.incremental import STATE_TYPE, advanced
+from barsieve.operators.screening import judge_daily, judge_latest, judge_states, with_weekly_flag
+from barsieve.operators.series import WEEKS, gathered, last_rows
+from barsieve.operators.weekly import weekly_prices, with_stochastic_rsi
 from barsieve.profiles import EQUITY
 from barsieve.sources.tables import StoredTable
 from tests.build import day, frame, random_prices
-from tests.compare import assert_same_rows, in_utc
+from tests.compare import assert_same_rows, in_utc, rows_of
 
 N_STEPS = 4
 
@@ -25,12 +27,20 @@ def test_every_step_equals_a_full_screen(spark, tmp_path):
             rows.append((f"S{symbol}", day(today), price, step))
     bars = frame(spark, rows, "symbol string, ts timestamp, price double, step bigint")
 
-    states = StoredTable(spark, str(tmp_path), STATE_SCHEMA, ("symbol",))
+    schema = f"symbol string, state {STATE_TYPE}"
+    states = StoredTable(spark, str(tmp_path), schema, ("symbol",))
     for step in range(N_STEPS):
-        news = bars.where(F.col("step") == step).drop("step")
-        states.upsert(advance_states(news, states.read(), EQUITY))
-        expected = in_utc(judge_latest(bars.where(F.col("step") <= step).drop("step"), EQUITY))
-        found = judge_states(states.read(), EQUITY).select(*expected.column_names)
+        news = gathered(bars.where(F.col("step") == step)).join(states.read(), "symbol", "left")
+        states.upsert(news.withColumn("state", advanced(F.col("state"), F.col("bars"), EQUITY)))
+        so_far = bars.where(F.col("step") <= step).drop("step")
+        found = judge_states(states.read(), EQUITY)
+        assert rows_of(found) == rows_of(judge_latest(so_far, EQUITY))
+
+        # Windows over every day and every week give the same without any state.
+        weeks = last_rows(with_stochastic_rsi(weekly_prices(so_far)), WEEKS)
+        both = last_rows(judge_daily(so_far, EQUITY)).join(weeks.drop("price", "bar_no"), "symbol")
+        expected = in_utc(with_weekly_flag(both, EQUITY).select(found.columns))
         assert_same_rows(in_utc(found), expected)
         assert all(any(expected[rule].to_pylist()) for rule in EQUITY.signals.values())
-    assert states.read().agg(F.max(F.size("days")), F.max(F.size("weeks"))).first() == (15, 18)
+    sizes = (F.max(F.size(f"state.{name}")) for name in ("days.kept", "weeks.finished.rsis"))
+    assert states.read().agg(*sizes).first() == (15, 18)

@@ -12,8 +12,10 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from barsieve.operators import smoothing
+from barsieve.operators import relay
+from barsieve.operators.restarts import with_restarted
 from barsieve.operators.rolling import with_price_change, with_sma, with_stochastic
+from barsieve.operators.segments import SEGMENT_ROWS_SETTING
 from barsieve.operators.series import last_rows, newest_rows
 from barsieve.operators.smoothing import (
     Ema,
@@ -21,11 +23,12 @@ from barsieve.operators.smoothing import (
     carry_out,
     with_adjusted_mean,
     with_ema,
-    with_restarted,
     with_resumed,
     with_rsi,
     with_smoothed,
+    with_smoothed_at_length,
 )
+from barsieve.sources.scratch import spill
 from tests.build import price_frame, random_prices
 from tests.by_pandas import pandas_ema, pandas_rsi
 from tests.compare import assert_close, column_of, in_utc, rows_of
@@ -102,7 +105,7 @@ def test_values_equal_the_written_recurrences_to_the_last_bit(spark):
 
 
 @pytest.mark.parametrize("n_bars", [None, 30])
-def test_later_bars_other_symbols_and_chunks_change_no_bit(spark, configure, monkeypatch, n_bars):
+def test_later_bars_other_symbols_and_batches_change_no_bit(spark, configure, n_bars):
     def first_bars(prices):
         bars, indicators = price_frame(spark, prices), [Ema(50), Rsi()]
         if n_bars:
@@ -115,11 +118,51 @@ def test_later_bars_other_symbols_and_chunks_change_no_bit(spark, configure, mon
     alone = first_bars({"M": prices[:100]})
     others = {name: random_prices(90, 0.1, seed) for seed, name in enumerate("ABCDEFGHUVWXYZ")}
     assert first_bars({"M": prices, **others}) == alone
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    monkeypatch.setattr(smoothing, "CHUNK_ROWS", 7)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     assert first_bars({"M": prices, **others}) == alone
 
 
+@pytest.mark.parametrize("still", [[], [None] * 1500, [7.0] * 1500])
+def test_a_series_relayed_through_blocks_changes_no_bit(spark, configure, monkeypatch, still):
+    prices = [None] * 3 + random_prices(9000, 0.2) + still + random_prices(1000, 0.2, seed=1)
+    bars = price_frame(spark, {"long": prices, "short": UNBROKEN})
+    indicators, spills = [Ema(9), Rsi(5)], []
+    monkeypatch.setattr(relay, "spill", lambda rows: spills.append(spill(rows)) or spills[-1])
+    configure(SEGMENT_ROWS_SETTING, 1000)
+    relayed = with_smoothed_at_length(bars, indicators, block_rows=700)
+    assert rows_of(relayed) == rows_of(with_smoothed(bars, indicators))
+    blocks, *rounds = spills
+    assert blocks.agg(F.max(F.size("bars"))).first()[0] == 700
+    assert 2 < len(rounds) <= 5 if still else len(rounds) == 2
+
+
+def test_a_million_bars_of_one_symbol_are_never_gathered_in_one_place(spark, monkeypatch):
+    spills = []
+    monkeypatch.setattr(relay, "spill", lambda rows: spills.append(spill(rows)) or spills[-1])
+    price = F.when(F.col("id") % 10 != 3, 100.0 + F.col("id") * 7919 % 1009 / 100)
+    bars = spark.range(1_000_000).withColumns({"symbol": F.lit("A"), "price": price})
+    found = with_ema(bars.withColumnRenamed("id", "ts"), 200).select("ts", "price", "ema_200")
+    found = found.toArrow().sort_by("ts")
+    averages, faded, weight = [100.0], 1.0, 2 / 201
+    for price in found["price"].to_pylist()[1:]:
+        faded *= 1 - weight
+        moved = price and (faded * averages[-1] + weight * price) / (faded + weight)
+        averages.append(moved or averages[-1])
+        faded = 1.0 if price else faded
+    assert np.array_equal(found["ema_200"], averages)
+    blocks, *rounds = spills
+    assert (blocks.count(), len(rounds)) == (31, 2)
+
+
+def test_a_restart_equals_a_series_that_was_cut_to_the_last_bit(spark):
+    prices, indicators = random_prices(120, 0.1), [Ema(50), Rsi()]
+    cut = {f"{end:03d}": prices[max(0, end - 40) : end] for end in range(1, 121)}
+    ends = last_rows(with_smoothed(price_frame(spark, cut), indicators))
+    restarted = with_restarted(price_frame(spark, {"A": prices}), indicators, 40)
+    for name in ("ema_50", "rsi"):
+        assert column_of(restarted, name) == column_of(ends, name, "symbol")
+
+
 def test_flat_prices_give_exact_values(spark):
     moved = random_prices(30, 0)
     prices = {"flat": [0.1] * 40, "frozen": moved + [moved[-1]] * 30_000}

@@ -1,6 +1,7 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,9 +10,13 @@ from pyspark.sql import functions as F
 from barsieve.catalog import JOBS
 from barsieve.operators.joins import lookup_join
 from barsieve.operators.segments import SEGMENT_ROWS_SETTING
+from barsieve.plans.prices import listed_stock_prices, stock_universe
+from barsieve.sources import bar_table
 from barsieve.sources.crypto_json import checked_records
+from barsieve.sources.equity_bars import date_range
 from barsieve.sources.inputs import read_input
 from barsieve.sources.outputs import Outputs
+from tests.build import bars, write_inputs
 
 # These end in a window over one row per trading day.
 JOBS_WITH_A_SMALL_GLOBAL_WINDOW = {"market_breadth", "missing_session_gaps", "equity_refetch_plan"}
@@ -21,6 +26,20 @@ ANALYSIS_JOBS = sorted(
 )
 
 
+def metric_values(result, name):
+    """A metric of every operator that has it, in the plan of a result that has been collected."""
+    values, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.metrics().contains(name):
+            values.append(node.metrics().apply(name).value())
+    return values
+
+
+def shuffled_rows(result):
+    return metric_values(result, "shuffleRecordsWritten")
+
+
 @pytest.fixture
 def plan_of(spark, tiny_data, configure, capsys, monkeypatch):
     """The plan that a job gets when no table is small enough to broadcast."""
@@ -38,8 +57,8 @@ def plan_of(spark, tiny_data, configure, capsys, monkeypatch):
 @pytest.mark.parametrize("name", ANALYSIS_JOBS)
 def test_no_row_wise_python_no_cross_join_and_no_forced_broadcast(plan_of, name):
     plan = plan_of(name)
-    # The only Python is the Arrow pass that runs the recurrences.
-    assert not re.search("Python|InArrow(?! extend)|InPandas|Cartesian|Broadcast", plan)
+    # The only Python is the Arrow pass that restarts the averages for every bar of a coin replay.
+    assert not re.search(r"Python(?! \[restart)|InArrow|InPandas|Cartesian|Broadcast", plan)
     if name not in JOBS_WITH_A_SMALL_GLOBAL_WINDOW:
         assert not re.search(r"Sort \[.*\n.*Exchange SinglePartition", plan)
 
@@ -50,11 +69,42 @@ def test_the_stock_screen_reads_four_columns_and_shuffles_all_bars_twice(plan_of
     assert "GreaterThanOrEqual(ts," in scan
     assert "struct<symbol:string,ts:timestamp,adj_close:double,fetched_at:timestamp>" in scan
     assert "partial_max_by" in plan
-    # Bars by key, bars by symbol, and the watch list by symbol. After the daily recurrences, only
-    # the bars that the rules read go on, and after the weekly one only the weeks.
-    after_weekly, after_daily, before = plan.split("MapInArrow")
-    assert [part.count("Exchange") for part in (before, after_daily, after_weekly)] == [3, 1, 1]
-    assert "Filter (_is_read" in after_daily.rpartition("Exchange")[2]
+    # Bars by key, bars by symbol, and the watch list by symbol.
+    assert plan.count("Exchange") == 3 and "Window" not in plan
+
+
+@pytest.mark.parametrize(("threshold", "n_unlisted"), [("10MB", 0), ("1k", 30), (-1, 30)])
+def test_unlisted_bars_are_not_shuffled(spark, tmp_path, configure, threshold, n_unlisted):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    configure("spark.sql.adaptive.enabled", False)
+    deliveries = [row for n in range(2000) for row in bars(f"S{n}", [1.0] * 5)]
+    listed = [(n, f"S{n}") for n in range(0, 2000, 20)]
+    data = write_inputs(tmp_path, equity_bars=deliveries, watchlist_lines=listed)
+    prices = listed_stock_prices(spark, data)
+    assert len(prices.collect()) == 500
+    assert 500 <= max(shuffled_rows(prices)) <= 500 + 5 * n_unlisted
+
+
+def test_the_stored_bars_are_screened_without_a_shuffle(spark, messy_data, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    configure(bar_table.BUCKETS_SETTING, 3)
+    n_listed = stock_universe(spark, messy_data).count()
+    for job in ("equity_bar_store", "equity_bar_upsert"):
+        JOBS[job](spark, messy_data, str(tmp_path))
+        signals = JOBS["stored_equity_screen"](spark, messy_data, str(tmp_path))
+        assert signals.collect() and max(shuffled_rows(signals)) == n_listed
+
+
+def test_a_dated_read_of_the_stored_bars_opens_only_its_years(spark, messy_data, configure, capsys):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    days = {"first_day": date(2018, 3, 1), "last_day": date(2018, 12, 31)}
+    whole, dated = (JOBS["equity_bar_store"](spark, messy_data, **given) for given in ({}, days))
+    assert sorted(dated.collect()) == sorted(date_range(whole, *days.values()).collect())
+    dated.explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ >= 2018", capsys.readouterr().out)
+    assert metric_values(dated, "numPartitions") == [1]
 
 
 def test_building_a_screen_reads_no_bar(spark, tiny_data, monkeypatch):
@@ -63,9 +113,14 @@ def test_building_a_screen_reads_no_bar(spark, tiny_data, monkeypatch):
     JOBS["equity_rule_history"](spark, tiny_data)
 
 
-def test_all_indicators_share_one_sort_and_all_rules_another(plan_of):
-    assert plan_of("equity_rule_history").count("Sort [") == 2
-    assert plan_of("moving_average_panel").count("Sort [") == 1
+@pytest.mark.parametrize("name", ["equity_rule_history", "moving_average_panel"])
+def test_the_fold_keeps_the_partitioning_and_all_windows_share_one_sort(plan_of, name):
+    plan = plan_of(name)
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (2, 1)
+
+
+def test_the_replay_shuffles_no_more_than_the_screen(plan_of):
+    assert plan_of("equity_signal_replay").count("Exchange") == 3
 
 
 def test_the_coin_screen_filters_at_the_scan_and_parses_once(plan_of):
