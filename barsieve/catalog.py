@@ -14,8 +14,18 @@ from barsieve.plans.quality import bars as bar_quality
 from barsieve.plans.quality import quotes as quote_quality
 from barsieve.plans.quotes import conversion, markets
 from barsieve.plans.research import market, patterns, performance
-from barsieve.plans.screens import alerts, current, history, live, scheduled, subscribers
+from barsieve.plans.screens import (
+    alerts,
+    current,
+    history,
+    ledger,
+    live,
+    scheduled,
+    subscribers,
+    vetting,
+)
 from barsieve.streaming import alerts as alert_streams
+from barsieve.streaming import coin_changes
 from barsieve.streaming import indicators as indicator_streams
 from barsieve.streaming import quotes as quote_streams
 from barsieve.streaming import screens as screen_streams
@@ -24,6 +34,8 @@ Job = Callable[..., DataFrame]
 
 MODULES = (
     alerts,
+    ledger,
+    vetting,
     scheduled,
     subscribers,
     current,
@@ -42,6 +54,7 @@ MODULES = (
     conversion,
     screen_streams,
     alert_streams,
+    coin_changes,
     indicator_streams,
     quote_streams,
     peers,

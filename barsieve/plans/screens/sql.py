@@ -1,6 +1,7 @@
 """What the screens and alert runs return, in DuckDB's SQL."""
 
 from barsieve.plans.ingest.sql import EQUITY_BAR_UPSERT_SQL
+from barsieve.plans.quality.sql import WATCHLIST_COVERAGE_SQL
 from barsieve.plans.quotes.sql import LATEST_QUOTE_SQL, QUOTE_BARS_SQL
 from barsieve.plans.sql import (
     COIN_BAND,
@@ -218,3 +219,22 @@ LIVE_PRICE_SCREEN_SQL = f"""
 SELECT unnest({COIN_SIGNALS}) AS signal, symbol, pos, ts, price, is_live
 FROM ({coin_snapshot(newest(_LIVE_PRICES, 1000))})
 """
+
+_GOOD_PRICES = f"""
+SELECT * FROM ({STOCK_PRICES}) WHERE price > 0 WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+QUALIFY NOT coalesce(price > 3 * lag(price) OVER w AND price > 3 * lead(price) OVER w
+                     OR 3 * price < lag(price) OVER w AND 3 * price < lead(price) OVER w, false)
+"""
+
+EQUITY_ALERT_VETTING_SQL = f"""
+SELECT signal, symbol, pos, n_bad, clean.ts AS clean_ts,
+       CASE WHEN status = 'stale' THEN 'stale' WHEN clean.ts IS NULL THEN 'bad_data'
+            WHEN raw.ts IS NULL THEN 'uncovered' ELSE 'confirmed' END AS verdict
+FROM ({EQUITY_SCREEN_SQL}) raw
+FULL JOIN ({_stock_screen(_GOOD_PRICES)}) clean USING (signal, symbol, pos)
+JOIN (SELECT symbol, status FROM ({WATCHLIST_COVERAGE_SQL})) USING (symbol)
+JOIN (
+    SELECT symbol, count(*) - count(good.price) AS n_bad
+    FROM ({STOCK_PRICES}) LEFT JOIN ({_GOOD_PRICES}) good USING (symbol, ts) GROUP BY symbol
+) USING (symbol)
+"""

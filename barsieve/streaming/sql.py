@@ -7,11 +7,14 @@ from barsieve.plans.quotes.sql import BAR_OF_QUOTES
 from barsieve.plans.sql import (
     COIN_BAND,
     COIN_PRICES,
+    COIN_SIGNALS,
     DELIVERIES,
+    HISTORY_RECORDS,
     QUOTES,
     SINCE_START,
     coin_snapshot,
     last_quotes,
+    newest,
     smoothed,
 )
 
@@ -60,3 +63,40 @@ FROM (
 )
 GROUP BY symbol, quote, exchange, stretch
 """
+
+_MARKET = "symbol, quote, exchange, timeframe"
+_RUN = f"{_MARKET}, multiple, run_at"
+
+# Each fetch of a market gets its own copy of the bars known by then, in both sizes.
+_CLOSES_AT_EACH_FETCH = f"""
+WITH records AS MATERIALIZED (
+    SELECT * FROM ({HISTORY_RECORDS}) SEMI JOIN coin_list USING (symbol)
+), known AS (
+    SELECT * FROM records
+    JOIN (SELECT DISTINCT {_MARKET}, fetched_at AS run_at FROM records) USING ({_MARKET})
+    WHERE fetched_at <= run_at
+    QUALIFY row_number() OVER (PARTITION BY {_MARKET}, run_at, ts
+                               ORDER BY fetched_at DESC, request_id DESC, place DESC) = 1
+)
+SELECT {_MARKET}, 1 AS multiple, run_at, ts, close AS price FROM known
+UNION ALL
+SELECT {_RUN}, time_bucket(multiple * unit, ts, TIMESTAMP '1970-01-01'), arg_max(close, ts)
+FROM known JOIN (
+    VALUES ('minute', 15, INTERVAL 1 MINUTE), ('hour', 4, INTERVAL 1 HOUR),
+           ('day', 3, INTERVAL 1 DAY)
+) sizes(timeframe, multiple, unit) USING (timeframe)
+GROUP BY ALL
+"""
+
+STREAM_COIN_SIGNAL_CHANGES_SQL = f"""
+SELECT {_MARKET}, multiple, signal, make_timestamp(epoch_us(run_at)) AS fetched_at,
+       if(holds, 'started', 'lapsed') AS change, ts
+FROM (
+    SELECT {_RUN}, ts, signal, list_contains({COIN_SIGNALS}, signal) AS holds
+    FROM ({coin_snapshot(newest(_CLOSES_AT_EACH_FETCH, 2000, _RUN), _RUN)}),
+         unnest(['RSI', 'EMA_200', 'EMA_50', 'EMA_200_vicinity']) names(signal)
+)
+QUALIFY holds <> lag(holds, 1, false) OVER (
+    PARTITION BY {_MARKET}, multiple, signal ORDER BY run_at
+)
+"""

@@ -34,6 +34,7 @@ STATEMENTS = {
     for name, statement in vars(module).items()
     if name.endswith("_SQL")
 } | {
+    "stored_equity_screen": screens_sql.EQUITY_SCREEN_SQL,
     "stream_equity_screen": screens_sql.EQUITY_SCREEN_SQL,
     "stream_crypto_screen": screens_sql.CRYPTO_SCREEN_SQL,
 }

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from barsieve.catalog import JOBS
+from tests.build import day, quote, write_inputs
 from tests.by_pandas import (
     STOCK_RULES,
     coin_signals,
@@ -420,3 +421,103 @@ def test_closes_against_the_last_quote_of_their_day(job, quotes, markets):
         status = "no_close" if ratio is None else "match" if 0.99 <= ratio <= 1.01 else "mismatch"
         expected.append((*market, day.date(), price, close, ratio, status))
     assert_rows_are(job("quote_close_reconciliation"), expected)
+
+
+def test_the_latest_quote_by_hand(spark, tmp_path):
+    noon, later = day(0, hours=12), day(0, hours=13)
+    feed = [
+        quote(2, noon, 10.0),
+        quote(3, noon, 11.0, exchange=""),
+        quote(9, day(0), 12.0, received_at=day(2)),
+        quote(1, noon, 13.0, exchange="X"),
+        quote(7, later, -1.0, exchange="X"),
+        *[quote(4, day(0), 14.0, currency="EUR")] * 2,
+    ]
+    assert_rows_are(
+        JOBS["latest_quote"](spark, write_inputs(tmp_path, spot_quotes=feed)),
+        [
+            ("AAA", "USD", "", 3, noon, 11.0, True),
+            ("AAA", "USD", "X", 1, noon, 13.0, False),
+            ("AAA", "EUR", "", 4, day(0), 14.0, True),
+        ],
+    )
+
+
+def test_bars_from_quotes(job, quotes):
+    expected = []
+    for timeframe, unit in (("minute", "min"), ("hour", "h"), ("day", "D")):
+        periods = quotes.groupby([*MARKET[:3], quotes.ts.dt.floor(unit)]).price
+        bars = periods.agg(["first", "max", "min", "last", "count"]).itertuples()
+        expected += [(*market, timeframe, ts, *values) for (*market, ts), *values in bars]
+    columns = [*MARKET, "bar_ts", *VALUES[:4], "n_quotes"]
+    assert_rows_are(job("quote_bars").select(columns), expected)
+
+
+def test_spikes_are_far_from_the_median_of_the_quotes_before(job, quotes):
+    expected = []
+    for _, pair in quotes.groupby(["symbol", "quote"]):
+        for end, tick in enumerate(pair[11:].itertuples(), start=11):
+            usual = sorted(pair.price.iloc[end - 11 : end])[5]
+            if not usual / 2 <= tick.price <= usual * 2:
+                expected.append((tick.seq, tick.symbol, tick.quote, tick.ts, tick.price, usual))
+    assert_rows_are(job("quote_spikes"), expected)
+
+
+def test_a_past_screen_sees_only_what_was_fetched_by_then(job, deliveries, listed):
+    known = deliveries[deliveries[["ts", "fetched_at"]].max(axis=1) < "2019-01-21"]
+    expected = [
+        (signal, symbol, listed[symbol], prices.index[-1])
+        for symbol, prices in current_prices(known[known.symbol.isin(listed)]).items()
+        for signal in stock_signals(prices)
+    ]
+    assert_rows_are(job("equity_screen_as_of"), expected)
+
+
+def test_the_returns_after_each_signal(job, replayed, stocks, listed):
+    priced = {s: bars.price.where(bars.price > 0) for s, bars in stocks.items() if s in listed}
+    expected = []
+    for horizon in (5, 20, 60):
+        returns = pd.concat({s: p.shift(-horizon) / p - 1 for s, p in priced.items()})
+        cases = {name: list(zip(hits.symbol, hits.ts)) for name, hits in replayed.groupby("signal")}
+        for name, places in {"ALL": returns.index, **cases}.items():
+            if len(found := returns.loc[places].dropna()):
+                summary = len(found), found.mean(), found.median(), (found > 0).mean()
+                expected.append((name, horizon, *summary))
+    assert_rows_are(job("signal_forward_returns"), expected)
+
+
+def test_the_ranks_by_relative_strength(job, stocks):
+    closes = pd.DataFrame({s: bars.price.resample("W").last() for s, bars in stocks.items()})
+    closes, expected = closes.where(closes > 0).asfreq("W"), []
+    for week, strengths in (closes / closes.shift(26)).iterrows():
+        known = strengths.dropna()
+        for symbol, own in known.items():
+            expected.append((symbol, week.date(), own, 1 + sum(known > own), (known < own).mean()))
+    assert_rows_are(job("relative_strength_ranks"), expected)
+
+
+def test_the_hits_of_each_sector(job, messy_data, stocks, listed):
+    lines = read_frame(messy_data, "watchlist_lines").set_index("line_no").line
+    names, members = read_frame(messy_data, "sector_names").sector, {}
+    for symbol, line in zip(listed, lines[list(listed.values())]):
+        mentions = sorted((line.index(name), -len(name), name) for name in names if name in line)
+        members.setdefault(mentions[0][2] if mentions else "", set()).add(symbol)
+    held = {symbol: stock_signals(stocks[symbol].price) for symbol in listed.keys() & stocks.keys()}
+    expected = []
+    for (sector, own), signal in product(members.items(), [*STOCK_RULES, "weekly_stochRSI"]):
+        hits = {symbol for symbol in held if signal in held[symbol]}
+        shares = len(hits & own) / len(own), len(hits) / len(listed)
+        expected.append((sector, signal, len(own), len(hits & own), *shares))
+    assert_rows_are(job("sector_signal_summary"), expected)
+
+
+def test_recoveries_of_the_rsi(job, stocks, coins):
+    screened_coins = {symbol: judged(closes.iloc[-1000:]) for symbol, closes in coins.items()}
+    expected = [
+        (profile, symbol, ts, before, rsi, ts == bars.index[-1])
+        for profile, series in (("equity", stocks), ("crypto", screened_coins))
+        for symbol, bars in series.items()
+        for (_, before), (ts, rsi) in pairwise(bars.rsi.items())
+        if before < 30 <= rsi
+    ]
+    assert_rows_are(job("rsi_recovery_events"), expected)

@@ -9,6 +9,7 @@ from tests.compare import STATEMENTS, assert_matches_sql
 
 JOBS_THAT_SPLIT_GROUPS = [
     "tick_indicators",
+    "minute_indicators",
     "quote_spikes",
     "quotes_in_usd",
     "quotes_against_daily_ema",
@@ -20,6 +21,7 @@ JOBS_THAT_SPLIT_GROUPS = [
 
 ROWS_WITHOUT_INPUT = {
     "equity_scheduled_run": 1,
+    "scheduled_alert_run": 1,
     "signal_lists": 9,
     "signal_cooccurrence": 6,
     "rsi_parameter_sweep": 16,

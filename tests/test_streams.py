@@ -25,9 +25,10 @@ def feeder(spark, tmp_path):
     def make(job, input_name, **fixed_inputs):
         data, files = write_inputs(tmp_path / "data", **fixed_inputs), count()
 
-        def feed(*rows):
+        def feed(*rows, **options):
             write_input(tmp_path / "landing" / f"{next(files)}.parquet", input_name, rows)
-            return JOBS[job](spark, data, str(tmp_path / "out"), str(tmp_path / "landing"))
+            folders = str(tmp_path / "out"), str(tmp_path / "landing")
+            return JOBS[job](spark, data, *folders, **options)
 
         return feed
 
@@ -45,6 +46,7 @@ def minute(n):
     [
         ("stream_equity_screen", (6, 1, 1)),
         ("stream_crypto_screen", (3, 1, 3)),
+        ("stream_coin_signal_changes", (7, 2)),
         ("stream_daily_indicators", (5, 1)),
         ("stream_latest_quote", (3, 1)),
         ("stream_quote_bars", (5, 1, 1)),
@@ -86,6 +88,7 @@ def test_the_order_of_arrival_does_not_matter(spark, messy_data, tmp_path, name,
     [
         ("stream_equity_screen", "equity_bars", "fetched_at", 5),
         ("stream_crypto_screen", "crypto_payloads", "request_id", 4),
+        ("stream_coin_signal_changes", "crypto_payloads", "fetched_at", 3),
         ("stream_daily_indicators", "equity_bars", "fetched_at", 2),
         ("stream_latest_quote", "spot_quotes", "seq", 6),
         ("stream_quote_bars", "spot_quotes", "seq", 3),
@@ -140,6 +143,20 @@ def test_a_broken_answer_is_quarantined_and_removes_no_signal(spark, feeder, tmp
     assert rows_of(quarantine.read()) == [(2, "A", "malformed")]
 
 
+def test_the_coin_stream_takes_the_options_of_the_batch_screen(spark, feeder, tmp_path):
+    options = {"quote": "EUR", "multiple": 3, "n_bars": 6}
+    feed = feeder("stream_crypto_screen", "crypto_payloads", coin_list=[(1, "A")])
+    answers = [
+        payload(1, "A", history_json([500] * 9 + [3] * 12), currency="EUR"),
+        payload(2, "A", history_json([3, 90, 3] * 3, 21), day(40), "EUR"),
+        payload(3, "A", history_json(range(50, 10, -1)), day(40)),
+    ]
+    assert feed(answers[0], **options).isEmpty()
+    whole = write_inputs(tmp_path / "whole", coin_list=[(1, "A")], crypto_payloads=answers)
+    expected = rows_of(JOBS["crypto_screen"](spark, whole, **options))
+    assert rows_of(feed(*answers[1:], **options)) == expected != []
+
+
 def test_late_bars_are_marked_and_change_nothing(feeder):
     feed = feeder("stream_daily_indicators", "equity_bars")
     feed(bar("A", day(0), 10), bar("A", day(2), None))
