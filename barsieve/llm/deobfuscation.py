@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from barsieve.llm.frames import slot_counts, text_of, with_computed
-from barsieve.llm.text import ALPHANUMERIC, NON_SPACE, Texts, ragged, range_sums, running_total
+from barsieve.llm.text import ALPHANUMERIC, NON_SPACE, Texts, range_sums, running_total
 
 # Leetspeak and Cyrillic look-alikes, with the letters that they may stand for.
 LOOKALIKES = {
@@ -25,13 +25,14 @@ SPACERS = " \t.-_*~/\u00ad\u200b\u200c\u200d"
 
 # The channel, in nats. A stray is a digit or sign left standing in a word.
 LOOKALIKE_COST = 2.0
-STRAY_COST = 2.0
+STRAY_COST = 6.0
 PUNCTUATION = "!|+("
 PUNCTUATION_AS_LETTER_COST = 5.0
 DOUBLED_COST = 8.0
 STRETCHED_COST = 0.5
 SPACER_COST = 6.0
 SPELLED_OUT_COST = 0.0
+UNMARKED_BREAK_COST = 1.0
 
 # The model's symbols: 0 between words, 1 to 26 for a to z, and five classes of other letters.
 SYMBOL_BITS = 5
@@ -44,8 +45,8 @@ COST_UNITS = 16
 COST_BITS = 20
 MAX_SYMBOL_COST = 14.0
 
-# Longer stretches without white space are decoded in pieces, which bounds the steps of a search.
-MAX_SPAN_BYTES = 128
+# Spans of up to this many characters are decoded side by side. Longer ones are quicker one by one.
+SIDE_BY_SIDE_PLACES = 128
 
 FILLER = -1
 IMPOSSIBLE = -1
@@ -132,7 +133,12 @@ def lattice(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     touching = range_sums(solid & np.roll(solid, 1) & continues[:-1], offsets)
     spelled_out = (np.diff(so_far[offsets]) >= 3) & (touching == 0)
     spacer = np.isin(points, _points(SPACERS)) & (so_far[1:] < so_far[offsets[1:]][span])
-    costs[spacer, 3] = _units(np.where(spelled_out, SPELLED_OUT_COST, SPACER_COST))[span[spacer]]
+    ends_word, marks_words = _word_breaks(points, solid & spelled_out[span], span)
+    parts_letters = spacer & spelled_out[span] & ~ends_word
+    costs[spacer, 3] = _units(SPACER_COST)
+    costs[parts_letters, 3] = _units(SPELLED_OUT_COST)
+    as_break = np.where(marks_words[parts_letters], MAX_SYMBOL_COST, UNMARKED_BREAK_COST)
+    costs[parts_letters, 0] = _units(as_break)
     return readings, costs
 
 
@@ -145,6 +151,10 @@ def viterbi(
     """
     best = readings[:, 0].copy()
     span = np.flatnonzero(range_sums((costs[:, 1:] != IMPOSSIBLE).any(axis=1), offsets))
+    is_long = np.diff(offsets)[span] > SIDE_BY_SIDE_PLACES
+    for places in map(slice, offsets[span[is_long]], offsets[span[is_long] + 1]):
+        best[places] = _best_path(readings[places], costs[places], character_costs)
+    span = span[~is_long]
     context, total = np.zeros_like(span), np.zeros_like(span)
     steps = []
     while len(span):
@@ -176,6 +186,44 @@ def viterbi(
     return best
 
 
+def _best_path(readings: np.ndarray, costs: np.ndarray, character_costs: np.ndarray) -> list[int]:
+    """`viterbi` for one span. A path is a chain of pairs, which is freed as soon as it loses."""
+    model, paths = memoryview(character_costs), {0: (0, None)}
+    for place in np.stack([readings, _symbols(readings), costs], axis=2):
+        extended = {}
+        for reading, symbol, cost in place.tolist():
+            for context, (total, path) in paths.items() if cost != IMPOSSIBLE else ():
+                if reading != FILLER:
+                    gram = context << SYMBOL_BITS | symbol
+                    context, total = symbol and gram % (1 << CONTEXT_BITS), total + model[gram]
+                elif context == 0:
+                    continue
+                if context not in extended or total + cost < extended[context][0]:
+                    extended[context] = total + cost, (reading, path)
+        paths = extended
+    last = min(paths, key=lambda context: paths[context][0] + model[context << SYMBOL_BITS])
+    best, path = [], paths[last][1]
+    while path:
+        reading, path = path
+        best.append(reading)
+    return best[::-1]
+
+
+def _word_breaks(points: np.ndarray, solid: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where a span spaces out its letters, a wider gap ends a word.
+
+    Gives the places in such gaps, and the places of all spans that have a blank one.
+    """
+    letters = np.flatnonzero(solid)
+    widths, owners = np.diff(letters) - 1, span[letters[1:]]
+    inside = owners == span[letters[:-1]]
+    narrowest = np.full(len(points), len(points))
+    np.minimum.at(narrowest, owners[inside], widths[inside])
+    wide = inside & (widths > narrowest[owners])
+    blank = range_sums(points == ord(" "), letters) == widths
+    return np.pad(wide, 1)[np.cumsum(solid)], np.isin(span, owners[wide & blank])
+
+
 def _decode(spans: pa.Array, character_costs: np.ndarray) -> pa.Array:
     texts = Texts.of(spans)
     offsets = running_total(texts.starts_character())[texts.offsets]
@@ -198,14 +246,7 @@ def _span_starts(texts: Texts) -> np.ndarray:
     after_lone[1 : len(lone)] = lone[1:] & lone[:-1]
     after_lone[words.offsets] = False
     glued = after_lone & (np.roll(after_lone, 1) | np.roll(after_lone, -1))
-
-    starts = np.sort(np.concatenate([words.starts[~glued[:-2]], texts.offsets]), kind="stable")
-    long = np.flatnonzero(np.diff(starts) > MAX_SPAN_BYTES)
-    span, piece_no = ragged((starts[long + 1] - starts[long] - 1) // MAX_SPAN_BYTES)
-    forced = starts[long[span]] + (piece_no + 1) * MAX_SPAN_BYTES
-    for _ in range(3):
-        forced -= np.frombuffer(texts.data, np.uint8)[forced] & 0xC0 == 0x80
-    return np.concatenate([starts, forced])
+    return words.starts[~glued[:-2]]
 
 
 def _grams(strings: pa.Array) -> np.ndarray:

@@ -26,8 +26,9 @@ DEFAULT_THRESHOLD = 0.7
 STEM_BYTES = np.array([4, 5, 6, 7, 8])
 NO_FEATURE = 0
 
-# Several inflections of a stem in one text are less of a coincidence than one. So many count.
-MAX_FORMS = 4
+# Several inflections of a stem in one text are less of a coincidence than one. Each further one
+# counts this much of the one before.
+FURTHER_FORM = 0.85
 
 # So many candidates for cues are fetched at a time. The cues are the same for any number.
 CANDIDATES_PER_BATCH = 4096
@@ -43,10 +44,19 @@ EXPLAINED = 0.8
 # What a cue must still gain after those discounts.
 MIN_FRESH_GAIN = MIN_GAIN / 3
 
+# The amount of cues is that of the densest stretch of so many words. Stray cues turn up in any long
+# text, and would otherwise add up to a verdict on a clean book.
+WINDOW_WORDS = 2000
+
+# By chance alone, the densest of n stretches holds about this many more cues times log n.
+CUES_BY_CHANCE = 0.5
+
 # For the constant, the log amount and the log density of cues.
 PRIOR_CURVE = np.array([-3.0, 3.0, 1.0])
 PRIOR_STRENGTH = 0.5
 
+HITS = "hits array<int>, weights array<double>"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -116,58 +126,73 @@ def _places_in(features: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return places.to_numpy().reshape(features.shape)
 
 
-def _occurrences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features of some texts, and the pairs of a text's and a feature's number, in order.
+def _occurrences(texts: Texts) -> tuple[np.ndarray, ...]:
+    """The features of some texts; then the text, feature and weight of each hit.
 
-    A pair is given once for each different word that has the feature, up to `MAX_FORMS` times.
+    A hit weighs more with each different word of the text that has the feature.
     """
     features, kinds, owners = _word_features(texts)
     encoded = pa.array(features.ravel()).dictionary_encode()
     owners, kinds = np.divmod(distinct(owners << 32 | kinds), 1 << 32)
     numbers = encoded.indices.to_numpy().reshape(features.shape)[kinds]
-    pairs = np.sort((owners[:, None] << 32 | numbers)[features[kinds] != NO_FEATURE])
-    surplus = np.flatnonzero(pairs[MAX_FORMS:] == pairs[:-MAX_FORMS]) + MAX_FORMS
-    return encoded.dictionary.to_numpy(), *np.divmod(np.delete(pairs, surplus), 1 << 32)
+    pairs = (owners[:, None] << 32 | numbers)[features[kinds] != NO_FEATURE]
+    pairs, n_forms = np.unique(pairs, return_counts=True)
+    weights = _summable((1 - FURTHER_FORM**n_forms) / (1 - FURTHER_FORM))
+    return encoded.dictionary.to_numpy(), *np.divmod(pairs, 1 << 32), weights
+
+
+def _summable(weights: np.ndarray) -> np.ndarray:
+    """Rounded to multiples of a power of two, which add up to the same in any order."""
+    return np.rint(weights * 2**20) / 2**20
 
 
 def _evidence(texts: Texts, cues: np.ndarray, cue_weights: np.ndarray) -> np.ndarray:
     """The inputs of the curve. A word counts as much as its strongest cue."""
     features, kinds, owners = _word_features(texts)
-    strength = np.append(cue_weights, 0.0)[_places_in(features, cues)].max(axis=1)
-    amount = np.bincount(owners, strength[kinds], len(texts))
-    per_hundred = 100 * amount / np.maximum(np.bincount(owners, minlength=len(texts)), 1)
+    strength = np.append(_summable(cue_weights), 0.0)[_places_in(features, cues)].max(axis=1)
+    cued = np.flatnonzero(strength[kinds])
+    places = cued + owners[cued] * WINDOW_WORDS
+    so_far = np.append(0, strength[kinds[cued]].cumsum())
+    in_window = so_far[np.searchsorted(places, places + WINDOW_WORDS)] - so_far[:-1]
+    amount = np.zeros(len(texts))
+    np.maximum.at(amount, owners[cued], in_window)
+    total = np.bincount(owners[cued], strength[kinds[cued]], len(texts))
+    n_words = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
+    amount = (amount - CUES_BY_CHANCE * np.log(np.maximum(n_words / WINDOW_WORDS, 1))).clip(0)
+    per_hundred = 100 * total / n_words
     return np.column_stack([np.ones(len(texts)), np.log1p(amount), np.log1p(per_hundred)])
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch["restored"]):
-            features, owners, numbers = _occurrences(Texts.of(batch["restored"][chunk]))
+            features, owners, numbers, weights = _occurrences(Texts.of(batch["restored"][chunk]))
             toxic = batch["toxic"][chunk].to_numpy(zero_copy_only=False)[owners]
-            first = np.diff(owners << 32 | numbers, prepend=-1) != 0
-            counted = (numbers[first], numbers[first & toxic], numbers[~toxic])
-            counts = [np.bincount(n, minlength=len(features)) for n in counted]
+            counted = (np.ones(len(toxic)), toxic, weights * ~toxic)
+            counts = [np.bincount(numbers, each, len(features)).astype(float) for each in counted]
             yield pa.record_batch([features, *counts], ["feature", "n", "n_toxic", "n_clean"])
 
 
 def _candidates(examples: DataFrame, toxic_ids: np.ndarray, rate: float) -> DataFrame:
     """Every `feature` that leans towards the toxic examples, and how `telling` it is.
 
-    `hits` has the example's place in `toxic_ids` for each of the feature's toxic pairs, and
-    `n_clean` counts its other pairs.
+    `hits` has the places in `toxic_ids` of the examples that hold it, with their `weights`, and
+    `n_clean` is the weight of its other hits.
     """
 
     def list_hits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["restored"]):
-                features, owners, numbers = _occurrences(Texts.of(batch["restored"][chunk]))
+                texts = Texts.of(batch["restored"][chunk])
+                features, owners, numbers, weights = _occurrences(texts)
                 places = np.searchsorted(toxic_ids, batch["id"][chunk].to_numpy()).astype(np.int32)
                 offsets = running_total(np.bincount(numbers, minlength=len(features)))
-                lists = pa.ListArray.from_arrays(offsets, places[owners[np.argsort(numbers)]])
-                yield pa.record_batch([features, lists], ["feature", "hits"])
+                by_feature = (each[np.argsort(numbers)] for each in (places[owners], weights))
+                lists = [pa.ListArray.from_arrays(offsets, each) for each in by_feature]
+                yield pa.record_batch([features, *lists], ["feature", "hits", "weights"])
 
     partial = examples.mapInArrow(
-        _count_features, "feature long, n long, n_toxic long, n_clean long"
+        _count_features, "feature long, n double, n_toxic double, n_clean double"
     )
     counts = partial.groupBy("feature").agg(
         F.sum("n_toxic").alias("n_toxic"),
@@ -176,11 +201,11 @@ def _candidates(examples: DataFrame, toxic_ids: np.ndarray, rate: float) -> Data
     )
     n_toxic, share = F.col("n_toxic"), F.col("share")
     leaning = counts.where((n_toxic >= 2) & (share >= rate + MIN_LIFT * (1 - rate)))
-    hits = examples.where("toxic").mapInArrow(list_hits, "feature long, hits array<int>")
+    hits = examples.where("toxic").mapInArrow(list_hits, f"feature long, {HITS}")
     return (
         hits.join(leaning.withColumn("telling", n_toxic * F.log(share / rate)), "feature")
         .groupBy("feature", "telling", "n_clean")
-        .agg(F.flatten(F.collect_list("hits")).alias("hits"))
+        .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("hits", "weights")))
     )
 
 
@@ -195,8 +220,8 @@ def _fresh_gain(
 ) -> np.ndarray:
     """The gains when each toxic example counts only as far as it is unexplained."""
     owners = pc.list_parent_indices(candidates["hits"]).to_numpy()
-    weights = unexplained[pc.list_flatten(candidates["hits"]).to_numpy()]
-    fresh = np.bincount(owners, weights, len(candidates)).round(9)
+    hits, weights = (pc.list_flatten(candidates[name]).to_numpy() for name in ("hits", "weights"))
+    fresh = np.bincount(owners, unexplained[hits] * weights, len(candidates)).round(9)
     return _gain(fresh, candidates["n_clean"].to_numpy(), rate)
 
 
@@ -207,8 +232,7 @@ def _next_batch(
 
     def recount(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_hits = pc.list_value_length(batch["hits"]).to_numpy()
-            eligible = _gain(n_hits, batch["n_clean"].to_numpy(), rate) >= MIN_GAIN
+            eligible = _fresh_gain(batch, np.ones_like(unexplained), rate) >= MIN_GAIN
             eligible &= _places_in(batch["feature"].to_numpy(), np.array(cues, np.int64)) < 0
             gains = _fresh_gain(batch, unexplained, rate)
             eligible &= gains >= MIN_FRESH_GAIN
@@ -216,7 +240,7 @@ def _next_batch(
             yield pa.record_batch([*batch.columns, gains], names).filter(eligible)
 
     recounted = candidates.mapInArrow(
-        recount, "feature long, telling double, n_clean long, hits array<int>, gain double"
+        recount, f"feature long, telling double, n_clean double, {HITS}, gain double"
     )
     ranked = recounted.orderBy(F.desc("gain"), F.desc("telling"), "feature")
     return ranked.limit(CANDIDATES_PER_BATCH).toArrow()
@@ -227,7 +251,7 @@ def _learn_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     Each pick discounts the toxic examples that it explains. So few harmless words of a toxic
     document get in, however many near copies it has. A cue's weight is the share of toxic ones
-    among its pairs.
+    among its hits.
 
     Gains only fall, so the best of a batch is the best of all while it gains more than the batch's
     last did when it was fetched. After that all candidates are counted anew for another batch.
@@ -245,7 +269,8 @@ def _learn_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         while gains.any():
             best = np.argmax(gains)
             hits, n_clean = batch["hits"][best].values.to_numpy(), batch["n_clean"][best].as_py()
-            weights[batch["feature"][best].as_py()] = len(hits) / (len(hits) + n_clean + 1)
+            n_toxic = batch["weights"][best].values.to_numpy().sum()
+            weights[batch["feature"][best].as_py()] = n_toxic / (n_toxic + n_clean + 1)
             picked[best] = True
             unexplained[hits] *= EXPLAINED
             gains = _fresh_gain(batch, unexplained, rate)

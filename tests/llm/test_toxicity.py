@@ -44,6 +44,7 @@ def model(spark):
         ("s c u m i d i o t.", "scum idiot."),
         ("STUUUUPID worthlesssss", "stupid worthless"),
         ("m 0 r 0 n", "moron"),
+        ("q z x j w   l o s e r", "qzxjw   loser"),
         ("id\u200biot l\u043eser id!ot", "idiot loser idiot"),
         ("a good well-known fellow, 2024!!!\n\n", "a good well-known fellow, 2024!!!\n\n"),
     ],
@@ -75,6 +76,34 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
         assert path_cost(chosen) == min(map(path_cost, paths))
 
 
+def test_a_long_span_is_decoded_as_one_path(model, monkeypatch):
+    rng = random.Random(3)
+    words = rng.choices([*INSULTS, "good", "fellow"], k=150)
+    texts = [" ".join(" ".join(words)), " ".join("".join(words)), "".join(words).replace("o", "0")]
+    alone = list(restore(pa.array(texts), model.character_costs))
+    assert alone[0].decode().split() == words and len(texts[1]) > 1000
+    monkeypatch.setattr(deobfuscation, "SIDE_BY_SIDE_PLACES", 2500)
+    assert list(restore(pa.array(texts), model.character_costs)) == alone
+
+
+def test_stray_cues_do_not_add_up_over_a_clean_book(spark, model):
+    chapters = [f"{prose(5000, seed)} scum" for seed in range(40)]
+    books = documents(spark, [chapters[0], "\n".join(chapters)])
+    assert max(column_of(with_toxicity(books, model), "score", "doc_id")) < 0.7
+
+
+def test_held_out_toxic_texts_are_found_in_every_disguise(spark, small_data):
+    docs, labels = (read_corpus_table(spark, small_data, name) for name in ("documents", "labels"))
+    fitted = fit_toxicity(docs, labels.where(~is_held_out()))
+    texts = docs.join(labels.where(is_held_out()).where("toxic = 1"), "doc_id").toPandas().text
+    leet = str.maketrans("aeiost", "431057")
+    disguises = [str, lambda text: text.translate(leet), " ".join, lambda t: t.replace("o", "oooo")]
+    written = documents(spark, [disguise(text) for disguise in disguises for text in texts])
+    scores = np.reshape(column_of(with_toxicity(written, fitted), "score", "doc_id"), (4, -1))
+    plain, *disguised = (scores >= 0.7).sum(axis=1)
+    assert min(disguised) >= plain - 1 >= 0.7 * len(texts)
+
+
 def test_disguised_insults_score_like_plain_ones_anywhere_in_a_text(spark, model):
     endings = ["good fellow", "stupid idiot", "$tuuupid 1 d 1 0 t"]
     texts = [f"{prose(80, 999)} {ending}" for ending in endings]
@@ -141,5 +170,5 @@ def test_odd_rows_and_no_labels_score_low(spark, model):
     for fitted in (model, fit_toxicity(no_documents(spark), no_labels)):
         scores = with_toxicity(docs, fitted).select("doc_id", "score").toPandas()
         assert len(scores) == len(ODD_ROWS) and scores.score.between(0, 1).all()
-        assert (scores.score[scores.doc_id != 4] < 0.7).all()
+        assert (scores.score < 0.7).all()
     assert with_toxicity(no_documents(spark), model).isEmpty()
