@@ -8,19 +8,19 @@ result precedes its uses, however late it was logged.
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.llm.frames import text_of, with_computed
+from barsieve.llm.json_schema import Validator
 from barsieve.llm.tool_markup import CALL, MESSAGE, RESULT, turn_events
 from barsieve.operators.joins import lookup_join
+from barsieve.operators.segments import with_preceding
+from barsieve.operators.series import Series
 from barsieve.sources.scratch import spill
 
 DEFAULT_PART_TURNS = 512
 
-# Turns that share a number are ranked in slices, by this many leading bits of their hash.
-SLICE_BITS = 14
-
 EVENTS = (
     "events array<struct<kind: string, json: string, call_id: string, needs: array<string>, "
     "faults: array<string>>>"
@@ -33,11 +33,11 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text`. `tools` maps names to JSON Schemas.
 
-    Gives `conv_id`, `first_turn`, `overflow_no`, the `transcript` as `{"messages":[...]}`,
-    `n_messages`, `n_calls`, `n_linked` for the calls with a result, the sorted `faults`, and
-    `valid` if there are none. A conversation gets one row per `part_turns` turn numbers, so no row
-    grows without bound. If repeated numbers overfill a part, the rest follows in rows with an
-    `overflow_no` above 0.
+    Gives `conv_id`, `first_turn`, `part_no` from 0, `n_parts`, the `transcript` as
+    `{"messages":[...]}`, `n_messages`, `n_calls`, `n_linked` for the calls with a result, the
+    sorted `faults`, and `valid` if there are none. A conversation is one row, however its turns are
+    numbered, unless it has more than `part_turns` of them. Then it comes in parts of so many, so
+    that no row grows without bound. A schema with an unknown keyword is refused at once.
 
     Nothing is dropped but exact repeats of a row. A result without a call, or a second one, stays
     where it was logged. A call without a result, with a used id, with bad arguments or with a
@@ -48,7 +48,7 @@ def format_conversations(
     """
     if part_turns < 1:
         raise ValueError("part_turns must be positive")
-    events = spill(_events(turns, tools))
+    events = spill(_events(turns, {name: Validator(schema) for name, schema in tools.items()}))
     links = spill(_links(events))
     prose = events.where(F.col("kind") == MESSAGE).withColumn("answers", F.lit(False))
     placed = [prose, _linked_events(events, links), _broken_references(events, links)]
@@ -56,7 +56,7 @@ def format_conversations(
     return _transcripts(prose.union(linked).union(broken), part_turns)
 
 
-def _events(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+def _events(turns: DataFrame, tools: Mapping[str, Validator]) -> DataFrame:
     """One row per message, call and result. `place` orders them within a conversation."""
 
     def read_turns(texts: pa.Array, roles: pa.Array) -> list:
@@ -124,33 +124,24 @@ def _with_fault(events: DataFrame, fault: Column) -> DataFrame:
     return events.withColumn("faults", F.array_compact(F.array_append("faults", fault)))
 
 
-def _overflows(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Of rows of `part` and `order`, the turns that their part cannot hold, with an `overflow_no`.
-
-    A part has no bound if turn numbers repeat or are missing. So no window sees all its turns: they
-    are ranked within slices, and only the sizes of the slices are added up.
-    """
-    crowded = turns.groupBy("part").count().where(F.col("count") > part_turns).select("part")
-    own_slice = F.struct("order.turn", F.shiftright("order.tie", 64 - SLICE_BITS).alias("lead"))
-    sliced = lookup_join(turns, crowded, ["part"], "left_semi").withColumn("slice", own_slice)
-    in_slice = F.row_number().over(Window.partitionBy("part", "slice").orderBy("order"))
-    ranked = sliced.distinct().withColumn("rank", in_slice - 1)
-    so_far = F.sum("count").over(Window.partitionBy("part").orderBy("slice"))
-    slices = ranked.groupBy("part", "slice").count().withColumn("before", so_far - F.col("count"))
-    overflow_no = F.floor((F.col("before") + F.col("rank")) / part_turns).alias("overflow_no")
-    numbered = ranked.join(slices, ["part", "slice"]).select("part", "order", overflow_no)
-    return numbered.where(F.col("overflow_no") > 0)
+def _long_conversations(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Of rows of `whole` and `order`, the turns of conversations that need several parts."""
+    counts = turns.groupBy("whole").count().where(F.col("count") > part_turns)
+    long = spill(lookup_join(turns, counts, ["whole"]).withColumn("one", F.lit(1).cast("long")))
+    ranked = with_preceding(long, Series(("whole",), ("order",)), "rank", F.sum, "one")
+    part_no = F.floor(F.zeroifnull("rank") / part_turns).alias("part_no")
+    n_parts = F.ceil(F.col("count") / part_turns).alias("n_parts")
+    return ranked.select("whole", "order", part_no, n_parts)
 
 
 def _transcripts(placed: DataFrame, part_turns: int) -> DataFrame:
-    turn = F.col("place.turn")
-    part = F.struct("conv_id", (turn - F.pmod(turn, F.lit(part_turns))).alias("start"))
-    parted = placed.withColumns({"part": part, "order": F.struct(turn, "place.tie")})
-    overflows = spill(_overflows(parted.select("part", "order"), part_turns))
-    bounded = parted.join(overflows, ["part", "order"], "left").fillna({"overflow_no": 0})
+    turn, order = F.col("place.turn"), F.col("place").dropFields("pos")
+    keyed = placed.withColumns({"whole": F.struct("conv_id"), "order": order})
+    long = _long_conversations(keyed.select("whole", "order").distinct(), part_turns)
+    bounded = keyed.join(long, ["whole", "order"], "left").fillna({"part_no": 0, "n_parts": 1})
     in_order = F.sort_array(F.collect_list(F.struct("place", "answers", "json")))["json"]
     transcript = F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}"))
-    parts = bounded.groupBy("conv_id", "part", "overflow_no").agg(
+    parts = bounded.groupBy("conv_id", "part_no", "n_parts").agg(
         F.min(turn).alias("first_turn"),
         transcript.alias("transcript"),
         F.count("json").alias("n_messages"),
@@ -161,5 +152,5 @@ def _transcripts(placed: DataFrame, part_turns: int) -> DataFrame:
     counts = ["n_messages", "n_calls", "n_linked"]
     valid = (F.size("faults") == 0).alias("valid")
     return parts.select(
-        "conv_id", "first_turn", "overflow_no", "transcript", *counts, "faults", valid
+        "conv_id", "first_turn", "part_no", "n_parts", "transcript", *counts, "faults", valid
     )

@@ -1,38 +1,23 @@
-"""Strict parsing, canonical writing and schema checks for JSON values."""
+"""Strict parsing and canonical writing of JSON values."""
 
 import json
 import math
 import re
-from collections.abc import Iterator, Mapping
 
-MAX_DEPTH = 64
-
-# The Python types of parsed values, for each type of JSON Schema.
-TYPES = {
-    "null": (type(None),),
-    "boolean": (bool,),
-    "integer": (int,),
-    "number": (int, float),
-    "string": (str,),
-    "array": (list,),
-    "object": (dict,),
-}
 LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
 def parse(text: str) -> object:
-    """Whole numbers become integers. Repeated keys, NaN and deep nesting are a `ValueError`."""
+    """Whole numbers become integers. Repeated keys and NaN are a `ValueError`.
+
+    So is nesting beyond the depth at which Python's own parser gives up.
+    """
     try:
-        value = json.loads(
+        return json.loads(
             text, object_pairs_hook=_object, parse_float=_number, parse_constant=_number
         )
     except RecursionError as error:
         raise ValueError("nested too deeply") from error
-    level = [value]
-    for _ in range(MAX_DEPTH):
-        if not (level := [child for parent in level for child in children(parent)]):
-            return value
-    raise ValueError("nested too deeply")
 
 
 def canonical(value: object) -> str:
@@ -53,50 +38,6 @@ def reference_in(value: object) -> str | None:
     return target if isinstance(target, str) else None
 
 
-def violations(value: object, schema: Mapping, path: str = "$") -> Iterator[str]:
-    """Each `<path> <keyword>` at which a value breaks a JSON Schema. References fit anywhere.
-
-    The keywords are `type`, `enum`, `minimum`, `maximum`, `minLength`, `maxLength`, `pattern`,
-    `minItems`, `maxItems`, `items`, `required`, `properties` and `additionalProperties`.
-    """
-    if reference_in(value) is not None:
-        return
-    allowed = schema.get("type", list(TYPES))
-    allowed = [allowed] if isinstance(allowed, str) else allowed
-    if not any(type(value) in TYPES[name] for name in allowed):
-        yield f"{path} type"
-        return
-    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
-        yield f"{path} enum"
-    if type(value) in TYPES["number"]:
-        yield from _out_of_range(value, schema, "minimum", "maximum", path)
-    elif isinstance(value, str):
-        yield from _out_of_range(len(value), schema, "minLength", "maxLength", path)
-        if not re.search(schema.get("pattern", ""), value):
-            yield f"{path} pattern"
-    elif isinstance(value, list):
-        yield from _out_of_range(len(value), schema, "minItems", "maxItems", path)
-        for number, item in enumerate(value):
-            yield from violations(item, schema.get("items", {}), f"{path}[{number}]")
-    elif isinstance(value, dict):
-        yield from (
-            f"{path}.{key} required" for key in schema.get("required", ()) if key not in value
-        )
-        for key, item in value.items():
-            rule = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
-            if rule is False:
-                yield f"{path}.{key} additionalProperties"
-            elif rule is not True:
-                yield from violations(item, rule, f"{path}.{key}")
-
-
-def _out_of_range(size: float, schema: Mapping, low: str, high: str, path: str) -> Iterator[str]:
-    if size < schema.get(low, size):
-        yield f"{path} {low}"
-    if size > schema.get(high, size):
-        yield f"{path} {high}"
-
-
 def _object(pairs: list[tuple[str, object]]) -> dict:
     if len(members := dict(pairs)) < len(pairs):
         raise ValueError("a key is repeated")

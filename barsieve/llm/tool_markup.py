@@ -6,13 +6,16 @@ may also be a string of JSON, and may use another call's result as `{"$ref": "<i
 """
 
 import heapq
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
-from barsieve.llm.json_values import canonical, children, parse, reference_in, violations
+from barsieve.llm.json_schema import Validator
+from barsieve.llm.json_values import canonical, children, parse, reference_in
 
 MESSAGE, CALL, RESULT = "message", "call", "result"
 TAG_OF_ROLE = {"assistant": "tool_call", "tool": "tool_result"}
+JSON_STRING = r'"[^"\\\n]*(?:\\.[^"\\\n]*)*"'
 
 
 @dataclass
@@ -24,7 +27,7 @@ class Event:
     faults: list[str] = field(default_factory=list)
 
 
-def turn_events(role: str | None, text: str, tools: Mapping[str, Mapping]) -> list[Event]:
+def turn_events(role: str | None, text: str, tools: Mapping[str, Validator]) -> list[Event]:
     """A turn's prose, then its results, or its calls with each after those that it needs.
 
     Markup that cannot be read stays in the prose. A call's `needs` are those outside the turn.
@@ -35,7 +38,7 @@ def turn_events(role: str | None, text: str, tools: Mapping[str, Mapping]) -> li
             if body is not None:
                 events.append(_call(body, tools) if role == "assistant" else _result(body))
                 continue
-        except ValueError:
+        except (ValueError, RecursionError):
             faults.append(f"unreadable_{TAG_OF_ROLE[role]}")
         prose.append(written)
     content = "".join(prose).strip() if events else text
@@ -49,13 +52,14 @@ def _segments(text: str, tag: str | None) -> Iterator[tuple[str, str | None]]:
     if tag is None:
         yield text, None
         return
-    opening, closing = f"<{tag}>", f"</{tag}>"
-    before, *marked = text.split(opening)
-    yield before, None
-    for piece in marked:
-        body, closed, after = piece.rpartition(closing)
-        yield opening + body + closed, body
-        yield after, None
+    # A tag within a JSON string is text. Any other `<` ends a body, so no part is scanned often.
+    markup = re.compile(rf'<{tag}>([^"<]*(?:{JSON_STRING}[^"<]*)*)(</{tag}>)?')
+    done = 0
+    while found := markup.search(text, done):
+        yield text[done : found.start()], None
+        done = found.end() if found[2] else found.start(1)
+        yield text[found.start() : done], found[1] if found[2] else ""
+    yield text[done:], None
 
 
 def _identified(body: str) -> dict:
@@ -73,13 +77,13 @@ def _result(body: str) -> Event:
     return Event(RESULT, canonical(message), fields["id"])
 
 
-def _call(body: str, tools: Mapping[str, Mapping]) -> Event:
+def _call(body: str, tools: Mapping[str, Validator]) -> Event:
     fields = _identified(body)
     call_id, name, arguments = fields["id"], fields.get("name"), fields.get("arguments", {})
     if isinstance(arguments, str):
         arguments = parse(arguments)
     if isinstance(name, str) and name in tools:
-        broken = violations(arguments, tools[name])
+        broken = tools[name].violations(arguments)
         faults = [f"bad_argument {call_id} {canonical(where)[1:-1]}" for where in broken]
     else:
         faults = [f"unknown_tool {call_id}"]
@@ -88,10 +92,11 @@ def _call(body: str, tools: Mapping[str, Mapping]) -> Event:
 
 
 def _references(value: object) -> Iterator[str]:
-    if (call_id := reference_in(value)) is not None:
-        yield call_id if call_id.isprintable() else canonical(call_id)
-    for child in children(value):
-        yield from _references(child)
+    values = [value]
+    for inner in values:
+        values += children(inner)
+        if (call_id := reference_in(inner)) is not None:
+            yield call_id if call_id.isprintable() else canonical(call_id)
 
 
 def _in_dependency_order(calls: list[Event]) -> list[Event]:

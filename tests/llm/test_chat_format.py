@@ -1,14 +1,17 @@
 """Linking, ordering, validating and serialising tool calls. All turns are made up for the test."""
 
 import json
+import random
 
 import pytest
 
-from barsieve.llm import chat_format
 from barsieve.llm.chat_format import format_conversations
 from barsieve.llm.inputs import SCHEMAS
 from barsieve.llm.jobs import format_chats
-from barsieve.llm.json_values import canonical, parse, violations
+from barsieve.llm.json_schema import Validator
+from barsieve.llm.json_values import canonical, parse
+from barsieve.llm.tool_markup import turn_events
+from barsieve.operators.segments import SEGMENT_ROWS_SETTING
 from tests.build import frame
 from tests.compare import rows_of
 from tests.llm.corpus import LONG_TEXT, with_clashing_columns
@@ -37,7 +40,7 @@ def result(call_id, content="ok"):
 def formatted(spark, rows, **options):
     turns = with_clashing_columns(frame(spark, rows[::-1], SCHEMAS["conversations"]))
     parts = format_conversations(turns, {"f": SCHEMA}, **options)
-    return parts.orderBy("conv_id", parts.first_turn.asc_nulls_last(), "overflow_no").collect()
+    return parts.orderBy("conv_id", parts.first_turn.asc_nulls_last(), "part_no").collect()
 
 
 def outline(part):
@@ -100,13 +103,61 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
     ],
 )
 def test_schema_violations(arguments, expected):
-    assert list(violations(parse(arguments), SCHEMA)) == expected
+    assert Validator(SCHEMA).violations(parse(arguments)) == expected
+
+
+@pytest.mark.parametrize(
+    ("schema", "good", "bad"),
+    [
+        ({"anyOf": [{"type": "integer"}, {"type": "null"}]}, None, "x"),
+        ({"oneOf": [{"multipleOf": 0.1}, {"exclusiveMinimum": 1}]}, 0.3, 2),
+        ({"allOf": [{"const": 1.0}], "title": "one"}, 1, True),
+        ({"$ref": "#/$defs/a~1b", "$defs": {"a/b": {"not": {"type": "string"}}}}, 1, "x"),
+        ({"items": True, "uniqueItems": True, "contains": {"const": 2}}, [1, True, 2], [1]),
+        ({"prefixItems": [{"type": "string"}], "items": False}, ["a"], ["a", "b"]),
+        ({"patternProperties": {"^x": {}}, "additionalProperties": False}, {"x1": 1}, {"y": 1}),
+        ({"if": {"minimum": 5}, "then": {"maximum": 6}, "else": {"$ref": "#"}}, 6, 4),
+    ],
+)
+def test_every_kind_of_keyword_is_enforced(schema, good, bad):
+    assert Validator(schema).violations(good) == [] != Validator(schema).violations(bad)
+
+
+@pytest.mark.parametrize("schema", [{"minContains": 2}, {"$ref": "a.json"}, {"type": "text"}, 5])
+def test_a_schema_that_cannot_be_enforced_is_refused(schema):
+    with pytest.raises(ValueError):
+        Validator({"properties": {"n": schema}})
+
+
+def test_deeply_nested_arguments_are_read_and_checked():
+    nested = call("a").replace('{"n": 1}', "[" * 600 + "1" + "]" * 600)
+    tools = {"f": Validator({"type": "array", "items": {"$ref": "#"}})}
+    (event,) = turn_events("assistant", nested, tools)
+    assert event.faults == [f"bad_argument a ${'[0]' * 600} type"]
+
+
+def test_random_conversations_equal_a_plain_linker(spark):
+    rng, rows, expected = random.Random(0), [], []
+    tricky = 'a "<tool_call>" </tool_result> <tool_result>\\'
+    for conv_id in range(150):
+        logged = []
+        for turn in sorted(rng.sample(range(5000), rng.randint(1, 8))):
+            role, ids = rng.choice(["user", "assistant", "tool"]), rng.sample("abcdef", 2)
+            marked = [call(n, tricky) if role == "assistant" else result(n, tricky) for n in ids]
+            rows.append((conv_id, turn, role, str(turn) if role == "user" else "".join(marked)))
+            logged += [rows[-1][3]] if role == "user" else [n + "?!"[role == "tool"] for n in ids]
+        linked = [n for n in "abcdef" if f"{n}?" in logged and f"{n}!" in logged]
+        for n in linked:
+            logged.remove(f"{n}!")
+            logged.insert(logged.index(f"{n}?") + 1, f"{n}!")
+        expected.append((logged, len(linked)))
+    assert [(outline(part), part.n_linked) for part in formatted(spark, rows)] == expected
 
 
 def test_equal_values_have_one_spelling():
     spelled = canonical(parse('{ "b": [1.0, 1e2, -0.0, 0.5], "a": "\\u00e9\\n\\ud800" }'))
     assert spelled == '{"a":"é\\n\\ud800","b":[1,100,0,0.5]}'
-    for text in ('{"a": 1, "a": 2}', "NaN", "1e999", "[" * 100 + "]" * 100, "[" * 100_000):
+    for text in ('{"a": 1, "a": 2}', "NaN", "1e999", "[" * 100_000):
         with pytest.raises(ValueError):
             parse(text)
 
@@ -119,12 +170,17 @@ def test_a_long_conversation_is_cut_into_parts_that_keep_their_links(spark):
     assert sum(map(outline, parts[:5]), []) == [f"c{n}{mark}" for n in range(40) for mark in "?!"]
 
 
-@pytest.mark.parametrize("slice_bits", [2, chat_format.SLICE_BITS])
-def test_turns_without_distinct_numbers_fill_bounded_rows_in_order(spark, monkeypatch, slice_bits):
-    monkeypatch.setattr(chat_format, "SLICE_BITS", slice_bits)
+def test_sparse_turn_numbers_make_one_transcript(spark):
+    (part,) = formatted(spark, [(1, 1000 * n, "user", str(n)) for n in range(4)])
+    assert (outline(part), part.part_no, part.n_parts) == (list("0123"), 0, 1)
+
+
+@pytest.mark.parametrize("segment_rows", [70, 1000])
+def test_turns_without_distinct_numbers_fill_bounded_rows_in_order(spark, configure, segment_rows):
+    configure(SEGMENT_ROWS_SETTING, segment_rows)
     rows = [(None, turn, "user", f"{turn} {n}") for turn in (0, 3, None) for n in range(250)]
     parts = formatted(spark, rows, part_turns=100)
-    assert [part.overflow_no for part in parts] == [0, 1, 2, 3, 4, 0, 1, 2]
+    assert [(part.part_no, part.n_parts) for part in parts] == [(n, 8) for n in range(8)]
     assert [part.n_messages for part in parts] == [100] * 7 + [50]
     uncut = formatted(spark, rows, part_turns=1000)
     assert sum(map(outline, parts), []) == sum(map(outline, uncut), [])
@@ -145,7 +201,6 @@ def test_odd_turns(spark):
     rows += [(1, -1, None, None), (1, -2, "user", LONG_TEXT), (1, None, "user", call("quoted"))]
     assert [(part.conv_id, outline(part), part.faults) for part in formatted(spark, rows)] == [
         (None, ["a?", "a!"], []),
-        (1, [LONG_TEXT, ""], ["no_role"]),
-        (1, [call("quoted")], ["no_turn"]),
+        (1, [LONG_TEXT, "", call("quoted")], ["no_role", "no_turn"]),
     ]
     assert formatted(spark, []) == []
