@@ -5,12 +5,9 @@ from collections import Counter
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
-# Where the markup puts a block: in the main content, nowhere in particular, in furniture that main
-# content may still lie within (such as a form around the page), or in furniture for certain.
-MAIN, UNMARKED, WRAPPER, FURNITURE = range(4)
+from barsieve.llm.page_hints import HEADINGS, Region, region_of, settle
 
-# Groups of HTML elements and ARIA roles.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Groups of HTML elements.
 PROSE = HEADINGS | frozenset("p pre blockquote".split())
 BLOCKS = PROSE | frozenset(
     "address article aside body caption center dd details dialog div dl dt fieldset figcaption "
@@ -22,11 +19,6 @@ UNSEEN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template "
     "textarea title video".split()
 )
-FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
-    "search".split()
-)
 
 # The open elements that a start tag ends, when it meets them before any other block.
 IMPLIED_ENDS = {
@@ -34,28 +26,19 @@ IMPLIED_ENDS = {
     "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr"),
 }
 
-# Words in class names and ids, and beginnings of names that describe a page and not an element.
-FURNITURE_NAMES = frozenset(
-    "comment comments discussion disqus recommended related replies reply respond teaser".split()
-)
-WRAPPER_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies "
-    "copyright foot footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo share sharing side sidebar social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
-)
-MAIN_NAMES = frozenset("article content entry main post story".split())
-STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
-
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
 class Block:
+    """The part of a line that lies in one region. Most lines are one block."""
+
+    line: int
+    # Its pieces as written, each with its place in the line.
+    pieces: list[tuple[int, str]]
     text: str
     tag: str
-    zone: int
+    region: Region
     link_share: float
     # The number of the element around it, and the tree distance from the block before it.
     parent: int
@@ -66,8 +49,10 @@ class Block:
 class _Element:
     """An open element with what its text inherits, including the nearest block around it."""
 
+    region: Region
     tag: str = ""
-    zone: int = UNMARKED
+    in_main: bool = False
+    in_code: bool = False
     unseen: bool = False
     linked: bool = False
     block_tag: str = "body"
@@ -76,20 +61,21 @@ class _Element:
     block_depth: int = 0
 
 
-def text_blocks(html: str) -> list[Block]:
-    """In page order, with character references decoded and white space collapsed."""
+def text_blocks(html: str) -> tuple[list[Block], bool]:
+    """The blocks in page order, with references decoded, and whether the main prose is marked."""
     parser = _BlockParser()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return parser.blocks, settle(parser.regions)
 
 
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._open_tags = [_Element()], Counter()
+        self.regions = [Region()]
+        self._open, self._open_tags = [_Element(self.regions[0])], Counter()
         self._pieces: list[tuple[str, _Element]] = []
         self._n_elements = self._last_depth = self._least_depth = 0
 
@@ -104,7 +90,14 @@ class _BlockParser(HTMLParser):
             self.handle_data(" " if tag == "br" else "")
             return
         outer, attributes = self._open[-1], {name: value or "" for name, value in attrs}
-        element = replace(outer, tag=tag, zone=_zone(tag, attributes, outer.zone))
+        element = replace(outer, tag=tag)
+        # In a listing, names such as `comment` only colour the code.
+        if not outer.in_code:
+            element.region = region_of(tag, attributes, outer.region, outer.in_main)
+        if element.region is not outer.region:
+            self.regions.append(element.region)
+        element.in_main |= element.region.is_main
+        element.in_code |= tag in ("pre", "code")
         element.unseen |= tag in UNSEEN or _is_hidden(attributes)
         element.linked |= tag == "a" and "href" in attributes
         if tag in BLOCKS:
@@ -133,17 +126,24 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:
-        pieces, self._pieces = self._pieces, []
-        text = " ".join("".join(data for data, _ in pieces).split())
-        if not text:
-            return
-        sizes = [len(data.strip()) for data, _ in pieces]
-        linked = sum(size for size, (_, element) in zip(sizes, pieces) if element.linked)
-        home = pieces[sizes.index(max(sizes))][1]
+        by_region, line = {}, len(self.blocks)
+        for place, (data, element) in enumerate(self._pieces):
+            by_region.setdefault(id(element.region), []).append((place, data, element))
+        # White space between two regions parts their words, whichever of them stay.
+        gaps = [(place, data) for place, (data, _) in enumerate(self._pieces) if data.isspace()]
+        self._pieces = []
+        for parts in by_region.values():
+            if text := " ".join("".join(data for _, data, _ in parts).split()):
+                self._add_block(line, text, [part for part in parts if part[1].strip()], gaps)
+
+    def _add_block(self, line: int, text: str, parts: list[tuple], gaps: list[tuple]) -> None:
+        home, pieces = parts[0][2], [part[:2] for part in parts] + gaps
+        linked = sum(len(data.strip()) for _, data, element in parts if element.linked)
+        link_share = linked / sum(len(data.strip()) for _, data, _ in parts)
+        home.region.prose += round(len(text) * (1 - link_share))
         distance = self._last_depth + home.block_depth - 2 * self._least_depth
-        self.blocks.append(
-            Block(text, home.block_tag, home.zone, linked / sum(sizes), home.block_parent, distance)
-        )
+        placed = home.block_tag, home.region, link_share, home.block_parent, distance
+        self.blocks.append(Block(line, pieces, text, *placed))
         self._last_depth = self._least_depth = home.block_depth
 
 
@@ -153,20 +153,3 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
         or attributes.get("aria-hidden") == "true"
         or bool(HIDING_STYLE.search(attributes.get("style", "")))
     )
-
-
-def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:
-    if outer == FURNITURE or tag in ("html", "body"):
-        return outer
-    role = attributes.get("role", "").lower()
-    # The id of a heading is usually made from its wording.
-    names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
-    own = " ".join(name for name in names.split() if not name.startswith(STATE_PREFIXES))
-    words = {word.lower() for word in NAME_WORD.findall(own)}
-    if tag in FURNITURE_TAGS or role in FURNITURE_ROLES or words & FURNITURE_NAMES:
-        return FURNITURE
-    if tag == "form" or words & WRAPPER_NAMES or (outer != MAIN and "header" in words | {tag}):
-        return WRAPPER
-    if tag in ("article", "main") or role in ("article", "main"):
-        return MAIN
-    return MAIN if outer == UNMARKED and words & MAIN_NAMES else outer

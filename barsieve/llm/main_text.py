@@ -1,12 +1,15 @@
 """Extracting the main text of web pages by labelling their blocks with a minimum cut.
 
-A classifier gives each block the log odds of being content, which is the difference between its
-costs as boilerplate and as content. These are the terminal capacities. Blocks that follow each
-other, or share a parent, are tied by edges that cost more to cut the closer they are in the tree.
+From a block's text, its place in the tree and the hints of the markup, a classifier gives the log
+odds of its being content, which is the difference between its costs as boilerplate and as content.
+These are the terminal capacities. Blocks that follow each other, or share a parent, are tied by
+edges that cost more to cut the closer they are in the tree. Only the cut decides what stays.
 """
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -14,24 +17,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.llm.frames import text_of, with_computed
-from barsieve.llm.html_blocks import FURNITURE, MAIN, PROSE, UNMARKED, WRAPPER, Block, text_blocks
+from barsieve.llm.html_blocks import PROSE, Block, text_blocks
 from barsieve.llm.logistic import fit_logistic
 from barsieve.llm.min_cut import source_side
+from barsieve.llm.page_hints import DOUBTFUL_NAME, LANDMARK, SURE_NAME
 
 DEFAULT_MAX_PAGES = 2000
 DEFAULT_MAX_BLOCKS = 50_000
 
-# For the constant, log length, share of linked text, sentence ending and prose tag of a block.
-PRIOR_WEIGHTS = np.array([-4.5, 0.9, -4.0, 0.5, 1.5])
+# The features of a block, with their weights before any page is seen.
+PRIOR = {
+    "constant": -4.5,
+    "log_length": 0.7,
+    "log_density": 0.2,
+    "link_share": -4.0,
+    "ends_sentence": 0.5,
+    "prose_tag": 1.5,
+    "parent_share_of_prose": 1.5,
+    "in_marked_content": 3.5,
+    "outside_marked_content": -5.0,
+    "doubtful_name": -4.0,
+    "sure_name": -11.0,
+    "landmark": -11.0,
+}
+PRIOR_WEIGHTS = np.array(list(PRIOR.values()))
 PRIOR_STRENGTH_PER_BLOCK = 0.1
 
-# How far the look of a block can move its odds, and what its place in the markup adds. An unmarked
-# block is held back only if the page marks main content elsewhere.
-LOOK_RANGE = (-8.0, 3.0)
-ZONE_ODDS = {MAIN: 5.5, UNMARKED: -4.0, WRAPPER: -9.0, FURNITURE: -12.0}
+# Beyond this many characters, a longer block is no likelier to be content.
+AMPLE_LENGTH = 400
 
 ADJACENT_TIE = 3.0
 SIBLING_TIE = 0.5
+# A tie is worth this much of itself where the hints about its blocks differ.
+ACROSS_HINTS = 0.3
 CAPACITY_UNITS = 100
 
 SENTENCE_ENDS = tuple(".!?…。\"”")
@@ -40,17 +58,16 @@ SENTENCE_ENDS = tuple(".!?…。\"”")
 def fit_block_classifier(
     pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES, max_blocks: int = DEFAULT_MAX_BLOCKS
 ) -> np.ndarray:
-    """Adapt the weights to a crawl. Blocks whose markup tells what they are serve as examples.
+    """Adapt the weights to a crawl. The labels are those of a first cut, as in GrabCut.
 
-    About `max_pages` pages are parsed, and at most `max_blocks` of their blocks reach the driver,
-    both picked by hash. Without examples the prior weights stay.
+    So the classifier learns what the neighbours knew about each block (Rother et al., 2004). About
+    `max_pages` pages are parsed, and at most `max_blocks` of their blocks reach the driver, both
+    picked by hash. Without examples the prior weights stay.
     """
 
     def examples(strings: pa.Array) -> list:
-        pages = (
-            [b for b in text_blocks(html) if b.zone != UNMARKED] for html in strings.to_pylist()
-        )
-        return [[[[float(b.zone == MAIN), *_features(b)] for b in blocks] for blocks in pages]]
+        pages = (_labelled(html, PRIOR_WEIGHTS)[1:] for html in strings.to_pylist())
+        return [[np.column_stack([labels, features]).tolist() for features, labels in pages]]
 
     one_in = max(1, math.ceil(pages.count() / max_pages))
     drawn = pages.select("html", F.xxhash64("html").alias("draw"))
@@ -79,27 +96,53 @@ def with_main_text(pages: DataFrame, weights: np.ndarray = PRIOR_WEIGHTS) -> Dat
 
 
 def main_text(html: str, weights: np.ndarray = PRIOR_WEIGHTS) -> str:
-    blocks = text_blocks(html)
-    if not blocks:
-        return ""
-    marks_main = any(block.zone == MAIN for block in blocks)
-    zone_odds = ZONE_ODDS if marks_main else ZONE_ODDS | {UNMARKED: 0.0}
-    looks = np.clip(np.array([_features(block) for block in blocks]) @ weights, *LOOK_RANGE)
-    odds = looks + [zone_odds[block.zone] for block in blocks]
-    content = source_side(np.rint(odds * CAPACITY_UNITS).astype(int).tolist(), _ties(blocks))
-    return "\n".join(block.text for block, wanted in zip(blocks, content) if wanted)
-
-
-def _features(block: Block) -> list[float]:
-    ends_sentence, prose = block.text.endswith(SENTENCE_ENDS), block.tag in PROSE
-    return [1.0, math.log1p(len(block.text)), block.link_share, float(ends_sentence), float(prose)]
+    blocks, _, labels = _labelled(html, weights)
+    lines = defaultdict(set)
+    for block in compress(blocks, labels):
+        lines[block.line].update(block.pieces)
+    written = ("".join(data for _, data in sorted(pieces)) for pieces in lines.values())
+    return "\n".join(" ".join(line.split()) for line in written)
+
+
+def _labelled(html: str, weights: np.ndarray) -> tuple[list[Block], np.ndarray, list[bool]]:
+    """A page's blocks, their features, and which of them the minimum cut calls content."""
+    blocks, is_marked = text_blocks(html)
+    prose = Counter()
+    for block in blocks:
+        prose[block.parent] += len(block.text) * (1 - block.link_share)
+    total = max(prose.total(), 1)
+    rows = [_features(block, prose[block.parent] / total, is_marked) for block in blocks]
+    features = np.array(rows, float).reshape(-1, len(weights))
+    surplus = np.rint(features @ weights * CAPACITY_UNITS).astype(int).tolist()
+    return blocks, features, source_side(surplus, _ties(blocks))
+
+
+def _features(block: Block, parent_share: float, is_marked: bool) -> list[float]:
+    """In the order of `PRIOR`."""
+    region, length = block.region, len(block.text)
+    return [
+        1.0,
+        math.log1p(min(length, AMPLE_LENGTH)),
+        math.log1p(min(length / len(block.pieces), AMPLE_LENGTH)),
+        block.link_share,
+        block.text.endswith(SENTENCE_ENDS),
+        block.tag in PROSE,
+        parent_share,
+        region.is_main,
+        is_marked and not region.is_main,
+        *(region.hint == hint for hint in (DOUBTFUL_NAME, SURE_NAME, LANDMARK)),
+    ]
 
 
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
+    def tie(one: int, other: int, strength: float) -> tuple[int, int, int]:
+        contrast = 1.0 if blocks[one].region.hint == blocks[other].region.hint else ACROSS_HINTS
+        return one, other, round(CAPACITY_UNITS * strength * contrast)
+
     last_child = {}
     for number, block in enumerate(blocks):
         if number:
-            yield number - 1, number, round(CAPACITY_UNITS * ADJACENT_TIE / max(block.distance, 2))
+            yield tie(number - 1, number, ADJACENT_TIE / max(block.distance, 2))
         if block.parent in last_child:
-            yield last_child[block.parent], number, round(CAPACITY_UNITS * SIBLING_TIE)
+            yield tie(last_child[block.parent], number, SIBLING_TIE)
         last_child[block.parent] = number

@@ -3,7 +3,7 @@
 import html
 import random
 import re
-from itertools import product
+from itertools import count, product
 
 import pytest
 from hypothesis import given, settings
@@ -46,10 +46,49 @@ def test_marked_furniture_goes_however_much_it_looks_like_prose():
     assert main_text(page) == f"Fish & chips\n{FIRST}\nYes, é really.\nNo."
 
 
-def test_without_landmarks_neighbours_decide_about_short_blocks():
+STORY, OTHER = f"<p>{FIRST}</p><p>{SECOND}</p>", f"<p>{prose(45, 3)}.</p>"
+HALVES = FIRST.split(" ", 1)
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        f'<article class="post comments-open">{STORY}</article>',
+        f'<form><div id="content">{STORY}</div></form>',
+        f"<form>{LINKS}<div>{STORY}</div></form>",
+        f'<div class="content-sidebar-wrap"><div class="entry-content">{STORY}</div>'
+        f'<div class="sidebar">{OTHER}</div></div>',
+        *(
+            f'<article><p>{FIRST}<section id="{topic}"><p>{SECOND}</section></article>'
+            for topic in ("discussion", "related-work", "side-effects")
+        ),
+        f'<article><p>{HALVES[0]} <span class="advert">Buy</span> {HALVES[1]}<p>{SECOND}</article>',
+        f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}</table>",
+        f'<article>{STORY}</article><div id="discussion">{OTHER * 3}</div>',
+        f'<main>{STORY}<div class="comments">{f"<article>{OTHER * 3}</article>" * 40}</div></main>',
+        f'<div>{STORY}</div><div class="comment"><div class="content">{OTHER * 4}</div></div>',
+        f'<main><div>{STORY}</div><div class="related-posts">{OTHER}</div>{LINKS}</main>',
+        f'<div role="banner">{OTHER}</div><div role="main">{STORY}</div><div>{OTHER}</div>',
+    ],
+    ids=count(),
+)
+def test_other_layouts_give_the_article_and_nothing_else(body):
+    page = f"<html><body><nav>{LINKS}</nav>{body}<footer>{OTHER}</footer>"
+    assert main_text(body) == main_text(page) == f"{FIRST}\n{SECOND}"
+
+
+def test_furniture_alone_is_no_article_but_a_comment_in_code_is_text():
+    assert main_text(f'<div class="cookie-bar">{OTHER}</div><footer>{OTHER}</footer>') == ""
+    listing = '<pre>x = 1 <span class="comment"># one</span></pre>'
+    assert main_text(f"<article><p>{FIRST}</p>{listing}") == f"{FIRST}\nx = 1 # one"
+
+
+def test_without_landmarks_neighbours_decide_about_short_blocks(monkeypatch):
     story = f"<div><p>{FIRST}</p><div>Meanwhile</div><p>{SECOND}</p></div>"
     page = f"<div>{LINKS}<div>Meanwhile</div></div>{story}<div>{LINKS}<div>Imprint</div></div>"
     assert main_text(page) == f"{FIRST}\nMeanwhile\n{SECOND}"
+    monkeypatch.setattr("barsieve.llm.main_text._ties", lambda blocks: [])
+    assert main_text(page) == f"{FIRST}\n{SECOND}"
 
 
 MARKUP = "<p> </p> <div> </div> <li> <td> <script> </script> <!-- <![x <! <a href> & &#0; x < >"
