@@ -2,13 +2,15 @@
 
 A password is covered by pieces: ranked words, dates, repeats, keyboard walks, sequences and spans
 left to brute force. Guesses multiply, so their logarithms add, and dynamic programming finds the
-cheapest cover. Every piece but a repeat or brute force is short, so time is linear in the length.
+cheapest cover. No kind of piece has a greatest length.
 """
 
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
+from itertools import chain, product
+from typing import NamedTuple
 
 # The most common passwords and their stems, most common first.
 COMMON_PASSWORDS = (
@@ -33,27 +35,27 @@ N_KEYS, N_DIRECTIONS = 47, 6
 
 UNLEET = [str.maketrans("@4301!$57", letters) for letters in ("aaeoiisst", "aaeolisst")]
 
-MIN_PIECE, MAX_PIECE = 3, 24
+MIN_PIECE = 3
 N_YEARS = 150
 
 # Not knowing where one piece ends and what kind follows costs this much.
 JOINT_BITS = 2.0
 
-REPEAT = re.compile(r"(.{1,%d}?)\1+" % MAX_PIECE, re.DOTALL)
+# What a walk costs for each further character, and on top for a turn and for a change of case.
+STEP_BITS, TURN_BITS, SHIFT_BITS = 0.5, 1 + math.log2(N_DIRECTIONS), 1.0
+
 _YEAR, _MONTH, _DAY = r"(?:19\d\d|20[0-4]\d)", r"(?:1[0-2]|0?[1-9])", r"(?:3[01]|[12]\d|0?[1-9])"
-DATES = [
-    (re.compile(f"(?=({pattern}))", re.ASCII), math.log2(guesses))
-    for pattern, guesses in (
-        (_YEAR, N_YEARS),
-        (rf"{_YEAR}([-/._]?){_MONTH}\2{_DAY}", N_YEARS * 366),
-        (rf"{_DAY}([-/._]?){_MONTH}\2(?:{_YEAR}|\d\d)", N_YEARS * 366),
-        (rf"{_MONTH}([-/._]?){_DAY}\2(?:{_YEAR}|\d\d)", N_YEARS * 366),
-    )
-]
-
-
-@dataclass(frozen=True)
-class Piece:
+YEAR = re.compile(_YEAR, re.ASCII)
+DATE = re.compile(
+    rf"{_YEAR}|{_YEAR}([-/._]?){_MONTH}\1{_DAY}|{_DAY}([-/._]?){_MONTH}\2(?:{_YEAR}|\d\d)"
+    rf"|{_MONTH}([-/._]?){_DAY}\3(?:{_YEAR}|\d\d)",
+    re.ASCII,
+)
+DATE_CHARACTERS, DATE_LENGTHS = re.compile(r"[0-9][-/._0-9]{3,}"), range(4, 11)
+YEAR_BITS, DATE_BITS = math.log2(N_YEARS), math.log2(N_YEARS * 366)
+
+
+class Piece(NamedTuple):
     kind: str
     start: int
     end: int
@@ -61,26 +63,29 @@ class Piece:
 
 
 class Guesser:
-    """An attacker who tries the common passwords, then `words` in their order, and patterns."""
+    """An attacker who tries the common passwords, then words by their `ranks`, and patterns."""
 
-    def __init__(self, words: Iterable[str] = ()):
-        ordered = dict.fromkeys([*COMMON_PASSWORDS, *words])
-        self._ranks = {word: rank for rank, word in enumerate(ordered, start=2)}
-        self._openings = {word[:MIN_PIECE] for word in ordered}
+    def __init__(self, ranks: Mapping[str, int]):
+        common = {word: rank for rank, word in enumerate(COMMON_PASSWORDS, start=2)}
+        self._ranks = {word: rank + len(common) + 1 for word, rank in ranks.items()} | common
+        self._lengths = defaultdict(set)
+        for word in self._ranks:
+            self._lengths[word[:MIN_PIECE]].add(len(word))
+        self._unit_bits: dict[str, float] = {}
 
     def cheapest(self, value: str) -> tuple[float, list[Piece]]:
         """The binary logarithm of the guesses for `value`, and the pieces that achieve it."""
-        ending_at = [[] for _ in range(len(value) + 1)]
-        for piece in self.patterns(value):
+        ending_at = defaultdict(list)
+        for piece in chain(self._words(value), _dates(value), self._repeats(value)):
             ending_at[piece.end].append(piece)
         best, last = [-JOINT_BITS], [None]
-        # The cheapest cover that ends inside a brute-force span, which goes on without a joint.
-        forced_start, forced_bits = 0, 0.0
-        for end, character in enumerate(value, start=1):
-            if best[end - 1] < best[forced_start] + forced_bits:
-                forced_start, forced_bits = end - 1, 0.0
-            forced_bits += brute_force_bits(character)
-            options = [*ending_at[end], Piece("brute_force", forced_start, end, forced_bits)]
+        growing = (
+            _cheapest_walks(value, best, "sequence", _alphabet_step, 36 * 2),
+            _cheapest_walks(value, best, "keyboard_walk", _key_step, N_KEYS * N_DIRECTIONS),
+            _cheapest_brute_force(value, best),
+        )
+        for end, grown in enumerate(zip(*growing), start=1):
+            options = chain(ending_at.get(end, ()), filter(None, grown))
             piece = min(options, key=lambda piece: best[piece.start] + piece.bits)
             best.append(best[piece.start] + piece.bits + JOINT_BITS)
             last.append(piece)
@@ -90,27 +95,34 @@ class Guesser:
             end = last[end].start
         return max(best[-1], 0.0), pieces[::-1]
 
-    def patterns(self, value: str) -> Iterator[Piece]:
-        yield from self._words(value)
-        yield from _walks(value, "keyboard_walk", _key_step, N_KEYS * N_DIRECTIONS)
-        yield from _walks(value, "sequence", _alphabet_step, 36 * 2)
-        for pattern, bits in DATES:
-            yield from (Piece("date", *match.span(1), bits) for match in pattern.finditer(value))
-        for match in REPEAT.finditer(value):
-            times = len(match[0]) // len(match[1])
-            yield Piece("repeat", *match.span(), self.cheapest(match[1])[0] + math.log2(times))
-
     def _words(self, value: str) -> Iterator[Piece]:
-        plain = "".join(character.lower()[0] for character in value)
-        for reading in dict.fromkeys([plain, *(plain.translate(table) for table in UNLEET)]):
-            for start in range(len(value)):
-                if reading[start : start + MIN_PIECE] not in self._openings:
-                    continue
-                for end in range(start + MIN_PIECE, min(start + MAX_PIECE, len(value)) + 1):
-                    if rank := self._ranks.get(word := reading[start:end]):
-                        swaps = sum(map(str.__ne__, word, plain[start:end]))
-                        bits = math.log2(rank) + swaps + _case_bits(value[start:end])
-                        yield Piece("word", start, end, bits)
+        plain, *_ = spellings = readings(value)
+        for reading, start in product(spellings, range(len(value))):
+            for length in self._lengths.get(reading[start : start + MIN_PIECE], ()):
+                word, end = reading[start : start + length], start + length
+                if end <= len(value) and word in self._ranks:
+                    swaps = sum(map(str.__ne__, word, plain[start:end]))
+                    bits = math.log2(self._ranks[word]) + swaps + _case_bits(value[start:end])
+                    kind = "common_password" if word in COMMON_PASSWORDS else "word"
+                    yield Piece(kind, start, end, bits)
+
+    def _repeats(self, value: str) -> Iterator[Piece]:
+        """Two or more whole units, from either end of a stretch that keeps its period."""
+        for start, end, period in _periodic_stretches(value):
+            units = value[start : start + period], value[end - period : end]
+            for unit in units:
+                if unit not in self._unit_bits:
+                    self._unit_bits[unit] = self.cheapest(unit)[0]
+            for times in range(2, (end - start) // period + 1):
+                for first, unit in zip((start, end - times * period), units):
+                    bits = self._unit_bits[unit] + math.log2(times)
+                    yield Piece("repeat", first, first + times * period, bits)
+
+
+def readings(value: str) -> list[str]:
+    """The value in lower case, and then with its leetspeak undone in each way. Lengths stay."""
+    plain = "".join(character.lower()[0] for character in value)
+    return list(dict.fromkeys([plain, *(plain.translate(table) for table in UNLEET)]))
 
 
 def brute_force_bits(character: str) -> float:
@@ -140,17 +152,64 @@ def _alphabet_step(character: str, following: str) -> int | None:
     return step if abs(step) == 1 and character.isalnum() and following.isalnum() else None
 
 
-def _walks(value: str, kind: str, step_between: Callable, n_openings: int) -> Iterator[Piece]:
-    """Runs of neighbouring characters. Each turn must be guessed, with its place and direction."""
-    steps = list(map(step_between, value, value[1:]))
-    for start in range(len(steps)):
-        turns = 0
-        for at in range(start, min(start + MAX_PIECE - 1, len(steps))):
-            if steps[at] is None:
-                break
-            turns += at > start and steps[at] != steps[at - 1]
-            length = at + 2 - start
-            if length >= MIN_PIECE:
-                guesses = n_openings * length * math.comb(length - 2, turns) * N_DIRECTIONS**turns
-                case = _case_bits(value[start : start + length])
-                yield Piece(kind, start, start + length, math.log2(guesses) + case)
+def _dates(value: str) -> Iterator[Piece]:
+    for digits in DATE_CHARACTERS.finditer(value):
+        for start, length in product(range(*digits.span()), DATE_LENGTHS):
+            if start + length <= digits.end() and DATE.fullmatch(value, start, start + length):
+                is_year = YEAR.fullmatch(value, start, start + length)
+                yield Piece("date", start, start + length, YEAR_BITS if is_year else DATE_BITS)
+
+
+def _periodic_stretches(value: str) -> Iterator[tuple[int, int, int]]:
+    """The longest stretches of two periods or more, each with its smallest period.
+
+    Such a stretch repeats a character at a multiple of its period, so only those are tried.
+    """
+    latest = [(1, 0)] * len(value)
+    for period in range(1, len(value) // 2 + 1):
+        end = 0
+        for at in range(0, len(value) - period, period):
+            known_period, known_end = latest[at]
+            is_known = period % known_period == 0 and at + period < known_end
+            if at + period < end or value[at] != value[at + period] or is_known:
+                continue
+            start, end = at, at + period
+            while start and value[start - 1] == value[start - 1 + period]:
+                start -= 1
+            while end < len(value) and value[end] == value[end - period]:
+                end += 1
+            if end - start >= 2 * period:
+                latest[start:end] = [(period, end)] * (end - start)
+                if value.find(value[start : start + period], start + 1) == start + period:
+                    yield start, end, period
+
+
+def _cheapest_brute_force(value: str, best: list[float]) -> Iterator[Piece]:
+    """For each end in turn the cheapest span up to it, given the `best` covers of all before."""
+    start, bits = 0, 0.0
+    for place, character in enumerate(value):
+        if best[place] < best[start] + bits:
+            start, bits = place, 0.0
+        bits += brute_force_bits(character)
+        yield Piece("brute_force", start, place + 1, bits)
+
+
+def _cheapest_walks(
+    value: str, best: list[float], kind: str, step_between: Callable, n_openings: int
+) -> Iterator[Piece | None]:
+    """The same for runs of three or more neighbouring characters, whose costs also add up."""
+    steps = [None, *map(step_between, value, value[1:])]
+    shifts = [SHIFT_BITS * (a.isupper() != b.isupper()) for a, b in zip(" " + value, value)]
+    walk = None
+    for place, step in enumerate(steps[: len(value)]):
+        if step is None or steps[place - 1] is None:
+            walk = None
+        else:
+            start = place - 2
+            opening = math.log2(n_openings) + SHIFT_BITS * value[start].isupper()
+            bits = opening + STEP_BITS + shifts[place - 1]
+            if walk and best[walk.start] + walk.bits <= best[start] + bits:
+                start, bits = walk.start, walk.bits
+            further = STEP_BITS + shifts[place] + TURN_BITS * (step != steps[place - 1])
+            walk = Piece(kind, start, place + 1, bits + further)
+        yield walk

@@ -3,6 +3,9 @@
 Anything may follow a word like `password`. Its cheapest segmentation tells what it is. One ordinary
 word, or a repeated filler such as `********`, is no secret. A value that is costly to guess is a
 `password`, and one that is made like a password but cheap to guess is a `weak_password`.
+
+The attacker knows every word of the corpus. That dictionary stays a table, and is joined to the few
+values that need it.
 """
 
 import re
@@ -10,17 +13,22 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsieve.llm.frames import text_of, with_computed
-from barsieve.llm.guess_cost import MAX_PIECE, MIN_PIECE, Guesser, Piece
+from barsieve.llm.frames import text_of, unused_name, with_computed
+from barsieve.llm.guess_cost import MIN_PIECE, Guesser, Piece, readings
 from barsieve.llm.text import ALPHANUMERIC, Texts, chunks
+from barsieve.operators.joins import lookup_join
+from barsieve.sources.scratch import spill
 
-DEFAULT_DICTIONARY_WORDS = 30_000
 DEFAULT_STRONG_BITS = 33.0
 COUNTING_CHUNK_BYTES = 8 << 20
 
+# A word is joined to the values that hold its first so many letters, and then looked for in full.
+OPENING_LETTERS = 8
+LETTERS = re.compile(rf"[^\W\d_]{{{MIN_PIECE},}}")
+
 # The fixed formats. The last group of each is the secret.
 FORMATS = {
     "assign": re.compile(
@@ -52,32 +60,36 @@ CONTEXTS = [
 ANY_CONTEXT = f"(?i){_CUE}|://[^\\s:/@]+:|authorization:"
 
 # Values that point to a secret kept elsewhere: variables, templates, calls and look-ups.
-REFERENCE = re.compile(r"\$[A-Z_]+$|\$?[{(<]|%\w+%$|[\w.]+[(\[]$|[\w.]+\(\w*$|(?:os|process)\.env")
+REFERENCE = re.compile(r"\$[A-Z_]+$|%\w+%$|[\w.]+[(\[]$|[\w.]+\(\w*$|(?:os|process)\.env")
+TEMPLATE = re.compile(r"""\$?(?:\{+[^{}\n]*\}+|\([^()\n]*\)|<[^<>\n]*>)(?![^\s"'.,;)])""")
 
+CANDIDATES = "array<struct<kind: string, start: long, end: long, value: string>>"
 SECRETS = "array<struct<kind: string, start: long, end: long, guess_bits: double>>"
 
 
-def common_words(docs: DataFrame, count: int = DEFAULT_DICTIONARY_WORDS) -> list[str]:
-    """The `count` most frequent words of all texts, in that order: an attacker's dictionary."""
+def ranked_words(docs: DataFrame) -> DataFrame:
+    """Every `word` of three letters or more, with the number that are as frequent as its `rank`."""
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"], COUNTING_CHUNK_BYTES):
                 words = Texts.of(batch["text"][chunk]).lowered().runs(ALPHANUMERIC).to_arrow()
                 found, counts = words.value_counts().flatten()
-                wanted = pc.match_substring_regex(found, rf"^\pL{{{MIN_PIECE},{MAX_PIECE}}}$")
+                wanted = pc.match_substring_regex(found, rf"^\pL{{{MIN_PIECE},}}$")
                 yield pa.record_batch({"word": found.cast(pa.string()), "n": counts}).filter(wanted)
 
     texts = docs.select(text_of("text").alias("text"))
     partial = texts.mapInArrow(count_words, "word string, n long")
     totals = partial.groupBy(F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
-    return totals.orderBy(F.desc("n"), "word").limit(count).toArrow()["word"].to_pylist()
+    # Words of n different counts take n squared over two occurrences, so this window stays small.
+    rank = F.sum("count").over(Window.orderBy(F.desc("n"))).alias("rank")
+    return lookup_join(totals, totals.groupBy("n").count().select("n", rank), ["n"]).drop("n")
 
 
 def with_secrets(
-    docs: DataFrame, dictionary: Iterable[str] = (), strong_bits: float = DEFAULT_STRONG_BITS
+    docs: DataFrame, dictionary: DataFrame, strong_bits: float = DEFAULT_STRONG_BITS
 ) -> DataFrame:
-    """Add or replace `secrets`: the credentials in each whole `text`.
+    """Add or replace `secrets`: the credentials in each whole `text`, given `ranked_words`.
 
     Each has a `kind` out of `KINDS`, the `start` and exclusive `end` of its value in code points,
     and `guess_bits`, the binary logarithm of its guesses. They are ordered by start, and then by
@@ -87,36 +99,81 @@ def with_secrets(
     A null or empty text has none. Each row is scanned alone, at any length, so repeated rows give
     equal results, other columns may hold anything, and no rows give no rows.
     """
-    guesser = Guesser(dictionary)
 
     def scan(strings: pa.Array) -> list:
         cued = pc.match_substring_regex(strings, ANY_CONTEXT).to_pylist()
-        texts = zip(strings.to_pylist(), cued)
-        return [[_secrets(text, has_cue, guesser, strong_bits) for text, has_cue in texts]]
-
-    return with_computed(docs, f"secrets {SECRETS}", scan, text_of("text"))
-
-
-def _secrets(text: str, has_cue: bool, guesser: Guesser, strong_bits: float) -> list[tuple]:
-    found = [
-        (kind, *match.span(1), guesser.cheapest(match[1])[0])
+        return [list(map(_candidates, strings.to_pylist(), cued))]
+
+    def price(_: pa.Array, candidates: pa.Array, ranks: pa.Array) -> list:
+        guessers = (Guesser(dict(known or ())) for known in ranks.to_pylist())
+        return [[_secrets(*found, strong_bits) for found in zip(candidates.to_pylist(), guessers)]]
+
+    digest, others = F.sha2(text_of("text"), 256), unused_name(docs, "others")
+    scanned = with_computed(docs.select("text"), f"candidates {CANDIDATES}", scan, text_of("text"))
+    suspects = scanned.where(F.size("candidates") > 0).select(digest.alias("of"), "candidates")
+    suspects = spill(suspects.distinct())
+    informed = suspects.join(_ranks_within(suspects, dictionary), "of", "left")
+    inputs = map(F.col, ("of", "candidates", "ranks"))
+    priced = with_computed(informed, f"secrets {SECRETS}", price, *inputs)
+    found = spill(priced.select(F.struct("of", "secrets").alias(others)))
+    secrets = F.coalesce(F.col(others)["secrets"], F.array())
+    key = unused_name(docs, "digest")
+    joined = docs.withColumn(key, digest).join(found, F.col(key) == F.col(others)["of"], "left")
+    return joined.withColumn("secrets", secrets).drop(key, others)
+
+
+def _ranks_within(suspects: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """For each text, the `ranks` of the words that some reading of its values holds."""
+
+    def spell(values: pa.Array) -> list:
+        spelled = [" ".join(readings(value)) for value in values.to_pylist()]
+        return [spelled, [list(_openings(text)) for text in spelled]]
+
+    values = F.array_join("candidates.value", " ")
+    texts = spill(with_computed(suspects, "spelled string, openings array<string>", spell, values))
+    openings = texts.select("of", F.explode("openings").alias("opening"))
+    words = dictionary.withColumn("opening", F.left("word", F.lit(OPENING_LETTERS)))
+    met = openings.join(words, "opening").join(texts.select("of", "spelled"), "of")
+    ranks = F.map_from_entries(F.collect_list(F.struct("word", "rank"))).alias("ranks")
+    return met.where(F.contains("spelled", "word")).groupBy("of").agg(ranks)
+
+
+def _openings(text: str) -> set[str]:
+    return {
+        run[start : start + length]
+        for run in LETTERS.findall(text)
+        for length in range(MIN_PIECE, OPENING_LETTERS + 1)
+        for start in range(len(run) - length + 1)
+    }
+
+
+def _candidates(text: str, has_cue: bool) -> list[tuple]:
+    """The matches of the fixed formats, and then those of the contexts, without a kind."""
+    matches = [
+        (kind, match)
         for kind, pattern in FORMATS.items()
         if has_cue or kind != "assign"
         for match in pattern.finditer(text)
-        if len(match[1]) >= MIN_VALUE_CHARS
     ]
     if has_cue:
-        reported = bytearray(len(text))
-        for _, start, end, _ in found:
-            reported[start:end] = b"\1" * (end - start)
-        for match in (match for context in CONTEXTS for match in context.finditer(text)):
-            value, (start, end) = match[match.lastindex], match.span(match.lastindex)
-            if len(value) < MIN_VALUE_CHARS or all(reported[start:end]) or REFERENCE.match(value):
-                continue
+        matches += [(None, match) for context in CONTEXTS for match in context.finditer(text)]
+    spans = ((kind, *hit.span(hit.lastindex), hit[hit.lastindex]) for kind, hit in matches)
+    return [
+        (kind, start, end, value)
+        for kind, start, end, value in spans
+        if len(value) >= MIN_VALUE_CHARS
+        and (kind or not (REFERENCE.match(value) or TEMPLATE.match(text, start)))
+    ]
+
+
+def _secrets(candidates: list[dict], guesser: Guesser, strong_bits: float) -> list[tuple]:
+    found, reported = [], bytearray(max(candidate["end"] for candidate in candidates))
+    for kind, start, end, value in map(dict.values, candidates):
+        if kind or not all(reported[start:end]):
             bits, pieces = guesser.cheapest(value)
-            if bits >= strong_bits or _is_made_like_a_password(value, pieces):
-                kind = "password" if bits >= strong_bits else "weak_password"
-                found.append((kind, start, end, bits))
+            if kind or bits >= strong_bits or _is_made_like_a_password(value, pieces):
+                strength = "password" if bits >= strong_bits else "weak_password"
+                found.append((kind or strength, start, end, bits))
                 reported[start:end] = b"\1" * (end - start)
     return sorted(found, key=lambda secret: (secret[1], KINDS.index(secret[0])))
 
@@ -126,4 +183,4 @@ def _is_made_like_a_password(value: str, pieces: list[Piece]) -> bool:
     if kinds == {"repeat"}:
         return False
     plain_words = value.replace(" ", "").isalpha()
-    return not plain_words or kinds <= {"keyboard_walk", "sequence"}
+    return not plain_words or kinds <= {"common_password", "keyboard_walk", "sequence"}

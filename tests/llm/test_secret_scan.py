@@ -1,21 +1,33 @@
 """Guess costs against all segmentations, and scans of credentials that are made up for the test."""
 
 import hashlib
+import math
 import random
 import re
+from functools import cache
+from itertools import pairwise, product
 
 import pytest
 
-from barsieve.llm.guess_cost import JOINT_BITS, Guesser, brute_force_bits
+from barsieve.llm import guess_cost
+from barsieve.llm.guess_cost import (
+    COMMON_PASSWORDS,
+    JOINT_BITS,
+    Guesser,
+    brute_force_bits,
+    readings,
+)
 from barsieve.llm.inputs import SCHEMAS
 from barsieve.llm.jobs import scan_secrets
-from barsieve.llm.secret_scan import common_words, with_secrets
+from barsieve.llm.secret_scan import ranked_words, with_secrets
 from tests.build import frame
 from tests.compare import column_of, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, no_documents, odd_documents
 
-WORDS = ["horse", "battery", "required", "not", "set"]
-GUESSER = Guesser(WORDS)
+WORDS = ["horse", "battery", "required", "not", "set", "donaudampfschifffahrtsgesellschaft"]
+RANKS = {word: rank for rank, word in enumerate(WORDS, start=1)}
+ALL_RANKS = {word: rank for rank, word in enumerate(COMMON_PASSWORDS + WORDS, start=2)}
+GUESSER = Guesser(RANKS)
 
 
 @pytest.mark.parametrize(
@@ -34,20 +46,44 @@ def test_the_cheapest_segmentation(value, kinds):
     assert [piece.kind for piece in GUESSER.cheapest(value)[1]] == kinds
 
 
+def pattern_bits(value, start, end):
+    """The cost of a piece as every pattern that it is, straight from the definitions."""
+    piece, length = value[start:end], end - start
+    yield sum(map(brute_force_bits, piece))
+    for word in readings(piece):
+        if word in ALL_RANKS:
+            swaps = sum(map(str.__ne__, word, readings(piece)[0]))
+            yield math.log2(ALL_RANKS[word]) + swaps + guess_cost._case_bits(piece)
+    if guess_cost.DATE.fullmatch(piece):
+        yield math.log2(150 if re.fullmatch(r"19\d\d|20[0-4]\d", piece) else 150 * 366)
+    for step, n_openings in ((guess_cost._key_step, 47 * 6), (guess_cost._alphabet_step, 72)):
+        if length >= 3 and None not in (steps := list(map(step, piece, piece[1:]))):
+            turns, shifts = (
+                sum(a != b for a, b in pairwise(each))
+                for each in (steps, map(str.isupper, " " + piece))
+            )
+            yield math.log2(n_openings) + (length - 1) / 2 + turns * math.log2(12) + shifts
+    period = (piece * 2).find(piece, 1)
+    goes_on_before = start and value[start - 1] == value[start - 1 + period]
+    if period < length and not (goes_on_before and value[end : end + 1] == piece[0]):
+        yield least_bits(piece[:period]) + math.log2(length // period)
+
+
+@cache
+def least_bits(value, start=0):
+    ends = range(start + 1, len(value) + 1)
+    costs = (min(pattern_bits(value, start, end)) + least_bits(value, end) for end in ends)
+    return min(costs) + JOINT_BITS if ends else -JOINT_BITS
+
+
 def test_no_segmentation_is_cheaper():
-    def least_bits(value, patterns, start=0):
-        if start == len(value):
-            return -JOINT_BITS
-        ends = range(start + 1, len(value) + 1)
-        options = [(end, sum(map(brute_force_bits, value[start:end]))) for end in ends]
-        options += [(piece.end, piece.bits) for piece in patterns if piece.start == start]
-        return min(bits + JOINT_BITS + least_bits(value, patterns, end) for end, bits in options)
-
-    rng = random.Random(0)
-    for _ in range(100):
-        value = "".join(rng.choices(["n0t", "Set", "1999", "asd", "aaa", "7", "#", "İ"], k=3))
+    rng, unit = random.Random(0), "kqzvbxjwmpfgyhtdrcnlsoeiua"
+    parts = ["n0t", "Set", "1999", "asd", "aaa", "7", "#", "İ", "abab", "LetMeIn", "bCd", "1.2.03"]
+    values = ["".join(rng.choices(parts, k=4)) for _ in range(300)]
+    values += ["".join(rng.choices("ak", k=16)) for _ in range(100)]
+    for value in [*values, unit * 3, f"7{unit * 2}{unit[:9]}", "asdfdsw" * 5, WORDS[-1].title()]:
         bits, pieces = GUESSER.cheapest(value)
-        assert bits == pytest.approx(least_bits(value, list(GUESSER.patterns(value))))
+        assert bits == pytest.approx(least_bits(value))
         assert "".join(value[piece.start : piece.end] for piece in pieces) == value
 
 
@@ -59,9 +95,12 @@ def test_guess_costs_tell_passwords_from_placeholders(spark):
         "password: abc123$Zq8!kk0%x": [("assign", "abc123"), ("password", "abc123$Zq8!kk0%x")],
         "pwd: required, password = ********, pwd=${DB_PASSWORD}": [],
         "the password is unrecoverable": [],
+        "pwd=letmein pwd: ILoveYou": [("weak_password", "letmein"), ("weak_password", "ILoveYou")],
+        "pwd=(k9#Qz!7vLw2 pwd={{vault here}} pwd=<your-key>": [("password", "(k9#Qz!7vLw2")],
         f"{LONG_TEXT} token={'f0' * 5000}": [("assign", "f0" * 5000), ("hex", "f0" * 5000)],
     }
-    found = column_of(with_secrets(documents(spark, cases), WORDS), "secrets", "doc_id")
+    dictionary = frame(spark, RANKS.items(), "word string, rank bigint")
+    found = column_of(with_secrets(documents(spark, cases), dictionary), "secrets", "doc_id")
     for (text, expected), secrets in zip(cases.items(), found):
         assert [(s["kind"], text[s["start"] : s["end"]]) for s in secrets] == expected
 
@@ -87,12 +126,19 @@ def test_the_fixed_formats_equal_plain_regular_expressions(spark, tmp_path):
 
 
 def test_the_dictionary_ranks_the_words_of_all_texts(spark):
-    docs = documents(spark, ["Two two one", "three, THREE three 333 of of of of", None])
-    assert common_words(docs, 2) == ["three", "two"]
+    docs = documents(spark, ["Two two one six", "three, THREE three 333 of of of of", None])
+    assert rows_of(ranked_words(docs)) == [("one", 4), ("six", 4), ("three", 1), ("two", 2)]
+
+
+def test_the_rarest_of_many_words_is_still_priced_as_a_word(spark):
+    common = " ".join(map("".join, product("bcdfghjk", "aeiou", "xyzwq", repeat=2)))
+    docs = documents(spark, [common, common, f"pwd={WORDS[-1]}#"])
+    (secret,) = column_of(with_secrets(docs, ranked_words(docs)), "secrets", "doc_id")[2]
+    assert secret["guess_bits"] == pytest.approx(math.log2(40_025 * 33) + JOINT_BITS)
 
 
 def test_odd_rows_hold_no_secrets(spark):
     docs = odd_documents(spark)
-    found = with_secrets(docs, common_words(docs))
+    found = with_secrets(docs, ranked_words(docs))
     assert column_of(found, "secrets", "doc_id") == [[]] * len(ODD_ROWS)
-    assert with_secrets(no_documents(spark), common_words(no_documents(spark))).isEmpty()
+    assert with_secrets(no_documents(spark), ranked_words(no_documents(spark))).isEmpty()
