@@ -57,8 +57,16 @@ def packed_sequences(plan: DataFrame, docs: DataFrame) -> DataFrame:
 
     Gives each `bin_id` with its `tokens`, and the `doc_ids` and `offsets` of its pieces, which a
     trainer needs to keep attention within a document. A bin's capacity bounds its row.
+
+    Pieces find their tokens by id. So a plan that places a document without an id, or two with one
+    id, is refused. Documents without tokens have no pieces, other columns are ignored, and no rows
+    give no rows.
     """
-    spans = plan.dropna(subset="bin_id").groupBy("doc_id").agg(
+    plan = spill(plan.dropna(subset="bin_id"))
+    documents = plan.where(F.col("token_start") == 0).groupBy("doc_id").count()
+    if not documents.where(F.isnull("doc_id") | (F.col("count") > 1)).isEmpty():
+        raise ValueError("sequences can only be filled from documents with distinct ids")
+    spans = plan.groupBy("doc_id").agg(
         F.collect_list(F.struct("bin_id", "bin_offset", "token_start", "n_tokens")).alias("spans")
     )
 

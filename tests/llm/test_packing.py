@@ -99,3 +99,10 @@ def test_odd_rows_are_all_accounted_for(spark, tmp_path):
     assert pack_documents(frame(spark, [], SCHEMA)).isEmpty()
     unknown = pack_documents(frame(spark, [(1, None, None, None)], SCHEMA))
     assert rows_of(unknown) == [(1, None, None, 0, 0, None, None)]
+
+
+@pytest.mark.parametrize("ids", [(None, 1), (1, 1)])
+def test_sequences_are_not_filled_from_null_or_repeated_ids(spark, ids):
+    docs = frame(spark, [(doc_id, 2, None, None) for doc_id in ids], SCHEMA)
+    with pytest.raises(ValueError, match="distinct ids"):
+        packed_sequences(pack_documents(docs), docs.selectExpr("doc_id", "array(1, 2) AS tokens"))

@@ -1,5 +1,6 @@
 """The lookup table and the placement of rows."""
 
+import hashlib
 from collections import Counter
 
 import pytest
@@ -16,6 +17,20 @@ def test_shares_are_equal_to_within_one_slot_in_any_order():
     assert lookup_table(shard_names(100)[::-1]) == table
 
 
+@pytest.mark.parametrize(("n_shards", "n_slots"), [(1, 2), (3, 7), (7, 7), (10, 251)])
+def test_the_table_equals_a_literal_turn_by_turn_fill(n_shards, n_slots):
+    wishes, owners = {}, {}
+    for shard in shard_names(n_shards):
+        number = int(hashlib.sha256(shard.encode()).hexdigest(), 16)
+        stride = number // n_slots % (n_slots - 1) + 1
+        wishes[shard] = [(number + rank * stride) % n_slots for rank in range(n_slots)]
+        assert sorted(wishes[shard]) == list(range(n_slots))
+    for turn in range(n_slots):
+        shard = shard_names(n_shards)[turn % n_shards]
+        owners[[slot for slot in wishes[shard] if slot not in owners][0]] = shard
+    assert dict(enumerate(lookup_table(shard_names(n_shards), n_slots))) == owners
+
+
 def test_one_more_shard_moves_little_beyond_its_own_share():
     before, after = lookup_table(shard_names(100)), lookup_table(shard_names(101))
     assert sum(old != new for old, new in zip(before, after)) < 0.02 * len(before)
