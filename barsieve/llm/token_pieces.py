@@ -1,9 +1,11 @@
 """Turning documents into pieces of token ids that fit a window, with a `tokenizers` file."""
 
 import os
+import re
+import struct
 from itertools import islice
 from pathlib import Path
-from string import whitespace
+from string import ascii_lowercase, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +27,27 @@ MAX_KNOWN_WORDS = 1_000_000
 CHUNK_BYTES = 4 << 20
 TEXTS_PER_CALL = 256
 
+# The space, and the small letters of Latin-1.
+PLAIN = " " + ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
+PLAIN_WORD = re.compile(f" ?[{PLAIN.strip()}]+")
+
 # A text with capitals, all sorts of white space, and each kind of place where a word can end.
-PROBE = "It's SO, isn't it?  Word2 by\tword:\r\n\v\fnaïve (or not) 12 times. "
+PROBE = f"It's SO, isn't it?  Word2 by\tword:\r\n\v\fnaïve (or not) 12 times.{PLAIN} "
 LOWER_AND_SPACED = bytes.maketrans(whitespace.encode(), b" " * len(whitespace)).lower()
 
 
 class WordEncoder:
     """A `tokenizers` file that travels with the tasks, and encodes each distinct word only once.
 
-    A trial on `PROBE` tells whether the tokenizer allows that, and whether case and kinds of white
-    space matter to it. A chunk of texts that spells out a special token is encoded text by text.
+    Trials on `PROBE` tell whether the tokenizer allows that, whether case and kinds of white space
+    matter to it, and whether plain words can go straight to its model, which is four times as fast.
+    A chunk of texts that spells out a special token is encoded text by text.
     """
 
     def __init__(self, path: str | None = None):
         self._json = Path(vocabulary_path(path, DEFAULT_VOCABULARY)).read_text("utf-8")
         self._tokenizer, self._specials, self._by_word, self._folding = None, [], False, False
+        self._spelling: dict[int, str] = {}
         self._known: dict[str, bytes] = {}
 
     def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,15 +73,27 @@ class WordEncoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._specials = [token.content.encode() for token in added]
         whole, folded = self._each([PROBE, _folded(PROBE.encode()).decode()])
-        self._by_word = self._word_by_word(Texts.of(pa.array([PROBE]))).data == whole
-        self._folding = folded == whole
+        self._folding, self._by_word = folded == whole, self._gives_for_probe(whole)
+        if splitter := self._tokenizer.pre_tokenizer:
+            spelled = ("".join(part for part, _ in splitter.pre_tokenize_str(c)) for c in PLAIN)
+            self._spelling = dict(zip(map(ord, PLAIN), spelled))
+            if not self._gives_for_probe(whole):
+                self._spelling = {}
+
+    def _gives_for_probe(self, ids: bytes) -> bool:
+        found = self._word_by_word(Texts.of(pa.array([PROBE]))).data
+        self._known.clear()
+        return found == ids
 
     def _word_by_word(self, texts: Texts) -> Texts:
         words, offsets = texts.pieces(sure_token_starts(texts))
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
         unknown = np.flatnonzero(np.equal(ids, None))
-        ids[unknown] = np.array(self._each(distinct[unknown].tolist()), object)
+        is_plain = np.fromiter(map(PLAIN_WORD.fullmatch, distinct[unknown]), bool, len(unknown))
+        is_plain &= bool(self._spelling)
+        for places, encode in ((unknown[is_plain], self._plain), (unknown[~is_plain], self._each)):
+            ids[places] = np.array(encode(distinct[places].tolist()), object)
         self._known.update(zip(distinct[unknown], ids[unknown]))
         # The words that came last are the rarest.
         if len(self._known) > MAX_KNOWN_WORDS:
@@ -81,11 +101,20 @@ class WordEncoder:
         encoded = Texts.of(pa.array(ids, pa.large_binary()).take(words.indices))
         return Texts(encoded.data, encoded.offsets[offsets])
 
+    def _plain(self, words: list[str]) -> list[bytes]:
+        tokenize = self._tokenizer.model.tokenize
+        tokenized = (tokenize(word.translate(self._spelling)) for word in words)
+        return [_packed([token.id for token in tokens]) for tokens in tokenized]
+
     def _each(self, texts: list[str]) -> list[bytes]:
         """A few at a time, since the library's results are many times the size of their ids."""
         groups = (texts[at : at + TEXTS_PER_CALL] for at in range(0, len(texts), TEXTS_PER_CALL))
         results = (self._tokenizer.encode_batch_fast(g, add_special_tokens=False) for g in groups)
-        return [np.array(one.ids, ID_TYPE).tobytes() for result in results for one in result]
+        return [_packed(one.ids) for result in results for one in result]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _folded(data: bytes) -> bytes:
