@@ -22,6 +22,10 @@ from barsieve.sources.scratch import spill
 # Given the payloads of a tile, a function that tells which of some rows are similar to one row.
 Judge = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
+# Given the payloads of a block and how many of the first are its group's anchors, smaller ones that
+# the judge can still compare across the group.
+Condenser = Callable[[pa.Array, int], list[bytes]]
+
 ANCHORS = 16
 DEFAULT_SLICE_LINKS = 1_000_000
 
@@ -43,13 +47,16 @@ def in_blocks(members: DataFrame, block_weight: int) -> DataFrame:
 
 
 def spanning_links(
-    blocks: DataFrame, judge: Judge, regroup: Callable[[DataFrame], DataFrame] | None = None
+    blocks: DataFrame,
+    judge: Judge,
+    link_scattered: Callable[[DataFrame], DataFrame] | None = None,
+    condense: Condenser | None = None,
 ) -> DataFrame:
     """Links of `node` and `root` that connect the same rows as all similar pairs within groups.
 
-    `blocks` is the result of `in_blocks` with a `payload` for the judge, which is never null.
-    Where a group has more strays than fill a block, its nodes go to `regroup`, if that is given. It
-    must return new blocks, in whose groups all their similar pairs meet again.
+    `blocks` is the result of `in_blocks` with a `payload` for the judge, which is never null. The
+    rows of groups with more strays than fill a block go to `link_scattered`, if that is given,
+    which must then connect their similar pairs.
     """
     block, node, root = F.col("block"), F.col("node"), F.col("root")
     visits = F.when(F.col("visitor"), _numbers("n_blocks")).otherwise(F.array(block))
@@ -58,7 +65,7 @@ def spanning_links(
     )
     unsettled = (F.col("n_blocks") > 1) & (F.col("visit") == block)
     within = spill(
-        _connect_tiles(tiled, judge, visitors_only=False)
+        _connect_tiles(tiled, judge, visitors_only=False, condense=condense)
         .where(unsettled | (node != root))
         .withColumn("payload", F.when(unsettled, F.col("payload")))
         .drop("tile", "visit", "visitor")
@@ -67,9 +74,9 @@ def spanning_links(
     split = within.where(F.col("payload").isNotNull())
     if not split.isEmpty():
         open_groups = spill(_groups_with_strays(split))
-        scattered = open_groups.where(F.col("n_parties") > 1).select("node")
-        if regroup and not scattered.isEmpty():
-            links = links.union(spanning_links(regroup(spill(scattered.distinct())), judge))
+        scattered = open_groups.where(F.col("n_parties") > 1)
+        if link_scattered and not scattered.isEmpty():
+            links = links.union(link_scattered(scattered))
             open_groups = open_groups.where(F.col("n_parties") == 1)
         across = _connect_tiles(_stray_tiles(open_groups), judge, visitors_only=True)
         links = links.union(spill(across.select("node", "root").where(node != root)))
@@ -130,20 +137,26 @@ def _stray_tiles(rows: DataFrame) -> DataFrame:
     return rows.select("node", "root", "payload", F.inline(seats))
 
 
-def _connect_tiles(rows: DataFrame, judge: Judge, visitors_only: bool) -> DataFrame:
+def _connect_tiles(
+    rows: DataFrame, judge: Judge, visitors_only: bool, condense: Condenser | None = None
+) -> DataFrame:
     """Give connected rows of a tile one `root`, that of the least visitor among them if any."""
 
     def connect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):
             tiles, roots = batch["tile"].to_numpy(), batch["root"].to_numpy().copy()
             visitors, payloads = batch["visitor"].to_numpy(zero_copy_only=False), batch["payload"]
-            cuts = np.flatnonzero(tiles[1:] != tiles[:-1]) + 1
+            cuts, condensed = np.flatnonzero(tiles[1:] != tiles[:-1]) + 1, []
             for start, end in pairwise([0, *cuts.tolist(), len(tiles)]):
-                similar = judge(payloads.slice(start, end - start))
-                n_visitors = int(visitors[start:end].sum()) if visitors_only else None
-                roots[start:end] = _merged_roots(roots[start:end], similar, n_visitors)
-            place = batch.schema.get_field_index("root")
-            yield batch.set_column(place, batch.schema.field(place), pa.array(roots))
+                held, n_visitors = payloads[start:end], int(visitors[start:end].sum())
+                if condense:
+                    condensed.append(held := pa.array(condense(held, n_visitors), held.type))
+                probes = n_visitors if visitors_only else None
+                roots[start:end] = _merged_roots(roots[start:end], judge(held), probes)
+            payloads = pa.concat_arrays(condensed) if condense else payloads
+            changed = {"root": pa.array(roots), "payload": payloads}
+            columns = [changed.get(name, batch[name]) for name in batch.schema.names]
+            yield pa.record_batch(columns, schema=batch.schema)
 
     ordered = rows.repartition("tile").sortWithinPartitions("tile", F.desc("visitor"), "node")
     return ordered.mapInArrow(connect, rows.schema)

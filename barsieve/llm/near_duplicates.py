@@ -2,22 +2,25 @@
 
 1. Documents with equal shingle sets are merged into one representative.
 2. Representatives that share a band are candidates. Bit counts on their packed signatures estimate
-   their similarity, and the plausible ones are connected into families. A common passage can crowd
-   a bucket with unrelated documents, and such buckets are broken up by an exact filter.
-3. Only the texts of family members are fetched, and links are confirmed on their full sets. Texts
-   from one template can form a huge family with hardly any link, and the same filter thins that.
+   their similarity, and the plausible ones are connected into families. A bucket crowded with
+   dissimilar documents, as by a common passage, becomes a family as it is.
+3. Only the texts of family members are fetched, once, and links are confirmed on their full sets.
+   Texts from one template can form a huge family with hardly any link. Its members go on as their
+   differences from that template, and an exact filter on those divides it.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.llm.frames import broadcast_if_few, one_row_per_id, text_of, with_computed
 from barsieve.llm.linking import Judge, components, in_blocks, spanning_links
 from barsieve.llm.minhash import SKETCH_FIELDS, MinHash, shingle_sets
+from barsieve.llm.set_differences import Differences, possible_ties, recentred, whole_sets
 from barsieve.operators.joins import lookup_join
 from barsieve.sources.scratch import spill
 
@@ -26,6 +29,12 @@ DEFAULT_BLOCK_ROWS = 1024
 # In a block, a long document counts as one row for every so many shingles.
 SHINGLES_PER_ROW = 1024
 
+# A difference counts as at least this many shingles, which bounds the members of a block.
+MIN_DIFFERENCE = 32
+
+# The first division parts the templates that share a family; the second, the texts of one template.
+DIVISIONS = 2
+
 
 def near_duplicate_groups(
     docs: DataFrame, minhash: MinHash = MinHash(), block_rows: int = DEFAULT_BLOCK_ROWS
@@ -43,12 +52,21 @@ def near_duplicate_groups(
     return _groups(one_row_per_id(docs.select("doc_id", "text")), minhash, block_rows)
 
 
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The documents that `near_duplicate_groups` keeps, with all their columns."""
+def drop_near_duplicates(
+    docs: DataFrame, minhash: MinHash = MinHash(), earlier: DataFrame | None = None
+) -> DataFrame:
+    """The documents that `near_duplicate_groups` keeps, with all their columns.
+
+    `earlier` may hold former texts of some of them, as `doc_id` and `text`. Two documents are then
+    also linked if any of their texts are similar, so an edit to a copy does not hide it.
+    """
     docs = one_row_per_id(docs)
-    groups = _groups(docs, minhash, DEFAULT_BLOCK_ROWS)
-    surplus = broadcast_if_few(spill(groups.where(~F.col("kept")).select("doc_id")))
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    texts = docs.select("doc_id", "text")
+    versions = texts if earlier is None else texts.union(earlier.select(texts.columns))
+    copies = _groups(versions, minhash, DEFAULT_BLOCK_ROWS).where(~F.col("kept"))
+    links = spill(copies.select(F.col("doc_id").alias("node"), "component_id"))
+    surplus = broadcast_if_few((links if earlier is None else components(links)).select("node"))
+    return docs.join(surplus, docs["doc_id"] == surplus["node"], "left_anti")
 
 
 def _groups(docs: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
@@ -61,8 +79,8 @@ def _groups(docs: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
         sketches.where(linkable).groupBy("digest").agg(F.min(doc_id).alias("node"), *shared)
     )
 
-    texts = docs.select(doc_id.alias("node"), F.col("text").alias("payload"))
-    families = components(_plausible_links(texts, sets, minhash, block_rows))
+    texts = docs.select(doc_id.alias("node"), "text")
+    families = components(_plausible_links(sets, minhash, block_rows))
     roots = components(_confirmed_links(texts, sets, families, minhash, block_rows))
 
     component_of_set = sets.join(roots, "node", "left").select(
@@ -74,67 +92,43 @@ def _groups(docs: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
     return linked.union(alone).withColumn("kept", doc_id.eqNullSafe(F.col("component_id")))
 
 
-def _plausible_links(
-    texts: DataFrame, sets: DataFrame, minhash: MinHash, block_rows: int
-) -> DataFrame:
+def _plausible_links(sets: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
     """Most buckets hold one set. They are dropped before any signature is attached."""
+    buckets = sets.select(F.explode("bands").alias("group"), "node", F.lit(1).alias("weight"))
     signatures = sets.select("node", F.col("signature").alias("payload"))
-
-    def signed_blocks(members: DataFrame) -> DataFrame:
-        blocks = in_blocks(members.withColumn("weight", F.lit(1)), block_rows)
-        return blocks.join(signatures, "node")
-
-    def regroup(crowd: DataFrame) -> DataFrame:
-        return signed_blocks(_rarest_shingles(texts.join(broadcast_if_few(crowd), "node"), minhash))
-
-    buckets = sets.select(F.explode("bands").alias("group"), "node")
-    return spanning_links(signed_blocks(buckets), _by_estimate(minhash), regroup)
-
-
-def _rarest_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """For each `node`, as `group`s, so many of its rarest shingles that every link shares one.
-
-    This is prefix filtering (Chaudhuri et al., 2006), tightened by position (Xiao et al., 2008):
-    two texts overlap at most in their rarest common shingle and the commoner ones. A text leaves a
-    group if that is too little even beside the group's shortest. Shingles that no other text has
-    are left out, so a text with enough words of its own gets no row at all.
-    """
-
-    def shingle(strings: pa.Array) -> list:
-        return [[hashes.view(np.int64) for hashes in shingle_sets(strings, minhash.shingle_words)]]
-
-    sets = with_computed(texts, "shingles array<long>", shingle, F.col("payload"))
-    n_shingles = F.size("shingles").cast("long").alias("n")
-    shingles = spill(sets.select("node", n_shingles, F.explode("shingles").alias("group")))
-    shared = shingles.groupBy("group").count().where(F.col("count") > 1)
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "group")
-    rank = F.row_number().over(commonest_first).cast("long")
-    ranked = lookup_join(shingles, shared, ["group"]).withColumn("rank", rank)
-    overlap, n = F.col("rank"), F.col("n")
-    rare = spill(ranked.where(100 * overlap >= minhash.percent * n).drop("count"))
-    shortest = rare.groupBy("group").agg(F.min(n).alias("shortest"))
-    in_reach = 100 * overlap >= minhash.percent * (n + F.col("shortest") - overlap)
-    return spill(lookup_join(rare, shortest, ["group"]).where(in_reach).select("group", "node"))
+    blocks, judge = in_blocks(buckets, block_rows).join(signatures, "node"), _by_estimate(minhash)
+    return spanning_links(blocks, judge, lambda crowd: crowd.select("node", "main_root"))
 
 
 def _confirmed_links(
     texts: DataFrame, sets: DataFrame, families: DataFrame, minhash: MinHash, block_rows: int
 ) -> DataFrame:
-    """Texts are too large to copy per rare shingle, so those only serve to divide a family."""
-    weights = sets.select("node", F.ceil(F.col("n_shingles") / SHINGLES_PER_ROW).alias("weight"))
+    def judge(payloads: pa.Array) -> Callable:
+        return Differences(payloads, minhash.percent).judge()
+
+    def shingle(strings: pa.Array) -> list:
+        return [whole_sets(shingle_sets(strings, minhash.shingle_words))]
 
-    def text_blocks(roots: DataFrame) -> DataFrame:
+    def seats(roots: DataFrame, sized: DataFrame, n_shingles: Column) -> DataFrame:
         heads = roots.select(F.col("root").alias("node"), "root").distinct()
-        members = roots.unionByName(heads).withColumnRenamed("root", "group").join(weights, "node")
-        return texts.join(broadcast_if_few(spill(in_blocks(members, block_rows))), "node")
+        members = roots.unionByName(heads).withColumnRenamed("root", "group")
+        weights = sized.select("node", (n_shingles / SHINGLES_PER_ROW).alias("weight"))
+        return broadcast_if_few(spill(in_blocks(members.join(weights, "node"), block_rows)))
 
-    def regroup(crowd: DataFrame) -> DataFrame:
-        members = _rarest_shingles(texts.join(broadcast_if_few(crowd), "node"), minhash)
-        firsts = members.groupBy("group").agg(F.min("node").alias("root"))
-        ties = lookup_join(members, firsts, ["group"]).select("node", "root").where("node != root")
-        return text_blocks(components(spill(ties.distinct())))
+    def divided(crowd: DataFrame, n_divisions: int) -> DataFrame:
+        parts = components(possible_ties(crowd, minhash.percent))
+        n_shingles = F.greatest(F.length("payload") / 8, F.lit(MIN_DIFFERENCE))
+        blocks = crowd.select("node", "payload").join(seats(parts, crowd, n_shingles), "node")
+        return linked(blocks, n_divisions - 1)
 
-    return spanning_links(text_blocks(families), _by_full_sets(minhash), regroup)
+    def linked(blocks: DataFrame, n_divisions: int) -> DataFrame:
+        divide = partial(divided, n_divisions=n_divisions) if n_divisions else None
+        return spanning_links(blocks, judge, divide, recentred)
+
+    n_shingles = F.greatest("n_shingles", F.lit(SHINGLES_PER_ROW))
+    seated = texts.join(seats(families, sets, n_shingles), "node")
+    blocks = with_computed(seated, "payload binary", shingle, F.col("text")).drop("text")
+    return linked(blocks, DIVISIONS)
 
 
 def _by_estimate(minhash: MinHash) -> Judge:
@@ -145,30 +139,3 @@ def _by_estimate(minhash: MinHash) -> Judge:
         return lambda row, others: minhash.estimate(packed[row], packed[others]) >= cutoff
 
     return judge
-
-
-def _by_full_sets(minhash: MinHash) -> Judge:
-    def judge(payloads: pa.Array) -> Callable:
-        sets = shingle_sets(payloads, minhash.shingle_words)
-        sizes = np.array([len(shingles) for shingles in sets])
-        bitsets = _shared_shingles(sets, sizes)
-
-        def similar(row: int, others: np.ndarray) -> np.ndarray:
-            common = np.bitwise_count(bitsets[row] & bitsets[others]).sum(axis=1, dtype=np.int64)
-            return 100 * common >= minhash.percent * (sizes[row] + sizes[others] - common)
-
-        return similar
-
-    return judge
-
-
-def _shared_shingles(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """Each set as a bitset over the shingles that two or more of the sets hold."""
-    codes = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
-    shared = np.bincount(codes) > 1
-    owners = np.repeat(np.arange(len(sets)), sizes)[shared[codes]]
-    bits = (np.cumsum(shared) - 1)[codes[shared[codes]]]
-    bitsets = np.zeros((len(sets), shared.sum() // 64 + 1), np.uint64)
-    cells = owners * bitsets.shape[1] + bits // 64
-    np.add.at(bitsets.reshape(-1), cells, np.uint64(1) << (bits % 64).astype(np.uint64))
-    return bitsets

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from barsieve.llm import linking
 from barsieve.llm.jobs import group_near_duplicates
@@ -26,10 +27,11 @@ def all_pairs_groups(texts, width, percent):
     sets = []
     for words in (text.encode().lower().split() for text in texts):
         runs = range(max(len(words) - width + 1, bool(words)))
-        sets.append({tuple(words[at : at + width]) for at in runs})
+        sets.append({b" ".join(words[at : at + width]) for at in runs})
     roots = list(range(len(texts)))
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
-        if one and 100 * len(one & other) >= percent * len(one | other):
+        n_common = len(one & other)
+        if one and 100 * n_common >= percent * (len(one) + len(other) - n_common):
             low, high = sorted((roots[a], roots[b]))
             roots = [low if root == high else root for root in roots]
     return [(n, len(sets[n]), root, n == root) for n, root in enumerate(roots)]
@@ -68,6 +70,24 @@ def test_texts_from_one_template_are_not_compared_block_against_block(spark, mon
     assert found.where("NOT kept").count() == 10 and sum(n_seats) < len(texts)
 
 
+def test_copies_that_each_lose_words_cost_rows_in_proportion(spark, monkeypatch):
+    connect, n_shuffled = linking._connect_tiles, []
+
+    def counted(rows, *arguments, **options):
+        n_shuffled[-1] += rows.agg(F.zeroifnull(F.sum(F.length("payload")))).first()[0]
+        return connect(rows, *arguments, **options)
+
+    monkeypatch.setattr(linking, "_connect_tiles", counted)
+    rng, words = random.Random(6), numbered_words(0, 200).split()
+    texts = [" ".join(np.delete(words, rng.sample(range(200), 6))) for _ in range(1600)]
+    for n_copies in (400, 1600):
+        n_shuffled.append(0)
+        found = near_duplicate_groups(documents(spark, texts[:n_copies]), MinHash(3, 85), 32)
+    expected = all_pairs_groups(texts, 3, 85)
+    assert rows_of(found) == expected and 100 < sum(row[3] for row in expected) < 1500
+    assert n_shuffled[1] < 5.5 * n_shuffled[0]
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
 @pytest.mark.parametrize("n_shared", [0, 50, 90])
 def test_the_estimate_is_corrected_for_collisions(bits, n_shared):
