@@ -23,12 +23,15 @@ WORDS_PER_PAGE = 4096
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str = "symbol") -> DataFrame:
     """All rows whose text `key` is in `wanted`, and few or none of the others.
 
-    Keys whose measured size is within Spark's broadcast threshold make an exact semi-join. More are
-    condensed into a Bloom filter of bounded size, so an exact join has to follow at some point.
+    Keys that fit within Spark's broadcast threshold make an exact semi-join. If the optimiser
+    cannot tell that they do, they are measured. More are condensed into a Bloom filter of bounded
+    size, so an exact join has to follow at some point.
     """
-    keys = wanted.select(key)
+    keys, limit = wanted.select(key), _broadcast_limit(rows.sparkSession)
+    if keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+        return rows.join(keys, key, "left_semi").select(*rows.columns)
     n_keys, n_bytes = keys.agg(F.count(key), F.zeroifnull(F.sum(F.octet_length(key)))).first()
-    if n_bytes + n_keys * ENTRY_BYTES <= _broadcast_limit(rows.sparkSession):
+    if n_bytes + n_keys * ENTRY_BYTES <= limit:
         return rows.join(F.broadcast(keys), key, "left_semi").select(*rows.columns)
     n_words = min(MAX_WORDS, math.ceil((n_keys + 1) / KEYS_PER_WORD))
     word_no, mask = _probe(key, n_words)

@@ -35,7 +35,7 @@ AVERAGE_COLUMNS = tuple(f"{kind}_{n}" for kind in ("sma", "ema") for n in PANEL_
 def indicator_panel(prices: DataFrame) -> DataFrame:
     """Every bar with its four simple and four exponential averages and its RSI."""
     indicators = [*map(Ema, PANEL_PERIODS), DAILY_RSI]
-    panel = with_smoothed(with_sma(prices, PANEL_PERIODS), indicators)
+    panel = with_sma(with_smoothed(prices, indicators), PANEL_PERIODS)
     return panel.select("symbol", "ts", "price", *AVERAGE_COLUMNS, "rsi")
 
 
@@ -112,7 +112,7 @@ def judge_history(prices: DataFrame, profile: Profile) -> DataFrame:
     """Every bar as `judge_latest` would have seen it when it was its symbol's last."""
     if not profile.reads_weeks:
         return judge_daily(prices, profile)
-    days = judge_daily(with_week_price(prices), profile)
+    days = with_week_price(judge_daily(prices, profile))
     return with_weekly_flag(with_running_week(days), profile)
 
 

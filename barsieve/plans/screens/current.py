@@ -32,7 +32,6 @@ from barsieve.sources.crypto_json import MARKET, current_history, history_record
 from barsieve.sources.equity_bars import current_bars
 from barsieve.sources.inputs import Locations, read_input
 from barsieve.sources.outputs import Outputs
-from barsieve.sources.scratch import spill
 
 DEFAULT_PAST_RUN = date(2019, 1, 20)
 
@@ -57,7 +56,7 @@ def stored_equity_screen(
     The table is first built from the deliveries if there is none. Only the years needed are read.
     """
     prices = stored_prices(loaded_bar_table(data, Outputs(spark, output)), start, last_day)
-    return signal_rows(judge_listed(prices, spill(stock_universe(spark, data))), EQUITY)
+    return signal_rows(judge_listed(prices, stock_universe(spark, data)), EQUITY)
 
 
 def crypto_screen(

@@ -3,6 +3,8 @@
 Versions of a bar are settled by fetch time, so the order in which files land does not matter.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,13 +80,19 @@ def stream_equity_screen(
         versions = current_bars(date_range(batch, EQUITY_START), ["adj_close"])
         news = news_blocks(versions.withColumnRenamed("adj_close", "price"))
         renewed = spill(resumed(blocks_concerned(news, batch_id), EQUITY))
-        corrections.append(renewed.where(F.col("oldest_ts") <= F.col("last_ts")), batch_id)
-        latest = judge_states(listed_only(renewed.select("symbol", "state"), universe), EQUITY)
-        signals.upsert(signal_rows(latest, EQUITY), renewed, batch_id)
-
         blocks, version = F.col("blocks"), F.lit(batch_id).cast("long").alias("batch_id")
         closed = renewed.select("symbol", version, F.inline(F.slice(blocks, 1, F.size(blocks) - 1)))
-        log.append(closed, renewed.where(F.size(blocks.quarter) > 1).count())
+        corrected = renewed.where(F.col("oldest_ts") <= F.col("last_ts"))
+
+        def record_history() -> None:
+            log.append(closed, renewed.where(F.size(blocks.quarter) > 1).count())
+            corrections.append(corrected, batch_id)
+
+        with ThreadPoolExecutor() as pool:
+            recorded = pool.submit(record_history)
+            latest = judge_states(listed_only(renewed.select("symbol", "state"), universe), EQUITY)
+            signals.upsert(signal_rows(latest, EQUITY), renewed, batch_id)
+        recorded.result()
         # The current blocks go last, so a batch that is run again starts from the same ones.
         reached = renewed.select("symbol", version, F.inline(last_few(blocks, 1)))
         current.upsert(reached, batch_id=batch_id)
