@@ -148,7 +148,7 @@ def test_the_coin_stream_takes_the_options_of_the_batch_screen(spark, feeder, tm
     feed = feeder("stream_crypto_screen", "crypto_payloads", coin_list=[(1, "A")])
     answers = [
         payload(1, "A", history_json([500] * 9 + [3] * 12), currency="EUR"),
-        payload(2, "A", history_json([3, 90, 3] * 3, 21), day(40), "EUR"),
+        payload(2, "A", history_json([90, 3, 3] * 3, 21), day(40), "EUR"),
         payload(3, "A", history_json(range(50, 10, -1)), day(40)),
     ]
     assert feed(answers[0], **options).isEmpty()
