@@ -16,7 +16,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsieve.llm.frames import one_row_per_id, unused_name
+from barsieve.llm.frames import broadcast_if_few, one_row_per_id, unused_name
 from barsieve.operators.joins import lookup_join
 from barsieve.sources.scratch import spill
 
@@ -132,3 +132,14 @@ def _later_extensions(positions: DataFrame) -> DataFrame:
     earliest = extended.groupBy(keys).agg(F.min(end).alias("earliest_end"))
     start = F.struct("doc_id", F.col("first").alias("line"))
     return lookup_join(extended, earliest, keys).where(start > F.col("earliest_end"))
+
+
+def texts_before_deletion(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `doc_id` and `text` of the `originals` of which `docs` holds only some lines."""
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    before = originals.select("doc_id", hashes.alias("before"))
+    compared = docs.select("doc_id", hashes.alias("after")).distinct().join(before, "doc_id")
+    has_no_new_line = F.size(F.array_except("after", "before")) == 0
+    is_part = (F.size("after") < F.size("before")) & has_no_new_line
+    shortened = broadcast_if_few(spill(compared.where(is_part).select("doc_id")))
+    return originals.select("doc_id", "text").join(shortened, "doc_id", "left_semi")

@@ -6,9 +6,18 @@ import corpus_pipeline
 from barsieve.cli import build_parser
 from barsieve.llm.inputs import SCHEMAS
 from barsieve.llm.jobs import JOBS
+from barsieve.llm.repeated_lines import texts_before_deletion
+from barsieve.sources.inputs import locate
 from barsieve.sources.scratch import spill
 from tests.build import frame
-from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, no_documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    CLASHING_NAMES,
+    ODD_ROWS,
+    documents,
+    no_documents,
+    prose,
+    with_clashing_columns,
+)
 
 CLEAN = {doc_id: prose(120, doc_id) for doc_id in range(100, 200)}
 TOXIC = {doc_id: f"{prose(90, doc_id)} idiot moron" for doc_id in range(200, 230)}
@@ -21,6 +30,11 @@ PLANTED = {
     304: f"{prose(50, 304)} {prose(10, 999).replace(' ', ', ')}",
     305: ENDS_SHORT,
     306: ENDS_SHORT,
+    307: f"{prose(60, 308)}\n{prose(90, 309)}",
+    308: f"{prose(60, 308)}\n{prose(90, 309)} again",
+    # These two share exactly 80% of their shingles.
+    309: " ".join(f"w{n}" for n in range(84)),
+    310: " ".join(f"w{n}" for n in range(104)),
 }
 
 
@@ -38,24 +52,33 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, folder):
+def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, folder, tmp_path):
     rows = [
         (n, text, "en", f"s{n % 9}", len(text)) for n, text in (CLEAN | TOXIC | PLANTED).items()
     ]
     docs = with_clashing_columns(frame(spark, rows + ODD_ROWS, SCHEMAS["documents"]))
+    docs.write.parquet(originals := str(tmp_path / "documents"))
+    folder = {name: locate(folder, name) for name in SCHEMAS} | {"documents": originals}
     types, ids = docs.dtypes, {row[0] for row in rows + ODD_ROWS}
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (_, stage), removed in zip(filters, [{*TOXIC, 300}, {301, 306}, {303}, {304}], strict=True):
+    cases = [{*TOXIC, 300}, {301, 306}, {303, 308, 310}, {304}]
+    for (_, stage), removed in zip(filters, cases, strict=True):
         docs, ids = spill(stage(spark, docs, folder)), ids - removed
         kept = docs.collect()
         assert docs.dtypes == types and {row.doc_id for row in kept} == ids
         assert {row[name] for row in kept for name in CLASHING_NAMES} == {"mine"}
     texts = {row.doc_id: (row.text, row.n_chars) for row in kept if (row.doc_id or 0) >= 100}
-    expected = CLEAN | {302: prose(30, 302), 305: ENDS_SHORT}
+    expected = CLEAN | {302: prose(30, 302), 305: ENDS_SHORT, 307: PLANTED[307], 309: PLANTED[309]}
     assert texts == {n: (text, len(text)) for n, text in expected.items()}
     assert pack(spark, docs, folder).where("token_start = 0").count() == len(kept)
 
 
+def test_an_unrelated_original_with_the_same_id_is_no_earlier_text(spark):
+    originals = documents(spark, ["a\nb", "a\nb", "a\nb", None])
+    docs = documents(spark, ["b", "c", "a\nb", None])
+    assert texts_before_deletion(docs, originals).collect() == [(0, "a\nb")]
+
+
 def test_no_documents_give_no_plan(spark, folder):
     assert corpus_pipeline.run(spark, folder).isEmpty()
 
@@ -77,5 +100,6 @@ def only_nulls(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", [*JOBS, "pipeline"])
-def test_a_lone_row_of_nulls_gives_one_row(spark, only_nulls, name):
-    assert len(JOBS.get(name, corpus_pipeline.run)(spark, only_nulls).collect()) == 1
+def test_a_lone_row_of_nulls_gives_one_row_but_no_match(spark, only_nulls, name):
+    rows = JOBS.get(name, corpus_pipeline.run)(spark, only_nulls).collect()
+    assert len(rows) == (0 if name == "search_benchmark" else 1)
