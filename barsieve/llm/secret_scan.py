@@ -80,7 +80,7 @@ def ranked_words(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(text_of("text").alias("text"))
     partial = texts.mapInArrow(count_words, "word string, n long")
-    totals = partial.groupBy(F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
+    totals = spill(partial.groupBy(F.lower("word").alias("word")).agg(F.sum("n").alias("n")))
     # Words of n different counts take n squared over two occurrences, so this window stays small.
     rank = F.sum("count").over(Window.orderBy(F.desc("n"))).alias("rank")
     return lookup_join(totals, totals.groupBy("n").count().select("n", rank), ["n"]).drop("n")
