@@ -2,15 +2,17 @@
 
 import base64
 import os
+from collections.abc import Callable
 from pathlib import Path
 from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from barsieve.llm.frames import text_of, with_computed
-from barsieve.llm.text import Texts, range_sums
+from barsieve.llm.text import Texts, Words, mix, range_sums, running_total
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -25,8 +27,8 @@ BYTE_CLASSES = bytes(
     for byte in range(256)
 )
 
-# A task remembers the counts of up to this many pieces, which saves encoding them again.
-MAX_REMEMBERED = 400_000
+# A worker remembers the counts of up to this many pieces, in 24 bytes each.
+MAX_REMEMBERED = 1_000_000
 CHUNK_BYTES = 2 << 20
 
 
@@ -37,13 +39,47 @@ def vocabulary_path(path: str | None, default_name: str) -> str:
     return path or f"{os.environ[FOLDER_VARIABLE]}/{default_name}"
 
 
+class PieceMemo:
+    """A number for each piece of under 16 bytes, in sorted arrays: far quicker than a dictionary.
+
+    A piece is two 64-bit halves. Its key is the first mixed with the second, which is kept beside
+    it, so no two pieces are ever confused.
+    """
+
+    def __init__(self):
+        self._entries = np.zeros((3, 1), np.uint64)
+
+    def lookup(self, pieces: pa.Array, compute: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+        texts = Texts.of(pieces)
+        starts, ends, lengths = texts.offsets[:-1], texts.offsets[1:], np.diff(texts.offsets)
+        heads, tails = (
+            Words(texts.data, np.minimum(starts + skipped, ends), ends, texts.offsets).heads()
+            for skipped in (0, 8)
+        )
+        tails |= lengths.astype(np.uint64) << np.uint64(56)
+        keys, short = heads ^ mix(tails), np.flatnonzero(lengths < 16)
+        short = short[np.argsort(keys[short])]
+        if self._entries.shape[1] > MAX_REMEMBERED:
+            self._entries = self._entries[:, :1].copy()
+        places = np.searchsorted(self._entries[0], keys[short], "right")
+        known_keys, known_tails, known_numbers = self._entries[:, places - 1]
+        hit = (known_keys == keys[short]) & (known_tails == tails[short])
+        numbers = np.full(len(pieces), -1)
+        numbers[short[hit]] = known_numbers[hit]
+        numbers[numbers < 0] = compute(pieces.filter(numbers < 0))
+        added = np.stack([keys, tails, numbers.astype(np.uint64)])[:, short[~hit]]
+        rows = zip(self._entries, added)
+        self._entries = np.stack([np.insert(old, places[~hit], new) for old, new in rows])
+        return numbers
+
+
 class Tokenizer:
-    """A rank file that travels with the tasks, and is parsed on first use in each."""
+    """A rank file that is broadcast, and parsed on first use in each worker."""
 
     def __init__(self, path: str | None = None):
         self._ranks = Path(vocabulary_path(path, DEFAULT_VOCABULARY)).read_bytes()
-        self._encoding = None
-        self._counts: dict[str, int] = {}
+        self._encoding = self._token_bytes = None
+        self._memo = PieceMemo()
 
     def encode(self, text: str) -> list[int]:
         if self._encoding is None:
@@ -51,6 +87,7 @@ class Tokenizer:
 
             entries = map(bytes.split, self._ranks.splitlines())
             ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+            self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(int)
             self._encoding = tiktoken.Encoding(
                 "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
             )
@@ -60,14 +97,18 @@ class Tokenizer:
         """Exact counts, summed over pieces of the texts that no token spans."""
         texts = Texts.of(strings)
         pieces, offsets = texts.pieces(sure_token_starts(texts))
-        if len(self._counts) > MAX_REMEMBERED:
-            self._counts.clear()
-        known = self._counts
-        counts = [
-            known.get(piece) or known.setdefault(piece, len(self.encode(piece)))
-            for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        return range_sums(np.array(counts, int)[pieces.indices.to_numpy()], offsets)
+        counts = self._memo.lookup(pieces.dictionary, self._count_each)
+        return range_sums(counts[pieces.indices.to_numpy()], offsets)
+
+    def _count_each(self, pieces: pa.Array) -> np.ndarray:
+        """Words that each begin with a space stay apart when joined, so one call does them all."""
+        is_word = pc.match_substring_regex(pieces, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        words, counts = Texts.of(pieces.filter(is_word)), np.zeros(len(pieces), int)
+        tokens = np.array(self.encode(words.data.decode()), int)
+        token_starts = running_total(self._token_bytes[tokens])
+        counts[is_word] = np.diff(np.searchsorted(token_starts, words.offsets))
+        counts[~is_word] = [len(self.encode(text)) for text in pieces.filter(~is_word).to_pylist()]
+        return counts
 
 
 def sure_token_starts(texts: Texts) -> np.ndarray:
@@ -83,11 +124,11 @@ def sure_token_starts(texts: Texts) -> np.ndarray:
 
 def with_token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add or replace `n_tokens`, over the whole `text`. Null and empty texts have none."""
-    tokenizer = Tokenizer(vocabulary)
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer(vocabulary))
     return with_computed(
         docs,
         "n_tokens long",
-        lambda strings: [tokenizer.count(strings)],
+        lambda strings: [tokenizer.value.count(strings)],
         text_of("text"),
         chunk_bytes=CHUNK_BYTES,
     )
@@ -95,10 +136,10 @@ def with_token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFra
 
 def with_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add or replace `tokens`, the ids that `with_token_counts` counts."""
-    tokenizer = Tokenizer(vocabulary)
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer(vocabulary))
     return with_computed(
         docs,
         "tokens array<int>",
-        lambda strings: [[tokenizer.encode(text) for text in strings.to_pylist()]],
+        lambda strings: [[tokenizer.value.encode(text) for text in strings.to_pylist()]],
         text_of("text"),
     )
