@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsieve.llm.text import chunks
 from barsieve.operators.graphs import component_roots
 from barsieve.operators.joins import lookup_join
 from barsieve.sources.scratch import spill
@@ -157,16 +158,18 @@ def _connect_tiles(
             changed = {"root": pa.array(roots), "payload": payloads}
             columns = [changed.get(name, batch[name]) for name in batch.schema.names]
             yield pa.record_batch(columns, schema=batch.schema)
+            pa.default_memory_pool().release_unused()
 
     ordered = rows.repartition("tile").sortWithinPartitions("tile", F.desc("visitor"), "node")
     return ordered.mapInArrow(connect, rows.schema)
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches that are sorted by tile anew, such that no tile spans two."""
+    """Cut batches that are sorted by tile into small ones, such that no tile spans two."""
     tail = []
-    for batch in filter(len, batches):
-        batch = pa.concat_batches([*tail, batch])
+    pieces = (batch[rows] for batch in filter(len, batches) for rows in chunks(batch["payload"]))
+    for piece in pieces:
+        batch = pa.concat_batches([*tail, piece])
         tiles = batch["tile"].to_numpy()
         last = int(np.searchsorted(tiles, tiles[-1]))
         tail = [batch.slice(last)]

@@ -35,16 +35,29 @@ class Differences:
         self._shared_worth = 2 * (100 + percent)
 
     def judge(self) -> Callable[[int, np.ndarray], np.ndarray]:
-        """Which of some sets are similar to one, counted through an index of the differences."""
+        """Which of some sets are similar to one.
+
+        Shingles that many of them hold are counted in bitsets, and the others through an index.
+        """
         codes = pa.array(self.shingles).dictionary_encode().indices.to_numpy()
-        holders, n_holders = self.owners[np.argsort(codes)], np.bincount(codes)
-        first_holders, firsts = running_total(n_holders), running_total(self.lengths)
+        n_sets, n_holders = len(self.sizes), np.bincount(codes)
+        is_common = n_holders > max(1, n_sets // 64)
+        common, rare = is_common[codes], (~is_common & (n_holders > 1))[codes]
+        bits = (np.cumsum(is_common) - 1)[codes[common]]
+        bitsets = np.zeros((n_sets, is_common.sum() // 64 + 1), np.uint64)
+        cells = self.owners[common] * bitsets.shape[1] + bits // 64
+        np.add.at(bitsets.reshape(-1), cells, np.uint64(1) << (bits % 64).astype(np.uint64))
+        codes, owners = codes[rare], self.owners[rare]
+        holders, first_holders = owners[np.argsort(codes)], running_total(np.bincount(codes))
+        firsts = np.searchsorted(owners, np.arange(n_sets + 1))
 
         def similar(row: int, others: np.ndarray) -> np.ndarray:
-            own = codes[firsts[row] : firsts[row + 1]]
-            entry, rank = ragged(n_holders[own])
-            shared = np.bincount(holders[first_holders[own][entry] + rank], None, len(self.sizes))
-            return self._shared_worth * shared[others] >= self.excess[row] + self.excess[others]
+            shared = np.bitwise_count(bitsets[row] & bitsets[others]).sum(axis=1, dtype=np.int64)
+            if len(own := codes[firsts[row] : firsts[row + 1]]):
+                entry, rank = ragged(n_holders[own])
+                sharing = holders[first_holders[own][entry] + rank]
+                shared += np.bincount(sharing, minlength=n_sets)[others]
+            return self._shared_worth * shared >= self.excess[row] + self.excess[others]
 
         return similar
 
