@@ -1,10 +1,12 @@
 """DataFrame plumbing that the corpus operators share."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -83,6 +85,16 @@ def slot_counts(
     return counts
 
 
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Send an object to each worker once, with its code, so that none needs this package."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     """Let a join with these cheap, narrow rows leave the texts unshuffled, if they are few."""
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow

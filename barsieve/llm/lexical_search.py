@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from barsieve.llm.frames import slot_counts, text_of
+from barsieve.llm.frames import broadcast_object, slot_counts, text_of
 from barsieve.llm.text import ALPHANUMERIC, Texts, chunks, ragged, running_total
 from barsieve.sources.scratch import spill
 
@@ -161,7 +161,7 @@ class ItemHeaps:
 def _search(docs: DataFrame, index: ItemIndex, top: int, bm25: Bm25) -> DataFrame:
     """One pass over the documents for their statistics, and one for their scores."""
     spark, n_indexed = docs.sparkSession, len(index.terms)
-    shared_index = spark.sparkContext.broadcast(index)
+    shared_index = broadcast_object(spark, index)
 
     def tally(batch: pa.RecordBatch) -> np.ndarray:
         lengths, _, terms, _ = shared_index.value.term_counts(batch["text"])

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsieve.llm.frames import text_of, with_computed
+from barsieve.llm.frames import broadcast_object, text_of, with_computed
 from barsieve.llm.text import Texts, ragged, running_total
 from barsieve.llm.tokens import sure_token_starts, vocabulary_path
 
@@ -135,7 +135,7 @@ def token_pieces(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(vocabulary))
+    encoder = broadcast_object(docs.sparkSession, WordEncoder(vocabulary))
 
     def cut(strings: pa.Array) -> list:
         ids, offsets = encoder.value.encode(strings)

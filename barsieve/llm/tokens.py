@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from barsieve.llm.frames import text_of, with_computed
+from barsieve.llm.frames import broadcast_object, text_of, with_computed
 from barsieve.llm.text import Texts, Words, mix, range_sums, running_total
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -124,7 +124,7 @@ def sure_token_starts(texts: Texts) -> np.ndarray:
 
 def with_token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add or replace `n_tokens`, over the whole `text`. Null and empty texts have none."""
-    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer(vocabulary))
+    tokenizer = broadcast_object(docs.sparkSession, Tokenizer(vocabulary))
     return with_computed(
         docs,
         "n_tokens long",
@@ -136,7 +136,7 @@ def with_token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFra
 
 def with_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add or replace `tokens`, the ids that `with_token_counts` counts."""
-    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer(vocabulary))
+    tokenizer = broadcast_object(docs.sparkSession, Tokenizer(vocabulary))
     return with_computed(
         docs,
         "tokens array<int>",

@@ -1,6 +1,8 @@
 """The solver against all supports, and a round trip through the packed ids. Texts are made up."""
 
 import random
+import subprocess
+import sys
 import zlib
 from itertools import combinations, combinations_with_replacement
 
@@ -10,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from barsieve.llm import token_pieces
+from barsieve.llm.frames import broadcast_object
 from barsieve.llm.histogram_packing import HistogramPacker
 from barsieve.llm.jobs import pack_by_histogram
 from barsieve.llm.packing_recipes import all_recipes, least_squares_repeats, whole_repeats
@@ -105,6 +108,13 @@ def test_encoding_by_distinct_words_equals_encoding_whole_texts(monkeypatch, nam
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == plain_ids(texts, name)
 
 
+def test_the_encoder_reaches_a_worker_that_lacks_the_package(spark, tmp_path):
+    shared = broadcast_object(spark, WordEncoder())
+    load = "import pickle, sys; sys.modules['barsieve'] = None; pickle.load(sys.stdin.buffer)"
+    with open(shared._path, "rb") as sent:
+        subprocess.run([sys.executable, "-c", load], stdin=sent, cwd=tmp_path, check=True)
+
+
 def test_the_written_sequences_hold_every_id_once(spark, tiny_data, tmp_path):
     output = str(tmp_path / "out")
     pieces = pack_by_histogram(spark, tiny_data, 1024, output=output).toPandas()
