@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # From a state and an element to the next state, which has the same type.
 Step = Callable[[Column, Column], Column]
 
-MIN_STRIDE = 16
+MIN_STRIDE = 8
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -27,22 +27,30 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 def scan(values: Column, start: Column, step: Step) -> Column:
     """The state after each of one or more values.
 
-    Appending to an array copies it. States are therefore gathered in short strides, which keeps the
-    cost of a step the same in a series of any length.
+    Spark copies an accumulator at every step. So a first pass keeps only the state at the start of
+    each short stride, and a second one gathers the states within the strides.
     """
-    stride = F.greatest(F.cbrt(F.size(values)).cast("int"), F.lit(MIN_STRIDE))
+    n_values = F.size(values)
+    stride = F.greatest(F.cbrt(n_values).cast("int"), F.lit(MIN_STRIDE))
 
-    def next_state(states: Column, value: Column) -> Column:
-        return F.array_append(states, step(last_of(states), value))
+    def places(first: Column) -> Column:
+        return F.sequence(first, F.least(first + stride - 1, n_values))
 
-    def next_stride(strides: Column, first: Column) -> Column:
-        seed = F.array(last_of(last_of(strides)))
-        states = F.aggregate(F.slice(values, first, stride), seed, next_state)
-        return F.array_append(strides, F.slice(states, 2, stride))
+    def step_at(state: Column, place: Column) -> Column:
+        return step(state, F.element_at(values, place))
 
-    firsts = F.sequence(F.lit(1), F.size(values), stride)
-    strides = F.aggregate(firsts, F.array(F.array(start)), next_stride)
-    return F.slice(F.flatten(strides), 2, F.size(values))
+    def next_seed(seeds: Column, first: Column) -> Column:
+        return F.array_append(seeds, F.aggregate(places(first - stride), last_of(seeds), step_at))
+
+    def next_state(states: Column, place: Column) -> Column:
+        return F.array_append(states, step_at(last_of(states), place))
+
+    def states_from(first: Column, seed: Column) -> Column:
+        return F.slice(F.aggregate(places(first), F.array(seed), next_state), 2, stride)
+
+    firsts = F.sequence(F.lit(1), n_values, stride)
+    seeds = F.aggregate(F.slice(firsts, 2, n_values), F.array(start), next_seed)
+    return F.flatten(F.zip_with(firsts, seeds, states_from))
 
 
 def last_of(values: Column) -> Column:
