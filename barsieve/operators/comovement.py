@@ -1,7 +1,9 @@
 """Grouping symbols whose return vectors have a cosine above a threshold.
 
-Vectors that share a hash bucket are compared by matrix products, in tiles of bounded size. A tile
-reports a link count and a local group per symbol and never the pairs themselves, so output stays
+Each vector gets a sketch of bits, and bands of these bits name its buckets. Only sketches are sent
+to all buckets. A vector follows only to where its sketch first meets one that is close enough, so a
+symbol that resembles no other is never copied. Both steps compare by matrix products, in tiles of
+bounded size. A tile reports one row per symbol and never the pairs themselves, so output stays
 linear even if a third of all symbols are linked to each other.
 """
 
@@ -22,31 +24,51 @@ from barsieve.sources.scratch import pin, spill
 # Buckets are uneven, so there are this many for each tile's worth of vectors.
 BUCKETS_PER_TILE = 2
 
+# Two sketches are compared on so many of their bits.
+DISTANCE_BITS = 1024
+WORD_BITS = 64
+
+TILE_KEY = ("band", "bucket", "low_shard", "high_shard")
+
 
 class Hashing(NamedTuple):
-    """Each of `bands` puts a vector into a bucket by its side of `bits` random hyperplanes."""
+    """A sketch has a vector's side of many random hyperplanes; each of `bands` takes `bits` of them.
+
+    The sketches of linked vectors differ in at most `max_distance` of the first `DISTANCE_BITS`.
+    """
 
     bits: int
     bands: int
+    max_distance: int
 
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """One row per vector, with its bucket in each band."""
-        numbers = []
-        for band in range(self.bands):
-            planes = np.random.default_rng(band).standard_normal((vectors.shape[1], self.bits))
-            numbers.append((vectors @ planes > 0) @ (1 << np.arange(self.bits)))
-        return np.column_stack(numbers)
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """One row of words per vector."""
+        words = []
+        for word in range(math.ceil(max(DISTANCE_BITS, self.bits * self.bands) / WORD_BITS)):
+            planes = np.random.default_rng(word).standard_normal((vectors.shape[1], WORD_BITS))
+            words.append(np.packbits(vectors @ planes > 0, axis=1).view(np.int64))
+        return np.hstack(words)
+
+    def buckets(self, sketches: np.ndarray) -> np.ndarray:
+        """One row per sketch, with its bucket in each band."""
+        sides = _sides(sketches, self.bits * self.bands).reshape(-1, self.bands, self.bits)
+        return sum(sides[:, :, bit].astype(np.int64) << bit for bit in range(self.bits))
 
 
 def choose_hashing(n_tiles: float, threshold: float, miss_chance: float) -> Hashing:
     """The hashing (Charikar, 2002) whose buckets mostly fit into a tile.
 
-    It has as many bands as it takes for a pair right at the threshold to share a bucket except with
-    `miss_chance`.
+    A pair right at the threshold is missed if it shares no bucket, or if its sketches are too far
+    apart. Each of the two gets half of `miss_chance`.
     """
     bits = math.ceil(math.log2(BUCKETS_PER_TILE * (n_tiles + 1)))
-    same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-    return Hashing(bits, math.ceil(math.log(miss_chance) / math.log1p(-same_bucket)))
+    flip_chance, allowed = math.acos(threshold) / math.pi, miss_chance / 2
+    bands = math.ceil(math.log(allowed) / math.log1p(-((1 - flip_chance) ** bits)))
+    distances = np.ones(1)
+    for _ in range(DISTANCE_BITS):
+        distances = np.convolve(distances, [1 - flip_chance, flip_chance])
+    at_least = np.cumsum(distances[::-1])[::-1]
+    return Hashing(bits, bands, int(np.flatnonzero(at_least > allowed)[-1]))
 
 
 def linked_groups(
@@ -62,12 +84,14 @@ def linked_groups(
         F.any_value("vector").alias("vector"),
     )
     hashing = choose_hashing(vectors.n_symbols / vectors.tile_rows, threshold, miss_chance)
-    entries = _hashed(originals, vectors, hashing)
+    originals = pin(with_sketches(originals, hashing))
+    compared = candidates(originals, hashing, vectors.tile_rows).join(
+        originals.drop("fingerprint"), "symbol"
+    )
     found = pin(
-        _tiles(entries.drop("fingerprint"))
-        .groupBy("band", "bucket", "low_shard", "high_shard")
-        .applyInArrow(
-            lambda tile: _link_tile(tile, threshold), "symbol string, root string, n_links long"
+        compared.groupBy(*TILE_KEY).applyInArrow(
+            lambda tile: _link_tile(tile, hashing, threshold),
+            "symbol string, root string, n_links long",
         )
     )
 
@@ -89,19 +113,32 @@ def linked_groups(
     return members.select("symbol", "group_symbol", "group_size", "n_links")
 
 
-def _hashed(rows: DataFrame, vectors: ReturnVectors, hashing: Hashing) -> DataFrame:
-    """One entry per vector and band, with the number of shards that its bucket is cut into."""
+def with_sketches(rows: DataFrame, hashing: Hashing) -> DataFrame:
+    """Add the `sketch` of each `vector`."""
+
+    @F.arrow_udf("array<long>")
+    def sketches(vector: pa.Array) -> pa.Array:
+        return as_lists(hashing.sketches(as_matrix(vector)))
+
+    return rows.withColumn("sketch", sketches("vector"))
+
+
+def candidates(sketched: DataFrame, hashing: Hashing, tile_rows: int) -> DataFrame:
+    """Each `symbol` with the tiles, and its `shard` there, in which it may have a link."""
 
     @F.arrow_udf("array<long>")
-    def buckets(vector: pa.Array) -> pa.Array:
-        return as_lists(hashing.buckets(as_matrix(vector)))
+    def buckets(sketch: pa.Array) -> pa.Array:
+        return as_lists(hashing.buckets(as_matrix(sketch)))
 
-    hashed = pin(rows.withColumn("buckets", buckets("vector")))
-    entries = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
+    bucketed = sketched.select("symbol", "sketch", buckets("sketch").alias("buckets"))
+    entries = bucketed.select("symbol", "sketch", F.posexplode("buckets").alias("band", "bucket"))
     # A tile holds two shards, so only a bucket larger than that is worth cutting.
-    n_shards = F.ceil(F.count("*") / (2 * vectors.tile_rows)).alias("n_shards")
+    n_shards = F.ceil(F.count("*") / (2 * tile_rows)).alias("n_shards")
     crowded = spill(entries.groupBy("band", "bucket").agg(n_shards).where(F.col("n_shards") > 1))
-    return entries.join(crowded, ["band", "bucket"], "left").fillna({"n_shards": 1})
+    tiles = _tiles(entries.join(crowded, ["band", "bucket"], "left").fillna({"n_shards": 1}))
+    return tiles.groupBy(*TILE_KEY).applyInArrow(
+        lambda tile: _close_sketches(tile, hashing), tiles.drop("sketch").schema.toNullable()
+    )
 
 
 def _tiles(entries: DataFrame) -> DataFrame:
@@ -116,12 +153,26 @@ def _tiles(entries: DataFrame) -> DataFrame:
     )
 
 
-def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
+def _sides(sketches: np.ndarray, n: int) -> np.ndarray:
+    """The first `n` bits of each sketch."""
+    return np.unpackbits(sketches.view(np.uint8), axis=1, count=n)
+
+
+def _close_sketches(tile: pa.Table, hashing: Hashing) -> pa.Table:
+    """The entries of one tile that meet a close sketch here for the first time."""
+    signs = _sides(as_matrix(tile["sketch"]), DISTANCE_BITS).astype(np.float32) * 2 - 1
+    is_close = np.zeros(len(tile), bool)
+    for a, b in _pairs(tile, hashing, signs, DISTANCE_BITS - 2 * hashing.max_distance):
+        is_close[a] = is_close[b] = True
+    return tile.drop_columns("sketch").filter(is_close)
+
+
+def _link_tile(tile: pa.Table, hashing: Hashing, threshold: float) -> pa.Table:
     """The linked symbols of one tile, each with its link count and its local group's first."""
     tile = tile.sort_by("symbol")
     symbols, copies = tile["symbol"], tile["copies"].to_numpy()
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for a, b in _links(tile, threshold):
+    for a, b in _pairs(tile, hashing, as_matrix(tile["vector"]), threshold):
         np.add.at(n_links, a, copies[b])
         np.add.at(n_links, b, copies[a])
         roots = _united(roots, a, b)
@@ -132,11 +183,13 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     )
 
 
-def _links(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers at both ends of the tile's links, one bounded strip of rows at a time."""
-    vectors, shards = as_matrix(tile["vector"]), tile["shard"].to_numpy()
+def _pairs(
+    tile: pa.Table, hashing: Hashing, vectors: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of the pairs whose product reaches the threshold, a bounded strip at a time."""
+    shards = tile["shard"].to_numpy()
     low, high, band = (tile[name][0].as_py() for name in ("low_shard", "high_shard", "band"))
-    earlier_bands = as_matrix(tile["buckets"]).T[:band]
+    earlier_bands = hashing.buckets(as_matrix(tile["sketch"])).T[:band]
     left, right = np.flatnonzero(shards == low), np.flatnonzero(shards == high)
     others = vectors[right].T
     for strip in np.array_split(left, len(left) * len(right) // MAX_MATRIX_CELLS + 1):
@@ -144,7 +197,7 @@ def _links(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.nd
         a, b = strip[rows], right[columns]
         if low == high:
             a, b = a[a < b], b[a < b]
-        # A link belongs to the first band that brings its two ends together.
+        # A pair belongs to the first band that brings its two ends together.
         for buckets in earlier_bands:
             unseen = buckets[a] != buckets[b]
             a, b = a[unseen], b[unseen]

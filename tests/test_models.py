@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from barsieve.operators.clustering import with_clusters
-from barsieve.operators.comovement import linked_groups
+from barsieve.operators.comovement import candidates, choose_hashing, linked_groups, with_sketches
 from barsieve.operators.factors import leading_factors
 from barsieve.operators.neighbours import nearest_peers
 from barsieve.operators.vectors import DEFAULT_TILE_ROWS, TILE_ROWS_SETTING, return_vectors
@@ -111,6 +111,29 @@ def test_every_link_is_found_and_counted_once(
     assert list(found.group_symbol) == list(planted_returns.index[reach.argmax(axis=1)])
 
 
+@pytest.mark.parametrize("n_tiles", [1, 100])
+def test_only_vectors_with_a_likely_link_are_copied_however_many_bands_there_are(spark, n_tiles):
+    rng = np.random.default_rng(1)
+    loners = rng.normal(size=(60, 200)) + rng.normal(size=200) * 0.7
+    twins = loners[:5] + rng.normal(size=(5, 200)) * 0.3
+    rows = [(f"S{n:02d}", row.tolist()) for n, row in enumerate(np.vstack([loners, twins]))]
+    hashing = choose_hashing(n_tiles, 0.9, 1e-12)
+    vectors = spark.createDataFrame(rows, "symbol string, vector array<double>")
+    copied = candidates(with_sketches(vectors, hashing), hashing, DEFAULT_TILE_ROWS)
+    linked = [f"S{n:02d}" for n in (*range(5), *range(60, 65))]
+    assert column_of(copied, "symbol", "symbol") == linked
+
+
+def test_pairs_right_at_the_threshold_are_missed_no_more_often_than_allowed():
+    axes = np.linalg.qr(np.random.default_rng(2).normal(size=(4000, 300, 2))).Q
+    ends = axes[:, :, 0], axes @ [0.9, np.sqrt(1 - 0.9**2)]
+    hashing = choose_hashing(10, 0.9, 0.1)
+    a, b = map(hashing.sketches, ends)
+    too_far = np.unpackbits((a ^ b).view(np.uint8), axis=1).sum(axis=1) > hashing.max_distance
+    never_meet = (hashing.buckets(a) != hashing.buckets(b)).all(axis=1)
+    assert 0.02 < too_far.mean() < 0.06 and 0.02 < never_meet.mean() < 0.06
+
+
 def test_factors_are_the_leading_singular_vectors(spark, data, tmp_path):
     found = return_factor_model(spark, data, str(tmp_path)).toPandas().sort_values("symbol")
     stored = Outputs(spark, str(tmp_path)).table("return_factors").read()
