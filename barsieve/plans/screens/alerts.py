@@ -1,6 +1,7 @@
 """Whole runs, from the landed inputs to digests in the outbox table that a mailer reads.
 
-The outbox has one entry per profile and date. A run replaces its own entry and no other.
+The outbox has one entry per profile and date. A run replaces its own entry and no other, and is
+refused while another run of its profile is at work on the same output folder.
 """
 
 from datetime import date
@@ -135,5 +136,7 @@ def _alert(
     outputs: Outputs,
 ) -> DataFrame:
     """Report the symbols that could not be judged, and post the digest of the others."""
-    hits = hits_with_rejects(latest, universe, profile, outputs)
-    return post_digest(hits, profile, run_date, data, outputs)
+    with outputs.lease(profile.name) as confirm:
+        hits = hits_with_rejects(latest, universe, profile, outputs)
+        confirm()
+        return post_digest(hits, profile, run_date, data, outputs)

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from barsieve.plans.screens.alerts import crypto_alert_run, equity_alert_run
 from barsieve.plans.screens.ledger import scheduled_alert_run
 from barsieve.plans.screens.scheduled import equity_scheduled_run
 from barsieve.sources.leases import LEASE_SETTING, LeaseLost, RunRefused, draw_number, lease
@@ -90,6 +91,17 @@ def test_a_running_profile_refuses_only_its_own_kind(spark, tmp_path):
     assert outline(ledger) == [("refused", None, None, None), ("posted", 1, 2, "B")]
 
 
+@pytest.mark.parametrize(
+    ("profile", "run"), [("equity", equity_alert_run), ("crypto", crypto_alert_run)]
+)
+def test_a_single_alert_run_is_refused_while_another_holds_the_lease(spark, tmp_path, profile, run):
+    data, output = inputs(tmp_path / "data", equity_bars=FLAT), tmp_path / "out"
+    abandon_lease(output / "leases" / profile, 1, age=0)
+    with pytest.raises(RunRefused):
+        run(spark, data, str(output))
+    assert [path.name for path in output.iterdir()] == ["leases"]
+
+
 @pytest.mark.parametrize("n_writes", [2, 4, 5, 6])
 def test_the_rerun_of_a_dead_attempt_loses_and_doubles_nothing(spark, tmp_path, n_writes):
     data, output = inputs(tmp_path / "data", equity_bars=FLAT), tmp_path / "out"
