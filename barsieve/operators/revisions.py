@@ -1,74 +1,168 @@
 """Screening the past as it was known at the time, although bars came late and were corrected.
 
-A symbol has a run on each date on which something of it was fetched. Most runs only add bars at the
-end, and the rules never look ahead, so one pass over a history serves all such runs. Only a run
-that alters the past begins a new edition of the history, with a pass of its own.
+A symbol has a run on each date on which something of it was fetched. One fold goes through its runs
+in order, and each run resumes the screen state right before the oldest bar that it changes. Where
+later runs will resume is known beforehand, so snapshots are taken only there, and are dropped after
+their last use. A run thus costs the bars from its oldest change on, however long the history is.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsieve.functions.folds import bound, last_of, null_of, record, scan
 from barsieve.functions.numbers import holds
+from barsieve.operators.incremental import STATE_TYPE, advanced
 from barsieve.operators.series import BARS, Series
-from barsieve.sources.scratch import pin
+from barsieve.profiles import Profile
 
 RUNS = Series(("symbol",), ("as_of",))
 VERSIONS = Series(("symbol", "ts"), ("as_of",))
+ALL_VERSIONS = Series(("symbol",), ("ts", "as_of"))
+
+# A snapshot is the state before the version at `place`. The run of `needed_until` uses it last.
+_SNAPSHOTS = f"array<struct<place int, needed_until date, state {STATE_TYPE}>>"
 
 
 def daily_versions(deliveries: DataFrame, as_of: Column, precedence: Sequence[str]) -> DataFrame:
-    """Each bar's `price` at the end of every date `as_of` on which it was delivered."""
+    """Each bar's `price` at the end of every date `as_of` on which it was delivered.
+
+    `is_news` marks a bar's first version and those that change its price. The rows come partitioned
+    by symbol.
+    """
     rank = F.struct(*precedence) if len(precedence) > 1 else precedence[0]
     dated = deliveries.groupBy("symbol", "ts", as_of.alias("as_of"))
-    return dated.agg(F.max_by("price", rank).alias("price"))
+    versions = dated.agg(F.max_by("price", rank).alias("price")).repartition("symbol")
+    is_news = VERSIONS.lag("as_of").isNull() | ~F.col("price").eqNullSafe(VERSIONS.lag("price"))
+    return versions.withColumn("is_news", is_news)
+
 
+def run_states(versions: DataFrame, profile: Profile, seeds: DataFrame | None = None) -> DataFrame:
+    """The screen `state` after each run with news, and the date of the next such as `next_run`.
+
+    `seeds` gives symbols the `seed` state after their bars before all those of `versions`.
+    """
+    histories = _planned(versions.where("is_news"))
+    if seeds is None:
+        histories = histories.withColumn("seed", null_of(STATE_TYPE))
+    else:
+        histories = histories.join(seeds.select("symbol", "seed"), "symbol", "left")
+    return histories.select("symbol", F.inline_outer(_states_of_runs(profile)))
 
-def judge_runs(versions: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """One row per run, with the columns that `judge` gave the last bar that the run saw.
 
-    `judge` takes prices and flags every bar without sight of later ones. `next_run` is the date of
-    the symbol's following run, and `n_final` counts the bars seen whose price still stands.
+def run_prices(versions: DataFrame) -> DataFrame:
+    """For each run with news, its `next_run` and a row for every bar that it saw.
+
+    This is for a screen that starts afresh in every run, and needs no shuffle.
     """
-    price = F.col("price")
-    described = versions.repartition("symbol").withColumns(
+    news = versions.where("is_news").withColumns(
         {
-            "is_news": VERSIONS.lag("as_of").isNull() | ~price.eqNullSafe(VERSIONS.lag(price)),
-            "is_final": price.eqNullSafe(F.max_by(price, "as_of").over(VERSIONS.whole)),
+            "until": VERSIONS.lead("as_of"),
+            "dates": F.sort_array(F.collect_set("as_of").over(RUNS.whole)),
         }
     )
-    described = pin(described)
-    runs = pin(_runs(described))
-    editions = _editions(described.where("is_news"), runs)
-    counted = editions.withColumn("n_final", F.count_if("is_final").over(BARS.so_far))
-    judged = judge(counted.drop("is_final")).withColumns(
-        {"edition": F.col("symbol.edition"), "symbol": F.col("symbol.symbol")}
+    runs = F.transform("dates", lambda day, n: record(as_of=day, next_run=F.get("dates", n + 1)))
+    seen_in = F.filter(runs, lambda run: is_within(run.as_of, F.col("as_of"), F.col("until")))
+    return news.select("symbol", "ts", "price", F.inline_outer(seen_in))
+
+
+def run_summaries(versions: DataFrame) -> DataFrame:
+    """Every run, with the date of the last one up to it that had news as `changed_on`.
+
+    `n_final` counts the bars that it saw at a price that still stands.
+    """
+    is_final = F.col("price").eqNullSafe(F.max_by("price", "as_of").over(VERSIONS.whole))
+    marked = versions.withColumn("final", is_final.cast("int"))
+    gains = marked.withColumn("gain", F.col("final") - F.zeroifnull(VERSIONS.lag("final")))
+    runs = gains.groupBy("symbol", "as_of").agg(
+        F.max("is_news").alias("has_news"), F.sum("gain").alias("gain")
     )
-    return runs.join(judged, ["symbol", "edition", "ts"]).drop("edition", "last_edition")
+    changed_on = F.max(F.when(F.col("has_news"), F.col("as_of"))).over(RUNS.so_far)
+    n_final = F.sum("gain").over(RUNS.so_far)
+    return runs.select("symbol", "as_of", changed_on.alias("changed_on"), n_final.alias("n_final"))
+
 
+def is_within(day: Column, since: Column, until: Column) -> Column:
+    """Whether a day is `since` or later, and before `until` unless that is null."""
+    return (day >= since) & ~holds(day >= until)
 
-def _runs(versions: DataFrame) -> DataFrame:
-    """Each run with the last bar that it saw as `ts`, and its edition."""
-    fetched = versions.groupBy("symbol", "as_of").agg(
-        F.min(F.when(F.col("is_news"), F.col("ts"))).alias("oldest_news"),
-        F.max("ts").alias("newest"),
+
+def _planned(news: DataFrame) -> DataFrame:
+    """One row per symbol, with its `versions` by bar and date, and its `runs` by date.
+
+    A run has the places among the versions of the oldest bar that it changes, as `start`, and of the
+    last version that it sees, as `end`. A bar at which runs start has the last one's date.
+    """
+    placed = news.withColumns(
+        {
+            "place": F.row_number().over(ALL_VERSIONS.ordered),
+            "bar_place": F.rank().over(BARS.ordered),
+            "until": VERSIONS.lead("as_of"),
+        }
+    ).withColumns(
+        {
+            "start": F.min("bar_place").over(RUNS.within("as_of").whole),
+            "end": F.max("place").over(RUNS.ordered),
+        }
     )
-    alters_past = holds(F.col("oldest_news") <= F.max("newest").over(RUNS.before))
-    return fetched.withColumn("alters_past", alters_past).select(
-        "symbol",
-        "as_of",
-        RUNS.lead("as_of").alias("next_run"),
-        F.max("newest").over(RUNS.so_far).alias("ts"),
-        F.count_if("alters_past").over(RUNS.so_far).alias("edition"),
-        F.count_if("alters_past").over(RUNS.whole).alias("last_edition"),
+    starts_run = F.col("bar_place") == F.col("start")
+    last_start = F.max(F.when(starts_run, F.col("as_of"))).over(VERSIONS.whole)
+    needed_until = F.when(F.col("place") == F.col("bar_place"), last_start)
+    version = F.struct("place", "needed_until", "as_of", "until", "ts", "price")
+    run = F.when(starts_run, F.struct("as_of", "start", "end"))
+    return (
+        placed.withColumn("needed_until", needed_until)
+        .groupBy("symbol")
+        .agg(
+            F.sort_array(F.collect_list(version)).alias("versions"),
+            F.sort_array(F.collect_list(run)).alias("runs"),
+        )
     )
 
 
-def _editions(news: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every edition as a price series of its own, whose `symbol` is a struct that names it."""
-    placed = news.join(runs.drop("ts", "next_run"), ["symbol", "as_of"])
-    lasting = placed.withColumn("until", F.coalesce(VERSIONS.lead("edition") - 1, "last_edition"))
-    return lasting.withColumn("edition", F.explode(F.sequence("edition", "until"))).select(
-        F.struct("symbol", "edition").alias("symbol"), "ts", "price", "is_final"
-    )
+@cache
+def _states_of_runs(profile: Profile) -> Column:
+    runs = F.col("runs")
+
+    def described(snapshots: Column, n: Column) -> Column:
+        dates = {"as_of": F.get(runs, n).as_of, "next_run": F.get(runs, n + 1).as_of}
+        return record(**dates, state=last_of(snapshots).state)
+
+    first = F.array(F.struct(F.lit(1), F.lit(None), "seed")).cast(_SNAPSHOTS)
+    return F.transform(scan(runs, first, lambda held, run: _after(held, run, profile)), described)
+
+
+def _after(snapshots: Column, run: Column, profile: Profile) -> Column:
+    """The snapshots that later runs need, and last the state after all bars that this one sees."""
+    versions = F.col("versions")
+
+    def is_needed(point: Column) -> Column:
+        return point.needed_until > run.as_of
+
+    def go_to(taken: Column, place: Column) -> Column:
+        last = last_of(taken)
+
+        def state_after(bars: Column) -> Column:
+            moved = bound(last.state, lambda state: advanced(state, bars, profile))
+            return F.when(F.size(bars) > 0, moved).otherwise(last.state)
+
+        passed = F.slice(versions, last.place, place - last.place)
+        seen = F.filter(passed, lambda version: is_within(run.as_of, version.as_of, version.until))
+        point = {"place": place, "needed_until": F.get(versions, place - 1).needed_until}
+        return F.array_append(taken, record(**point, state=bound(seen, state_after)))
+
+    def resume(valid: Column) -> Column:
+        def thinned(taken: Column) -> Column:
+            # The snapshot that was resumed from has been taken again if it is still needed.
+            def is_kept(snapshot: Column, n: Column) -> Column:
+                return (n == F.size(taken) - 1) | ((n != F.size(valid) - 1) & is_needed(snapshot))
+
+            return F.filter(taken, is_kept)
+
+        since = last_of(valid).place
+        stops = F.filter(F.slice(versions, since, run.end + 1 - since), is_needed).place
+        return F.aggregate(F.array_append(stops, run.end + 1), valid, go_to, thinned)
+
+    return bound(F.filter(snapshots, lambda snapshot: snapshot.place <= run.start), resume)

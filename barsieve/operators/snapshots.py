@@ -26,7 +26,7 @@ BLOCK_SCHEMA = (
 
 
 def news_blocks(versions: DataFrame) -> DataFrame:
-    """Gather bars of `ts`, `fetched_at` and `price`, one version of each, into blocks of `news`."""
+    """Gather versions of bars, with `ts`, `fetched_at` and `price`, into blocks of `news`."""
     bars = versions.select("symbol", "ts", "fetched_at", "price", quarter_no("ts").alias("quarter"))
     return gathered(bars, BARS.within("quarter")).withColumnRenamed("bars", "news")
 
@@ -35,7 +35,8 @@ def merge_news(news: DataFrame, stored: DataFrame) -> DataFrame:
     """All blocks of either side, with the latest fetch of each bar.
 
     `is_rewritten` marks a block that gained a version, and `repriced_at` is its first bar that is
-    new or has another price. `stored_until` is the last bar that it had before.
+    new or had another price at some time. `stored_until` is the last bar that it had before, and
+    `superseded` holds the versions that a later fetch replaced.
     """
     joined = news.join(stored.withColumnRenamed("bars", "old"), BLOCK_KEY, "full")
     return joined.select(*stored.drop("bars").columns, F.inline_outer(_merged()))
@@ -57,6 +58,7 @@ def resumed(blocks: DataFrame, profile: Profile) -> DataFrame:
 
     Gives one row per symbol with a rewritten block: its new `state`, the `blocks` to store, how
     many bars were folded, the `oldest_ts` that was repriced and the `last_ts` that it had before.
+    `seed` is the state before the folded bars, and `versions` has these, superseded ones included.
     """
     histories = gathered(blocks, BLOCKS).withColumnRenamed("bars", "held")
     rewritten = histories.where(F.array_contains("held.is_rewritten", True))
@@ -65,24 +67,32 @@ def resumed(blocks: DataFrame, profile: Profile) -> DataFrame:
 
 @cache
 def _merged() -> Column:
-    old = F.coalesce("old", F.array())
-
-    def latest(versions: Column) -> Column:
-        return F.filter(versions, lambda bar, n: ~bar.ts.eqNullSafe(F.get(versions, n + 1).ts))
+    old, news = F.coalesce("old", F.array()), F.coalesce("news", F.array())
 
     def differs(bar: Column, n: Column) -> Column:
         return ~(bar.ts.eqNullSafe(F.get(old, n).ts) & bar.price.eqNullSafe(F.get(old, n).price))
 
-    def described(bars: Column) -> Column:
-        return record(
-            bars=bars,
-            is_rewritten=bars != old,
-            repriced_at=F.get(F.filter(bars, differs), 0).ts,
-            stored_until=last_of(old).ts,
-        )
+    def wavers(bar: Column, n: Column) -> Column:
+        following = F.get(news, n + 1)
+        return (bar.ts == following.ts) & ~bar.price.eqNullSafe(following.price)
+
+    def settled(versions: Column) -> Column:
+        def is_superseded(bar: Column, n: Column) -> Column:
+            return bar.ts.eqNullSafe(F.get(versions, n + 1).ts)
+
+        def described(bars: Column) -> Column:
+            repriced = F.filter(bars, differs), F.filter(news, wavers)
+            return record(
+                bars=bars,
+                superseded=F.filter(versions, is_superseded),
+                is_rewritten=bars != old,
+                repriced_at=F.least(*(F.get(found, 0).ts for found in repriced)),
+                stored_until=last_of(old).ts,
+            )
+
+        return bound(F.filter(versions, lambda bar, n: ~is_superseded(bar, n)), described)
 
-    versions = F.sort_array(F.concat(old, F.coalesce("news", F.array())))
-    return F.array(bound(bound(versions, latest), described))
+    return F.array(bound(F.sort_array(F.concat(old, news)), settled))
 
 
 @cache
@@ -112,6 +122,8 @@ def _resumed(profile: Profile) -> Column:
                 n_folded=F.size(F.flatten(redone.bars)),
                 oldest_ts=F.array_min(held.repriced_at),
                 last_ts=F.array_max(held.stored_until),
+                seed=seed,
+                versions=F.flatten(F.concat(redone.bars, F.array_compact(redone.superseded))),
             )
 
         ends = scan(redone, seed, lambda state, block: advanced(state, block.bars, profile))

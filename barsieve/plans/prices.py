@@ -112,10 +112,10 @@ def bar_start(timeframe: str, multiple: int) -> Column:
     return F.col("ts")
 
 
-def merged_closes(closes: DataFrame, timeframe: str, multiple: int) -> DataFrame:
-    """The last known `price` of listed coins in each bar of `multiple` timeframe units."""
+def merged_closes(closes: DataFrame, timeframe: str, multiple: int, *keys: str) -> DataFrame:
+    """The last known `price` per listed coin, `keys` and bar of `multiple` timeframe units."""
     if multiple > 1:
-        bars = closes.groupBy("symbol", "pos", bar_start(timeframe, multiple).alias("ts"))
+        bars = closes.groupBy("symbol", "pos", *keys, bar_start(timeframe, multiple).alias("ts"))
         return bars.agg(last_known("price").alias("price"))
     return closes
 

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from barsieve.functions import rules
 from barsieve.functions.numbers import finite
 from barsieve.functions.periods import utc_date
-from barsieve.operators.revisions import daily_versions, judge_runs
+from barsieve.operators.membership import narrowed_to
+from barsieve.operators.revisions import daily_versions, run_states, run_summaries
 from barsieve.operators.screening import (
     flag_names,
     judge_daily,
     judge_history,
     judge_moving_history,
+    judge_states,
     signal_rows,
 )
 from barsieve.operators.series import BARS
@@ -88,11 +90,13 @@ def alert_revision_audit(
     only now. `n_revised` counts the bars up to that one that were lacking or have been repriced.
     """
     signals = F.array_compact(flag_names(EQUITY.signals))
-    deliveries = stock_deliveries(spark, data).withColumn("price", finite(F.col("adj_close")))
-    versions = daily_versions(deliveries, utc_date("fetched_at"), ["fetched_at"])
-    listed = versions.join(stock_universe(spark, data), "symbol", "left_semi")
-    runs = judge_runs(listed, lambda prices: judge_history(prices, EQUITY))
-    then = runs.select("as_of", "symbol", "ts", "n_final", signals.alias("held"))
+    deliveries = narrowed_to(stock_deliveries(spark, data), stock_universe(spark, data))
+    priced = deliveries.withColumn("price", finite(F.col("adj_close")))
+    versions = daily_versions(priced, utc_date("fetched_at"), ["fetched_at"])
+    judged = judge_states(run_states(versions, EQUITY), EQUITY).select(
+        "symbol", F.col("as_of").alias("changed_on"), "ts", signals.alias("held")
+    )
+    then = run_summaries(versions).join(judged, ["symbol", "changed_on"])
     replayed = judge_history(listed_stock_prices(spark, data), EQUITY)
     now = replayed.select("symbol", "ts", "bar_no", signals.alias("holds"))
 

@@ -14,9 +14,6 @@ from pyspark.sql.types import StructType
 
 from barsieve.sources.files import names_in, path_exists, read_folders
 
-BUCKETS_SETTING = "spark.barsieve.logBuckets"
-DEFAULT_BUCKETS = 8
-
 BUCKET_SYMBOLS_SETTING = "spark.barsieve.logBucketSymbols"
 DEFAULT_BUCKET_SYMBOLS = 1024
 
@@ -40,30 +37,6 @@ class PartitionedLog:
         return read_folders(self.spark, present, self.schema)
 
 
-@dataclass(frozen=True)
-class SymbolLog:
-    """Rows in hash buckets of their `symbol`. The number of buckets may be raised at any time."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def append(self, rows: DataFrame) -> None:
-        n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        self._with_buckets(n_buckets).append(rows, _bucket(n_buckets))
-
-    def rows_of(self, symbols: DataFrame) -> DataFrame:
-        """All that was logged of these symbols. Only their buckets are opened."""
-        scans = [read_folders(self.spark, [], self.schema)]
-        for n_buckets in map(int, names_in(self.spark, self.path)):
-            (wanted,) = symbols.agg(F.collect_set(_bucket(n_buckets))).first()
-            scans.append(self._with_buckets(n_buckets).read(wanted))
-        return reduce(DataFrame.union, scans).join(symbols, "symbol", "left_semi")
-
-    def _with_buckets(self, n_buckets: int) -> PartitionedLog:
-        return PartitionedLog(self.spark, f"{self.path}/{n_buckets}", self.schema)
-
-
 @dataclass(frozen=True)
 class BlockLog:
     """Versions of one row per `symbol` and `quarter`, in a folder per quarter and bucket.

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from barsieve.sources import leases
 from barsieve.sources.bar_table import BarTable
 from barsieve.sources.inputs import SCHEMAS
-from barsieve.sources.logs import BlockLog, PartitionedLog, SymbolLog
+from barsieve.sources.logs import BlockLog, PartitionedLog
 from barsieve.sources.scratch import new_folder
 from barsieve.sources.tables import StoredTable
 
@@ -22,13 +22,11 @@ _INDICATORS = (
 )
 _TEXT = "subject string, body string"
 _STREAMED_DIGESTS = f"profile string, as_of date, n_hits bigint, n_new bigint, {_TEXT}"
-_DELIVERY = "symbol string, ts timestamp, fetched_at timestamp"
 
-# What each stream that must take in corrections logs of its input.
-PRICE_LOGS = {
-    "equity_digests": f"{_DELIVERY}, price double",
-    "crypto_digests": f"{_DELIVERY}, request_id bigint, record_no int, price double",
-}
+COIN_CLOSES = (
+    "symbol string, ts timestamp, close double, fetched_at timestamp, request_id bigint, "
+    "record_no int"
+)
 SEEN_QUOTES = "received_at timestamp, seq bigint, batch_id bigint"
 
 # Schema and upsert key by table name; tables without a key are appended to. An upsert replaces all
@@ -94,11 +92,7 @@ UPDATED_TABLES = {
         "change string, ts timestamp",
         (),
     ),
-    "coin_closes": (
-        "symbol string, ts timestamp, close double, fetched_at timestamp, request_id bigint, "
-        "record_no int",
-        ("symbol",),
-    ),
+    "coin_closes": (COIN_CLOSES, ("symbol",)),
     "indicator_log": (
         "symbol string, ts timestamp, fetched_at timestamp, price double, late boolean, "
         "ema_50 double, ema_200 double, rsi double",
@@ -134,10 +128,6 @@ class Outputs:
     def block_log(self, job: str, schema: str) -> BlockLog:
         return BlockLog(self.spark, self.path(f"streams/{job}/blocks"), StructType.fromDDL(schema))
 
-    def price_log(self, job: str) -> SymbolLog:
-        schema = StructType.fromDDL(PRICE_LOGS[job])
-        return SymbolLog(self.spark, self.path(f"streams/{job}/prices"), schema)
-
     def seen_quotes(self, job: str) -> PartitionedLog:
         schema = StructType.fromDDL(SEEN_QUOTES)
         return PartitionedLog(self.spark, self.path(f"streams/{job}/seen"), schema)

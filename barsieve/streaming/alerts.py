@@ -1,22 +1,20 @@
 """Posting digests while bars and history answers stream in."""
 
-from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.functions.numbers import finite, holds
 from barsieve.functions.periods import utc_date
 from barsieve.operators.digest import render_digests
 from barsieve.operators.joins import lookup_join
-from barsieve.operators.revisions import daily_versions, judge_runs
-from barsieve.operators.screening import hit_rows, judge_history, judge_moving_history
-from barsieve.operators.series import Series
-from barsieve.plans.prices import coin_universe, stock_universe
+from barsieve.operators.revisions import daily_versions, is_within, run_prices, run_states
+from barsieve.operators.screening import hit_rows, judge_latest, judge_states
+from barsieve.operators.series import BARS, Series, newest_rows
+from barsieve.plans.prices import bar_start, coin_universe, merged_closes, stock_universe
 from barsieve.profiles import (
     COIN_HISTORY_BARS,
     CRYPTO,
@@ -29,52 +27,79 @@ from barsieve.profiles import (
 from barsieve.sources.crypto_json import history_records, select_market
 from barsieve.sources.equity_bars import date_range
 from barsieve.sources.inputs import InputError, Locations, read_input
-from barsieve.sources.outputs import Outputs
+from barsieve.sources.outputs import COIN_CLOSES, Outputs
 from barsieve.sources.parsing import spread_over_cores
 from barsieve.sources.scratch import spill
 from barsieve.sources.universe import listed_only
 from barsieve.streaming.feed import Feed, per_batch
+from barsieve.streaming.histories import CoinHistories, StockHistories
 
 # The hits of a profile's last two runs. Each run also has a row without a signal.
 RECENT_RUNS = "as_of date, signal string, symbol string, pos bigint"
 HIT_HISTORY = Series(("signal", "symbol"), ("as_of",))
 
 
-@dataclass(frozen=True)
-class _Screen:
-    """How one profile gets prices from its input, settles their versions and judges them."""
+class _StockRuns:
+    """Runs of the stock screen, which go on from the snapshot before a batch's oldest change."""
 
-    profile: Profile
-    input_name: str
-    universe: Callable[[SparkSession, Locations], DataFrame]
-    prices_in: Callable[[DataFrame], DataFrame]
-    precedence: Sequence[str]
-    judge: Callable[[DataFrame], DataFrame]
+    profile = EQUITY
+    feed = Feed("equity_digest_runs", "equity_bars", "fetched_at", depends_on_order=True)
 
+    def __init__(self, data: Locations, outputs: Outputs) -> None:
+        self.universe = stock_universe(outputs.spark, data)
+        self.histories = StockHistories(outputs, f"{self.feed.job}/histories")
 
-def _stock_prices(bars: DataFrame) -> DataFrame:
-    return date_range(bars, EQUITY_START).withColumn("price", finite(F.col("adj_close")))
+    def merged(self, bars: DataFrame, batch_id: int) -> DataFrame:
+        daily = date_range(bars, EQUITY_START).groupBy("symbol", "ts", utc_date("fetched_at"))
+        price = finite(F.max_by("adj_close", "fetched_at")).alias("price")
+        versions = daily.agg(F.max("fetched_at").alias("fetched_at"), price)
+        return self.histories.merged(versions, batch_id)
 
+    def judged(self, merged: DataFrame, as_of: Column) -> DataFrame:
+        listed = merged.join(self.universe, "symbol", "left_semi")
+        deliveries = listed.select("symbol", F.inline("versions"))
+        states = run_states(daily_versions(deliveries, as_of, ["fetched_at"]), EQUITY, merged)
+        return listed_only(judge_states(states, EQUITY), self.universe)
 
-def _coin_screen(quote: str, exchange: str, timeframe: str, n_bars: int) -> _Screen:
-    def prices_in(payloads: DataFrame) -> DataFrame:
-        answers = select_market(payloads, quote, timeframe, exchange)
-        records = history_records(spread_over_cores(answers, "request_id"), ["close"])
-        return records.withColumnRenamed("close", "price")
+    def store(self, merged: DataFrame, batch_id: int) -> None:
+        self.histories.log_closed(merged, batch_id)
+        self.histories.store_current(merged, batch_id)
 
-    judge = partial(judge_moving_history, profile=CRYPTO, n=n_bars)
-    precedence = ["fetched_at", "request_id", "record_no"]
-    return _Screen(CRYPTO, "crypto_payloads", coin_universe, prices_in, precedence, judge)
 
+class _CoinRuns:
+    """Runs of the coin screen, each of which starts afresh on a coin's newest bars."""
 
-STOCKS = _Screen(
-    EQUITY,
-    "equity_bars",
-    stock_universe,
-    _stock_prices,
-    ["fetched_at"],
-    lambda prices: judge_history(prices, EQUITY),
-)
+    profile = CRYPTO
+    feed = Feed("crypto_digest_runs", "crypto_payloads", "fetched_at", depends_on_order=True)
+
+    def __init__(
+        self,
+        data: Locations,
+        outputs: Outputs,
+        quote: str,
+        exchange: str,
+        timeframe: str,
+        multiple: int,
+        n_bars: int,
+    ) -> None:
+        self.universe = coin_universe(outputs.spark, data)
+        self.market, self.bar_length = (quote, timeframe, exchange), (timeframe, multiple)
+        closes = outputs.stream_state(f"{self.feed.job}/histories", COIN_CLOSES)
+        self.histories = CoinHistories(closes, bar_start(timeframe, multiple), n_bars)
+
+    def merged(self, payloads: DataFrame, batch_id: int) -> DataFrame:
+        answers = spread_over_cores(select_market(payloads, *self.market), "request_id")
+        return self.histories.merged(spill(history_records(answers, ["close"])))
+
+    def judged(self, merged: DataFrame, as_of: Column) -> DataFrame:
+        deliveries, run = merged.withColumnRenamed("close", "price"), ("as_of", "next_run")
+        versions = daily_versions(deliveries, as_of, ["fetched_at", "request_id", "record_no"])
+        closes = listed_only(run_prices(versions), self.universe)
+        bars, series = merged_closes(closes, *self.bar_length, *run), BARS.within(*run)
+        return judge_latest(newest_rows(bars, self.histories.n_bars, series), CRYPTO, series)
+
+    def store(self, merged: DataFrame, batch_id: int) -> None:
+        self.histories.store_current(merged, batch_id)
 
 
 def stream_alert_digests(
@@ -87,6 +112,7 @@ def stream_alert_digests(
     quote: str = HOME_CURRENCY,
     exchange: str = DEFAULT_FEED,
     timeframe: str = "day",
+    multiple: int = 1,
     n_bars: int = COIN_HISTORY_BARS,
 ) -> DataFrame:
     """Post a digest to `stream_outbox/<profile>` whenever the stock or coin screen gains hits.
@@ -94,46 +120,56 @@ def stream_alert_digests(
     Each screen has a run per UTC date on which its input was fetched, over all that was known by
     that date's end. A hit is new if the run before did not have it. A digest lists all of its run's
     hits. It is brought up to date while its date is the latest, and never changes afterwards. With
-    only one of the landing folders, only that screen runs. The last four options pick the coin
+    only one of the landing folders, only that screen runs. The last five options pick the coin
     market, and must stay the same for an output folder.
+
+    A batch reads a stock's bars from the quarter of its oldest change on, and a coin's newest bars.
     """
     if every and not (bar_landing or payload_landing):
         raise InputError("a stream that keeps running needs a landing folder")
-    outputs, coin_screen = Outputs(spark, output), _coin_screen(quote, exchange, timeframe, n_bars)
-    screens = [(STOCKS, bar_landing), (coin_screen, payload_landing)]
+    outputs = Outputs(spark, output)
+    screens = [
+        (partial(_StockRuns, data, outputs), bar_landing),
+        (
+            partial(_CoinRuns, data, outputs, quote, exchange, timeframe, multiple, n_bars),
+            payload_landing,
+        ),
+    ]
     wanted = [(screen, landing) for screen, landing in screens if landing] or screens
     with ThreadPoolExecutor() as pool:
-        list(pool.map(lambda chosen: _post_digests(*chosen, every, data, outputs), wanted))
+        streams = [
+            pool.submit(_post_digests, screen(), landing, every, data, outputs)
+            for screen, landing in wanted
+        ]
+    for stream in streams:
+        stream.result()
     stocks, coins = (outputs.table(f"stream_outbox/{p.name}").read() for p in (EQUITY, CRYPTO))
     return stocks.unionByName(coins)
 
 
 def _post_digests(
-    screen: _Screen, landing: str | None, every: str | None, data: Locations, outputs: Outputs
+    screen: _StockRuns | _CoinRuns,
+    landing: str | None,
+    every: str | None,
+    data: Locations,
+    outputs: Outputs,
 ) -> None:
     spark, profile = outputs.spark, screen.profile
-    feed = Feed(f"{profile.name}_digests", screen.input_name, "fetched_at", depends_on_order=True)
     outbox = outputs.table(f"stream_outbox/{profile.name}")
-    recent, log = outputs.stream_state(feed.job, RECENT_RUNS), outputs.price_log(feed.job)
-    universe, sections = screen.universe(spark, data), read_input(spark, data, "digest_sections")
+    recent = outputs.stream_state(screen.feed.job, RECENT_RUNS)
+    sections = read_input(spark, data, "digest_sections")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        if recent.holds_batch(batch_id) or batch.isEmpty():
-            return
+    def post(batch: DataFrame, merged: DataFrame, batch_id: int) -> None:
         stored = recent.read()
         earlier_days = _dates(stored)
         # What lands after its date has passed counts from the latest run on.
         as_of = F.greatest(utc_date("fetched_at"), F.lit(max(earlier_days, default=None)))
         days = _dates(batch.select(as_of.alias("as_of")))
-        log.append(screen.prices_in(batch))
 
-        touched = spill(universe.join(batch.select("symbol").distinct(), "symbol"))
-        known_since = F.greatest(utc_date("fetched_at"), F.lit(days[0]))
-        versions = daily_versions(log.rows_of(touched), known_since, screen.precedence)
-        runs = listed_only(judge_runs(versions, screen.judge), touched)
+        runs = screen.judged(merged, F.greatest(utc_date("fetched_at"), F.lit(days[0])))
         renewed = hit_rows(runs, profile.signals, "signal", "symbol", "pos", "as_of", "next_run")
         latest = stored.where(F.col("as_of").isin(earlier_days[-1:])).dropna()
-        lasting = lookup_join(latest, touched, ["symbol"], "left_anti")
+        lasting = lookup_join(latest, merged.select("symbol").distinct(), ["symbol"], "left_anti")
 
         day_before = [day for day in earlier_days if day < days[0]][-1:]
         before = stored.where(F.col("as_of").isin(day_before)).dropna()
@@ -142,12 +178,20 @@ def _post_digests(
         digests = _digests(hits.where(F.col("as_of") >= days[0]), sections, profile)
         outbox.upsert(digests, clear=_date_rows(spark, days[:1], profile))
 
-        # The runs go last, so a batch that is run again starts from the same ones.
+        # The runs follow the digests, so digests that are posted again start from the same ones.
         marks = _date_rows(spark, last_two := (day_before + days)[-2:], profile)
         kept = hits.where(F.col("as_of").isin(last_two))
         recent.replace(kept.unionByName(marks, allowMissingColumns=True), batch_id=batch_id)
 
-    feed.run(per_batch(update), data, outputs, landing, every)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if screen.histories.current.holds_batch(batch_id) or batch.isEmpty():
+            return
+        merged = spill(screen.merged(batch, batch_id))
+        if not recent.holds_batch(batch_id):
+            post(batch, merged, batch_id)
+        screen.store(merged, batch_id)
+
+    screen.feed.run(per_batch(update), data, outputs, landing, every)
 
 
 def _dates(rows: DataFrame) -> list[date]:
@@ -162,7 +206,7 @@ def _date_rows(spark: SparkSession, days: list[date], profile: Profile) -> DataF
 
 def _on_each(days: list[date], hits: DataFrame) -> DataFrame:
     """Repeat each hit on the run dates from its own up to its symbol's `next_run`."""
-    lasts = F.filter(F.lit(days), lambda day: (day >= hits.as_of) & ~holds(day >= hits.next_run))
+    lasts = F.filter(F.lit(days), lambda day: is_within(day, hits.as_of, hits.next_run))
     return hits.select(F.explode(lasts).alias("as_of"), "signal", "symbol", "pos")
 
 

@@ -8,16 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.functions.folds import last_few
 from barsieve.operators.screening import judge_states, screen, signal_rows
-from barsieve.operators.series import BARS, price_series
-from barsieve.operators.snapshots import (
-    BLOCK_SCHEMA,
-    blocks_to_resume,
-    merge_news,
-    news_blocks,
-    resumed,
-)
+from barsieve.operators.series import price_series
 from barsieve.plans.prices import bar_start, coin_universe, merged_closes, stock_universe
 from barsieve.profiles import (
     COIN_HISTORY_BARS,
@@ -29,7 +21,6 @@ from barsieve.profiles import (
 )
 from barsieve.sources.crypto_json import (
     checked_records,
-    current_history,
     in_market,
     refused_payloads,
     usable_records,
@@ -41,6 +32,7 @@ from barsieve.sources.parsing import spread_over_cores
 from barsieve.sources.scratch import spill
 from barsieve.sources.universe import listed_only
 from barsieve.streaming.feed import Feed, per_batch
+from barsieve.streaming.histories import CoinHistories, StockHistories
 
 
 def stream_equity_screen(
@@ -59,33 +51,18 @@ def stream_equity_screen(
     outputs, universe = Outputs(spark, output), stock_universe(spark, data)
     signals, corrections = outputs.table("equity_signals"), outputs.table("corrected_stocks")
     feed = Feed("equity_screen", "equity_bars", "fetched_at")
-    current = outputs.stream_state(feed.job, BLOCK_SCHEMA)
-    log = outputs.block_log(feed.job, BLOCK_SCHEMA)
-
-    def blocks_concerned(news: DataFrame, batch_id: int) -> DataFrame:
-        """First the blocks that got a delivery; then those after one whose prices changed."""
-        if not current.exists():
-            return merge_news(news, current.read())
-        news = spill(news)
-        at_hand = current.read().join(news, "symbol", "left_semi")
-        reached = at_hand.select("symbol", F.col("quarter").alias("reached"))
-        past = news.join(reached, "symbol").where(F.col("quarter") < F.col("reached"))
-        merged = spill(merge_news(news, at_hand.unionByName(log.blocks_of(past, batch_id))))
-        later = log.blocks_of(blocks_to_resume(merged), batch_id)
-        return merged.unionByName(later, allowMissingColumns=True)
+    histories = StockHistories(outputs, feed.job)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if current.holds_batch(batch_id):
+        if histories.current.holds_batch(batch_id):
             return
         versions = current_bars(date_range(batch, EQUITY_START), ["adj_close"])
-        news = news_blocks(versions.withColumnRenamed("adj_close", "price"))
-        renewed = spill(resumed(blocks_concerned(news, batch_id), EQUITY))
-        blocks, version = F.col("blocks"), F.lit(batch_id).cast("long").alias("batch_id")
-        closed = renewed.select("symbol", version, F.inline(F.slice(blocks, 1, F.size(blocks) - 1)))
+        merged = histories.merged(versions.withColumnRenamed("adj_close", "price"), batch_id)
+        renewed = spill(merged.drop("seed", "versions"))
         corrected = renewed.where(F.col("oldest_ts") <= F.col("last_ts"))
 
         def record_history() -> None:
-            log.append(closed, renewed.where(F.size(blocks.quarter) > 1).count())
+            histories.log_closed(renewed, batch_id)
             corrections.append(corrected, batch_id)
 
         with ThreadPoolExecutor() as pool:
@@ -93,9 +70,7 @@ def stream_equity_screen(
             latest = judge_states(listed_only(renewed.select("symbol", "state"), universe), EQUITY)
             signals.upsert(signal_rows(latest, EQUITY), renewed, batch_id)
         recorded.result()
-        # The current blocks go last, so a batch that is run again starts from the same ones.
-        reached = renewed.select("symbol", version, F.inline(last_few(blocks, 1)))
-        current.upsert(reached, batch_id=batch_id)
+        histories.store_current(renewed, batch_id)
 
     feed.run(per_batch(update), data, outputs, landing, every)
     return signals.read()
@@ -120,19 +95,13 @@ def stream_crypto_screen(
     """
     outputs, universe = Outputs(spark, output), coin_universe(spark, data)
     closes, signals = outputs.table("coin_closes"), outputs.table("crypto_signals")
+    histories = CoinHistories(closes, bar_start(timeframe, multiple), n_bars)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         answers = spread_over_cores(batch, "request_id")
         checked = spill(checked_records(answers, ["close"], in_market(quote, timeframe, exchange)))
         outputs.table("payload_quarantine").upsert(refused_payloads(checked), batch_id=batch_id)
-
-        records = usable_records(checked)
-        kept = closes.read().join(records.select("symbol").distinct(), "symbol", "left_semi")
-        versions = kept.unionByName(records.select(*kept.columns))
-        merged = current_history(versions, ["close"], keys=["symbol"])
-        recency = F.dense_rank().over(BARS.whole.orderBy(bar_start(timeframe, multiple).desc()))
-        newest = merged.withColumn("recency", recency).where(F.col("recency") <= n_bars)
-        closes.upsert(newest, batch_id=batch_id)
+        histories.store_current(histories.merged(usable_records(checked)), batch_id)
 
         renewed = closes.read_batch(batch_id)
         prices = listed_only(price_series(renewed, "close"), universe)
