@@ -32,7 +32,7 @@ TILE_KEY = ("band", "bucket", "low_shard", "high_shard")
 
 
 class Hashing(NamedTuple):
-    """A sketch has a vector's side of many random hyperplanes; each of `bands` takes `bits` of them.
+    """A sketch has a vector's sides of random hyperplanes; each of `bands` takes `bits` of them.
 
     The sketches of linked vectors differ in at most `max_distance` of the first `DISTANCE_BITS`.
     """
@@ -186,7 +186,7 @@ def _link_tile(tile: pa.Table, hashing: Hashing, threshold: float) -> pa.Table:
 def _pairs(
     tile: pa.Table, hashing: Hashing, vectors: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of the pairs whose product reaches the threshold, a bounded strip at a time."""
+    """The row numbers of pairs whose product reaches the threshold, a bounded strip at a time."""
     shards = tile["shard"].to_numpy()
     low, high, band = (tile[name][0].as_py() for name in ("low_shard", "high_shard", "band"))
     earlier_bands = hashing.buckets(as_matrix(tile["sketch"])).T[:band]

@@ -92,8 +92,8 @@ def is_within(day: Column, since: Column, until: Column) -> Column:
 def _planned(news: DataFrame) -> DataFrame:
     """One row per symbol, with its `versions` by bar and date, and its `runs` by date.
 
-    A run has the places among the versions of the oldest bar that it changes, as `start`, and of the
-    last version that it sees, as `end`. A bar at which runs start has the last one's date.
+    A run has the places among the versions of the oldest bar that it changes, as `start`, and of
+    the last version that it sees, as `end`. A bar at which runs start has the last one's date.
     """
     placed = news.withColumns(
         {
