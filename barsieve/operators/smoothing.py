@@ -58,8 +58,11 @@ class Ema:
     def formulas(self) -> dict[str, str]:
         """Each field of the next state, in SQL over the last `state` and the new `price`."""
         average, weight = f"state.{self.name}", f"{self.weight!r}D"
-        faded = f"pow(1 - {weight}, state.bar_no + 1 - state.{PRICED_AT})"
-        moved = f"({faded} * {average} + price * {weight}) / ({faded} + {weight})"
+        faded = (f"(1 - {weight})", f"pow(1 - {weight}, state.bar_no + 1 - state.{PRICED_AT})")
+        usual, after_gap = (
+            f"({kept} * {average} + price * {weight}) / ({kept} + {weight})" for kept in faded
+        )
+        moved = f"if(state.{LAST_PRICE} IS NULL, {after_gap}, {usual})"
         return {self.name: f"if({average} <> price, {moved}, coalesce({average}, price))"}
 
     def value(self, state: Column) -> Column:
@@ -75,8 +78,8 @@ class Rsi:
     """The relative strength index: smoothed gains as a percentage of gains plus losses.
 
     Only changes between neighbouring priced bars count, and `period` of them are needed. The index
-    is read off the sums when the price moves. A flat stretch of any length then leaves it exactly
-    as it was, although both sums fade to nothing.
+    is read off the sums while the price moves, and held once it stops. A flat stretch of any length
+    then leaves it exactly as it was, although both sums fade to nothing.
     """
 
     period: int = 14
@@ -94,29 +97,30 @@ class Rsi:
     @property
     def state(self) -> tuple[str, ...]:
         """The working columns, which `value_after` and `move_to` read."""
-        return (*(f"_{self.name}_{part}" for part in ("gains", "losses", "level")), N_CHANGES)
+        return (*(f"_{self.name}_{part}" for part in ("gains", "losses", "held")), N_CHANGES)
 
     def formulas(self) -> dict[str, str]:
         """Each field of the next state, in SQL over the last `state` and the new `price`."""
-        gains, losses, level, _ = self.state
-        before, kept = f"state.{LAST_PRICE}", f"{self.kept!r}D"
-        up = f"(state.{gains} * {kept} + greatest(price - {before}, 0))"
-        down = f"(state.{losses} * {kept} + greatest({before} - price, 0))"
-        share = f"if({down} = 0, 100, least({up} * 100 / ({up} + {down}), 100))"
-        skipped = f"price IS NULL OR {before} IS NULL"
+        gains, losses, held, _ = self.state
+        before, up, down = (f"state.{name}" for name in (LAST_PRICE, gains, losses))
+        rise = f"if(price < {before}, 0, price - {before})"
+        fall = f"if(price > {before}, 0, {before} - price)"
+        share = f"if({down} > 0, least({up} * 100 / ({up} + {down}), 100), if({up} > 0, 100, NULL))"
         return {
-            gains: f"if({skipped}, coalesce(state.{gains}, 0), {up})",
-            losses: f"if({skipped}, coalesce(state.{losses}, 0), {down})",
-            level: f"if(price <> {before}, {share}, state.{level})",
+            gains: f"coalesce({up} * {self.kept!r}D + {rise}, {up}, 0)",
+            losses: f"coalesce({down} * {self.kept!r}D + {fall}, {down}, 0)",
+            held: f"if(price <> {before}, NULL, coalesce(state.{held}, {share}))",
         }
 
     def value(self, state: Column) -> Column:
-        is_shown = (state[N_CHANGES] >= self.period) & state[LAST_CHANGE].isNotNull()
-        return F.when(is_shown, state[self.state[2]])
+        gains, losses, held, n_changes = (state[name] for name in self.state)
+        is_shown = (n_changes >= self.period) & state[LAST_CHANGE].isNotNull()
+        return F.when(is_shown, F.coalesce(held, strength_level(gains, losses)))
 
     def value_after(self, change: Column) -> Column:
         """What the index would be after one more bar with the given change."""
-        gains, losses, level, n_changes = map(F.col, self.state)
+        gains, losses, held, n_changes = map(F.col, self.state)
+        level = F.coalesce(held, strength_level(gains, losses))
         moved = strength_level(gains * self.kept + gain(change), losses * self.kept + loss(change))
         return F.when(n_changes + 1 >= self.period, F.when(change == 0, level).otherwise(moved))
 
