@@ -40,11 +40,10 @@ def by_length(
     """
     keys, limit = list(series.keys), segment_rows(rows.sparkSession)
     counted = rows if sized_by is None else sized_by
-    long_series = pin(counted.groupBy(*keys).count().where(F.col("count") > limit))
-    if long_series.isEmpty():
+    long_keys = spill(counted.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
+    if long_keys.isEmpty():
         return whole(rows, series)
 
-    long_keys = spill(long_series.select(*keys))
     short_rows = rows.join(long_keys, keys, "left_anti").select(*rows.columns)
     short_result = whole(_finely_partitioned(short_rows, series), series)
     numbered = _numbered(rows.join(long_keys, keys, "left_semi"), series)
@@ -63,11 +62,18 @@ def across_segments(series: Series) -> Series:
 
 
 def with_borrowed_rows(
-    segments: DataFrame, series: Series, n: int, compute: SeriesFunction
+    segments: DataFrame, series: Series, n: int, compute: SeriesFunction, and_first: bool = False
 ) -> DataFrame:
-    """Run `compute` on each segment preceded by the `n` rows before it, then drop those again."""
-    size = segment_rows(segments.sparkSession)
-    readers = F.sequence("segment", F.floor((F.col("row_no") - 1 + n) / size))
+    """Run `compute` on each segment preceded by the `n` rows before it, then drop those again.
+
+    With `and_first`, every segment also borrows the very first row of its series.
+    """
+    row_no = F.col("row_no")
+    last_reader = row_no + n
+    if and_first:
+        last_reader = F.when(row_no == 1, F.col("series_rows")).otherwise(last_reader)
+    last_segment = F.floor((last_reader - 1) / segment_rows(segments.sparkSession))
+    readers = F.sequence("segment", last_segment)
     shared = segments.withColumn("_home", F.col("segment")).withColumn(
         "segment", F.explode(readers)
     )

@@ -2,7 +2,7 @@
 
 A window or a fold puts a whole series into one task. That suits bars, which the calendar limits to
 a few hundred a year per symbol once redeliveries are merged. Series without such a limit, such as
-the quotes of a pair, go through `barsieve.operators.segments`.
+the quotes of a pair or intraday bars, go through `barsieve.operators.segments`.
 """
 
 from dataclasses import dataclass

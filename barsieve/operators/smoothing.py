@@ -227,22 +227,41 @@ def with_smoothed_at_length(
 
     Rows are counted first, on `sized_by` if given. A long series is relayed through blocks.
     """
-    smoother = Smoother(indicators)
-
-    def fold(seed: Column, bars: Column) -> Column:
-        return bound(smoother.fold(prices_of(bars, column), seed), smoother.forgetful)
 
     def whole(short: DataFrame, series: Series) -> DataFrame:
         return with_smoothed(short, indicators, column, series)
 
     def relayed(long: DataFrame, series: Series) -> DataFrame:
         numbered = long.select(*rows.columns, "row_no")
-        blocks = seeded_blocks(numbered, series, smoother.start, fold, block_rows)
-        return _smoothed_rows(blocks, rows.columns, smoother, column, series)
+        return with_relayed(numbered, indicators, column, series, block_rows)
 
     return by_length(rows, series, whole, relayed, sized_by)
 
 
+def with_relayed(
+    numbered: DataFrame,
+    indicators: Sequence[Indicator],
+    column: str = "price",
+    series: Series = BARS,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    wanted: str | None = None,
+) -> DataFrame:
+    """`with_smoothed` for rows with a `row_no` from 1, of which a task holds one block at a time.
+
+    `wanted` names a flag for the rows to return. A block without any only hands its state on.
+    """
+    smoother = Smoother(indicators)
+
+    def fold(seed: Column, bars: Column) -> Column:
+        return bound(smoother.fold(prices_of(bars, column), seed), smoother.forgetful)
+
+    blocks = seeded_blocks(numbered, series, smoother.start, fold, block_rows)
+    if wanted:
+        blocks = blocks.where(F.array_contains(F.col("bars")[wanted], True))
+    rows = _smoothed_rows(blocks, numbered.drop("row_no").columns, smoother, column, series)
+    return (rows.where(wanted) if wanted else rows).withColumn("row_no", F.col("bar_no"))
+
+
 def with_ema(rows: DataFrame, span: int, column: str = "price", series: Series = BARS) -> DataFrame:
     return with_smoothed_at_length(rows, [Ema(span)], column, series)
 

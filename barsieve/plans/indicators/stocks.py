@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from barsieve.functions import rules
 from barsieve.functions.lookback import EarlierRows
+from barsieve.operators.long_histories import moving_averages, with_smoothed_windows
 from barsieve.operators.rolling import with_price_change, with_stochastic
-from barsieve.operators.screening import indicator_panel, judge_latest
-from barsieve.operators.series import BARS, last_rows
+from barsieve.operators.screening import indicator_panel
+from barsieve.operators.segments import with_lookback
+from barsieve.operators.series import BARS, Series, last_rows
 from barsieve.operators.smoothing import (
     DAILY_RSI,
     FAST_EMA,
@@ -19,10 +21,17 @@ from barsieve.operators.smoothing import (
     Rsi,
     with_adjusted_mean,
     with_smoothed,
+    with_smoothed_at_length,
 )
 from barsieve.operators.weekly import resample_weekly, weekly_prices, with_stochastic_rsi
 from barsieve.plans.ingest.stocks import loaded_bar_table, merge_downloads
-from barsieve.plans.prices import listed_stock_prices, stock_deliveries, stock_prices, stored_prices
+from barsieve.plans.prices import (
+    judged_last_bars,
+    listed_stock_prices,
+    stock_deliveries,
+    stock_prices,
+    stored_prices,
+)
 from barsieve.profiles import EQUITY
 from barsieve.sources.equity_bars import BAR_KEY, current_bars
 from barsieve.sources.inputs import Locations, read_input
@@ -33,18 +42,22 @@ from barsieve.sources.tables import content_id
 
 def daily_price_change(spark: SparkSession, data: Locations) -> DataFrame:
     """Give each bar's change since the bar before, as a gain or a loss and as a return."""
-    changes = with_price_change(stock_prices(spark, data))
+    prices, deliveries = stock_prices(spark, data), stock_deliveries(spark, data)
+    changes = with_lookback(
+        prices, BARS, 1, lambda rows, series: with_price_change(rows, series=series), deliveries
+    )
     return changes.select("symbol", "ts", "price", "change", "gain", "loss", "ret")
 
 
 def moving_average_panel(spark: SparkSession, data: Locations) -> DataFrame:
     """Give each bar's simple and exponential averages over 50, 100, 150 and 200 bars."""
-    return indicator_panel(stock_prices(spark, data)).drop("rsi")
+    return moving_averages(stock_prices(spark, data), stock_deliveries(spark, data))
 
 
 def daily_rsi(spark: SparkSession, data: Locations, period: int = 14) -> DataFrame:
     """Give each bar's relative strength index, from 0 (only falls) to 100 (only rises)."""
-    bars = with_smoothed(stock_prices(spark, data), [Rsi(period)])
+    prices, deliveries = stock_prices(spark, data), stock_deliveries(spark, data)
+    bars = with_smoothed_at_length(prices, [Rsi(period)], sized_by=deliveries)
     return bars.select("symbol", "ts", "price", "rsi")
 
 
@@ -54,23 +67,32 @@ def adjusted_exponential_mean(spark: SparkSession, data: Locations, period: int
     return smoothed.select("symbol", "ts", "price", "smoothed")
 
 
-def price_stochastic(spark: SparkSession, data: Locations) -> DataFrame:
-    """Show where each price lies in its 14-bar range, raw and as the smoothed lines K and D."""
-    return with_stochastic(stock_prices(spark, data)).drop("price")
+def price_stochastic(
+    spark: SparkSession, data: Locations, period: int = 14, k_bars: int = 3, d_bars: int = 3
+) -> DataFrame:
+    """Show where each price lies in its recent range, raw and as the smoothed lines K and D."""
+
+    def lines(rows: DataFrame, series: Series) -> DataFrame:
+        return with_stochastic(rows, period, k_bars, d_bars, series=series)
+
+    prices, n_earlier = stock_prices(spark, data), period + k_bars + d_bars - 3
+    bars = with_lookback(prices, BARS, n_earlier, lines, stock_deliveries(spark, data))
+    return bars.drop("price")
 
 
 def support_forming(spark: SparkSession, data: Locations) -> DataFrame:
     """Tell on each bar whether the price has mostly held above its 200-bar average lately."""
-    averaged = with_smoothed(stock_prices(spark, data), [SLOW_EMA])
-    above = rules.at_or_above(F.col("price"), F.col(SLOW_EMA.name))
-    past = EarlierRows(BARS.ordered)
-    return averaged.select(
-        "symbol",
-        "ts",
-        above.alias("above"),
-        rules.anchored_support("price", SLOW_EMA.name, past).alias("support_anchored"),
-        rules.trailing_support("price", SLOW_EMA.name, past).alias("support_trailing"),
-    )
+    average, n = SLOW_EMA.name, EQUITY.support_bars
+    tests = {"support_anchored": rules.anchored_support, "support_trailing": rules.trailing_support}
+
+    def tested(rows: DataFrame, series: Series) -> DataFrame:
+        past = EarlierRows(series.ordered)
+        return rows.withColumns({name: tests[name]("price", average, past, n) for name in tests})
+
+    prices, deliveries = stock_prices(spark, data), stock_deliveries(spark, data)
+    bars = with_smoothed_windows(prices, [SLOW_EMA], n - 1, tested, deliveries)
+    above = rules.at_or_above(F.col("price"), F.col(average))
+    return bars.select("symbol", "ts", above.alias("above"), *tests)
 
 
 def weekly_bars(spark: SparkSession, data: Locations) -> DataFrame:
@@ -86,7 +108,7 @@ def weekly_stoch_rsi(spark: SparkSession, data: Locations) -> DataFrame:
 
 def latest_indicator_snapshot(spark: SparkSession, data: Locations) -> DataFrame:
     """Show the daily and weekly values on which the screen judges each listed stock now."""
-    latest = judge_latest(listed_stock_prices(spark, data), EQUITY)
+    latest = judged_last_bars(spark, data)
     daily = ["ts", "price", "ema_50", "ema_200", "rsi"]
     weekly = ["week_end", "weekly_rsi", "k", "d"]
     return latest.select("symbol", "pos", F.col("bar_no").alias("n_bars"), *daily, *weekly)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barsieve.functions.periods import TIMEFRAME_SECONDS, period_start
 from barsieve.functions.picks import last_known
 from barsieve.operators.joins import lookup_join
+from barsieve.operators.long_histories import judge_latest_at_length
 from barsieve.operators.membership import narrowed_to
 from barsieve.operators.screening import judge_daily, judge_latest
 from barsieve.operators.series import newest_rows, price_series
@@ -68,6 +69,18 @@ def listed_stock_prices(
     return listed_only(price_series(current_bars(deliveries, ["adj_close"])), universe)
 
 
+def judged_last_bars(
+    spark: SparkSession,
+    data: Locations,
+    start: date = EQUITY_START,
+    run_date: date | None = None,
+    profile: Profile = EQUITY,
+) -> DataFrame:
+    """The last bar of every listed stock with its rule flags, however many bars a stock has."""
+    prices = listed_stock_prices(spark, data, start, run_date)
+    return judge_latest_at_length(prices, profile, stock_deliveries(spark, data, start, run_date))
+
+
 def judged_stock_bars(spark: SparkSession, data: Locations) -> DataFrame:
     """Every stock bar, listed or not, with its indicators and the four daily rule flags."""
     return judge_daily(stock_prices(spark, data), EQUITY)

@@ -15,7 +15,7 @@ from barsieve.plans.prices import (
     coin_prices,
     coin_universe,
     judge_listed,
-    listed_stock_prices,
+    judged_last_bars,
     stock_deliveries,
     stock_universe,
     stored_prices,
@@ -40,7 +40,7 @@ def equity_screen(
     spark: SparkSession, data: Locations, output: str | None = None, start: date = EQUITY_START
 ) -> DataFrame:
     """Apply the five stock rules to every listed stock's last bar, and store the signals."""
-    signals = screen(listed_stock_prices(spark, data, start), EQUITY)
+    signals = signal_rows(judged_last_bars(spark, data, start), EQUITY)
     return Outputs(spark, output).publish("equity_signals", signals)
 
 
@@ -98,12 +98,12 @@ def equity_screen_as_of(
     run_date: date = DEFAULT_PAST_RUN,
 ) -> DataFrame:
     """Repeat the stock screen of a past day, blind to every bar and correction fetched since."""
-    return screen(listed_stock_prices(spark, data, start, run_date), EQUITY)
+    return signal_rows(judged_last_bars(spark, data, start, run_date), EQUITY)
 
 
 def signal_lists(spark: SparkSession, data: Locations) -> DataFrame:
     """Run both screens and list each signal's symbols in list order, empty lists included."""
-    stocks = lists_per_signal(screen(listed_stock_prices(spark, data), EQUITY), EQUITY)
+    stocks = lists_per_signal(signal_rows(judged_last_bars(spark, data), EQUITY), EQUITY)
     coins = lists_per_signal(screen(coin_prices(spark, data), CRYPTO), CRYPTO)
     return stocks.unionByName(coins)
 

@@ -8,6 +8,12 @@ from barsieve.operators.vectors import TILE_ROWS_SETTING
 from tests.compare import STATEMENTS, assert_matches_sql
 
 JOBS_THAT_SPLIT_GROUPS = [
+    "equity_screen",
+    "latest_indicator_snapshot",
+    "daily_price_change",
+    "daily_rsi",
+    "price_stochastic",
+    "support_forming",
     "tick_indicators",
     "minute_indicators",
     "quote_spikes",
