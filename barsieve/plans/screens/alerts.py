@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from barsieve.functions.periods import utc_date
 from barsieve.operators.digest import render_digests, with_recovery_sections
 from barsieve.operators.screening import judge_history, judge_latest, signal_rows, unscreenable
-from barsieve.plans.prices import coin_prices, coin_universe, listed_stock_prices, stock_universe
+from barsieve.plans.prices import (
+    coin_prices,
+    coin_universe,
+    judged_last_bars,
+    listed_stock_prices,
+    stock_universe,
+)
 from barsieve.profiles import (
     COIN_HISTORY_BARS,
     CRYPTO,
@@ -43,7 +49,7 @@ def equity_alert_run(
     `signals` chooses other signals than the usual five, such as "RSI,RSI_recovery".
     """
     profile = EQUITY.choosing(signals.split(",")) if signals else EQUITY
-    latest = judge_latest(listed_stock_prices(spark, data, start, run_date), profile)
+    latest = judged_last_bars(spark, data, start, run_date, profile)
     run_date = run_date or last_fetch_date(read_input(spark, data, "equity_bars"))
     outputs = Outputs(spark, output)
     return _alert(latest, stock_universe(spark, data), profile, run_date, data, outputs)
@@ -83,16 +89,19 @@ def outbox_backfill(
 
     Entries are stored year by year, so a stopped run keeps the years that it finished.
     """
-    outbox = Outputs(spark, output).table("outbox")
-    finished = outbox.read().where(F.col("profile") == EQUITY.name).select("as_of")
+    outputs, sections = Outputs(spark, output), read_input(spark, data, "digest_sections")
+    outbox = outputs.table("outbox")
     # Indicators need the bars before the range, so its start applies only after them.
     judged = judge_history(date_range(listed_stock_prices(spark, data), last=last_day), EQUITY)
     hits = signal_rows(date_range(judged, first_day), EQUITY).withColumn("as_of", utc_date("ts"))
-    # A symbol is listed once a day, even if it has several bars on it.
-    missing = hits.drop("ts").distinct().join(finished, "as_of", "left_anti")
-    digests = pin(render_digests(missing, read_input(spark, data, "digest_sections"), EQUITY))
-    for (year,) in sorted(digests.select(F.year("as_of")).distinct().collect()):
-        outbox.upsert(digests.where(F.year("as_of") == year))
+    with outputs.lease(EQUITY.name) as confirm:
+        finished = outbox.read().where(F.col("profile") == EQUITY.name).select("as_of")
+        # A symbol is listed once a day, even if it has several bars on it.
+        missing = hits.drop("ts").distinct().join(finished, "as_of", "left_anti")
+        digests = pin(render_digests(missing, sections, EQUITY))
+        for (year,) in sorted(digests.select(F.year("as_of")).distinct().collect()):
+            confirm()
+            outbox.upsert(digests.where(F.year("as_of") == year))
     return outbox.read()
 
 

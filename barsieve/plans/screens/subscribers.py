@@ -35,7 +35,7 @@ def alert_subscriptions_run(
     `subscriptions` is a list or the path of a JSON file, by default the standing ones. Those that
     read the same bars share one screen, and every answer is parsed once. A run replaces or
     withdraws its own entries and no others. The symbols that it cannot screen go to
-    `subscription_rejected`.
+    `subscription_rejected`. It is refused while another serves the same output folder.
     """
     if isinstance(subscriptions, str):
         subscriptions = read_subscriptions(subscriptions)
@@ -45,15 +45,17 @@ def alert_subscriptions_run(
 
     outputs = Outputs(spark, output)
     outbox = outputs.table("subscription_outbox")
-    served = [
-        _serve(spark, data, profile, own)
-        for profile in (EQUITY, CRYPTO)
-        if (own := [wish for wish in subscriptions if wish.profile == profile.name])
-    ]
-    if served:
-        entries, digests, rejected = (reduce(DataFrame.unionByName, part) for part in zip(*served))
-        outputs.table("subscription_rejected").upsert(rejected, clear=entries)
-        outbox.upsert(digests, clear=entries)
+    with outputs.lease("subscriptions") as confirm:
+        served = [
+            _serve(spark, data, profile, own)
+            for profile in (EQUITY, CRYPTO)
+            if (own := [wish for wish in subscriptions if wish.profile == profile.name])
+        ]
+        if served:
+            keys, digests, rejected = (reduce(DataFrame.unionByName, part) for part in zip(*served))
+            confirm()
+            outputs.table("subscription_rejected").upsert(rejected, clear=keys)
+            outbox.upsert(digests, clear=keys)
     return outbox.read()
 
 

@@ -27,8 +27,21 @@ def equity_alert_vetting(
     hit is 'stale' if the stock's last price is over `stale_days` behind the newest bar of any
     stock, 'bad_data' if it needs a bad bar, 'uncovered' if one hid it, and otherwise 'confirmed'.
     The last two make the digest. `clean_ts` is the bar on which a hit holds without the bad ones.
+    The run is refused while another stock run is at work on the same output folder.
     """
     outputs, deliveries = Outputs(spark, output), read_input(spark, data, "equity_bars")
+    with outputs.lease(EQUITY.name) as confirm:
+        verdicts = _stored_verdicts(deliveries, data, outputs, stale_days)
+        passed = verdicts.where(F.col("verdict").isin(*PASSING_VERDICTS))
+        confirm()
+        post_digest(passed, EQUITY, last_fetch_date(deliveries), data, outputs)
+    return verdicts
+
+
+def _stored_verdicts(
+    deliveries: DataFrame, data: Locations, outputs: Outputs, stale_days: int
+) -> DataFrame:
+    spark = outputs.spark
     # With one row per stock on disk, nothing after this shuffles a bar.
     histories = spill(gathered(with_price_faults(listed_stock_prices(spark, data))))
     bars = histories.select("symbol", F.inline("bars"))
@@ -44,10 +57,7 @@ def equity_alert_vetting(
     )
     hits = _raw_and_clean_hits(histories).join(ages.select("symbol", is_stale), "symbol")
     verdicts = hits.select("signal", "symbol", "pos", "n_bad", "clean_ts", verdict.alias("verdict"))
-    verdicts = outputs.publish("alert_verdicts", verdicts)
-    passed = verdicts.where(F.col("verdict").isin(*PASSING_VERDICTS))
-    post_digest(passed, EQUITY, last_fetch_date(deliveries), data, outputs)
-    return verdicts
+    return outputs.publish("alert_verdicts", verdicts)
 
 
 def _raw_and_clean_hits(histories: DataFrame) -> DataFrame:

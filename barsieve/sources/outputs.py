@@ -117,9 +117,9 @@ class Outputs:
         kind = BarTable if name == "equity_bars" else StoredTable
         return kind(self.spark, self.path(name), schema, key)
 
-    def lease(self, profile_name: str) -> AbstractContextManager[Callable[[], None]]:
-        """The sole right to change a profile's stored bars and signals."""
-        return leases.lease(self.spark, self.path(f"leases/{profile_name}"))
+    def lease(self, name: str) -> AbstractContextManager[Callable[[], None]]:
+        """The sole right to change the tables and digests of a profile, or of the subscriptions."""
+        return leases.lease(self.spark, self.path(f"leases/{name}"))
 
     def stream_state(self, job: str, schema: str, key: Sequence[str] = ("symbol",)) -> StoredTable:
         """What a stream keeps for itself, next to its checkpoint."""

@@ -6,9 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from barsieve.plans.screens.alerts import crypto_alert_run, equity_alert_run
+from barsieve.plans.screens.alerts import crypto_alert_run, equity_alert_run, outbox_backfill
 from barsieve.plans.screens.ledger import scheduled_alert_run
 from barsieve.plans.screens.scheduled import equity_scheduled_run
+from barsieve.plans.screens.subscribers import alert_subscriptions_run
+from barsieve.plans.screens.vetting import equity_alert_vetting
 from barsieve.sources.leases import LEASE_SETTING, LeaseLost, RunRefused, draw_number, lease
 from barsieve.sources.outputs import Outputs
 from tests.build import CSV_HEADER, bar, bars, day, history_json, payload, write_inputs
@@ -92,7 +94,14 @@ def test_a_running_profile_refuses_only_its_own_kind(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("profile", "run"), [("equity", equity_alert_run), ("crypto", crypto_alert_run)]
+    ("profile", "run"),
+    [
+        ("equity", equity_alert_run),
+        ("equity", equity_alert_vetting),
+        ("equity", outbox_backfill),
+        ("crypto", crypto_alert_run),
+        ("subscriptions", alert_subscriptions_run),
+    ],
 )
 def test_a_single_alert_run_is_refused_while_another_holds_the_lease(spark, tmp_path, profile, run):
     data, output = inputs(tmp_path / "data", equity_bars=FLAT), tmp_path / "out"
