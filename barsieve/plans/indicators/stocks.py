@@ -26,6 +26,7 @@ from barsieve.operators.smoothing import (
 from barsieve.operators.weekly import resample_weekly, weekly_prices, with_stochastic_rsi
 from barsieve.plans.ingest.stocks import loaded_bar_table, merge_downloads
 from barsieve.plans.prices import (
+    current_prices,
     judged_last_bars,
     listed_stock_prices,
     stock_deliveries,
@@ -42,22 +43,25 @@ from barsieve.sources.tables import content_id
 
 def daily_price_change(spark: SparkSession, data: Locations) -> DataFrame:
     """Give each bar's change since the bar before, as a gain or a loss and as a return."""
-    prices, deliveries = stock_prices(spark, data), stock_deliveries(spark, data)
-    changes = with_lookback(
-        prices, BARS, 1, lambda rows, series: with_price_change(rows, series=series), deliveries
-    )
+
+    def changed(rows: DataFrame, series: Series) -> DataFrame:
+        return with_price_change(rows, series=series)
+
+    deliveries = stock_deliveries(spark, data)
+    changes = with_lookback(current_prices(deliveries), BARS, 1, changed, sized_by=deliveries)
     return changes.select("symbol", "ts", "price", "change", "gain", "loss", "ret")
 
 
 def moving_average_panel(spark: SparkSession, data: Locations) -> DataFrame:
     """Give each bar's simple and exponential averages over 50, 100, 150 and 200 bars."""
-    return moving_averages(stock_prices(spark, data), stock_deliveries(spark, data))
+    deliveries = stock_deliveries(spark, data)
+    return moving_averages(current_prices(deliveries), sized_by=deliveries)
 
 
 def daily_rsi(spark: SparkSession, data: Locations, period: int = 14) -> DataFrame:
     """Give each bar's relative strength index, from 0 (only falls) to 100 (only rises)."""
-    prices, deliveries = stock_prices(spark, data), stock_deliveries(spark, data)
-    bars = with_smoothed_at_length(prices, [Rsi(period)], sized_by=deliveries)
+    deliveries = stock_deliveries(spark, data)
+    bars = with_smoothed_at_length(current_prices(deliveries), [Rsi(period)], sized_by=deliveries)
     return bars.select("symbol", "ts", "price", "rsi")
 
 
@@ -75,8 +79,8 @@ def price_stochastic(
     def lines(rows: DataFrame, series: Series) -> DataFrame:
         return with_stochastic(rows, period, k_bars, d_bars, series=series)
 
-    prices, n_earlier = stock_prices(spark, data), period + k_bars + d_bars - 3
-    bars = with_lookback(prices, BARS, n_earlier, lines, stock_deliveries(spark, data))
+    deliveries, n_earlier = stock_deliveries(spark, data), period + k_bars + d_bars - 3
+    bars = with_lookback(current_prices(deliveries), BARS, n_earlier, lines, sized_by=deliveries)
     return bars.drop("price")
 
 
@@ -89,8 +93,8 @@ def support_forming(spark: SparkSession, data: Locations) -> DataFrame:
         past = EarlierRows(series.ordered)
         return rows.withColumns({name: tests[name]("price", average, past, n) for name in tests})
 
-    prices, deliveries = stock_prices(spark, data), stock_deliveries(spark, data)
-    bars = with_smoothed_windows(prices, [SLOW_EMA], n - 1, tested, deliveries)
+    deliveries = stock_deliveries(spark, data)
+    bars = with_smoothed_windows(current_prices(deliveries), [SLOW_EMA], n - 1, tested, deliveries)
     above = rules.at_or_above(F.col("price"), F.col(average))
     return bars.select("symbol", "ts", above.alias("above"), *tests)
 

@@ -40,12 +40,16 @@ def stock_deliveries(
     return known_on(date_range(read_input(spark, data, "equity_bars"), start), run_date)
 
 
+def current_prices(deliveries: DataFrame) -> DataFrame:
+    """The adjusted close of each delivered bar, as it was last fetched."""
+    return price_series(current_bars(deliveries, ["adj_close"]))
+
+
 def stock_prices(
     spark: SparkSession, data: Locations, start: date = EQUITY_START, run_date: date | None = None
 ) -> DataFrame:
     """The current adjusted close of every stock bar, listed or not."""
-    deliveries = stock_deliveries(spark, data, start, run_date)
-    return price_series(current_bars(deliveries, ["adj_close"]))
+    return current_prices(stock_deliveries(spark, data, start, run_date))
 
 
 def stored_prices(
@@ -64,9 +68,8 @@ def listed_stock_prices(
     spark: SparkSession, data: Locations, start: date = EQUITY_START, run_date: date | None = None
 ) -> DataFrame:
     """`stock_prices` of the listed stocks, with `pos`. Other deliveries end at the scan."""
-    universe = stock_universe(spark, data)
-    deliveries = narrowed_to(stock_deliveries(spark, data, start, run_date), universe)
-    return listed_only(price_series(current_bars(deliveries, ["adj_close"])), universe)
+    deliveries = stock_deliveries(spark, data, start, run_date)
+    return _listed_prices(deliveries, stock_universe(spark, data))
 
 
 def judged_last_bars(
@@ -77,8 +80,9 @@ def judged_last_bars(
     profile: Profile = EQUITY,
 ) -> DataFrame:
     """The last bar of every listed stock with its rule flags, however many bars a stock has."""
-    prices = listed_stock_prices(spark, data, start, run_date)
-    return judge_latest_at_length(prices, profile, stock_deliveries(spark, data, start, run_date))
+    deliveries = stock_deliveries(spark, data, start, run_date)
+    prices = _listed_prices(deliveries, stock_universe(spark, data))
+    return judge_latest_at_length(prices, profile, sized_by=deliveries)
 
 
 def judged_stock_bars(spark: SparkSession, data: Locations) -> DataFrame:
@@ -143,3 +147,7 @@ def stock_and_coin_prices(spark: SparkSession, data: Locations) -> DataFrame:
     stocks = stock_prices(spark, data).withColumn("profile", F.lit(EQUITY.name))
     coins = coin_prices(spark, data).drop("pos").withColumn("profile", F.lit(CRYPTO.name))
     return stocks.unionByName(coins)
+
+
+def _listed_prices(deliveries: DataFrame, universe: DataFrame) -> DataFrame:
+    return listed_only(current_prices(narrowed_to(deliveries, universe)), universe)
