@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsieve.llm.text import chunks
+from barsieve.llm.text import chunks, distinct
 from barsieve.operators.graphs import component_roots
 from barsieve.operators.joins import lookup_join
 from barsieve.sources.scratch import spill
@@ -197,8 +197,10 @@ def _merged_roots(roots: np.ndarray, similar: Callable, n_visitors: int | None)
 
 def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
     """Replace links by one from every node to the least that they connect it with."""
-    nodes, ends = np.unique([column.to_numpy() for column in links.columns], return_inverse=True)
-    parents, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    columns = [column.to_numpy() for column in links.columns]
+    nodes = distinct(np.concatenate([distinct(column) for column in columns]))
+    ends = np.stack([np.searchsorted(nodes, column).astype(np.int32) for column in columns])
+    parents = np.arange(len(nodes), dtype=np.int32)
     while ends.size:
         np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(jumped := parents[parents], parents):

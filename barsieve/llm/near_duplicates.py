@@ -17,7 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsieve.llm.frames import broadcast_if_few, one_row_per_id, text_of, with_computed
+from barsieve.llm.frames import (
+    broadcast_if_few,
+    one_row_per_id,
+    small_batches,
+    text_of,
+    with_computed,
+)
 from barsieve.llm.linking import Judge, components, in_blocks, spanning_links
 from barsieve.llm.minhash import SKETCH_FIELDS, MinHash, shingle_sets
 from barsieve.llm.set_differences import Differences, possible_ties, recentred, whole_sets
@@ -49,7 +55,8 @@ def near_duplicate_groups(
     the greatest of their texts. Other columns are ignored, and no rows give no rows. `block_rows`
     bounds what a task holds and does not change the result.
     """
-    return _groups(one_row_per_id(docs.select("doc_id", "text")), minhash, block_rows)
+    with small_batches(docs.sparkSession):
+        return _groups(one_row_per_id(docs.select("doc_id", "text")), minhash, block_rows)
 
 
 def drop_near_duplicates(
@@ -63,7 +70,8 @@ def drop_near_duplicates(
     docs = one_row_per_id(docs)
     texts = docs.select("doc_id", "text")
     versions = texts if earlier is None else texts.union(earlier.select(texts.columns))
-    copies = _groups(versions, minhash, DEFAULT_BLOCK_ROWS).where(~F.col("kept"))
+    with small_batches(docs.sparkSession):
+        copies = _groups(versions, minhash, DEFAULT_BLOCK_ROWS).where(~F.col("kept"))
     links = spill(copies.select(F.col("doc_id").alias("node"), "component_id"))
     surplus = broadcast_if_few((links if earlier is None else components(links)).select("node"))
     return docs.join(surplus, docs["doc_id"] == surplus["node"], "left_anti")

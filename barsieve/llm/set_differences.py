@@ -20,6 +20,9 @@ from barsieve.sources.scratch import spill
 # Shingles are ordered by their count in a table of this many slots. Any fixed order would be exact.
 COUNT_SLOTS = 1 << 21
 
+# Bitsets are filled from so many shingles at a time, which bounds the working arrays.
+SLICE_SHINGLES = 1 << 16
+
 
 class Differences:
     """Unpacked payloads: each set's size, and the `shingles` of all differences by `owners`."""
@@ -29,7 +32,7 @@ class Differences:
         numbers, offsets = np.frombuffer(packed.data, np.int64), packed.offsets // 8
         self.sizes, self.lengths = numbers[offsets[:-1]], np.diff(offsets) - 1
         self.percent, self.shingles = percent, np.delete(numbers, offsets[:-1])
-        self.owners = np.repeat(np.arange(len(payloads)), self.lengths)
+        self.owners = np.repeat(np.arange(len(payloads), dtype=np.int32), self.lengths)
         # Two sets are similar if their differences share enough to make up for both their excesses.
         self.excess = (100 + percent) * self.lengths - (100 - percent) * self.sizes
         self._shared_worth = 2 * (100 + percent)
@@ -39,15 +42,17 @@ class Differences:
 
         Shingles that many of them hold are counted in bitsets, and the others through an index.
         """
-        codes = pa.array(self.shingles).dictionary_encode().indices.to_numpy()
+        codes, owners = _shared_codes(self.shingles, self.owners)
         n_sets, n_holders = len(self.sizes), np.bincount(codes)
         is_common = n_holders > max(1, n_sets // 64)
-        common, rare = is_common[codes], (~is_common & (n_holders > 1))[codes]
-        bits = (np.cumsum(is_common) - 1)[codes[common]]
+        common, bit_of = is_common[codes], np.cumsum(is_common, dtype=np.int32) - 1
         bitsets = np.zeros((n_sets, is_common.sum() // 64 + 1), np.uint64)
-        cells = self.owners[common] * bitsets.shape[1] + bits // 64
-        np.add.at(bitsets.reshape(-1), cells, np.uint64(1) << (bits % 64).astype(np.uint64))
-        codes, owners = codes[rare], self.owners[rare]
+        for start in range(0, len(codes), SLICE_SHINGLES):
+            at = start + np.flatnonzero(common[start : start + SLICE_SHINGLES])
+            bits = bit_of[codes[at]]
+            cells = owners[at] * np.int64(bitsets.shape[1]) + bits // 64
+            np.add.at(bitsets.reshape(-1), cells, np.uint64(1) << (bits % 64).astype(np.uint64))
+        codes, owners = codes[~common], owners[~common]
         holders, first_holders = owners[np.argsort(codes)], running_total(np.bincount(codes))
         firsts = np.searchsorted(owners, np.arange(n_sets + 1))
 
@@ -130,3 +135,19 @@ def possible_ties(members: DataFrame, percent: int) -> DataFrame:
     holders = marked.groupBy("mark").agg(F.min("node").alias("root"), F.count("*").alias("n"))
     ties = lookup_join(marked, holders.where("n > 1"), ["mark"]).where("node != root")
     return spill(ties.select("node", "root").distinct())
+
+
+def _shared_codes(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the shingles that occur more than once. Gives each occurrence with its owner.
+
+    This sorts, since a hash table of mostly different shingles takes up to 30 times their size.
+    """
+    order = np.argsort(shingles).astype(np.int32)
+    repeats = np.zeros(len(order) + 1, bool)
+    for start in range(1, len(order), SLICE_SHINGLES):
+        ordered = shingles[order[start - 1 : start + SLICE_SHINGLES]]
+        repeats[start : start + len(ordered) - 1] = ordered[1:] == ordered[:-1]
+    is_shared = repeats[:-1] | repeats[1:]
+    codes = np.full(len(order), -1, np.int32)
+    codes[order[is_shared]] = np.cumsum(~repeats[:-1][is_shared], dtype=np.int32) - 1
+    return codes[codes >= 0], owners[codes >= 0]
