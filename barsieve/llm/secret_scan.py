@@ -63,8 +63,10 @@ ANY_CONTEXT = f"(?i){_CUE}|://[^\\s:/@]+:|authorization:"
 REFERENCE = re.compile(r"\$[A-Z_]+$|%\w+%$|[\w.]+[(\[]$|[\w.]+\(\w*$|(?:os|process)\.env")
 TEMPLATE = re.compile(r"""\$?(?:\{+[^{}\n]*\}+|\([^()\n]*\)|<[^<>\n]*>)(?![^\s"'.,;)])""")
 
-CANDIDATES = "array<struct<kind: string, start: long, end: long, value: string>>"
-SECRETS = "array<struct<kind: string, start: long, end: long, guess_bits: double>>"
+CANDIDATES = "array<struct<kind: string, start: long, end: long, match_start: long, value: string>>"
+SECRETS = (
+    "array<struct<kind: string, start: long, end: long, guess_bits: double, match_start: long>>"
+)
 
 
 def ranked_words(docs: DataFrame) -> DataFrame:
@@ -94,7 +96,8 @@ def with_secrets(
     Each has a `kind` out of `KINDS`, the `start` and exclusive `end` of its value in code points,
     and `guess_bits`, the binary logarithm of its guesses. They are ordered by start, and then by
     kind as listed. Matches of one format do not overlap, but those of different formats may. A
-    value that a format covers in full is not reported again as a password.
+    value that a format covers in full is not reported again as a password. `match_start` is where
+    a format's match begins: at the keyword of an assignment, and else at `start`.
 
     A null or empty text has none. Each row is scanned alone, at any length, so repeated rows give
     equal results, other columns may hold anything, and no rows give no rows.
@@ -157,10 +160,12 @@ def _candidates(text: str, has_cue: bool) -> list[tuple]:
     ]
     if has_cue:
         matches += [(None, match) for context in CONTEXTS for match in context.finditer(text)]
-    spans = ((kind, *hit.span(hit.lastindex), hit[hit.lastindex]) for kind, hit in matches)
+    spans = (
+        (kind, *hit.span(hit.lastindex), hit.start(), hit[hit.lastindex]) for kind, hit in matches
+    )
     return [
-        (kind, start, end, value)
-        for kind, start, end, value in spans
+        (kind, start, end, match_start if kind else start, value)
+        for kind, start, end, match_start, value in spans
         if len(value) >= MIN_VALUE_CHARS
         and (kind or not (REFERENCE.match(value) or TEMPLATE.match(text, start)))
     ]
@@ -168,12 +173,12 @@ def _candidates(text: str, has_cue: bool) -> list[tuple]:
 
 def _secrets(candidates: list[dict], guesser: Guesser, strong_bits: float) -> list[tuple]:
     found, reported = [], bytearray(max(candidate["end"] for candidate in candidates))
-    for kind, start, end, value in map(dict.values, candidates):
+    for kind, start, end, match_start, value in map(dict.values, candidates):
         if kind or not all(reported[start:end]):
             bits, pieces = guesser.cheapest(value)
             if kind or bits >= strong_bits or _is_made_like_a_password(value, pieces):
                 strength = "password" if bits >= strong_bits else "weak_password"
-                found.append((kind or strength, start, end, bits))
+                found.append((kind or strength, start, end, bits, match_start))
                 reported[start:end] = b"\1" * (end - start)
     return sorted(found, key=lambda secret: (secret[1], KINDS.index(secret[0])))
 

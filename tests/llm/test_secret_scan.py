@@ -117,7 +117,7 @@ def test_the_fixed_formats_equal_plain_regular_expressions(spark, tmp_path):
     frame(spark, rows, SCHEMAS["documents"]).write.parquet(str(tmp_path / "documents.parquet"))
     for text, row in zip(texts, rows_of(scan_secrets(spark, str(tmp_path)), "doc_id"), strict=True):
         found = [
-            [(kind, *m.span(1)) for m in re.finditer(pattern, text) if len(m[1]) >= least]
+            [(kind, *m.span()) for m in re.finditer(pattern, text) if len(m[1]) >= least]
             for kind, (pattern, least) in formats.items()
         ]
         listed = ["%s:%d:%d" % span for span in sorted(sum(found, []), key=lambda span: span[1])]
@@ -125,6 +125,14 @@ def test_the_fixed_formats_equal_plain_regular_expressions(spark, tmp_path):
         assert [span for span in row[5].split(",") if span.startswith(tuple(formats))] == listed
 
 
+def test_the_span_of_an_assignment_begins_at_its_keyword(spark, tmp_path):
+    rows = [(0, f"𝒜 Token = '{'f0' * 12}' secret=short", None, None, None)]
+    frame(spark, rows, SCHEMAS["documents"]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = rows_of(scan_secrets(spark, str(tmp_path)))
+    spans = "assign:2:35,hex:11:35"
+    assert row[1:6] == (1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_the_dictionary_ranks_the_words_of_all_texts(spark):
     docs = documents(spark, ["Two two one six", "three, THREE three 333 of of of of", None])
     assert rows_of(ranked_words(docs)) == [("one", 4), ("six", 4), ("three", 1), ("two", 2)]
