@@ -12,6 +12,7 @@ from barsieve.operators.long_histories import judge_latest_at_length
 from barsieve.operators.membership import narrowed_to
 from barsieve.operators.screening import judge_daily, judge_latest
 from barsieve.operators.series import newest_rows, price_series
+from barsieve.operators.tasks import in_bounded_tasks
 from barsieve.profiles import (
     COIN_HISTORY_BARS,
     CRYPTO,
@@ -72,6 +73,14 @@ def listed_stock_prices(
     return _listed_prices(deliveries, stock_universe(spark, data))
 
 
+def prices_to_replay(spark: SparkSession, data: Locations) -> DataFrame:
+    """`listed_stock_prices` by symbol, in tasks that are small enough to judge every bar."""
+    deliveries, universe = stock_deliveries(spark, data), stock_universe(spark, data)
+    bars = current_bars(narrowed_to(deliveries, universe), ["adj_close"])
+    # The price is picked last, since a join right after the shuffle would reset its task count.
+    return listed_only(price_series(in_bounded_tasks(bars, deliveries.count(), "symbol")), universe)
+
+
 def judged_last_bars(
     spark: SparkSession,
     data: Locations,

@@ -15,6 +15,7 @@ from barsieve.operators.series import BARS, Series
 from barsieve.operators.smoothing import DAILY_RSI, Ema, Rsi, with_smoothed
 from barsieve.plans.prices import (
     listed_stock_prices,
+    prices_to_replay,
     stock_and_coin_prices,
     stock_deliveries,
     stock_prices,
@@ -37,7 +38,7 @@ MIN_KNOWN_HITS = 5
 def signal_forward_returns(spark: SparkSession, data: Locations) -> DataFrame:
     """Measure the returns 5, 20 and 60 bars after each signal, next to those after 'ALL' bars."""
     returns = {f"return_{n}": forward_return(n) for n in HORIZONS}
-    judged = judge_history(listed_stock_prices(spark, data).withColumns(returns), EQUITY)
+    judged = judge_history(prices_to_replay(spark, data).withColumns(returns), EQUITY)
     bars = pin(judged.select(*EQUITY.signals.values(), *returns)).withColumn("any", F.lit(True))
     cases = hit_rows(bars, {**EQUITY.signals, "ALL": "any"}, "signal", *returns).select(
         "signal", _one_row_each("horizon", "ret", dict(zip(HORIZONS, returns)))
