@@ -13,6 +13,7 @@ from barsieve.functions.folds import record
 from barsieve.functions.picks import greatest_row, last_known
 from barsieve.operators.screening import flag_names, judge_latest
 from barsieve.operators.series import Series, newest_rows
+from barsieve.operators.tasks import in_bounded_tasks
 from barsieve.profiles import Profile
 
 # Of the records of one bar, the one that sorts last by these columns counts.
@@ -41,7 +42,8 @@ def version_spans(
     is_outgrown = place + n_bars <= F.max(place).over(runs.whole)
     gone_at = F.least(next_version, F.when(is_outgrown, F.max("arrival").over(up_to_nth)))
     return (
-        versions.select(*keys, "ts", "run_at", "winner.*", bucket.alias("bucket"))
+        in_bounded_tasks(versions, records.count(), *keys)
+        .select(*keys, "ts", "run_at", "winner.*", bucket.alias("bucket"))
         .withColumn("run_no", F.dense_rank().over(runs.ordered) - has_known)
         .withColumn("place", F.dense_rank().over(buckets.ordered))
         .withColumn("arrival", F.min(run_no).over(buckets.within("bucket").whole))
@@ -66,10 +68,10 @@ def signals_at_each_run(
         F.greatest(first, party * RUNS_PER_PARTY), F.least(last, (party + 1) * RUNS_PER_PARTY - 1)
     )
     run = Series((*keys, "party", "run_no"), ("ts",))
+    read = spans.where(first <= last)
+    (n_readings,) = read.agg(F.zeroifnull(F.sum(last - first + 1))).first()
     bars = (
-        spans.where(first <= last)
-        .withColumn("party", F.explode(parties))
-        .repartition(*keys, "party")
+        in_bounded_tasks(read.withColumn("party", F.explode(parties)), n_readings, *keys, "party")
         .withColumn("run_no", F.explode(own_runs))
         .groupBy(*run.keys, "bucket")
         .agg(last_known("close").alias("price"))

@@ -69,3 +69,9 @@ def assert_spread(plans, column, n_shuffles=1):
 
 def test_the_forward_returns(plans_in_small_tasks):
     assert_spread(plans_in_small_tasks("signal_forward_returns"), "week_price")
+
+
+def test_the_coin_signal_changes(plans_in_small_tasks):
+    plans = plans_in_small_tasks("stream_coin_signal_changes")
+    assert_spread(plans, "last_run")
+    assert_spread(plans, "price")
