@@ -18,6 +18,7 @@ from barsieve.operators.weekly import weekly_prices
 from barsieve.plans.prices import (
     judged_stock_bars,
     listed_stock_prices,
+    prices_to_replay,
     stock_deliveries,
     stock_prices,
 )
@@ -61,7 +62,7 @@ def daily_top_candidates(spark: SparkSession, data: Locations, top: int = 10) ->
     )
     # Spark applies the cut on `place` in every task before the shuffle, so a day is never whole.
     return (
-        judge_history(listed_stock_prices(spark, data), EQUITY)
+        judge_history(prices_to_replay(spark, data), EQUITY)
         .withColumns({"n_signals": F.size(names), "signals": F.array_join(names, " ")})
         .withColumn("place", F.row_number().over(best_first))
         .where((F.col("place") <= top) & (F.col("n_signals") > 0))

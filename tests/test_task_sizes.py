@@ -75,3 +75,7 @@ def test_the_coin_signal_changes(plans_in_small_tasks):
     plans = plans_in_small_tasks("stream_coin_signal_changes")
     assert_spread(plans, "last_run")
     assert_spread(plans, "price")
+
+
+def test_the_top_candidates(plans_in_small_tasks):
+    assert_spread(plans_in_small_tasks("daily_top_candidates"), "week_price")
