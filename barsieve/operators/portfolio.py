@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsieve.operators.series import BARS, Series
+from barsieve.functions.folds import record
+from barsieve.operators.series import BARS, Series, gathered
 
 ACCOUNTS = Series(("signal",), ("ts",))
 
@@ -22,28 +23,29 @@ def holdings(hits: DataFrame, bars: DataFrame, holding_bars: int) -> DataFrame:
     """One row per position and bar from its purchase, `step` 0, to its sale or the last bar.
 
     A hit on `trade_no` buys on the next bar, unless its `signal` still holds the symbol. That
-    depends on the purchases before it, which takes a fold over the symbol's hits.
+    depends on the purchases before it, which takes a fold over the symbol's hits. `bars` are all
+    the `tradable_bars`. Rows that are partitioned by symbol are not shuffled.
     """
 
     def buy_if_free(purchases: Column, hit: Column) -> Column:
         held = hit < F.try_element_at(purchases, F.lit(-1)) + holding_bars
         return F.when(held, purchases).otherwise(F.array_append(purchases, hit + 1))
 
+    def position(bought_at: Column) -> Column:
+        return record(bought_at=bought_at, held=F.slice("bars", bought_at, holding_bars + 1))
+
     in_order = F.sort_array(F.collect_list("trade_no"))
     purchases = F.aggregate(in_order, F.array().cast("array<long>"), buy_if_free)
-    steps = (
+    buy_price = F.get("held", 0)["price"].alias("buy_price")
+    return (
         hits.groupBy("signal", "symbol")
         .agg(purchases.alias("purchases"))
-        .select("signal", "symbol", F.explode("purchases").alias("bought_at"))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(holding_bars))))
-        .withColumn("trade_no", F.col("bought_at") + F.col("step"))
-    )
-    position = Series(("symbol", "signal", "bought_at"), ("step",))
-    return steps.join(bars, ["symbol", "trade_no"]).withColumns(
-        {
-            "buy_price": F.first("price").over(position.so_far),
-            "is_sale": F.col("step") == holding_bars,
-        }
+        .join(gathered(bars, Series(("symbol",), ("trade_no",))), "symbol")
+        .select("signal", "symbol", F.inline(F.transform("purchases", position)))
+        .select("*", buy_price)
+        .select("*", F.posexplode("held").alias("step", "bar"))
+        .select("signal", "symbol", "bought_at", "step", "bar.*", "buy_price")
+        .withColumn("is_sale", F.col("step") == holding_bars)
     )
 
 

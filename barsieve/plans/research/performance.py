@@ -13,8 +13,8 @@ from barsieve.operators.ranking import summary_with_median
 from barsieve.operators.screening import PANEL_PERIODS, hit_rows, judge_history
 from barsieve.operators.series import BARS, Series
 from barsieve.operators.smoothing import DAILY_RSI, Ema, Rsi, with_smoothed
+from barsieve.operators.tasks import in_bounded_tasks
 from barsieve.plans.prices import (
-    listed_stock_prices,
     prices_to_replay,
     stock_and_coin_prices,
     stock_deliveries,
@@ -171,8 +171,9 @@ def signal_portfolio_backtest(
     """
     if holding_bars < 1:
         raise ValueError("holding_bars must be positive")
-    judged = judge_history(listed_stock_prices(spark, data), EQUITY)
+    judged = judge_history(prices_to_replay(spark, data), EQUITY)
     bars = pin(tradable_bars(judged.select("symbol", "ts", "price", *EQUITY.signals.values())))
+    bars = in_bounded_tasks(bars, bars.count(), "symbol")
     hits = hit_rows(bars, EQUITY.signals, "signal", "symbol", "trade_no")
     held = pin(holdings(hits, bars.drop(*EQUITY.signals.values()), holding_bars))
     Outputs(spark, output).table("backtest_positions").replace(positions(held))

@@ -79,3 +79,9 @@ def test_the_coin_signal_changes(plans_in_small_tasks):
 
 def test_the_top_candidates(plans_in_small_tasks):
     assert_spread(plans_in_small_tasks("daily_top_candidates"), "week_price")
+
+
+def test_the_backtest(plans_in_small_tasks):
+    plans = plans_in_small_tasks("signal_portfolio_backtest")
+    assert_spread(plans, "week_price")
+    assert_spread(plans, "is_sale")
