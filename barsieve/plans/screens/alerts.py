@@ -16,7 +16,7 @@ from barsieve.plans.prices import (
     coin_prices,
     coin_universe,
     judged_last_bars,
-    listed_stock_prices,
+    prices_to_replay,
     stock_universe,
 )
 from barsieve.profiles import (
@@ -92,7 +92,7 @@ def outbox_backfill(
     outputs, sections = Outputs(spark, output), read_input(spark, data, "digest_sections")
     outbox = outputs.table("outbox")
     # Indicators need the bars before the range, so its start applies only after them.
-    judged = judge_history(date_range(listed_stock_prices(spark, data), last=last_day), EQUITY)
+    judged = judge_history(date_range(prices_to_replay(spark, data), last=last_day), EQUITY)
     hits = signal_rows(date_range(judged, first_day), EQUITY).withColumn("as_of", utc_date("ts"))
     with outputs.lease(EQUITY.name) as confirm:
         finished = outbox.read().where(F.col("profile") == EQUITY.name).select("as_of")

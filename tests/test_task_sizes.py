@@ -85,3 +85,7 @@ def test_the_backtest(plans_in_small_tasks):
     plans = plans_in_small_tasks("signal_portfolio_backtest")
     assert_spread(plans, "week_price")
     assert_spread(plans, "is_sale")
+
+
+def test_the_backfill(plans_in_small_tasks):
+    assert_spread(plans_in_small_tasks("outbox_backfill"), "week_price")
