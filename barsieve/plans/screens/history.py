@@ -23,7 +23,7 @@ from barsieve.plans.prices import (
     coin_history,
     coin_prices,
     judged_stock_bars,
-    listed_stock_prices,
+    prices_to_replay,
     stock_and_coin_prices,
     stock_deliveries,
     stock_universe,
@@ -68,7 +68,7 @@ def equity_signal_replay(
     spark: SparkSession, data: Locations, output: str | None = None
 ) -> DataFrame:
     """Store what the stock screen would have said on every past bar, mid-week ones included."""
-    signals = signal_rows(judge_history(listed_stock_prices(spark, data), EQUITY), EQUITY)
+    signals = signal_rows(judge_history(prices_to_replay(spark, data), EQUITY), EQUITY)
     return Outputs(spark, output).publish("equity_signal_history", signals)
 
 
@@ -97,7 +97,7 @@ def alert_revision_audit(
         "symbol", F.col("as_of").alias("changed_on"), "ts", signals.alias("held")
     )
     then = run_summaries(versions).join(judged, ["symbol", "changed_on"])
-    replayed = judge_history(listed_stock_prices(spark, data), EQUITY)
+    replayed = judge_history(prices_to_replay(spark, data), EQUITY)
     now = replayed.select("symbol", "ts", "bar_no", signals.alias("holds"))
 
     held, holds = (F.array_contains(name, F.col("signal")) for name in ("held", "holds"))

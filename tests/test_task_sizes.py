@@ -67,6 +67,10 @@ def assert_spread(plans, column, n_shuffles=1):
     assert min(counts) >= math.ceil(len(SYMBOLS) * N_BARS / TASK_ROWS)
 
 
+def test_the_replay(plans_in_small_tasks):
+    assert_spread(plans_in_small_tasks("equity_signal_replay"), "week_price")
+
+
 def test_the_forward_returns(plans_in_small_tasks):
     assert_spread(plans_in_small_tasks("signal_forward_returns"), "week_price")
 
