@@ -16,6 +16,7 @@ from barsieve.functions.folds import bound, last_of, null_of, record, scan
 from barsieve.functions.numbers import holds
 from barsieve.operators.incremental import STATE_TYPE, advanced
 from barsieve.operators.series import BARS, Series
+from barsieve.operators.tasks import in_bounded_tasks
 from barsieve.profiles import Profile
 
 RUNS = Series(("symbol",), ("as_of",))
@@ -26,15 +27,18 @@ ALL_VERSIONS = Series(("symbol",), ("ts", "as_of"))
 _SNAPSHOTS = f"array<struct<place int, needed_until date, state {STATE_TYPE}>>"
 
 
-def daily_versions(deliveries: DataFrame, as_of: Column, precedence: Sequence[str]) -> DataFrame:
+def daily_versions(
+    deliveries: DataFrame, as_of: Column, precedence: Sequence[str], n_rows: int = 0
+) -> DataFrame:
     """Each bar's `price` at the end of every date `as_of` on which it was delivered.
 
     `is_news` marks a bar's first version and those that change its price. The rows come partitioned
-    by symbol.
+    by symbol, in tasks of bounded size if `n_rows` tells about how many deliveries there are.
     """
     rank = F.struct(*precedence) if len(precedence) > 1 else precedence[0]
     dated = deliveries.groupBy("symbol", "ts", as_of.alias("as_of"))
-    versions = dated.agg(F.max_by("price", rank).alias("price")).repartition("symbol")
+    latest = dated.agg(F.max_by("price", rank).alias("price"))
+    versions = in_bounded_tasks(latest, n_rows, "symbol")
     is_news = VERSIONS.lag("as_of").isNull() | ~F.col("price").eqNullSafe(VERSIONS.lag("price"))
     return versions.withColumn("is_news", is_news)
 

@@ -92,7 +92,7 @@ def alert_revision_audit(
     signals = F.array_compact(flag_names(EQUITY.signals))
     deliveries = narrowed_to(stock_deliveries(spark, data), stock_universe(spark, data))
     priced = deliveries.withColumn("price", finite(F.col("adj_close")))
-    versions = daily_versions(priced, utc_date("fetched_at"), ["fetched_at"])
+    versions = daily_versions(priced, utc_date("fetched_at"), ["fetched_at"], deliveries.count())
     judged = judge_states(run_states(versions, EQUITY), EQUITY).select(
         "symbol", F.col("as_of").alias("changed_on"), "ts", signals.alias("held")
     )

@@ -93,3 +93,7 @@ def test_the_backtest(plans_in_small_tasks):
 
 def test_the_backfill(plans_in_small_tasks):
     assert_spread(plans_in_small_tasks("outbox_backfill"), "week_price")
+
+
+def test_the_audit(plans_in_small_tasks):
+    assert_spread(plans_in_small_tasks("alert_revision_audit"), "n_revised", n_shuffles=3)
