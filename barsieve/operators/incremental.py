@@ -51,12 +51,13 @@ def _advanced_days(days: Column, bars: Column, n_read: int) -> Column:
             day = record(ts=bar.ts, price=bar.price, **DAILY.values(carry))
             return record(carry=carry, kept=F.array_append(so_far.kept, day))
 
-        since = F.when(place == first_read, F.least(place, F.lit(2))).otherwise(place)
-        return bound(DAILY.fold(F.slice(bars, since, place - since + 1).price, so_far.carry), noted)
+        caught_up = F.when((place > 2) & (place == first_read), F.slice(bars.price, 2, place - 1))
+        prices = caught_up.otherwise(F.array(F.element_at(bars, place).price))
+        return bound(DAILY.fold(prices, so_far.carry), noted)
 
     def thinned(end: Column) -> Column:
-        kept = F.filter(end.kept, lambda _, n: (n == 0) | (n >= F.size(end.kept) - n_read))
-        return record(carry=end.carry, kept=kept)
+        recent = F.slice(end.kept, F.greatest(F.size(end.kept) - (n_read - 1), F.lit(2)), n_read)
+        return record(carry=end.carry, kept=F.array_prepend(recent, F.get(end.kept, 0)))
 
     stops = F.array_union(F.array(F.lit(1)), F.sequence(first_read, n_bars))
     fresh = record(carry=DAILY.start(), kept=F.array()).cast(_DAYS)
@@ -64,11 +65,20 @@ def _advanced_days(days: Column, bars: Column, n_read: int) -> Column:
 
 
 def _advanced_weeks(weeks: Column, bars: Column) -> Column:
-    """A bar of a later week finishes the open one, and then each empty week in between."""
+    """A bar of a later week finishes the open one, and then each empty week in between.
+
+    A bar leaves no trace if a priced one follows within its week, so it takes no step.
+    """
+    first_read = week_no(last_of(bars).ts) - STOCHASTIC_WEEKS
+
+    def leaves_trace(bar: Column, n: Column) -> Column:
+        following = F.get(bars, n + 1)
+        return following.price.isNull() | (week_no(following.ts) != week_no(bar.ts))
 
     def step(so_far: Column, bar: Column) -> Column:
         def finish(finished: Column, week: Column) -> Column:
-            return _with_week(finished, F.when(week == so_far.week_no, so_far.price))
+            close = F.when(week == so_far.week_no, so_far.price)
+            return _with_week(finished, close, is_read=week >= first_read)
 
         week = week_no(bar.ts)
         passed = F.aggregate(F.sequence(so_far.week_no, week - 1), so_far.finished, finish)
@@ -79,12 +89,15 @@ def _advanced_weeks(weeks: Column, bars: Column) -> Column:
 
     finished = record(carry=WEEKLY.start(), rsis=F.array())
     fresh = F.struct(F.lit(None), F.lit(None), finished).cast(_WEEKS)
-    return F.aggregate(bars, F.coalesce(weeks, fresh), step)
+    return F.aggregate(F.filter(bars, leaves_trace), F.coalesce(weeks, fresh), step)
+
 
+def _with_week(finished: Column, close: Column, is_read: Column | bool = True) -> Column:
+    """A week that is too old to be read only moves the sums."""
 
-def _with_week(finished: Column, close: Column) -> Column:
     def noted(carry: Column) -> Column:
         earlier = last_few(finished.rsis, STOCHASTIC_WEEKS - 1)
-        return record(carry=carry, rsis=F.array_append(earlier, WEEKLY_RSI.value(carry)))
+        rsis = F.when(F.lit(is_read), F.array_append(earlier, WEEKLY_RSI.value(carry)))
+        return record(carry=carry, rsis=rsis.otherwise(finished.rsis))
 
     return bound(WEEKLY.step(finished.carry, close), noted)

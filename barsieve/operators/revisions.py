@@ -12,7 +12,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsieve.functions.folds import bound, last_of, null_of, record, scan
+from barsieve.functions.folds import bound, last_of, null_of, record, scan, stretch
 from barsieve.functions.numbers import holds
 from barsieve.operators.incremental import STATE_TYPE, advanced
 from barsieve.operators.series import BARS, Series
@@ -25,6 +25,10 @@ ALL_VERSIONS = Series(("symbol",), ("ts", "as_of"))
 
 # A snapshot is the state before the version at `place`. The run of `needed_until` uses it last.
 _SNAPSHOTS = f"array<struct<place int, needed_until date, state {STATE_TYPE}>>"
+_RUN_STATES = f"array<struct<as_of date, next_run date, state {STATE_TYPE}>>"
+
+# Spark copies an accumulator at every step, so states are gathered for only so many runs at a time.
+RUNS_PER_STRIDE = 12
 
 
 def daily_versions(
@@ -94,67 +98,101 @@ def is_within(day: Column, since: Column, until: Column) -> Column:
 
 
 def _planned(news: DataFrame) -> DataFrame:
-    """One row per symbol, with its `versions` by bar and date, and its `runs` by date.
-
-    A run has the places among the versions of the oldest bar that it changes, as `start`, and of
-    the last version that it sees, as `end`. A bar at which runs start has the last one's date.
-    """
+    """One row per symbol, with its `versions` by bar and date, its `runs` and its `restarts`."""
+    is_revised = ALL_VERSIONS.lead("ts") == F.col("ts")
     placed = news.withColumns(
         {
             "place": F.row_number().over(ALL_VERSIONS.ordered),
             "bar_place": F.rank().over(BARS.ordered),
-            "until": VERSIONS.lead("as_of"),
-        }
-    ).withColumns(
-        {
-            "start": F.min("bar_place").over(RUNS.within("as_of").whole),
-            "end": F.max("place").over(RUNS.ordered),
+            "until": F.when(is_revised, ALL_VERSIONS.lead("as_of")),
         }
     )
-    starts_run = F.col("bar_place") == F.col("start")
-    last_start = F.max(F.when(starts_run, F.col("as_of"))).over(VERSIONS.whole)
-    needed_until = F.when(F.col("place") == F.col("bar_place"), last_start)
-    version = F.struct("place", "needed_until", "as_of", "until", "ts", "price")
-    run = F.when(starts_run, F.struct("as_of", "start", "end"))
-    return (
-        placed.withColumn("needed_until", needed_until)
-        .groupBy("symbol")
-        .agg(
-            F.sort_array(F.collect_list(version)).alias("versions"),
-            F.sort_array(F.collect_list(run)).alias("runs"),
-        )
+    histories = placed.groupBy("symbol").agg(
+        F.sort_array(F.collect_list(F.struct("ts", "as_of", "until", "price"))).alias("versions"),
+        F.sort_array(F.collect_list(F.struct("as_of", "place", "bar_place"))).alias("by_date"),
     )
+    return histories.select("symbol", "versions", F.inline_outer(_runs_and_restarts()))
+
+
+@cache
+def _runs_and_restarts() -> Column:
+    """The runs by date, and in order the places to which a run goes back, with the last one's date.
+
+    A run has the places among the versions of the oldest bar that it changes, as `start`, and of
+    the last version that it sees, as `end`.
+    """
+    dated = F.col("by_date")
+
+    def edges(side: int) -> Column:
+        return F.filter(dated, lambda one, n: ~one.as_of.eqNullSafe(F.get(dated, n + side).as_of))
+
+    def last_per_place(uses: Column) -> Column:
+        return F.filter(uses, lambda use, n: ~use.place.eqNullSafe(F.get(uses, n + 1).place))
+
+    def with_restarts(runs: Column) -> Column:
+        going_back = F.filter(runs, lambda run, n: run.start <= F.get(runs, n - 1).end)
+        uses = F.transform(going_back, lambda run: record(place=run.start, needed_until=run.as_of))
+        return F.array(record(runs=runs, restarts=bound(F.sort_array(uses), last_per_place)))
+
+    def run(first: Column, end: Column) -> Column:
+        return record(as_of=first.as_of, start=first.bar_place, end=end)
+
+    ends = bound(edges(1).place, lambda places: scan(places, null_of("int"), F.greatest))
+    return bound(F.zip_with(edges(-1), ends, run), with_restarts)
 
 
 @cache
 def _states_of_runs(profile: Profile) -> Column:
+    """Like `scan`, but the first pass takes all runs of a stride as one."""
     runs = F.col("runs")
 
-    def described(snapshots: Column, n: Column) -> Column:
-        dates = {"as_of": F.get(runs, n).as_of, "next_run": F.get(runs, n + 1).as_of}
-        return record(**dates, state=last_of(snapshots).state)
+    def places(first: Column) -> Column:
+        return F.sequence(first, F.least(first + (RUNS_PER_STRIDE - 1), F.size(runs)))
+
+    def as_one(passed: Column) -> Column:
+        last = last_of(passed)
+        return record(as_of=last.as_of, start=F.array_min(passed.start), end=last.end)
 
-    first = F.array(F.struct(F.lit(1), F.lit(None), "seed")).cast(_SNAPSHOTS)
-    return F.transform(scan(runs, first, lambda held, run: _after(held, run, profile)), described)
+    def next_seed(seeds: Column, first: Column) -> Column:
+        leap = bound(stretch(runs, first - RUNS_PER_STRIDE, F.lit(RUNS_PER_STRIDE)), as_one)
+        return F.array_append(seeds, bound(leap, lambda run: _after(last_of(seeds), run, profile)))
+
+    def next_state(so_far: Column, place: Column) -> Column:
+        run = F.element_at(runs, place)
+
+        def noted(held: Column) -> Column:
+            dates = {"as_of": run.as_of, "next_run": F.get(runs, place).as_of}
+            reached = record(**dates, state=last_of(held).state)
+            return record(held=held, states=F.array_append(so_far.states, reached))
+
+        return bound(_after(so_far.held, run, profile), noted)
+
+    def states_from(first: Column, seed: Column) -> Column:
+        start = record(held=seed, states=F.array().cast(_RUN_STATES))
+        return F.aggregate(places(first), start, next_state, lambda end: end.states)
+
+    start = F.array(F.struct(F.lit(1), F.lit(None), "seed")).cast(_SNAPSHOTS)
+    firsts = F.sequence(F.lit(1), F.size(runs), F.lit(RUNS_PER_STRIDE))
+    seeds = F.aggregate(F.slice(firsts, 2, F.size(runs)), F.array(start), next_seed)
+    return F.flatten(F.zip_with(firsts, seeds, states_from))
 
 
 def _after(snapshots: Column, run: Column, profile: Profile) -> Column:
     """The snapshots that later runs need, and last the state after all bars that this one sees."""
-    versions = F.col("versions")
 
     def is_needed(point: Column) -> Column:
         return point.needed_until > run.as_of
 
-    def go_to(taken: Column, place: Column) -> Column:
+    def go_to(taken: Column, stop: Column) -> Column:
         last = last_of(taken)
 
         def state_after(bars: Column) -> Column:
             moved = bound(last.state, lambda state: advanced(state, bars, profile))
             return F.when(F.size(bars) > 0, moved).otherwise(last.state)
 
-        passed = F.slice(versions, last.place, place - last.place)
+        passed = stretch(F.col("versions"), last.place, stop.place - last.place)
         seen = F.filter(passed, lambda version: is_within(run.as_of, version.as_of, version.until))
-        point = {"place": place, "needed_until": F.get(versions, place - 1).needed_until}
+        point = {"place": stop.place, "needed_until": stop.needed_until}
         return F.array_append(taken, record(**point, state=bound(seen, state_after)))
 
     def resume(valid: Column) -> Column:
@@ -165,8 +203,11 @@ def _after(snapshots: Column, run: Column, profile: Profile) -> Column:
 
             return F.filter(taken, is_kept)
 
-        since = last_of(valid).place
-        stops = F.filter(F.slice(versions, since, run.end + 1 - since), is_needed).place
-        return F.aggregate(F.array_append(stops, run.end + 1), valid, go_to, thinned)
+        def is_on_the_way(point: Column) -> Column:
+            return is_needed(point) & point.place.between(last_of(valid).place, run.end)
+
+        goal = record(place=run.end + 1, needed_until=null_of("date"))
+        stops = F.array_append(F.filter("restarts", is_on_the_way), goal)
+        return F.aggregate(stops, valid, go_to, thinned)
 
     return bound(F.filter(snapshots, lambda snapshot: snapshot.place <= run.start), resume)

@@ -73,17 +73,18 @@ def last_lines(rsis: Column) -> Column:
     """`k` and `d` of the last week in an array of weekly RSIs, as `with_weekly_lines` has them."""
 
     def over(values: Column, n: int, summarise: Callable[[Column], Column]) -> Column:
-        def full_or_null(window: Column) -> Column:
-            return F.when(~F.exists(window, F.isnull), summarise(window))
-
         def each_window(held: Column) -> Column:
             ends = F.slice(held, n, F.size(held))
-            return F.transform(ends, lambda _, at: bound(F.slice(held, at + 1, n), full_or_null))
+            return F.transform(ends, lambda _, at: bound(F.slice(held, at + 1, n), summarise))
 
         return bound(values, each_window)
 
     def place(weeks: Column) -> Column:
-        return place_in_range(last_of(weeks), F.array_min(weeks), F.array_max(weeks), RSI_NOISE)
+        def among(ranked: Column) -> Column:
+            return place_in_range(last_of(weeks), ranked[0], last_of(ranked), RSI_NOISE)
+
+        # Nulls sort first, so a week without an RSI leaves the range unknown.
+        return bound(F.sort_array(weeks), among)
 
     def mean(weeks: Column) -> Column:
         return without_noise(sum(weeks[n] for n in range(LINE_WEEKS)) / LINE_WEEKS, RSI_NOISE)

@@ -11,9 +11,10 @@ from barsieve.functions.numbers import finite, holds
 from barsieve.functions.periods import utc_date
 from barsieve.operators.digest import render_digests
 from barsieve.operators.joins import lookup_join
-from barsieve.operators.revisions import daily_versions, is_within, run_prices, run_states
+from barsieve.operators.revisions import daily_versions, run_prices, run_states
 from barsieve.operators.screening import hit_rows, judge_latest, judge_states
 from barsieve.operators.series import BARS, Series, newest_rows
+from barsieve.operators.tasks import in_bounded_tasks
 from barsieve.plans.prices import bar_start, coin_universe, merged_closes, stock_universe
 from barsieve.profiles import (
     COIN_HISTORY_BARS,
@@ -56,9 +57,13 @@ class _StockRuns:
         return self.histories.merged(versions, batch_id)
 
     def judged(self, merged: DataFrame, as_of: Column) -> DataFrame:
-        listed = merged.join(self.universe, "symbol", "left_semi")
-        deliveries = listed.select("symbol", F.inline("versions"))
-        states = run_states(daily_versions(deliveries, as_of, ["fetched_at"]), EQUITY, merged)
+        listed = merged.select("symbol", "versions").join(self.universe, "symbol", "left_semi")
+        (n_rows,) = merged.agg(F.zeroifnull(F.sum(F.size("versions.ts")))).first()
+        # Histories that are dealt out whole need no shuffle once they are taken apart into bars.
+        histories = in_bounded_tasks(listed, n_rows, "symbol")
+        deliveries = histories.select("symbol", F.inline("versions"))
+        versions = daily_versions(deliveries, as_of, ["fetched_at"], n_rows)
+        states = run_states(versions, EQUITY, merged)
         return listed_only(judge_states(states, EQUITY), self.universe)
 
     def store(self, merged: DataFrame, batch_id: int) -> None:
@@ -206,7 +211,11 @@ def _date_rows(spark: SparkSession, days: list[date], profile: Profile) -> DataF
 
 def _on_each(days: list[date], hits: DataFrame) -> DataFrame:
     """Repeat each hit on the run dates from its own up to its symbol's `next_run`."""
-    lasts = F.filter(F.lit(days), lambda day: is_within(day, hits.as_of, hits.next_run))
+    calendar = F.lit(days)
+    # A hit that lasts from before the first of these days has no position among them.
+    first = F.greatest(F.array_position(calendar, hits.as_of), F.lit(1))
+    until = F.coalesce(F.array_position(calendar, hits.next_run), F.lit(len(days) + 1))
+    lasts = F.slice(calendar, first.cast("int"), (until - first).cast("int"))
     return hits.select(F.explode(lasts).alias("as_of"), "signal", "symbol", "pos")
 
 
