@@ -67,4 +67,5 @@ def merge_answers(payloads: DataFrame, outputs: Outputs) -> None:
     outputs.table("payload_quarantine").upsert(refused_payloads(checked))
     records = usable_records(checked)
     stored = table.read().join(records.select(*table.key), list(table.key), "left_semi")
-    table.upsert(current_history(stored.unionByName(records)))
+    # Few bars have a second version, so a sort to merge them before the shuffle would not pay.
+    table.upsert(current_history(stored.unionByName(records).repartition(*table.key)))

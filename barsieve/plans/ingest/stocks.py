@@ -88,10 +88,10 @@ def merge_downloads(data: Locations, outputs: Outputs, only: DataFrame | None =
 
 
 def _upsert_bars(table: BarTable, incoming: DataFrame) -> None:
-    """Only the years from the oldest incoming bar on are compared."""
+    """Opens the years from the oldest incoming bar on, and compares each stock's own span."""
     (oldest,) = incoming.agg(F.year(utc_date(F.min("ts")))).first()
     since = date(oldest, 1, 1) if oldest in range(MINYEAR + 1, MAXYEAR) else None
-    table.upsert(bar_changes(table.read(since), incoming))
+    table.upsert(bar_changes(table.read(since, around=incoming), incoming))
 
 
 def _validate_downloads(

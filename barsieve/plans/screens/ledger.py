@@ -98,5 +98,6 @@ def _merge_coins(data: Locations, outputs: Outputs) -> tuple[list[Intake], DataF
     if answers.has_news:
         merge_answers(answers.fresh, outputs)
     closes = price_series(select_market(outputs.table("coin_bars").read()), "close")
-    prices = newest_rows(closes, COIN_HISTORY_BARS)
+    # Few daily bars are too old, so a sort to drop them before the shuffle would not pay.
+    prices = newest_rows(closes.repartition("symbol"), COIN_HISTORY_BARS)
     return [answers], prices, spill(coin_universe(outputs.spark, data))
